@@ -1,0 +1,193 @@
+"""Plans for changing the identity directory. They only read it, so every plan is a dry run.
+
+Addresses are compared in lower case and within a school. No plan holds a password, or the student code
+that first passwords are made from.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.config import DEFAULT_SITE, Site
+from rollbook.functions.names import full_name, in_student_domain, mail_nickname
+from rollbook.functions.text import null_text
+from rollbook.operators.joins import lookup, lookup_required, unreferenced_rows
+from rollbook.plans.directory.account_list import account_list, read_account_list
+from rollbook.sources.csv_exports import CsvExports
+from rollbook.sources.tables import Roster, Schools, of_schools, read_table
+from rollbook.storage.notices import Outcome, notice, write_notices
+from rollbook.storage.workspace import output_folder
+
+ADDRESS = ("school_id", "address")
+
+
+@dataclass(frozen=True)
+class Plan:
+    changes: DataFrame
+    notices: list[DataFrame]
+
+    def report(self, output_dir: str | None) -> DataFrame:
+        """File the notices and return the changes."""
+        write_notices(self.notices, output_folder(self.changes.sparkSession, output_dir, "directory-plan"))
+        return self.changes
+
+
+@dataclass(frozen=True)
+class Reconciliation:
+    """An account list, held against the directory's users."""
+
+    accounts: DataFrame
+    users: DataFrame
+    site: Site = DEFAULT_SITE
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, data_dir: str, roster_csv: str | None, schools: Schools, site: Site
+    ) -> Reconciliation:
+        """Take the account list from ``roster_csv``, a folder as the account list job writes it, or make it."""
+        if roster_csv:
+            accounts = of_schools(read_account_list(CsvExports.from_paths(spark, [roster_csv]).named("student_accounts")), schools)
+        else:
+            accounts = account_list(Roster.read(spark, data_dir, schools), site)
+        return cls(accounts, read_table(spark, data_dir, "directory_users", schools), site)
+
+    def creation(self, groups: DataFrame | None = None, group_name: str | None = None) -> Plan:
+        """Accounts for listed students who have none. Namesakes get one, named after the least code.
+
+        If new accounts are to join a group, schools without a group of that name are refused.
+        """
+        first_claimant = F.min(F.struct(F.isnull("SourceId"), "SourceId", "LastName", "FirstName"))
+        claims = self._listed().groupBy(*ADDRESS).agg(first_claimant.alias("first"), F.count("*").alias("claimants"))
+        missing = claims.join(self._existing(), list(ADDRESS), "left_anti")
+        notices = [self._outside_domain()]
+        if group_name is None:
+            missing = missing.withColumn("group_id", null_text())
+        else:
+            named = groups.where(F.col("display_name") == group_name)
+            targets = named.groupBy("school_id").agg(F.min("group_id").alias("group_id"))
+            missing = lookup(missing, targets, ["school_id"])
+            refused = lookup_required(self._listed_schools(), targets, ["school_id"]).missing
+            notices.append(notice(refused, Outcome.REFUSED, "unknown_group", detail=F.lit(group_name)))
+        changes = missing.select(
+            "school_id",
+            F.col("address").alias("user_principal_name"),
+            full_name("first.FirstName", "first.LastName").alias("display_name"),
+            F.col("first.FirstName").alias("given_name"),
+            F.col("first.LastName").alias("surname"),
+            mail_nickname("address").alias("mail_nickname"),
+            F.lit(self.site.student_license).alias("license"),
+            F.lit(self.site.age_group).alias("age_group"),
+            F.lit(self.site.usage_location).alias("usage_location"),
+            "group_id",
+            "claimants",
+        )
+        return Plan(changes, notices)
+
+    def status(self) -> Plan:
+        """Student accounts to enable or disable. A school with an empty list is refused, not locked out."""
+        students = self._existing().where(in_student_domain("address", self.site))
+        considered = lookup(students, self._listed_schools(), ["school_id"], "left_semi")
+        changes = (
+            _with_match(considered, self._listed(), "is_listed")
+            .where(~F.col("account_enabled").eqNullSafe(F.col("is_listed")))
+            .select(
+                "school_id",
+                "user_principal_name",
+                F.col("account_enabled").alias("was_enabled"),
+                F.when(F.col("is_listed"), "enable").otherwise("disable").alias("action"),
+            )
+        )
+        return Plan(changes, [self._empty_lists()])
+
+    def password_reset(self) -> Plan:
+        """For each listed student, whether there is an account to reset."""
+        changes = _with_match(self._listed(), self._existing(), "has_account").select(
+            "school_id",
+            F.col("address").alias("user_principal_name"),
+            F.col("FirstName").alias("first_name"),
+            F.col("LastName").alias("last_name"),
+            F.when(F.col("has_account"), "reset").otherwise("missing").alias("action"),
+        )
+        return Plan(changes, [self._outside_domain(), self._empty_lists()])
+
+    def _listed(self) -> DataFrame:
+        students = self.accounts.where(in_student_domain("EmailAddress", self.site))
+        return students.withColumn("address", F.lower("EmailAddress"))
+
+    def _existing(self) -> DataFrame:
+        return self.users.withColumn("address", F.lower("user_principal_name"))
+
+    def _listed_schools(self) -> DataFrame:
+        return self._listed().select("school_id").distinct()
+
+    def _outside_domain(self) -> DataFrame:
+        strangers = self.accounts.where(~in_student_domain("EmailAddress", self.site).eqNullSafe(True))
+        return notice(strangers, Outcome.SKIPPED, "outside_student_domain", "EmailAddress")
+
+    def _empty_lists(self) -> DataFrame:
+        unlisted = unreferenced_rows(self.users.select("school_id").distinct(), self._listed(), ["school_id"])
+        return notice(unlisted, Outcome.REFUSED, "empty_roster")
+
+
+def _with_match(rows: DataFrame, others: DataFrame, flag: str) -> DataFrame:
+    """Flag the rows whose address occurs among the others, however often."""
+    known = others.select(*ADDRESS, F.lit(True).alias(flag)).distinct()
+    return lookup(rows, known, ADDRESS, "left").withColumn(flag, F.isnotnull(flag))
+
+
+def expired_groups(groups: DataFrame, prefix: str) -> DataFrame:
+    if not prefix:
+        raise ValueError("an empty prefix would match every group")
+    return groups.where(F.col("display_name").startswith(prefix))
+
+
+def account_creation_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    group: str | None = "New Students",
+    roster_csv: str | None = None,
+    schools: Schools = None,
+    site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """The accounts to create for students who have none, with their license and, unless empty, their group."""
+    groups = read_table(spark, data_dir, "directory_groups", schools) if group else None
+    plan = Reconciliation.read(spark, data_dir, roster_csv, schools, site).creation(groups, group or None)
+    return plan.report(output_dir)
+
+
+def account_status_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    roster_csv: str | None = None,
+    schools: Schools = None,
+    site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """The student accounts to enable or disable so that exactly the listed students can sign in."""
+    return Reconciliation.read(spark, data_dir, roster_csv, schools, site).status().report(output_dir)
+
+
+def password_reset_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    roster_csv: str | None = None,
+    schools: Schools = None,
+    site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """For the start of the year: which listed students' passwords can be reset, and whose account is missing."""
+    return Reconciliation.read(spark, data_dir, roster_csv, schools, site).password_reset().report(output_dir)
+
+
+def group_cleanup_plan(
+    spark: SparkSession, data_dir: str, *, prefix: str = "Exp0824_", schools: Schools = None
+) -> DataFrame:
+    """The groups to delete because the sync service has marked their name as expired with ``prefix``."""
+    return expired_groups(read_table(spark, data_dir, "directory_groups", schools), prefix)

@@ -1,0 +1,50 @@
+"""Writing a feed together with its notices, and checking what arrived on disk."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.session import run_together, task_count
+from rollbook.sources.csv_exports import CsvExports
+from rollbook.storage.csv_writer import SchoolFile, write_school_files
+from rollbook.storage.named_files import read_listed_files
+from rollbook.storage.notices import write_notices
+
+
+def deliver(
+    files: Sequence[SchoolFile], schools: DataFrame, notices: Sequence[DataFrame], output_dir: str
+) -> DataFrame:
+    """Write each school's files and the run's notices, and return the list of written files."""
+    written, _ = run_together(
+        schools.sparkSession,
+        lambda: write_school_files(files, schools, output_dir),
+        lambda: write_notices(notices, output_dir),
+    )
+    return written
+
+
+def read_back(written: DataFrame) -> CsvExports:
+    """Parse written files again, as whoever receives them would."""
+    shared_out = written.repartition(task_count(written.sparkSession), "file_path")
+    return CsvExports.parse(read_listed_files(shared_out))
+
+
+def describe_files(written: DataFrame) -> DataFrame:
+    """Read written files back and give each one's header, number of records and number of filled cells."""
+    exports = read_back(written)
+    file = ["school_id", "file_name"]
+    headers = exports.files.select(*file, "header", F.lit(None).cast("int").alias("filled"))
+    records = exports.records.select(*file, "header", F.size(F.array_remove("cells", "")))
+    return (
+        headers.union(records)
+        .groupBy(*file, F.array_join("header", ",").alias("header"))
+        .agg(F.count("filled").alias("row_count"), F.coalesce(F.sum("filled"), F.lit(0)).alias("filled_cells"))
+    )
+
+
+def spaced(columns: Sequence[str]) -> list[str]:
+    """Column names as the guardian files head them."""
+    return [column.replace("_", " ") for column in columns]
