@@ -100,7 +100,7 @@ def class_label(class_name: ColumnOrName) -> Column:
     """A class name fit for a sheet title: diploma years abbreviated, slashes turned into dots."""
     name = as_column(class_name)
     short = F.when(name.contains("DSD I"), F.replace(name, F.lit(" Jahr"), F.lit("J"))).otherwise(name)
-    return F.translate(short, "/", ".")
+    return F.replace(short, F.lit("/"), F.lit("."))
 
 
 def family_code_of(student_code: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import ColumnOrName, as_column
+from rollbook.functions.text import ColumnOrName, as_column, quoted_name
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -49,19 +49,21 @@ def split_cells(record: ColumnOrName) -> Column:
     return F.when(has_quotes, F.transform(as_written, unquote)).otherwise(F.split(record, ","))
 
 
-def render_record(cells: ColumnOrName) -> Column:
-    """An array of strings as one CSV record, quoted only where needed. Null is an empty cell."""
+def writer_options(columns: int) -> dict[str, str]:
+    """Options under which Spark writes cells as they are: untrimmed, quotes doubled, null and '' both empty.
 
-    def quote(cell: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
+    A lone empty cell is quoted, as it would otherwise be an empty line, which readers skip.
+    """
+    empty = '""' if columns == 1 else ""
+    return {
+        "escape": '"',
+        "emptyValue": empty,
+        "nullValue": empty,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
 
-    record = F.array_join(F.transform(cells, quote), ",", "")
-    # A lone empty cell is quoted, as it would otherwise be an empty line, which readers skip.
-    lone_empty_cell = (F.size(cells) == 1) & (F.coalesce(F.get(cells, 0), F.lit("")) == "")
-    return F.when(lone_empty_cell, '""').otherwise(record)
 
-
-def text_cells(columns: Sequence[Column]) -> Column:
-    """Columns of any type as the array that ``render_record`` takes. Dates come out in ISO form."""
-    return F.array(*(column.cast("string") for column in columns))
+def render_record(columns: Sequence[str]) -> Column:
+    """The named columns as one CSV record."""
+    return F.to_csv(F.struct(*map(quoted_name, columns)), writer_options(len(columns)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_SITE, Site
-from rollbook.functions.text import ColumnOrName, single_spaced, strip_text
+from rollbook.functions.text import ColumnOrName, single_spaced, strip_text, without
 
 # Letters that are spelled out in the surname part of an account name. Capitals are left alone.
 SPELLED_OUT_LETTERS = {"ä": "ae", "ö": "oe", "ü": "ue", "ß": "ss"}
@@ -28,12 +28,12 @@ class NameParts(NamedTuple):
 
 def given_name_token(first_name: ColumnOrName) -> Column:
     """The part of an account name before the dot: no spaces or quotes, case and umlauts kept."""
-    return F.translate(strip_text(first_name), " '\"", "")
+    return without(strip_text(first_name), " '\"")
 
 
 def surname_token(last_name: ColumnOrName) -> Column:
     """The part of an account name after the dot: no apostrophes, umlauts spelled out, words joined."""
-    surname = F.translate(strip_text(last_name), "'", "")
+    surname = without(strip_text(last_name), "'")
     for letter, spelling in SPELLED_OUT_LETTERS.items():
         surname = F.replace(surname, F.lit(letter), F.lit(spelling))
     return _join_surname_words(surname)
@@ -42,7 +42,8 @@ def surname_token(last_name: ColumnOrName) -> Column:
 def _join_surname_words(surname: Column) -> Column:
     has_particle = f"(?s)^(?!{TITLE})(?:{'|'.join(LEADING_PARTICLES)}|.*?(?:{'|'.join(INNER_PARTICLES)}))"
     joint = F.when(surname.rlike(has_particle), "").otherwise("-")
-    return F.replace(F.regexp_replace(surname, f"^{TITLE}", SHORT_TITLE), F.lit(" "), joint)
+    joined = F.replace(F.regexp_replace(surname, f"^{TITLE}", SHORT_TITLE), F.lit(" "), joint)
+    return F.when(surname.contains(" "), joined).otherwise(surname)
 
 
 def username(first_name: ColumnOrName, last_name: ColumnOrName) -> Column:
@@ -58,8 +59,8 @@ def verbatim_student_address(
     first_name: ColumnOrName, last_name: ColumnOrName, site: Site = DEFAULT_SITE
 ) -> Column:
     """The address as class lists print it, with umlauts and double quotes left as they are."""
-    given = F.translate(strip_text(first_name), " '", "")
-    surname = _join_surname_words(F.translate(strip_text(last_name), "'", ""))
+    given = without(strip_text(first_name), " '")
+    surname = _join_surname_words(without(strip_text(last_name), "'"))
     return F.concat(given, F.lit("."), surname, F.lit(site.student_suffix))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import WHITE_SPACE_CLASS, ColumnOrName, empty_as_null, strip_text
+from rollbook.functions.text import WHITE_SPACE_CLASS, ColumnOrName, empty_as_null, strip_text, without
 
 # Kinds of phone, best first, with the contact column that holds each.
 PHONE_COLUMNS = {"cell": "cell_phone", "work": "work_phone", "home": "home_phone"}
@@ -25,7 +25,7 @@ def preferred_phone_kind() -> Column:
 
 def compact_phone(number: ColumnOrName) -> Column:
     """The number without hyphens, parentheses and spaces; dots, ``+`` and letters stay."""
-    return strip_text(F.translate(number, "-() ", ""))
+    return strip_text(without(number, "-() "))
 
 
 def e164_phone(number: ColumnOrName) -> Column:

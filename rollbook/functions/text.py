@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,20 +20,39 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, which may hold dots or backticks as file headers do."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted_name(name))
 
 
 def null_text() -> Column:
     return F.lit(None).cast("string")
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array, built in one call into the JVM where ``lit`` would make several for each element."""
+    return F.expr(f"CAST(array({', '.join(map(_sql_literal, texts))}) AS array<string>)")
+
+
+def _sql_literal(value: str | int) -> str:
+    """Braces are escaped too, or Spark would substitute settings for ``${...}``."""
+    return str(value) if isinstance(value, int) else "'" + re.sub(r"(['\\{])", r"\\\1", value) + "'"
+
+
 def strip_text(text: ColumnOrName) -> Column:
     """Remove outer white space of every kind; Spark's ``trim`` removes only U+0020."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def without(text: ColumnOrName, characters: str) -> Column:
+    """Delete a few characters. This works on the bytes, and so is several times faster than ``translate``."""
+    return reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, as_column(text))
+
+
 def single_spaced(text: ColumnOrName) -> Column:
     """Strip the text and reduce each run of white space to one space."""
     return F.trim(F.regexp_replace(text, WHITE_SPACE_CLASS + "+", " "))
@@ -57,7 +78,7 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def recode(text: ColumnOrName, mapping: Mapping[str, str | int]) -> Column:
     """Look the text up in a small fixed table; null if it is not listed."""
-    table = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
+    table = F.expr(f"map({', '.join(_sql_literal(part) for entry in mapping.items() for part in entry)})")
     return F.try_element_at(table, as_column(text))
 
 

@@ -43,6 +43,11 @@ def _is_number_for(text: str, data_type: DataType) -> bool:
     return isinstance(data_type, IntegralType | FractionalType) and digits.isascii() and digits.isdigit()
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. Spark computes an ordinary one again for each filter on it, but not a generated one."""
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """A generator that gives a row for each label whose condition holds, and none if none does."""
     return F.explode(F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items()))))

@@ -50,9 +50,20 @@ def number_rows(rows: DataFrame, group: Sequence[str], order_by: Sequence[str],
     return shifted.withColumn(name, F.col("_position") + F.col("_shift")).drop("_slice", "_position", "_shift")
 
 
-def rank_from_numbers(numbered: DataFrame, ties: Sequence[str], number: str, name: str) -> DataFrame:
-    """Turn row numbers into ranks: rows that agree in ``ties`` all get the least of their numbers."""
-    return null_safe_join(numbered, numbered.groupBy(*ties).agg(F.min(number).alias(name)), ties)
+def rank_rows(rows: DataFrame, group: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
+    """Give each row 1 plus the number of its group's rows that sort before it, nulls last.
+
+    Only the distinct keys are sorted, with their counts, so any number of ties costs nothing.
+    """
+    key = [*group, *order_by]
+    ties = _sorted_slices(rows.groupBy(*key).agg(F.count("*").alias("_ties")), key)
+    sizes = ties.groupBy(*group, "_slice").agg(F.sum("_ties").alias("_rows"))
+    shifts = sizes.select(*group, "_slice", _total_of_earlier_slices(F.col("_rows"), group).alias("_shift"))
+    so_far = F.sum("_ties").over(Window.partitionBy(*group, "_slice").orderBy("_position"))
+    ranks = null_safe_join(ties, shifts, [*group, "_slice"]).select(
+        *key, (F.col("_shift") + so_far - F.col("_ties") + 1).alias(name)
+    )
+    return null_safe_join(rows, ranks, key)
 
 
 def collapse_runs(rows: DataFrame, group: Sequence[str], order_by: Sequence[str], value: str) -> DataFrame:

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.columns import with_column_once
 from rollbook.operators.joins import lookup, tiled_join
-from rollbook.session import ship_with_tasks, task_count
+from rollbook.session import ship_with_tasks
 from rollbook.storage.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -33,26 +34,20 @@ def trigram_similar_pairs(
     MinHash bands (Broder, 1997), with enough bands to find 99.5% of the pairs right at the threshold and
     more of the closer ones. Equal texts are always found. Texts need at least three characters.
     """
-    members = rows.select(*scope, F.col(id_column).alias("id"), F.col(text).alias("text"))
-    members = members.where(F.length("text") >= 3)
+    members = _members(rows.where(F.length(text) >= 3), scope, id_column, text)
     bands = _bands_needed(threshold)
     band_keys = F.arrow_udf(lambda batch: _band_keys(bands, batch), "array<bigint>")
-    texts = _distinct_texts(members, scope).repartition(task_count(rows.sparkSession), *scope, "text")
-    texts = materialize(texts.withColumn("bands", band_keys("text")))
-
-    def banded(side: str) -> DataFrame:
-        return texts.select(*scope, F.explode("bands").alias("band"), F.col("id").alias(f"id_{side}"))
-
-    candidates = tiled_join(banded("a"), banded("b"), [*scope, "band"], F.col("id_a"), F.col("id_b"))
-    candidates = candidates.where(F.col("id_a") < F.col("id_b")).drop("band").distinct()
-    for side in "ab":
-        spelled = texts.select(*scope, F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
-        candidates = lookup(candidates, spelled, [*scope, f"id_{side}"])
-
-    one, other = _trigrams("text_a"), _trigrams("text_b")
-    similarity = F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
-    close = candidates.select(*scope, "text_a", "text_b", similarity.alias("similarity"))
-    close = close.where(F.col("similarity") >= threshold)
+    texts = materialize(_distinct_texts(members, scope).withColumn("bands", band_keys("text")))
+
+    signed = texts.withColumn("band", F.explode("bands")).select(*scope, "text", _signature(scope, "band"))
+    shared = signed.groupBy("signature").count().where(F.col("count") > 1)
+    contested = materialize(lookup(signed, shared, ["signature"], "left_semi"))
+    candidates = _meetings(contested, contested, scope).where(F.col("text_a") < F.col("text_b")).distinct()
+
+    one, other = (F.array_distinct(_trigrams(side)) for side in ("text_a", "text_b"))
+    common = F.size(F.array_intersect(one, other))
+    scored = with_column_once(candidates, "similarity", common / (F.size(one) + F.size(other) - common))
+    close = scored.where(F.col("similarity") >= threshold)
     return _pairs_of_members(close.union(_repeated_texts(texts, scope, F.lit(1.0))), members, scope)
 
 
@@ -65,21 +60,22 @@ def edit_distance_pairs(
     shorter text keeps at least one of them intact, at nearly the same place in the longer (Li et al.,
     "Pass-Join", 2011). Joining on segments therefore misses nothing.
     """
-    members = rows.select(*scope, F.col(id_column).alias("id"), F.col(text).alias("text"))
+    members = _members(rows, scope, id_column, text)
     texts = materialize(_distinct_texts(members, scope))
     segments = range(max_edits + 1)
-    own = [(0, segment, 0) for segment in segments]
     # Segment k need only be sought if at most k edits lie before it and at most the rest after it.
-    sought = [
+    cuts = [
         (surplus, segment, shift)
         for surplus in segments
         for segment in segments
         for shift in range(-segment, segment + 1)
-        if abs(surplus - shift) <= max_edits - segment and abs(shift) + abs(surplus - shift) <= max_edits
+        if abs(surplus - shift) <= max_edits - segment
     ]
-    shorter = _segment_keys(texts, scope, own, len(segments)).withColumnRenamed("text", "text_a")
-    longer = _segment_keys(texts, scope, sought, len(segments)).withColumnRenamed("text", "text_b")
-    candidates = tiled_join(shorter, longer, [*scope, "segment"], F.col("text_a"), F.col("text_b"))
+    signed = _segment_signatures(texts, scope, cuts, len(segments))
+    is_shared = F.some("is_own") & (F.count("*") > 1)
+    shared = signed.groupBy("signature").agg(is_shared.alias("is_shared")).where("is_shared")
+    contested = materialize(lookup(signed, shared, ["signature"], "left_semi"))
+    candidates = _meetings(contested.where("is_own"), contested, scope)
     close = (
         candidates.where((F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b")))
         .select(*scope, "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("edits"))
@@ -89,8 +85,24 @@ def edit_distance_pairs(
     return _pairs_of_members(close.union(_repeated_texts(texts, scope, F.lit(0))), members, scope)
 
 
+def _members(rows: DataFrame, scope: Sequence[str], id_column: str, text: str) -> DataFrame:
+    return materialize(rows.select(*scope, F.col(id_column).alias("id"), F.col(text).alias("text")))
+
+
 def _distinct_texts(members: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return members.groupBy(*scope, "text").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    return members.groupBy(*scope, "text").agg(F.count("*").alias("copies"))
+
+
+def _signature(scope: Sequence[str], *parts: Column | str) -> Column:
+    """Most signatures belong to one text only. As a single number, they are cheap to count and weed out."""
+    return F.xxhash64(*scope, *parts).alias("signature")
+
+
+def _meetings(one: DataFrame, other: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The scope, ``text_a`` and ``text_b`` of texts that have a signature in common."""
+    key = [*scope, "signature"]
+    left, right = one.select(*key, F.col("text").alias("text_a")), other.select(*key, F.col("text").alias("text_b"))
+    return tiled_join(left, right, key, F.col("text_a"), F.col("text_b")).select(*scope, "text_a", "text_b")
 
 
 def _repeated_texts(texts: DataFrame, scope: Sequence[str], score: Column) -> DataFrame:
@@ -111,16 +123,20 @@ def _pairs_of_members(text_pairs: DataFrame, members: DataFrame, scope: Sequence
     return ordered.drop("text_a", "text_b")
 
 
-def _segment_keys(
+def _segment_signatures(
     texts: DataFrame, scope: Sequence[str], cuts: list[tuple[int, int, int]], segments: int
 ) -> DataFrame:
-    """For each (surplus, segment, shift): that segment of a text ``surplus`` shorter, read ``shift`` later."""
-    surplus, number, shift = (F.col("cut")[position] for position in range(3))
+    """For each (surplus, segment, shift): that segment of a text ``surplus`` shorter, read ``shift`` later.
+
+    ``is_own`` marks the segments that the text itself is cut into.
+    """
+    surplus, number, shift = F.col("surplus"), F.col("segment"), F.col("shift")
     length = F.length("text") - surplus
     start, end = (length * number / segments).cast("int"), (length * (number + 1) / segments).cast("int")
-    key = F.xxhash64(length, number, F.substr("text", start + shift + 1, end - start))
-    fitting = texts.withColumn("cut", F.explode(F.lit([list(cut) for cut in cuts])))
-    return fitting.where((length >= 0) & (start + shift >= 0)).select(*scope, key.alias("segment"), "text")
+    signature = _signature(scope, length, number, F.substr("text", start + shift + 1, end - start))
+    each_cut = F.inline(F.expr(f"array({', '.join(map(str, cuts))})")).alias("surplus", "segment", "shift")
+    fitting = texts.select("*", each_cut).where((length >= 0) & (start + shift >= 0))
+    return fitting.select(*scope, "text", signature, ((surplus == 0) & (shift == 0)).alias("is_own"))
 
 
 def _trigrams(text: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import decoded_escapes, dropped_escapes, repair_escapes
-from rollbook.sources.replies import HTTP_OK, flat_records, has_data, unusable_notices
+from rollbook.sources.replies import HTTP_OK, flat_records, unusable_notices
 from rollbook.sources.tables import read_table
 from rollbook.storage.notices import write_notices
 from rollbook.storage.workspace import output_folder
@@ -14,7 +14,7 @@ from rollbook.storage.workspace import output_folder
 
 def flat_fields(replies: DataFrame) -> DataFrame:
     about = ["school_id", "entity", "parent_id"]
-    records = flat_records(replies.where(has_data()).select("reply_id", *about, "body").distinct())
+    records = flat_records(replies.where(F.col("http_status") == HTTP_OK).select("reply_id", *about, "body").distinct())
     leaves = records.select("*", F.explode("fields").alias("field", "value"))
     return leaves.select("reply_id", "record_no", "field", *about, "record_key", "value")
 

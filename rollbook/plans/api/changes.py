@@ -25,9 +25,9 @@ from rollbook.sources.replies import (
     student_sightings,
 )
 from rollbook.sources.service import RecordedReplies
-from rollbook.sources.snapshot import cached_snapshot
+from rollbook.sources.snapshot import Answers
 from rollbook.sources.tables import Roster, Schools, of_schools, read_table
-from rollbook.storage.workspace import materialize, output_folder, scratch_path
+from rollbook.storage.workspace import materialize, scratch_path
 
 COMPARED_USER_COLUMNS = tuple(column for column in v21.USER_COLUMNS if column not in ("sourcedId", "sms"))
 
@@ -96,24 +96,22 @@ def grade_runs(replies: DataFrame) -> DataFrame:
     )
 
 
+def _replay(spark: SparkSession, data_dir: str, schools: Schools) -> Crawl:
+    source = RecordedReplies.read(spark, data_dir, schools)
+    return crawl(source, source.pulls(), scratch_path(spark, "crawl"))
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """The records added and removed, and the fields changed, between each school's two newest complete pulls."""
-    source = RecordedReplies.read(spark, data_dir, schools)
-    return pull_differences(crawl(source, source.pulls(), scratch_path(spark, "crawl")))
+    return pull_differences(_replay(spark, data_dir, schools))
 
 
 def roster_feed_delta(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    cache_dir: str | None = None,
-    schools: Schools = None,
-    site: Site = DEFAULT_SITE,
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """The users that an upload made from fresh replies would add, remove or change, against the stored roster."""
-    source = RecordedReplies.read(spark, data_dir, schools)
-    fresh = snapshot_roster(cached_snapshot(spark, source, output_folder(spark, cache_dir, "cache")), site)
-    ready = of_schools(fresh.schools.where(has_current_year()).select("school_id"), schools)
+    fresh = snapshot_roster(Answers.of(_replay(spark, data_dir, schools)), site)
+    ready = fresh.schools.where(has_current_year()).select("school_id")
     new_users = materialize(lookup(v21.users(fresh, site), ready, ["school_id"], "left_semi"))
     return user_differences(v21.users(Roster.read(spark, data_dir, schools), site), new_users)
 

@@ -10,7 +10,7 @@ from rollbook.config import DEFAULT_SITE, Site
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import first_row_per_key, last_row_per_key
 from rollbook.plans.roster.people import can_have_staff_address, is_active_teacher, is_graded_student
-from rollbook.sources.snapshot import Snapshot
+from rollbook.sources.snapshot import EntityTables
 from rollbook.sources.tables import TABLE_SCHEMAS, Roster
 
 # The roster's name for each field of the service's records.
@@ -73,7 +73,7 @@ COLUMN_NAMES = {
 _RECORD = ["school_id", "ID"]
 
 
-def snapshot_roster(snapshot: Snapshot, site: Site = DEFAULT_SITE) -> Roster:
+def snapshot_roster(snapshot: EntityTables, site: Site = DEFAULT_SITE) -> Roster:
     """The snapshot as a roster, so that every feed, sheet and check can run on fresh replies."""
     layout = _RosterLayout(snapshot, site)
     return Roster(lambda name: getattr(layout, name)().select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names))
@@ -85,7 +85,7 @@ class _RosterLayout:
     Every list that is gathered here came in a single reply, and is no larger than that reply was.
     """
 
-    def __init__(self, snapshot: Snapshot, site: Site):
+    def __init__(self, snapshot: EntityTables, site: Site):
         self._snapshot, self._site = snapshot, site
 
     def schools(self) -> DataFrame:

@@ -19,7 +19,7 @@ from rollbook.plans.directory.account_list import account_list, read_account_lis
 from rollbook.sources.csv_exports import CsvExports
 from rollbook.sources.tables import Roster, Schools, of_schools, read_table
 from rollbook.storage.notices import Outcome, notice, write_notices
-from rollbook.storage.workspace import output_folder
+from rollbook.storage.workspace import materialize, output_folder
 
 ADDRESS = ("school_id", "address")
 
@@ -52,7 +52,7 @@ class Reconciliation:
             accounts = of_schools(read_account_list(CsvExports.from_paths(spark, [roster_csv]).named("student_accounts")), schools)
         else:
             accounts = account_list(Roster.read(spark, data_dir, schools), site)
-        return cls(accounts, read_table(spark, data_dir, "directory_users", schools), site)
+        return cls(materialize(accounts), read_table(spark, data_dir, "directory_users", schools), site)
 
     def creation(self, groups: DataFrame | None = None, group_name: str | None = None) -> Plan:
         """Accounts for listed students who have none. Namesakes get one, named after the least code.

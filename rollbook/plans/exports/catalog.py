@@ -22,7 +22,7 @@ def as_tables(exports: CsvExports) -> CsvExports:
     """The CSV files that belong to a table, with ``table_name`` and without spaces in their headings."""
     named = exports.named("").where(table_name().isNotNull())
     headings = F.transform("header", lambda heading: F.replace(heading, F.lit(" ")))
-    return named.transform(lambda rows: rows.withColumns({"table_name": table_name(), "header": headings}))
+    return named.with_columns(table_name=table_name(), header=headings)
 
 
 def nameless_file_notices(exports: CsvExports) -> DataFrame:
@@ -43,7 +43,7 @@ def describe_tables(exports: CsvExports) -> DataFrame:
 
     # Filled cells in the order of their headings identify a record whatever its file's layout.
     filled = F.sort_array(F.filter(F.arrays_zip("header", "cells"), lambda cell: cell["cells"] != ""))
-    copies = tables.records.groupBy(*TABLE, F.when(~is_ragged(), filled).alias("content")).count()
+    copies = tables.records().groupBy(*TABLE, F.when(~is_ragged(), filled).alias("content")).count()
     is_regular = F.isnotnull("content")
     sizes = copies.groupBy(*TABLE).agg(
         F.sum(F.when(is_regular, F.col("count"))).alias("records"),

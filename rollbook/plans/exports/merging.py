@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.merge import ROW_ID, MergeSpec, merge_tables
-from rollbook.operators.ordering import number_rows, rank_from_numbers, sort_rows
+from rollbook.operators.ordering import rank_rows, sort_rows
 from rollbook.session import run_together
 from rollbook.sources.csv_exports import SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, CsvExports
 from rollbook.sources.folders import NO_SCHOOL
@@ -100,8 +100,10 @@ def csv_merge_inner(spark: SparkSession, data_dir: str, output: str | None = Non
     exports = CsvExports.read(spark, data_dir)
     orders, payments = exports.named("Orders").table(ORDER_COLUMNS), exports.named("Payments").table(PAYMENT_COLUMNS)
     merged = _with_plain_names(merge_exports(orders, payments, spec))
-    numbered = number_rows(merged, ["school_id"], ["Order_Number", ROW_ID], "line_no")
     inputs = [exports.named("Orders", "Payments")]
-    write_merged(numbered.drop("line_no"), spec.sort_by, inputs, output_path(spark, output, "merged"))
-    ranked = rank_from_numbers(numbered, spec.sort_by, "line_no", "sort_rank")
+    ranked, _ = run_together(
+        spark,
+        lambda: rank_rows(merged, ["school_id"], ["Order_Number"], "sort_rank"),
+        lambda: write_merged(merged, spec.sort_by, inputs, output_path(spark, output, "merged")),
+    )
     return ranked.select("school_id", "sort_rank", *merged.drop("school_id", ROW_ID).columns)

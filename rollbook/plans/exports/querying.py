@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
-from rollbook.operators.keyed import top_rows_per_key
+from rollbook.operators.keyed import top_rows_per_key, union_by_name
 from rollbook.plans.exports.catalog import TABLE, as_tables, nameless_file_notices
-from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports, cell, collect_columns
+from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports, bound_cell, collect_columns
 from rollbook.storage.notices import write_result
+from rollbook.storage.workspace import materialize, materialize_in_order
 
 DEDUPE_CHOICES = ("none", "first", "each")
 
@@ -52,35 +53,42 @@ def load_tables(tables: CsvExports, options: TableOptions) -> dict[str, DataFram
     spellings: dict[str, dict[str, str]] = {}
     for table, name in declared + found:
         columns = spellings.setdefault(table.lower(), {})
-        if name:
+        if name and name.lower() != SCHOOL_KEY:
             columns.setdefault(name.lower(), name)
 
-    caseless = tables.transform(lambda rows: rows.withColumn("header", F.transform("header", lambda name: F.lower(name))))
-    return {
-        table: _kept_records(caseless.where(F.lower("table_name") == table), options).select(
-            F.col("school_id").alias(SCHOOL_KEY), *(cell(heading).alias(name) for heading, name in columns.items())
-        )
-        for table, columns in spellings.items()
-    }
+    caseless = tables.with_columns(header=F.transform("header", lambda name: F.lower(name)))
 
+    def load(table: str, columns: dict[str, str]) -> DataFrame:
+        files = caseless.where(F.lower("table_name") == table).bound_to(list(columns))
+        cells = (bound_cell(number).alias(f"cell{number}") for number in range(len(columns)))
+        records = _deduplicated(files, options.dedupe).select("file_path", "record_no", "school_id", *cells)
+        kept = skip_leading_records(records, options.skip_records)
+        return kept.drop("file_path", "record_no").toDF(SCHOOL_KEY, *columns.values())
 
-def _kept_records(table: CsvExports, options: TableOptions) -> DataFrame:
-    records = table.regular_records()
-    if options.dedupe != "none":
-        position = F.lit(None)
-        if options.dedupe == "first":
-            first_files = table.files.groupBy(*TABLE).agg(F.min("file_path").alias("file_path"))
-            records = lookup(records, first_files.select("file_path", F.lit(True).alias("is_first")), ["file_path"], "left")
-            position = F.when(F.isnull("is_first"), F.col("record_no"))
-        copies = records.groupBy("school_id", "file_path", "header", "cells", position.alias("position"))
-        records = copies.agg(F.min("record_no").alias("record_no"))
-    return skip_leading_records(records, options.skip_records)
+    return {table: load(table, columns) for table, columns in spellings.items()}
+
+
+def _deduplicated(table: CsvExports, dedupe: str) -> DataFrame:
+    """The regular records, less the repeats that ``dedupe`` asks to drop. Other files are not shuffled."""
+
+    def first_occurrences(files: CsvExports) -> DataFrame:
+        copies = files.regular_records().groupBy("school_id", "file_path", "places", "cells")
+        return copies.agg(F.min("record_no").alias("record_no"))
+
+    if dedupe == "none":
+        return table.regular_records()
+    if dedupe == "each":
+        return first_occurrences(table)
+    first_files = table.files.groupBy(*TABLE).agg(F.min("file_path").alias("file_path"))
+    first, later = table.split_by(first_files.select("file_path"))
+    return union_by_name([first_occurrences(first), later.regular_records()])
 
 
 def skip_leading_records(records: DataFrame, count: int) -> DataFrame:
     """Drop the first ``count`` records of each file."""
     if count == 0:
         return records
+    records = materialize(records)
     leading = top_rows_per_key(records.select("file_path", "record_no"), ["file_path"], ["record_no"], count)
     return lookup(records, leading, ["file_path", "record_no"], "left_anti")
 
@@ -102,7 +110,7 @@ def query_exports(exports: CsvExports, sql: str, output: str, options: TableOpti
     """
     words = sorted(set(re.findall(r"\w+", sql.lower(), re.ASCII)))
     tables = as_tables(exports).where(F.lower("table_name").isin(words))
-    result = run_sql(exports.files.sparkSession, sql, load_tables(tables, options))
+    result = materialize_in_order(run_sql(exports.files.sparkSession, sql, load_tables(tables, options)))
     write_result(result, [tables.ragged_notices(), nameless_file_notices(exports)], output)
     return result
 

@@ -34,14 +34,11 @@ def read_back(written: DataFrame) -> CsvExports:
 
 def describe_files(written: DataFrame) -> DataFrame:
     """Read written files back and give each one's header, number of records and number of filled cells."""
-    exports = read_back(written)
-    file = ["school_id", "file_name"]
-    headers = exports.files.select(*file, "header", F.lit(None).cast("int").alias("filled"))
-    records = exports.records.select(*file, "header", F.size(F.array_remove("cells", "")))
-    return (
-        headers.union(records)
-        .groupBy(*file, F.array_join("header", ",").alias("header"))
-        .agg(F.count("filled").alias("row_count"), F.coalesce(F.sum("filled"), F.lit(0)).alias("filled_cells"))
+    records = read_back(written).with_columns(header=F.array_join("header", ",")).records(with_headers=True)
+    is_data = F.col("record_no") > 0
+    filled = F.when(is_data, F.size(F.array_remove("cells", ""))).otherwise(0)
+    return records.groupBy("school_id", "file_name", "header").agg(
+        F.count_if(is_data).alias("row_count"), F.sum(filled).alias("filled_cells")
     )
 
 

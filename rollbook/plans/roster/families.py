@@ -90,12 +90,10 @@ def pair_with_students(contacts: DataFrame, roster: Roster, *columns: Column | s
     Repeats are removed from both sides first, so they cannot multiply.
     """
     listed = contacts.select(*FAMILY, "contact_id", "source_pos", *columns)
-    families = roster.families.select(
-        *FAMILY, F.col("source_pos").alias("family_pos"), F.array_distinct("student_ids").alias("student_ids")
-    )
+    families = roster.families.select(*FAMILY, F.col("source_pos").alias("family_pos"), "student_ids")
     pairs = (
         lookup(last_row_per_key(listed, [*FAMILY, "contact_id"], ["source_pos"]), families, FAMILY)
-        .withColumn("student_id", F.explode("student_ids"))
+        .withColumn("student_id", F.explode(F.array_distinct("student_ids")))
         .where(F.isnotnull("student_id"))
         .drop("student_ids", "family_id")
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import first_record, split_cells, split_records
-from rollbook.functions.text import column_named, file_name
+from rollbook.functions.text import column_named, file_name, text_array
+from rollbook.operators.columns import with_column_once
 from rollbook.operators.joins import lookup
 from rollbook.sources.folders import find_files, listed_paths, owning_school, read_csv_in_splits
 from rollbook.sources.tables import Schools, read_table
@@ -34,20 +35,21 @@ SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD = "school_key", "_file_path", "_record_no
 class CsvExports:
     """A set of CSV files.
 
-    ``files`` has ``file_path``, ``school_id`` and ``header``, which is null for an empty file. ``records``
-    adds ``record_no`` from 1, the ``record`` as written and its ``cells``. A record is ragged if it has
-    more or fewer cells than its header.
+    ``files`` has ``file_path``, ``school_id`` and ``header``, which is null for an empty file. ``chunks`` adds
+    ``lines``, the texts of consecutive records, and ``first_no``, the number of the first of them; the header
+    is record 0. Whatever depends only on the file is worked out per chunk, before records are split off.
+    A record is ragged if it has more or fewer cells than its header.
     """
 
     files: DataFrame
-    records: DataFrame
+    chunks: DataFrame
 
     @classmethod
     def parse(cls, texts: DataFrame) -> CsvExports:
         """From rows that hold a whole file in ``file_text``. Their other columns are carried along."""
         headed = texts.withColumn("header", split_cells(first_record("file_text")))
-        lines = headed.select("*", F.posexplode(split_records("file_text")).alias("record_no", "record"))
-        return cls(headed.drop("file_text"), _with_cells(lines.drop("file_text")))
+        chunks = headed.withColumns({"lines": split_records("file_text"), "first_no": F.lit(0).cast("bigint")})
+        return cls(headed.drop("file_text"), chunks.drop("file_text"))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, schools: Schools = None) -> CsvExports:
@@ -66,43 +68,64 @@ class CsvExports:
         found = find_files(spark, paths, "*.csv")
         is_small = F.col("length") <= whole_file_bytes
         small = cls.parse(found.where(is_small).drop("length"))
-        headers, records = small.files, small.records
+        headers, chunks = small.files, small.chunks
 
         if large_paths := [row.file_path for row in found.where(~is_small).select("file_path").collect()]:
-            lines = materialize(read_csv_in_splits(spark, large_paths))
-            tops = lines.where(F.col("record_no") == 0).select("file_path", split_cells("record").alias("header"))
-            headers = headers.unionByName(tops)
-            records = records.unionByName(_with_cells(lookup(lines, tops, ["file_path"])))
+            records = materialize(read_csv_in_splits(spark, large_paths))
+            tops = records.where(F.col("record_no") == 0).select("file_path", split_cells("record").alias("header"))
+            singles = records.select("file_path", F.array("record").alias("lines"), F.col("record_no").alias("first_no"))
+            headers, chunks = headers.unionByName(tops), chunks.unionByName(lookup(singles, tops, ["file_path"]))
 
         owner = owning_school([qualified(spark, path) for path in paths], school_id)
         files = listed_paths(found).join(headers, "file_path", "left")
-        return cls(files.withColumn("school_id", owner), records.withColumn("school_id", owner))
+        return cls(files, chunks).with_columns(school_id=owner)
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> CsvExports:
-        """Apply a change that concerns whole files to both tables."""
-        return CsvExports(change(self.files), change(self.records))
+    def with_columns(self, **columns: Column) -> CsvExports:
+        """Add or replace columns that describe whole files."""
+        return CsvExports(self.files.withColumns(columns), self.chunks.withColumns(columns))
 
     def where(self, condition: Column) -> CsvExports:
         """Keep some of the files. The others are never parsed."""
-        return self.transform(lambda rows: rows.where(condition))
+        return CsvExports(self.files.where(condition), self.chunks.where(condition))
+
+    def split_by(self, paths: DataFrame) -> tuple[CsvExports, CsvExports]:
+        """The files whose ``file_path`` is listed, and the others."""
+        listed, others = (
+            CsvExports(*(lookup(rows, paths, ["file_path"], how) for rows in (self.files, self.chunks)))
+            for how in ("left_semi", "left_anti")
+        )
+        return listed, others
 
     def named(self, *prefixes: str) -> CsvExports:
         """The files named ``<prefix>*.csv``, case counting."""
         return self.where(file_name().rlike("(?s)^(?:" + "|".join(rf"\Q{p}\E" for p in prefixes) + r").*\.csv\z"))
 
+    def records(self, with_headers: bool = False) -> DataFrame:
+        """A row per record: the file's columns, ``record_no``, the ``record`` as written, and its ``cells``."""
+        # For a plain explode, Spark would split each file once more just to see whether it has any lines.
+        lines = self.chunks.select("*", F.posexplode_outer("lines").alias("position", "record"))
+        numbered = lines.withColumn("record_no", F.col("first_no") + F.col("position"))
+        wanted = numbered.where(F.col("record_no") >= (0 if with_headers else 1)).drop("lines", "first_no", "position")
+        return with_column_once(wanted, "cells", split_cells("record"))
+
     def regular_records(self) -> DataFrame:
-        return self.records.where(~is_ragged())
+        return self.records().where(~is_ragged())
+
+    def bound_to(self, headings: Sequence[str]) -> CsvExports:
+        """Find the leftmost of each heading in each file, for ``bound_cell`` to pick the cells under them."""
+        places = F.transform(text_array(headings), lambda name: F.array_position("header", name).cast("int") - 1)
+        return self.with_columns(places=places)
 
     def table(self, columns: Sequence[str], missing: Sequence[str] = MISSING_CELLS) -> DataFrame:
         """The listed columns of all regular records as text, after ``school_key`` and the record's origin.
 
         A column that a file lacks is null, and so are cells listed in ``missing``.
         """
-        return self.regular_records().select(
+        return self.bound_to(columns).regular_records().select(
             F.col("school_id").alias(SCHOOL_KEY),
             F.col("file_path").alias(SOURCE_FILE),
             F.col("record_no").alias(SOURCE_RECORD),
-            *(cell(name, missing).alias(name) for name in columns),
+            *(bound_cell(number, missing).alias(name) for number, name in enumerate(columns)),
         )
 
     def column_names(self) -> list[str]:
@@ -122,22 +145,17 @@ class CsvExports:
         return rows.withColumns({name: column_named(name).cast(kind) for name, kind in zip(names, types)})
 
     def ragged_notices(self) -> DataFrame:
-        return record_notice(self.records.where(is_ragged()), "ragged_record")
-
-
-def _with_cells(lines: DataFrame) -> DataFrame:
-    # Coming out of a generator, the cells are split once instead of again for each filter on them.
-    return lines.where(F.col("record_no") > 0).withColumn("cells", F.explode(F.array(split_cells("record"))))
+        return record_notice(self.records().where(is_ragged()), "ragged_record")
 
 
 def is_ragged() -> Column:
     return F.size("cells") != F.size("header")
 
 
-def cell(heading: str, missing: Sequence[str] = ()) -> Column:
-    """A record's cell under the leftmost such heading."""
-    text = F.get("cells", F.array_position("header", heading).cast("int") - 1)
-    return F.when(~text.isin(*missing), text) if missing else text
+def bound_cell(number: int, missing: Sequence[str] = ()) -> Column:
+    """A record's cell under the heading at this position of ``bound_to``; null if it is listed in ``missing``."""
+    text = F.expr(f"get(cells, get(places, {number}))")
+    return F.when(~F.array_contains(text_array(missing), text), text) if missing else text
 
 
 def cell_type_rank(text: Column) -> Column:

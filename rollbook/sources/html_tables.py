@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.columns import with_column_once
 from rollbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -55,8 +56,7 @@ def html_cells(pages: DataFrame) -> DataFrame:
 def html_table_rows(pages: DataFrame, table_no: int) -> DataFrame:
     """Replace ``html`` by ``rows``, one table as an array of rows of text; null if the page lacks it."""
     rows = F.arrow_udf(lambda texts: _one_table(table_no, texts), "array<array<string>>")
-    # Coming out of a generator, the page is scanned once instead of again for each filter on its rows.
-    return pages.withColumn("rows", F.explode(F.array(rows("html")))).drop("html")
+    return with_column_once(pages, "rows", rows("html")).drop("html")
 
 
 def _all_cells(pages: pa.Array) -> pa.Array:

@@ -68,7 +68,7 @@ def student_sightings(replies: DataFrame) -> DataFrame:
 
 
 def flat_records(replies: DataFrame) -> DataFrame:
-    """Replace the well-formed ``body`` by a row per record, without knowing the record's schema.
+    """Replace ``body`` by a row per record, without knowing the record's schema. A malformed body has none.
 
     Adds ``record_no`` from 1, ``fields``, a map from dotted path to the leaf's text, and ``record_key``:
     the record's ID, or else the id that the request was about. Python does the walking because Spark's JSON
@@ -83,27 +83,48 @@ def flat_records(replies: DataFrame) -> DataFrame:
 
 
 def _flatten_bodies(bodies: pa.Array, records_under: pa.Array) -> pa.Array:
-    decode = json.JSONDecoder(parse_int=str, parse_float=str).decode
-    replies = []
+    decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse).decode
+    paths, values, record_ends, reply_ends = [], [], [0], [0]
     for body, under in zip(bodies.to_pylist(), records_under.to_pylist()):
-        document = None if body is None else decode(body)
+        try:
+            document = decode(body or "")
+        except (ValueError, RecursionError):
+            document = None
         if under:
             document = document.get(under) if isinstance(document, dict) else None
-        candidates = document if isinstance(document, list) else [document]
-        replies.append([_leaves(record) for record in candidates if isinstance(record, dict)])
-    return pa.array(replies, pa.list_(pa.map_(pa.string(), pa.string())))
+        for record in document if isinstance(document, list) else [document]:
+            if isinstance(record, dict):
+                leaves = _leaves(record)
+                paths += leaves
+                values += leaves.values()
+                record_ends.append(len(paths))
+        reply_ends.append(len(record_ends) - 1)
+    return pa.ListArray.from_arrays(reply_ends, pa.MapArray.from_arrays(record_ends, _texts(paths), _texts(values)))
 
 
-def _leaves(record: dict) -> list[tuple[bytes, bytes | None]]:
-    """A record's leaves by dotted path, in UTF-8. Half a surrogate pair turns into a question mark."""
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _leaves(record: dict) -> dict[str, str | None]:
     leaves = {}
-    pending = [("", record)]
+    pending = [("", record.items())]
     while pending:
-        prefix, branch = pending.pop()
-        for key, value in branch.items() if isinstance(branch, dict) else enumerate(branch):
-            if isinstance(value, dict | list):
-                pending.append((f"{prefix}{key}.", value))
+        prefix, members = pending.pop()
+        for key, value in members:
+            path = f"{prefix}{key}"
+            if value is None or isinstance(value, str):
+                leaves[path] = value
+            elif isinstance(value, bool):
+                leaves[path] = json.dumps(value)
             else:
-                text = json.dumps(value) if isinstance(value, bool) else value
-                leaves[f"{prefix}{key}".encode(errors="replace")] = text and text.encode(errors="replace")
-    return list(leaves.items())
+                pending.append((f"{path}.", value.items() if isinstance(value, dict) else enumerate(value)))
+    return leaves
+
+
+def _texts(texts: list[str | None]) -> pa.Array:
+    """Half a surrogate pair, which JSON allows and UTF-8 does not, becomes a question mark as it does in Spark."""
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeError:
+        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import union_by_name
 from rollbook.session import run_together
-from rollbook.sources.crawl import crawl
+from rollbook.sources.crawl import Crawl, crawl
 from rollbook.sources.entities import ENTITIES
 from rollbook.sources.replies import records_of
 from rollbook.sources.service import PULL, ReplySource
@@ -25,13 +26,40 @@ _MANIFEST_SCHEMA = "school_id bigint, pull_id bigint, entity string, requests bi
 _TAGS = "school_id bigint, parent_id string, source_pos int"
 
 
-def entity_records(answers: DataFrame, entity: str) -> DataFrame:
-    """An entity's typed records, tagged with ``school_id``, ``parent_id`` and their place in the reply."""
-    listed = answers.where(F.col("entity") == entity).select(
-        "school_id", "parent_id", F.posexplode(records_of(entity)).alias("source_pos", "record")
-    )
-    records = listed.select("school_id", "parent_id", "source_pos", "record.*")
-    return records.withColumns({flag: F.col(flag).try_cast("int") for flag in ENTITIES[entity].flags})
+class EntityTables(Protocol):
+    def table(self, entity: str) -> DataFrame:
+        """An entity's typed records, tagged with ``school_id``, ``parent_id`` and their place in the reply."""
+
+    def manifest(self) -> DataFrame:
+        """How many ``requests`` each school's pull made for each entity."""
+
+    def schools(self) -> DataFrame:
+        """``school_id`` of the schools that the tables hold."""
+
+
+@dataclass(frozen=True)
+class Answers:
+    """Entity tables that are parsed on demand from the replies of each school's newest complete pull."""
+
+    replies: DataFrame
+
+    @classmethod
+    def of(cls, fetched: Crawl) -> Answers:
+        # Sorted by entity, the replies let each table's scan skip the pages of the other fifteen.
+        return cls(materialize(fetched.answers(fetched.newest_complete_pulls()).sortWithinPartitions("entity")))
+
+    def table(self, entity: str) -> DataFrame:
+        listed = self.replies.where(F.col("entity") == entity).select(
+            "school_id", "parent_id", F.posexplode(records_of(entity)).alias("source_pos", "record")
+        )
+        records = listed.select("school_id", "parent_id", "source_pos", "record.*")
+        return records.withColumns({flag: F.col(flag).try_cast("int") for flag in ENTITIES[entity].flags})
+
+    def manifest(self) -> DataFrame:
+        return self.replies.groupBy(*PULL, "entity").agg(F.count("*").alias("requests"))
+
+    def schools(self) -> DataFrame:
+        return self.replies.where(F.col("entity") == "school").select("school_id")
 
 
 @dataclass(frozen=True)
@@ -92,29 +120,24 @@ def cached_snapshot(spark: SparkSession, source: ReplySource, cache_dir: str, re
             return stored
 
     fetched = crawl(source, pulls, join(cache_dir, "crawls", unique_name()))
-    # Sorted by entity, the answers let each table's scan skip the pages of the other fifteen.
-    answers, _ = run_together(
+    fresh, _ = run_together(
         spark,
-        lambda: materialize(fetched.answers(fetched.newest_complete_pulls()).sortWithinPartitions("entity")),
+        lambda: Answers.of(fetched),
         lambda: write_notices([fetched.pull_notices(), fetched.request_notices()], cache_dir),
     )
-    if stored and answers.isEmpty():
+    if stored and fresh.replies.isEmpty():
         return stored
-    return _write_version(answers, stored, join(cache_dir, "snapshots", unique_name()))
+    return _write_version(spark, fresh, stored, join(cache_dir, "snapshots", unique_name()))
 
 
-def _write_version(answers: DataFrame, earlier: Snapshot | None, folder: str) -> Snapshot:
-    spark = answers.sparkSession
-    fresh_schools = answers.where(F.col("entity") == "school").select("school_id")
+def _write_version(spark: SparkSession, fresh: EntityTables, earlier: EntityTables | None, folder: str) -> Snapshot:
+    def part(tables: EntityTables, name: str) -> DataFrame:
+        return tables.manifest() if name == _MANIFEST else tables.table(name)
 
     def write(name: str) -> None:
-        if name == _MANIFEST:
-            rows = answers.groupBy(*PULL, "entity").agg(F.count("*").alias("requests"))
-        else:
-            rows = entity_records(answers, name)
+        rows = part(fresh, name)
         if earlier:
-            kept = earlier.manifest() if name == _MANIFEST else earlier.table(name)
-            rows = rows.unionByName(lookup(kept, fresh_schools, ["school_id"], "left_anti"))
+            rows = rows.unionByName(lookup(part(earlier, name), fresh.schools(), ["school_id"], "left_anti"))
         rows.write.parquet(join(folder, name))
 
     run_together(spark, *(partial(write, name) for name in (*ENTITIES, _MANIFEST)))

@@ -14,20 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.csv_text import render_record, text_cells
-from rollbook.functions.text import column_named, null_text
+from rollbook.functions.csv_text import render_record, writer_options
+from rollbook.functions.text import null_text, text_array
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import union_by_name
 from rollbook.storage.named_files import VOLUME_BYTES, write_named_files
-
-# Left to itself, Spark's writer trims values, escapes with backslashes and writes "" for empty text.
-FAITHFUL_CSV = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from rollbook.storage.workspace import materialize
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -38,12 +30,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """
     folder, name = posixpath.split(str(path))
     if not name.endswith(".csv"):
-        lone_column = {"emptyValue": '""', "nullValue": '""'} if len(rows.columns) == 1 else {}
-        rows.write.options(**FAITHFUL_CSV | lone_column).csv(str(path))
+        rows.write.options(**writer_options(len(rows.columns))).csv(str(path), header=True)
         return
     stem = name.removesuffix(".csv")
     by_position = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
-    line = render_record(text_cells([F.col(column) for column in by_position.columns]))
+    line = render_record(by_position.columns)
     lines = rows.sparkSession.range(0, 1, 1, 1).select(null_text().alias("line")).union(by_position.select(line))
     write_named_files(lines.withColumn("stem", F.lit(stem)), folder or ".", {stem: _header_line(rows.columns)})
 
@@ -63,12 +54,12 @@ class SchoolFile:
     order_by: Sequence[str] = ()
     headings: Sequence[str] | None = None
 
-    def records(self) -> DataFrame:
+    def lines(self) -> DataFrame:
         return self.rows.select(
             F.col(self.school).alias("school_id"),
             F.lit(self.name).alias("file_name"),
-            F.array(F.lit(""), *map(self._sortable_text, self.order_by)).alias("sort_key"),
-            text_cells([column_named(column) for column in self.columns]).alias("cells"),
+            *(self._sortable_text(column).alias(f"key{number}") for number, column in enumerate(self.order_by)),
+            render_record(self.columns).alias("line"),
         )
 
     def _sortable_text(self, column: str) -> Column:
@@ -81,18 +72,19 @@ def write_school_files(
 ) -> DataFrame:
     """Write ``<folder>/<school_id>/<name>.csv`` for each kind of file and each row of ``schools``.
 
-    A school without rows gets the header alone, and rows of other schools are left out. All files go
-    through one range shuffle, which packs small schools into a task and cuts large ones across several.
-    Returns ``school_id``, ``file_name`` and ``file_path`` of everything written.
+    A school without rows gets the header alone, and rows of other schools are left out. Sorted files share
+    one range shuffle and the others one rebalancing shuffle; both pack small schools into a task and cut
+    large ones across several. Returns ``school_id``, ``file_name`` and ``file_path`` of everything written.
     """
-    schools = schools.select("school_id")
-    placeholders = schools.select("school_id", F.explode(F.lit([file.name for file in files])).alias("file_name"))
-    records = lookup(union_by_name(file.records() for file in files), schools, ["school_id"], "left_semi")
-    lines = (
-        union_by_name([placeholders, records.withColumn("line", render_record("cells")).drop("cells")])
-        .orderBy("school_id", "file_name", "sort_key", "line")
-        .select(F.concat_ws("/", "school_id", "file_name").alias("stem"), "line")
-    )
+    file_key = ("school_id", "file_name")
+    arranged = []
+    if unsorted := [file for file in files if not file.order_by]:
+        arranged.append(_lines(unsorted, schools).hint("rebalance", *file_key).sortWithinPartitions(*file_key))
+    if ordered := [file for file in files if file.order_by]:
+        sort_keys = [f"key{number}" for number in range(max(len(file.order_by) for file in ordered))]
+        # Written out first, since a range shuffle reads its input twice: once to sample it.
+        arranged.append(materialize(_lines(ordered, schools)).orderBy(*file_key, *sort_keys))
+    lines = union_by_name(part.select(F.concat_ws("/", *file_key).alias("stem"), "line") for part in arranged)
     headers = {file.name: _header_line(file.headings or file.columns) for file in files}
     return write_named_files(lines, folder, headers, volume_bytes).select(
         F.substring_index("stem", "/", 1).cast("bigint").alias("school_id"),
@@ -101,6 +93,13 @@ def write_school_files(
     )
 
 
+def _lines(files: Sequence[SchoolFile], schools: DataFrame) -> DataFrame:
+    """The schools' lines, and one null line per file to make it exist."""
+    placeholders = schools.select("school_id", F.explode(text_array(file.name for file in files)).alias("file_name"))
+    lines = lookup(union_by_name(file.lines() for file in files), schools.select("school_id"), ["school_id"], "left_semi")
+    return union_by_name([lines, placeholders])
+
+
 def _header_line(headings: Sequence[str]) -> str:
     line = io.StringIO()
     csv.writer(line).writerow(headings)

@@ -16,6 +16,10 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def parent_of(path: str) -> str:
+    return posixpath.dirname(str(path).rstrip("/")) or "."
+
+
 def unique_name() -> str:
     """A name that no other run uses, and that sorts after the names of earlier runs."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

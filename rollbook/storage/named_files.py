@@ -53,19 +53,25 @@ def write_named_files(
             partial(_write_pieces, staging, headers, volume_bytes),
             "stem string, task int, turn int, piece string, size bigint",
         )
-        earlier = Window.partitionBy("stem").orderBy("task", "turn").rowsBetween(Window.unboundedPreceding, -1)
-        volumes = (
-            pieces.withColumn("span", F.floor(F.coalesce(F.sum("size").over(earlier), F.lit(0)) / volume_bytes))
-            .groupBy("stem", "span")
-            .agg(F.sort_array(F.collect_list(F.struct("task", "turn", "piece")))["piece"].alias("pieces"))
-            .withColumn("volume", F.row_number().over(Window.partitionBy("stem").orderBy("span")))
-            .withColumn("is_last", F.col("volume") == F.count("*").over(Window.partitionBy("stem")))
-            .repartition(task_count(spark), "stem", "volume")
-        )
+        # The list of pieces is stored, so that all volumes of a file are made from one attempt of each task.
+        volumes = _volumes(materialize(pieces), volume_bytes).repartition(task_count(spark), "stem", "volume")
         publish = partial(_publish_volumes, root, headers)
         return materialize(volumes.mapInArrow(publish, "stem string, file_path string"))
 
 
+def _volumes(pieces: DataFrame, volume_bytes: int) -> DataFrame:
+    """Group each file's pieces, of which there is about one per task at most, into numbered volumes."""
+    by_file = Window.partitionBy("stem")
+    offset = F.sum("size").over(by_file.orderBy("task", "turn")) - F.col("size")
+    in_order = by_file.orderBy("span")
+    return (
+        pieces.withColumn("span", F.floor(offset / volume_bytes))
+        .groupBy("stem", "span")
+        .agg(F.sort_array(F.collect_list(F.struct("task", "turn", "piece")))["piece"].alias("pieces"))
+        .withColumns({"volume": F.row_number().over(in_order), "is_last": F.lead("span").over(in_order).isNull()})
+    )
+
+
 def read_listed_files(listing: DataFrame) -> DataFrame:
     """Add ``file_text`` to rows that name a written volume in ``file_path``, without listing any folder."""
     schema = listing.withColumn("file_text", F.lit(None).cast("string")).schema

@@ -7,7 +7,6 @@ subfolder of ``notices`` beside its output, so the notices of earlier runs remai
 from __future__ import annotations
 
 import logging
-import posixpath
 from collections.abc import Iterable
 from enum import StrEnum
 
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import ColumnOrName, as_column, null_text
 from rollbook.operators.keyed import union_by_name
 from rollbook.session import run_together
-from rollbook.storage.csv_writer import FAITHFUL_CSV, write_csv
-from rollbook.storage.filesystem import finished_folders, join, mark_done, unique_name
+from rollbook.storage.csv_writer import write_csv
+from rollbook.storage.filesystem import finished_folders, join, mark_done, parent_of, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +61,7 @@ def write_notices(notices: Iterable[DataFrame], output_dir: str) -> None:
 
 def write_result(rows: DataFrame, notices: Iterable[DataFrame], path: str) -> None:
     """Write a result as CSV, and its notices into the folder that holds it."""
-    folder = posixpath.dirname(str(path).rstrip("/")) or "."
-    run_together(rows.sparkSession, lambda: write_csv(rows, path), lambda: write_notices(notices, folder))
+    run_together(rows.sparkSession, lambda: write_csv(rows, path), lambda: write_notices(notices, parent_of(path)))
 
 
 def read_notices(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -71,4 +69,4 @@ def read_notices(spark: SparkSession, output_dir: str) -> DataFrame:
     runs = finished_folders(spark, join(output_dir, NOTICES_FOLDER))
     if not runs:
         raise FileNotFoundError(f"no run has filed notices in {output_dir}")
-    return spark.read.options(**FAITHFUL_CSV, multiLine=True).schema(NOTICE_SCHEMA).csv(runs[-1])
+    return spark.read.csv(runs[-1], NOTICE_SCHEMA, header=True, escape='"', multiLine=True)

@@ -54,3 +54,11 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for results that are reused or must not be recomputed."""
     return store(rows, scratch_path(rows.sparkSession, "step"))
+
+
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a checkpoint, which keeps the order of rows and takes any column names."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()

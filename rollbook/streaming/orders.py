@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import file_name, or_empty
-from rollbook.sources.csv_exports import CsvExports, cell, is_ragged, record_notice
+from rollbook.sources.csv_exports import CsvExports, bound_cell, is_ragged, record_notice
 from rollbook.sources.folders import owning_school
 from rollbook.sources.tables import stream_table
 from rollbook.storage.filesystem import join, qualified
@@ -26,17 +26,18 @@ def exported_at() -> Column:
     return F.regexp_replace(dated_name, _DATED_NAME, "$3-$1-$2T$4:$5:$6Z").try_cast("timestamp")
 
 
-def _rejection() -> Column:
-    return F.when(is_ragged(), "ragged_record").when(or_empty(cell("Order Number")) == "", "no_order_number")
+def _records(files: DataFrame) -> DataFrame:
+    cells = {heading.replace(" ", ""): bound_cell(number) for number, heading in enumerate(KEPT_COLUMNS)}
+    problem = F.when(is_ragged(), "ragged_record").when(or_empty("OrderNumber") == "", "no_order_number")
+    return CsvExports.parse(files).bound_to(KEPT_COLUMNS).records().withColumns(cells).withColumn("problem", problem)
 
 
 def _orders(files: DataFrame) -> DataFrame:
-    accepted = CsvExports.parse(files).records.where(_rejection().isNull())
-    return accepted.withColumns({heading.replace(" ", ""): cell(heading) for heading in KEPT_COLUMNS})
+    return _records(files).where(F.isnull("problem"))
 
 
 def _rejects(files: DataFrame) -> DataFrame:
-    return record_notice(CsvExports.parse(files).records.where(_rejection().isNotNull()), _rejection())
+    return record_notice(_records(files).where(F.isnotnull("problem")), F.col("problem"))
 
 
 def rejected_orders_table(spark: SparkSession, state_dir: str) -> KeyedTable:
@@ -50,7 +51,7 @@ def maintain_orders(files: DataFrame, state_dir: str, pace: Pace = CATCH_UP) ->
         spark,
         join(state_dir, "orders"),
         """school_id bigint, OrderNumber string, BuyerEmail string, ProductName string, TotalAmount string,
-        exported_at timestamp, file_path string, record_no int""",
+        exported_at timestamp, file_path string, record_no bigint""",
         newest_wins(["school_id", "OrderNumber"], ["exported_at", "file_path", "record_no"]),
     )
     exports = files.withColumn("exported_at", exported_at()).where(F.isnotnull("exported_at"))
