@@ -18,6 +18,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # A quote opens a quoted stretch only at the start of a cell; elsewhere it is an ordinary character.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?|"|\r(?!\n))++'
 _CELL_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
+_QUOTED_CELL = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -41,8 +42,9 @@ def split_cells(record: ColumnOrName) -> Column:
     """The cells of one record, unquoted and otherwise untouched."""
 
     def unquote(cell: Column) -> Column:
-        inside = F.regexp_replace(cell, f'^"({_QUOTED_TEXT})"?', "$1")
-        return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+        inside, trailing = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), trailing)
+        return F.when(cell.startswith('"'), unquoted).otherwise(cell)
 
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA), 1)
     has_quotes = as_column(record).contains('"')

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_SITE, Site
 from rollbook.plans.directory.account_list import account_list, read_account_list, write_account_list
-from rollbook.plans.directory.changes import Plan, Reconciliation
+from rollbook.plans.directory.reconcile import Plan, Reconciliation
 from rollbook.plans.feeds.delivery import read_back
 from rollbook.session import run_together
 from rollbook.sources.tables import TABLE_SCHEMAS, Roster, Schools, of_schools, read_table

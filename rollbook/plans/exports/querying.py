@@ -23,6 +23,8 @@ from rollbook.storage.workspace import materialize, materialize_in_order
 
 DEDUPE_CHOICES = ("none", "first", "each")
 
+_CLOSING_SEMICOLON = re.compile(r""";(?:\s|--[^\n'"`]*+)*+\Z""")
+
 
 @dataclass(frozen=True)
 class TableOptions:
@@ -95,12 +97,12 @@ def skip_leading_records(records: DataFrame, count: int) -> DataFrame:
 
 def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run one query with the tables in scope. They are named in a WITH clause, leaving the catalog alone."""
+    query = "(\n" + _CLOSING_SEMICOLON.sub("", sql) + "\n)"
     if not tables:
-        return spark.sql(f"(\n{sql.strip().rstrip(';')}\n)")
-    definitions = ", ".join(f"`{name}` AS (SELECT * FROM {{table{number}}})" for number, name in enumerate(tables))
-    query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        return spark.sql(query)
     frames = {f"table{number}": rows for number, rows in enumerate(tables.values())}
-    return spark.sql(f"WITH {definitions} (\n{query}\n)", **frames)
+    definitions = ", ".join(f"`{name}` AS (SELECT * FROM {{{frame}}})" for name, frame in zip(tables, frames))
+    return spark.sql(f"WITH {definitions} " + query.replace("{", "{{").replace("}", "}}"), **frames)
 
 
 def query_exports(exports: CsvExports, sql: str, output: str, options: TableOptions) -> DataFrame:

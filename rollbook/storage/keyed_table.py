@@ -48,11 +48,11 @@ class KeyedTable:
         folders = self._live_folders()
         return self.merge(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Apply rows as upsert number ``version``, unless the table has got that far. Absent columns are null."""
+    def upsert(self, rows: DataFrame, version: int) -> bool:
+        """Apply rows as upsert number ``version``; false if the table has got that far. Absent columns are null."""
         folders = self._live_folders()
         if version <= _last_version(folders):
-            return
+            return False
         rows = rows.to(StructType.fromDDL(self.schema))
         kind = _CHANGES
         if len(folders) >= self.fold_after:
@@ -60,6 +60,7 @@ class KeyedTable:
         folder = join(self.path, f"{version:012d}-{kind}-{unique_name()}")
         self.merge(rows).write.parquet(folder)
         mark_done(self.spark, folder)
+        return True
 
     def superseded_folders(self) -> list[str]:
         """Folders that reads no longer touch, for a retention policy to archive or remove."""

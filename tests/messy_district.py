@@ -269,7 +269,7 @@ class _Maker:
             for ending in endings[: 7 - 2 * school]
             if (school, kind) != (3, "sections")
         }
-        texts |= {(4, f"drop/4/{kind}.csv"): self._pick(["", None, "﻿\r\n", "School_id\n"]) for kind in layouts}
+        texts |= {(4, f"drop/4/{kind}.csv"): self._pick(["", None, "\ufeff\r\n", "School_id\n"]) for kind in layouts}
         texts |= {(1, "drop/1/2025_rooms.csv"): "Room,Seats,Area\n+01,18,1.5\n-2,NA,3\n", (1, "drop/1/Teachers.csv"): "a\n1\n"}
         return [{"file_path": path, "school_id": school, "landed_at": START, "file_text": text} for (school, path), text in texts.items()]
 
@@ -295,7 +295,7 @@ class _Maker:
         text = io.StringIO()
         quoting = self._pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(text, lineterminator=self._pick(["\n", "\r\n"]), quoting=quoting).writerows([header, *records])
-        return self._pick(["", "﻿", "\n"]) + text.getvalue()
+        return self._pick(["", "\ufeff", "\n"]) + text.getvalue()
 
     def exam_reports(self) -> list[dict]:
         pages = [
