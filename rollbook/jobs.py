@@ -1,11 +1,14 @@
 """Every job that the command line offers. A job takes a session first and returns a DataFrame."""
 
+import inspect
+from collections.abc import Callable
+
 from rollbook.plans.api import bodies, changes as api_changes, details_upsert, ingest
 from rollbook.plans.directory import account_list, reconcile, sync
 from rollbook.plans.exams import analysis, percentile_model, scores
 from rollbook.plans.exports import catalog, merging, querying, shop
 from rollbook.plans.feeds import classic, conversion, v21
-from rollbook.plans.quality import audits, duplicates, grade_model, links, phone_plans, rules, vocabulary
+from rollbook.plans.quality import audits, duplicates, grade_model, links, phone_plans, preflight, rules, vocabulary
 from rollbook.plans.reports import class_directory, networks, reach, registration
 from rollbook.plans.roster import families, people, schools
 from rollbook.streaming import orders, replies
@@ -15,6 +18,7 @@ JOBS_BY_TOPIC = {
         bodies.reply_fields_flat,
         bodies.reply_escape_repair,
         api_changes.snapshot_diff,
+        api_changes.cached_snapshot_diff,
         api_changes.roster_feed_delta,
         api_changes.enrollment_changes,
         api_changes.student_grade_history,
@@ -24,6 +28,7 @@ JOBS_BY_TOPIC = {
         ingest.api_crawl,
         ingest.snapshot_ingest,
         ingest.api_to_roster_feed,
+        ingest.api_registration_report,
     ),
     "Feeds": (
         classic.roster_feed_classic,
@@ -84,7 +89,10 @@ JOBS_BY_TOPIC = {
         links.family_route_conflicts,
         links.class_list_mismatches,
         phone_plans.phone_numbering_plan_check,
+        preflight.feed_preflight,
+        preflight.job_notices,
         rules.validation_report,
+        rules.single_class_students,
         vocabulary.unmapped_values,
     ),
     "Directory": (
@@ -129,3 +137,9 @@ JOBS_BY_TOPIC = {
 }
 
 JOBS = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for job in jobs}
+
+
+def takes_only_data_dir(job: Callable) -> bool:
+    """Whether the job can run on a data folder without further arguments."""
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]

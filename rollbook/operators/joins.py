@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import quoted_name
 from rollbook.session import task_count
 from rollbook.storage.workspace import materialize
 
@@ -17,7 +18,7 @@ PAIRS_PER_TILE = 1_000_000
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on like-named keys, with null matching null. The keys appear once, as the left side has them."""
     renamed = {key: f"_right_{key}" for key in on}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"{quoted_name(key)} <=> {quoted_name(renamed[key])}" for key in reversed(on)))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -28,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     It can only split them when both sides come straight from a shuffle, which a table that was just grouped
     by these keys does not. Null-safe keys hash differently and so always get that shuffle.
     """
-    keyed = table.where(" AND ".join(f"{key} IS NOT NULL" for key in on))
+    keyed = table.where(" AND ".join(f"{quoted_name(key)} IS NOT NULL" for key in on))
     return null_safe_join(rows, keyed, on, how)
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import ColumnOrName
+from rollbook.functions.text import ColumnOrName, quoted_name
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
@@ -29,11 +29,18 @@ def first_row_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[C
     return _one_row_per_key(rows, keys, order_by, F.min_by)
 
 
-def _one_row_per_key(rows, keys, order_by, choose) -> DataFrame:
+def _one_row_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], choose: Callable[[Column, Column], Column]
+) -> DataFrame:
     columns = rows.columns
-    values = F.struct(*(column for column in columns if column not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(values, F.struct(*order_by)).alias("_row"))
-    return chosen.select(*(column if column in keys else f"_row.{column}" for column in columns))
+    values = F.expr(f"struct({', '.join(quoted_name(column) for column in columns if column not in keys)})")
+    chosen = rows.groupBy(*_finest_first(keys)).agg(choose(values, F.struct(*order_by)).alias("_row"))
+    return chosen.selectExpr(*(("" if column in keys else "_row.") + quoted_name(column) for column in columns))
+
+
+def _finest_first(keys: Sequence[str]) -> Sequence[str]:
+    """Keys are named from coarse to fine, but Spark sorts fastest when the first one already tells rows apart."""
+    return keys[::-1]
 
 
 def union_with_precedence(

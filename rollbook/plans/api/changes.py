@@ -9,12 +9,14 @@ from rollbook.config import DEFAULT_SITE, Site
 from rollbook.functions.text import empty_as_null
 from rollbook.operators.diff import changed_cells, diff_records, diff_tables, symmetric_difference
 from rollbook.operators.joins import lookup
+from rollbook.operators.keyed import union_by_name
 from rollbook.operators.ordering import collapse_runs
 from rollbook.plans.api.stored_layout import snapshot_roster
 from rollbook.plans.feeds import v21
 from rollbook.plans.roster.people import STUDENT
 from rollbook.plans.roster.schools import has_current_year
 from rollbook.sources.crawl import Crawl, crawl
+from rollbook.sources.entities import ENTITIES
 from rollbook.sources.replies import (
     HTTP_OK,
     REPLY_ORDER,
@@ -25,8 +27,8 @@ from rollbook.sources.replies import (
     student_sightings,
 )
 from rollbook.sources.service import RecordedReplies
-from rollbook.sources.snapshot import Answers
-from rollbook.sources.tables import Roster, Schools, of_schools, read_table
+from rollbook.sources.snapshot import RECORD_TAGS, Answers, EntityTables, stored_snapshots
+from rollbook.sources.tables import Roster, Schools, read_table
 from rollbook.storage.workspace import materialize, scratch_path
 
 COMPARED_USER_COLUMNS = tuple(column for column in v21.USER_COLUMNS if column not in ("sourcedId", "sms"))
@@ -44,9 +46,24 @@ def pull_differences(fetched: Crawl) -> DataFrame:
 
     paired = fetched.usable_replies(compared).groupBy(*request).agg(body(2).alias("old"), body(1).alias("new"))
     bodies = paired.where(~F.col("old").eqNullSafe(F.col("new"))).unpivot(request, ["old", "new"], "side", "body")
-    record = [*request, "record_key"]
-    diff = diff_records(flat_records(bodies), record, F.col("side") == "new", "fields", F.col("record_no"))
-    return changed_cells(diff, record).fillna("", ["parent_id"])
+    return _cell_changes(flat_records(bodies), F.col("side") == "new", F.col("record_no"))
+
+
+def table_differences(old: EntityTables, new: EntityTables) -> DataFrame:
+    """Like ``pull_differences``, but for typed tables, and so limited to the fields that they keep."""
+
+    def as_json(entity: str, is_new: bool) -> DataFrame:
+        records = (new if is_new else old).table(entity)
+        body = F.to_json(F.struct(*records.drop(*RECORD_TAGS).columns)).alias("body")
+        return records.select(*RECORD_TAGS, F.lit(entity).alias("entity"), F.lit(is_new).alias("is_new"), body)
+
+    records = flat_records(union_by_name(as_json(entity, is_new) for entity in ENTITIES for is_new in (False, True)))
+    return _cell_changes(records, F.col("is_new"), F.col("source_pos"))
+
+
+def _cell_changes(records: DataFrame, is_new: Column, position: Column) -> DataFrame:
+    key = ["school_id", "entity", "parent_id", "record_key"]
+    return changed_cells(diff_records(records, key, is_new, "fields", position), key).fillna("", ["parent_id"])
 
 
 def user_differences(old_users: DataFrame, new_users: DataFrame) -> DataFrame:
@@ -106,6 +123,14 @@ def snapshot_diff(spark: SparkSession, data_dir: str, *, schools: Schools = None
     return pull_differences(_replay(spark, data_dir, schools))
 
 
+def cached_snapshot_diff(spark: SparkSession, cache_dir: str) -> DataFrame:
+    """What the last fetch changed in a cache, field by field."""
+    versions = stored_snapshots(spark, cache_dir)
+    if len(versions) < 2:
+        raise ValueError(f"{cache_dir} does not hold two snapshots yet")
+    return table_differences(*versions[-2:])
+
+
 def roster_feed_delta(
     spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:

@@ -42,7 +42,8 @@ def refresh_details(table: KeyedTable, replies: DataFrame) -> DataFrame:
     stored = table.read().select(*STUDENT, F.col("details").alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") == F.col("details"), "unchanged")
     applied = incoming.join(stored, list(STUDENT), "left")
-    table.upsert(applied.withColumns({"action": action.otherwise("updated"), "refresh": F.lit(refresh)}), refresh)
+    changes = applied.withColumns({"action": action.otherwise("updated"), "refresh": F.lit(refresh)})
+    table.upsert(changes, refresh, one_per_key=True)
 
     this_time = F.when(F.col("refresh") == refresh, F.col("action")).otherwise("unchanged")
     return table.read().where(F.isnotnull("details")).select(*STUDENT, "details.*", this_time.alias("action"), "reply_id")
@@ -58,5 +59,9 @@ def student_details_upsert(spark: SparkSession, data_dir: str, output_dir: str |
         .where(F.isnotnull("details"))
         .select(*STUDENT, F.struct(*(f"details.{column}" for column in REFRESHED)).alias("details"))
     )
-    run_together(spark, lambda: table.upsert(seed, version=0), lambda: write_notices([unusable_notices(replies)], folder))
+    run_together(
+        spark,
+        lambda: table.upsert(seed, version=0, one_per_key=True),
+        lambda: write_notices([unusable_notices(replies)], folder),
+    )
     return refresh_details(table, replies)

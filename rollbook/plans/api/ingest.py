@@ -14,6 +14,7 @@ from rollbook.operators.joins import unreferenced_rows
 from rollbook.plans.api.stored_layout import snapshot_roster
 from rollbook.plans.feeds import v21
 from rollbook.plans.feeds.delivery import read_back
+from rollbook.plans.reports.registration import registration_report
 from rollbook.session import run_together
 from rollbook.sources.crawl import crawl
 from rollbook.sources.csv_exports import SCHOOL_KEY
@@ -132,3 +133,19 @@ def api_to_roster_feed(
     """Write the version 2.1 feed from recorded replies, and return the rows of the written users files."""
     source = RecordedReplies.read(spark, data_dir, schools)
     return feed_from_source(spark, source, output_dir, cache_dir, reload, schools, site)
+
+
+def api_registration_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cache_dir: str | None = None,
+    reload: bool = False,
+    schools: Schools = None,
+    site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """Write the registration sheets from recorded replies, by way of the same cache as the feed."""
+    source = RecordedReplies.read(spark, data_dir, schools)
+    snapshot = cached_snapshot(spark, source, output_folder(spark, cache_dir, "cache"), reload)
+    return registration_report(spark, roster_folder(snapshot, site), output_dir, schools=schools, site=site)

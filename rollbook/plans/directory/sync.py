@@ -53,7 +53,7 @@ def sync_directory(
     written, _ = run_together(
         spark,
         lambda: write_account_list(account_list(roster, site), roster, join(folder, "roster")),
-        lambda: table.upsert(original, version=0),
+        lambda: table.upsert(original, version=0, one_per_key=True),
     )
     accounts = materialize(read_account_list(read_back(written)))
 
@@ -61,7 +61,7 @@ def sync_directory(
     plan = sync_plan(Reconciliation(accounts, of_schools(before, schools), site))
     changes = plan.report(folder).withColumn("sync", F.lit(sync))
     if apply:
-        table.upsert(changes, sync)
+        table.upsert(changes, sync, one_per_key=True)
     after = table.read() if apply else table.merge(before.unionByName(changes))
     change = F.when(F.col("sync") == sync, F.col("change")).otherwise("none")
     return after.select(*ACCOUNT, "account_enabled", change.alias("change"))

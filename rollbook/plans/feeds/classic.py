@@ -145,9 +145,10 @@ def write_feed(
         "enrollments": enrollments(roster),
     }
     guardian_tables = {"user": guardian_users(roster), "guardianrelationship": guardian_links(roster)}
-    files = [SchoolFile(name, rows, rows.columns, order_by=SORT_ORDER.get(name, ())) for name, rows in tables.items()]
-    files += [
-        SchoolFile(name, rows, rows.columns[1:], order_by=SORT_ORDER[name], headings=spaced(rows.columns[1:]))
+    files = [
+        SchoolFile(name, rows, rows.columns, "School_id", SORT_ORDER.get(name, ())) for name, rows in tables.items()
+    ] + [
+        SchoolFile(name, rows, rows.columns[1:], "school_id", SORT_ORDER[name], spaced(rows.columns[1:]))
         for name, rows in guardian_tables.items()
     ]
     ready = roster.schools.where(has_current_year()).join(sole_principals(roster), "school_id", "left_semi")

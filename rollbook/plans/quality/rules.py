@@ -152,3 +152,8 @@ def validation_report(
 ) -> DataFrame:
     """Every violation of the nine data-quality rules, with the raw value and whom it concerns."""
     return validate(Roster.read(spark, data_dir, schools), site, count_every_enrollment)
+
+
+def single_class_students(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
+    """Students with exactly one enrollment, and their class. They would have nowhere to go if it were cancelled."""
+    return only_classes(Roster.read(spark, data_dir, schools))

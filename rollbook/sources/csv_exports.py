@@ -12,6 +12,7 @@ from rollbook.functions.csv_text import first_record, split_cells, split_records
 from rollbook.functions.text import column_named, file_name, text_array
 from rollbook.operators.columns import with_column_once
 from rollbook.operators.joins import lookup
+from rollbook.session import spread
 from rollbook.sources.folders import find_files, listed_paths, owning_school, read_csv_in_splits
 from rollbook.sources.tables import Schools, read_table
 from rollbook.storage.filesystem import qualified
@@ -47,14 +48,13 @@ class CsvExports:
     @classmethod
     def parse(cls, texts: DataFrame) -> CsvExports:
         """From rows that hold a whole file in ``file_text``. Their other columns are carried along."""
-        headed = texts.withColumn("header", split_cells(first_record("file_text")))
-        chunks = headed.withColumns({"lines": split_records("file_text"), "first_no": F.lit(0).cast("bigint")})
-        return cls(headed.drop("file_text"), chunks.drop("file_text"))
+        return cls(_files(texts), _chunks(texts))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, schools: Schools = None) -> CsvExports:
         """From the stored table of export files."""
-        return cls.parse(read_table(spark, data_dir, "export_files", schools).drop("landed_at"))
+        texts = read_table(spark, data_dir, "export_files", schools).drop("landed_at")
+        return cls(_files(texts), _chunks(spread(texts)))
 
     @classmethod
     def from_paths(
@@ -148,6 +148,15 @@ class CsvExports:
         return record_notice(self.records().where(is_ragged()), "ragged_record")
 
 
+def _files(texts: DataFrame) -> DataFrame:
+    headed = texts.withColumn("header", first_record("file_text")).drop("file_text")
+    return headed.withColumn("header", split_cells("header"))
+
+
+def _chunks(texts: DataFrame) -> DataFrame:
+    return _files(texts.withColumns({"lines": split_records("file_text"), "first_no": F.lit(0).cast("bigint")}))
+
+
 def is_ragged() -> Column:
     return F.size("cells") != F.size("header")
 

@@ -21,9 +21,11 @@ from rollbook.storage.filesystem import ensure_folder, finished_folders, join, m
 from rollbook.storage.notices import write_notices
 from rollbook.storage.workspace import materialize
 
+RECORD_TAGS = ("school_id", "parent_id", "source_pos")
+
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "school_id bigint, pull_id bigint, entity string, requests bigint"
-_TAGS = "school_id bigint, parent_id string, source_pos int"
+_TAG_SCHEMA = "school_id bigint, parent_id string, source_pos int"
 
 
 class EntityTables(Protocol):
@@ -52,7 +54,7 @@ class Answers:
         listed = self.replies.where(F.col("entity") == entity).select(
             "school_id", "parent_id", F.posexplode(records_of(entity)).alias("source_pos", "record")
         )
-        records = listed.select("school_id", "parent_id", "source_pos", "record.*")
+        records = listed.select(*RECORD_TAGS, "record.*")
         return records.withColumns({flag: F.col(flag).try_cast("int") for flag in ENTITIES[entity].flags})
 
     def manifest(self) -> DataFrame:
@@ -73,7 +75,7 @@ class Snapshot:
         definition = ENTITIES[entity]
         fields = [
             StructField(field.name, IntegerType()) if field.name in definition.flags else field
-            for field in StructType.fromDDL(f"{_TAGS}, {definition.fields}")
+            for field in StructType.fromDDL(f"{_TAG_SCHEMA}, {definition.fields}")
         ]
         return self.spark.read.schema(StructType(fields)).parquet(join(self.folder, entity))
 

@@ -48,17 +48,21 @@ class KeyedTable:
         folders = self._live_folders()
         return self.merge(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
-    def upsert(self, rows: DataFrame, version: int) -> bool:
-        """Apply rows as upsert number ``version``; false if the table has got that far. Absent columns are null."""
+    def upsert(self, rows: DataFrame, version: int, one_per_key: bool = False) -> bool:
+        """Apply rows as upsert number ``version``, or return false if the table has got that far already.
+
+        Columns that the rows lack are null. Rows known to be ``one_per_key`` are written without a shuffle.
+        """
         folders = self._live_folders()
         if version <= _last_version(folders):
             return False
         rows = rows.to(StructType.fromDDL(self.schema))
-        kind = _CHANGES
         if len(folders) >= self.fold_after:
-            rows, kind = self._scan(folders).unionByName(rows), _WHOLE
+            kind, rows = _WHOLE, self.merge(self._scan(folders).unionByName(rows))
+        else:
+            kind, rows = _CHANGES, rows if one_per_key else self.merge(rows)
         folder = join(self.path, f"{version:012d}-{kind}-{unique_name()}")
-        self.merge(rows).write.parquet(folder)
+        rows.write.parquet(folder)
         mark_done(self.spark, folder)
         return True
 

@@ -33,3 +33,11 @@ def test_a_refusal_is_a_message_and_an_exit_code(messy_dir, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["group_cleanup_plan", messy_dir, "--prefix", ""])
     assert stop.value.code == 2 and "empty prefix" in capsys.readouterr().err
+
+
+def test_strict_mode_turns_a_refused_school_into_a_failure(messy_dir, tmp_path, capsys):
+    cli.main(["classic_schools", messy_dir, str(tmp_path), "--show", "0"])
+    cli.main(["job_notices", str(tmp_path)])
+    assert "no_single_principal" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["job_notices", str(tmp_path), "--strict"])

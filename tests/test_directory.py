@@ -1,6 +1,7 @@
 """Directory plans and the sync: what they refuse, and that repeating them is safe."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from rollbook.plans.directory import reconcile
 from rollbook.plans.directory.sync import directory_table, sync_directory
@@ -54,7 +55,7 @@ def test_a_hand_edited_list_may_hold_foreign_addresses(spark, messy_dir, tmp_pat
 
 
 def test_a_list_without_its_columns_is_refused(spark, messy_dir, tmp_path):
-    with pytest.raises(ValueError, match="needs the columns"):
+    with pytest.raises(SparkRuntimeException, match="needs the columns"):
         reconcile.account_status_plan(spark, messy_dir, roster_csv=write_list(tmp_path, "Email,Name\na,b\n"))
 
 

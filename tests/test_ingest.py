@@ -10,12 +10,15 @@ import pytest
 
 from rollbook import Roster
 from rollbook.plans.api import ingest
+from rollbook.plans.api.changes import cached_snapshot_diff
 from rollbook.plans.api.details_upsert import student_details_upsert
+from rollbook.plans.api.stored_layout import COLUMN_NAMES
 from rollbook.sources.crawl import crawl
-from rollbook.sources.entities import ENTITIES
+from rollbook.sources.entities import CHILD_ENTITIES, ENTITIES, ROOT_ENTITIES
 from rollbook.sources.service import HttpTransport, LiveService
 from rollbook.sources.snapshot import cached_snapshot, stored_snapshots
-from tests.support import bag, expected, notices_in, rows_of
+from tests.messy_district import START
+from tests.support import bag, expected, notices_in, rows_of, table_rows, write_tables
 
 # The access token and the school below are made up for the tests.
 TOKEN = "made-up-token"
@@ -82,6 +85,8 @@ def test_the_cache_is_reused_extended_and_reloaded_school_by_school(spark, tmp_p
     flaky = service(spark, [1, 2], log, renamed, failing=["/Student/21"])
     assert names(cached_snapshot(spark, flaky, cache, reload=True)) == {1: "First School", 2: "Renamed"}
     assert (1, "incomplete_pull", str(flaky.pull_id)) in notices_in(spark, tmp_path / "cache")
+    renaming = (2, "school", "", "2", "Name", "changed", "Second School", "Renamed")
+    assert rows_of(cached_snapshot_diff(spark, cache)) == [renaming]
 
 
 def test_a_snapshot_becomes_a_roster(spark, tmp_path):
@@ -97,6 +102,46 @@ def test_a_snapshot_becomes_a_roster(spark, tmp_path):
     assert rows_of(roster.employees.select("email", "is_active", "is_current")) == [("pat@school.example", 1, None)]
 
 
+def replies_of_school(data_dir: str, school: int):
+    """Entity, parent id and body of the replies that would have led to a school's stored tables."""
+
+    def stored(table: str) -> list[dict]:
+        own = {row.get("source_pos", id(row)): row for row in table_rows(data_dir, table) if row["school_id"] == school}
+        return [own[position] for position in sorted(own)]
+
+    def record(entity: str, row: dict, id_column: str) -> dict:
+        return {"ID": row[id_column]} | {field: row[column] for field, column in COLUMN_NAMES[entity].items()}
+
+    def child_document(entity: str, row: dict) -> list | dict:
+        if entity == "family_contacts":
+            return [record(entity, one, "contact_id") for one in contacts if one["family_id"] == row["family_id"]]
+        if entity == "student_classes":
+            return [record(entity, one, "class_id") for one in timetables if one["student_id"] == row["student_id"]]
+        if entity == "student_custom_fields":
+            answers = [dict(zip(["Name", "Value"], one.values())) for one in row["custom_fields"] or [] if one]
+            return {"Local": {"General": answers}}
+        return {"Facility": {"Name": (row["facility"] or {}).get("room")}} if entity == "class_details" else []
+
+    contacts, timetables = stored("family_contacts"), stored("student_classes")
+    ids = {"families": "family_id", "students": "student_id", "classes": "class_id", "employees": "employee_id"}
+    for root in ROOT_ENTITIES:
+        rows = stored(root) if root in ids else []
+        listing = [record(root, row, ids[root]) for row in rows]
+        yield root, None, {"Period": listing} if root == "classes" else listing
+        for child in CHILD_ENTITIES.get(root, []):
+            yield from ((child, row[ids[root]], child_document(child, row)) for row in rows)
+
+
+def test_a_roster_sent_through_the_service_gives_the_same_registration_sheet(spark, messy_dir, tmp_path):
+    replies = [
+        (school * 10_000 + number, school, 1, entity, parent, START, 200, json.dumps(document))
+        for school in (1, 2, 3, 9)
+        for number, (entity, parent, document) in enumerate(replies_of_school(messy_dir, school))
+    ]
+    sheet = ingest.api_registration_report(spark, write_tables(tmp_path, api_replies=replies))
+    assert bag(sheet) == bag(expected(messy_dir, "registration_report"))
+
+
 def test_cold_cached_and_restarted_runs_write_the_same_feed(spark, messy_dir, tmp_path):
     def run():
         users = ingest.api_to_roster_feed(spark, messy_dir, str(tmp_path / "out"), cache_dir=str(tmp_path / "cache"))
