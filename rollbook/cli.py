@@ -53,7 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
         for topic, jobs in JOBS_BY_TOPIC.items()
     )
     plain = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("rollbook", description="School roster jobs on Spark.", epilog=overview, formatter_class=plain)
+    parser = argparse.ArgumentParser(
+        "rollbook", description="School roster jobs on Spark.", epilog=overview, formatter_class=plain
+    )
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
         command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=plain)

@@ -71,7 +71,9 @@ def user_differences(old_users: DataFrame, new_users: DataFrame) -> DataFrame:
         return users.withColumns({column: empty_as_null(column) for column in v21.USER_COLUMNS})
 
     comparable = lookup(old_users, new_users.select("school_id").distinct(), ["school_id"], "left_semi")
-    diff = diff_tables(as_uploaded(comparable), as_uploaded(new_users), ["school_id", "sourcedId"], COMPARED_USER_COLUMNS)
+    diff = diff_tables(
+        as_uploaded(comparable), as_uploaded(new_users), ["school_id", "sourcedId"], COMPARED_USER_COLUMNS
+    )
     changed = F.array_intersect(F.lit(list(COMPARED_USER_COLUMNS)), F.map_keys("differences"))
     return diff.select(
         "school_id",

@@ -46,7 +46,8 @@ def refresh_details(table: KeyedTable, replies: DataFrame) -> DataFrame:
     table.upsert(changes, refresh, one_per_key=True)
 
     this_time = F.when(F.col("refresh") == refresh, F.col("action")).otherwise("unchanged")
-    return table.read().where(F.isnotnull("details")).select(*STUDENT, "details.*", this_time.alias("action"), "reply_id")
+    current = table.read().where(F.isnotnull("details"))
+    return current.select(*STUDENT, "details.*", this_time.alias("action"), "reply_id")
 
 
 def student_details_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -164,7 +164,9 @@ class _RosterLayout:
 
     def _in_parent_order(self, entity: str, parent: str) -> DataFrame:
         """Child records, positioned by their parent's place in its list and then by their own place."""
-        places = self._listed(parent).select("school_id", F.col("ID").alias("parent_id"), F.col("source_pos").alias("place"))
+        places = self._listed(parent).select(
+            "school_id", F.col("ID").alias("parent_id"), F.col("source_pos").alias("place")
+        )
         placed = lookup(self._records(entity).where(F.isnotnull("ID")), places, ["school_id", "parent_id"])
         return placed.withColumn("source_pos", F.shiftleft(F.col("place").cast("bigint"), 32) + F.col("source_pos"))
 

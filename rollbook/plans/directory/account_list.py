@@ -15,6 +15,7 @@ from rollbook.sources.tables import Roster, Schools
 from rollbook.storage.csv_writer import SchoolFile
 from rollbook.storage.workspace import materialize, output_folder
 
+LIST_FILE = "student_accounts"
 LIST_COLUMNS = ("EmailAddress", "SourceId", "LastName", "FirstName")
 
 
@@ -26,7 +27,7 @@ def account_list(roster: Roster, site: Site = DEFAULT_SITE) -> DataFrame:
 
 def write_account_list(accounts: DataFrame, roster: Roster, output_dir: str) -> DataFrame:
     """Write each school's ``student_accounts.csv``, report who is not on it, and list the files."""
-    file = SchoolFile("student_accounts", accounts, LIST_COLUMNS)
+    file = SchoolFile(LIST_FILE, accounts, LIST_COLUMNS)
     return deliver([file], roster.students.select("school_id").distinct(), [student_notices(roster)], output_dir)
 
 

@@ -15,7 +15,7 @@ from rollbook.config import DEFAULT_SITE, Site
 from rollbook.functions.names import full_name, in_student_domain, mail_nickname
 from rollbook.functions.text import null_text
 from rollbook.operators.joins import lookup, lookup_required, unreferenced_rows
-from rollbook.plans.directory.account_list import account_list, read_account_list
+from rollbook.plans.directory.account_list import LIST_FILE, account_list, read_account_list
 from rollbook.sources.csv_exports import CsvExports
 from rollbook.sources.tables import Roster, Schools, of_schools, read_table
 from rollbook.storage.notices import Outcome, notice, write_notices
@@ -49,7 +49,8 @@ class Reconciliation:
     ) -> Reconciliation:
         """Take the account list from ``roster_csv``, a folder as the account list job writes it, or make it."""
         if roster_csv:
-            accounts = of_schools(read_account_list(CsvExports.from_paths(spark, [roster_csv]).named("student_accounts")), schools)
+            lists = CsvExports.from_paths(spark, [roster_csv]).named(LIST_FILE)
+            accounts = of_schools(read_account_list(lists), schools)
         else:
             accounts = account_list(Roster.read(spark, data_dir, schools), site)
         return cls(materialize(accounts), read_table(spark, data_dir, "directory_users", schools), site)

@@ -48,7 +48,9 @@ def match_to_students(results: DataFrame, roster: Roster) -> DataFrame:
     )
     emails = best_emails(roster).join(roster.families, list(FAMILY), "left_semi")
     reachable = lookup(bearers, emails.select(*FAMILY, "PrimaryParentEmail"), FAMILY, "left")
-    status = F.when(F.isnull("candidates"), "unmatched").when(F.col("candidates") == 1, "matched").otherwise("ambiguous")
+    status = (
+        F.when(F.isnull("candidates"), "unmatched").when(F.col("candidates") == 1, "matched").otherwise("ambiguous")
+    )
     return lookup(by_name(results, "StudentFirstName", "StudentLastName"), reachable, name, "left").select(
         *RESULT,
         "Level",
@@ -64,7 +66,10 @@ def match_to_students(results: DataFrame, roster: Roster) -> DataFrame:
 def changed_totals(results: DataFrame) -> DataFrame:
     named = results.where((F.col("Level") != "") & (F.col("StudentLastName") != "") & (F.col("StudentFirstName") != ""))
     best = named.groupBy(*CANDIDATE).agg(
-        *(F.max(F.when(F.col("report_kind") == kind, F.col("points"))).alias(f"{kind}_points") for kind in SCORE_READERS)
+        *(
+            F.max(F.when(F.col("report_kind") == kind, F.col("points"))).alias(f"{kind}_points")
+            for kind in SCORE_READERS
+        )
     )
     finding = (
         F.when(F.isnull("final_points"), "only_raw")

@@ -118,9 +118,8 @@ def write_score_sheet(scores: DataFrame, path: str) -> DataFrame:
     """Write the good rows as CSV and quarantine the rest, scanning each page only once. Returns the good rows."""
     rows = materialize(scores)
     sheet = rows.where(F.isnull("problem")).select(*RESULT, *SHEET_COLUMNS)
-    rejects = notice(
-        rows.where(F.isnotnull("problem")), Outcome.QUARANTINED, F.col("problem"), F.concat_ws("#", "file_path", "row_no")
-    )
+    origin = F.concat_ws("#", "file_path", "row_no")
+    rejects = notice(rows.where(F.isnotnull("problem")), Outcome.QUARANTINED, F.col("problem"), origin)
     write_result(sheet.select(*SHEET_COLUMNS), [rejects], path)
     return sheet
 
@@ -133,12 +132,16 @@ def convert_exam_reports(
         raise ValueError(f"reports are {' or '.join(SCORE_READERS)}, not {kind!r}")
     found = find_files(spark, [source], "*.html")
     pages = listed_paths(found).join(found, "file_path", "left")
-    pages = pages.select("file_path", F.lit(NO_SCHOOL).cast("bigint").alias("school_id"), F.col("file_text").alias("html"))
+    pages = pages.select(
+        "file_path", F.lit(NO_SCHOOL).cast("bigint").alias("school_id"), F.col("file_text").alias("html")
+    )
     scores = SCORE_READERS[kind](pages).withColumn("Schule", F.lit(school_name).cast("string"))
     return write_score_sheet(scores, output)
 
 
-def _stored_score_sheet(spark: SparkSession, data_dir: str, kind: str, output: str | None, schools: Schools) -> DataFrame:
+def _stored_score_sheet(
+    spark: SparkSession, data_dir: str, kind: str, output: str | None, schools: Schools
+) -> DataFrame:
     names = read_table(spark, data_dir, "schools", schools).select("school_id", F.col("school_name").alias("Schule"))
     scores = SCORE_READERS[kind](saved_pages(spark, data_dir, kind, schools))
     return write_score_sheet(lookup(scores, names, ["school_id"], "left"), output_path(spark, output, "scores"))

@@ -34,7 +34,8 @@ def merge_exports(left: DataFrame, right: DataFrame, spec: MergeSpec) -> DataFra
     """Merge two tables of CSV records school by school, parsing each side only once."""
 
     def parsed(rows: DataFrame) -> DataFrame:
-        return materialize(rows.withColumn(ROW_ID, F.xxhash64(SOURCE_FILE, SOURCE_RECORD)).drop(SOURCE_FILE, SOURCE_RECORD))
+        identified = rows.withColumn(ROW_ID, F.xxhash64(SOURCE_FILE, SOURCE_RECORD))
+        return materialize(identified.drop(SOURCE_FILE, SOURCE_RECORD))
 
     sides = run_together(left.sparkSession, lambda: parsed(left), lambda: parsed(right))
     return merge_tables(*sides, spec, within=[SCHOOL_KEY])
@@ -67,7 +68,7 @@ def merge_csv_files(
     """
     spec = MergeSpec(left_keys, right_keys, how, left_key_defaults, right_key_defaults, default, sort_by)
     inputs = [CsvExports.from_paths(spark, [path], NO_SCHOOL) for path in (left, right)]
-    tables = [side.table(side.column_names()) if as_text else side.typed_table() for side in inputs]
+    tables = [side.text_table() if as_text else side.typed_table() for side in inputs]
     merged = merge_exports(*tables, spec).drop(SCHOOL_KEY)
     write_merged(merged, spec.sort_by, inputs, output)
     return merged.drop(ROW_ID)

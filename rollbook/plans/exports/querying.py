@@ -1,8 +1,7 @@
 """Running a user's SQL over the tables that CSV exports form.
 
 Each family of files is a table, named as in the catalog. Its cells are text: an empty cell is ``''``, and a
-column that a file lacks is null. ``school_key`` holds the school that owns the file. The dialect is Spark
-SQL, in which the names of tables and columns ignore case.
+column that a file lacks is null. ``school_key`` holds the school that owns the file. The dialect is Spark SQL.
 """
 
 from __future__ import annotations
@@ -14,10 +13,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import text_array
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import top_rows_per_key, union_by_name
 from rollbook.plans.exports.catalog import TABLE, as_tables, nameless_file_notices
-from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports, bound_cell, collect_columns
+from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports, bound_cell, collect_columns, column_labels
 from rollbook.storage.notices import write_result
 from rollbook.storage.workspace import materialize, materialize_in_order
 
@@ -45,33 +45,27 @@ class TableOptions:
             raise ValueError(f"dedupe is one of {', '.join(DEDUPE_CHOICES)}, not {self.dedupe!r}")
 
 
-def load_tables(tables: CsvExports, options: TableOptions) -> dict[str, DataFrame]:
-    """A DataFrame for each table of ``as_tables``. Only the distinct headings leave the cluster."""
+def table_columns(tables: CsvExports, declared: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+    """The headings of each table of ``as_tables``, declared ones first. Nothing else leaves the cluster."""
     headings = tables.files.select("table_name", F.posexplode_outer("header").alias("position", "name"))
     leftmost = headings.groupBy("table_name", "name").agg(F.min("position").alias("position"))
-    found = [(row.table_name, row.name) for row in collect_columns(leftmost.orderBy("position", "name"))]
-    declared = [(table, name) for table, names in options.declared.items() for name in names]
+    columns = {table: list(names) for table, names in declared.items()}
+    for table, name, _ in collect_columns(leftmost.orderBy("table_name", "position", "name")):
+        known = columns.setdefault(table, [])
+        if name is not None and name not in known:
+            known.append(name)
+    return columns
 
-    spellings: dict[str, dict[str, str]] = {}
-    for table, name in declared + found:
-        columns = spellings.setdefault(table.lower(), {})
-        if name and name.lower() != SCHOOL_KEY:
-            columns.setdefault(name.lower(), name)
 
-    caseless = tables.with_columns(header=F.transform("header", lambda name: F.lower(name)))
-
-    def load(table: str, columns: dict[str, str]) -> DataFrame:
-        files = caseless.where(F.lower("table_name") == table).bound_to(list(columns))
-        cells = (bound_cell(number).alias(f"cell{number}") for number in range(len(columns)))
-        records = _deduplicated(files, options.dedupe).select("file_path", "record_no", "school_id", *cells)
-        kept = skip_leading_records(records, options.skip_records)
-        return kept.drop("file_path", "record_no").toDF(SCHOOL_KEY, *columns.values())
-
-    return {table: load(table, columns) for table, columns in spellings.items()}
+def load_table(files: CsvExports, headings: Sequence[str], options: TableOptions) -> DataFrame:
+    cells = (bound_cell(number).alias(f"cell{number}") for number in range(len(headings)))
+    records = _deduplicated(files.bound_to(headings), options.dedupe)
+    kept = skip_leading_records(records.select("file_path", "record_no", "school_id", *cells), options.skip_records)
+    return kept.drop("file_path", "record_no").toDF(SCHOOL_KEY, *column_labels(headings))
 
 
 def _deduplicated(table: CsvExports, dedupe: str) -> DataFrame:
-    """The regular records, less the repeats that ``dedupe`` asks to drop. Other files are not shuffled."""
+    """The regular records, less the repeats that ``dedupe`` asks to drop."""
 
     def first_occurrences(files: CsvExports) -> DataFrame:
         copies = files.regular_records().groupBy("school_id", "file_path", "places", "cells")
@@ -108,11 +102,18 @@ def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> D
 def query_exports(exports: CsvExports, sql: str, output: str, options: TableOptions) -> DataFrame:
     """Run the query, write its result in the query's order, and quarantine the ragged records of its tables.
 
-    Files of tables whose name does not occur in the query are never parsed.
+    Files of tables whose name does not occur in the query are never parsed. Of tables whose names differ
+    only in case, the query gets the one it spells exactly.
     """
-    words = sorted(set(re.findall(r"\w+", sql.lower(), re.ASCII)))
-    tables = as_tables(exports).where(F.lower("table_name").isin(words))
-    result = materialize_in_order(run_sql(exports.files.sparkSession, sql, load_tables(tables, options)))
+    words = set(re.findall(r"\w+", sql, re.ASCII))
+    lowered = {word.lower() for word in words}
+    tables = as_tables(exports).where(F.array_contains(text_array(sorted(lowered)), F.lower("table_name")))
+    columns = table_columns(tables, options.declared)
+    meant = {name.lower(): name for name in sorted(columns, key=lambda name: name in words) if name.lower() in lowered}
+    in_scope = {
+        name: load_table(tables.where(F.col("table_name") == name), columns[name], options) for name in meant.values()
+    }
+    result = materialize_in_order(run_sql(exports.files.sparkSession, sql, in_scope))
     write_result(result, [tables.ragged_notices(), nameless_file_notices(exports)], output)
     return result
 

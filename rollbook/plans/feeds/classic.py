@@ -125,7 +125,8 @@ def guardian_users(roster: Roster) -> DataFrame:
 def guardian_links(roster: Roster) -> DataFrame:
     guardians = roster.family_contacts.where(people.is_primary_contact() & (F.col("email") != ""))
     links = pair_with_students(guardians, roster, "email", codes.guardian_role("relation").alias("role"))
-    return links.select("school_id", "student_id", "email", "role").distinct().toDF("school_id", "SIS_ID", "Email", "Role")
+    distinct = links.select("school_id", "student_id", "email", "role").distinct()
+    return distinct.toDF("school_id", "SIS_ID", "Email", "Role")
 
 
 def principal_notices(roster: Roster) -> DataFrame:

@@ -46,7 +46,9 @@ def families_entered_twice(roster: Roster, threshold: float = 0.7) -> DataFrame:
     described = roster.families.where(~is_blank("family_name") & ~is_blank("address"))
     families = described.withColumn("text", match_form(F.concat_ws(" ", "family_name", "address")))
     pairs = trigram_similar_pairs(families, ["school_id"], "family_id", "text", threshold)
-    return pairs.select(F.col("id_a").alias("family_id_a"), F.col("id_b").alias("family_id_b"), "school_id", "similarity")
+    return pairs.select(
+        F.col("id_a").alias("family_id_a"), F.col("id_b").alias("family_id_b"), "school_id", "similarity"
+    )
 
 
 def address_collisions(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:

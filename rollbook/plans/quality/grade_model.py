@@ -41,7 +41,9 @@ def suggest_grades(roster: Roster) -> DataFrame:
     examples = dict(students.where(is_example).groupBy("known_grade").count().collect())
     shares = [(examples.get(grade, 0) + 1) / (sum(examples.values()) + len(GRADES)) for grade in GRADES]
 
-    timetable = roster.student_classes.select(*STUDENT, F.concat(F.lit("takes "), match_form("class_name")).alias("clue"))
+    timetable = roster.student_classes.select(
+        *STUDENT, F.concat(F.lit("takes "), match_form("class_name")).alias("clue")
+    )
     clues = materialize(students.unionByName(lookup(timetable.distinct(), students.drop("clue"), STUDENT)))
     weighed = lookup(clues, _evidence(clues.where(is_example), shares), ["clue"], "left")
 

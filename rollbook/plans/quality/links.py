@@ -25,8 +25,9 @@ def _leading_nowhere(rows: DataFrame, column: str, targets: DataFrame, target_id
 def broken_links(roster: Roster) -> DataFrame:
     students, families, enrollments = roster.students, roster.families, roster.student_classes
     staffed = roster.classes.where(staff_id_or_null("primary_staff_id").isNotNull())
+    without_details = students.where(F.isnull("details")).withColumn("missing_id", F.col("student_id"))
     broken = [
-        ("student_details", "student_id", students.where("details IS NULL").withColumn("missing_id", F.col("student_id"))),
+        ("student_details", "student_id", without_details),
         ("student_family", "student_id", _leading_nowhere(students, "family_id", families, "family_id")),
         ("contact_family", "contact_id", _leading_nowhere(roster.family_contacts, "family_id", families, "family_id")),
         ("enrollment_class", "student_id", _leading_nowhere(enrollments, "class_id", roster.classes, "class_id")),

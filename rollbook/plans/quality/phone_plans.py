@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.phones import PHONE_COLUMNS
-from rollbook.functions.text import empty_as_null, is_blank, single_spaced
+from rollbook.functions.text import empty_as_null, is_blank, or_empty, single_spaced
 from rollbook.sources.tables import read_table
 
 SHIPPED_PLANS = Path(__file__).with_name("numbering_plans.csv")
@@ -68,9 +68,8 @@ def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", ex
         }
     )
 
-    shape = F.format_string(
-        r"^(?:%s)??(%s)\z", F.coalesce("trunk_prefix", F.lit("")), F.coalesce("national_number", F.lit(ANY_NATIONAL_NUMBER))
-    )
+    national_number = F.coalesce("national_number", F.lit(ANY_NATIONAL_NUMBER))
+    shape = F.concat(F.lit("^(?:"), or_empty("trunk_prefix"), F.lit(")??("), national_number, F.lit(r")\z"))
     planned = split.join(F.broadcast(plans), "calling_code", "left").withColumn(
         "_accepted", F.concat("calling_code", F.get(F.regexp_extract_all("_national", shape, 1), 0))
     )

@@ -68,7 +68,9 @@ def violations(rules: Sequence[TextRule], renamed: Mapping[str, str] | None = No
     for rule in rules:
         for field in rule.fields:
             column = (renamed or {}).get(field, field)
-            finding = F.struct(F.lit(rule.name).alias("rule"), F.lit(column).alias("field"), F.col(column).alias("value"))
+            finding = F.struct(
+                F.lit(rule.name).alias("rule"), F.lit(column).alias("field"), F.col(column).alias("value")
+            )
             checks.append(F.when(rule.fails(F.col(column)), finding))
     return F.inline(F.array_compact(F.array(*checks)))
 

@@ -73,7 +73,9 @@ class CsvExports:
         if large_paths := [row.file_path for row in found.where(~is_small).select("file_path").collect()]:
             records = materialize(read_csv_in_splits(spark, large_paths))
             tops = records.where(F.col("record_no") == 0).select("file_path", split_cells("record").alias("header"))
-            singles = records.select("file_path", F.array("record").alias("lines"), F.col("record_no").alias("first_no"))
+            singles = records.select(
+                "file_path", F.array("record").alias("lines"), F.col("record_no").alias("first_no")
+            )
             headers, chunks = headers.unionByName(tops), chunks.unionByName(lookup(singles, tops, ["file_path"]))
 
         owner = owning_school([qualified(spark, path) for path in paths], school_id)
@@ -125,19 +127,25 @@ class CsvExports:
             F.col("school_id").alias(SCHOOL_KEY),
             F.col("file_path").alias(SOURCE_FILE),
             F.col("record_no").alias(SOURCE_RECORD),
-            *(bound_cell(number, missing).alias(name) for number, name in enumerate(columns)),
+            *(bound_cell(number, missing).alias(name) for number, name in enumerate(column_labels(columns))),
         )
 
-    def column_names(self) -> list[str]:
-        """Every heading that occurs, leftmost first."""
-        headings = self.files.select(F.posexplode("header").alias("position", "name"))
+    def text_table(self) -> DataFrame:
+        """Like ``table``, with every column of any file. A file's second ``Note`` is called ``Note.1``."""
+
+        def numbered(heading: Column, position: Column) -> Column:
+            repeats = position - F.size(F.array_remove(F.slice("header", 1, position), heading))
+            return F.concat_ws(".", heading, F.nullifzero(repeats))
+
+        exports = self.with_columns(header=F.transform("header", numbered))
+        headings = exports.files.select(F.posexplode("header").alias("position", "name"))
         leftmost = headings.groupBy("name").agg(F.min("position").alias("position"))
-        return [row.name for row in collect_columns(leftmost.orderBy("position", "name"))]
+        return exports.table([row.name for row in collect_columns(leftmost.orderBy("position", "name"))])
 
     def typed_table(self) -> DataFrame:
-        """All columns, each in the narrowest type that holds every one of its cells."""
-        names = self.column_names()
-        rows = self.table(names)
+        """Like ``text_table``, with each column in the narrowest type that holds every one of its cells."""
+        rows = self.text_table()
+        names = rows.drop(SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD).columns
         if not names:
             return rows
         widest = rows.agg(*(F.max(cell_type_rank(column_named(name))) for name in names)).first()
@@ -167,6 +175,19 @@ def bound_cell(number: int, missing: Sequence[str] = ()) -> Column:
     return F.when(~F.array_contains(text_array(missing), text), text) if missing else text
 
 
+def column_labels(headings: Sequence[str]) -> list[str]:
+    """Headings as column names, which must not be empty or differ only in case."""
+    taken = {SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD}
+    labels = []
+    for heading in headings:
+        label = heading or "Unnamed"
+        while label.lower() in taken:
+            label += "_"
+        taken.add(label.lower())
+        labels.append(label)
+    return labels
+
+
 def cell_type_rank(text: Column) -> Column:
     """The position in ``CELL_TYPES`` of the narrowest type that holds the cell; null for null."""
     return F.coalesce(*(F.when(text.rlike(shape), rank) for rank, shape in enumerate(CELL_TYPES.values())))

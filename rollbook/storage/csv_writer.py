@@ -96,8 +96,8 @@ def write_school_files(
 def _lines(files: Sequence[SchoolFile], schools: DataFrame) -> DataFrame:
     """The schools' lines, and one null line per file to make it exist."""
     placeholders = schools.select("school_id", F.explode(text_array(file.name for file in files)).alias("file_name"))
-    lines = lookup(union_by_name(file.lines() for file in files), schools.select("school_id"), ["school_id"], "left_semi")
-    return union_by_name([lines, placeholders])
+    lines = union_by_name(file.lines() for file in files)
+    return union_by_name([lookup(lines, schools.select("school_id"), ["school_id"], "left_semi"), placeholders])
 
 
 def _header_line(headings: Sequence[str]) -> str:

@@ -2,7 +2,7 @@
 
 Upload services want ``<school>/users.csv``, not a folder of parts, and want it even when it has no rows.
 Tasks write their share of each file as a piece, and a second stage moves the pieces into place. A file
-that outgrows ``volume_bytes`` continues in ``users.2.csv``, ``users.3.csv`` and so on, each with the
+that outgrows ``volume_bytes`` continues in ``users.volume-000002.csv`` and so on, each with the
 header, so no task ever handles the whole of a very large school.
 
 Pieces are named per task attempt and files appear by rename. A lost executor or a stopped job therefore
@@ -64,10 +64,11 @@ def _volumes(pieces: DataFrame, volume_bytes: int) -> DataFrame:
     by_file = Window.partitionBy("stem")
     offset = F.sum("size").over(by_file.orderBy("task", "turn")) - F.col("size")
     in_order = by_file.orderBy("span")
+    in_sequence = F.sort_array(F.collect_list(F.struct("task", "turn", "piece")))["piece"]
     return (
         pieces.withColumn("span", F.floor(offset / volume_bytes))
         .groupBy("stem", "span")
-        .agg(F.sort_array(F.collect_list(F.struct("task", "turn", "piece")))["piece"].alias("pieces"))
+        .agg(in_sequence.alias("pieces"), F.sum("size").alias("size"))
         .withColumns({"volume": F.row_number().over(in_order), "is_last": F.lead("span").over(in_order).isNull()})
     )
 
@@ -130,7 +131,8 @@ def _publish_volumes(
         for volume in batch.to_pylist():
             stem, header = volume["stem"], _header(headers, volume["stem"])
             name = _volume_name(stem, volume["volume"])
-            _move_into_place(system, _joined(system, volume["pieces"], header), posixpath.join(folder, name))
+            staged = _joined(system, volume["pieces"], header)
+            _move_into_place(system, staged, posixpath.join(folder, name), len(header) + volume["size"])
             if volume["is_last"]:
                 _empty_later_volumes(system, posixpath.join(folder, stem), volume["volume"], header)
             paths.append(posixpath.join(root, name))
@@ -138,7 +140,7 @@ def _publish_volumes(
 
 
 def _volume_name(stem: str, volume: int) -> str:
-    return f"{stem}.csv" if volume == 1 else f"{stem}.{volume}.csv"
+    return f"{stem}.csv" if volume == 1 else f"{stem}.volume-{volume:06}.csv"
 
 
 def _joined(system: fs.FileSystem, pieces: list[str], header: bytes) -> str:
@@ -155,13 +157,13 @@ def _joined(system: fs.FileSystem, pieces: list[str], header: bytes) -> str:
     return joined
 
 
-def _move_into_place(system: fs.FileSystem, staged: str, target: str) -> None:
+def _move_into_place(system: fs.FileSystem, staged: str, target: str, size: int) -> None:
     system.create_dir(posixpath.dirname(target))
     try:
         system.move(staged, target)
     except FileNotFoundError:
-        # An earlier attempt of this task has moved the piece already.
-        if not system.get_file_info(target).is_file:
+        # That is fine if an earlier attempt of this task has moved the piece already.
+        if system.get_file_info(target).size != size:
             raise
 
 

@@ -55,7 +55,8 @@ def maintain_orders(files: DataFrame, state_dir: str, pace: Pace = CATCH_UP) ->
         newest_wins(["school_id", "OrderNumber"], ["exported_at", "file_path", "record_no"]),
     )
     exports = files.withColumn("exported_at", exported_at()).where(F.isnotnull("exported_at"))
-    maintain(exports, [Target(orders, _orders), Target(rejected_orders_table(spark, state_dir), _rejects)], state_dir, pace)
+    targets = [Target(orders, _orders), Target(rejected_orders_table(spark, state_dir), _rejects)]
+    maintain(exports, targets, state_dir, pace)
     return orders.read().drop("record_no")
 
 

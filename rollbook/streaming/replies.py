@@ -78,7 +78,12 @@ def stream_fetch_health(
         lambda rows: rows.groupBy("hour_start", "entity").agg(*(F.sum(name).alias(name) for name in HEALTH_COUNTS)),
     )
     status = F.coalesce("http_status", F.lit(0))
-    counts = (F.lit(True), status == HTTP_NO_DATA, ~status.isin(HTTP_OK, HTTP_NO_DATA), (status == HTTP_OK) & ~is_usable())
+    counts = (
+        F.lit(True),
+        status == HTTP_NO_DATA,
+        ~status.isin(HTTP_OK, HTTP_NO_DATA),
+        (status == HTTP_OK) & ~is_usable(),
+    )
     tallies = _reply_stream(spark, data_dir, pace).select(
         "reply_id",
         F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600).alias("hour_start"),

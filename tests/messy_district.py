@@ -21,7 +21,22 @@ from rollbook.plans.feeds import conversion
 from rollbook.sources.entities import CHILD_ENTITIES, ROOT_ENTITIES
 
 SCHOOLS = [1, 1, 1, 1, 2, 2, 3, 9]
-FIRST_NAMES = ["Ann", "Ann", "ann", "Anne", " Ann\t", "Mary  Jo", "D'Arcy", '"Bo"', "Jörg", "仁𠃣", "Al (Ali)", "\xa0", "", None]
+FIRST_NAMES = [
+    "Ann",
+    "Ann",
+    "ann",
+    "Anne",
+    " Ann\t",
+    "Mary  Jo",
+    "D'Arcy",
+    '"Bo"',
+    "Jörg",
+    "仁𠃣",
+    "Al (Ali)",
+    "\xa0",
+    "",
+    None,
+]
 LAST_NAMES = [
     *["Lee", "Lee", "LEE", "Lee\x1f", "Müller", "Özil", "van der Berg", "Freiin von Berg zu Tal", "Graf zu Stein"],
     *["De La Cruz", "Tran Nguyen", "O'Neil Smith", "Hyde Park", "Ray - Kim", "Doe, Jr.", "Two\nLines", " ", "", None],
@@ -31,7 +46,18 @@ EMAILS = [
     *["a@school.example@school.example", "no address", " ", "", None],
 ]
 PHONES = ["(617) 555-0142", "617-555-0142", "+1 617.555.0143", "+49 30 23125 001", "555-0100", "ask", " ", "", None]
-DATES = ["2015-03-04", "2015-3-4", "2016-02-29", "2015-02-29", "0000-01-01", "0099-1-2", " 2015-03-04", "2015", "", None]
+DATES = [
+    "2015-03-04",
+    "2015-3-4",
+    "2016-02-29",
+    "2015-02-29",
+    "0000-01-01",
+    "0099-1-2",
+    " 2015-03-04",
+    "2015",
+    "",
+    None,
+]
 CLASS_NAMES = ["Choir", "DSD II 1. Jahr", "3/4 Jahr", "Beginner's Class", 'The "Quill", Club ', "", None]
 STREETS = ["12TH MAIN ST.", "12th Main St.", "12th Main Str.", "o'neil-ray rd #2", " Mühle 𠃣 ", ",", "", None]
 CODES = ["LEE1000", "LEE1000", "KIM1009", " ZZ1099", "ÿz9", None]
@@ -79,10 +105,26 @@ class _Maker:
 
     def schools(self) -> list[dict]:
         def year(current: str | None) -> dict:
-            return self._row(is_current=[current], year_name=["2025-2026", "2024", None], q1_start=DATES, q3_start=DATES[:4], end_date=DATES)
+            return self._row(
+                is_current=[current],
+                year_name=["2025-2026", "2024", None],
+                q1_start=DATES,
+                q3_start=DATES[:4],
+                end_date=DATES,
+            )
 
-        years = {1: [year("0"), None, year("1"), year("1")], 2: [year("1")], 3: [year(None)], 4: [year("1")], 5: [], 6: None}
-        return [{"school_id": school, "school_name": self._maybe(f" School, {school}"), "school_years": listed} for school, listed in years.items()]
+        years = {
+            1: [year("0"), None, year("1"), year("1")],
+            2: [year("1")],
+            3: [year(None)],
+            4: [year("1")],
+            5: [],
+            6: None,
+        }
+        return [
+            {"school_id": school, "school_name": self._maybe(f" School, {school}"), "school_years": listed}
+            for school, listed in years.items()
+        ]
 
     def families(self) -> list[dict]:
         return [
@@ -131,7 +173,14 @@ class _Maker:
                 "student_id": str(number),
                 "family_id": self._maybe(self._id(65)),
                 "details": self._maybe(
-                    self._row(first_name=FIRST_NAMES, last_name=LAST_NAMES[:4] * 4 + LAST_NAMES, grade=GRADES, dob=DATES[:2] * 3 + DATES, email=EMAILS, code=codes)
+                    self._row(
+                        first_name=FIRST_NAMES,
+                        last_name=LAST_NAMES[:4] * 4 + LAST_NAMES,
+                        grade=GRADES,
+                        dob=DATES[:2] * 3 + DATES,
+                        email=EMAILS,
+                        code=codes,
+                    )
                 ),
                 "custom_fields": self._some(answer, 5),
             }
@@ -176,23 +225,39 @@ class _Maker:
 
     def student_classes(self) -> list[dict]:
         rows = [
-            self._owned(0, class_name=CLASS_NAMES) | {"student_id": self._id(130), "class_id": self._id(55), "source_pos": position}
+            self._owned(0, class_name=CLASS_NAMES) | {
+                "student_id": self._id(130),
+                "class_id": self._id(55),
+                "source_pos": position,
+            }
             for position in range(500)
         ]
         return self._with_copies(rows)
 
     def directory_users(self) -> list[dict]:
         return [
-            {"school_id": school, "user_principal_name": f"{name}@{domain}", "account_enabled": self._pick([True, False, None])}
+            {
+                "school_id": school,
+                "user_principal_name": f"{name}@{domain}",
+                "account_enabled": self._pick([True, False, None]),
+            }
             for school in (1, 2, 5)
             for name in ("ann.lee", "Ann.Lee", "jörg.lee", " anne.lee", "gone.away")
-            for domain in ("student.school.example", "Student.School.Example", "school.example", "student.school.example.org")
+            for domain in (
+                "student.school.example",
+                "Student.School.Example",
+                "school.example",
+                "student.school.example.org",
+            )
         ]
 
     def directory_groups(self) -> list[dict]:
         names = ["New Students", "new students", "Exp0824_Choir", "Exp0824xChoir", " Exp0824_", "exp0824_", None]
         groups = [(school, name) for school in (1, 1, 2) for name in names] + [(3, name) for name in names[1:]]
-        return [{"group_id": f"g{90 - number}", "school_id": school, "display_name": name} for number, (school, name) in enumerate(groups)]
+        return [
+            {"group_id": f"g{90 - number}", "school_id": school, "display_name": name}
+            for number, (school, name) in enumerate(groups)
+        ]
 
     def api_replies(self) -> list[dict]:
         replies = []
@@ -206,7 +271,9 @@ class _Maker:
                         made += self._attempts(school, pull, child, parent, self._child_records(child))
             replies += made[: len(made) // 2] if pull == 4 or school == 9 else made
         for entity in ["student_details", "student_classes"] * 150:
-            attempts = self._attempts(self._pick(SCHOOLS), None, entity, self._maybe(self._id(40)), self._child_records(entity))
+            attempts = self._attempts(
+                self._pick(SCHOOLS), None, entity, self._maybe(self._id(40)), self._child_records(entity)
+            )
             replies.append(self._pick(attempts))
         return self._with_copies(replies)
 
@@ -220,21 +287,47 @@ class _Maker:
         names = {"FirstName": FIRST_NAMES, "LastName": LAST_NAMES}
         fields = {
             "years": {"Current": flags},
-            "employees": names | {"Email1": EMAILS, "Position": ["Teacher", "Substitute", "Cook"], "Active": flags, "Current": flags},
-            "family_contacts": names | {"Email": EMAILS, "CellPhone": PHONES, "HomePhone": PHONES, "PrimaryParent": flags},
+            "employees": names | {
+                "Email1": EMAILS,
+                "Position": ["Teacher", "Substitute", "Cook"],
+                "Active": flags,
+                "Current": flags,
+            },
+            "family_contacts": names | {
+                "Email": EMAILS,
+                "CellPhone": PHONES,
+                "HomePhone": PHONES,
+                "PrimaryParent": flags,
+            },
             "student_details": names | {"Grade": ["1st", "1st", "2nd", "", None], "Code": CODES},
             "class_details": {"Facility": [{"Name": "A/1"}, {}, "", None]},
-            "student_custom_fields": {"Local": [{"General": [{"Name": "Allergies", "Value": True}, [7]]}, {"General": []}]},
+            "student_custom_fields": {
+                "Local": [{"General": [{"Name": "Allergies", "Value": True}, [7]]}, {"General": []}]
+            },
         }
-        record = {"ID": own_id and self._pick([own_id, int(own_id)])} | self._row(**fields.get(entity, {"Name": CLASS_NAMES}))
+        record = {"ID": own_id and self._pick([own_id, int(own_id)])} | self._row(
+            **fields.get(entity, {"Name": CLASS_NAMES})
+        )
         return {key: value for key, value in record.items() if value is not None or self._pick([True, False])}
 
-    def _attempts(self, school: int, pull: int | None, entity: str, parent: str | None, records: list | None) -> list[dict]:
+    def _attempts(
+        self, school: int, pull: int | None, entity: str, parent: str | None, records: list | None
+    ) -> list[dict]:
         """A good reply, and now and then a bad one before or after it."""
-        document = records[0] if records and len(records) == 1 else records and records + self._pick([[], [], [5, None, "{}"]])
+        document = records[0] if records and len(records) == 1 else records and records + self._pick(
+            [[], [], [5, None, "{}"]]
+        )
         text = json.dumps({"Period": document} if entity == "classes" else document).replace("/", "\\/")
         good = (204, self._pick(["", None, '{"ID": "5"}'])) if records is None else (200, text)
-        bad = [(200, text[:-1]), (200, text + "]"), (200, '"text"'), (200, "{'ID': 1}"), (200, None), (None, text), (500, text)]
+        bad = [
+            (200, text[:-1]),
+            (200, text + "]"),
+            (200, '"text"'),
+            (200, "{'ID': 1}"),
+            (200, None),
+            (None, text),
+            (500, text),
+        ]
         bad.append((200, "\\\\u00e4 \\u00E4 \\u005cu0041 \\ud83d\\ude00 \\u00"))
         return [
             {
@@ -270,8 +363,14 @@ class _Maker:
             if (school, kind) != (3, "sections")
         }
         texts |= {(4, f"drop/4/{kind}.csv"): self._pick(["", None, "\ufeff\r\n", "School_id\n"]) for kind in layouts}
-        texts |= {(1, "drop/1/2025_rooms.csv"): "Room,Seats,Area\n+01,18,1.5\n-2,NA,3\n", (1, "drop/1/Teachers.csv"): "a\n1\n"}
-        return [{"file_path": path, "school_id": school, "landed_at": START, "file_text": text} for (school, path), text in texts.items()]
+        texts |= {
+            (1, "drop/1/2025_rooms.csv"): "Room,Seats,Area\n+01,18,1.5\n-2,NA,3\n",
+            (1, "drop/1/Teachers.csv"): "a\n1\n",
+        }
+        return [
+            {"file_path": path, "school_id": school, "landed_at": START, "file_text": text}
+            for (school, path), text in texts.items()
+        ]
 
     def _csv_text(self, columns: list[str]) -> str:
         def cell(heading: str) -> str | None:
@@ -299,11 +398,20 @@ class _Maker:
 
     def exam_reports(self) -> list[dict]:
         pages = [
-            (kind, self._pick([".html"] * 9 + [".htm"]), self._pick([self._page(kind)] * 12 + ["<p>Signed out", "", None]))
+            (
+                kind,
+                self._pick([".html"] * 9 + [".htm"]),
+                self._pick([self._page(kind)] * 12 + ["<p>Signed out", "", None]),
+            )
             for kind in ["raw", "final"] * 20
         ]
         return [
-            self._owned(0) | {"file_path": f"exams/{number}{suffix}", "report_kind": kind, "saved_at": START, "html": page}
+            self._owned(0) | {
+                "file_path": f"exams/{number}{suffix}",
+                "report_kind": kind,
+                "saved_at": START,
+                "html": page,
+            }
             for number, (kind, suffix, page) in enumerate(pages)
         ]
 
@@ -320,14 +428,22 @@ class _Maker:
         }
         if kind == "final":
             columns = dict.fromkeys(FINAL_HEADINGS.values(), points)
-            columns |= {"First Name": ["Ann", "J&ouml;rg", "Anne", ""], "Last Name": ["Lee", "Müller"], "Level": ["2", "2", "3", ""]}
+            columns |= {
+                "First Name": ["Ann", "J&ouml;rg", "Anne", ""],
+                "Last Name": ["Lee", "Müller"],
+                "Level": ["2", "2", "3", ""],
+            }
         headings = self._random.sample(list(columns), len(columns) - self._pick([0, 0, 0, 1]))
         openings = ["<td>"] * 12 + ["<TD title='a > b'>", "<td colspan=2>", '<td rowspan="3">']
         body = "".join(
-            "<tr>" + "".join(self._pick(openings) + self._pick(columns[heading]) for heading in headings[: self._pick([9, 9, 9, 2])])
+            "<tr>" + "".join(
+                self._pick(openings) + self._pick(columns[heading]) for heading in headings[: self._pick([9, 9, 9, 2])]
+            )
             for _ in range(10)
         )
         top = "<tr><th colspan=9>Scores</tr>" if kind == "raw" else ""
-        scores = f"<table><thead>{top}<tr>{''.join(f'<th>{heading}</th>' for heading in headings)}</thead>{body}</table>"
+        head = "".join(f"<th>{heading}</th>" for heading in headings)
+        scores = f"<table><thead>{top}<tr>{head}</thead>{body}</table>"
         layout = "<table><tr><td>Menu</table>" * (6 if kind == "raw" else 1)
-        return f"<!-- <table> --><script>'<table>'</script>{layout}<table><tr><td>Before {scores} after</td></tr></table>"
+        decoys = "<!-- <table> --><script>'<table>'</script>"
+        return f"{decoys}{layout}<table><tr><td>Before {scores} after</td></tr></table>"

@@ -21,7 +21,9 @@ from rollbook.storage.notices import read_notices
 
 def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: list[dict] | list[tuple]) -> DataFrame:

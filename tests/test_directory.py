@@ -13,7 +13,9 @@ def test_a_sync_is_a_dry_run_until_applied_and_then_has_nothing_left_to_do(spark
     stored = directory_table(spark, str(tmp_path / "directory"))
 
     assert bag(sync_directory(spark, messy_dir, str(tmp_path))) == bag(wanted)
-    assert bag(stored.read().drop("change", "sync")) == bag([tuple(row.values()) for row in table_rows(messy_dir, "directory_users")])
+    assert bag(stored.read().drop("change", "sync")) == bag(
+        [tuple(row.values()) for row in table_rows(messy_dir, "directory_users")]
+    )
     assert notices_in(spark, tmp_path) == {(5, "empty_roster", "5")}
 
     assert bag(sync_directory(spark, messy_dir, str(tmp_path), apply=True)) == bag(wanted)

@@ -20,7 +20,9 @@ def test_near_duplicate_families_are_true_pairs_and_nearly_all_of_them(spark, da
     for family in table_rows(data_dir, "families"):
         if (family["family_name"] or "").strip() and (family["address"] or "").strip():
             text = " ".join(f"{family['family_name']} {family['address']}".lower().split())
-            trigrams[family["school_id"]][family["family_id"]] = {text[start : start + 3] for start in range(len(text) - 2)}
+            trigrams[family["school_id"]][family["family_id"]] = {
+                text[start : start + 3] for start in range(len(text) - 2)
+            }
     true_pairs = {
         (one, other, school, similarity)
         for school, of in trigrams.items()
@@ -38,7 +40,7 @@ def test_mailbox_estimates_are_close(spark, data_dir):
         for scope in (str(contact["school_id"]), "all") if "@" in (contact["email"] or "") else ():
             mailboxes[scope].append(contact["email"].strip().lower())
     wanted = {scope: (len(listed), pytest.approx(len(set(listed)), rel=0.03)) for scope, listed in mailboxes.items()}
-    assert {scope: (rows, estimate) for scope, rows, estimate in rows_of(approx_guardian_reach(spark, data_dir))} == wanted
+    assert {row[0]: row[1:] for row in rows_of(approx_guardian_reach(spark, data_dir))} == wanted
 
 
 def test_most_held_out_grades_are_guessed_right_without_seeing_them(spark, sample_dir, tmp_path):
@@ -89,7 +91,9 @@ NUMBERS = {
 
 
 def test_numbers_are_judged_by_their_countrys_plan(spark):
-    checked = phone_plans.check_numbers(frame(spark, "number string", [(number,) for number in NUMBERS]), phone_plans.read_plans(spark))
+    checked = phone_plans.check_numbers(
+        frame(spark, "number string", [(number,) for number in NUMBERS]), phone_plans.read_plans(spark)
+    )
     assert {row.number: (row.verdict, row.e164_phone, row.extension) for row in checked.collect()} == NUMBERS
 
 

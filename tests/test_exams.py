@@ -19,7 +19,9 @@ def raw_rows(lines):
     headings = lines[1] if lines and len(lines) > 1 else []
     column = {}
     for position, heading in enumerate(headings):
-        topics = ["Points"] if heading.startswith("Points") else [word for word in ("Reading", "Listen") if word in heading]
+        topics = ["Points"] if heading.startswith("Points") else [
+            word for word in ("Reading", "Listen") if word in heading
+        ]
         column.setdefault((topics or [heading])[0], position)
     if not {"Student", "Points", "Reading", "Listen"} <= set(column):
         return
@@ -79,7 +81,9 @@ def test_reports_are_found_at_any_depth_and_bad_ones_are_quarantined(spark, tmp_
         (tmp_path / "in" / name).write_text(page)
 
     for source in ("in/a/b/good.html", "in"):
-        scores.convert_exam_reports(spark, str(tmp_path / source), str(tmp_path / "out.csv"), kind="raw", school_name="Ours")
+        scores.convert_exam_reports(
+            spark, str(tmp_path / source), str(tmp_path / "out.csv"), kind="raw", school_name="Ours"
+        )
         assert read_csv_file(tmp_path / "out.csv")[1:] == [["Ann", "Lee", "40", "30", "70", "na", " ", "4", "Ours"]]
     assert {(reason, subject.rsplit("/", 1)[1]) for _, reason, subject in notices_in(spark, tmp_path)} == {
         ("name_not_split", "good.html#1"),

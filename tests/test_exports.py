@@ -76,9 +76,25 @@ def test_defaults_apply_before_a_left_merge_and_not_after(spark, tmp_path):
     )
 
 
+def test_awkward_headings_all_survive_a_merge(spark, tmp_path):
+    paths = write_files(tmp_path, {"l.csv": ",id,Note,Note,NOTE,a.`b`\n0,1,x,y,z,w\n", "r.csv": "ID,note\n1,v\n"})
+    merge_csv_files(spark, *paths, str(tmp_path / "out.csv"), left_keys=["id"], right_keys=["ID"], sort_by=["a.`b`"])
+    assert read_csv_file(tmp_path / "out.csv") == [
+        ["Unnamed", "id_x", "Note_x", "Note.1", "NOTE_", "a.`b`", "ID_y", "note_y"],
+        ["0", "1", "x", "y", "z", "w", "1", "v"],
+    ]
+    with pytest.raises(ValueError, match="no such key"):
+        merge_csv_files(spark, *paths, str(tmp_path / "out.csv"), left_keys=["id"], right_keys=["code"])
+
+
 @pytest.mark.parametrize(
     "wrong",
-    [{"right_keys": ["a", "b"]}, {"left_key_defaults": ["x", "y"]}, {"right_key_defaults": ["x", "y"]}, {"how": "full"}],
+    [
+        {"right_keys": ["a", "b"]},
+        {"left_key_defaults": ["x", "y"]},
+        {"right_key_defaults": ["x", "y"]},
+        {"how": "full"},
+    ],
 )
 def test_an_inconsistent_merge_is_refused(wrong):
     with pytest.raises(ValueError):
@@ -105,17 +121,25 @@ SQL_INPUTS = {
 )
 def test_repeats_and_second_header_lines(spark, tmp_path, options, numbers):
     files = write_files(tmp_path, SQL_INPUTS)
-    result = query_csv_files(spark, str(tmp_path / "out"), files=files, sql="SELECT OrderNo FROM Orders ORDER BY 1", **options)
+    result = query_csv_files(
+        spark, str(tmp_path / "out"), files=files, sql="SELECT OrderNo FROM Orders ORDER BY 1", **options
+    )
     assert "".join(number for (number,) in result.collect()) == numbers
 
 
 @pytest.mark.parametrize(
     ("sql", "wanted"),
     [
-        ("select orderno from ORDERS where Note = '' or Note = '{gift}' order by 1 desc; -- all", ["orderno", "4", "4", "3"]),
+        (
+            "select orderno from ORDERS where Note = '' or Note = '{gift}' order by 1 desc; -- all",
+            ["orderno", "4", "4", "3"],
+        ),
         ("SELECT sum(int(Price)) AS due FROM Orders JOIN q1_prices USING (Item);\n", ["due", "11"]),
         ("SELECT Item, count(*) n FROM Orders GROUP BY 1 HAVING n > 1", ["Item,n", "pen,3"]),
-        ("WITH old AS (SELECT * FROM Orders WHERE Note IS NULL) SELECT Item, Item FROM old ORDER BY 1 LIMIT 1", ["Item,Item", "ink,ink"]),
+        (
+            "WITH old AS (SELECT * FROM Orders WHERE Note IS NULL) SELECT Item, Item FROM old ORDER BY 1 LIMIT 1",
+            ["Item,Item", "ink,ink"],
+        ),
         ("SELECT rank() OVER (PARTITION BY Item ORDER BY OrderNo) r FROM Orders ORDER BY r", ["r", *"11122"]),
         ("SELECT Item FROM Orders EXCEPT SELECT Item FROM q1_prices", ["Item", "pad"]),
     ],
@@ -125,6 +149,12 @@ def test_user_sql(spark, tmp_path, sql, wanted):
     assert (tmp_path / "out" / "result.csv").read_text().splitlines() == wanted
 
 
+def test_tables_that_differ_only_in_case_stay_apart(spark, tmp_path):
+    files = write_files(tmp_path, SQL_INPUTS | {"orders.csv": "Item\nstray\n"})
+    for name, size in {"Orders": 5, "orders": 1}.items():
+        assert query_csv_files(spark, str(tmp_path / str(size)), files=files, sql=f"TABLE {name}").count() == size
+
+
 def test_user_sql_leaves_the_session_catalog_alone(spark, tmp_path):
     files = write_files(tmp_path, SQL_INPUTS)
     spark.range(99).createTempView("orders")

@@ -10,7 +10,9 @@ from rollbook.plans.reports.class_directory import class_directory_report
 from rollbook.plans.reports.registration import registration_report
 from tests.support import bag, expected, notices_in, read_csv_file, rows_of, table_rows
 
-V21_FILES = {name: f"v21_{name}" for name in ("orgs", "users", "roles", "classes", "enrollments", "courses", "relationships")}
+V21_FILES = {
+    name: f"v21_{name}" for name in ("orgs", "users", "roles", "classes", "enrollments", "courses", "relationships")
+}
 V21_FILES["academicSessions"] = "v21_sessions"
 SEVEN_FILES = {name: name for name in ("schools", "students", "sections", "teachers", "enrollments")}
 SEVEN_FILES |= {"user": "guardian_users", "guardianrelationship": "guardian_links"}
@@ -62,7 +64,9 @@ def test_v21_feed(spark, data_dir, tmp_path):
 def test_classic_feed(spark, data_dir, tmp_path):
     description = classic.roster_feed_classic(spark, data_dir, str(tmp_path))
     ready = ready_schools(data_dir, "classic_ready")
-    check_feed(data_dir, tmp_path, description, ready, {name: f"classic_{table}" for name, table in SEVEN_FILES.items()})
+    check_feed(
+        data_dir, tmp_path, description, ready, {name: f"classic_{table}" for name, table in SEVEN_FILES.items()}
+    )
     refused = {school for school, reason, _ in notices_in(spark, tmp_path) if reason.startswith("no_")}
     assert refused == {school["school_id"] for school in table_rows(data_dir, "schools")} - set(ready)
 
@@ -73,9 +77,14 @@ CONVERTED_FILES = {name: f"convert_{table}" for name, table in SEVEN_FILES.items
 def test_conversion_of_stored_exports(spark, data_dir, tmp_path):
     files = [(row["school_id"], row["file_path"].rsplit("/", 1)[1]) for row in table_rows(data_dir, "export_files")]
     complete = set.intersection(
-        *({school for school, name in files if name.startswith(kind) and name.endswith(".csv")} for kind in conversion.INPUT_FILES)
+        *(
+            {school for school, name in files if name.startswith(kind) and name.endswith(".csv")}
+            for kind in conversion.INPUT_FILES
+        )
+    )
+    check_feed(
+        data_dir, tmp_path, conversion.flat_export_conversion(spark, data_dir, str(tmp_path)), complete, CONVERTED_FILES
     )
-    check_feed(data_dir, tmp_path, conversion.flat_export_conversion(spark, data_dir, str(tmp_path)), complete, CONVERTED_FILES)
     notices = notices_in(spark, tmp_path)
     assert {school for school, reason, _ in notices if reason == "input_file_missing"} == dict(files).keys() - complete
     assert any(reason == "ragged_record" for _, reason, _ in notices)
@@ -102,7 +111,9 @@ def test_conversion_of_a_folder_replaces_half_written_files(spark, messy_dir, tm
 def test_sheet_of_one_chosen_school(spark, sample_dir, tmp_path, job, file_name, width, reasons):
     school = bag(expected(sample_dir, job.__name__).select(["school_id"])).most_common(1)[0][0][0]
     job(spark, sample_dir, str(tmp_path), schools=[school])
-    header, records = file_from_sql(sample_dir, job.__name__, school, {"school_id", "student_id", "class_id", "entry_no"})
+    header, records = file_from_sql(
+        sample_dir, job.__name__, school, {"school_id", "student_id", "class_id", "entry_no"}
+    )
     written = read_csv_file(tmp_path / str(school) / f"{file_name}.csv")
     assert len(header) == width and (written[0], sorted(written[1:])) == (header, sorted(records))
     assert {path.name for path in tmp_path.iterdir()} == {"notices", str(school)}

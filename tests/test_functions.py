@@ -40,7 +40,11 @@ CASES = {
     ),
     "staff_address": (
         lambda email: names.staff_address(F.lit("Jo"), F.lit("Voß"), email),
-        {" j@school.example\t": "j@school.example", "j@School.example": "Jo.Voss@school.example", None: "Jo.Voss@school.example"},
+        {
+            " j@school.example\t": "j@school.example",
+            "j@School.example": "Jo.Voss@school.example",
+            None: "Jo.Voss@school.example",
+        },
     ),
     "last_word": (
         parts(names.split_name_last_word),
@@ -55,7 +59,10 @@ CASES = {
         postal.address_case,
         {"12TH MAIN ST.": "12th Main St.", "o'neil-ray rd": "O Neil-ray Rd", "Mühle": "M Hle", "a𠃣#b": "A #b"},
     ),
-    "state": (postal.state_code, {" massachusetts ": "MA", "ny": "NY", "Maine": "MAINE", "Meißen": "MEISSEN", None: ""}),
+    "state": (
+        postal.state_code,
+        {" massachusetts ": "MA", "ny": "NY", "Maine": "MAINE", "Meißen": "MEISSEN", None: ""},
+    ),
     "street": (
         lambda line: postal.street_address(F.lit("1 main st"), line),
         {"1 MAIN ST ": "1 Main St", "apt 2": "1 Main St, Apt 2", ",": "1 Main St", None: "1 Main St"},
@@ -67,7 +74,9 @@ CASES = {
     "staff_role": (codes.staff_role, {"Substitute ": "substitute", "": "other", None: "teacher"}),
     "date": (
         dates.parse_date,
-        {"2024-2-29": date(2024, 2, 29)} | dict.fromkeys(["2025-02-29", "2025", "2025-01-01\n", "0000-01-01", "٢٠٢٥-1-1"]),
+        {"2024-2-29": date(2024, 2, 29)} | dict.fromkeys(
+            ["2025-02-29", "2025", "2025-01-01\n", "0000-01-01", "٢٠٢٥-1-1"]
+        ),
     ),
     "term_end": (
         lambda term: dates.us_date(dates.term_end(term, F.lit(date(2025, 1, 25)))),

@@ -93,7 +93,10 @@ def test_a_snapshot_becomes_a_roster(spark, tmp_path):
     snapshot = cached_snapshot(spark, service(spark, [1], tmp_path / "log"), str(tmp_path / "cache"))
     roster = Roster.read(spark, ingest.roster_folder(snapshot))
     (school,), (family,), (student,) = roster.schools.collect(), roster.families.collect(), roster.students.collect()
-    assert school.school_years == [("y0", "0", None, None, None, None), ("y1", "1", "2025", "2025-09-01", None, "2026-06-01")]
+    assert school.school_years == [
+        ("y0", "0", None, None, None, None),
+        ("y1", "1", "2025", "2025-09-01", None, "2026-06-01"),
+    ]
     assert (family.family_id, family.zip, family.student_ids) == ("f/1", "02134", ["21", "20"])
     assert (student.last_name, student.details.grade, student.custom_fields) == ("Lee", "1st", [("Allergies", "nuts")])
     assert rows_of(roster.family_contacts.select("contact_id", "family_id", "primary_parent")) == [("31", "f/1", 1)]

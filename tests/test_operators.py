@@ -21,7 +21,10 @@ def dice():
 @pytest.fixture
 def skewed(dice):
     """Rows of group, position and value, most of them in group 1."""
-    return [(dice.choice([1, 1, 1, 1, 2, 3, None]), position, dice.choice("aaab") if position % 9 else None) for position in range(400)]
+    return [
+        (dice.choice([1, 1, 1, 1, 2, 3, None]), position, dice.choice("aaab") if position % 9 else None)
+        for position in range(400)
+    ]
 
 
 SKEWED = "team int, position int, value string"
@@ -34,7 +37,9 @@ def test_rows_are_numbered_across_slices(spark, skewed):
 
 def test_ties_share_a_rank_and_nulls_come_last(spark, skewed):
     rows = [(team, position // 7 or None, value) for team, position, value in skewed]
-    wanted = [(*row, 1 + sum(other[0] == row[0] and (other[1] or 999) < (row[1] or 999) for other in rows)) for row in rows]
+    wanted = [
+        (*row, 1 + sum(other[0] == row[0] and (other[1] or 999) < (row[1] or 999) for other in rows)) for row in rows
+    ]
     assert bag(ordering.rank_rows(frame(spark, SKEWED, rows), ["team"], ["position"], "rank")) == bag(wanted)
 
 
@@ -44,14 +49,21 @@ def test_runs_are_found_across_slices(spark, skewed):
     for team in {row[0] for row in rows}:
         runs = [list(run) for _, run in groupby((row for row in rows if row[0] == team), key=lambda row: row[2])]
         starts = [run[0][1] for run in runs] + [None]
-        wanted += [(team, number + 1, run[0][2], starts[number], starts[number + 1], len(run)) for number, run in enumerate(runs)]
+        wanted += [
+            (team, number + 1, run[0][2], starts[number], starts[number + 1], len(run))
+            for number, run in enumerate(runs)
+        ]
     assert bag(ordering.collapse_runs(frame(spark, SKEWED, rows), ["team"], ["position"], "value")) == bag(wanted)
 
 
 def test_one_whole_row_is_kept_per_key(spark, skewed):
     rows = frame(spark, SKEWED, skewed)
-    assert bag(keyed.last_row_per_key(rows, ["team"], ["position"])) == bag(list({row[0]: row for row in skewed}.values()))
-    assert bag(keyed.first_row_per_key(rows, ["team"], ["position"])) == bag(list({row[0]: row for row in skewed[::-1]}.values()))
+    assert bag(keyed.last_row_per_key(rows, ["team"], ["position"])) == bag(
+        list({row[0]: row for row in skewed}.values())
+    )
+    assert bag(keyed.first_row_per_key(rows, ["team"], ["position"])) == bag(
+        list({row[0]: row for row in skewed[::-1]}.values())
+    )
 
 
 def test_a_later_table_wins_a_key_whole(spark):
@@ -79,7 +91,9 @@ def test_spark_can_split_a_hot_key_of_a_lookup_into_a_grouped_table(spark, confi
 
 def test_a_null_key_finds_nothing_in_a_lookup(spark):
     keys = frame(spark, "key int", [(1,), (2,), (None,)])
-    found, missing = joins.lookup_required(keys, frame(spark, "key int, name string", [(1, "one"), (None, "none")]), ["key"])
+    found, missing = joins.lookup_required(
+        keys, frame(spark, "key int, name string", [(1, "one"), (None, "none")]), ["key"]
+    )
     assert (bag(found), bag(missing)) == (bag([(1, "one")]), bag([(2,), (None,)]))
 
 
@@ -118,9 +132,8 @@ def test_chains_end_in_a_root_a_gap_or_a_loop(spark):
     parents = {node: max(node - 1, 0) for node in range(40)}
     parents |= {node: node + 1 for node in range(100, 120)} | {130: None, 131: 130}
     parents |= {200: 201, 201: 202, 202: 203, 203: 200, 204: 200}
-    wanted = [
-        (1, node, "ok", 0, node) if node < 100 else (1, node, "broken" if node < 200 else "cycle", None, None) for node in parents
-    ]
+    wanted = [(1, node, "ok", 0, node) for node in parents if node < 100]
+    wanted += [(1, node, "broken" if node < 200 else "cycle", None, None) for node in parents if node >= 100]
     staff = frame(spark, "school int, id int, boss int", [(1, *entry) for entry in parents.items()] + [(2, 50, 0)])
     assert bag(graph.follow_to_root(staff, ["school"], "id", "boss")) == bag([*wanted, (2, 50, "broken", None, None)])
 
@@ -143,7 +156,9 @@ def test_edit_distance_join_misses_nothing(spark, dice, max_edits):
         for one, other in combinations(rows, 2)
         if one[0] == other[0] and (edits := edits_between(one[2], other[2])) <= max_edits
     ]
-    pairs = similarity.edit_distance_pairs(frame(spark, "scope boolean, n int, name string", rows), ["scope"], "n", "name", max_edits)
+    pairs = similarity.edit_distance_pairs(
+        frame(spark, "scope boolean, n int, name string", rows), ["scope"], "n", "name", max_edits
+    )
     assert bag(pairs.select("scope", "id_a", "id_b", "edits")) == bag(wanted)
 
 
@@ -151,7 +166,12 @@ def test_a_diff_tells_null_from_empty_and_is_empty_for_equal_tables(spark):
     old = frame(spark, "id int, a string, b int", [(1, None, 1), (2, "x", None), (3, "x", 1)])
     new = frame(spark, "id int, a string, b int", [(1, "", 2), (2, "x", None), (4, None, None)])
     assert bag(diff.changed_cells(diff.diff_tables(old, new, ["id"], ["a", "b"]), ["id"])) == bag(
-        [(1, "a", "changed", None, ""), (1, "b", "changed", "1", "2"), (3, "", "removed", None, None), (4, "", "added", None, None)]
+        [
+            (1, "a", "changed", None, ""),
+            (1, "b", "changed", "1", "2"),
+            (3, "", "removed", None, None),
+            (4, "", "added", None, None),
+        ]
     )
     assert diff.diff_tables(old, old, ["id"], ["a", "b"]).isEmpty()
 

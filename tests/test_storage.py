@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -14,7 +15,22 @@ from rollbook.storage.csv_writer import SchoolFile, write_csv, write_school_file
 from rollbook.storage.keyed_table import KeyedTable, newest_wins
 from tests.support import bag, frame, read_csv_file, read_csv_parts
 
-AWKWARD = [" padded\t", 'a "quote"', '"', "a,b", "a\nb", "a\r\nb", "a\rb", "back\\", '\\"', "#hash", "007", "ü𠃣", "", None]
+AWKWARD = [
+    " padded\t",
+    'a "quote"',
+    '"',
+    "a,b",
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "back\\",
+    '\\"',
+    "#hash",
+    "007",
+    "ü𠃣",
+    "",
+    None,
+]
 
 
 @pytest.mark.parametrize("name", ["sheet.csv", "parts"])
@@ -40,9 +56,10 @@ def test_a_large_school_continues_in_volumes_and_a_shorter_rerun_empties_them(sp
     def write(rows: int) -> list[list[list[str]]]:
         pupils = spark.range(rows).withColumn("school_id", F.lit(1)).union(spark.range(1).withColumn("other", F.lit(3)))
         schools = frame(spark, "school_id bigint", [(1,), (2,)])
-        write_school_files([SchoolFile("pupils", pupils, ["id"], order_by=["id"])], schools, str(tmp_path), volume_bytes=9000)
-        names = ["pupils.csv", *(f"pupils.{number}.csv" for number in range(2, 9))]
-        return [read_csv_file(tmp_path / "1" / name) for name in names if (tmp_path / "1" / name).exists()]
+        write_school_files(
+            [SchoolFile("pupils", pupils, ["id"], order_by=["id"])], schools, str(tmp_path), volume_bytes=9000
+        )
+        return [read_csv_file(path) for path in sorted((tmp_path / "1").iterdir())]
 
     volumes = write(8000)
     assert len(volumes) > 2 and all(volume[0] == ["id"] for volume in volumes)
@@ -52,6 +69,18 @@ def test_a_large_school_continues_in_volumes_and_a_shorter_rerun_empties_them(sp
     assert [record for volume in write(2) for record in volume[1:]] == [["0"], ["1"]]
 
 
+def test_tasks_that_die_half_way_and_are_retried_leave_no_extra_rows(spark, tmp_path, configure):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 20 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made-up loss of an executor")
+            yield batch
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    write_csv(spark.range(0, 60_000, 1, 2).mapInArrow(die_once, "id bigint"), str(tmp_path / "sheet.csv"))
+    assert read_csv_file(tmp_path / "sheet.csv")[1:] == [[str(number)] for number in range(60_000)]
+
+
 def failing_at(number: int):
     return F.when(F.col("id") == number, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("id")).alias("id")
 
@@ -68,15 +97,18 @@ def test_a_retried_move_succeeds_only_if_the_file_arrived(tmp_path):
     staged, target = tmp_path / "piece", tmp_path / "1" / "users.csv"
     staged.write_text("rows")
     for _ in range(2):
-        named_files._move_into_place(fs.LocalFileSystem(), str(staged), str(target))
+        named_files._move_into_place(fs.LocalFileSystem(), str(staged), str(target), 4)
     assert target.read_text() == "rows"
-    with pytest.raises(FileNotFoundError):
-        named_files._move_into_place(fs.LocalFileSystem(), str(staged), str(tmp_path / "2" / "users.csv"))
+    for elsewhere, size in [(tmp_path / "2" / "users.csv", 4), (target, 5)]:
+        with pytest.raises(FileNotFoundError):
+            named_files._move_into_place(fs.LocalFileSystem(), str(staged), str(elsewhere), size)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), "id bigint, turn int", newest_wins(["id"], ["turn"]), fold_after=2)
+    return KeyedTable(
+        spark, str(tmp_path / "table"), "id bigint, turn int", newest_wins(["id"], ["turn"]), fold_after=2
+    )
 
 
 def test_upserts_are_merged_folded_and_applied_once(spark, table):

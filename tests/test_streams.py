@@ -53,6 +53,8 @@ def test_an_old_export_that_lands_late_adds_orders_but_overwrites_none(spark, tm
         (drop / f"Orders_{impossible}.csv").write_text("Order Number,Total Amount\n1,wrong\n")
 
     table = orders.watch_order_folder(spark, str(tmp_path / "drop"), state)
-    assert bag(table.select("school_id", "OrderNumber", "TotalAmount")) == bag([(12, "1", "amended"), (12, "2", "added")])
+    assert bag(table.select("school_id", "OrderNumber", "TotalAmount")) == bag(
+        [(12, "1", "amended"), (12, "2", "added")]
+    )
     rejects = orders.rejected_orders_table(spark, state).read().select("reason", "detail")
     assert sorted(rows_of(rejects)) == [("no_order_number", ",lost"), ("ragged_record", "ragged")]

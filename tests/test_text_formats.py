@@ -60,7 +60,9 @@ def test_a_very_long_quoted_cell_is_read_whole(spark):
 
 
 @in_batches
-@given(batch_of(st.tuples(json_values, st.integers(0, 2), st.sampled_from(["", "", " \n", "]", "}", ",{}", ",{}]", "x"]))))
+@given(
+    batch_of(st.tuples(json_values, st.integers(0, 2), st.sampled_from(["", "", " \n", "]", "}", ",{}", ",{}]", "x"])))
+)
 def test_json_is_well_formed_when_python_says_so(spark, cases):
     def parses(text):
         try:
@@ -87,7 +89,9 @@ def test_only_objects_are_records(spark, documents):
 
 def test_flattening_keeps_numbers_as_written_and_goes_to_any_depth(spark):
     body = '[{"ID": null, "n": [1.50, -0, 1E3, {"deep": [[false]]}], "none": {}, "half": "\\ud83d"}, 3, {}]'
-    replies = frame(spark, "school_id bigint, entity string, parent_id string, body string", [(5, "school", None, body)])
+    replies = frame(
+        spark, "school_id bigint, entity string, parent_id string, body string", [(5, "school", None, body)]
+    )
     records = flat_records(replies).select("record_no", "record_key", "fields").collect()
     leaves = {"ID": None, "n.0": "1.50", "n.1": "-0", "n.2": "1E3", "n.3.deep.0.0": "false", "half": "?"}
     assert records == [(1, "5", leaves), (2, "5", {})]
@@ -118,7 +122,9 @@ def test_html_tables_come_out_as_with_pythons_parser(spark, bodies):
 
 def test_cells_of_the_saved_pages(spark, data_dir):
     pages = [(row["file_path"], row["html"]) for row in table_rows(data_dir, "exam_reports")]
-    assert bag(html_table_cells(spark, data_dir)) == bag(plain_cells(page for page in pages if page[0].endswith(".html")))
+    assert bag(html_table_cells(spark, data_dir)) == bag(
+        plain_cells(page for page in pages if page[0].endswith(".html"))
+    )
 
 
 def test_spans_push_later_cells_right_and_leave_gaps_in_short_rows(spark):
