@@ -57,14 +57,22 @@ def repair_escapes(text: ColumnOrName) -> Column:
         return F.when(position == 0, piece).otherwise(F.overlay(piece, character, 1, 2))
 
     decoded = F.array_join(F.transform(F.split(latin1_only, r"\\u00"), decode), "")
-    return F.replace(decoded, F.lit("\\"))
+    return F.when(_has_backslash(text), F.replace(decoded, F.lit("\\"))).otherwise(as_column(text))
 
 
 def decoded_escapes(text: ColumnOrName) -> Column:
     """How many escapes ``repair_escapes`` turns into characters."""
-    return F.regexp_count(text, F.lit(_LATIN1_ESCAPE)).cast("bigint")
+    return _count_escapes(text, _LATIN1_ESCAPE)
 
 
 def dropped_escapes(text: ColumnOrName) -> Column:
     """How many escapes ``repair_escapes`` loses."""
-    return F.regexp_count(text, F.lit(_HIGHER_ESCAPE)).cast("bigint")
+    return _count_escapes(text, _HIGHER_ESCAPE)
+
+
+def _count_escapes(text: ColumnOrName, escape: str) -> Column:
+    return F.when(_has_backslash(text), F.regexp_count(text, F.lit(escape))).otherwise(0).cast("bigint")
+
+
+def _has_backslash(text: ColumnOrName) -> Column:
+    return as_column(text).contains("\\")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import column_named
 from rollbook.operators.joins import null_safe_join
-from rollbook.storage.workspace import materialize
+from rollbook.storage.workspace import materialize, measured
 
 
 def sort_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,7 +46,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order_by: Sequence[str],
     slices = _sorted_slices(rows, [*group, *order_by])
     sizes = slices.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
     shift = _total_of_earlier_slices(F.col("_rows"), group) - F.col("_first") + 1
-    shifted = null_safe_join(slices, sizes.select(*group, "_slice", shift.alias("_shift")), [*group, "_slice"])
+    shifts = measured(sizes.select(*group, "_slice", shift.alias("_shift")))
+    shifted = null_safe_join(slices, shifts, [*group, "_slice"])
     return shifted.withColumn(name, F.col("_position") + F.col("_shift")).drop("_slice", "_position", "_shift")
 
 
@@ -63,7 +64,7 @@ def rank_rows(rows: DataFrame, group: Sequence[str], order_by: Sequence[str], na
     ranks = null_safe_join(ties, shifts, [*group, "_slice"]).select(
         *key, (F.col("_shift") + so_far - F.col("_ties") + 1).alias(name)
     )
-    return null_safe_join(rows, ranks, key)
+    return null_safe_join(rows, measured(ranks), key)
 
 
 def collapse_runs(rows: DataFrame, group: Sequence[str], order_by: Sequence[str], value: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.columns import with_column_once
 from rollbook.operators.joins import lookup, tiled_join
 from rollbook.session import ship_with_tasks
-from rollbook.storage.workspace import materialize
+from rollbook.storage.workspace import materialize, measured
 
 ship_with_tasks(__name__)
 
@@ -39,9 +39,8 @@ def trigram_similar_pairs(
     band_keys = F.arrow_udf(lambda batch: _band_keys(bands, batch), "array<bigint>")
     texts = materialize(_distinct_texts(members, scope).withColumn("bands", band_keys("text")))
 
-    signed = texts.withColumn("band", F.explode("bands")).select(*scope, "text", _signature(scope, "band"))
-    shared = signed.groupBy("signature").count().where(F.col("count") > 1)
-    contested = materialize(lookup(signed, shared, ["signature"], "left_semi"))
+    signed = texts.withColumn("band", F.explode("bands")).select("text_key", _signature(scope, "band"))
+    contested = _contested(signed, texts.drop("bands"), F.count("*") > 1)
     candidates = _meetings(contested, contested, scope).where(F.col("text_a") < F.col("text_b")).distinct()
 
     one, other = (F.array_distinct(_trigrams(side)) for side in ("text_a", "text_b"))
@@ -72,9 +71,7 @@ def edit_distance_pairs(
         if abs(surplus - shift) <= max_edits - segment
     ]
     signed = _segment_signatures(texts, scope, cuts, len(segments))
-    is_shared = F.some("is_own") & (F.count("*") > 1)
-    shared = signed.groupBy("signature").agg(is_shared.alias("is_shared")).where("is_shared")
-    contested = materialize(lookup(signed, shared, ["signature"], "left_semi"))
+    contested = _contested(signed, texts, F.some("is_own") & (F.count("*") > 1))
     candidates = _meetings(contested.where("is_own"), contested, scope)
     close = (
         candidates.where((F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b")))
@@ -90,14 +87,24 @@ def _members(rows: DataFrame, scope: Sequence[str], id_column: str, text: str) -
 
 
 def _distinct_texts(members: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return members.groupBy(*scope, "text").agg(F.count("*").alias("copies"))
+    return members.groupBy(*scope, "text").agg(
+        F.count("*").alias("copies"), F.xxhash64(*scope, "text").alias("text_key")
+    )
 
 
 def _signature(scope: Sequence[str], *parts: Column | str) -> Column:
-    """Most signatures belong to one text only. As a single number, they are cheap to count and weed out."""
     return F.xxhash64(*scope, *parts).alias("signature")
 
 
+def _contested(signed: DataFrame, texts: DataFrame, is_shared: Column) -> DataFrame:
+    """The signatures that can lead to a pair, with their texts.
+
+    Most signatures belong to a single text. They are weeded out as mere numbers, before any text is attached.
+    """
+    shared = signed.groupBy("signature").agg(is_shared.alias("is_shared")).where("is_shared")
+    return materialize(lookup(signed, measured(shared), ["signature"], "left_semi").join(texts, "text_key"))
+
+
 def _meetings(one: DataFrame, other: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The scope, ``text_a`` and ``text_b`` of texts that have a signature in common."""
     key = [*scope, "signature"]
@@ -136,7 +143,7 @@ def _segment_signatures(
     signature = _signature(scope, length, number, F.substr("text", start + shift + 1, end - start))
     each_cut = F.inline(F.expr(f"array({', '.join(map(str, cuts))})")).alias("surplus", "segment", "shift")
     fitting = texts.select("*", each_cut).where((length >= 0) & (start + shift >= 0))
-    return fitting.select(*scope, "text", signature, ((surplus == 0) & (shift == 0)).alias("is_own"))
+    return fitting.select("text_key", signature, ((surplus == 0) & (shift == 0)).alias("is_own"))
 
 
 def _trigrams(text: str) -> Column:

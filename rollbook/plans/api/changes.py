@@ -29,7 +29,7 @@ from rollbook.sources.replies import (
 from rollbook.sources.service import RecordedReplies
 from rollbook.sources.snapshot import RECORD_TAGS, Answers, EntityTables, stored_snapshots
 from rollbook.sources.tables import Roster, Schools, read_table
-from rollbook.storage.workspace import materialize, scratch_path
+from rollbook.storage.workspace import materialize, measured, scratch_path
 
 COMPARED_USER_COLUMNS = tuple(column for column in v21.USER_COLUMNS if column not in ("sourcedId", "sms"))
 
@@ -70,7 +70,7 @@ def user_differences(old_users: DataFrame, new_users: DataFrame) -> DataFrame:
     def as_uploaded(users: DataFrame) -> DataFrame:
         return users.withColumns({column: empty_as_null(column) for column in v21.USER_COLUMNS})
 
-    comparable = lookup(old_users, new_users.select("school_id").distinct(), ["school_id"], "left_semi")
+    comparable = lookup(old_users, measured(new_users.select("school_id").distinct()), ["school_id"], "left_semi")
     diff = diff_tables(
         as_uploaded(comparable), as_uploaded(new_users), ["school_id", "sourcedId"], COMPARED_USER_COLUMNS
     )

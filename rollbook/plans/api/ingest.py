@@ -13,14 +13,13 @@ from rollbook.config import DEFAULT_SITE, Site
 from rollbook.operators.joins import unreferenced_rows
 from rollbook.plans.api.stored_layout import snapshot_roster
 from rollbook.plans.feeds import v21
-from rollbook.plans.feeds.delivery import read_back
 from rollbook.plans.reports.registration import registration_report
 from rollbook.session import run_together
 from rollbook.sources.crawl import crawl
-from rollbook.sources.csv_exports import SCHOOL_KEY
 from rollbook.sources.service import HttpTransport, LiveService, RecordedReplies, ReplySource
 from rollbook.sources.snapshot import Snapshot, cached_snapshot
 from rollbook.sources.tables import ROSTER_TABLES, Roster, Schools, of_schools
+from rollbook.sources.written_files import read_written_rows
 from rollbook.storage.filesystem import finished_folders, join, mark_done, unique_name
 from rollbook.storage.notices import Outcome, notice, write_notices
 from rollbook.storage.workspace import output_folder
@@ -58,8 +57,7 @@ def feed_from_source(
     roster = Roster.read(spark, roster_folder(snapshot, site), schools)
     unfetched = unreferenced_rows(source.schools(), snapshot.schools(), ["school_id"])
     written = v21.write_feed(roster, output_dir, site, (notice(unfetched, Outcome.REFUSED, "no_complete_pull"),))
-    users = read_back(written.where(F.col("file_name") == "users")).table(v21.USER_COLUMNS, missing=[""])
-    return users.select(F.col(SCHOOL_KEY).alias("school_id"), *v21.USER_COLUMNS)
+    return read_written_rows(written.where(F.col("file_name") == "users"), v21.USER_COLUMNS)
 
 
 def live_service(spark: SparkSession, base_url: str, schools: Sequence[int], connections: int) -> LiveService:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from rollbook.config import DEFAULT_SITE, Site
 from rollbook.functions.names import student_address
 from rollbook.functions.text import text_array
-from rollbook.plans.feeds.delivery import deliver
 from rollbook.plans.roster.people import graded_students, student_notices
+from rollbook.plans.roster.schools import student_counts
 from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports
 from rollbook.sources.tables import Roster, Schools
 from rollbook.storage.csv_writer import SchoolFile
+from rollbook.storage.notices import deliver
 from rollbook.storage.workspace import materialize, output_folder
 
 LIST_FILE = "student_accounts"
@@ -28,15 +29,15 @@ def account_list(roster: Roster, site: Site = DEFAULT_SITE) -> DataFrame:
 def write_account_list(accounts: DataFrame, roster: Roster, output_dir: str) -> DataFrame:
     """Write each school's ``student_accounts.csv``, report who is not on it, and list the files."""
     file = SchoolFile(LIST_FILE, accounts, LIST_COLUMNS)
-    return deliver([file], roster.students.select("school_id").distinct(), [student_notices(roster)], output_dir)
+    return deliver([file], student_counts(roster), [student_notices(roster)], output_dir)
 
 
 def read_account_list(exports: CsvExports) -> DataFrame:
-    """An account list from CSV. A file without one of the four columns fails the job, lest it read as nobody."""
-    is_unfit = F.size(F.array_except(text_array(LIST_COLUMNS), "header")) > 0
-    complaint = F.concat("file_path", F.lit(f" needs the columns {', '.join(LIST_COLUMNS)}"))
-    checked = exports.with_columns(header=F.when(is_unfit, F.raise_error(complaint)).otherwise(F.col("header")))
-    return checked.table(LIST_COLUMNS, missing=[""]).select(F.col(SCHOOL_KEY).alias("school_id"), *LIST_COLUMNS)
+    """An account list from CSV. A file without one of the four columns is refused, not read as nobody."""
+    lacking = F.size(F.array_except(text_array(LIST_COLUMNS), "header")) > 0
+    if unfit := exports.files.where(lacking).select("file_path").first():
+        raise ValueError(f"{unfit.file_path} needs the columns {', '.join(LIST_COLUMNS)}")
+    return exports.table(LIST_COLUMNS, missing=[""]).select(F.col(SCHOOL_KEY).alias("school_id"), *LIST_COLUMNS)
 
 
 def student_account_list(

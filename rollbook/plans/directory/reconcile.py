@@ -19,7 +19,7 @@ from rollbook.plans.directory.account_list import LIST_FILE, account_list, read_
 from rollbook.sources.csv_exports import CsvExports
 from rollbook.sources.tables import Roster, Schools, of_schools, read_table
 from rollbook.storage.notices import Outcome, notice, write_notices
-from rollbook.storage.workspace import materialize, output_folder
+from rollbook.storage.workspace import materialize, measured, output_folder
 
 ADDRESS = ("school_id", "address")
 
@@ -90,7 +90,7 @@ class Reconciliation:
     def status(self) -> Plan:
         """Student accounts to enable or disable. A school with an empty list is refused, not locked out."""
         students = self._existing().where(in_student_domain("address", self.site))
-        considered = lookup(students, self._listed_schools(), ["school_id"], "left_semi")
+        considered = lookup(students, measured(self._listed_schools()), ["school_id"], "left_semi")
         changes = (
             _with_match(considered, self._listed(), "is_listed")
             .where(~F.col("account_enabled").eqNullSafe(F.col("is_listed")))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_SITE, Site
-from rollbook.plans.directory.account_list import account_list, read_account_list, write_account_list
+from rollbook.plans.directory.account_list import LIST_COLUMNS, account_list, write_account_list
 from rollbook.plans.directory.reconcile import Plan, Reconciliation
-from rollbook.plans.feeds.delivery import read_back
 from rollbook.session import run_together
 from rollbook.sources.tables import TABLE_SCHEMAS, Roster, Schools, of_schools, read_table
+from rollbook.sources.written_files import read_written_rows
 from rollbook.storage.filesystem import join
 from rollbook.storage.keyed_table import KeyedTable, newest_wins
 from rollbook.storage.workspace import materialize, output_folder
@@ -55,7 +55,7 @@ def sync_directory(
         lambda: write_account_list(account_list(roster, site), roster, join(folder, "roster")),
         lambda: table.upsert(original, version=0, one_per_key=True),
     )
-    accounts = materialize(read_account_list(read_back(written)))
+    accounts = materialize(read_written_rows(written, LIST_COLUMNS).hint("rebalance"))
 
     before, sync = table.read(), table.version() + 1
     plan = sync_plan(Reconciliation(accounts, of_schools(before, schools), site))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import file_name
+from rollbook.functions.text import file_name, text_array
 from rollbook.sources.csv_exports import CELL_TYPES, MISSING_CELLS, CsvExports, cell_type_rank, is_ragged
 from rollbook.storage.notices import Outcome, notice, write_notices
 from rollbook.storage.workspace import output_folder
@@ -54,21 +54,16 @@ def describe_tables(exports: CsvExports) -> DataFrame:
 
 
 def describe_columns(exports: CsvExports) -> DataFrame:
-    column = ["file_path", "position"]
-    headings = exports.files.select("file_path", F.posexplode("header").alias("position", "column_name"))
-    cells = exports.regular_records().select("file_path", F.posexplode("cells").alias("position", "cell"))
-    is_missing = F.col("cell").isin(*MISSING_CELLS)
-    profiles = cells.groupBy(*column).agg(
-        F.max(F.when(~is_missing, cell_type_rank(F.col("cell")))).alias("type_rank"),
-        F.count("*").alias("cells"),
-        F.count_if(is_missing).alias("null_cells"),
-    )
-    return headings.join(profiles, column, "left").select(
-        "file_path",
-        (F.col("position") + 1).alias("column_no"),
-        "column_name",
-        F.coalesce(F.get(F.lit(list(CELL_TYPES)), "type_rank"), F.lit("empty")).alias("inferred_type"),
-        *(F.coalesce(count, F.lit(0)).alias(count) for count in ("cells", "null_cells")),
+    """Header records are read too, without counting, so that a file without data still shows its columns."""
+    records = exports.records(with_headers=True).where(~is_ragged())
+    cells = records.select("file_path", "header", "record_no", F.posexplode("cells").alias("position", "cell"))
+    is_data, is_missing = F.col("record_no") > 0, F.col("cell").isin(*MISSING_CELLS)
+    widest = F.max(F.when(is_data & ~is_missing, cell_type_rank(F.col("cell"))))
+    column = (F.col("position") + 1).alias("column_no"), F.get("header", "position").alias("column_name")
+    return cells.groupBy("file_path", *column).agg(
+        F.coalesce(F.get(text_array(CELL_TYPES), widest), F.lit("empty")).alias("inferred_type"),
+        F.count_if(is_data).alias("cells"),
+        F.count_if(is_data & is_missing).alias("null_cells"),
     )
 
 

@@ -19,7 +19,7 @@ from rollbook.operators.keyed import top_rows_per_key, union_by_name
 from rollbook.plans.exports.catalog import TABLE, as_tables, nameless_file_notices
 from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports, bound_cell, collect_columns, column_labels
 from rollbook.storage.notices import write_result
-from rollbook.storage.workspace import materialize, materialize_in_order
+from rollbook.storage.workspace import materialize, materialize_in_order, measured
 
 DEDUPE_CHOICES = ("none", "first", "each")
 
@@ -76,7 +76,7 @@ def _deduplicated(table: CsvExports, dedupe: str) -> DataFrame:
     if dedupe == "each":
         return first_occurrences(table)
     first_files = table.files.groupBy(*TABLE).agg(F.min("file_path").alias("file_path"))
-    first, later = table.split_by(first_files.select("file_path"))
+    first, later = table.split_by(measured(first_files.select("file_path")))
     return union_by_name([first_occurrences(first), later.regular_records()])
 
 
@@ -86,7 +86,7 @@ def skip_leading_records(records: DataFrame, count: int) -> DataFrame:
         return records
     records = materialize(records)
     leading = top_rows_per_key(records.select("file_path", "record_no"), ["file_path"], ["record_no"], count)
-    return lookup(records, leading, ["file_path", "record_no"], "left_anti")
+    return lookup(records, measured(leading), ["file_path", "record_no"], "left_anti")
 
 
 def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:

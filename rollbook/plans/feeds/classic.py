@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,13 @@ from rollbook.functions.text import null_text, strip_text
 from rollbook.operators.joins import lookup_required
 from rollbook.operators.keyed import last_row_per_key
 from rollbook.operators.ordering import number_rows
-from rollbook.plans.feeds.delivery import deliver, describe_files, spaced
 from rollbook.plans.roster import people
 from rollbook.plans.roster.families import pair_with_students
-from rollbook.plans.roster.schools import attach_current_year, has_current_year, sole_principals
+from rollbook.plans.roster.schools import attach_current_year, has_current_year, schools_in_session, sole_principals
 from rollbook.sources.tables import Roster, Schools
+from rollbook.sources.written_files import describe_written_files
 from rollbook.storage.csv_writer import SchoolFile
-from rollbook.storage.notices import Outcome, notice, write_notices
+from rollbook.storage.notices import Outcome, deliver, notice, write_notices
 from rollbook.storage.workspace import output_folder
 
 # The sorted files, each with the columns that order it as text.
@@ -33,6 +35,11 @@ SORT_ORDER = {
 }
 
 
+def spaced(columns: Sequence[str]) -> list[str]:
+    """Column names as the two guardian files head them."""
+    return [column.replace("_", " ") for column in columns]
+
+
 def _school_column() -> Column:
     return F.col("school_id").alias("School_id")
 
@@ -152,7 +159,7 @@ def write_feed(
         SchoolFile(name, rows, rows.columns[1:], "school_id", SORT_ORDER[name], spaced(rows.columns[1:]))
         for name, rows in guardian_tables.items()
     ]
-    ready = roster.schools.where(has_current_year()).join(sole_principals(roster), "school_id", "left_semi")
+    ready = schools_in_session(roster).join(sole_principals(roster), "school_id", "left_semi")
     notices = [
         notice(roster.schools.where(~has_current_year()), Outcome.REFUSED, "no_current_year"),
         principal_notices(roster),
@@ -178,7 +185,7 @@ def roster_feed_classic(
 ) -> DataFrame:
     """Write the classic feed into a folder per school, and describe the files as read back."""
     folder = output_folder(spark, output_dir, "feed-classic")
-    return describe_files(write_feed(Roster.read(spark, data_dir, schools), folder, site))
+    return describe_written_files(write_feed(Roster.read(spark, data_dir, schools), folder, site))
 
 
 def classic_schools(

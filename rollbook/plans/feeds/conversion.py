@@ -14,11 +14,12 @@ from rollbook.functions.codes import guardian_role
 from rollbook.functions.names import split_name_last_word, staff_address, student_address
 from rollbook.functions.text import file_name
 from rollbook.operators.columns import insert_column
-from rollbook.plans.feeds.delivery import deliver, describe_files, spaced
+from rollbook.plans.feeds.classic import SORT_ORDER, spaced
 from rollbook.sources.csv_exports import SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, CsvExports
 from rollbook.sources.tables import Schools
+from rollbook.sources.written_files import describe_written_files
 from rollbook.storage.csv_writer import SchoolFile
-from rollbook.storage.notices import Outcome, notice
+from rollbook.storage.notices import Outcome, deliver, notice
 from rollbook.storage.workspace import output_folder
 
 # The export's files, by how their names start, and the columns taken from each.
@@ -131,9 +132,9 @@ def write_feed(exports: CsvExports, output_dir: str, site: Site = DEFAULT_SITE)
 
 
 def _school_file(name: str, rows: DataFrame, spaced_headings: bool = False) -> SchoolFile:
-    """Rows that were converted one for one keep the order of their source."""
+    """Rows that were converted one for one keep the order of their source; the others get the feed's."""
     columns = [column for column in rows.columns if column not in (SCHOOL_KEY, *_ORIGIN)]
-    order_by = _ORIGIN if SOURCE_FILE in rows.columns else ()
+    order_by = _ORIGIN if SOURCE_FILE in rows.columns else SORT_ORDER[name]
     return SchoolFile(name, rows, columns, SCHOOL_KEY, order_by, spaced(columns) if spaced_headings else None)
 
 
@@ -142,7 +143,7 @@ def convert_export_folder(
 ) -> DataFrame:
     """Convert the export files in a folder, which holds one school's files or a numbered subfolder per school."""
     exports = CsvExports.from_paths(spark, [source_dir], school)
-    return describe_files(write_feed(exports, output_folder(spark, output_dir, "converted"), site))
+    return describe_written_files(write_feed(exports, output_folder(spark, output_dir, "converted"), site))
 
 
 def flat_export_conversion(
@@ -155,7 +156,7 @@ def flat_export_conversion(
 ) -> DataFrame:
     """Convert each school's stored export into a folder of seven files, and describe them as read back."""
     folder = output_folder(spark, output_dir, "converted")
-    return describe_files(write_feed(CsvExports.read(spark, data_dir, schools), folder, site))
+    return describe_written_files(write_feed(CsvExports.read(spark, data_dir, schools), folder, site))
 
 
 def convert_schools(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:

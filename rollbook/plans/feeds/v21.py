@@ -15,14 +15,14 @@ from rollbook.functions.phones import e164_phone, preferred_phone
 from rollbook.functions.text import null_text, strip_text
 from rollbook.operators.columns import conform_columns
 from rollbook.operators.keyed import union_with_precedence
-from rollbook.plans.feeds.delivery import deliver, describe_files
 from rollbook.plans.quality.vocabulary import unmapped_contact_values
 from rollbook.plans.roster import people
 from rollbook.plans.roster.families import pair_with_students
-from rollbook.plans.roster.schools import attach_current_year, current_years, has_current_year
+from rollbook.plans.roster.schools import attach_current_year, current_years, has_current_year, schools_in_session
 from rollbook.sources.tables import Roster, Schools
+from rollbook.sources.written_files import describe_written_files
 from rollbook.storage.csv_writer import SchoolFile
-from rollbook.storage.notices import Outcome, notice
+from rollbook.storage.notices import Outcome, deliver, notice
 from rollbook.storage.workspace import output_folder
 
 # Columns of the users and roles files, in the order that the sync service expects.
@@ -197,7 +197,7 @@ def write_feed(
     }
     files = [SchoolFile(name, rows, rows.columns[1:]) for name, rows in tables.items()]
     notices = [*feed_notices(roster, site), *more_notices]
-    return deliver(files, roster.schools.where(has_current_year()), notices, output_dir)
+    return deliver(files, schools_in_session(roster), notices, output_dir)
 
 
 def roster_feed_v21(
@@ -210,7 +210,7 @@ def roster_feed_v21(
 ) -> DataFrame:
     """Write the version 2.1 feed into a folder per school, and describe the files as read back."""
     folder = output_folder(spark, output_dir, "feed-v21")
-    return describe_files(write_feed(Roster.read(spark, data_dir, schools), folder, site))
+    return describe_written_files(write_feed(Roster.read(spark, data_dir, schools), folder, site))
 
 
 def v21_orgs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from rollbook.operators.holdout import holdout_rule, report_score
 from rollbook.operators.joins import lookup
 from rollbook.plans.roster.people import STUDENT
 from rollbook.sources.tables import Roster
-from rollbook.storage.workspace import materialize, output_folder
+from rollbook.storage.workspace import materialize, measured, output_folder
 
 GRADES = list(GRADE_CODES)
 
@@ -45,7 +45,7 @@ def suggest_grades(roster: Roster) -> DataFrame:
         *STUDENT, F.concat(F.lit("takes "), match_form("class_name")).alias("clue")
     )
     clues = materialize(students.unionByName(lookup(timetable.distinct(), students.drop("clue"), STUDENT)))
-    weighed = lookup(clues, _evidence(clues.where(is_example), shares), ["clue"], "left")
+    weighed = lookup(clues, measured(_evidence(clues.where(is_example), shares)), ["clue"], "left")
 
     scores = F.array(
         *(

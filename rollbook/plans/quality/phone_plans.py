@@ -36,7 +36,7 @@ KEYPAD_LETTERS, KEYPAD_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "22233344455566677
 
 
 def read_plans(spark: SparkSession, path: str | Path = SHIPPED_PLANS) -> DataFrame:
-    """A local plan file as a table. Calling codes have at most three digits, so it stays under 1,000 rows."""
+    """A local plan file as a table. Calling codes have at most three digits, which bounds its size."""
     with open(path, encoding="utf-8", newline="") as file:
         plans = {plan["calling_code"]: plan for plan in csv.DictReader(file)}
     if odd_codes := [code for code in plans if not (code.isascii() and code.isdigit() and len(code) <= 3)]:

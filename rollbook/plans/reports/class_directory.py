@@ -16,12 +16,11 @@ from rollbook.functions.names import last_comma_first, split_name_first_word, ve
 from rollbook.functions.postal import street_address, tidy_city_state_zip
 from rollbook.functions.text import or_empty, strip_text
 from rollbook.operators.joins import lookup
-from rollbook.plans.feeds.delivery import deliver
 from rollbook.plans.roster.families import EMAIL_SLOTS, NAME_SLOTS, families_by_code, with_ranked_contacts
 from rollbook.plans.roster.people import CLASS, STUDENT
 from rollbook.sources.tables import Roster, Schools
 from rollbook.storage.csv_writer import SchoolFile
-from rollbook.storage.notices import Outcome, notice
+from rollbook.storage.notices import Outcome, deliver, notice
 from rollbook.storage.workspace import materialize, output_folder
 
 ENTRY = ("school_id", "class_id", "entry_no", "student_id")

@@ -9,6 +9,7 @@ from rollbook.operators.graph import connected_components, follow_to_root
 from rollbook.operators.joins import lookup
 from rollbook.plans.roster.families import FAMILY
 from rollbook.sources.tables import Roster, read_table
+from rollbook.storage.workspace import measured
 
 
 def family_links(roster: Roster) -> DataFrame:
@@ -19,7 +20,8 @@ def family_links(roster: Roster) -> DataFrame:
     )
     person = ["school_id", "kind", "person_id"]
     spans = members.groupBy(*person).agg(F.min("family_id").alias("hub"), F.max("family_id").alias("farthest"))
-    return lookup(members, spans.where(F.col("hub") != F.col("farthest")), person).select(*FAMILY, "hub")
+    shared = measured(spans.where(F.col("hub") != F.col("farthest")))
+    return lookup(members, shared, person).select(*FAMILY, "hub")
 
 
 def households(roster: Roster) -> DataFrame:

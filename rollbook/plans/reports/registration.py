@@ -13,12 +13,12 @@ from rollbook.functions.postal import city_state_zip
 from rollbook.functions.text import or_empty, strip_text
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import last_row_per_key
-from rollbook.plans.feeds.delivery import deliver
 from rollbook.plans.roster.families import EMAIL_SLOTS, FAMILY, NAME_SLOTS, parent_slots
 from rollbook.plans.roster.people import CLASS, STUDENT
+from rollbook.plans.roster.schools import student_counts
 from rollbook.sources.tables import Roster, Schools
 from rollbook.storage.csv_writer import SchoolFile
-from rollbook.storage.notices import Outcome, notice
+from rollbook.storage.notices import Outcome, deliver, notice
 from rollbook.storage.workspace import materialize, output_folder
 
 ENROLLMENT = ("school_id", "student_id", "class_id")
@@ -158,8 +158,7 @@ def registration_report(
         "student_id",
         "class_id",
     )
-    with_students = roster.students.select("school_id").distinct()
-    deliver([SchoolFile("registrations", sheet, SHEET_COLUMNS)], with_students, [rejects], folder)
+    deliver([SchoolFile("registrations", sheet, SHEET_COLUMNS)], student_counts(roster), [rejects], folder)
     return sheet
 
 

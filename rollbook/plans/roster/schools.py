@@ -34,6 +34,16 @@ def attach_current_year(rows: DataFrame, roster: Roster) -> DataFrame:
     return lookup(rows, current_years(roster), ["school_id"])
 
 
+def student_counts(roster: Roster) -> DataFrame:
+    """The ``count`` of students in each school that has any."""
+    return roster.students.groupBy("school_id").count()
+
+
+def schools_in_session(roster: Roster) -> DataFrame:
+    """The schools that have a current year, with their ``count`` of students."""
+    return roster.schools.where(has_current_year()).join(student_counts(roster), "school_id", "left")
+
+
 def sole_principals(roster: Roster) -> DataFrame:
     """The names and email of the principal of each school that has exactly one."""
     principals = roster.employees.where(is_principal()).groupBy("school_id")

@@ -15,7 +15,7 @@ from rollbook.sources.replies import HTTP_OK, REPLY_ORDER, is_usable, records_of
 from rollbook.sources.service import PULL, REQUEST, ReplySource
 from rollbook.storage.filesystem import join
 from rollbook.storage.notices import Outcome, notice
-from rollbook.storage.workspace import store
+from rollbook.storage.workspace import measured, store
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Crawl:
 
     def usable_replies(self, pulls: DataFrame) -> DataFrame:
         """The usable replies of the given pulls, with the columns of ``pulls``."""
-        return lookup(self.replies.where("usable"), pulls, PULL)
+        return lookup(self.replies.where("usable"), measured(pulls), PULL)
 
     def answers(self, pulls: DataFrame) -> DataFrame:
         """The one reply that counts for each request of the given pulls."""

@@ -30,6 +30,7 @@ def _text(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+# The service's paths below its base URL, and the fields that are kept of each kind of record.
 _ALL = (
     Entity("school", "/School/{school}", _text("Name")),
     Entity("years", "/School/{school}/Years", _text("ID", "Current"), flags=("Current",)),

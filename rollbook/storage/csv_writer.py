@@ -19,7 +19,9 @@ from rollbook.functions.text import null_text, text_array
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import union_by_name
 from rollbook.storage.named_files import VOLUME_BYTES, write_named_files
-from rollbook.storage.workspace import materialize
+from rollbook.storage.workspace import materialize, measured
+
+COUNT_PER_SHARD = 1000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -72,18 +74,24 @@ def write_school_files(
 ) -> DataFrame:
     """Write ``<folder>/<school_id>/<name>.csv`` for each kind of file and each row of ``schools``.
 
-    A school without rows gets the header alone, and rows of other schools are left out. Sorted files share
-    one range shuffle and the others one rebalancing shuffle; both pack small schools into a task and cut
-    large ones across several. Returns ``school_id``, ``file_name`` and ``file_path`` of everything written.
+    A school without rows gets the header alone, and rows of other schools are left out. Returns ``school_id``,
+    ``file_name`` and ``file_path`` of everything written.
+
+    Small schools are packed into a task and large ones cut across several. For sorted files a range shuffle
+    sees to that. The others are salted by the school's rough size, given as a ``count`` in ``schools``, and
+    Spark splits whatever is still too large.
     """
+    shards = F.ceil(F.coalesce("count", F.lit(1)) / COUNT_PER_SHARD) if "count" in schools.columns else F.lit(1)
+    schools = measured(schools.select("school_id", shards.alias("shards")))
     file_key = ("school_id", "file_name")
     arranged = []
     if unsorted := [file for file in files if not file.order_by]:
-        arranged.append(_lines(unsorted, schools).hint("rebalance", *file_key).sortWithinPartitions(*file_key))
+        salted = _lines(unsorted, schools).withColumn("shard", F.pmod(F.xxhash64("line"), "shards"))
+        arranged.append(salted.hint("rebalance", *file_key, "shard").sortWithinPartitions(*file_key))
     if ordered := [file for file in files if file.order_by]:
         sort_keys = [f"key{number}" for number in range(max(len(file.order_by) for file in ordered))]
         # Written out first, since a range shuffle reads its input twice: once to sample it.
-        arranged.append(materialize(_lines(ordered, schools)).orderBy(*file_key, *sort_keys))
+        arranged.append(materialize(_lines(ordered, schools)).orderBy(*file_key, *sort_keys, "line"))
     lines = union_by_name(part.select(F.concat_ws("/", *file_key).alias("stem"), "line") for part in arranged)
     headers = {file.name: _header_line(file.headings or file.columns) for file in files}
     return write_named_files(lines, folder, headers, volume_bytes).select(
@@ -97,7 +105,7 @@ def _lines(files: Sequence[SchoolFile], schools: DataFrame) -> DataFrame:
     """The schools' lines, and one null line per file to make it exist."""
     placeholders = schools.select("school_id", F.explode(text_array(file.name for file in files)).alias("file_name"))
     lines = union_by_name(file.lines() for file in files)
-    return union_by_name([lookup(lines, schools.select("school_id"), ["school_id"], "left_semi"), placeholders])
+    return union_by_name([lookup(lines, schools, ["school_id"]), placeholders])
 
 
 def _header_line(headings: Sequence[str]) -> str:

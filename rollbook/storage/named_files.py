@@ -73,13 +73,8 @@ def _volumes(pieces: DataFrame, volume_bytes: int) -> DataFrame:
     )
 
 
-def read_listed_files(listing: DataFrame) -> DataFrame:
-    """Add ``file_text`` to rows that name a written volume in ``file_path``, without listing any folder."""
-    schema = listing.withColumn("file_text", F.lit(None).cast("string")).schema
-    return listing.mapInArrow(_read_volumes, schema)
-
-
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a location as Hadoop spells it."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
@@ -107,7 +102,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[tup
 def _write_pieces(
     staging: str, headers: dict[str, str], piece_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    system, parent = _open(staging)
+    system, parent = locate(staging)
     folder = posixpath.join(parent, uuid.uuid4().hex)
     system.create_dir(folder)
     task = TaskContext.get().partitionId()
@@ -125,7 +120,7 @@ def _write_pieces(
 def _publish_volumes(
     root: str, headers: dict[str, str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    system, folder = _open(root)
+    system, folder = locate(root)
     for batch in batches:
         paths = []
         for volume in batch.to_pylist():
@@ -174,16 +169,3 @@ def _empty_later_volumes(system: fs.FileSystem, stem: str, last_volume: int, hea
             return
         with system.open_output_stream(_volume_name(stem, volume)) as stream:
             stream.write(header)
-
-
-def _read_volumes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        start, size, texts = 0, 0, []
-        for end, uri in enumerate(batch["file_path"].to_pylist(), start=1):
-            system, path = _open(uri)
-            with system.open_input_stream(path) as stream:
-                texts.append(stream.read())
-            size += len(texts[-1])
-            if size >= VOLUME_BYTES // 8 or end == batch.num_rows:
-                yield batch[start:end].append_column("file_text", pa.array(texts, pa.string()))
-                start, size, texts = end, 0, []

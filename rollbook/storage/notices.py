@@ -7,7 +7,7 @@ subfolder of ``notices`` beside its output, so the notices of earlier runs remai
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import ColumnOrName, as_column, null_text
 from rollbook.operators.keyed import union_by_name
 from rollbook.session import run_together
-from rollbook.storage.csv_writer import write_csv
+from rollbook.storage.csv_writer import SchoolFile, write_csv, write_school_files
 from rollbook.storage.filesystem import finished_folders, join, mark_done, parent_of, unique_name
 
 log = logging.getLogger(__name__)
@@ -64,6 +64,18 @@ def write_result(rows: DataFrame, notices: Iterable[DataFrame], path: str) -> No
     run_together(rows.sparkSession, lambda: write_csv(rows, path), lambda: write_notices(notices, parent_of(path)))
 
 
+def deliver(
+    files: Sequence[SchoolFile], schools: DataFrame, notices: Iterable[DataFrame], output_dir: str
+) -> DataFrame:
+    """Write each school's files and the run's notices, and return the list of written files."""
+    written, _ = run_together(
+        schools.sparkSession,
+        lambda: write_school_files(files, schools, output_dir),
+        lambda: write_notices(notices, output_dir),
+    )
+    return written
+
+
 def read_notices(spark: SparkSession, output_dir: str) -> DataFrame:
     """The notices of the last run that wrote to ``output_dir``."""
     runs = finished_folders(spark, join(output_dir, NOTICES_FOLDER))

@@ -29,15 +29,16 @@ def exported_at() -> Column:
 def _records(files: DataFrame) -> DataFrame:
     cells = {heading.replace(" ", ""): bound_cell(number) for number, heading in enumerate(KEPT_COLUMNS)}
     problem = F.when(is_ragged(), "ragged_record").when(or_empty("OrderNumber") == "", "no_order_number")
-    return CsvExports.parse(files).bound_to(KEPT_COLUMNS).records().withColumns(cells).withColumn("problem", problem)
+    records = CsvExports.parse(files).bound_to(KEPT_COLUMNS).records().withColumns(cells)
+    return records.withColumn("problem", problem).drop("header", "places", "cells")
 
 
-def _orders(files: DataFrame) -> DataFrame:
-    return _records(files).where(F.isnull("problem"))
+def _orders(records: DataFrame) -> DataFrame:
+    return records.where(F.isnull("problem"))
 
 
-def _rejects(files: DataFrame) -> DataFrame:
-    return record_notice(_records(files).where(F.isnotnull("problem")), F.col("problem"))
+def _rejects(records: DataFrame) -> DataFrame:
+    return record_notice(records.where(F.isnotnull("problem")), F.col("problem"))
 
 
 def rejected_orders_table(spark: SparkSession, state_dir: str) -> KeyedTable:
@@ -56,7 +57,7 @@ def maintain_orders(files: DataFrame, state_dir: str, pace: Pace = CATCH_UP) ->
     )
     exports = files.withColumn("exported_at", exported_at()).where(F.isnotnull("exported_at"))
     targets = [Target(orders, _orders), Target(rejected_orders_table(spark, state_dir), _rejects)]
-    maintain(exports, targets, state_dir, pace)
+    maintain(_records(exports), targets, state_dir, pace)
     return orders.read().drop("record_no")
 
 

@@ -52,13 +52,11 @@ def stream_latest_replies(
         newest_wins(["school_id", "entity", "parent_id"], REPLY_ORDER),
     )
     targets = [
-        Target(cache, lambda batch: batch.where(is_usable()).fillna("", ["parent_id"])),
-        Target(
-            unusable_replies_table(spark, state_dir),
-            lambda batch: batch.where(~is_usable()).withColumn("reason", failure_reason()),
-        ),
+        Target(cache, lambda batch: batch.where(F.isnull("reason")).fillna("", ["parent_id"])),
+        Target(unusable_replies_table(spark, state_dir), lambda batch: batch.where(F.isnotnull("reason"))),
     ]
-    maintain(_reply_stream(spark, data_dir, pace), targets, state_dir, pace)
+    judged = _reply_stream(spark, data_dir, pace).withColumn("reason", F.when(~is_usable(), failure_reason()))
+    maintain(judged, targets, state_dir, pace)
     return cache.read()
 
 

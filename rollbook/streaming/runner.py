@@ -9,11 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rollbook.session import run_together
 from rollbook.storage.filesystem import join
 from rollbook.storage.keyed_table import KeyedTable
 
@@ -39,17 +37,20 @@ class Target:
     table: KeyedTable
     rows_of: Callable[[DataFrame], DataFrame]
 
-    def apply(self, batch: DataFrame, batch_no: int) -> bool:
-        return self.table.upsert(self.rows_of(batch), batch_no)
-
 
 def maintain(stream: DataFrame, targets: Sequence[Target], state_dir: str, pace: Pace = CATCH_UP) -> None:
     """Run a stream into its targets, resuming from the checkpoint in ``state_dir``."""
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        if not any(run_together(batch.sparkSession, *(partial(target.apply, batch, batch_no) for target in targets))):
-            # Spark's own state only moves on if the replayed batch is read.
-            batch.write.format("noop").mode("append").save()
+        if len(targets) > 1:
+            batch.persist()
+        try:
+            applied = [target.table.upsert(target.rows_of(batch), batch_no) for target in targets]
+            if not any(applied):
+                # Spark's own state only moves on if the replayed batch is read.
+                batch.write.format("noop").mode("append").save()
+        finally:
+            batch.unpersist()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", join(state_dir, "checkpoint"))
