@@ -13,6 +13,7 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame
 
 from rollbook.config import DEFAULT_SITE, Site
@@ -27,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
+    # PySpark logs a faulty query with its whole stack trace, on top of the error that it raises.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
 
     job = JOBS[arguments.pop("job")]
     destination = {name: arguments.pop(name) for name in ("save_csv", "save_parquet", "show")}

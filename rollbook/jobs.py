@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from rollbook.plans.api import bodies, changes as api_changes, details_upsert, ingest
+from rollbook.plans.api import bodies, changes, details_upsert, ingest
 from rollbook.plans.directory import account_list, reconcile, sync
 from rollbook.plans.exams import analysis, percentile_model, scores
 from rollbook.plans.exports import catalog, merging, querying, shop
@@ -17,11 +17,11 @@ JOBS_BY_TOPIC = {
     "REST service": (
         bodies.reply_fields_flat,
         bodies.reply_escape_repair,
-        api_changes.snapshot_diff,
-        api_changes.cached_snapshot_diff,
-        api_changes.roster_feed_delta,
-        api_changes.enrollment_changes,
-        api_changes.student_grade_history,
+        changes.snapshot_diff,
+        changes.cached_snapshot_diff,
+        changes.roster_feed_delta,
+        changes.enrollment_changes,
+        changes.student_grade_history,
         details_upsert.student_details_upsert,
         ingest.fetch_snapshot,
         ingest.fetch_roster_feed,

@@ -13,7 +13,7 @@ from rollbook.plans.roster.schools import student_counts
 from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports
 from rollbook.sources.tables import Roster, Schools
 from rollbook.storage.csv_writer import SchoolFile
-from rollbook.storage.notices import deliver
+from rollbook.storage.delivery import deliver
 from rollbook.storage.workspace import materialize, output_folder
 
 LIST_FILE = "student_accounts"

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.scores import whole_number
 from rollbook.functions.text import null_text
-from rollbook.operators.holdout import holdout_rule, report_score
+from rollbook.operators.holdout import holdout_rule
 from rollbook.operators.joins import lookup
 from rollbook.plans.exams.analysis import sat_exams
 from rollbook.session import ship_with_tasks
+from rollbook.storage.delivery import report_score
 from rollbook.storage.workspace import materialize, output_folder
 
 ship_with_tasks(__name__)

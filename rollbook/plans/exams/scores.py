@@ -15,7 +15,8 @@ from rollbook.session import spread
 from rollbook.sources.folders import NO_SCHOOL, find_files, listed_paths
 from rollbook.sources.html_tables import html_cells, html_table_rows
 from rollbook.sources.tables import Schools, read_table
-from rollbook.storage.notices import Outcome, notice, write_result
+from rollbook.storage.delivery import write_result
+from rollbook.storage.notices import Outcome, notice
 from rollbook.storage.workspace import materialize, output_path
 
 # The columns of the sheet, in order.

@@ -12,7 +12,7 @@ from rollbook.operators.ordering import rank_rows, sort_rows
 from rollbook.session import run_together
 from rollbook.sources.csv_exports import SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, CsvExports
 from rollbook.sources.folders import NO_SCHOOL
-from rollbook.storage.notices import write_result
+from rollbook.storage.delivery import write_result
 from rollbook.storage.workspace import materialize, output_path
 
 # The columns of the school shop's exports.

@@ -10,6 +10,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import top_rows_per_key, union_by_name
 from rollbook.plans.exports.catalog import TABLE, as_tables, nameless_file_notices
 from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports, bound_cell, collect_columns, column_labels
-from rollbook.storage.notices import write_result
+from rollbook.storage.delivery import write_result
 from rollbook.storage.workspace import materialize, materialize_in_order, measured
 
 DEDUPE_CHOICES = ("none", "first", "each")
@@ -113,7 +114,11 @@ def query_exports(exports: CsvExports, sql: str, output: str, options: TableOpti
     in_scope = {
         name: load_table(tables.where(F.col("table_name") == name), columns[name], options) for name in meant.values()
     }
-    result = materialize_in_order(run_sql(exports.files.sparkSession, sql, in_scope))
+    try:
+        query = run_sql(exports.files.sparkSession, sql, in_scope)
+    except AnalysisException as mistake:
+        raise ValueError(f"the query is not valid: {mistake.getMessage()}") from mistake
+    result = materialize_in_order(query)
     write_result(result, [tables.ragged_notices(), nameless_file_notices(exports)], output)
     return result
 

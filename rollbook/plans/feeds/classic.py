@@ -22,7 +22,8 @@ from rollbook.plans.roster.schools import attach_current_year, has_current_year,
 from rollbook.sources.tables import Roster, Schools
 from rollbook.sources.written_files import describe_written_files
 from rollbook.storage.csv_writer import SchoolFile
-from rollbook.storage.notices import Outcome, deliver, notice, write_notices
+from rollbook.storage.delivery import deliver
+from rollbook.storage.notices import Outcome, notice, write_notices
 from rollbook.storage.workspace import output_folder
 
 # The sorted files, each with the columns that order it as text.

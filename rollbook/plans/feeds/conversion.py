@@ -19,7 +19,8 @@ from rollbook.sources.csv_exports import SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD,
 from rollbook.sources.tables import Schools
 from rollbook.sources.written_files import describe_written_files
 from rollbook.storage.csv_writer import SchoolFile
-from rollbook.storage.notices import Outcome, deliver, notice
+from rollbook.storage.delivery import deliver
+from rollbook.storage.notices import Outcome, notice
 from rollbook.storage.workspace import output_folder
 
 # The export's files, by how their names start, and the columns taken from each.

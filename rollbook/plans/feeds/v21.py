@@ -22,7 +22,8 @@ from rollbook.plans.roster.schools import attach_current_year, current_years, ha
 from rollbook.sources.tables import Roster, Schools
 from rollbook.sources.written_files import describe_written_files
 from rollbook.storage.csv_writer import SchoolFile
-from rollbook.storage.notices import Outcome, deliver, notice
+from rollbook.storage.delivery import deliver
+from rollbook.storage.notices import Outcome, notice
 from rollbook.storage.workspace import output_folder
 
 # Columns of the users and roles files, in the order that the sync service expects.

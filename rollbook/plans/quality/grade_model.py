@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from rollbook.functions.codes import GRADE_CODES
 from rollbook.functions.dates import parse_date
 from rollbook.functions.text import match_form
-from rollbook.operators.holdout import holdout_rule, report_score
+from rollbook.operators.holdout import holdout_rule
 from rollbook.operators.joins import lookup
 from rollbook.plans.roster.people import STUDENT
 from rollbook.sources.tables import Roster
+from rollbook.storage.delivery import report_score
 from rollbook.storage.workspace import materialize, measured, output_folder
 
 GRADES = list(GRADE_CODES)

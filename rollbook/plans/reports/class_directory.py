@@ -20,7 +20,8 @@ from rollbook.plans.roster.families import EMAIL_SLOTS, NAME_SLOTS, families_by_
 from rollbook.plans.roster.people import CLASS, STUDENT
 from rollbook.sources.tables import Roster, Schools
 from rollbook.storage.csv_writer import SchoolFile
-from rollbook.storage.notices import Outcome, deliver, notice
+from rollbook.storage.delivery import deliver
+from rollbook.storage.notices import Outcome, notice
 from rollbook.storage.workspace import materialize, output_folder
 
 ENTRY = ("school_id", "class_id", "entry_no", "student_id")

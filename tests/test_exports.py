@@ -4,7 +4,6 @@ import csv
 import random
 
 import pytest
-from pyspark.errors import ParseException
 
 from rollbook.operators.merge import MergeSpec
 from rollbook.plans.exports.catalog import csv_table_catalog
@@ -159,7 +158,7 @@ def test_user_sql_leaves_the_session_catalog_alone(spark, tmp_path):
     files = write_files(tmp_path, SQL_INPUTS)
     spark.range(99).createTempView("orders")
     assert query_csv_files(spark, str(tmp_path / "a"), files=files, sql="SELECT * FROM Orders").count() == 5
-    with pytest.raises(ParseException):
+    with pytest.raises(ValueError, match="PARSE_SYNTAX_ERROR"):
         query_csv_files(spark, str(tmp_path / "b"), files=files, sql="DROP VIEW orders")
     assert spark.table("orders").count() == 99 and spark.catalog.dropTempView("orders")
 
