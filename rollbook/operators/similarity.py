@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.columns import with_column_once
 from rollbook.operators.joins import lookup, tiled_join
-from rollbook.session import ship_with_tasks
+from rollbook.session import ship_with_tasks, task_count
 from rollbook.storage.workspace import materialize, measured
 
 ship_with_tasks(__name__)
 
 _HASHES_PER_BAND = 5
 _MISS_RATE_AT_THRESHOLD = 0.005
+_BITMAP_WORDS = 4
 _HASH_SEED = 20250901
 
 
@@ -36,12 +37,17 @@ def trigram_similar_pairs(
     """
     members = _members(rows.where(F.length(text) >= 3), scope, id_column, text)
     bands = _bands_needed(threshold)
-    band_keys = F.arrow_udf(lambda batch: _band_keys(bands, batch), "array<bigint>")
-    texts = materialize(_distinct_texts(members, scope).withColumn("bands", band_keys("text")))
-
-    signed = texts.withColumn("band", F.explode("bands")).select("text_key", _signature(scope, "band"))
-    contested = _contested(signed, texts.drop("bands"), F.count("*") > 1)
-    candidates = _meetings(contested, contested, scope).where(F.col("text_a") < F.col("text_b")).distinct()
+    sketch = F.arrow_udf(lambda batch: _sketches(bands, batch), "struct<bands array<bigint>, bitmap array<bigint>>")
+    texts = materialize(_distinct_texts(members, scope).withColumn("sketch", sketch("text")))
+
+    signed = texts.withColumn("band", F.explode("sketch.bands")).select("text_key", _signature(scope, "band"))
+    outlined = texts.select(*scope, "text_key", "text", "sketch.bitmap", (F.length("text") - 2).alias("trigrams"))
+    contested = _contested(signed, outlined, F.count("*") > 1)
+    met = _meetings(contested, contested, scope, ["text", "bitmap", "trigrams"])
+    promising = met.where(_could_reach(threshold) & (F.col("text_a") < F.col("text_b")))
+    candidates = promising.select(*scope, "text_a", "text_b").distinct()
+    # Candidates are few bytes but much work, so Spark is told how widely to spread them.
+    candidates = candidates.repartition(task_count(rows.sparkSession), "text_a", "text_b")
 
     one, other = (F.array_distinct(_trigrams(side)) for side in ("text_a", "text_b"))
     common = F.size(F.array_intersect(one, other))
@@ -72,7 +78,7 @@ def edit_distance_pairs(
     ]
     signed = _segment_signatures(texts, scope, cuts, len(segments))
     contested = _contested(signed, texts, F.some("is_own") & (F.count("*") > 1))
-    candidates = _meetings(contested.where("is_own"), contested, scope)
+    candidates = _meetings(contested.where("is_own"), contested, scope, ["text"])
     close = (
         candidates.where((F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b")))
         .select(*scope, "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("edits"))
@@ -105,11 +111,25 @@ def _contested(signed: DataFrame, texts: DataFrame, is_shared: Column) -> DataFr
     return materialize(lookup(signed, measured(shared), ["signature"], "left_semi").join(texts, "text_key"))
 
 
-def _meetings(one: DataFrame, other: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The scope, ``text_a`` and ``text_b`` of texts that have a signature in common."""
+def _meetings(one: DataFrame, other: DataFrame, scope: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """The texts that have a signature in common, with their ``carried`` columns suffixed ``_a`` and ``_b``."""
     key = [*scope, "signature"]
-    left, right = one.select(*key, F.col("text").alias("text_a")), other.select(*key, F.col("text").alias("text_b"))
-    return tiled_join(left, right, key, F.col("text_a"), F.col("text_b")).select(*scope, "text_a", "text_b")
+    left, right = (
+        rows.select(*key, *(F.col(column).alias(f"{column}_{side}") for column in carried))
+        for rows, side in ((one, "a"), (other, "b"))
+    )
+    return tiled_join(left, right, key, F.col("text_a"), F.col("text_b"))
+
+
+def _could_reach(threshold: float) -> Column:
+    """A test of a few instructions that no pair at or above the threshold fails.
+
+    Each bit in which two bitmaps differ stands for a trigram that only one text has (Sandes et al., "Bitmap
+    Filter", 2020). Chance meetings thus end inside the join, without being shuffled or compared in full.
+    """
+    words = (F.col("bitmap_a")[word].bitwiseXOR(F.col("bitmap_b")[word]) for word in range(_BITMAP_WORDS))
+    unshared_at_most = (F.col("trigrams_a") + F.col("trigrams_b")) * ((1 - threshold) / (1 + threshold))
+    return sum(map(F.bit_count, words)) <= F.ceil(unshared_at_most)
 
 
 def _repeated_texts(texts: DataFrame, scope: Sequence[str], score: Column) -> DataFrame:
@@ -157,8 +177,8 @@ def _bands_needed(threshold: float) -> int:
     return int(np.ceil(np.log(_MISS_RATE_AT_THRESHOLD) / np.log1p(-(threshold**_HASHES_PER_BAND))))
 
 
-def _band_keys(bands: int, texts: pa.Array) -> pa.Array:
-    """For each text, one key per band, made from the least hashes of its trigrams."""
+def _sketches(bands: int, texts: pa.Array) -> pa.Array:
+    """For each text, one key per band, made from the least hashes of its trigrams, and a bitmap of them."""
     strings = texts.to_pylist()
     points = np.frombuffer("".join(strings).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     counts = np.array([len(string) - 2 for string in strings], dtype=np.int64)
@@ -171,8 +191,15 @@ def _band_keys(bands: int, texts: pa.Array) -> pa.Array:
     for band, row in enumerate(multipliers | np.uint64(1)):
         for multiplier in row:
             keys[band] = _scrambled(keys[band] ^ np.minimum.reduceat(trigrams * multiplier, starts))
-    offsets = np.arange(0, keys.size + 1, bands, dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+
+    bits, word_of = np.uint64(1) << trigrams % 64, trigrams // 64 % _BITMAP_WORDS
+    bitmaps = np.array([np.bitwise_or.reduceat(bits * (word_of == word), starts) for word in range(_BITMAP_WORDS)])
+    return pa.StructArray.from_arrays([_list_per_column(keys), _list_per_column(bitmaps)], ["bands", "bitmap"])
+
+
+def _list_per_column(words: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, words.size + 1, len(words), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, words.T.ravel().view(np.int64))
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:

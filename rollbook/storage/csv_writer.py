@@ -21,6 +21,7 @@ from rollbook.operators.keyed import union_by_name
 from rollbook.storage.named_files import VOLUME_BYTES, write_named_files
 from rollbook.storage.workspace import materialize, measured
 
+# A school's unsorted files are salted into one more shard for each this many students.
 COUNT_PER_SHARD = 1000
 
 
@@ -78,7 +79,7 @@ def write_school_files(
     ``file_name`` and ``file_path`` of everything written.
 
     Small schools are packed into a task and large ones cut across several. For sorted files a range shuffle
-    sees to that. The others are salted by the school's rough size, given as a ``count`` in ``schools``, and
+    sees to that. The others are salted by the ``count`` of students, if ``schools`` has that column, and
     Spark splits whatever is still too large.
     """
     shards = F.ceil(F.coalesce("count", F.lit(1)) / COUNT_PER_SHARD) if "count" in schools.columns else F.lit(1)
