@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import decoded_escapes, dropped_escapes, repair_escapes
 from rollbook.sources.replies import HTTP_OK, flat_records, unusable_notices
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import Schools, read_table
 from rollbook.storage.notices import write_notices
 from rollbook.storage.workspace import output_folder
 
@@ -29,13 +29,15 @@ def repaired_bodies(replies: DataFrame) -> DataFrame:
     )
 
 
-def reply_fields_flat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reply_fields_flat(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schools: Schools = None
+) -> DataFrame:
     """Every leaf of every record in the replies, under its dotted path. Malformed bodies are quarantined."""
-    answered = read_table(spark, data_dir, "api_replies").where(F.col("http_status") == HTTP_OK)
+    answered = read_table(spark, data_dir, "api_replies", schools).where(F.col("http_status") == HTTP_OK)
     write_notices([unusable_notices(answered)], output_folder(spark, output_dir, "fields"))
     return flat_fields(answered)
 
 
-def reply_escape_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_escape_repair(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Reply text without backslash escapes, for tools that only take Latin-1, and what that costs each reply."""
-    return repaired_bodies(read_table(spark, data_dir, "api_replies"))
+    return repaired_bodies(read_table(spark, data_dir, "api_replies", schools))

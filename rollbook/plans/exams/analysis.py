@@ -11,7 +11,7 @@ from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import union_by_name
 from rollbook.plans.exams.scores import RESULT, SCORE_READERS, accepted_scores
 from rollbook.plans.roster.families import FAMILY, best_emails
-from rollbook.sources.tables import Roster
+from rollbook.sources.tables import Roster, Schools
 
 QUANTILES = (10, 25, 50, 75, 90)
 CANDIDATE = ("school_id", "Level", "StudentLastName", "StudentFirstName")
@@ -21,10 +21,10 @@ def total_points() -> Column:
     return whole_number("Points_out_of_100", max_digits=3)
 
 
-def sat_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+def sat_exams(spark: SparkSession, data_dir: str, schools: Schools = None) -> DataFrame:
     """The rows of both kinds of report with ``report_kind`` and ``points``. Absentees, who have 0, are left out."""
     both = union_by_name(
-        accepted_scores(spark, data_dir, kind).withColumn("report_kind", F.lit(kind)) for kind in SCORE_READERS
+        accepted_scores(spark, data_dir, kind, schools).withColumn("report_kind", F.lit(kind)) for kind in SCORE_READERS
     )
     return both.withColumn("points", total_points()).where(F.col("points") > 0)
 
@@ -89,14 +89,14 @@ def level_quantiles(results: DataFrame) -> DataFrame:
     return sketched.select("Level", "results", by_quantile).select("Level", "pct", "results", "points")
 
 
-def exam_results_for_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+def exam_results_for_parents(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Final results matched by name to a student and a parent's email. Namesakes are never guessed at."""
-    return match_to_students(accepted_scores(spark, data_dir, "final"), Roster.read(spark, data_dir))
+    return match_to_students(accepted_scores(spark, data_dir, "final", schools), Roster.read(spark, data_dir, schools))
 
 
-def exam_raw_final_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def exam_raw_final_mismatches(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Candidates who are in only one of the preliminary and final reports, or whose total changed."""
-    return changed_totals(sat_exams(spark, data_dir))
+    return changed_totals(sat_exams(spark, data_dir, schools))
 
 
 def approx_exam_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,9 +110,10 @@ def saved_pages(spark: SparkSession, data_dir: str, kind: str | None = None, sch
     return spread(pages.select("file_path", "school_id", "html"))
 
 
-def accepted_scores(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The good rows of all stored reports of one kind, for further analysis."""
-    return SCORE_READERS[kind](saved_pages(spark, data_dir, kind)).where(F.isnull("problem")).drop("problem")
+def accepted_scores(spark: SparkSession, data_dir: str, kind: str, schools: Schools = None) -> DataFrame:
+    """The good rows of the stored reports of one kind, for further analysis."""
+    scores = SCORE_READERS[kind](saved_pages(spark, data_dir, kind, schools))
+    return scores.where(F.isnull("problem")).drop("problem")
 
 
 def write_score_sheet(scores: DataFrame, path: str) -> DataFrame:
@@ -162,6 +163,6 @@ def exam_scores_final(
     return _stored_score_sheet(spark, data_dir, "final", output, schools)
 
 
-def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_table_cells(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Every cell of every table on the saved pages, for finding one's way about a new report layout."""
-    return html_cells(saved_pages(spark, data_dir).drop("school_id"))
+    return html_cells(saved_pages(spark, data_dir, schools=schools).drop("school_id"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import file_name, text_array
 from rollbook.sources.csv_exports import CELL_TYPES, MISSING_CELLS, CsvExports, cell_type_rank, is_ragged
+from rollbook.sources.tables import Schools
 from rollbook.storage.notices import Outcome, notice, write_notices
 from rollbook.storage.workspace import output_folder
 
@@ -67,13 +68,15 @@ def describe_columns(exports: CsvExports) -> DataFrame:
     )
 
 
-def csv_table_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_table_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schools: Schools = None
+) -> DataFrame:
     """The tables that each school's CSV files form, with their layouts, columns and numbers of records."""
-    exports = CsvExports.read(spark, data_dir)
+    exports = CsvExports.read(spark, data_dir, schools)
     write_notices([nameless_file_notices(exports)], output_folder(spark, output_dir, "catalog"))
     return describe_tables(exports)
 
 
-def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_column_types(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """The type that a typed read would give each column of each CSV file, and how many cells are missing."""
-    return describe_columns(CsvExports.read(spark, data_dir).named(""))
+    return describe_columns(CsvExports.read(spark, data_dir, schools).named(""))

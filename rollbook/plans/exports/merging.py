@@ -12,6 +12,7 @@ from rollbook.operators.ordering import rank_rows, sort_rows
 from rollbook.session import run_together
 from rollbook.sources.csv_exports import SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, CsvExports
 from rollbook.sources.folders import NO_SCHOOL
+from rollbook.sources.tables import Schools
 from rollbook.storage.delivery import write_result
 from rollbook.storage.workspace import materialize, output_path
 
@@ -78,7 +79,9 @@ def _with_plain_names(merged: DataFrame) -> DataFrame:
     return merged.toDF(*("school_id" if name == SCHOOL_KEY else name.replace(" ", "_") for name in merged.columns))
 
 
-def csv_merge_left(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_merge_left(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schools: Schools = None
+) -> DataFrame:
     """Every shop order, with the grade and contacts of the students who bear the name it was placed for."""
     spec = MergeSpec(
         left_keys=["Student Last Name", "Student First Name"],
@@ -87,7 +90,7 @@ def csv_merge_left(spark: SparkSession, data_dir: str, output: str | None = None
         right_key_defaults=["Unknown"],
         default="-",
     )
-    exports = CsvExports.read(spark, data_dir)
+    exports = CsvExports.read(spark, data_dir, schools)
     orders = exports.named("Orders").table(["Order Number", *spec.left_keys, "Product Name", "Total Amount"])
     students = exports.named("students").table(["Student_id", *spec.right_keys, "Grade", "Contact_email"])
     merged = _with_plain_names(merge_exports(orders, students, spec))
@@ -95,10 +98,12 @@ def csv_merge_left(spark: SparkSession, data_dir: str, output: str | None = None
     return merged.drop(ROW_ID)
 
 
-def csv_merge_inner(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_merge_inner(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schools: Schools = None
+) -> DataFrame:
     """Shop orders paired with their payments, ranked and written in order of school and order number."""
     spec = MergeSpec(["Order Number"], ["Order Number"], "inner", sort_by=["school_id", "Order_Number"])
-    exports = CsvExports.read(spark, data_dir)
+    exports = CsvExports.read(spark, data_dir, schools)
     orders, payments = exports.named("Orders").table(ORDER_COLUMNS), exports.named("Payments").table(PAYMENT_COLUMNS)
     merged = _with_plain_names(merge_exports(orders, payments, spec))
     inputs = [exports.named("Orders", "Payments")]

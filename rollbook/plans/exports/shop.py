@@ -102,21 +102,31 @@ def csv_sql_user_query(
     return query_exports(CsvExports.read(spark, data_dir, schools), sql, output_path(spark, output, "result"), options)
 
 
-def csv_sql_filter_project(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_sql_filter_project(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schools: Schools = None
+) -> DataFrame:
     """The confirmed volunteer shifts. The sign-up form repeats its questions below the header, which is skipped."""
-    return csv_sql_user_query(spark, data_dir, output, sql=CONFIRMED_SHIFTS, dedupe="first", skip_records=1)
+    return csv_sql_user_query(
+        spark, data_dir, output, sql=CONFIRMED_SHIFTS, dedupe="first", skip_records=1, schools=schools
+    )
 
 
-def csv_sql_unpaid_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_sql_unpaid_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schools: Schools = None
+) -> DataFrame:
     """Shop orders whose payments fall short of their total."""
-    return csv_sql_user_query(spark, data_dir, output, sql=UNPAID_ORDERS)
+    return csv_sql_user_query(spark, data_dir, output, sql=UNPAID_ORDERS, schools=schools)
 
 
-def csv_sql_top_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_sql_top_products(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schools: Schools = None
+) -> DataFrame:
     """Each school's three products with the most revenue, among those ordered at least twice."""
-    return csv_sql_user_query(spark, data_dir, output, sql=TOP_PRODUCTS)
+    return csv_sql_user_query(spark, data_dir, output, sql=TOP_PRODUCTS, schools=schools)
 
 
-def csv_sql_missing_volunteers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_sql_missing_volunteers(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schools: Schools = None
+) -> DataFrame:
     """Parents who ordered from the shop but have no confirmed volunteer shift."""
-    return csv_sql_user_query(spark, data_dir, output, sql=BUYERS_WITHOUT_SHIFT)
+    return csv_sql_user_query(spark, data_dir, output, sql=BUYERS_WITHOUT_SHIFT, schools=schools)

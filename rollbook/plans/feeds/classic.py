@@ -190,39 +190,48 @@ def roster_feed_classic(
 
 
 def classic_schools(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    schools: Schools = None,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Each school with its principal. Schools with none or several are reported instead."""
-    roster = Roster.read(spark, data_dir)
+    roster = Roster.read(spark, data_dir, schools)
     write_notices([principal_notices(roster)], output_folder(spark, output_dir, "schools"))
     return school_records(roster, site)
 
 
-def classic_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def classic_students(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Graded students with user names, feed grades and US birth dates, numbered by id."""
-    return _numbered(students(Roster.read(spark, data_dir)), "students")
+    return _numbered(students(Roster.read(spark, data_dir, schools)), "students")
 
 
-def classic_sections(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def classic_sections(
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Each class with its teacher, its term and the term's dates in the current year."""
-    return sections(Roster.read(spark, data_dir), site)
+    return sections(Roster.read(spark, data_dir, schools), site)
 
 
-def classic_teachers(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def classic_teachers(
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Active teachers with their user names, numbered by id."""
-    return _numbered(teachers(Roster.read(spark, data_dir), site), "teachers")
+    return _numbered(teachers(Roster.read(spark, data_dir, schools), site), "teachers")
 
 
-def classic_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+def classic_enrollments(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each existing student's classes, numbered by class and student."""
-    return _numbered(enrollments(Roster.read(spark, data_dir)), "enrollments")
+    return _numbered(enrollments(Roster.read(spark, data_dir, schools)), "enrollments")
 
 
-def classic_guardian_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def classic_guardian_users(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """A row per primary contact and phone number, numbered by contact and number."""
-    return _numbered(guardian_users(Roster.read(spark, data_dir)), "user")
+    return _numbered(guardian_users(Roster.read(spark, data_dir, schools)), "user")
 
 
-def classic_guardian_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def classic_guardian_links(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each student with the emails and roles of their primary contacts, numbered by student and email."""
-    return _numbered(guardian_links(Roster.read(spark, data_dir)), "guardianrelationship")
+    return _numbered(guardian_links(Roster.read(spark, data_dir, schools)), "guardianrelationship")

@@ -160,36 +160,42 @@ def flat_export_conversion(
     return describe_written_files(write_feed(CsvExports.read(spark, data_dir, schools), folder, site))
 
 
-def convert_schools(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def convert_schools(
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The export's schools, with a school number and the standing address of the principal."""
-    return school_records(CsvExports.read(spark, data_dir), site).drop(*_ORIGIN)
+    return school_records(CsvExports.read(spark, data_dir, schools), site).drop(*_ORIGIN)
 
 
-def convert_teachers(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def convert_teachers(
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The export's teachers, each with an address in the staff domain as email and user name."""
-    return teachers(CsvExports.read(spark, data_dir), site).drop(*_ORIGIN)
+    return teachers(CsvExports.read(spark, data_dir, schools), site).drop(*_ORIGIN)
 
 
-def convert_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_enrollments(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """The export's enrollments, with their values untouched."""
-    return enrollments(CsvExports.read(spark, data_dir)).drop(*_ORIGIN)
+    return enrollments(CsvExports.read(spark, data_dir, schools)).drop(*_ORIGIN)
 
 
-def convert_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_sections(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """The export's sections in the feed's layout, all marked active."""
-    return sections(CsvExports.read(spark, data_dir)).drop(*_ORIGIN)
+    return sections(CsvExports.read(spark, data_dir, schools)).drop(*_ORIGIN)
 
 
-def convert_students(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def convert_students(
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The export lists a student once per contact; this lists them once, with an account address."""
-    return students(CsvExports.read(spark, data_dir), site)
+    return students(CsvExports.read(spark, data_dir, schools), site)
 
 
-def convert_guardian_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_guardian_users(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """The distinct contacts with an email in the export's students file, their names split in two."""
-    return guardian_users(CsvExports.read(spark, data_dir))
+    return guardian_users(CsvExports.read(spark, data_dir, schools))
 
 
-def convert_guardian_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_guardian_links(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """The distinct links from a student to a contact's email in the export, with the contact's role."""
-    return guardian_links(CsvExports.read(spark, data_dir))
+    return guardian_links(CsvExports.read(spark, data_dir, schools))

@@ -214,41 +214,41 @@ def roster_feed_v21(
     return describe_written_files(write_feed(Roster.read(spark, data_dir, schools), folder, site))
 
 
-def v21_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
+def v21_orgs(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each school as an organization."""
-    return orgs(Roster.read(spark, data_dir))
+    return orgs(Roster.read(spark, data_dir, schools))
 
 
-def v21_users(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def v21_users(spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE) -> DataFrame:
     """Reachable contacts, graded students and active teachers, one row per id."""
-    return users(Roster.read(spark, data_dir), site)
+    return users(Roster.read(spark, data_dir, schools), site)
 
 
-def v21_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def v21_roles(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Who is a student, teacher or substitute at each school. Contacts have no role."""
-    return roles(Roster.read(spark, data_dir))
+    return roles(Roster.read(spark, data_dir, schools))
 
 
-def v21_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def v21_classes(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each class under its section title, tied to its course and the current year."""
-    return classes(Roster.read(spark, data_dir))
+    return classes(Roster.read(spark, data_dir, schools))
 
 
-def v21_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+def v21_enrollments(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """The students and the teacher of each class. Someone who is both counts as its teacher."""
-    return enrollments(Roster.read(spark, data_dir))
+    return enrollments(Roster.read(spark, data_dir, schools))
 
 
-def v21_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def v21_sessions(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each school's current year with its first and last day."""
-    return sessions(Roster.read(spark, data_dir))
+    return sessions(Roster.read(spark, data_dir, schools))
 
 
-def v21_courses(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def v21_courses(spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE) -> DataFrame:
     """One course per class."""
-    return courses(Roster.read(spark, data_dir), site)
+    return courses(Roster.read(spark, data_dir, schools), site)
 
 
-def v21_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def v21_relationships(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each student with every reachable contact of their family, and the contact's role."""
-    return relationships(Roster.read(spark, data_dir))
+    return relationships(Roster.read(spark, data_dir, schools))

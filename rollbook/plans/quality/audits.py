@@ -10,7 +10,7 @@ from rollbook.functions.text import is_blank
 from rollbook.operators.columns import labels_where
 from rollbook.plans.roster.families import FAMILY, has_usable_email
 from rollbook.plans.roster.people import CLASS, is_primary_contact
-from rollbook.sources.tables import Roster
+from rollbook.sources.tables import Roster, Schools
 
 MAX_PRIMARY_CONTACTS = 2
 
@@ -45,11 +45,11 @@ def audit_classes(roster: Roster) -> DataFrame:
     )
 
 
-def family_contact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_contact_audit(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Families that cannot be reached by email, or that have no or too many primary contacts."""
-    return audit_families(Roster.read(spark, data_dir))
+    return audit_families(Roster.read(spark, data_dir, schools))
 
 
-def class_setup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_setup_audit(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Classes that lack a teacher's name, a teacher's id or a room, with the number of students affected."""
-    return audit_classes(Roster.read(spark, data_dir))
+    return audit_classes(Roster.read(spark, data_dir, schools))

@@ -11,7 +11,7 @@ from rollbook.functions.names import full_name, student_address
 from rollbook.functions.text import is_blank, match_form
 from rollbook.operators.similarity import edit_distance_pairs, trigram_similar_pairs
 from rollbook.plans.roster.people import graded_students
-from rollbook.sources.tables import Roster
+from rollbook.sources.tables import Roster, Schools
 
 
 def shared_addresses(roster: Roster, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -51,16 +51,20 @@ def families_entered_twice(roster: Roster, threshold: float = 0.7) -> DataFrame:
     )
 
 
-def address_collisions(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def address_collisions(
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Account addresses that several students of a school would get. One birth date hints at a double entry."""
-    return shared_addresses(Roster.read(spark, data_dir), site)
+    return shared_addresses(Roster.read(spark, data_dir, schools), site)
 
 
-def duplicate_students(spark: SparkSession, data_dir: str, *, max_edits: int = 2) -> DataFrame:
+def duplicate_students(spark: SparkSession, data_dir: str, *, max_edits: int = 2, schools: Schools = None) -> DataFrame:
     """All pairs of a school's students with the same birth date and names at most ``max_edits`` typos apart."""
-    return students_entered_twice(Roster.read(spark, data_dir), max_edits)
+    return students_entered_twice(Roster.read(spark, data_dir, schools), max_edits)
 
 
-def near_duplicate_families(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
+def near_duplicate_families(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.7, schools: Schools = None
+) -> DataFrame:
     """Pairs of a school's families whose name and street address are spelled almost alike."""
-    return families_entered_twice(Roster.read(spark, data_dir), threshold)
+    return families_entered_twice(Roster.read(spark, data_dir, schools), threshold)

@@ -13,7 +13,7 @@ from rollbook.operators.keyed import union_by_name
 from rollbook.plans.feeds import v21
 from rollbook.plans.roster.families import FAMILY, families_by_code
 from rollbook.plans.roster.people import CLASS, STUDENT
-from rollbook.sources.tables import Roster
+from rollbook.sources.tables import Roster, Schools
 
 
 def _leading_nowhere(rows: DataFrame, column: str, targets: DataFrame, target_id: str) -> DataFrame:
@@ -97,29 +97,34 @@ def list_mismatches(roster: Roster) -> DataFrame:
     return lookup(mismatches, known, CLASS, "left").fillna(False, ["class_known"])
 
 
-def failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_lookups(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Ids that point to a student, family, class or teacher that the school does not have."""
-    return broken_links(Roster.read(spark, data_dir))
+    return broken_links(Roster.read(spark, data_dir, schools))
 
 
-def feed_dangling_references(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def feed_dangling_references(
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Users and classes that the version 2.1 feed mentions but does not define, so that an upload would fail."""
-    return undefined_feed_ids(Roster.read(spark, data_dir), site)
+    return undefined_feed_ids(Roster.read(spark, data_dir, schools), site)
 
 
-def user_id_clashes(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def user_id_clashes(
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Ids that different kinds of people share, so that all but one of them vanish from the users file."""
-    return shared_user_ids(Roster.read(spark, data_dir), site)
+    return shared_user_ids(Roster.read(spark, data_dir, schools), site)
 
 
-def family_route_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_route_conflicts(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Students for whom feeds and sheets would find different families, or none."""
     routes = ("by_id", "by_list", "by_code")
     disagree = (F.least(*routes) != F.greatest(*routes)) | (F.col("listed_in") > 1)
     finding = F.when(disagree, "conflict").when(F.concat(*routes).isNull(), "incomplete")
-    return family_routes(Roster.read(spark, data_dir)).withColumn("finding", finding).where(F.isnotnull("finding"))
+    students = family_routes(Roster.read(spark, data_dir, schools))
+    return students.withColumn("finding", finding).where(F.isnotnull("finding"))
 
 
-def class_list_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_list_mismatches(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Students who are on a class's list but do not have it on their timetable, or the other way about."""
-    return list_mismatches(Roster.read(spark, data_dir))
+    return list_mismatches(Roster.read(spark, data_dir, schools))

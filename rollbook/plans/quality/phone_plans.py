@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.phones import PHONE_COLUMNS
 from rollbook.functions.text import empty_as_null, is_blank, or_empty, single_spaced
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import Schools, read_table
 
 SHIPPED_PLANS = Path(__file__).with_name("numbering_plans.csv")
 
@@ -97,9 +97,11 @@ def _keyed_in(text: Column) -> Column:
     return F.regexp_replace(F.when(F.regexp_count(text, F.lit("[A-Za-z]")) >= 3, spelled).otherwise(text), r"\D", "")
 
 
-def phone_numbering_plan_check(spark: SparkSession, data_dir: str, *, plans_file: str | None = None) -> DataFrame:
+def phone_numbering_plan_check(
+    spark: SparkSession, data_dir: str, *, plans_file: str | None = None, schools: Schools = None
+) -> DataFrame:
     """Judge every filled-in phone number of every contact, as dialled from the US, and format the good ones."""
-    contacts = read_table(spark, data_dir, "family_contacts")
+    contacts = read_table(spark, data_dir, "family_contacts", schools)
     phones = [F.col(column).alias(kind) for kind, column in PHONE_COLUMNS.items()]
     listed = ["school_id", "source_pos", "contact_id"]
     numbers = contacts.select(*listed, *phones).distinct().unpivot(listed, list(PHONE_COLUMNS), "phone_kind", "number")

@@ -10,7 +10,7 @@ from rollbook.functions.phones import e164_phone, preferred_phone
 from rollbook.functions.text import strip_text
 from rollbook.operators.columns import labels_where
 from rollbook.operators.keyed import union_by_name
-from rollbook.sources.tables import Roster
+from rollbook.sources.tables import Roster, Schools
 
 
 def unmapped_contact_values(roster: Roster) -> DataFrame:
@@ -39,6 +39,6 @@ def unmapped(roster: Roster) -> DataFrame:
     return union_by_name(sightings).groupBy("school_id", "kind", "value").agg(F.count("*").alias("occurrences"))
 
 
-def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_values(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """How often each school uses a grade, term, position, relation or phone number that no feed can translate."""
-    return unmapped(Roster.read(spark, data_dir))
+    return unmapped(Roster.read(spark, data_dir, schools))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.graph import connected_components, follow_to_root
 from rollbook.operators.joins import lookup
 from rollbook.plans.roster.families import FAMILY
-from rollbook.sources.tables import Roster, read_table
+from rollbook.sources.tables import Roster, Schools, read_table
 from rollbook.storage.workspace import measured
 
 
@@ -35,14 +35,15 @@ def households(roster: Roster) -> DataFrame:
     return sized.withColumn("household_families", F.coalesce("count", F.lit(0)) + 1).drop("count")
 
 
-def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_groups(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each family's household: all families tied to it by shared contacts or children, over any distance."""
-    return households(Roster.read(spark, data_dir))
+    return households(Roster.read(spark, data_dir, schools))
 
 
-def staff_reporting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_reporting_chains(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each employee's principal and distance from them, or that their chain of managers breaks or loops."""
-    chains = follow_to_root(read_table(spark, data_dir, "employees"), ["school_id"], "employee_id", "manager_id")
+    employees = read_table(spark, data_dir, "employees", schools)
+    chains = follow_to_root(employees, ["school_id"], "employee_id", "manager_id")
     return chains.select(
         "employee_id", "school_id", "status", F.col("root").alias("principal_id"), F.col("depth").cast("int")
     )

@@ -163,6 +163,6 @@ def registration_report(
     return sheet
 
 
-def class_head_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_head_counts(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """The registration sheet in numbers: students, families, allergies and missing consent or email."""
-    return head_counts(registrations(Roster.read(spark, data_dir)).where(F.isnull("lacks")))
+    return head_counts(registrations(Roster.read(spark, data_dir, schools)).where(F.isnull("lacks")))

@@ -10,7 +10,7 @@ from rollbook.functions.text import or_empty, recode, strip_text
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import last_row_per_key, pivot_slots
 from rollbook.plans.roster.people import is_primary_contact
-from rollbook.sources.tables import Roster, read_table
+from rollbook.sources.tables import Roster, Schools, read_table
 
 FAMILY = ("school_id", "family_id")
 
@@ -100,9 +100,9 @@ def pair_with_students(contacts: DataFrame, roster: Roster, *columns: Column | s
     return last_row_per_key(pairs, ["school_id", "student_id", "contact_id"], ["family_pos", "source_pos"])
 
 
-def family_parent_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_parent_slots(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each family's number of primary contacts, with the first two names and the first three emails."""
-    roster = Roster.read(spark, data_dir)
+    roster = Roster.read(spark, data_dir, schools)
     counts = _primary_contacts(roster).groupBy(*FAMILY).count()
     return (
         roster.families.join(counts, list(FAMILY), "left")
@@ -117,15 +117,15 @@ def family_parent_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def family_ranked_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_ranked_contacts(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each family's two parents, and the three addresses most likely to reach someone close to the child."""
-    roster = Roster.read(spark, data_dir)
+    roster = Roster.read(spark, data_dir, schools)
     return with_ranked_contacts(roster.families, roster).select("family_id", "school_id", *NAME_SLOTS, *EMAIL_SLOTS)
 
 
-def family_mailing_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_mailing_addresses(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each family's hand-typed address, tidied into the two lines of a mailing label."""
-    return read_table(spark, data_dir, "families").select(
+    return read_table(spark, data_dir, "families", schools).select(
         "family_id",
         "school_id",
         street_address("address", "address2").alias("StreetAddress"),

@@ -11,7 +11,7 @@ from rollbook.functions.forms import FORM_QUESTIONS, form_answer, shift_code
 from rollbook.functions.names import has_staff_address, staff_address, staff_username, student_address, username
 from rollbook.functions.phones import compact_phone, e164_phone, preferred_phone, preferred_phone_kind
 from rollbook.operators.joins import lookup
-from rollbook.sources.tables import Roster, read_table
+from rollbook.sources.tables import Roster, Schools, read_table
 from rollbook.storage.notices import Outcome, notice
 
 STUDENT = ("school_id", "student_id")
@@ -82,9 +82,11 @@ def nameless_adult_notices(roster: Roster, site: Site = DEFAULT_SITE) -> list[Da
     ]
 
 
-def student_addresses(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def student_addresses(
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Each student's user name and school address, made from the name on the student list."""
-    return read_table(spark, data_dir, "students").select(
+    return read_table(spark, data_dir, "students", schools).select(
         "student_id",
         "school_id",
         username("first_name", "last_name").alias("username"),
@@ -92,9 +94,11 @@ def student_addresses(spark: SparkSession, data_dir: str, *, site: Site = DEFAUL
     )
 
 
-def staff_addresses(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
+def staff_addresses(
+    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Each employee's address in the staff domain, their own or a generated one, and their feed role."""
-    return read_table(spark, data_dir, "employees").select(
+    return read_table(spark, data_dir, "employees", schools).select(
         "employee_id",
         "school_id",
         staff_username("first_name", "last_name", "email", site).alias("username"),
@@ -104,9 +108,9 @@ def staff_addresses(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_
     )
 
 
-def contact_phone_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_phone_cleanup(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """The preferred phone number of each listed contact, in compact and in international form."""
-    chosen = read_table(spark, data_dir, "family_contacts").select(
+    chosen = read_table(spark, data_dir, "family_contacts", schools).select(
         "school_id",
         "source_pos",
         "contact_id",
@@ -117,9 +121,9 @@ def contact_phone_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.distinct().withColumns(forms).drop("number")
 
 
-def student_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_form_fields(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """Each student's form answers as columns, and their code for the learning portal."""
-    return read_table(spark, data_dir, "students").select(
+    return read_table(spark, data_dir, "students", schools).select(
         "student_id",
         "school_id",
         *(form_answer(column).alias(column) for column in FORM_QUESTIONS),

@@ -9,7 +9,7 @@ from rollbook.functions.dates import parse_date
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import union_by_name
 from rollbook.plans.roster.people import is_principal
-from rollbook.sources.tables import Roster
+from rollbook.sources.tables import Roster, Schools
 
 
 def _years_flagged_current() -> Column:
@@ -78,6 +78,6 @@ def readiness(roster: Roster) -> DataFrame:
     return counted.withColumns({"v21_ready": has_year, "classic_ready": has_year & (F.col("principals") == 1)})
 
 
-def school_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_readiness(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """For every school that has any record, whether each feed can be written, with the counts that decide it."""
-    return readiness(Roster.read(spark, data_dir))
+    return readiness(Roster.read(spark, data_dir, schools))

@@ -56,13 +56,20 @@ def mark_done(spark: SparkSession, folder: str) -> None:
     system.create(marker).close()
 
 
+def is_done(spark: SparkSession, folder: str) -> bool:
+    return is_file(spark, join(folder, DONE_MARKER))
+
+
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """The folders in ``parent`` in name order; none if it does not exist."""
+    system, location = _locate(spark, parent)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(join(parent, entry.getPath().getName()) for entry in entries if entry.isDirectory())
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The subfolders that were marked done, in name order. Those left by a stopped job are passed over."""
-    system, location = _locate(spark, parent)
-    if not system.exists(location):
-        return []
-    folders = sorted(join(parent, entry.getPath().getName()) for entry in system.listStatus(location))
-    return [folder for folder in folders if is_file(spark, join(folder, DONE_MARKER))]
+    return [folder for folder in subfolders(spark, parent) if is_done(spark, folder)]
 
 
 class OwnFolder:

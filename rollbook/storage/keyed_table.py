@@ -5,29 +5,41 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.operators.keyed import last_row_per_key
-from rollbook.storage.filesystem import finished_folders, join, mark_done, unique_name
+from rollbook.storage.filesystem import is_done, join, mark_done, subfolders, unique_name
 
 Merge = Callable[[DataFrame], DataFrame]
 
-_WHOLE, _CHANGES = "whole", "changes"
-
 
 def newest_wins(keys: Sequence[str], order_by: Sequence[str]) -> Merge:
     return lambda rows: last_row_per_key(rows, keys, order_by)
 
 
+class _Part(NamedTuple):
+    """A folder that holds the merged rows of the upserts numbered ``first`` to ``last``."""
+
+    path: str
+    last: int
+    first: int
+
+    @classmethod
+    def at(cls, path: str) -> _Part:
+        return cls(path, *map(int, posixpath.basename(path).split("-")[:2]))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, changed by numbered upserts.
+    """A stored table with one row per key, changed by upserts that are numbered from 0.
 
     ``merge`` reduces rows to one per key, and must give the same answer when applied in stages. An upsert
-    writes only its own rows, into a new folder, and reading merges the folders. After ``fold_after`` folders
-    the next upsert writes the merged table whole, which keeps reads short.
+    writes only its own rows, into a new folder, and reading merges the folders. To keep those few, every
+    ``fold_every``-th upsert takes in the ones before it, every ``fold_every``-th of those the ones before
+    them, and so on. A row is thus rewritten only a logarithmic number of times.
 
     A folder counts once it is marked done. A stop half-way thus leaves the table as it was, and repeating
     an upsert that went through does nothing. The table expects one writer at a time.
@@ -37,51 +49,49 @@ class KeyedTable:
     path: str
     schema: str
     merge: Merge
-    fold_after: int = 16
+    fold_every: int = 16
 
     def version(self) -> int:
         """The number of the last upsert; -1 before the first."""
-        return _last_version(self._live_folders())
+        return max((part.last for part in self._live_parts()), default=-1)
 
     def read(self) -> DataFrame:
-        folders = self._live_folders()
-        return self.merge(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+        parts = self._live_parts()
+        return self.merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def upsert(self, rows: DataFrame, version: int, one_per_key: bool = False) -> bool:
         """Apply rows as upsert number ``version``, or return false if the table has got that far already.
 
         Columns that the rows lack are null. Rows known to be ``one_per_key`` are written without a shuffle.
         """
-        folders = self._live_folders()
-        if version <= _last_version(folders):
+        parts = self._live_parts()
+        if any(part.last >= version for part in parts):
             return False
+        span = 1
+        while (version + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        folded = [part for part in parts if part.first > version - span]
+
         rows = rows.to(StructType.fromDDL(self.schema))
-        if len(folders) >= self.fold_after:
-            kind, rows = _WHOLE, self.merge(self._scan(folders).unionByName(rows))
-        else:
-            kind, rows = _CHANGES, rows if one_per_key else self.merge(rows)
-        folder = join(self.path, f"{version:012d}-{kind}-{unique_name()}")
+        if folded or not one_per_key:
+            rows = self.merge(rows.unionByName(self._scan(folded)) if folded else rows)
+        first = min((part.first for part in folded), default=version)
+        folder = join(self.path, f"{version:012d}-{first:012d}-{unique_name()}")
         rows.write.parquet(folder)
         mark_done(self.spark, folder)
         return True
 
     def superseded_folders(self) -> list[str]:
-        """Folders that reads no longer touch, for a retention policy to archive or remove."""
-        folders = finished_folders(self.spark, self.path)
-        return folders[: _last_whole(folders)]
-
-    def _live_folders(self) -> list[str]:
-        folders = finished_folders(self.spark, self.path)
-        return folders[_last_whole(folders) :]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-
-def _last_version(folders: list[str]) -> int:
-    return int(posixpath.basename(folders[-1]).split("-")[0]) if folders else -1
-
-
-def _last_whole(folders: list[str]) -> int:
-    kinds = [posixpath.basename(folder).split("-")[1] for folder in folders]
-    return max((position for position, kind in enumerate(kinds) if kind == _WHOLE), default=0)
+        """Finished folders that reads no longer touch, for a retention policy to archive or remove."""
+        live = {part.path for part in self._live_parts()}
+        return [path for path in subfolders(self.spark, self.path) if path not in live and is_done(self.spark, path)]
+
+    def _live_parts(self) -> list[_Part]:
+        live: list[_Part] = []
+        for part in map(_Part.at, reversed(subfolders(self.spark, self.path))):
+            if (not live or part.last < live[-1].first) and is_done(self.spark, part.path):
+                live.append(part)
+        return live
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))

@@ -107,17 +107,18 @@ def test_a_retried_move_succeeds_only_if_the_file_arrived(tmp_path):
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(
-        spark, str(tmp_path / "table"), "id bigint, turn int", newest_wins(["id"], ["turn"]), fold_after=2
+        spark, str(tmp_path / "table"), "id bigint, turn int", newest_wins(["id"], ["turn"]), fold_every=2
     )
 
 
 def test_upserts_are_merged_folded_and_applied_once(spark, table):
     assert table.read().isEmpty() and table.version() == -1
-    for turn in range(4):
-        table.upsert(spark.range(turn, 4).withColumn("turn", F.lit(turn)), version=turn)
-    table.upsert(spark.range(9).withColumn("turn", F.lit(9)), version=3)
-    assert bag(table.read()) == bag([(number, number) for number in range(4)])
-    assert (table.version(), len(table.superseded_folders())) == (3, 2)
+    for turn in range(7):
+        assert table.upsert(spark.range(turn, 7).withColumn("turn", F.lit(turn)), version=turn)
+    assert not table.upsert(spark.range(9).withColumn("turn", F.lit(9)), version=6)
+    assert bag(table.read()) == bag([(number, number) for number in range(7)])
+    # Upserts 0 to 3, 4 to 5, and 6 now take one folder each.
+    assert (table.version(), len(table.superseded_folders())) == (6, 7 - 3)
 
 
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, table):
