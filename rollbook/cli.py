@@ -1,7 +1,7 @@
 """The command line: ``python -m rollbook <job> ...``.
 
 A job's arguments come from its function: positional parameters stay positional, and keyword-only ones
-become options.
+become options. A cache folder may stand in for a data folder.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.config import DEFAULT_SITE, Site
 from rollbook.jobs import JOBS, JOBS_BY_TOPIC
+from rollbook.plans.api.stored_layout import data_folder
 from rollbook.session import build_session
 from rollbook.storage.csv_writer import write_csv
 from rollbook.streaming.runner import Pace
@@ -35,8 +36,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     destination = {name: arguments.pop(name) for name in ("save_csv", "save_parquet", "show")}
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("files_per_batch"))
+    spark = build_session()
+    if "data_dir" in arguments:
+        arguments["data_dir"] = data_folder(spark, arguments["data_dir"], arguments.get("site", DEFAULT_SITE))
     try:
-        _hand_over(job(build_session(), **arguments), **destination)
+        _hand_over(job(spark, **arguments), **destination)
     except (ValueError, NotADirectoryError) as refusal:
         parser.exit(2, f"{job.__name__}: {refusal}\n")
 

@@ -68,27 +68,27 @@ def tiled_join(
     if grids.isEmpty():
         return null_safe_join(left, right, on, how)
 
-    def tiles(rows: DataFrame, row_id: Column, own: str, other: str) -> DataFrame:
-        return null_safe_join(rows, grids, on, "left").withColumns(
-            {
-                f"_{own}_tile": F.coalesce(F.pmod(F.xxhash64(row_id), F.col(f"_{own}_tiles")), F.lit(0)),
-                f"_{other}_tile": F.explode(F.sequence(F.lit(0), F.coalesce(f"_{other}_tiles", F.lit(1)) - 1)),
-            }
-        )
-
-    def placed(rows: DataFrame) -> DataFrame:
-        # A fixed number of partitions keeps Spark from merging tiles because their input is small.
-        return rows.withColumn("_tile", F.struct(*on, "_row_tile", "_column_tile")).repartition(tasks, "_tile")
-
-    spark = left.sparkSession
-    tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     grid_columns = ["_row_tile", "_column_tile", "_row_tiles", "_column_tiles"]
-    partners = placed(tiles(right, right_id, "column", "row")).drop(*on, *grid_columns)
-    joined = placed(tiles(left, left_id, "row", "column")).join(
-        partners.withColumn("_matched", F.lit(True)), "_tile", how
-    )
+    rows = _into_tiles(left, grids, on, left_id, salted="row", copied="column")
+    partners = _into_tiles(right, grids, on, right_id, salted="column", copied="row").drop(*on, *grid_columns)
+    joined = rows.join(partners.withColumn("_matched", F.lit(True)), "_tile", how)
     # A tiled key has partners somewhere, so an empty tile must not report its rows as unmatched.
-    return joined.where(F.col("_matched") | F.col("_row_tiles").isNull()).drop("_tile", "_matched", *grid_columns)
+    return joined.where(F.col("_matched") | F.isnull("_row_tiles")).drop("_tile", "_matched", *grid_columns)
+
+
+def _into_tiles(
+    rows: DataFrame, grids: DataFrame, on: Sequence[str], row_id: Column, salted: str, copied: str
+) -> DataFrame:
+    """Partition rows by ``_tile``. A key without a grid has a single one."""
+    own_line = F.coalesce(F.pmod(F.xxhash64(row_id), F.col(f"_{salted}_tiles")), F.lit(0))
+    every_line = F.explode(F.sequence(F.lit(0), F.coalesce(f"_{copied}_tiles", F.lit(1)) - 1))
+    placed = null_safe_join(rows, grids, on, "left").withColumns(
+        {f"_{salted}_tile": own_line, f"_{copied}_tile": every_line}
+    )
+    # A fixed number of partitions keeps Spark from merging tiles because their input is small.
+    spark = rows.sparkSession
+    tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return placed.withColumn("_tile", F.struct(*on, "_row_tile", "_column_tile")).repartition(tasks, "_tile")
 
 
 def _grids(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_tile: int) -> DataFrame:

@@ -74,15 +74,34 @@ def collapse_runs(rows: DataFrame, group: Sequence[str], order_by: Sequence[str]
     the first ``order_by`` column, which must not be null, at the start of this run and of the next.
     """
     slices = _sorted_slices(rows, [*group, *order_by]).withColumn("_at", F.col(order_by[0]))
+    pieces = _runs_within_slices(slices, group, value)
+    ends_slice = F.col("_run") == F.col("_last_run")
+    followed_at = F.when(ends_slice, F.col("_next_slice_at")).otherwise(F.col("_next_at"))
+    return (
+        null_safe_join(pieces, _across_cuts(pieces, group, value), [*group, "_slice"])
+        .groupBy(*group, (F.col("_first_run_no") + F.col("_run")).alias("run_no"), value)
+        .agg(
+            F.min("_at").alias("run_start"),
+            F.max_by(followed_at, "_slice").alias("next_start"),
+            F.sum("_rows").alias("run_length"),
+        )
+    )
+
+
+def _runs_within_slices(slices: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The runs as each slice sees them, numbered from 0 in ``_run``. One that crosses a cut is in pieces."""
     in_slice = Window.partitionBy(*group, "_slice").orderBy("_position")
-    changed = F.lag("_position").over(in_slice).isNotNull() & ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
-    pieces = (
+    changed = (F.row_number().over(in_slice) > 1) & ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
+    return (
         slices.withColumns({"_changed": changed, "_next_at": F.lead("_at").over(in_slice)})
         .withColumn("_run", F.count_if("_changed").over(in_slice))
         .groupBy(*group, "_slice", "_run", value)
         .agg(F.min("_at").alias("_at"), F.max("_next_at").alias("_next_at"), F.count("*").alias("_rows"))
     )
 
+
+def _across_cuts(pieces: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Per group and slice: the overall number of its first run, and where the next slice begins."""
     ends = pieces.groupBy(*group, "_slice").agg(
         F.min_by(value, "_run").alias("_opening"),
         F.max_by(value, "_run").alias("_closing"),
@@ -90,26 +109,12 @@ def collapse_runs(rows: DataFrame, group: Sequence[str], order_by: Sequence[str]
         F.min("_at").alias("_opens_at"),
     )
     by_slice = Window.partitionBy(*group).orderBy("_slice")
-    continues = F.lag("_slice").over(by_slice).isNotNull() & F.lag("_closing").over(by_slice).eqNullSafe(
-        F.col("_opening")
-    )
-    cuts = ends.withColumn("_opens_run", (~continues).cast("int")).select(
+    continues = (F.row_number().over(by_slice) > 1) & F.lag("_closing").over(by_slice).eqNullSafe(F.col("_opening"))
+    runs_before = _total_of_earlier_slices(F.col("_opens_run") + F.col("_last_run"), group)
+    return ends.withColumn("_opens_run", (~continues).cast("int")).select(
         *group,
         "_slice",
         "_last_run",
-        (_total_of_earlier_slices(F.col("_opens_run") + F.col("_last_run"), group) + F.col("_opens_run")).alias(
-            "_first_run_no"
-        ),
+        (runs_before + F.col("_opens_run")).alias("_first_run_no"),
         F.lead("_opens_at").over(by_slice).alias("_next_slice_at"),
     )
-
-    followed_at = F.when(F.col("_run") == F.col("_last_run"), F.col("_next_slice_at")).otherwise(F.col("_next_at"))
-    return (
-        null_safe_join(pieces, cuts, [*group, "_slice"])
-        .groupBy(*group, (F.col("_first_run_no") + F.col("_run")).alias("run_no"), value)
-        .agg(
-            F.min("_at").alias("run_start"),
-            F.max_by(followed_at, "_slice").alias("next_start"),
-            F.sum("_rows").alias("run_length"),
-        )
-    )

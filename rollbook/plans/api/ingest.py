@@ -4,44 +4,27 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_SITE, Site
 from rollbook.operators.joins import unreferenced_rows
-from rollbook.plans.api.stored_layout import snapshot_roster
+from rollbook.plans.api.stored_layout import roster_folder
 from rollbook.plans.feeds import v21
 from rollbook.plans.reports.registration import registration_report
-from rollbook.session import run_together
 from rollbook.sources.crawl import crawl
 from rollbook.sources.service import HttpTransport, LiveService, RecordedReplies, ReplySource
-from rollbook.sources.snapshot import Snapshot, cached_snapshot
-from rollbook.sources.tables import ROSTER_TABLES, Roster, Schools, of_schools
+from rollbook.sources.snapshot import cached_snapshot
+from rollbook.sources.tables import Roster, Schools, of_schools
 from rollbook.sources.written_files import read_written_rows
-from rollbook.storage.filesystem import finished_folders, join, mark_done, unique_name
+from rollbook.storage.filesystem import join, unique_name
 from rollbook.storage.notices import Outcome, notice, write_notices
 from rollbook.storage.workspace import output_folder
 
 TOKEN_VARIABLE = "ROLLBOOK_API_TOKEN"
 
 
-def roster_folder(snapshot: Snapshot, site: Site = DEFAULT_SITE) -> str:
-    """A data folder with the snapshot's roster tables, written on first use and kept inside the snapshot."""
-    spark, parent = snapshot.spark, join(snapshot.folder, "roster")
-    if written := finished_folders(spark, parent):
-        return written[-1]
-    folder, roster = join(parent, unique_name()), snapshot_roster(snapshot, site=site)
-
-    def write(name: str) -> None:
-        roster.load(name).write.parquet(join(folder, f"{name}.parquet"))
-
-    run_together(spark, *(partial(write, name) for name in ROSTER_TABLES))
-    mark_done(spark, folder)
-    return folder
-
-
 def feed_from_source(
     spark: SparkSession,
     source: ReplySource,

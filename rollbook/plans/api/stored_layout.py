@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,8 +12,10 @@ from rollbook.config import DEFAULT_SITE, Site
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import first_row_per_key, last_row_per_key
 from rollbook.plans.roster.people import can_have_staff_address, is_active_teacher, is_graded_student
-from rollbook.sources.snapshot import EntityTables
-from rollbook.sources.tables import TABLE_SCHEMAS, Roster
+from rollbook.session import run_together
+from rollbook.sources.snapshot import EntityTables, Snapshot, stored_snapshots
+from rollbook.sources.tables import ROSTER_TABLES, TABLE_SCHEMAS, Roster
+from rollbook.storage.filesystem import finished_folders, join, mark_done, unique_name
 
 # The roster's name for each field of the service's records.
 COLUMN_NAMES = {
@@ -79,6 +83,27 @@ def snapshot_roster(snapshot: EntityTables, site: Site = DEFAULT_SITE) -> Roster
     return Roster(lambda name: getattr(layout, name)().select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names))
 
 
+def roster_folder(snapshot: Snapshot, site: Site = DEFAULT_SITE) -> str:
+    """A data folder with the snapshot's roster tables, written on first use and kept inside the snapshot."""
+    spark, parent = snapshot.spark, join(snapshot.folder, "roster")
+    if written := finished_folders(spark, parent):
+        return written[-1]
+    folder, roster = join(parent, unique_name()), snapshot_roster(snapshot, site=site)
+
+    def write(name: str) -> None:
+        roster.load(name).write.parquet(join(folder, f"{name}.parquet"))
+
+    run_together(spark, *(partial(write, name) for name in ROSTER_TABLES))
+    mark_done(spark, folder)
+    return folder
+
+
+def data_folder(spark: SparkSession, path: str, site: Site = DEFAULT_SITE) -> str:
+    """The path itself, or, if it is a cache, the data folder of its newest snapshot."""
+    snapshots = stored_snapshots(spark, path)
+    return roster_folder(snapshots[-1], site) if snapshots else path
+
+
 class _RosterLayout:
     """One method per roster table. Records without an id are left out, and of repeated ones the last counts.
 

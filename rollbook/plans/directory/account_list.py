@@ -11,9 +11,10 @@ from rollbook.functions.text import text_array
 from rollbook.plans.roster.people import graded_students, student_notices
 from rollbook.plans.roster.schools import student_counts
 from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports
-from rollbook.sources.tables import Roster, Schools
+from rollbook.sources.tables import Roster, Schools, of_schools
 from rollbook.storage.csv_writer import SchoolFile
 from rollbook.storage.delivery import deliver
+from rollbook.storage.filesystem import is_file
 from rollbook.storage.workspace import materialize, output_folder
 
 LIST_FILE = "student_accounts"
@@ -32,12 +33,22 @@ def write_account_list(accounts: DataFrame, roster: Roster, output_dir: str) ->
     return deliver([file], student_counts(roster), [student_notices(roster)], output_dir)
 
 
-def read_account_list(exports: CsvExports) -> DataFrame:
-    """An account list from CSV. A file without one of the four columns is refused, not read as nobody."""
+def read_account_list(spark: SparkSession, path: str, schools: Schools = None) -> DataFrame:
+    """Account lists from a folder as ``write_account_list`` leaves it, or one school's list from a single file.
+
+    A file without one of the four columns is refused, not read as listing nobody.
+    """
+    if not is_file(spark, path):
+        exports = CsvExports.from_paths(spark, [path]).named(LIST_FILE)
+    elif schools and len(schools) == 1:
+        exports = CsvExports.from_paths(spark, [path], schools[0])
+    else:
+        raise ValueError(f"name the one school that {path} belongs to")
     lacking = F.size(F.array_except(text_array(LIST_COLUMNS), "header")) > 0
     if unfit := exports.files.where(lacking).select("file_path").first():
         raise ValueError(f"{unfit.file_path} needs the columns {', '.join(LIST_COLUMNS)}")
-    return exports.table(LIST_COLUMNS, missing=[""]).select(F.col(SCHOOL_KEY).alias("school_id"), *LIST_COLUMNS)
+    accounts = exports.table(LIST_COLUMNS, missing=[""]).select(F.col(SCHOOL_KEY).alias("school_id"), *LIST_COLUMNS)
+    return of_schools(accounts, schools)
 
 
 def student_account_list(

@@ -15,9 +15,8 @@ from rollbook.config import DEFAULT_SITE, Site
 from rollbook.functions.names import full_name, in_student_domain, mail_nickname
 from rollbook.functions.text import null_text
 from rollbook.operators.joins import lookup, lookup_required, unreferenced_rows
-from rollbook.plans.directory.account_list import LIST_FILE, account_list, read_account_list
-from rollbook.sources.csv_exports import CsvExports
-from rollbook.sources.tables import Roster, Schools, of_schools, read_table
+from rollbook.plans.directory.account_list import account_list, read_account_list
+from rollbook.sources.tables import Roster, Schools, read_table
 from rollbook.storage.notices import Outcome, notice, write_notices
 from rollbook.storage.workspace import materialize, measured, output_folder
 
@@ -47,10 +46,9 @@ class Reconciliation:
     def read(
         cls, spark: SparkSession, data_dir: str, roster_csv: str | None, schools: Schools, site: Site
     ) -> Reconciliation:
-        """Take the account list from ``roster_csv``, a folder as the account list job writes it, or make it."""
+        """Read the account list from ``roster_csv`` if there is one, and otherwise make it from the students."""
         if roster_csv:
-            lists = CsvExports.from_paths(spark, [roster_csv]).named(LIST_FILE)
-            accounts = of_schools(read_account_list(lists), schools)
+            accounts = read_account_list(spark, roster_csv, schools)
         else:
             accounts = account_list(Roster.read(spark, data_dir, schools), site)
         return cls(materialize(accounts), read_table(spark, data_dir, "directory_users", schools), site)

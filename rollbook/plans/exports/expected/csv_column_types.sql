@@ -3,7 +3,7 @@ WITH lines AS (
            generate_subscripts(header, 1)::INT AS column_no
     FROM ${csv_lines|''}
     WHERE len(cells) = len(header)
-), judged AS (
+), filled AS (
     SELECT *, if(is_data AND cell NOT IN ('', 'NA', 'N/A', 'NULL'), cell, NULL) AS value FROM lines
 )
 SELECT file_path, column_no, column_name,
@@ -14,5 +14,5 @@ SELECT file_path, column_no, column_name,
            ELSE 'string'
        END AS inferred_type,
        count(*) FILTER (is_data) AS cells, count(*) FILTER (is_data AND value IS NULL) AS null_cells
-FROM judged
+FROM filled
 GROUP BY file_path, column_no, column_name

@@ -45,7 +45,7 @@ def read_plans(spark: SparkSession, path: str | Path = SHIPPED_PLANS) -> DataFra
 
 
 def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", exit_code: str = "011") -> DataFrame:
-    """Read the text in ``number`` as dialled from the home country, and judge it by its country's plan.
+    """Read the text in ``number`` as dialled from the home country, and check it against its country's plan.
 
     Adds ``calling_code``, ``region``, ``extension``, ``verdict`` and, for numbers that pass, ``e164_phone``.
     The verdict is ``valid``, ``plausible`` where there is no plan, or the reason for failing.
@@ -100,7 +100,7 @@ def _keyed_in(text: Column) -> Column:
 def phone_numbering_plan_check(
     spark: SparkSession, data_dir: str, *, plans_file: str | None = None, schools: Schools = None
 ) -> DataFrame:
-    """Judge every filled-in phone number of every contact, as dialled from the US, and format the good ones."""
+    """Check every filled-in phone number of every contact, as dialled from the US, and format the good ones."""
     contacts = read_table(spark, data_dir, "family_contacts", schools)
     phones = [F.col(column).alias(kind) for kind, column in PHONE_COLUMNS.items()]
     listed = ["school_id", "source_pos", "contact_id"]

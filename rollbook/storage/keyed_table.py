@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import posixpath
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -27,10 +27,6 @@ class _Part(NamedTuple):
     last: int
     first: int
 
-    @classmethod
-    def at(cls, path: str) -> _Part:
-        return cls(path, *map(int, posixpath.basename(path).split("-")[:2]))
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -83,12 +79,16 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Finished folders that reads no longer touch, for a retention policy to archive or remove."""
-        live = {part.path for part in self._live_parts()}
-        return [path for path in subfolders(self.spark, self.path) if path not in live and is_done(self.spark, path)]
+        live = self._live_parts()
+        return [part.path for part in self._parts() if part not in live and is_done(self.spark, part.path)]
+
+    def _parts(self) -> list[_Part]:
+        named = (re.fullmatch(r".*/(\d{12})-(\d{12})-[^/]+", path) for path in subfolders(self.spark, self.path))
+        return [_Part(name[0], int(name[1]), int(name[2])) for name in named if name]
 
     def _live_parts(self) -> list[_Part]:
         live: list[_Part] = []
-        for part in map(_Part.at, reversed(subfolders(self.spark, self.path))):
+        for part in reversed(self._parts()):
             if (not live or part.last < live[-1].first) and is_done(self.spark, part.path):
                 live.append(part)
         return live

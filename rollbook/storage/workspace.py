@@ -60,7 +60,7 @@ def measured(summary: DataFrame) -> DataFrame:
     """Let Spark know the true size of a summary before it plans a join with it.
 
     Spark takes an aggregate to be about as large as its input, and so would shuffle the other side of the
-    join only to find that a broadcast would have done. A stored summary is judged by its files instead.
+    join only to find that a broadcast would have done. A stored summary is sized by its files instead.
     """
     estimate = summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = summary.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

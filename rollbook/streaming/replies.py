@@ -55,8 +55,8 @@ def stream_latest_replies(
         Target(cache, lambda batch: batch.where(F.isnull("reason")).fillna("", ["parent_id"])),
         Target(unusable_replies_table(spark, state_dir), lambda batch: batch.where(F.isnotnull("reason"))),
     ]
-    judged = _reply_stream(spark, data_dir, pace).withColumn("reason", F.when(~is_usable(), failure_reason()))
-    maintain(judged, targets, state_dir, pace)
+    checked = _reply_stream(spark, data_dir, pace).withColumn("reason", F.when(~is_usable(), failure_reason()))
+    maintain(checked, targets, state_dir, pace)
     return cache.read()
 
 

@@ -55,6 +55,15 @@ def test_a_hand_edited_list_may_hold_foreign_addresses(spark, messy_dir, tmp_pat
     }
 
 
+def test_a_single_file_needs_its_school_named(spark, messy_dir, tmp_path):
+    path = tmp_path / "pupils.csv"
+    path.write_text("EmailAddress,SourceId,LastName,FirstName\nNew.Kid@student.school.example,,Kid,New\n")
+    plan = reconcile.account_creation_plan(spark, messy_dir, roster_csv=str(path), schools=[2])
+    assert rows_of(plan.select("school_id", "mail_nickname", "display_name")) == [(2, "new.kid", "New Kid")]
+    with pytest.raises(ValueError, match="name the one school"):
+        reconcile.account_creation_plan(spark, messy_dir, roster_csv=str(path))
+
+
 def test_a_list_without_its_columns_is_refused(spark, messy_dir, tmp_path):
     with pytest.raises(ValueError, match="needs the columns"):
         reconcile.account_status_plan(spark, messy_dir, roster_csv=write_list(tmp_path, "Email,Name\na,b\n"))

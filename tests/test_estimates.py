@@ -90,7 +90,7 @@ NUMBERS = {
 }
 
 
-def test_numbers_are_judged_by_their_countrys_plan(spark):
+def test_numbers_are_checked_against_their_countrys_plan(spark):
     checked = phone_plans.check_numbers(
         frame(spark, "number string", [(number,) for number in NUMBERS]), phone_plans.read_plans(spark)
     )

@@ -12,7 +12,7 @@ from rollbook import Roster
 from rollbook.plans.api import ingest
 from rollbook.plans.api.changes import cached_snapshot_diff
 from rollbook.plans.api.details_upsert import student_details_upsert
-from rollbook.plans.api.stored_layout import COLUMN_NAMES
+from rollbook.plans.api.stored_layout import COLUMN_NAMES, data_folder
 from rollbook.sources.crawl import crawl
 from rollbook.sources.entities import CHILD_ENTITIES, ENTITIES, ROOT_ENTITIES
 from rollbook.sources.service import HttpTransport, LiveService
@@ -90,8 +90,8 @@ def test_the_cache_is_reused_extended_and_reloaded_school_by_school(spark, tmp_p
 
 
 def test_a_snapshot_becomes_a_roster(spark, tmp_path):
-    snapshot = cached_snapshot(spark, service(spark, [1], tmp_path / "log"), str(tmp_path / "cache"))
-    roster = Roster.read(spark, ingest.roster_folder(snapshot))
+    cached_snapshot(spark, service(spark, [1], tmp_path / "log"), str(tmp_path / "cache"))
+    roster = Roster.read(spark, data_folder(spark, str(tmp_path / "cache")))
     (school,), (family,), (student,) = roster.schools.collect(), roster.families.collect(), roster.students.collect()
     assert school.school_years == [
         ("y0", "0", None, None, None, None),

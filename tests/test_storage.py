@@ -123,7 +123,8 @@ def test_upserts_are_merged_folded_and_applied_once(spark, table):
 
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, table):
     table.upsert(spark.range(1), version=0)
-    spark.range(5).write.parquet(f"{table.path}/000000000001-changes-stopped")
+    for leftover in ("000000000001-000000000001-stopped", "somebody-elses"):
+        spark.range(5).write.parquet(f"{table.path}/{leftover}")
     assert bag(table.read()) == bag([(0, None)])
     table.upsert(spark.range(1).withColumn("turn", F.lit(1)), version=1)
     assert bag(table.read()) == bag([(0, 1)])
