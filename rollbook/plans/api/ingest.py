@@ -47,7 +47,7 @@ def live_service(spark: SparkSession, base_url: str, schools: Sequence[int], con
     """The access token comes from the environment, which keeps it out of shell histories and job listings."""
     if not os.environ.get(TOKEN_VARIABLE):
         raise ValueError(f"put the service's access token into the environment variable {TOKEN_VARIABLE}")
-    return LiveService(spark, schools, HttpTransport(base_url, os.environ[TOKEN_VARIABLE]), connections)
+    return LiveService(spark, schools, HttpTransport(base_url, os.environ[TOKEN_VARIABLE].strip()), connections)
 
 
 def fetch_snapshot(

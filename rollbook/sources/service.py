@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import http.client
+import re
 import time
 import urllib.error
 import urllib.request
@@ -75,9 +76,16 @@ class HttpTransport:
     token: str = field(repr=False)
     timeout_seconds: float = 60.0
 
+    def __post_init__(self) -> None:
+        if not self.base_url.startswith("https://"):
+            raise ValueError("the access token is only sent to an https:// address")
+        # Checked here because the HTTP library would quote a malformed token in its error.
+        if not re.fullmatch(r"[!-~]+", self.token):
+            raise ValueError("the access token is empty or holds characters that no token has")
+
     def __call__(self, path: str) -> tuple[int | None, str | None]:
         request = urllib.request.Request(self.base_url.rstrip("/") + path, headers={"Accept": "application/json"})
-        request.add_unredirected_header("Authorization", f"Bearer {self.token.strip()}")
+        request.add_unredirected_header("Authorization", f"Bearer {self.token}")
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                 return response.status, response.read().decode("utf-8", errors="replace")

@@ -18,7 +18,7 @@ from rollbook.sources.entities import CHILD_ENTITIES, ENTITIES, ROOT_ENTITIES
 from rollbook.sources.service import HttpTransport, LiveService
 from rollbook.sources.snapshot import cached_snapshot, stored_snapshots
 from tests.messy_district import START
-from tests.support import bag, expected, notices_in, rows_of, table_rows, write_tables
+from tests.support import bag, expected, notices_in, read_csv_file, rows_of, table_rows, write_tables
 
 # The access token and the school below are made up for the tests.
 TOKEN = "made-up-token"
@@ -187,6 +187,22 @@ def test_the_token_goes_into_the_header_only(monkeypatch):
     assert TOKEN not in repr(transport)
 
 
+@pytest.mark.parametrize(("scheme", "token"), [("http", TOKEN), ("https", f"{TOKEN}\nmore")])
+def test_a_token_that_could_leak_is_refused_unquoted(scheme, token):
+    with pytest.raises(ValueError) as refusal:
+        HttpTransport(f"{scheme}://service.example", token)
+    assert TOKEN not in str(refusal.value)
+
+
+def test_from_the_live_service_to_the_feed(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ingest, "live_service", lambda *_: service(spark, [1, 2], tmp_path / "log"))
+    folders = str(tmp_path / "cache"), str(tmp_path / "out")
+    ingest.fetch_roster_feed(spark, "https://service.example", *folders, schools=[1, 2])
+    enrollments = read_csv_file(tmp_path / "out" / "1" / "enrollments.csv")[1:]
+    assert sorted(enrollments) == [["51", "21", "student"], ["51", "41", "teacher"]]
+    assert (2, "no_current_year", "2") in notices_in(spark, tmp_path / "out")
+
+
 def test_the_live_service_needs_a_token(spark, monkeypatch, tmp_path):
     monkeypatch.delenv(ingest.TOKEN_VARIABLE, raising=False)
     with pytest.raises(ValueError, match=ingest.TOKEN_VARIABLE):
