@@ -12,7 +12,8 @@ from rollbook.functions.text import quoted_name
 from rollbook.session import task_count
 from rollbook.storage.workspace import materialize
 
-PAIRS_PER_TILE = 1_000_000
+# Many small tiles even out over tasks, yet the copies they need stay below one percent of the output.
+PAIRS_PER_TILE = 100_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
