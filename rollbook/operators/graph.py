@@ -1,7 +1,7 @@
 """Following links of any length in a logarithmic number of passes.
 
-Nodes are identified within a ``scope``, such as a school. Each pass is written to the shared folder, so
-plans stay short and a lost executor costs one pass at most.
+Nodes are identified within a ``scope``, such as a school. Each pass is written to the shared folder in place
+of the one before, so plans stay short and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
-from rollbook.storage.workspace import materialize
+from rollbook.storage.workspace import Passes
 
 
 def connected_components(links: DataFrame, scope: Sequence[str], one: str, other: str) -> DataFrame:
@@ -25,9 +25,10 @@ def connected_components(links: DataFrame, scope: Sequence[str], one: str, other
     downward = links.where(F.col(one) != F.col(other)).select(
         *scope, F.greatest(one, other).alias("node"), F.least(one, other).alias("component")
     )
-    edges = materialize(downward.distinct())
+    passes = Passes()
+    edges = passes.store(downward.distinct())
     while not _forms_stars(edges, scope):
-        edges = materialize(_small_star(_large_star(edges, scope), scope))
+        edges = passes.store(_small_star(_large_star(edges, scope), scope))
     return edges
 
 
@@ -72,9 +73,9 @@ def follow_to_root(rows: DataFrame, scope: Sequence[str], node: str, parent: str
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
         F.when(is_root, "ok").alias("status"),
     )
-    unsettled_before = None
+    passes, unsettled_before = Passes(), None
     while True:
-        chains = materialize(_jump(chains, scope, node))
+        chains = passes.store(_jump(chains, scope, node))
         unsettled = chains.where(F.isnull("status")).count()
         if unsettled in (0, unsettled_before):
             break

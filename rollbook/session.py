@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import re
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -23,6 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark cuts no file into splits smaller than this.
+LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by ``settings``."""
@@ -35,13 +41,42 @@ def task_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def byte_count(size: str) -> float:
+    """A size as Spark spells it in settings and plans, such as ``256k`` or ``1.5 MiB``."""
+    number, unit = re.match(r"(-?[\d.]+(?:E\+\d+)?) ?([KMGTPE]?)", size.upper()).groups()
+    return float(number) * 1024 ** "BKMGTPE".index(unit or "B")
+
+
+def estimated_bytes(rows: DataFrame) -> float:
+    """The size that Spark's planner expects of the rows. Nothing is computed for this."""
+    plan = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0].plan
+    stated = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
+    return byte_count(stated[1]) if stated else math.inf
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if it has too few splits to keep them busy parsing.
+    """Deal a scan's rows out to all cores if it is too small to give each of them a split.
 
-    Large tables have many splits and pass through without a shuffle.
+    Large tables pass through without a shuffle.
     """
     tasks = task_count(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() > tasks else scan.repartition(tasks)
+    return scan if estimated_bytes(scan) > tasks * LEAST_SPLIT_BYTES else scan.repartition(tasks)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -79,6 +79,9 @@ class OwnFolder:
         self.path = ensure_folder(spark, join(parent, f"{label}-{unique_name()}"))
         self._system, self._location = _locate(spark, self.path)
 
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._location)
 
@@ -86,4 +89,4 @@ class OwnFolder:
         return self.path
 
     def __exit__(self, *_: object) -> None:
-        self._system.delete(self._location, True)
+        self.remove()

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.session import byte_count, estimated_bytes, with_settings
 from rollbook.storage.filesystem import OwnFolder, ensure_folder, join, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,15 +57,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and have Spark free the shuffle files that led to the rows.
+
+    Otherwise those stay until the next garbage collection, and a long job needs disk for all its steps at once.
+    """
+    with with_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows)
+
+
+class Passes:
+    """Stores the successive states of an iteration, and frees each as soon as the next one is written."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _workspace(spark, shared_folder(spark)), "pass")
+        stored = store(rows, join(folder.path, "rows"))
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Let Spark know the true size of a summary before it plans a join with it.
 
     Spark takes an aggregate to be about as large as its input, and so would shuffle the other side of the
     join only to find that a broadcast would have done. A stored summary is sized by its files instead.
     """
-    estimate = summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = summary.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return materialize(summary) if 0 <= limit < estimate else summary
+    limit = byte_count(summary.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return materialize(summary) if 0 <= limit < estimated_bytes(summary) else summary
 
 
 def materialize_in_order(rows: DataFrame) -> DataFrame:
