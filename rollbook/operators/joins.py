@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import quoted_name
@@ -14,6 +15,7 @@ from rollbook.storage.workspace import materialize
 
 # Many small tiles even out over tasks, yet the copies they need stay below one percent of the output.
 PAIRS_PER_TILE = 100_000
+ROWS_PER_TILE = 10_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,44 +63,81 @@ def tiled_join(
     """A many-to-many inner or left join, null matching null, whose output is spread evenly over tasks.
 
     A key with a few thousand rows on both sides is too small for Spark to notice, yet yields millions of
-    pairs. Such keys are found by counting, and their pairs are cut into a grid of tiles: a row is salted
-    by its id along its own side of the grid and copied along the other. Every pair meets in exactly one
-    tile. Both inputs are read twice, so they should be cheap to compute.
+    pairs. Such keys are found by counting and cut into tiles. Both inputs are read twice, so they should be
+    cheap to compute.
     """
-    grids = materialize(_grids(left, right, on, pairs_per_tile))
-    if grids.isEmpty():
+    tiling = Tiling(left, right, on, pairs_per_tile, keep_unmatched=how == "left")
+    if tiling.grids.isEmpty():
         return null_safe_join(left, right, on, how)
 
-    grid_columns = ["_row_tile", "_column_tile", "_row_tiles", "_column_tiles"]
-    rows = _into_tiles(left, grids, on, left_id, salted="row", copied="column")
-    partners = _into_tiles(right, grids, on, right_id, salted="column", copied="row").drop(*on, *grid_columns)
+    tasks = tile_tasks(left.sparkSession)
+    rows = tiling.place_left(left_id).repartition(tasks, "_tile")
+    partners = tiling.place_right(right_id).drop(*on, "_copies").repartition(tasks, "_tile")
     joined = rows.join(partners.withColumn("_matched", F.lit(True)), "_tile", how)
-    # A tiled key has partners somewhere, so an empty tile must not report its rows as unmatched.
-    return joined.where(F.col("_matched") | F.isnull("_row_tiles")).drop("_tile", "_matched", *grid_columns)
+    # A row that was copied has partners in some tile, so an empty tile must not report it as unmatched.
+    return joined.where(F.col("_matched") | (F.col("_copies") == 1)).drop("_tile", "_matched", "_copies")
 
 
-def _into_tiles(
-    rows: DataFrame, grids: DataFrame, on: Sequence[str], row_id: Column, salted: str, copied: str
-) -> DataFrame:
-    """Partition rows by ``_tile``. A key without a grid has a single one."""
-    own_line = F.coalesce(F.pmod(F.xxhash64(row_id), F.col(f"_{salted}_tiles")), F.lit(0))
-    every_line = F.explode(F.sequence(F.lit(0), F.coalesce(f"_{copied}_tiles", F.lit(1)) - 1))
-    placed = null_safe_join(rows, grids, on, "left").withColumns(
-        {f"_{salted}_tile": own_line, f"_{copied}_tile": every_line}
-    )
-    # A fixed number of partitions keeps Spark from merging tiles because their input is small.
-    spark = rows.sparkSession
-    tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return placed.withColumn("_tile", F.struct(*on, "_row_tile", "_column_tile")).repartition(tasks, "_tile")
-
-
-def _grids(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_tile: int) -> DataFrame:
-    """The keys that need more than one tile, with a grid whose tiles are about as high as they are wide."""
-    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    height, width = F.count_if("_is_left").cast("double"), F.count_if(~F.col("_is_left")).cast("double")
-    sizes = sides.groupBy(*on).agg(height.alias("_height"), width.alias("_width"))
-    tiles = F.ceil(F.col("_height") * F.col("_width") / pairs_per_tile)
-    row_tiles = F.least(tiles, F.ceil(F.sqrt(tiles * F.col("_height") / F.col("_width"))))
-    return sizes.where(tiles > 1).select(
-        *on, row_tiles.alias("_row_tiles"), F.ceil(tiles / row_tiles).alias("_column_tiles")
-    )
+def tile_tasks(spark: SparkSession) -> int:
+    """A fixed number of partitions keeps Spark from merging tiles because their input is small."""
+    return max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+class Tiling:
+    """Cuts the rows that two tables have under a key into tiles with a bounded number of rows and of pairs.
+
+    The tiles of a key form a grid. A row is salted by its id along its own side of the grid and copied along
+    the other, so every pair meets in exactly one ``_tile``. Only keys that need more than one tile have a
+    grid. If such a key has no partners its rows go nowhere, but for left rows with ``keep_unmatched``.
+    """
+
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        on: Sequence[str],
+        pairs_per_tile: int = PAIRS_PER_TILE,
+        rows_per_tile: int = ROWS_PER_TILE,
+        keep_unmatched: bool = False,
+    ):
+        self._left, self._right, self._on = left, right, on
+        sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+        sizes = sides.groupBy(*on).agg(
+            F.count_if("_is_left").cast("double").alias("_height"),
+            F.count_if(~F.col("_is_left")).cast("double").alias("_width"),
+        )
+        height, width = F.col("_height"), F.col("_width")
+
+        def lines(own: Column, other: Column) -> Column:
+            """Tiles are square where both sides allow it, and stretch along the longer side where not."""
+            breadth = F.least(F.greatest(other, F.lit(1.0)), F.lit(math.sqrt(pairs_per_tile)))
+            return F.ceil(own / F.least(pairs_per_tile / breadth, F.lit(rows_per_tile)))
+
+        is_large = (height * width > pairs_per_tile) | (F.greatest(height, width) > rows_per_tile)
+        self.grids = materialize(
+            sizes.where(is_large).select(
+                *on,
+                lines(height, width).alias("_row_tiles"),
+                F.greatest(lines(width, height), F.lit(int(keep_unmatched))).alias("_column_tiles"),
+            )
+        )
+
+    def place_left(self, row_id: Column) -> DataFrame:
+        """The left rows, once for each ``_tile`` they lie in, with their number of ``_copies``."""
+        return self._place(self._left, row_id, salted="row", copied="column")
+
+    def place_right(self, row_id: Column) -> DataFrame:
+        """The right rows, likewise."""
+        return self._place(self._right, row_id, salted="column", copied="row")
+
+    def _place(self, rows: DataFrame, row_id: Column, salted: str, copied: str) -> DataFrame:
+        own_line = F.coalesce(F.pmod(F.xxhash64(row_id), F.col(f"_{salted}_tiles")), F.lit(0))
+        every_line = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+        return (
+            null_safe_join(rows, self.grids, self._on, "left")
+            .withColumn("_copies", F.coalesce(f"_{copied}_tiles", F.lit(1)))
+            .where(F.col("_copies") > 0)
+            .withColumns({f"_{salted}_tile": own_line, f"_{copied}_tile": every_line})
+            .withColumn("_tile", F.struct(*self._on, "_row_tile", "_column_tile"))
+            .drop("_row_tile", "_column_tile", "_row_tiles", "_column_tiles")
+        )
