@@ -30,7 +30,7 @@ def account_list(roster: Roster, site: Site = DEFAULT_SITE) -> DataFrame:
 def write_account_list(accounts: DataFrame, roster: Roster, output_dir: str) -> DataFrame:
     """Write each school's ``student_accounts.csv``, report who is not on it, and list the files."""
     file = SchoolFile(LIST_FILE, accounts, LIST_COLUMNS)
-    return deliver([file], student_counts(roster), [student_notices(roster)], output_dir)
+    return deliver([file], student_counts(roster), [student_notices(roster)], output_dir, roster.chosen)
 
 
 def read_account_list(spark: SparkSession, path: str, schools: Schools = None) -> DataFrame:

@@ -167,7 +167,7 @@ def write_feed(
         people.student_notices(roster),
         *people.nameless_adult_notices(roster, site),
     ]
-    return deliver(files, ready, notices, output_dir)
+    return deliver(files, ready, notices, output_dir, roster.chosen)
 
 
 def _numbered(rows: DataFrame, file_name: str) -> DataFrame:

@@ -112,7 +112,7 @@ def missing_inputs(exports: CsvExports) -> DataFrame:
     return exports.files.groupBy("school_id").agg(lacks.alias("lacks"))
 
 
-def write_feed(exports: CsvExports, output_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def write_feed(exports: CsvExports, output_dir: str, site: Site = DEFAULT_SITE, chosen: Schools = None) -> DataFrame:
     """Write the files of every school that has all five inputs, and return the list of them."""
     files = [
         _school_file("schools", school_records(exports, site)),
@@ -129,7 +129,7 @@ def write_feed(exports: CsvExports, output_dir: str, site: Site = DEFAULT_SITE)
         notice(inputs.where(~is_complete), Outcome.REFUSED, "input_file_missing", detail=F.array_join("lacks", " ")),
         exports.named(*INPUT_FILES).ragged_notices(),
     ]
-    return deliver(files, inputs.where(is_complete), notices, output_dir)
+    return deliver(files, inputs.where(is_complete), notices, output_dir, chosen)
 
 
 def _school_file(name: str, rows: DataFrame, spaced_headings: bool = False) -> SchoolFile:
@@ -144,7 +144,8 @@ def convert_export_folder(
 ) -> DataFrame:
     """Convert the export files in a folder, which holds one school's files or a numbered subfolder per school."""
     exports = CsvExports.from_paths(spark, [source_dir], school)
-    return describe_written_files(write_feed(exports, output_folder(spark, output_dir, "converted"), site))
+    folder = output_folder(spark, output_dir, "converted")
+    return describe_written_files(write_feed(exports, folder, site, None if school is None else [school]))
 
 
 def flat_export_conversion(
@@ -157,7 +158,7 @@ def flat_export_conversion(
 ) -> DataFrame:
     """Convert each school's stored export into a folder of seven files, and describe them as read back."""
     folder = output_folder(spark, output_dir, "converted")
-    return describe_written_files(write_feed(CsvExports.read(spark, data_dir, schools), folder, site))
+    return describe_written_files(write_feed(CsvExports.read(spark, data_dir, schools), folder, site, schools))
 
 
 def convert_schools(

@@ -198,7 +198,7 @@ def write_feed(
     }
     files = [SchoolFile(name, rows, rows.columns[1:]) for name, rows in tables.items()]
     notices = [*feed_notices(roster, site), *more_notices]
-    return deliver(files, schools_in_session(roster), notices, output_dir)
+    return deliver(files, schools_in_session(roster), notices, output_dir, roster.chosen)
 
 
 def roster_feed_v21(

@@ -137,5 +137,5 @@ def class_directory_report(
         "student_id",
     )
     file = SchoolFile("class_lists", sheet, SHEET_COLUMNS, order_by=["class_id", "entry_no"])
-    deliver([file], roster.classes.select("school_id").distinct(), [rejects], folder)
+    deliver([file], roster.classes.select("school_id").distinct(), [rejects], folder, schools)
     return sheet

@@ -159,7 +159,7 @@ def registration_report(
         "student_id",
         "class_id",
     )
-    deliver([SchoolFile("registrations", sheet, SHEET_COLUMNS)], student_counts(roster), [rejects], folder)
+    deliver([SchoolFile("registrations", sheet, SHEET_COLUMNS)], student_counts(roster), [rejects], folder, schools)
     return sheet
 
 

@@ -87,9 +87,12 @@ class Roster:
     classes = _table("classes")
     student_classes = _table("student_classes")
 
-    def __init__(self, load: Callable[[str], DataFrame]):
-        self.load = load
+    def __init__(self, load: Callable[[str], DataFrame], chosen: Schools = None):
+        self._load, self.chosen = load, chosen
+
+    def load(self, name: str) -> DataFrame:
+        return of_schools(self._load(name), self.chosen)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, schools: Schools = None) -> Roster:
-        return cls(lambda name: read_table(spark, data_dir, name, schools))
+        return cls(lambda name: read_table(spark, data_dir, name), schools)

@@ -1,6 +1,7 @@
 """Reading back the files that ``write_school_files`` has listed, as whoever receives them would.
 
-Tasks open the listed paths themselves, which spares listing a folder per school, and Arrow parses each volume.
+Tasks open the listed paths themselves, which spares listing a folder per school, and Arrow parses each file as a
+stream of blocks.
 """
 
 from __future__ import annotations
@@ -8,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,8 @@ from rollbook.storage.named_files import locate
 
 ship_with_tasks(__name__)
 
+_BLOCK_BYTES = 1024 * 1024
+
 
 def read_written_rows(written: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``school_id`` and the named columns of the files, empty cells as null. A missing column is an error."""
@@ -26,49 +31,72 @@ def read_written_rows(written: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _shared_out(written).mapInArrow(partial(_rows, list(columns)), schema)
 
 
+def read_written_lines(written: DataFrame, separator: str) -> DataFrame:
+    """``school_id``, ``file_name``, ``line_no`` and the joined ``cells`` of each record. The header is line 0."""
+    schema = "school_id bigint, file_name string, line_no bigint, cells string"
+    return _shared_out(written).mapInArrow(partial(_lines, separator), schema)
+
+
 def describe_written_files(written: DataFrame) -> DataFrame:
-    """Each file's header, its number of records and its number of filled cells, over all its volumes."""
-    volumes = _shared_out(written).mapInArrow(
-        _descriptions, "school_id bigint, file_name string, header string, row_count bigint, filled_cells bigint"
-    )
-    return volumes.groupBy("school_id", "file_name", "header").agg(
-        *(F.sum(count).alias(count) for count in ("row_count", "filled_cells"))
-    )
+    """Each file's header, its number of records and its number of filled cells."""
+    schema = "school_id bigint, file_name string, header string, row_count bigint, filled_cells bigint"
+    return _shared_out(written).mapInArrow(_descriptions, schema)
 
 
 def _shared_out(written: DataFrame) -> DataFrame:
     return written.repartition(task_count(written.sparkSession), "file_path")
 
 
-def _parse(uri: str) -> tuple[list[str], pa.Table]:
-    """A volume's header and records. Read as a record, the header makes every column text."""
-    system, path = locate(uri)
+def _blocks(file: dict) -> Iterator[tuple[list[str], pa.RecordBatch]]:
+    """A file's header with each block of its records. Read as a record, the header makes every column text."""
+    system, path = locate(file["file_path"])
+    block_size = min(_BLOCK_BYTES + 2 * file["longest"], file["size"] + 1)
     with system.open_input_stream(path) as stream:
-        content = stream.read()
-    table = csv.read_csv(
-        pa.BufferReader(content),
-        csv.ReadOptions(autogenerate_column_names=True, use_threads=False, block_size=len(content) + 1),
-        csv.ParseOptions(newlines_in_values=True),
-        csv.ConvertOptions(null_values=[""], strings_can_be_null=True),
-    )
-    return [column[0].as_py() for column in table.columns], table.slice(1)
+        reader = csv.open_csv(
+            stream,
+            csv.ReadOptions(autogenerate_column_names=True, use_threads=False, block_size=block_size),
+            csv.ParseOptions(newlines_in_values=True),
+            csv.ConvertOptions(null_values=[""], strings_can_be_null=True),
+        )
+        first = reader.read_next_batch()
+        header = [column[0].as_py() for column in first.columns]
+        yield header, first.slice(1)
+        yield from ((header, records) for records in reader)
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (file for batch in batches for file in batch.to_pylist())
 
 
 def _rows(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for school_id, uri in zip(batch["school_id"], batch["file_path"].to_pylist()):
-            header, records = _parse(uri)
+    for file in _listed(batches):
+        for header, records in _blocks(file):
             if not set(columns) <= set(header):
-                raise ValueError(f"{uri} needs the columns {', '.join(columns)}")
+                raise ValueError(f"{file['file_path']} needs the columns {', '.join(columns)}")
             wanted = records.rename_columns(header).select(columns)
-            yield from wanted.add_column(0, "school_id", pa.repeat(school_id, records.num_rows)).to_batches()
+            yield wanted.add_column(0, "school_id", pa.repeat(file["school_id"], len(records)))
+
+
+def _lines(separator: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in _listed(batches):
+        read = 0
+        for header, records in _blocks(file):
+            cells = pc.binary_join_element_wise(*records.columns, separator, null_handling="replace")
+            if not read:
+                cells = pa.concat_arrays([pa.array([separator.join(header)]), cells])
+            origin = {name: pa.repeat(file[name], len(cells)) for name in ("school_id", "file_name")}
+            yield pa.record_batch(origin | {"line_no": np.arange(read, read + len(cells)), "cells": cells})
+            read += len(cells)
 
 
 def _descriptions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def describe(volume: dict) -> dict:
-        header, records = _parse(volume.pop("file_path"))
-        filled = sum(len(column) - column.null_count for column in records.columns)
-        return volume | {"header": ",".join(header), "row_count": records.num_rows, "filled_cells": filled}
+    def describe(file: dict) -> dict:
+        found = {"header": None, "row_count": 0, "filled_cells": 0}
+        for header, records in _blocks(file):
+            found["header"] = ",".join(header)
+            found["row_count"] += len(records)
+            found["filled_cells"] += sum(len(column) - column.null_count for column in records.columns)
+        return {"school_id": file["school_id"], "file_name": file["file_name"]} | found
 
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([describe(volume) for volume in batch.to_pylist()])
+        yield pa.RecordBatch.from_pylist([describe(file) for file in batch.to_pylist()])

@@ -18,7 +18,7 @@ from rollbook.functions.csv_text import render_record, writer_options
 from rollbook.functions.text import null_text, text_array
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import union_by_name
-from rollbook.storage.named_files import VOLUME_BYTES, write_named_files
+from rollbook.storage.named_files import write_named_files
 from rollbook.storage.workspace import materialize, measured
 
 # A school's unsorted files are salted into one more shard for each this many students.
@@ -71,12 +71,12 @@ class SchoolFile:
 
 
 def write_school_files(
-    files: Sequence[SchoolFile], schools: DataFrame, folder: str, volume_bytes: int = VOLUME_BYTES
+    files: Sequence[SchoolFile], schools: DataFrame, folder: str, listing: str | None = None
 ) -> DataFrame:
     """Write ``<folder>/<school_id>/<name>.csv`` for each kind of file and each row of ``schools``.
 
-    A school without rows gets the header alone, and rows of other schools are left out. Returns ``school_id``,
-    ``file_name`` and ``file_path`` of everything written.
+    A school without rows gets the header alone, and rows of other schools are left out. Returns the list of
+    ``write_named_files``, with ``school_id`` and ``file_name`` in place of the stem.
 
     Small schools are packed into a task and large ones cut across several. For sorted files a range shuffle
     sees to that. The others are salted by the ``count`` of students, if ``schools`` has that column, and
@@ -95,11 +95,13 @@ def write_school_files(
         arranged.append(materialize(_lines(ordered, schools)).orderBy(*file_key, *sort_keys, "line"))
     lines = union_by_name(part.select(F.concat_ws("/", *file_key).alias("stem"), "line") for part in arranged)
     headers = {file.name: _header_line(file.headings or file.columns) for file in files}
-    return write_named_files(lines, folder, headers, volume_bytes).select(
-        F.substring_index("stem", "/", 1).cast("bigint").alias("school_id"),
-        F.substring_index("stem", "/", -1).alias("file_name"),
-        "file_path",
-    )
+    return by_school(write_named_files(lines, folder, headers, listing))
+
+
+def by_school(listed: DataFrame) -> DataFrame:
+    """Split the ``stem`` of listed files into ``school_id`` and ``file_name``."""
+    school_id, file_name = F.substring_index("stem", "/", 1).cast("bigint"), F.substring_index("stem", "/", -1)
+    return listed.select(school_id.alias("school_id"), file_name.alias("file_name"), "*").drop("stem")
 
 
 def _lines(files: Sequence[SchoolFile], schools: DataFrame) -> DataFrame:

@@ -8,13 +8,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import unreferenced_rows
 from rollbook.session import run_together
-from rollbook.storage.csv_writer import SchoolFile, write_csv, write_school_files
-from rollbook.storage.filesystem import join, parent_of, unique_name
-from rollbook.storage.notices import write_notices
+from rollbook.sources.tables import Schools, of_schools
+from rollbook.storage.csv_writer import SchoolFile, by_school, write_csv, write_school_files
+from rollbook.storage.filesystem import finished_folders, join, mark_done, parent_of, unique_name
+from rollbook.storage.notices import Outcome, notice, write_notices
 
 log = logging.getLogger(__name__)
 
+MANIFESTS_FOLDER = "manifests"
+
 
 def write_result(rows: DataFrame, notices: Iterable[DataFrame], path: str) -> None:
     """Write a result as CSV, and its notices into the folder that holds it."""
@@ -22,14 +26,32 @@ def write_result(rows: DataFrame, notices: Iterable[DataFrame], path: str) -> No
 
 
 def deliver(
-    files: Sequence[SchoolFile], schools: DataFrame, notices: Iterable[DataFrame], output_dir: str
+    files: Sequence[SchoolFile],
+    schools: DataFrame,
+    notices: Iterable[DataFrame],
+    output_dir: str,
+    chosen: Schools = None,
 ) -> DataFrame:
-    """Write each school's files and the run's notices, and return the list of written files."""
+    """Write each school's files and the run's notices, and return the list of written files.
+
+    That list is kept under ``manifests``. If an earlier run wrote these files for one of the ``chosen`` schools
+    that gets none now, they stay where they are and are reported as stale.
+    """
+    spark, manifests = schools.sparkSession, join(output_dir, MANIFESTS_FOLDER)
+    notices = list(notices)
+    if earlier_runs := finished_folders(spark, manifests):
+        earlier = of_schools(by_school(spark.read.parquet(*earlier_runs)), chosen)
+        alike = earlier.where(F.col("file_name").isin([file.name for file in files]))
+        stale = unreferenced_rows(alike.select("school_id", "file_path").distinct(), schools, ["school_id"])
+        notices.append(notice(stale, Outcome.WARNING, "stale_file", "file_path"))
+
+    manifest = join(manifests, unique_name())
     written, _ = run_together(
-        schools.sparkSession,
-        lambda: write_school_files(files, schools, output_dir),
+        spark,
+        lambda: write_school_files(files, schools, output_dir, manifest),
         lambda: write_notices(notices, output_dir),
     )
+    mark_done(spark, manifest)
     return written
 
 

@@ -1,9 +1,8 @@
 """CSV files under exact names, written by the executors.
 
-Upload services want ``<school>/users.csv``, not a folder of parts, and want it even when it has no rows.
-Tasks write their share of each file as a piece, and a second stage moves the pieces into place. A file
-that outgrows ``volume_bytes`` continues in ``users.volume-000002.csv`` and so on, each with the
-header, so no task ever handles the whole of a very large school.
+Upload services want ``<school>/users.csv``, not a folder of parts, and want it even when it has no rows. Spark
+renders and orders the lines, and each task saves its share of a file as a piece. A last step joins the pieces of
+each file, which is a plain copy of bytes, and renames the result into place.
 
 Pieces are named per task attempt and files appear by rename. A lost executor or a stopped job therefore
 never leaves a partial file under a final name, and a rerun replaces each earlier file.
@@ -12,12 +11,10 @@ never leaves a partial file under a final name, and a rerun replaces each earlie
 from __future__ import annotations
 
 import posixpath
-import shutil
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
 from functools import partial
-from itertools import count, groupby
+from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -26,51 +23,40 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import or_empty
 from rollbook.session import ship_with_tasks, task_count
 from rollbook.storage.filesystem import OwnFolder, qualified
-from rollbook.storage.workspace import materialize
+from rollbook.storage.workspace import materialize, scratch_path, store
 
 ship_with_tasks(__name__)
 
-VOLUME_BYTES = 64 * 1024 * 1024
+_COPY_BYTES = 8 * 1024 * 1024
+_PIECE_TYPES = {"stem": pa.string(), "piece": pa.string()} | dict.fromkeys(("task", "turn", "size", "longest"), pa.int64())
 
 
-def write_named_files(
-    lines: DataFrame, folder: str, headers: dict[str, str], volume_bytes: int = VOLUME_BYTES
-) -> DataFrame:
+def write_named_files(lines: DataFrame, folder: str, headers: dict[str, str], listing: str | None = None) -> DataFrame:
     """Write ``(stem, line)`` rows to ``<folder>/<stem>.csv``, keeping their order.
 
-    The rows of a stem should be adjacent. A null line only makes the file exist. ``headers`` holds the
-    header line for the last part of each stem. Returns ``stem`` and ``file_path`` of each written volume.
+    The rows of a stem should be adjacent. A null line only makes the file exist. ``headers`` holds the header
+    line for the last part of each stem. Returns ``stem``, ``file_path``, ``size`` and the bytes of the ``longest``
+    line of each file, from a table that is stored at ``listing`` if that is given.
     """
     spark = lines.sparkSession
     root = qualified(spark, folder)
     with OwnFolder(spark, root, "_pieces") as staging:
-        pieces = lines.select("stem", "line").mapInArrow(
-            partial(_write_pieces, staging, headers, volume_bytes),
-            "stem string, task int, turn int, piece string, size bigint",
+        pieces = lines.select("stem", or_empty(F.concat("line", F.lit("\n"))).alias("line")).mapInArrow(
+            partial(_write_pieces, staging, headers),
+            "stem string, piece string, task bigint, turn bigint, size bigint, longest bigint",
         )
-        # The list of pieces is stored, so that all volumes of a file are made from one attempt of each task.
-        volumes = _volumes(materialize(pieces), volume_bytes).repartition(task_count(spark), "stem", "volume")
-        publish = partial(_publish_volumes, root, headers)
-        return materialize(volumes.mapInArrow(publish, "stem string, file_path string"))
-
-
-def _volumes(pieces: DataFrame, volume_bytes: int) -> DataFrame:
-    """Group each file's pieces, of which there is about one per task at most, into numbered volumes."""
-    by_file = Window.partitionBy("stem")
-    offset = F.sum("size").over(by_file.orderBy("task", "turn")) - F.col("size")
-    in_order = by_file.orderBy("span")
-    in_sequence = F.sort_array(F.collect_list(F.struct("task", "turn", "piece")))["piece"]
-    return (
-        pieces.withColumn("span", F.floor(offset / volume_bytes))
-        .groupBy("stem", "span")
-        .agg(in_sequence.alias("pieces"), F.sum("size").alias("size"))
-        .withColumns({"volume": F.row_number().over(in_order), "is_last": F.lead("span").over(in_order).isNull()})
-    )
+        # The list of pieces is stored, so that a file is made from just one attempt of each task.
+        files = materialize(pieces).repartition(task_count(spark), "stem").groupBy("stem")
+        in_order = F.sort_array(F.collect_list(F.struct("task", "turn", "piece")))["piece"]
+        summed = files.agg(in_order.alias("pieces"), F.sum("size").alias("size"), F.max("longest").alias("longest"))
+        schema = "stem string, file_path string, size bigint, longest bigint"
+        return store(summed.mapInArrow(partial(_publish, root, headers), schema), listing or scratch_path(spark, "files"))
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -85,57 +71,45 @@ def _header(headers: dict[str, str], stem: str) -> bytes:
     return (headers[posixpath.basename(stem)] + "\n").encode()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[tuple[tuple[str, int], bytes]]:
-    """Runs of lines as bytes, each keyed by its stem and by how many full pieces of that stem precede it."""
-    current, written = None, 0
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer, int]]:
+    """Runs of lines with one stem: that stem, their bytes as Arrow already holds them, and their greatest length."""
     for batch in batches:
+        lines = batch["line"].cast(pa.large_string())
+        _, offsets, data = lines.buffers()
+        starts = np.frombuffer(offsets, np.int64)[lines.offset :]
         runs = pc.run_end_encode(batch["stem"])
-        bounds = np.insert(runs.run_ends.to_numpy(), 0, 0)
-        for stem, start, end in zip(runs.values.to_pylist(), bounds, bounds[1:]):
-            if stem != current:
-                current, written = stem, 0
-            chunk = "\n".join([*batch["line"][start:end].drop_null().to_pylist(), ""]).encode()
-            yield (stem, written // piece_bytes), chunk
-            written += len(chunk)
-
-
-def _write_pieces(
-    staging: str, headers: dict[str, str], piece_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+        bounds = [0, *runs.run_ends.to_pylist()]
+        for stem, first, beyond in zip(runs.values.to_pylist(), bounds, bounds[1:]):
+            yield stem, data[starts[first] : starts[beyond]], np.diff(starts[first : beyond + 1]).max()
+
+
+def _write_pieces(staging: str, headers: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, parent = locate(staging)
     folder = posixpath.join(parent, uuid.uuid4().hex)
     system.create_dir(folder)
     task = TaskContext.get().partitionId()
     pieces = []
-    for turn, ((stem, _), chunks) in enumerate(groupby(_chunks(batches, piece_bytes), key=itemgetter(0))):
+    for turn, (stem, chunks) in enumerate(groupby(_chunks(batches), key=itemgetter(0))):
         piece = posixpath.join(folder, str(turn))
         with system.open_output_stream(piece) as stream:
-            stream.write(_header(headers, stem))
-            size = sum(stream.write(chunk) for _, chunk in chunks)
-        pieces.append({"stem": stem, "task": task, "turn": turn, "piece": piece, "size": size})
-    types = {"stem": pa.string(), "task": pa.int32(), "turn": pa.int32(), "piece": pa.string(), "size": pa.int64()}
-    yield pa.RecordBatch.from_pylist(pieces, pa.schema(types))
+            size, longest = 0, stream.write(_header(headers, stem))
+            for _, chunk, length in chunks:
+                size, longest = size + stream.write(chunk), max(longest, length)
+        pieces.append(dict(zip(_PIECE_TYPES, (stem, piece, task, turn, size, longest))))
+    yield pa.RecordBatch.from_pylist(pieces, pa.schema(_PIECE_TYPES))
 
 
-def _publish_volumes(
-    root: str, headers: dict[str, str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _publish(root: str, headers: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = locate(root)
-    for batch in batches:
-        paths = []
-        for volume in batch.to_pylist():
-            stem, header = volume["stem"], _header(headers, volume["stem"])
-            name = _volume_name(stem, volume["volume"])
-            staged = _joined(system, volume["pieces"], header)
-            _move_into_place(system, staged, posixpath.join(folder, name), len(header) + volume["size"])
-            if volume["is_last"]:
-                _empty_later_volumes(system, posixpath.join(folder, stem), volume["volume"], header)
-            paths.append(posixpath.join(root, name))
-        yield pa.record_batch({"stem": batch["stem"], "file_path": pa.array(paths, pa.string())})
 
+    def publish(stem: str, pieces: list[str], size: int, longest: int) -> dict:
+        name, header = f"{stem}.csv", _header(headers, stem)
+        size += len(header)
+        _move_into_place(system, _joined(system, pieces, header), posixpath.join(folder, name), size)
+        return {"stem": stem, "file_path": posixpath.join(root, name), "size": size, "longest": longest}
 
-def _volume_name(stem: str, volume: int) -> str:
-    return f"{stem}.csv" if volume == 1 else f"{stem}.volume-{volume:06}.csv"
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([publish(**file) for file in batch.to_pylist()])
 
 
 def _joined(system: fs.FileSystem, pieces: list[str], header: bytes) -> str:
@@ -146,9 +120,10 @@ def _joined(system: fs.FileSystem, pieces: list[str], header: bytes) -> str:
     with system.open_output_stream(joined) as target:
         target.write(header)
         for piece in pieces:
-            with closing(system.open_input_stream(piece)) as source:
+            with system.open_input_stream(piece) as source:
                 source.read(len(header))
-                shutil.copyfileobj(source, target)
+                while block := source.read_buffer(_COPY_BYTES):
+                    target.write(block)
     return joined
 
 
@@ -160,12 +135,3 @@ def _move_into_place(system: fs.FileSystem, staged: str, target: str, size: int)
         # That is fine if an earlier attempt of this task has moved the piece already.
         if system.get_file_info(target).size != size:
             raise
-
-
-def _empty_later_volumes(system: fs.FileSystem, stem: str, last_volume: int, header: bytes) -> None:
-    """Replace the surplus volumes of an earlier, longer run by their header, so none of its rows linger."""
-    for volume in count(last_volume + 1):
-        if not system.get_file_info(_volume_name(stem, volume)).is_file:
-            return
-        with system.open_output_stream(_volume_name(stem, volume)) as stream:
-            stream.write(header)

@@ -29,7 +29,7 @@ def file_from_sql(data_dir, query, school, hidden):
 
 
 def check_feed(data_dir, folder, description, schools, queries):
-    assert schools and {path.name for path in folder.iterdir()} == {"notices", *map(str, schools)}
+    assert schools and {path.name for path in folder.iterdir()} == {"manifests", "notices", *map(str, schools)}
     described = []
     for school in schools:
         assert {path.name for path in (folder / str(school)).iterdir()} == {f"{name}.csv" for name in queries}
@@ -116,7 +116,7 @@ def test_sheet_of_one_chosen_school(spark, sample_dir, tmp_path, job, file_name,
     )
     written = read_csv_file(tmp_path / str(school) / f"{file_name}.csv")
     assert len(header) == width and (written[0], sorted(written[1:])) == (header, sorted(records))
-    assert {path.name for path in tmp_path.iterdir()} == {"notices", str(school)}
+    assert {path.name for path in tmp_path.iterdir()} == {"manifests", "notices", str(school)}
     assert {reason for _, reason, _ in notices_in(spark, tmp_path)} >= reasons
 
 

@@ -1,5 +1,6 @@
 """Writing files and tables, including reruns and stops half-way."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,10 +11,13 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rollbook.sources.written_files import describe_written_files, read_written_rows
 from rollbook.storage import named_files, workspace
 from rollbook.storage.csv_writer import SchoolFile, write_csv, write_school_files
+from rollbook.storage.delivery import deliver
 from rollbook.storage.keyed_table import KeyedTable, newest_wins
-from tests.support import bag, frame, read_csv_file, read_csv_parts
+from rollbook.storage.notices import Outcome, notice
+from tests.support import bag, frame, notices_in, read_csv_file, read_csv_parts
 
 AWKWARD = [
     " padded\t",
@@ -52,21 +56,31 @@ def test_a_named_file_keeps_order_and_replaces_an_earlier_one(spark, tmp_path, m
     assert list(tmp_path.iterdir()) == [path]
 
 
-def test_a_large_school_continues_in_volumes_and_a_shorter_rerun_empties_them(spark, tmp_path, many_tasks):
-    def write(rows: int) -> list[list[list[str]]]:
+def test_a_school_of_a_hundred_megabytes_gets_one_whole_file_in_order(spark, tmp_path, many_tasks):
+    def write(rows: int):
+        note = F.repeat(F.lit("two\nlines "), F.when(F.col("id") == 1, 400_000).otherwise(100))
         pupils = spark.range(rows).withColumn("school_id", F.lit(1)).union(spark.range(1).withColumn("other", F.lit(3)))
-        schools = frame(spark, "school_id bigint", [(1,), (2,)])
-        write_school_files(
-            [SchoolFile("pupils", pupils, ["id"], order_by=["id"])], schools, str(tmp_path), volume_bytes=9000
-        )
-        return [read_csv_file(path) for path in sorted((tmp_path / "1").iterdir())]
+        file = SchoolFile("pupils", pupils.withColumn("note", note), ["id", "note"], order_by=["id"])
+        return write_school_files([file], frame(spark, "school_id bigint", [(1,), (2,)]), str(tmp_path))
 
-    volumes = write(8000)
-    assert len(volumes) > 2 and all(volume[0] == ["id"] for volume in volumes)
-    assert [int(number) for volume in volumes for (number,) in volume[1:]] == list(range(8000))
-    assert read_csv_file(tmp_path / "2" / "pupils.csv") == [["id"]]
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["1", "2"]
-    assert [record for volume in write(2) for record in volume[1:]] == [["0"], ["1"]]
+    written, path = write(100_000), tmp_path / "1" / "pupils.csv"
+    assert sorted(tmp_path.glob("*/*")) == [path, tmp_path / "2" / "pupils.csv"] and path.stat().st_size > 10**8
+    assert re.findall(rb'\n(\d+),"', path.read_bytes()) == [b"%d" % number for number in range(100_000)]
+    described = [(1, "pupils", "id,note", 100_000, 200_000), (2, "pupils", "id,note", 0, 0)]
+    assert bag(describe_written_files(written)) == bag(described)
+    assert bag(read_written_rows(write(1), ["id"])) == bag([(1, "0")])
+
+
+def test_files_that_a_rerun_does_not_replace_are_reported_as_stale(spark, tmp_path):
+    def stale_after(name: str, served: list[int], chosen: list[int] | None = None) -> set[int]:
+        schools = frame(spark, "school_id bigint", [(school,) for school in served])
+        quiet = notice(schools.limit(0), Outcome.WARNING, "none")
+        deliver([SchoolFile(name, schools, ["school_id"])], schools, [quiet], str(tmp_path), chosen)
+        return {school for school, reason, _ in notices_in(spark, tmp_path) if reason == "stale_file"}
+
+    assert stale_after("users", [1, 2, 3]) == stale_after("other", [1]) == set()
+    assert stale_after("users", [1], chosen=[1, 2]) == {2}
+    assert stale_after("users", [2]) == {1, 3} and (tmp_path / "3" / "users.csv").exists()
 
 
 def test_tasks_that_die_half_way_and_are_retried_leave_no_extra_rows(spark, tmp_path, configure):
@@ -139,3 +153,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_each_pass_frees_the_one_before(spark):
+    passes = workspace.Passes()
+    first = passes.store(spark.range(3))
+    files = [Path(uri.removeprefix("file:")) for uri in first.inputFiles()]
+    assert all(path.exists() for path in files)
+    assert bag(passes.store(first.where("id > 0"))) == bag([(1,), (2,)]) and not any(path.exists() for path in files)
