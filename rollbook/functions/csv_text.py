@@ -17,6 +17,7 @@ from rollbook.functions.text import ColumnOrName, as_column, quoted_name
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # A quote opens a quoted stretch only at the start of a cell; elsewhere it is an ordinary character.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?|"|\r(?!\n))++'
+_UP_TO_OPEN_QUOTE = rf'^(?:[^"]++|(?<![^,])"{_QUOTED_TEXT}"|(?<=[^,])")*+"'
 _CELL_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 _QUOTED_CELL = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
@@ -38,6 +39,11 @@ def first_record(file_text: ColumnOrName) -> Column:
     return F.regexp_substr(without_byte_order_mark(file_text), F.lit(_RECORD))
 
 
+def ends_in_quotes(line: ColumnOrName, starts_in_quotes: bool) -> Column:
+    """Whether a quoted cell is still open at the end of a line, by the same rules as ``split_records``."""
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else as_column(line)).rlike(_UP_TO_OPEN_QUOTE)
+
+
 def split_cells(record: ColumnOrName) -> Column:
     """The cells of one record, unquoted and otherwise untouched."""
 

@@ -13,7 +13,7 @@ from rollbook.functions.text import column_named, file_name, text_array
 from rollbook.operators.columns import with_column_once
 from rollbook.operators.joins import lookup
 from rollbook.session import spread
-from rollbook.sources.folders import find_files, listed_paths, owning_school, read_csv_in_splits
+from rollbook.sources.folders import csv_records, find_lines, listed_paths, owning_school
 from rollbook.sources.tables import Schools, read_table
 from rollbook.storage.filesystem import qualified
 from rollbook.storage.notices import Outcome, notice
@@ -25,7 +25,6 @@ MISSING_CELLS = ("", "NA", "N/A", "NULL")
 # Column types from narrowest to widest, each with the cells that fit it.
 CELL_TYPES = {"bigint": r"^[+-]?\d{1,18}\z", "double": r"^[+-]?\d++(?:\.\d++)?\z", "string": ""}
 
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
 MAX_COLUMNS = 10_000
 
 # Where a bound row came from. Files may have a School_id of their own, so the owner is called school_key.
@@ -57,26 +56,13 @@ class CsvExports:
         return cls(_files(texts), _chunks(spread(texts)))
 
     @classmethod
-    def from_paths(
-        cls,
-        spark: SparkSession,
-        paths: Sequence[str],
-        school_id: int | None = None,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ) -> CsvExports:
-        """From ``*.csv`` files and folders. Files above ``whole_file_bytes`` are shared out over many tasks."""
-        found = find_files(spark, paths, "*.csv")
-        is_small = F.col("length") <= whole_file_bytes
-        small = cls.parse(found.where(is_small).drop("length"))
-        headers, chunks = small.files, small.chunks
-
-        if large_paths := [row.file_path for row in found.where(~is_small).select("file_path").collect()]:
-            records = materialize(read_csv_in_splits(spark, large_paths))
-            tops = records.where(F.col("record_no") == 0).select("file_path", split_cells("record").alias("header"))
-            singles = records.select(
-                "file_path", F.array("record").alias("lines"), F.col("record_no").alias("first_no")
-            )
-            headers, chunks = headers.unionByName(tops), chunks.unionByName(lookup(singles, tops, ["file_path"]))
+    def from_paths(cls, spark: SparkSession, paths: Sequence[str], school_id: int | None = None) -> CsvExports:
+        """From ``*.csv`` files and folders. A large file is shared out over many tasks."""
+        found = find_lines(spark, paths, "*.csv")
+        records = materialize(csv_records(found))
+        headers = records.where(F.col("record_no") == 0).select("file_path", split_cells("record").alias("header"))
+        singles = records.select("file_path", F.array("record").alias("lines"), F.col("record_no").alias("first_no"))
+        chunks = singles.join(headers, "file_path")
 
         owner = owning_school([qualified(spark, path) for path in paths], school_id)
         files = listed_paths(found).join(headers, "file_path", "left")

@@ -6,27 +6,31 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rollbook.functions.csv_text import BYTE_ORDER_MARK, ends_in_quotes
 from rollbook.operators.joins import lookup
+from rollbook.storage.workspace import materialize
 
 NO_SCHOOL = 0
 
+_SPLIT = ["file_path", "split"]
+
 
 def find_files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
-    """``file_path``, ``length`` and ``file_text`` of the named files, and of matches at any depth in folders.
+    """``file_path`` and ``file_text`` of the named files, and of matches at any depth in folders.
 
     Text is only read for rows and columns that are used. Spark gives no row for an empty file.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     return reader.load([str(path) for path in paths]).select(
-        F.col("path").alias("file_path"), "length", F.col("content").cast("string").alias("file_text")
+        F.col("path").alias("file_path"), F.col("content").cast("string").alias("file_text")
     )
 
 
 def listed_paths(found: DataFrame) -> DataFrame:
-    """``file_path`` of everything that Spark listed for ``find_files``, empty files included."""
+    """``file_path`` of everything that Spark listed for a scan, empty files included."""
     paths = [(re.sub("^file:///", "file:/", unquote(uri)),) for uri in found.inputFiles()]
     return found.sparkSession.createDataFrame(paths, "file_path string")
 
@@ -39,39 +43,90 @@ def owning_school(roots: Sequence[str], school_id: int | None) -> Column:
     return F.coalesce(F.regexp_extract("file_path", below_root, 1).try_cast("bigint"), F.lit(NO_SCHOOL))
 
 
-def read_csv_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_path``, ``record_no`` from 0 and ``record`` text of CSV files, many tasks sharing each file.
-
-    Spark's own reader has to choose between splitting a file and allowing line breaks in cells. Here a line
-    continues a record exactly if an odd number of quotes precedes it, which a running total tells. That
-    requires standard quoting: no lone quotes in unquoted cells.
-    """
-    literal_paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths]
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
+def find_lines(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
+    """Each ``line`` of the files that ``find_files`` finds, in order of ``split`` and ``position``."""
+    lines = spark.read.text([str(path) for path in paths], lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return lines.select(
         F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
     )
-    continues = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1
-    marked = (
-        _running_total(lines, "quotes", "quotes_so_far")
-        .where(continues | ~F.col("line").isin("", "\r"))
-        .withColumn("starts", (~continues).cast("int"))
+
+
+def csv_records(lines: DataFrame) -> DataFrame:
+    """``file_path``, ``record_no`` from 0 and ``record`` text from ``find_lines``, many tasks sharing each file.
+
+    Spark's own reader has to choose between splitting a file and allowing line breaks in cells. Here each split
+    is followed both ways, as if it began outside a quoted cell and as if inside. One row per split then settles
+    which way is right.
+    """
+    followed = materialize(_followed_both_ways(lines))
+    placed = lookup(followed, _split_starts(followed), _SPLIT).withColumn("way", F.col("ways")[F.col("starts_open")])
+    is_unterminated = F.col("position").eqNullSafe(F.col("unterminated"))
+    text = (
+        F.when(is_unterminated, F.col("line"))
+        .when(F.col("way.ends_open"), F.concat("line", F.lit("\n")))
+        .otherwise(F.regexp_replace("line", r"\r\z", ""))
+    )
+    # A carriage return that no line feed follows is data, even where it is all there is to the last line.
+    is_lone_return = is_unterminated & ~F.col("way.continues") & (F.col("line") == "\r")
+    record_no = F.col("records_before") + F.col("way.records") - 1 + is_lone_return.cast("int")
+    is_whole = ~F.col("way.continues") & ~F.col("way.ends_open")
+    parts = placed.withColumns({"record": text, "record_no": record_no})
+
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "record")))["record"]
+    joined = parts.where(~is_whole).groupBy("file_path", "record_no").agg(F.array_join(in_order, "").alias("record"))
+    return parts.where(is_whole & (F.col("record") != "")).select(*joined.columns).union(joined)
+
+
+def _followed_both_ways(lines: DataFrame) -> DataFrame:
+    """Add ``ways``, for either state that the split may begin in, and the split's effect so far on that state."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    from_outside, from_inside = ends_in_quotes("line", False), ends_in_quotes("line", True)
+    steps = _composed(lines.withColumns({"resets": from_outside == from_inside, "opens": from_outside}), in_split)
+
+    def state(ends_open: Column, began_open: bool) -> Column:
+        return F.struct(ends_open.alias("ends_open"), F.lag(ends_open, 1, began_open).over(in_split).alias("continues"))
+
+    def counted(way: Column) -> Column:
+        starts_record = ~way["continues"] & ~F.col("line").isin("", "\r")
+        return way.withField("records", F.count_if(starts_record).over(in_split))
+
+    kept_open = F.col("opens") == F.col("resets")
+    states = steps.withColumns({"outside": state(F.col("opens"), False), "inside": state(kept_open, True)})
+    ways = F.array(counted(F.col("outside")), counted(F.col("inside")))
+    return states.withColumn("ways", ways).drop("outside", "inside")
+
+
+def _split_starts(followed: DataFrame) -> DataFrame:
+    """Per split: whether it ``starts_open``, the ``records_before`` it, and the line that is ``unterminated``."""
+    splits = followed.groupBy(*_SPLIT, "file_size").agg(
+        F.max(F.struct("position", "resets", "opens", "ways")).alias("last"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
-    return (
-        _running_total(marked, "starts", "records_so_far")
-        .groupBy("file_path", (F.col("records_so_far") - 1).alias("record_no"))
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record"))
+    in_file = Window.partitionBy("file_path").orderBy("split")
+    chained = _composed(splits.select("*", "last.*"), in_file)
+    started = chained.withColumn("starts_open", F.lag("opens", 1, False).over(in_file).cast("int"))
+    records = F.col("ways")[F.col("starts_open")]["records"]
+    # Spark hides both a byte-order mark and a missing last line feed, but the size of the file gives them away.
+    surplus = F.sum("bytes").over(in_file) - F.col("file_size")
+    lacks_line_feed = F.lead("split").over(in_file).isNull() & surplus.isin(1, 1 - len(BYTE_ORDER_MARK.encode()))
+    return started.select(
+        *_SPLIT,
+        "starts_open",
+        (F.sum(records).over(in_file) - records).alias("records_before"),
+        F.when(lacks_line_feed, F.col("position")).alias("unterminated"),
     )
 
 
-def _running_total(lines: DataFrame, value: str, name: str) -> DataFrame:
-    """The sum of ``value`` up to each line of its file, added up within splits and then across them."""
-    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    totals = lines.groupBy("file_path", "split").agg(F.sum(value).alias("total"))
-    carried = totals.select("file_path", "split", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias(name))
-    in_split = Window.partitionBy("file_path", "split").orderBy("position")
-    return lookup(lines, carried, ["file_path", "split"]).withColumn(name, F.col(name) + F.sum(value).over(in_split))
+def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each step by the effect of all steps up to it.
+
+    A step that ``resets`` leaves a cell open exactly if it ``opens``. Any other flips the state if it ``opens``.
+    """
+    counted = steps.withColumn("flips", F.count_if("opens").over(order))
+    before_reset = F.max(F.when(F.col("resets"), F.col("flips") - F.col("opens").cast("int"))).over(order)
+    opens = (F.col("flips") - F.coalesce(before_reset, F.lit(0))) % 2 == 1
+    return counted.withColumns({"resets": before_reset.isNotNull(), "opens": opens}).drop("flips")

@@ -4,13 +4,17 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from rollbook.functions.csv_text import split_records
 from rollbook.operators.merge import MergeSpec
 from rollbook.plans.exports.catalog import csv_table_catalog
 from rollbook.plans.exports.merging import csv_merge_inner, merge_csv_files
 from rollbook.plans.exports.querying import query_csv_files
 from rollbook.sources.csv_exports import CsvExports
-from tests.support import bag, expected, notices_in, read_csv_file, read_csv_parts, rows_of
+from rollbook.sources.folders import csv_records, find_lines
+from rollbook.storage.workspace import materialize
+from tests.support import bag, expected, frame, notices_in, read_csv_file, read_csv_parts, rows_of
 
 
 def write_files(folder, texts):
@@ -27,11 +31,24 @@ def test_a_file_read_in_splits_gives_the_same_records_as_read_whole(spark, tmp_p
         csv.writer(file).writerows([[], *records[:70], [], *records[70:]])
 
     configure({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"})
-    for whole_file_bytes in (100, 10**9):
-        exports = CsvExports.from_paths(spark, [str(tmp_path)], 7, whole_file_bytes)
-        found = rows_of(exports.records().orderBy("record_no").select("school_id", "header", "record_no", "cells"))
-        assert found == [(7, records[0], number, record) for number, record in enumerate(records)][1:]
-        assert rows_of(exports.files.select("header")) == [(records[0],)]
+    exports = CsvExports.from_paths(spark, [str(tmp_path)], 7)
+    found = rows_of(exports.records().orderBy("record_no").select("school_id", "header", "record_no", "cells"))
+    assert found == [(7, records[0], number, record) for number, record in enumerate(records)][1:]
+    assert rows_of(exports.files.select("header")) == [(records[0],)]
+
+
+def test_stray_quotes_and_odd_line_ends_mean_the_same_in_splits_as_in_a_whole_file(spark, tmp_path, configure):
+    dice = random.Random(4)
+    pieces = ["a", "𠃣", " ", ",", ",", '"', '""', "\n", "\n", "\r\n", "\r"]
+    texts = [dice.choice(["", "\ufeff"]) + "".join(dice.choices(pieces, k=dice.randint(0, 60))) for _ in range(60)]
+    texts += ['a,b\n12",x\n' + "1,2\n" * 20, "a\n\r", "a\nb\r", 'a\n"open\n', 'a\n"open\r\n\n']
+    paths = write_files(tmp_path, {f"{number}.csv": text for number, text in enumerate(texts)})
+    whole = frame(spark, "file_path string, file_text string", [(f"file:{path}", text) for path, text in zip(paths, texts)])
+
+    configure({"spark.sql.files.maxPartitionBytes": "20", "spark.sql.files.openCostInBytes": "0"})
+    lines = materialize(find_lines(spark, [str(tmp_path)]).repartition(2))
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    assert bag(csv_records(lines)) == bag(whole.select("file_path", F.posexplode(split_records("file_text"))))
 
 
 def test_a_typed_read_binds_by_name_and_widens_types_over_all_files(spark, tmp_path):
