@@ -18,13 +18,17 @@ from rollbook.functions.text import text_array
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import top_rows_per_key, union_by_name
 from rollbook.plans.exports.catalog import TABLE, as_tables, nameless_file_notices
-from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports, bound_cell, collect_columns, column_labels
+from rollbook.sources.csv_exports import MAX_COLUMNS, SCHOOL_KEY, CsvExports, bound_cell, collect_columns, column_labels
 from rollbook.storage.delivery import write_result
 from rollbook.storage.workspace import materialize, materialize_in_order, measured
 
 DEDUPE_CHOICES = ("none", "first", "each")
 
 _CLOSING_SEMICOLON = re.compile(r""";(?:\s|--[^\n'"`]*+)*+\Z""")
+# How Spark prints the tables that a parsed query reads, and those that it defines itself.
+_READ = re.compile(r"^[ :+-]*'UnresolvedRelation \[(\w+)\], \[", re.MULTILINE)
+_DEFINED = re.compile(r"^[ :+-]*'?CTE \[(.*)\]$", re.MULTILINE)
+_OTHER_COLUMNS = "every_other_column"
 
 
 @dataclass(frozen=True)
@@ -34,28 +38,59 @@ class TableOptions:
     ``dedupe`` drops repeats of whole records within ``none`` of the files, within each school's ``first``
     file of a table, or within ``each`` file. ``skip_records`` then drops that many records from the top of
     every file, for exports with a second header line. ``declared`` lists tables and columns that exist even
-    if no file has them, so that a standing query survives a thin drop.
+    if no file has them, so that a standing query survives a thin drop. A query that takes more than
+    ``max_columns`` columns, which in practice needs a ``SELECT *``, is refused.
     """
 
     dedupe: str = "none"
     skip_records: int = 0
     declared: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    max_columns: int = MAX_COLUMNS
 
     def __post_init__(self) -> None:
         if self.dedupe not in DEDUPE_CHOICES:
             raise ValueError(f"dedupe is one of {', '.join(DEDUPE_CHOICES)}, not {self.dedupe!r}")
 
 
-def table_columns(tables: CsvExports, declared: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
-    """The headings of each table of ``as_tables``, declared ones first. Nothing else leaves the cluster."""
+def tables_read(spark: SparkSession, sql: str) -> dict[str, str]:
+    """The names of the tables that Spark's parser finds the query to read, as spelled, by their lower case."""
+    parsed = spark.sql(f"EXPLAIN EXTENDED {_enclosed(sql)}").collect()[0].plan
+    read, defined = set(_READ.findall(parsed)), {name for names in _DEFINED.findall(parsed) for name in names.split(", ")}
+    if len({name.lower() for name in read - defined}) < len(read - defined):
+        raise ValueError("the query spells a table in two ways, which Spark cannot tell apart")
+    return {name.lower(): name for name in sorted(read, key=lambda name: (name not in defined, name))}
+
+
+def table_columns(
+    tables: CsvExports, spellings: Mapping[str, str], options: TableOptions, named_in: str | None = None
+) -> dict[str, list[str]]:
+    """The tables that the names mean, with their headings: declared ones, and those that occur in ``named_in``.
+
+    A name means the table that is spelled just so. Failing that case is ignored, and a declared table comes first.
+    """
     headings = tables.files.select("table_name", F.posexplode_outer("header").alias("position", "name"))
+    if named_in is not None:
+        occurs = F.lit(named_in.lower().replace("``", "`")).contains(F.lower("name"))
+        headings = headings.withColumn("name", F.when(occurs, F.col("name")))
     leftmost = headings.groupBy("table_name", "name").agg(F.min("position").alias("position"))
-    columns = {table: list(names) for table, names in declared.items()}
-    for table, name, _ in collect_columns(leftmost.orderBy("table_name", "position", "name")):
-        known = columns.setdefault(table, [])
-        if name is not None and name not in known:
-            known.append(name)
-    return columns
+    columns = {table: dict.fromkeys(names) for table, names in options.declared.items() if table.lower() in spellings}
+    for table, name, _ in collect_columns(leftmost.orderBy("table_name", "position", "name"), options.max_columns):
+        columns.setdefault(table, {}).update({} if name is None else {name: None})
+    meant = {table.lower(): table for table in [*reversed(columns), *(columns.keys() & spellings.values())]}
+    return {table: list(columns[table]) for table in meant.values()}
+
+
+def _takes_other_columns(spark: SparkSession, sql: str, columns: Mapping[str, Sequence[str]]) -> bool:
+    """Whether columns that the query does not name matter to it. Spark shows that by not pruning a made-up one."""
+
+    def stand_in(headings: Sequence[str]) -> DataFrame:
+        cells = (F.col("id").cast("string").alias(label) for label in column_labels(headings))
+        other = F.concat(F.lit(_OTHER_COLUMNS), "id").alias(_OTHER_COLUMNS)
+        return spark.range(10).select(F.col("id").alias(SCHOOL_KEY), *cells, other)
+
+    stand_ins = {table: stand_in(headings) for table, headings in columns.items()}
+    plan = run_sql(spark, sql, stand_ins, "EXPLAIN FORMATTED ").collect()[0].plan
+    return _OTHER_COLUMNS in plan or not plan.startswith("== Physical Plan ==")
 
 
 def load_table(files: CsvExports, headings: Sequence[str], options: TableOptions) -> DataFrame:
@@ -90,32 +125,36 @@ def skip_leading_records(records: DataFrame, count: int) -> DataFrame:
     return lookup(records, measured(leading), ["file_path", "record_no"], "left_anti")
 
 
-def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _enclosed(sql: str) -> str:
+    """In brackets only a query parses, and no command."""
+    return "(\n" + _CLOSING_SEMICOLON.sub("", sql) + "\n)"
+
+
+def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], prefix: str = "") -> DataFrame:
     """Run one query with the tables in scope. They are named in a WITH clause, leaving the catalog alone."""
-    query = "(\n" + _CLOSING_SEMICOLON.sub("", sql) + "\n)"
+    query = _enclosed(sql)
     if not tables:
-        return spark.sql(query)
+        return spark.sql(prefix + query)
     frames = {f"table{number}": rows for number, rows in enumerate(tables.values())}
     definitions = ", ".join(f"`{name}` AS (SELECT * FROM {{{frame}}})" for name, frame in zip(tables, frames))
-    return spark.sql(f"WITH {definitions} " + query.replace("{", "{{").replace("}", "}}"), **frames)
+    return spark.sql(f"{prefix}WITH {definitions} " + query.replace("{", "{{").replace("}", "}}"), **frames)
 
 
 def query_exports(exports: CsvExports, sql: str, output: str, options: TableOptions) -> DataFrame:
     """Run the query, write its result in the query's order, and quarantine the ragged records of its tables.
 
-    Files of tables whose name does not occur in the query are never parsed. Of tables whose names differ
-    only in case, the query gets the one it spells exactly.
+    Only the tables that the query reads are parsed, and only the headings that it uses are bound.
     """
-    words = set(re.findall(r"\w+", sql, re.ASCII))
-    lowered = {word.lower() for word in words}
-    tables = as_tables(exports).where(F.array_contains(text_array(sorted(lowered)), F.lower("table_name")))
-    columns = table_columns(tables, options.declared)
-    meant = {name.lower(): name for name in sorted(columns, key=lambda name: name in words) if name.lower() in lowered}
-    in_scope = {
-        name: load_table(tables.where(F.col("table_name") == name), columns[name], options) for name in meant.values()
-    }
+    spark = exports.files.sparkSession
     try:
-        query = run_sql(exports.files.sparkSession, sql, in_scope)
+        spellings = tables_read(spark, sql)
+        tables = as_tables(exports).where(F.array_contains(text_array(spellings), F.lower("table_name")))
+        columns = table_columns(tables, spellings, options, named_in=sql)
+        tables = tables.where(F.array_contains(text_array(columns), F.col("table_name")))
+        if _takes_other_columns(spark, sql, columns):
+            columns = table_columns(tables, spellings, options)
+        in_scope = {name: load_table(tables.where(F.col("table_name") == name), columns[name], options) for name in columns}
+        query = run_sql(spark, sql, in_scope)
     except AnalysisException as mistake:
         raise ValueError(f"the query is not valid: {mistake.getMessage()}") from mistake
     result = materialize_in_order(query)
@@ -124,7 +163,15 @@ def query_exports(exports: CsvExports, sql: str, output: str, options: TableOpti
 
 
 def query_csv_files(
-    spark: SparkSession, output: str, *, files: Sequence[str], sql: str, dedupe: str = "first", skip_records: int = 0
+    spark: SparkSession,
+    output: str,
+    *,
+    files: Sequence[str],
+    sql: str,
+    dedupe: str = "first",
+    skip_records: int = 0,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Run SQL over CSV files, or folders of them, and write the result as CSV."""
-    return query_exports(CsvExports.from_paths(spark, files), sql, output, TableOptions(dedupe, skip_records))
+    options = TableOptions(dedupe, skip_records, max_columns=max_columns)
+    return query_exports(CsvExports.from_paths(spark, files), sql, output, options)

@@ -25,6 +25,7 @@ MISSING_CELLS = ("", "NA", "N/A", "NULL")
 # Column types from narrowest to widest, each with the cells that fit it.
 CELL_TYPES = {"bigint": r"^[+-]?\d{1,18}\z", "double": r"^[+-]?\d++(?:\.\d++)?\z", "string": ""}
 
+# Files without a header line can have millions of different "headings". A table of them all is refused.
 MAX_COLUMNS = 10_000
 
 # Where a bound row came from. Files may have a School_id of their own, so the owner is called school_key.
@@ -179,11 +180,11 @@ def cell_type_rank(text: Column) -> Column:
     return F.coalesce(*(F.when(text.rlike(shape), rank) for rank, shape in enumerate(CELL_TYPES.values())))
 
 
-def collect_columns(columns: DataFrame) -> list:
-    """Fetch rows that each describe a column of a table to be built, refusing an absurd number of them."""
-    rows = columns.take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"the files have over {MAX_COLUMNS} different headings; do they all start with a header?")
+def collect_columns(columns: DataFrame, max_columns: int = MAX_COLUMNS) -> list:
+    """Fetch rows that each describe a column of a table to be built, refusing more than ``max_columns``."""
+    rows = columns.take(max_columns + 1)
+    if len(rows) > max_columns:
+        raise ValueError(f"the files have over {max_columns} different headings; do they all start with a header?")
     return rows
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import split_records
 from rollbook.operators.merge import MergeSpec
+from rollbook.plans.exports import shop
 from rollbook.plans.exports.catalog import csv_table_catalog
 from rollbook.plans.exports.merging import csv_merge_inner, merge_csv_files
-from rollbook.plans.exports.querying import query_csv_files
+from rollbook.plans.exports.querying import TableOptions, query_csv_files, query_exports, tables_read
 from rollbook.sources.csv_exports import CsvExports
 from rollbook.sources.folders import csv_records, find_lines
 from rollbook.storage.workspace import materialize
-from tests.support import bag, expected, frame, notices_in, read_csv_file, read_csv_parts, rows_of
+from tests.support import bag, expected, frame, notices_in, read_csv_file, read_csv_parts, rows_of, write_tables
 
 
 def write_files(folder, texts):
@@ -171,6 +172,48 @@ def test_tables_that_differ_only_in_case_stay_apart(spark, tmp_path):
         assert query_csv_files(spark, str(tmp_path / str(size)), files=files, sql=f"TABLE {name}").count() == size
 
 
+def drop_folder(tmp_path, *files):
+    """A data folder whose export files are given by school, name and text."""
+    return write_tables(tmp_path, export_files=[(f"drop/{school}/{name}", school, None, text) for school, name, text in files])
+
+
+SHOP_FILES = (
+    (1, "Orders_1.csv", "Order Number,Product Name,Total Amount\nA,pen,2.50\nB,pen,3\nC,ink,9\nD,ink,x\n,ink,1\n"),
+    (1, "Orders_2.csv", "Total Amount,Order Number,Product Name\n4,B,pen\n3.25,E,pad\n3.25,F,pad\n"),
+    (1, "Payments_1.csv", "Payment Number,Order Number,Amount\n1,A,2.50\n2,B,2\n2,B,2\n3,E,4\n4,F,3.25\n"),
+    (2, "Payments_1.csv", "Payment Number,Order Number,Amount\n9,C,9\n"),
+    (2, "orders.csv", "Order Number,Product Name,Total Amount\nX,stray,1\nY,stray,1\n"),
+    (2, "payments.csv", "something,else\n1,2\n"),
+)
+
+
+def test_an_alias_never_makes_a_stray_file_replace_a_shop_table(spark, tmp_path):
+    data_dir = drop_folder(tmp_path, *SHOP_FILES)
+    assert sorted(rows_of(shop.csv_sql_top_products(spark, data_dir))) == [(1, 1, "pad", 2, 6.5), (1, 2, "pen", 2, 6.5)]
+    assert sorted(rows_of(shop.csv_sql_unpaid_orders(spark, data_dir))) == [(1, "B", 4, 2, 2, 1), (1, "C", 9, 0, 9, 0)]
+
+
+def test_only_relations_choose_tables(spark):
+    sql = """WITH orders AS (SELECT 'payments' AS prices FROM Orders) -- FROM loans
+        SELECT * FROM orders WHERE EXISTS (SELECT 1 FROM `Payments` /* copies */)"""
+    assert tables_read(spark, sql) == {"orders": "Orders", "payments": "Payments"}
+    with pytest.raises(ValueError, match="two ways"):
+        tables_read(spark, "TABLE Orders UNION TABLE orders")
+
+
+def test_a_flood_of_headings_stops_only_queries_that_take_them_all(spark, tmp_path):
+    flood = (2, "Orders.csv", ",".join(f"junk{number}" for number in range(50)))
+    exports = CsvExports.read(spark, drop_folder(tmp_path, *SHOP_FILES, flood))
+
+    def run(sql):
+        return rows_of(query_exports(exports, sql, str(tmp_path / "out.csv"), TableOptions(max_columns=10)))
+
+    assert run("SELECT count(*) * 2 FROM (SELECT * FROM Orders) WHERE productname = 'pen'") == [(6,)]
+    for sql in ("SELECT * FROM Orders", "SELECT count(*) FROM (SELECT DISTINCT * FROM Orders)"):
+        with pytest.raises(ValueError, match="over 10 different headings"):
+            run(sql)
+
+
 def test_user_sql_leaves_the_session_catalog_alone(spark, tmp_path):
     files = write_files(tmp_path, SQL_INPUTS)
     spark.range(99).createTempView("orders")
