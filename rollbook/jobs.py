@@ -119,6 +119,7 @@ JOBS_BY_TOPIC = {
         merging.merge_csv_files,
         merging.csv_merge_left,
         merging.csv_merge_inner,
+        merging.csv_merge_typed,
         querying.query_csv_files,
         shop.csv_sql_user_query,
         shop.csv_sql_filter_project,

@@ -43,6 +43,11 @@ class MergeSpec:
         if max(len(self.left_key_defaults), len(self.right_key_defaults)) > len(self.left_keys):
             raise ValueError("there are more key defaults than keys")
 
+    def check_keys(self, left: DataFrame, right: DataFrame) -> None:
+        for rows, wanted in ((left, self.left_keys), (right, self.right_keys)):
+            if unknown := [key for key in wanted if key not in rows.columns]:
+                raise ValueError(f"no such key column: {', '.join(unknown)}")
+
 
 def merge_tables(
     left: DataFrame,
@@ -57,9 +62,7 @@ def merge_tables(
     once; any other name on both sides gets the suffix ``_x`` or ``_y``. Both inputs carry a ``ROW_ID`` that
     tells copies of a row apart, and so does the result. Sorting is left to whoever writes it.
     """
-    for rows, wanted in ((left, spec.left_keys), (right, spec.right_keys)):
-        if unknown := [key for key in wanted if key not in rows.columns]:
-            raise ValueError(f"no such key column: {', '.join(unknown)}")
+    spec.check_keys(left, right)
     left = _with_defaults(left, spec.left_keys, spec.left_key_defaults, spec.default, within)
     right = _with_defaults(right, spec.right_keys, spec.right_key_defaults, spec.default, within)
 

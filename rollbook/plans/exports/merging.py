@@ -3,18 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.merge import ROW_ID, MergeSpec, merge_tables
+from rollbook.functions.numbers import number_order
+from rollbook.functions.text import column_named
+from rollbook.operators.columns import fill_defaults
+from rollbook.operators.joins import lookup
+from rollbook.operators.merge import LEFT_SUFFIX, RIGHT_SUFFIX, ROW_ID, MergeSpec, merge_tables
 from rollbook.operators.ordering import rank_rows, sort_rows
 from rollbook.session import run_together
-from rollbook.sources.csv_exports import SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, CsvExports
+from rollbook.sources.csv_exports import (
+    NUMBER_COLUMNS,
+    SCHOOL_KEY,
+    SOURCE_FILE,
+    SOURCE_RECORD,
+    CsvExports,
+    holds_number,
+    with_plain_numbers,
+)
 from rollbook.sources.folders import NO_SCHOOL
 from rollbook.sources.tables import Schools
-from rollbook.storage.delivery import write_result
-from rollbook.storage.workspace import materialize, output_path
+from rollbook.storage.csv_writer import SchoolFile
+from rollbook.storage.delivery import deliver, write_result
+from rollbook.storage.notices import Outcome, notice
+from rollbook.storage.workspace import materialize, output_folder, output_path
 
 # The columns of the school shop's exports.
 ORDER_COLUMNS = (
@@ -29,6 +45,9 @@ ORDER_COLUMNS = (
     "Note",
 )
 PAYMENT_COLUMNS = ("Payment Number", "Order Number", "Paid On", "Amount", "Method", "Note")
+# The columns of the lending library's files.
+LOAN_COLUMNS = ("Loan Number", "Copy Number", "Borrower", "Due Date", "Fee", "Note")
+COPY_COLUMNS = ("Copy Number", "Title", "Shelf", "Price", "Note")
 
 
 def merge_exports(left: DataFrame, right: DataFrame, spec: MergeSpec) -> DataFrame:
@@ -42,10 +61,71 @@ def merge_exports(left: DataFrame, right: DataFrame, spec: MergeSpec) -> DataFra
     return merge_tables(*sides, spec, within=[SCHOOL_KEY])
 
 
-def write_merged(merged: DataFrame, sort_by: Sequence[str], inputs: Sequence[CsvExports], path: str) -> None:
+@dataclass(frozen=True)
+class TypedMerge:
+    """Merged ``rows``, the helper columns among them that give their ``order``, and the schools that were ``refused``."""
+
+    rows: DataFrame
+    order: list[str]
+    refused: DataFrame
+
+
+def merge_typed(left: DataFrame, right: DataFrame, spec: MergeSpec) -> TypedMerge:
+    """Merge two results of ``typed_table``, so that numbers match and sort by value.
+
+    A school is refused, with the left ``key`` to blame, if that holds numbers on one side and text on the other.
+    In a column of numbers, a default that is none sorts after them. Nulls come last.
+    """
+    spec.check_keys(left, right)
+    refused = materialize(_clashing_keys(left, right, spec))
+    sides = [
+        _filled(lookup(rows, refused, [SCHOOL_KEY], "left_anti"), dict(zip(keys, defaults)), spec.default)
+        for rows, keys, defaults in (
+            (left, spec.left_keys, spec.left_key_defaults),
+            (right, spec.right_keys, spec.right_key_defaults),
+        )
+    ]
+    merged = merge_exports(*sides, replace(spec, left_key_defaults=(), right_key_defaults=(), default=None))
+    origins = {
+        name if name in merged.columns else name + suffix: (name, suffix)
+        for rows, suffix in ((right, RIGHT_SUFFIX), (left, LEFT_SUFFIX))
+        for name in rows.columns
+    }
+    if unknown := [name for name in spec.sort_by if name not in origins]:
+        raise ValueError(f"no such sort column: {', '.join(unknown)}")
+
+    def order(name: str) -> Column:
+        cell, (heading, suffix) = column_named(name), origins[name]
+        by_value = F.when(holds_number(heading, cell, NUMBER_COLUMNS + suffix), number_order(cell))
+        return F.coalesce(by_value, F.concat(F.lit("2"), cell), F.lit("3"))
+
+    orders = {f"_order{position}": order(name) for position, name in enumerate(spec.sort_by)}
+    rows = merged.withColumns(orders).drop(NUMBER_COLUMNS + LEFT_SUFFIX, NUMBER_COLUMNS + RIGHT_SUFFIX)
+    return TypedMerge(rows, list(orders), refused)
+
+
+def _clashing_keys(left: DataFrame, right: DataFrame, spec: MergeSpec) -> DataFrame:
+    def kinds(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        are_numbers = (F.when(column_named(key).isNotNull(), F.array_contains(NUMBER_COLUMNS, key)) for key in keys)
+        return rows.select(SCHOOL_KEY, F.posexplode(F.array(*are_numbers)).alias("position", "is_number"))
+
+    both = kinds(left, spec.left_keys).union(kinds(right, spec.right_keys)).groupBy(SCHOOL_KEY, "position")
+    clashes = both.agg((F.min("is_number") != F.max("is_number")).alias("clashes")).where("clashes")
+    return clashes.groupBy(SCHOOL_KEY).agg(F.lit(list(spec.left_keys))[F.min("position")].alias("key"))
+
+
+def _filled(typed: DataFrame, key_defaults: dict[str, str], default: str | None) -> DataFrame:
+    names = typed.drop(SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, NUMBER_COLUMNS).columns
+    defaults = ({} if default is None else dict.fromkeys(names, default)) | key_defaults
+    return with_plain_numbers(fill_defaults(typed, defaults), list(defaults))
+
+
+def write_merged(
+    merged: DataFrame, sort_by: Sequence[str], inputs: Sequence[CsvExports], path: str, hidden: Sequence[str] = ()
+) -> None:
     """Write merged rows and quarantine the inputs' ragged records. Row ids spread ties over the sort's tasks."""
     ordered = sort_rows(merged, [*sort_by, ROW_ID] if sort_by else [])
-    write_result(ordered.drop(ROW_ID), [exports.ragged_notices() for exports in inputs], path)
+    write_result(ordered.drop(ROW_ID, *hidden), [exports.ragged_notices() for exports in inputs], path)
 
 
 def merge_csv_files(
@@ -65,14 +145,20 @@ def merge_csv_files(
 ) -> DataFrame:
     """Merge two CSV files, or folders of them, on pairs of keys and write the result.
 
-    Columns of numbers match and sort as numbers, unless ``as_text`` keeps every cell as it is written.
+    Columns of numbers match and sort as exact numbers, unless ``as_text`` keeps every cell as it is written.
     """
     spec = MergeSpec(left_keys, right_keys, how, left_key_defaults, right_key_defaults, default, sort_by)
-    inputs = [CsvExports.from_paths(spark, [path], NO_SCHOOL) for path in (left, right)]
-    tables = [side.text_table() if as_text else side.typed_table() for side in inputs]
-    merged = merge_exports(*tables, spec).drop(SCHOOL_KEY)
-    write_merged(merged, spec.sort_by, inputs, output)
-    return merged.drop(ROW_ID)
+    inputs = run_together(spark, *(partial(CsvExports.from_paths, spark, [path], NO_SCHOOL) for path in (left, right)))
+    if as_text:
+        rows, order = merge_exports(*(side.text_table() for side in inputs), spec), []
+    else:
+        typed = merge_typed(*run_together(spark, *(side.typed_table for side in inputs)), spec)
+        if clash := typed.refused.first():
+            raise ValueError(f"the key {clash.key} holds numbers on one side and text on the other; merge as text")
+        rows, order = typed.rows, typed.order
+    merged = materialize(rows.drop(SCHOOL_KEY))
+    write_merged(merged, order or sort_by, inputs, output, hidden=order)
+    return merged.drop(ROW_ID, *order)
 
 
 def _with_plain_names(merged: DataFrame) -> DataFrame:
@@ -105,7 +191,7 @@ def csv_merge_inner(
     spec = MergeSpec(["Order Number"], ["Order Number"], "inner", sort_by=["school_id", "Order_Number"])
     exports = CsvExports.read(spark, data_dir, schools)
     orders, payments = exports.named("Orders").table(ORDER_COLUMNS), exports.named("Payments").table(PAYMENT_COLUMNS)
-    merged = _with_plain_names(merge_exports(orders, payments, spec))
+    merged = materialize(_with_plain_names(merge_exports(orders, payments, spec)))
     inputs = [exports.named("Orders", "Payments")]
     ranked, _ = run_together(
         spark,
@@ -113,3 +199,37 @@ def csv_merge_inner(
         lambda: write_merged(merged, spec.sort_by, inputs, output_path(spark, output, "merged")),
     )
     return ranked.select("school_id", "sort_rank", *merged.drop("school_id", ROW_ID).columns)
+
+
+def csv_merge_typed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schools: Schools = None
+) -> DataFrame:
+    """Every library loan with the copy that was lent, ranked and written per school by fee and copy number.
+
+    The scanner writes ``000009`` where the spreadsheet has ``9.0``, so numbers are compared by value. A school
+    whose copy numbers are numbers in one kind of file and text in the other is refused.
+    """
+    spec = MergeSpec(["Copy Number"], ["Copy Number"], sort_by=["Fee", "Copy Number"])
+    folder = output_folder(spark, output_dir, "loans")
+    exports = CsvExports.read(spark, data_dir, schools, "library_files")
+    loans, copies = run_together(
+        spark,
+        lambda: exports.named("Loans").typed_table(LOAN_COLUMNS),
+        lambda: exports.named("Copies").typed_table(COPY_COLUMNS),
+    )
+    typed = merge_typed(loans, copies, spec)
+    merged, refused = materialize(_with_plain_names(typed.rows)), _with_plain_names(typed.refused)
+    columns = merged.drop("school_id", ROW_ID, *typed.order).columns
+
+    file = SchoolFile("loans", merged, columns, order_by=typed.order)
+    lenders = lookup(exports.named("Loans").files.select("school_id").distinct(), refused, ["school_id"], "left_anti")
+    notices = [
+        notice(refused, Outcome.REFUSED, "key_types_clash", detail="key"),
+        exports.named("Loans", "Copies").ragged_notices(),
+    ]
+    ranked, _ = run_together(
+        spark,
+        lambda: rank_rows(merged, ["school_id"], typed.order, "sort_rank"),
+        lambda: deliver([file], lenders, notices, folder, schools),
+    )
+    return ranked.select("school_id", "sort_rank", *columns)

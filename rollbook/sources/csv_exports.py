@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import first_record, split_cells, split_records
-from rollbook.functions.text import column_named, file_name, text_array
+from rollbook.functions.numbers import NUMBER, plain_number
+from rollbook.functions.text import column_named, file_name, null_text, text_array
 from rollbook.operators.columns import with_column_once
 from rollbook.operators.joins import lookup
 from rollbook.session import spread
@@ -17,19 +18,21 @@ from rollbook.sources.folders import csv_records, find_lines, listed_paths, owni
 from rollbook.sources.tables import Schools, read_table
 from rollbook.storage.filesystem import qualified
 from rollbook.storage.notices import Outcome, notice
-from rollbook.storage.workspace import materialize
+from rollbook.storage.workspace import materialize, measured
 
 # Cells that stand for a missing value.
 MISSING_CELLS = ("", "NA", "N/A", "NULL")
 
 # Column types from narrowest to widest, each with the cells that fit it.
-CELL_TYPES = {"bigint": r"^[+-]?\d{1,18}\z", "double": r"^[+-]?\d++(?:\.\d++)?\z", "string": ""}
+CELL_TYPES = {"bigint": r"^[+-]?\d{1,18}\z", "double": NUMBER, "string": ""}
 
 # Files without a header line can have millions of different "headings". A table of them all is refused.
 MAX_COLUMNS = 10_000
 
 # Where a bound row came from. Files may have a School_id of their own, so the owner is called school_key.
 SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD = "school_key", "_file_path", "_record_no"
+# The names of the columns that hold numbers at a row's school.
+NUMBER_COLUMNS = "_number_columns"
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,9 @@ class CsvExports:
         return cls(_files(texts), _chunks(texts))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, schools: Schools = None) -> CsvExports:
-        """From the stored table of export files."""
-        texts = read_table(spark, data_dir, "export_files", schools).drop("landed_at")
+    def read(cls, spark: SparkSession, data_dir: str, schools: Schools = None, table: str = "export_files") -> CsvExports:
+        """From a stored table of files."""
+        texts = read_table(spark, data_dir, table, schools).drop("landed_at")
         return cls(_files(texts), _chunks(spread(texts)))
 
     @classmethod
@@ -129,15 +132,17 @@ class CsvExports:
         leftmost = headings.groupBy("name").agg(F.min("position").alias("position"))
         return exports.table([row.name for row in collect_columns(leftmost.orderBy("position", "name"))])
 
-    def typed_table(self) -> DataFrame:
-        """Like ``text_table``, with each column in the narrowest type that holds every one of its cells."""
-        rows = self.text_table()
+    def typed_table(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Like ``table``, or ``text_table`` without ``columns``, with types inferred from all of each school's cells.
+
+        A column that has numbers and nothing else is listed in ``NUMBER_COLUMNS``. Its cells are given in their
+        shortest plain spelling, so they are equal exactly if the numbers are, and no digit is ever lost.
+        """
+        rows = materialize(self.table(columns) if columns else self.text_table())
         names = rows.drop(SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD).columns
-        if not names:
-            return rows
-        widest = rows.agg(*(F.max(cell_type_rank(column_named(name))) for name in names)).first()
-        types = ["string" if rank is None else list(CELL_TYPES)[rank] for rank in widest]
-        return rows.withColumns({name: column_named(name).cast(kind) for name, kind in zip(names, types)})
+        numeric = (F.when(F.every(column_named(name).rlike(NUMBER)), name) for name in names)
+        types = rows.groupBy(SCHOOL_KEY).agg(F.array_compact(F.array(null_text(), *numeric)).alias(NUMBER_COLUMNS))
+        return with_plain_numbers(lookup(rows, measured(types), [SCHOOL_KEY]), names)
 
     def ragged_notices(self) -> DataFrame:
         return record_notice(self.records().where(is_ragged()), "ragged_record")
@@ -152,6 +157,18 @@ def _chunks(texts: DataFrame) -> DataFrame:
     return _files(texts.withColumns({"lines": split_records("file_text"), "first_no": F.lit(0).cast("bigint")}))
 
 
+def holds_number(name: str, cell: Column, number_columns: str = NUMBER_COLUMNS) -> Column:
+    """Whether a cell of the typed column ``name`` is a number. A default that was filled in need not be."""
+    return F.array_contains(number_columns, name) & cell.rlike(NUMBER)
+
+
+def with_plain_numbers(typed: DataFrame, names: Sequence[str]) -> DataFrame:
+    cells = {name: column_named(name) for name in names}
+    return typed.withColumns(
+        {name: F.when(holds_number(name, cell), plain_number(cell)).otherwise(cell) for name, cell in cells.items()}
+    )
+
+
 def is_ragged() -> Column:
     return F.size("cells") != F.size("header")
 
@@ -164,7 +181,7 @@ def bound_cell(number: int, missing: Sequence[str] = ()) -> Column:
 
 def column_labels(headings: Sequence[str]) -> list[str]:
     """Headings as column names, which must not be empty or differ only in case."""
-    taken = {SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD}
+    taken = {SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, NUMBER_COLUMNS}
     labels = []
     for heading in headings:
         label = heading or "Unnamed"

@@ -48,6 +48,7 @@ TABLE_SCHEMAS = {
         reply_id bigint, school_id bigint, pull_id bigint, entity string, parent_id string,
         fetched_at timestamp, http_status int, body string""",
     "export_files": "file_path string, school_id bigint, landed_at timestamp, file_text string",
+    "library_files": "file_path string, school_id bigint, landed_at timestamp, file_text string",
     "exam_reports": "file_path string, school_id bigint, report_kind string, saved_at timestamp, html string",
 }
 ROSTER_TABLES = ("schools", "families", "family_contacts", "students", "employees", "classes", "student_classes")

@@ -1,18 +1,24 @@
 """Reading, merging and querying CSV files that lie in folders."""
 
 import csv
+import io
 import random
+import re
+from bisect import bisect_left
+from decimal import Context, Decimal
+from fnmatch import fnmatchcase
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import split_records
+from rollbook.functions.numbers import number_order, plain_number
 from rollbook.operators.merge import MergeSpec
 from rollbook.plans.exports import shop
 from rollbook.plans.exports.catalog import csv_table_catalog
-from rollbook.plans.exports.merging import csv_merge_inner, merge_csv_files
+from rollbook.plans.exports.merging import COPY_COLUMNS, LOAN_COLUMNS, csv_merge_inner, csv_merge_typed, merge_csv_files
 from rollbook.plans.exports.querying import TableOptions, query_csv_files, query_exports, tables_read
-from rollbook.sources.csv_exports import CsvExports
+from rollbook.sources.csv_exports import MISSING_CELLS, NUMBER_COLUMNS, CsvExports
 from rollbook.sources.folders import csv_records, find_lines
 from rollbook.storage.workspace import materialize
 from tests.support import bag, expected, frame, notices_in, read_csv_file, read_csv_parts, rows_of, write_tables
@@ -54,9 +60,78 @@ def test_stray_quotes_and_odd_line_ends_mean_the_same_in_splits_as_in_a_whole_fi
 
 def test_a_typed_read_binds_by_name_and_widens_types_over_all_files(spark, tmp_path):
     write_files(tmp_path, {"a.csv": "id,price,code,none\n1,2,x,\nNA,3,4,NULL\n", "b.csv": "price,id\n2.5,+07\n"})
-    table = CsvExports.from_paths(spark, [str(tmp_path)]).typed_table().select("id", "price", "code", "none")
-    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "string", "string"]
-    assert bag(table) == bag([(1, 2.0, "x", None), (None, 3.0, "4", None), (7, 2.5, None, None)])
+    table = CsvExports.from_paths(spark, [str(tmp_path)]).typed_table()
+    assert all(names == ["id", "price"] for (names,) in rows_of(table.select(NUMBER_COLUMNS)))
+    wanted = [("1", "2", "x", None), (None, "3", "4", None), ("7", "2.5", None, None)]
+    assert bag(table.select("id", "price", "code", "none")) == bag(wanted)
+
+
+def plain(number: str) -> str:
+    return format(Decimal(number).normalize(Context(prec=999)) or Decimal(0), "f")
+
+
+def test_numbers_of_any_length_are_spelled_and_sorted_by_value(spark):
+    dice = random.Random(2)
+
+    def digits():
+        return "".join(dice.choices("00019", k=dice.choice([1, 2, 3, 11, 45])))
+
+    texts = [dice.choice(["", "+", "-"]) + digits() + dice.choice(["", "." + digits()]) for _ in range(2000)]
+    spelled = frame(spark, "text string", [(text,) for text in texts]).select(plain_number(F.col("text")).alias("plain"))
+    found = [text for (text,) in rows_of(spelled.orderBy(number_order(F.col("plain"))))]
+    assert found == [plain(text) for text in sorted(texts, key=Decimal)]
+
+
+def test_long_ids_stay_apart_and_no_cell_gains_an_exponent(spark, tmp_path):
+    texts = {
+        "left.csv": "id,amount\n94001118992233445566,12345678.50\n94001118992233445567,0.00000010\n,9\n",
+        "right.csv": "id,name\n094001118992233445566,a\n94001118992233445567.0,b\n0,c\n",
+    }
+    paths, output = write_files(tmp_path, texts), tmp_path / "out.csv"
+    keys = {"left_keys": ["id"], "right_keys": ["id"], "left_key_defaults": ["00"]}
+    merge_csv_files(spark, *paths, str(output), **keys, sort_by=["amount"])
+    assert read_csv_file(output)[1:] == [
+        ["94001118992233445567", "0.0000001", "b"],
+        ["0", "9", "c"],
+        ["94001118992233445566", "12345678.5", "a"],
+    ]
+    with pytest.raises(ValueError, match="numbers on one side"):
+        merge_csv_files(spark, *paths, str(output), left_keys=["id"], right_keys=["name"])
+
+
+def typed_records(files, prefix, columns):
+    """One school's records of one kind, with numbers as ``Decimal``."""
+    records = []
+    for file in files:
+        if fnmatchcase(file["file_path"].rsplit("/", 1)[-1], f"{prefix}*.csv"):
+            text = io.StringIO((file["file_text"] or "").removeprefix("\ufeff"), newline="")
+            header, *body = list(filter(None, csv.reader(text))) or [[]]
+            regular = (dict(zip(header[::-1], cells[::-1])) for cells in body if len(cells) == len(header))
+            records += [[None if own.get(name, "") in MISSING_CELLS else own[name] for name in columns] for own in regular]
+    numeric = [all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", cell or "0") for cell in column) for column in zip(*records)]
+    return [[Decimal(cell) if cell and is_numeric else cell for cell, is_numeric in zip(own, numeric)] for own in records]
+
+
+def test_library_loans_equal_a_plain_merge_and_are_written_in_order(spark, sample_dir, tmp_path):
+    result = csv_merge_typed(spark, sample_dir, str(tmp_path))
+    files, wanted, refused = table_rows(sample_dir, "library_files"), [], set()
+    for school in {file["school_id"] for file in files}:
+        own = [file for file in files if file["school_id"] == school]
+        loans, copies = typed_records(own, "Loans", LOAN_COLUMNS), typed_records(own, "Copies", COPY_COLUMNS)
+        if {type(loan[1]) for loan in loans} | {type(copy[0]) for copy in copies} >= {str, Decimal}:
+            refused.add(school)
+            continue
+        pairs = [loan + copy[1:] for loan in loans for copy in [one for one in copies if one[0] == loan[1]] or [[None] * 5]]
+        orders = [[(pair[at] is None, pair[at]) for at in (4, 1)] for pair in pairs]
+        in_order = sorted(orders)
+        spelled = [tuple(plain(cell) if isinstance(cell, Decimal) else cell for cell in pair) for pair in pairs]
+        ranks = {cells: bisect_left(in_order, order) + 1 for cells, order in zip(spelled, orders)}
+        wanted += [(school, ranks[cells], *cells) for cells in spelled]
+        if pairs:
+            written = read_csv_file(tmp_path / str(school) / "loans.csv")[1:]
+            assert [ranks[tuple(cell or None for cell in cells)] for cells in written] == sorted(map(ranks.get, spelled))
+    assert wanted and bag(result) == bag(wanted)
+    assert {school for school, reason, _ in notices_in(spark, tmp_path) if reason == "key_types_clash"} == refused
 
 
 MERGE_INPUTS = {
