@@ -86,8 +86,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if isinstance(hint, types.UnionType):
         hint = typing.get_args(hint)[0]
 
+    many = typing.get_origin(hint) is Sequence
     if parameter.kind is not parameter.KEYWORD_ONLY:
-        command.add_argument(parameter.name, nargs=None if required else "?")
+        command.add_argument(parameter.name, nargs="+" if many else None if required else "?")
     elif hint is Site:
         command.add_argument(option, type=Site.from_toml, default=DEFAULT_SITE, metavar="TOML", help="site settings")
     elif hint is Pace:
@@ -96,7 +97,6 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif hint is bool:
         command.add_argument(option, action="store_true")
     else:
-        many = typing.get_origin(hint) is Sequence
         command.add_argument(
             option,
             type=typing.get_args(hint)[0] if many else hint,

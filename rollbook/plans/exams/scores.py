@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,12 +127,12 @@ def write_score_sheet(scores: DataFrame, path: str) -> DataFrame:
 
 
 def convert_exam_reports(
-    spark: SparkSession, source: str, output: str, *, kind: str = "final", school_name: str | None = None
+    spark: SparkSession, sources: Sequence[str], output: str, *, kind: str = "final", school_name: str | None = None
 ) -> DataFrame:
-    """Make a score sheet from one saved report, or from every ``*.html`` at any depth in a folder."""
+    """Make a score sheet from saved reports, and from every ``*.html`` at any depth in folders."""
     if kind not in SCORE_READERS:
         raise ValueError(f"reports are {' or '.join(SCORE_READERS)}, not {kind!r}")
-    found = find_files(spark, [source], "*.html")
+    found = find_files(spark, [sources] if isinstance(sources, str) else sources, "*.html")
     pages = listed_paths(found).join(found, "file_path", "left")
     pages = pages.select(
         "file_path", F.lit(NO_SCHOOL).cast("bigint").alias("school_id"), F.col("file_text").alias("html")

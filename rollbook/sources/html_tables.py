@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +21,9 @@ from rollbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Browsers honour no wider span than this.
-MAX_COLSPAN = 1000
+# Column numbers are 32-bit integers, so this is where every grid ends.
+_END_OF_GRID = 2**31 - 1
+_COLUMNS_PER_STEP = 10_000
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -39,6 +42,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # A cell as written: whether it is a heading, its attributes, and the stretches of its text.
 _Cell = tuple[bool, str, list[str]]
 _Rows = list[list[_Cell]]
+# The columns that a cell fills in one row, from the first to just beyond the last, its kind, and its tidied text.
+_Stretch = tuple[int, int, bool, str]
 
 
 def html_cells(pages: DataFrame) -> DataFrame:
@@ -47,38 +52,57 @@ def html_cells(pages: DataFrame) -> DataFrame:
     Adds ``table_no``, ``row_no`` and ``col_no``, all from 0, ``is_header`` and ``cell_text``. Tables are
     counted by start tag, nested ones included, and a spanning cell is copied to every position it covers.
     """
-    cells = F.arrow_udf(
-        _all_cells, "array<struct<table_no int, row_no int, col_no int, is_header boolean, cell_text string>>"
+    stretches = F.arrow_udf(
+        _all_stretches,
+        "array<struct<table_no int, row_no int, start int, end int, is_header boolean, cell_text string>>",
+    )
+    # In two steps, so that not even an absurdly wide cell needs an array of all its columns.
+    steps = F.sequence("start", F.col("end") - 1, F.lit(_COLUMNS_PER_STEP))
+    step_end = F.col("start") + F.least(F.col("end") - F.col("start"), F.lit(_COLUMNS_PER_STEP))
+    return (
+        pages.select("*", F.inline(stretches("html")))
+        .withColumn("start", F.explode(steps))
+        .withColumn("start", F.explode(F.sequence("start", step_end - 1)))
+        .withColumnRenamed("start", "col_no")
+        .drop("html", "end")
     )
-    return pages.select("*", F.inline(cells("html"))).drop("html")
 
 
 def html_table_rows(pages: DataFrame, table_no: int) -> DataFrame:
-    """Replace ``html`` by ``rows``, one table as an array of rows of text; null if the page lacks it."""
+    """Replace ``html`` by ``rows``, one table as an array of rows of text; null if the page lacks it.
+
+    Neighbouring columns that the same cells span in every row count as one, which keeps each cell under its heading.
+    """
     rows = F.arrow_udf(lambda texts: _one_table(table_no, texts), "array<array<string>>")
     return with_column_once(pages, "rows", rows("html")).drop("html")
 
 
-def _all_cells(pages: pa.Array) -> pa.Array:
-    cells = [
+def _all_stretches(pages: pa.Array) -> pa.Array:
+    stretches = [
         [
-            (table_no, row_no, col_no, *cell)
+            (table_no, row_no, *stretch)
             for table_no, rows in enumerate(_scan(page))
             for row_no, line in enumerate(_lay_out(rows))
-            for col_no, cell in line.items()
+            for stretch in line
         ]
         for page in pages.to_pylist()
     ]
-    positions = [(name, pa.int32()) for name in ("table_no", "row_no", "col_no")]
-    return pa.array(cells, pa.list_(pa.struct([*positions, ("is_header", pa.bool_()), ("cell_text", pa.string())])))
+    positions = [(name, pa.int32()) for name in ("table_no", "row_no", "start", "end")]
+    return pa.array(stretches, pa.list_(pa.struct([*positions, ("is_header", pa.bool_()), ("cell_text", pa.string())])))
 
 
 def _one_table(table_no: int, pages: pa.Array) -> pa.Array:
-    def texts(line: dict[int, tuple[bool, str]]) -> list[str]:
-        return [line[column][1] if column in line else "" for column in range(max(line, default=-1) + 1)]
+    def texts(grid: list[list[_Stretch]]) -> Iterator[list[str]]:
+        edges = sorted({edge for line in grid for stretch in line for edge in stretch[:2]})
+        place = {edge: number for number, edge in enumerate(edges)}
+        for line in grid:
+            row: list[str] = []
+            for start, end, _, text in line:
+                row += [""] * (place[start] - len(row)) + [text] * (place[end] - place[start])
+            yield row
 
     grids = [
-        [texts(line) for line in _lay_out(tables[table_no])] if table_no < len(tables) else None
+        list(texts(_lay_out(tables[table_no]))) if table_no < len(tables) else None
         for tables in map(_scan, pages.to_pylist())
     ]
     return pa.array(grids, pa.list_(pa.list_(pa.string())))
@@ -116,25 +140,33 @@ def _scan(page: str | None) -> list[_Rows]:
     return tables
 
 
-def _lay_out(rows: _Rows) -> list[dict[int, tuple[bool, str]]]:
-    """For each row, its filled columns with the kind and the tidied text of the cell that covers them."""
-    grid: list[dict[int, tuple[bool, str]]] = [{} for _ in rows]
+def _lay_out(rows: _Rows) -> list[list[_Stretch]]:
+    """The stretches of each row, from left to right. Where spans overlap, the earlier cell keeps its place."""
+    grid: list[list[_Stretch]] = [[] for _ in rows]
     for row_no, row in enumerate(rows):
-        line, column = grid[row_no], 0
+        line, passed, column = grid[row_no], 0, 0
         for is_header, attributes, text in row:
-            cell = (is_header, " ".join("".join(map(html.unescape, text)).split()))
-            while column in line:
-                column += 1
-            line[column] = cell
-            if attributes:
-                spans = dict(_spans(attributes))
-                for covered in grid[row_no : row_no + spans.get("rowspan", 1)]:
-                    for offset in range(min(spans.get("colspan", 1), MAX_COLSPAN)):
-                        covered.setdefault(column + offset, cell)
+            while passed < len(line) and line[passed][0] == column:
+                passed, column = passed + 1, line[passed][1]
+            spans = dict(_spans(attributes)) if attributes else {}
+            end = min(column + spans.get("colspan", 1), _END_OF_GRID)
+            tidied = " ".join("".join(map(html.unescape, text)).split())
+            for covered in grid[row_no : row_no + spans.get("rowspan", 1)]:
+                _fill(covered, column, end, is_header, tidied)
     return grid
 
 
+def _fill(line: list[_Stretch], start: int, end: int, is_header: bool, text: str) -> None:
+    """Give a cell whatever columns are still free between ``start`` and ``end``."""
+    at = bisect_right(line, start, key=itemgetter(1))
+    while start < end:
+        free_until = min(line[at][0], end) if at < len(line) else end
+        if start < free_until:
+            line.insert(at, (start, free_until, is_header, text))
+        start, at = line[at][1], at + 1
+
+
 def _spans(attributes: str) -> Iterator[tuple[str, int]]:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
-        if number := re.match(r"\s*0*([1-9][0-9]{0,8})", "".join(spellings)):
-            yield name.lower(), int(number[1])
+        if number := re.match(r"\s*0*([1-9][0-9]*)", "".join(spellings)):
+            yield name.lower(), int(min(float(number[1]), _END_OF_GRID))

@@ -80,10 +80,9 @@ def test_reports_are_found_at_any_depth_and_bad_ones_are_quarantined(spark, tmp_
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_text(page)
 
-    for source in ("in/a/b/good.html", "in"):
-        scores.convert_exam_reports(
-            spark, str(tmp_path / source), str(tmp_path / "out.csv"), kind="raw", school_name="Ours"
-        )
+    for sources in (["in/a/b/good.html"], ["in/empty.html", "in/a/b"], ["in"]):
+        paths = [str(tmp_path / source) for source in sources]
+        scores.convert_exam_reports(spark, paths, str(tmp_path / "out.csv"), kind="raw", school_name="Ours")
         assert read_csv_file(tmp_path / "out.csv")[1:] == [["Ann", "Lee", "40", "30", "70", "na", " ", "4", "Ours"]]
     assert {(reason, subject.rsplit("/", 1)[1]) for _, reason, subject in notices_in(spark, tmp_path)} == {
         ("name_not_split", "good.html#1"),

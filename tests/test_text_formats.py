@@ -131,3 +131,12 @@ def test_spans_push_later_cells_right_and_leave_gaps_in_short_rows(spark):
     page = "<table><tr><td rowspan=2>a<td>b<td rowspan=9>c<tr><td>d<td>e<tr></table>"
     pages = frame(spark, "html string", [(page,), ("<p>no table",)])
     assert rows_of(html_table_rows(pages, 0)) == [([["a", "b", "c"], ["a", "d", "c", "e"], ["", "", "c"]],), (None,)]
+
+
+def test_a_span_of_any_width_covers_all_its_columns(spark):
+    pages = frame(spark, "html string", [("<table><tr><td colspan=25000>wide<td>next</table>",)])
+    cells = [(column, "wide") for column in range(25_000)] + [(25_000, "next")]
+    assert sorted(rows_of(html_cells(pages).select("col_no", "cell_text"))) == cells
+
+    page = "<table><tr><th colspan=1000000001>a<th>b<tr><td colspan=1000000000>c<td>d<td>e</table>"
+    assert rows_of(html_table_rows(frame(spark, "html string", [(page,)]), 0)) == [([["a", "a", "b"], ["c", "d", "e"]],)]
