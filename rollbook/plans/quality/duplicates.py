@@ -9,19 +9,24 @@ from rollbook.config import DEFAULT_SITE, Site
 from rollbook.functions.dates import parse_date
 from rollbook.functions.names import full_name, student_address
 from rollbook.functions.text import is_blank, match_form
+from rollbook.operators.joins import lookup
 from rollbook.operators.similarity import edit_distance_pairs, trigram_similar_pairs
 from rollbook.plans.roster.people import graded_students
 from rollbook.sources.tables import Roster, Schools
+from rollbook.storage.workspace import measured
 
 
 def shared_addresses(roster: Roster, site: Site = DEFAULT_SITE) -> DataFrame:
-    address = F.lower(student_address("first_name", "last_name", site)).alias("address")
-    claims = graded_students(roster).groupBy("school_id", address).agg(
-        F.count("*").alias("claimants"),
-        F.array_join(F.sort_array(F.collect_list("student_id")), ",").alias("student_ids"),
-        F.size(F.collect_set(parse_date("dob"))).cast("bigint").alias("birth_dates"),
+    """Claims are counted first, so ids are gathered only for the addresses that collide."""
+    key = ["school_id", "address"]
+    claims = graded_students(roster).withColumn("address", F.lower(student_address("first_name", "last_name", site)))
+    counted = claims.groupBy(*key).agg(
+        F.count("*").alias("claimants"), F.count_distinct(parse_date("dob")).alias("birth_dates")
     )
-    return claims.where(F.col("claimants") > 1)
+    contested = lookup(claims, measured(counted.where(F.col("claimants") > 1)), key)
+    student_ids = F.array_join(F.sort_array(F.collect_list("student_id")), ",").alias("student_ids")
+    gathered = contested.groupBy(*key, "claimants", "birth_dates").agg(student_ids)
+    return gathered.select(*key, "claimants", "student_ids", "birth_dates")
 
 
 def students_entered_twice(roster: Roster, max_edits: int = 2) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.postal import state_code, street_address, tidy_city_state_zip
 from rollbook.functions.text import or_empty, recode, strip_text
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import tiled_join
 from rollbook.operators.keyed import last_row_per_key, pivot_slots
 from rollbook.plans.roster.people import is_primary_contact
 from rollbook.sources.tables import Roster, Schools, read_table
@@ -87,16 +87,14 @@ def pair_with_students(contacts: DataFrame, roster: Roster, *columns: Column | s
     """Pair contact rows with each student on their family's list, carrying ``columns`` along.
 
     Gives one row per ``student_id`` and ``contact_id``; the last listed family, then contact row, wins.
-    Repeats are removed from both sides first, so they cannot multiply.
+    Repeats are removed from both sides first, so they cannot multiply, and a huge family is cut into tiles.
     """
     listed = contacts.select(*FAMILY, "contact_id", "source_pos", *columns)
-    families = roster.families.select(*FAMILY, F.col("source_pos").alias("family_pos"), "student_ids")
-    pairs = (
-        lookup(last_row_per_key(listed, [*FAMILY, "contact_id"], ["source_pos"]), families, FAMILY)
-        .withColumn("student_id", F.explode(F.array_distinct("student_ids")))
-        .where(F.isnotnull("student_id"))
-        .drop("student_ids", "family_id")
-    )
+    adults = last_row_per_key(listed, [*FAMILY, "contact_id"], ["source_pos"])
+    children = roster.families.select(
+        *FAMILY, F.col("source_pos").alias("family_pos"), F.explode(F.array_distinct("student_ids")).alias("student_id")
+    ).dropna(subset=[*FAMILY, "student_id"])
+    pairs = tiled_join(adults, children, FAMILY, F.col("contact_id"), F.col("student_id")).drop("family_id")
     return last_row_per_key(pairs, ["school_id", "student_id", "contact_id"], ["family_pos", "source_pos"])
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import columns, diff, graph, joins, keyed, ordering, similarity
 from rollbook.operators.holdout import holdout_rule
+from rollbook.plans.roster import families
+from rollbook.sources.tables import TABLE_SCHEMAS, Roster
 from tests.support import bag, executed_plan, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -115,6 +117,30 @@ def test_the_pairs_of_one_key_are_spread_over_tasks(spark):
     assert sum(shares) == 90_000 and max(shares) < 90_000 / 4
 
 
+@pytest.mark.parametrize(("how", "rows"), [("left", 1_160_000), ("inner", 160_000)])
+def test_a_hot_key_without_partners_is_spread_or_dropped(spark, how, rows):
+    key = (F.col("id") >= 400).cast("int").alias("key")
+    left, right = spark.range(1_000_400).select(F.col("id").alias("a"), key), spark.range(400).select("id", key)
+    pairs = joins.tiled_join(left, right, ["key"], F.col("a"), F.col("id"), how, pairs_per_tile=10_000)
+    shares = [share for _, share in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == rows and max(shares) < rows / 3
+    assert joins.Tiling(left, right, ["key"]).place_left(F.col("a")).where("key = 1").isEmpty()
+
+
+def test_the_pairs_of_a_huge_family_are_spread_over_tasks(spark, monkeypatch):
+    ids = [str(number) for number in range(1000)]
+    tables = {
+        "families": [{"school_id": 1, "family_id": "f", "source_pos": 0, "student_ids": ids}],
+        "family_contacts": [{"school_id": 1, "family_id": "f", "source_pos": int(own), "contact_id": own} for own in ids],
+    }
+    roster = Roster(lambda name: frame(spark, TABLE_SCHEMAS[name], tables[name]))
+    # Without the shuffles that drop repeats, the pairs stay in the tasks that made them.
+    monkeypatch.setattr(families, "last_row_per_key", lambda rows, *_: rows)
+    pairs = families.pair_with_students(roster.family_contacts, roster)
+    shares = [share for _, share in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 10**6 and max(shares) < 10**6 / 2
+
+
 def test_components_of_long_chains_stars_and_tangles(spark, dice):
     chain = dice.sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 199)), (7, 7)]
