@@ -44,7 +44,9 @@ class Crawl:
 
     def answers(self, pulls: DataFrame) -> DataFrame:
         """The one reply that counts for each request of the given pulls."""
-        return last_row_per_key(self.usable_replies(pulls), REQUEST, REPLY_ORDER)
+        winners = lookup(self.requests.select(*PULL, "reply_id"), pulls, PULL, "left_semi")
+        deliveries = lookup(self.replies.where("usable"), measured(winners), winners.columns, "left_semi")
+        return last_row_per_key(deliveries, REQUEST, REPLY_ORDER)
 
     def request_notices(self) -> DataFrame:
         unanswered = self.requests.where(F.isnull("reply_id"))

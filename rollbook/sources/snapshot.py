@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -17,14 +18,14 @@ from rollbook.sources.crawl import Crawl, crawl
 from rollbook.sources.entities import ENTITIES
 from rollbook.sources.replies import records_of
 from rollbook.sources.service import PULL, ReplySource
-from rollbook.storage.filesystem import ensure_folder, finished_folders, join, mark_done, unique_name
+from rollbook.storage.filesystem import ensure_folder, finished_folders, join, mark_done, parent_of, unique_name
 from rollbook.storage.notices import write_notices
-from rollbook.storage.workspace import materialize
+from rollbook.storage.workspace import materialize_by
 
 RECORD_TAGS = ("school_id", "parent_id", "source_pos")
 
 _MANIFEST = "manifest"
-_MANIFEST_SCHEMA = "school_id bigint, pull_id bigint, entity string, requests bigint"
+_MANIFEST_SCHEMA = "school_id bigint, pull_id bigint, entity string, requests bigint, version string"
 _TAG_SCHEMA = "school_id bigint, parent_id string, source_pos int"
 
 
@@ -47,15 +48,14 @@ class Answers:
 
     @classmethod
     def of(cls, fetched: Crawl) -> Answers:
-        # Sorted by entity, the replies let each table's scan skip the pages of the other fifteen.
-        return cls(materialize(fetched.answers(fetched.newest_complete_pulls()).sortWithinPartitions("entity")))
+        return cls(materialize_by(fetched.answers(fetched.newest_complete_pulls()), "entity"))
 
     def table(self, entity: str) -> DataFrame:
         listed = self.replies.where(F.col("entity") == entity).select(
             "school_id", "parent_id", F.posexplode(records_of(entity)).alias("source_pos", "record")
         )
         records = listed.select(*RECORD_TAGS, "record.*")
-        return records.withColumns({flag: F.col(flag).try_cast("int") for flag in ENTITIES[entity].flags})
+        return records.withColumns({flag: _whole_number(F.col(flag)) for flag in ENTITIES[entity].flags})
 
     def manifest(self) -> DataFrame:
         return self.replies.groupBy(*PULL, "entity").agg(F.count("*").alias("requests"))
@@ -64,23 +64,45 @@ class Answers:
         return self.replies.where(F.col("entity") == "school").select("school_id")
 
 
+def _whole_number(text: Column) -> Column:
+    """A flag may be spelled ``1``, ``"01"`` or ``1.0``. Anything that is no whole number is null."""
+    number = text.try_cast("decimal(38, 20)")
+    return F.when(number == F.floor(number), number.try_cast("int"))
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """One finished version of the cache: a table per entity, and a manifest of what was requested."""
+    """One finished version of the cache.
+
+    Its tables hold only the schools that were fetched for it. Its manifest covers all schools, and names the
+    ``version`` whose tables hold each.
+    """
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def versions(self) -> list[str]:
+        """The names of the version folders that this one needs."""
+        return sorted(row.version for row in self.manifest().select("version").distinct().collect())
+
     def table(self, entity: str) -> DataFrame:
         definition = ENTITIES[entity]
         fields = [
             StructField(field.name, IntegerType()) if field.name in definition.flags else field
             for field in StructType.fromDDL(f"{_TAG_SCHEMA}, {definition.fields}")
         ]
-        return self.spark.read.schema(StructType(fields)).parquet(join(self.folder, entity))
+        folders = (join(parent_of(self.folder), version, entity) for version in self.versions)
+        records = self.spark.read.schema(StructType(fields)).parquet(*folders)
+        if len(self.versions) <= 1:
+            return records
+        current = self.manifest().where(F.col("entity") == "school")
+        versioned = records.withColumn("version", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)))
+        return lookup(versioned, current, ["school_id", "version"], "left_semi").drop("version")
 
     def manifest(self) -> DataFrame:
-        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(join(self.folder, _MANIFEST))
+        entries = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(join(self.folder, _MANIFEST))
+        return entries.fillna(posixpath.basename(self.folder), ["version"])
 
     def schools(self) -> DataFrame:
         return self.manifest().where(F.col("entity") == "school").select("school_id")
@@ -133,14 +155,12 @@ def cached_snapshot(spark: SparkSession, source: ReplySource, cache_dir: str, re
 
 
 def _write_version(spark: SparkSession, fresh: EntityTables, earlier: EntityTables | None, folder: str) -> Snapshot:
-    def part(tables: EntityTables, name: str) -> DataFrame:
-        return tables.manifest() if name == _MANIFEST else tables.table(name)
+    manifest = fresh.manifest().withColumn("version", F.lit(posixpath.basename(folder)))
+    if earlier:
+        manifest = manifest.unionByName(lookup(earlier.manifest(), fresh.schools(), ["school_id"], "left_anti"))
 
     def write(name: str) -> None:
-        rows = part(fresh, name)
-        if earlier:
-            rows = rows.unionByName(lookup(part(earlier, name), fresh.schools(), ["school_id"], "left_anti"))
-        rows.write.parquet(join(folder, name))
+        (manifest if name == _MANIFEST else fresh.table(name)).write.parquet(join(folder, name))
 
     run_together(spark, *(partial(write, name) for name in (*ENTITIES, _MANIFEST)))
     mark_done(spark, folder)

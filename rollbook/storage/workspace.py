@@ -57,6 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, with a folder per value of a column, so that a filter on it reads nothing else."""
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, and have Spark free the shuffle files that led to the rows.
 

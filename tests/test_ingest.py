@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 import urllib.error
 import urllib.request
 from pathlib import Path
@@ -15,10 +16,21 @@ from rollbook.plans.api.details_upsert import student_details_upsert
 from rollbook.plans.api.stored_layout import COLUMN_NAMES, data_folder
 from rollbook.sources.crawl import crawl
 from rollbook.sources.entities import CHILD_ENTITIES, ENTITIES, ROOT_ENTITIES
-from rollbook.sources.service import HttpTransport, LiveService
-from rollbook.sources.snapshot import cached_snapshot, stored_snapshots
+from rollbook.sources.service import HttpTransport, LiveService, RecordedReplies
+from rollbook.sources.snapshot import Answers, cached_snapshot, stored_snapshots
+from rollbook.sources.tables import TABLE_SCHEMAS
 from tests.messy_district import START
-from tests.support import bag, expected, notices_in, read_csv_file, rows_of, table_rows, write_tables
+from tests.support import (
+    bag,
+    executed_plan,
+    expected,
+    frame,
+    notices_in,
+    read_csv_file,
+    rows_of,
+    table_rows,
+    write_tables,
+)
 
 # The access token and the school below are made up for the tests.
 TOKEN = "made-up-token"
@@ -84,11 +96,28 @@ def test_the_cache_is_reused_extended_and_reloaded_school_by_school(spark, tmp_p
     renamed = PAGES | {"/School/1": {"Name": "Renamed"}, "/School/2": {"Name": "Renamed"}}
     flaky = service(spark, [1, 2], log, renamed, failing=["/Student/21"])
     assert names(cached_snapshot(spark, flaky, cache, reload=True)) == {1: "First School", 2: "Renamed"}
+    latest = stored_snapshots(spark, cache)[-1]
+    assert latest.versions == [Path(first.folder).name, Path(latest.folder).name]
+    rewritten = spark.read.schema("school_id bigint").parquet(*(f"{latest.folder}/{entity}" for entity in ENTITIES))
+    assert set(rows_of(rewritten)) == {(2,)}
     assert (1, "incomplete_pull", str(flaky.pull_id)) in notices_in(spark, tmp_path / "cache")
     renaming = (2, "school", "", "2", "Name", "changed", "Second School", "Renamed")
     assert rows_of(cached_snapshot_diff(spark, cache)) == [renaming]
 
 
+def test_each_entity_table_reads_only_its_own_replies(spark, messy_dir, tmp_path):
+    source = RecordedReplies.read(spark, messy_dir)
+    answers = Answers.of(crawl(source, source.pulls(), str(tmp_path)))
+    assert re.search(r"PartitionFilters: \[[^]]*= employees", executed_plan(answers.table("employees")))
+
+
+def test_flags_may_be_any_spelling_of_a_whole_number(spark):
+    body = '[{"Active": 1.0}, {"Active": "01"}, {"Active": 1e0}, {"Active": 1.5}, {"Active": true}, {"Active": 0}]'
+    reply = {"entity": "employees", "http_status": 200, "body": body}
+    employees = Answers(frame(spark, TABLE_SCHEMAS["api_replies"], [reply])).table("employees")
+    assert [flag for (flag,) in rows_of(employees.select("Active"))] == [1, 1, 1, None, None, 0]
+
+
 def test_a_snapshot_becomes_a_roster(spark, tmp_path):
     cached_snapshot(spark, service(spark, [1], tmp_path / "log"), str(tmp_path / "cache"))
     roster = Roster.read(spark, data_folder(spark, str(tmp_path / "cache")))
