@@ -15,16 +15,15 @@ from rollbook.functions.names import split_name_last_word, staff_address, studen
 from rollbook.functions.text import file_name
 from rollbook.operators.columns import insert_column
 from rollbook.plans.feeds.classic import SORT_ORDER, spaced
-from rollbook.sources.csv_exports import SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, CsvExports
+from rollbook.session import run_together
+from rollbook.sources.csv_exports import SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, CsvExports, ParsedExports
 from rollbook.sources.tables import Schools
 from rollbook.sources.written_files import describe_written_files
 from rollbook.storage.csv_writer import SchoolFile
 from rollbook.storage.delivery import deliver
 from rollbook.storage.notices import Outcome, notice
-from rollbook.storage.workspace import output_folder
+from rollbook.storage.workspace import materialize, output_folder
 
-# The export's files, by how their names start, and the columns taken from each.
-INPUT_FILES = ("schools", "teachers", "sections", "students", "enrollments")
 SCHOOL_COLUMNS = ("School_id", "School_name", "Low_grade", "High_grade", "Principal")
 TEACHER_COLUMNS = ("Teacher_id", "School_id", "Teacher_email", "Title", "Last_name", "First_name")
 ENROLLMENT_COLUMNS = ("School_id", "Section_id", "Student_id")
@@ -55,37 +54,48 @@ STUDENT_COLUMNS = (
 )
 CONTACT_COLUMNS = ("Contact_email", "Contact_name", "Contact_phone", "Contact_sis_id")
 
+# The export's files, by how their names start, and the columns taken from each.
+INPUT_FILES = {
+    "schools": SCHOOL_COLUMNS,
+    "teachers": TEACHER_COLUMNS,
+    "sections": SECTION_COLUMNS,
+    "students": (*STUDENT_COLUMNS, *CONTACT_COLUMNS, "Contact_relationship"),
+    "enrollments": ENROLLMENT_COLUMNS,
+}
+
+Exports = CsvExports | ParsedExports
+
 _ORIGIN = (SOURCE_FILE, SOURCE_RECORD)
 
 
-def school_records(exports: CsvExports, site: Site = DEFAULT_SITE) -> DataFrame:
+def school_records(exports: Exports, site: Site = DEFAULT_SITE) -> DataFrame:
     number = F.col(SCHOOL_KEY) if site.school_number is None else F.lit(site.school_number).cast("bigint")
-    rows = insert_column(exports.named("schools").table(SCHOOL_COLUMNS), "School_number", number, after="School_name")
+    rows = insert_column(exports.table_of("schools", SCHOOL_COLUMNS), "School_number", number, after="School_name")
     return rows.withColumn("Principal_email", F.lit(site.principal_email))
 
 
-def teachers(exports: CsvExports, site: Site = DEFAULT_SITE) -> DataFrame:
+def teachers(exports: Exports, site: Site = DEFAULT_SITE) -> DataFrame:
     address = staff_address("First_name", "Last_name", "Teacher_email", site)
-    rows = exports.named("teachers").table(TEACHER_COLUMNS).withColumn("Teacher_email", address)
+    rows = exports.table_of("teachers", TEACHER_COLUMNS).withColumn("Teacher_email", address)
     return insert_column(rows, "Username", F.col("Teacher_email"), after="Teacher_email")
 
 
-def enrollments(exports: CsvExports) -> DataFrame:
-    return exports.named("enrollments").table(ENROLLMENT_COLUMNS, missing=[""])
+def enrollments(exports: Exports) -> DataFrame:
+    return exports.table_of("enrollments", ENROLLMENT_COLUMNS, missing=[""])
 
 
-def sections(exports: CsvExports) -> DataFrame:
-    return exports.named("sections").table(SECTION_COLUMNS).withColumn("Status", F.lit("Active"))
+def sections(exports: Exports) -> DataFrame:
+    return exports.table_of("sections", SECTION_COLUMNS).withColumn("Status", F.lit("Active"))
 
 
-def students(exports: CsvExports, site: Site = DEFAULT_SITE) -> DataFrame:
-    rows = exports.named("students").table(STUDENT_COLUMNS).drop(*_ORIGIN).distinct()
+def students(exports: Exports, site: Site = DEFAULT_SITE) -> DataFrame:
+    rows = exports.table_of("students", STUDENT_COLUMNS).drop(*_ORIGIN).distinct()
     rows = insert_column(rows, "Username", student_address("First_name", "Last_name", site), after="School_id")
     return rows.withColumnRenamed("Student_email", "Secondary_email")
 
 
-def guardian_users(exports: CsvExports) -> DataFrame:
-    contacts = exports.named("students").table(CONTACT_COLUMNS).where(F.isnotnull("Contact_email"))
+def guardian_users(exports: Exports) -> DataFrame:
+    contacts = exports.table_of("students", CONTACT_COLUMNS).where(F.isnotnull("Contact_email"))
     name = split_name_last_word("Contact_name")
     return (
         contacts.drop(*_ORIGIN)
@@ -95,8 +105,8 @@ def guardian_users(exports: CsvExports) -> DataFrame:
     )
 
 
-def guardian_links(exports: CsvExports) -> DataFrame:
-    links = exports.named("students").table(["Student_id", "Contact_email", "Contact_relationship"])
+def guardian_links(exports: Exports) -> DataFrame:
+    links = exports.table_of("students", ["Student_id", "Contact_email", "Contact_relationship"])
     return (
         links.where(F.isnotnull("Contact_email"))
         .select(SCHOOL_KEY, "Student_id", "Contact_email", guardian_role("Contact_relationship"))
@@ -114,20 +124,24 @@ def missing_inputs(exports: CsvExports) -> DataFrame:
 
 def write_feed(exports: CsvExports, output_dir: str, site: Site = DEFAULT_SITE, chosen: Schools = None) -> DataFrame:
     """Write the files of every school that has all five inputs, and return the list of them."""
+    parsed, inputs = run_together(
+        exports.files.sparkSession,
+        lambda: ParsedExports(exports, INPUT_FILES),
+        lambda: materialize(missing_inputs(exports)),
+    )
     files = [
-        _school_file("schools", school_records(exports, site)),
-        _school_file("teachers", teachers(exports, site)),
-        _school_file("enrollments", enrollments(exports)),
-        _school_file("sections", sections(exports)),
-        _school_file("students", students(exports, site)),
-        _school_file("user", guardian_users(exports), spaced_headings=True),
-        _school_file("guardianrelationship", guardian_links(exports), spaced_headings=True),
+        _school_file("schools", school_records(parsed, site)),
+        _school_file("teachers", teachers(parsed, site)),
+        _school_file("enrollments", enrollments(parsed)),
+        _school_file("sections", sections(parsed)),
+        _school_file("students", students(parsed, site)),
+        _school_file("user", guardian_users(parsed), spaced_headings=True),
+        _school_file("guardianrelationship", guardian_links(parsed), spaced_headings=True),
     ]
-    inputs = missing_inputs(exports)
     is_complete = F.size("lacks") == 0
     notices = [
         notice(inputs.where(~is_complete), Outcome.REFUSED, "input_file_missing", detail=F.array_join("lacks", " ")),
-        exports.named(*INPUT_FILES).ragged_notices(),
+        parsed.ragged_notices(),
     ]
     return deliver(files, inputs.where(is_complete), notices, output_dir, chosen)
 

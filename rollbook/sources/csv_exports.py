@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from rollbook.sources.folders import csv_records, find_lines, listed_paths, owni
 from rollbook.sources.tables import Schools, read_table
 from rollbook.storage.filesystem import qualified
 from rollbook.storage.notices import Outcome, notice
-from rollbook.storage.workspace import materialize, measured
+from rollbook.storage.workspace import materialize, materialize_by, measured
 
 # Cells that stand for a missing value.
 MISSING_CELLS = ("", "NA", "N/A", "NULL")
@@ -105,20 +105,19 @@ class CsvExports:
 
     def bound_to(self, headings: Sequence[str]) -> CsvExports:
         """Find the leftmost of each heading in each file, for ``bound_cell`` to pick the cells under them."""
-        places = F.transform(text_array(headings), lambda name: F.array_position("header", name).cast("int") - 1)
-        return self.with_columns(places=places)
+        return self.with_columns(places=_places(headings))
 
     def table(self, columns: Sequence[str], missing: Sequence[str] = MISSING_CELLS) -> DataFrame:
         """The listed columns of all regular records as text, after ``school_key`` and the record's origin.
 
         A column that a file lacks is null, and so are cells listed in ``missing``.
         """
-        return self.bound_to(columns).regular_records().select(
-            F.col("school_id").alias(SCHOOL_KEY),
-            F.col("file_path").alias(SOURCE_FILE),
-            F.col("record_no").alias(SOURCE_RECORD),
-            *(bound_cell(number, missing).alias(name) for number, name in enumerate(column_labels(columns))),
-        )
+        cells = (bound_cell(number, missing).alias(name) for number, name in enumerate(column_labels(columns)))
+        return self.bound_to(columns).regular_records().select(*_origin(), *cells)
+
+    def table_of(self, kind: str, columns: Sequence[str], missing: Sequence[str] = MISSING_CELLS) -> DataFrame:
+        """The ``table`` of the files named ``<kind>*.csv``."""
+        return self.named(kind).table(columns, missing)
 
     def text_table(self) -> DataFrame:
         """Like ``table``, with every column of any file. A file's second ``Note`` is called ``Note.1``."""
@@ -148,6 +147,48 @@ class CsvExports:
         return record_notice(self.records().where(is_ragged()), "ragged_record")
 
 
+class ParsedExports:
+    """Several kinds of files, read and parsed once and stored by kind, for a job that derives many tables from them.
+
+    ``layouts`` lists the columns to keep of the files named ``<kind>*.csv``. No kind may be the start of another.
+    """
+
+    def __init__(self, exports: CsvExports, layouts: Mapping[str, Sequence[str]]):
+        self._layouts = layouts
+        kind = F.coalesce(*(F.when(file_name().startswith(kind), kind) for kind in layouts))
+        places = F.coalesce(*(F.when(kind == own, _places(headings)) for own, headings in layouts.items()))
+        records = exports.named(*layouts).with_columns(kind=kind, places=places).records()
+        parsed = records.select(
+            "school_id",
+            "file_path",
+            "record_no",
+            F.when(~is_ragged(), F.col("kind")).alias("kind"),
+            F.transform("places", lambda place: F.get("cells", place)).alias("cells"),
+            F.when(is_ragged(), F.col("record")).alias("record"),
+        )
+        self._records = materialize_by(parsed, "kind")
+
+    def table_of(self, kind: str, columns: Sequence[str], missing: Sequence[str] = MISSING_CELLS) -> DataFrame:
+        cells = (_unless(F.col("cells")[self._layouts[kind].index(name)], missing).alias(name) for name in columns)
+        return self._records.where(F.col("kind") == kind).select(*_origin(), *cells)
+
+    def ragged_notices(self) -> DataFrame:
+        return record_notice(self._records.where(F.isnull("kind")), "ragged_record")
+
+
+def _origin() -> list[Column]:
+    names = {"school_id": SCHOOL_KEY, "file_path": SOURCE_FILE, "record_no": SOURCE_RECORD}
+    return [F.col(column).alias(name) for column, name in names.items()]
+
+
+def _places(headings: Sequence[str]) -> Column:
+    return F.transform(text_array(headings), lambda name: F.array_position("header", name).cast("int") - 1)
+
+
+def _unless(text: Column, missing: Sequence[str]) -> Column:
+    return F.when(~F.array_contains(text_array(missing), text), text) if missing else text
+
+
 def _files(texts: DataFrame) -> DataFrame:
     headed = texts.withColumn("header", first_record("file_text")).drop("file_text")
     return headed.withColumn("header", split_cells("header"))
@@ -175,8 +216,7 @@ def is_ragged() -> Column:
 
 def bound_cell(number: int, missing: Sequence[str] = ()) -> Column:
     """A record's cell under the heading at this position of ``bound_to``; null if it is listed in ``missing``."""
-    text = F.expr(f"get(cells, get(places, {number}))")
-    return F.when(~F.array_contains(text_array(missing), text), text) if missing else text
+    return _unless(F.expr(f"get(cells, get(places, {number}))"), missing)
 
 
 def column_labels(headings: Sequence[str]) -> list[str]:

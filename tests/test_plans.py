@@ -11,7 +11,7 @@ from rollbook.plans.quality import audits, links, rules
 from rollbook.plans.reports.class_directory import class_lists
 from rollbook.plans.reports.registration import registrations
 from rollbook.plans.roster import people
-from rollbook.sources.csv_exports import CsvExports
+from rollbook.sources.csv_exports import CsvExports, ParsedExports
 from rollbook.sources.tables import read_table
 from tests.support import executed_plan
 
@@ -54,3 +54,10 @@ def test_the_choice_of_schools_and_of_nested_fields_reaches_the_scan(spark, mess
 
 def test_the_group_prefix_reaches_the_scan(spark, messy_dir):
     assert "StringStartsWith(display_name,Exp0824_)" in executed_plan(group_cleanup_plan(spark, messy_dir))
+
+
+def test_converted_tables_read_only_the_parsed_records_of_their_kind(spark, messy_dir):
+    parsed = ParsedExports(CsvExports.read(spark, messy_dir), conversion.INPUT_FILES)
+    plan = executed_plan(conversion.guardian_links(parsed))
+    assert "file_text" not in plan and re.search(r"PartitionFilters: \[[^]]*= students", plan)
+    assert "file_text" not in executed_plan(conversion.missing_inputs(CsvExports.read(spark, messy_dir)))
