@@ -28,6 +28,9 @@ JOBS_BY_TOPIC = {
         ingest.api_crawl,
         ingest.snapshot_ingest,
         ingest.api_to_roster_feed,
+        ingest.api_to_classic_feed,
+        ingest.api_to_account_list,
+        ingest.api_to_validation_report,
         ingest.api_registration_report,
     ),
     "Feeds": (

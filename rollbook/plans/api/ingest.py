@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 
@@ -10,19 +11,31 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_SITE, Site
 from rollbook.operators.joins import unreferenced_rows
-from rollbook.plans.api.stored_layout import roster_folder
-from rollbook.plans.feeds import v21
-from rollbook.plans.reports.registration import registration_report
+from rollbook.plans.api.stored_layout import Repeats, prepared, roster_folder, snapshot_roster
+from rollbook.plans.directory.account_list import account_list, write_account_list
+from rollbook.plans.feeds import classic, v21
+from rollbook.plans.quality.rules import validate
+from rollbook.plans.reports.registration import write_registrations
+from rollbook.plans.roster.schools import sole_principals
 from rollbook.sources.crawl import crawl
 from rollbook.sources.service import HttpTransport, LiveService, RecordedReplies, ReplySource
-from rollbook.sources.snapshot import cached_snapshot
+from rollbook.sources.snapshot import Snapshot, cached_snapshot
 from rollbook.sources.tables import Roster, Schools, of_schools
-from rollbook.sources.written_files import read_written_rows
+from rollbook.sources.written_files import read_written_lines, read_written_rows
 from rollbook.storage.filesystem import join, unique_name
 from rollbook.storage.notices import Outcome, notice, write_notices
-from rollbook.storage.workspace import output_folder
+from rollbook.storage.workspace import materialize, output_folder
+
+log = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "ROLLBOOK_API_TOKEN"
+# Marks a classic feed as a trial if the caller gives no password for the teachers.
+TRIAL_PASSWORD = "example-only"
+
+
+def _unfetched_notices(source: ReplySource, snapshot: Snapshot) -> DataFrame:
+    unfetched = unreferenced_rows(source.schools(), snapshot.schools(), ["school_id"])
+    return notice(unfetched, Outcome.REFUSED, "no_complete_pull")
 
 
 def feed_from_source(
@@ -37,9 +50,8 @@ def feed_from_source(
     """Write the version 2.1 feed from the cached snapshot of a source, and return the users files' rows."""
     cache_dir, output_dir = output_folder(spark, cache_dir, "cache"), output_folder(spark, output_dir, "feed-v21")
     snapshot = cached_snapshot(spark, source, cache_dir, reload)
-    roster = Roster.read(spark, roster_folder(snapshot, site), schools)
-    unfetched = unreferenced_rows(source.schools(), snapshot.schools(), ["school_id"])
-    written = v21.write_feed(roster, output_dir, site, (notice(unfetched, Outcome.REFUSED, "no_complete_pull"),))
+    roster = prepared(snapshot_roster(snapshot, site, schools))
+    written = v21.write_feed(roster, output_dir, site, (_unfetched_notices(source, snapshot),))
     return read_written_rows(written.where(F.col("file_name") == "users"), v21.USER_COLUMNS)
 
 
@@ -129,4 +141,83 @@ def api_registration_report(
     """Write the registration sheets from recorded replies, by way of the same cache as the feed."""
     source = RecordedReplies.read(spark, data_dir, schools)
     snapshot = cached_snapshot(spark, source, output_folder(spark, cache_dir, "cache"), reload)
-    return registration_report(spark, roster_folder(snapshot, site), output_dir, schools=schools, site=site)
+    roster = prepared(snapshot_roster(snapshot, site, schools))
+    return write_registrations(roster, output_folder(spark, output_dir, "registrations"), site)
+
+
+def api_to_classic_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cache_dir: str | None = None,
+    reload: bool = False,
+    schools: Schools = None,
+    site: Site = DEFAULT_SITE,
+    teacher_password: str | None = None,
+) -> DataFrame:
+    """Write the classic feed from recorded replies, and return every record of its files as read back.
+
+    A school needs a current year, exactly one school record and exactly one record of an employee who is their
+    own manager. The teachers' first password is best given in the environment variable ROLLBOOK_TEACHER_PASSWORD.
+    Headers have the ``line_no`` 0, and the records of the unsorted sections file have none.
+    """
+    source = RecordedReplies.read(spark, data_dir, schools)
+    cache_dir, output_dir = output_folder(spark, cache_dir, "cache"), output_folder(spark, output_dir, "feed-classic")
+    snapshot = cached_snapshot(spark, source, cache_dir, reload)
+    if (password := classic.given_password(spark, teacher_password)) is None:
+        log.warning("No password was given for the teachers, so this feed is only fit for a trial.")
+        password = classic.given_password(spark, TRIAL_PASSWORD)
+
+    listed = prepared(snapshot_roster(snapshot, site, schools))
+    single = snapshot.table("school").groupBy("school_id").count().where(F.col("count") == 1)
+    identified, ambiguous = (listed.schools.join(single, "school_id", how) for how in ("left_semi", "left_anti"))
+    roster = prepared(Roster(lambda name: identified if name == "schools" else listed.load(name), schools), ["schools"])
+    principals = sole_principals(snapshot_roster(snapshot, site, schools, Repeats.ALL))
+    notices = [_unfetched_notices(source, snapshot), notice(ambiguous, Outcome.REFUSED, "no_single_school_record")]
+    lines = read_written_lines(classic.write_feed(roster, principals, output_dir, site, password, notices), "|")
+    has_place = F.col("file_name").isin(*classic.SORT_ORDER) | (F.col("line_no") == 0)
+    return lines.withColumn("line_no", F.when(has_place, F.col("line_no")))
+
+
+def api_to_account_list(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cache_dir: str | None = None,
+    reload: bool = False,
+    schools: Schools = None,
+    site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """Write each school's student account list from recorded replies, as the roster for the directory jobs.
+
+    A student's last record decides. A school without a complete pull gets no list, rather than an empty one.
+    """
+    source = RecordedReplies.read(spark, data_dir, schools)
+    cache_dir, output_dir = output_folder(spark, cache_dir, "cache"), output_folder(spark, output_dir, "accounts")
+    snapshot = cached_snapshot(spark, source, cache_dir, reload)
+    roster = prepared(snapshot_roster(snapshot, site, schools, Repeats.LAST), ["students"])
+    accounts = materialize(account_list(roster, site))
+    served = of_schools(snapshot.schools(), schools)
+    write_account_list(accounts, roster, output_dir, served, [_unfetched_notices(source, snapshot)])
+    return accounts
+
+
+def api_to_validation_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cache_dir: str | None = None,
+    reload: bool = False,
+    schools: Schools = None,
+    site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """Check the nine data-quality rules on recorded replies. A record that is listed twice is checked twice."""
+    source = RecordedReplies.read(spark, data_dir, schools)
+    cache_dir, output_dir = output_folder(spark, cache_dir, "cache"), output_folder(spark, output_dir, "validation")
+    snapshot = cached_snapshot(spark, source, cache_dir, reload)
+    write_notices([_unfetched_notices(source, snapshot)], output_dir)
+    families = snapshot_roster(snapshot, site, schools).families
+    return validate(snapshot_roster(snapshot, site, schools, Repeats.ALL), site, families=families)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from enum import Enum, auto
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +16,9 @@ from rollbook.operators.keyed import first_row_per_key, last_row_per_key
 from rollbook.plans.roster.people import can_have_staff_address, is_active_teacher, is_graded_student
 from rollbook.session import run_together
 from rollbook.sources.snapshot import EntityTables, Snapshot, stored_snapshots
-from rollbook.sources.tables import ROSTER_TABLES, TABLE_SCHEMAS, Roster
+from rollbook.sources.tables import ROSTER_TABLES, TABLE_SCHEMAS, Roster, Schools
 from rollbook.storage.filesystem import finished_folders, join, mark_done, unique_name
+from rollbook.storage.workspace import materialize
 
 # The roster's name for each field of the service's records.
 COLUMN_NAMES = {
@@ -77,10 +80,30 @@ COLUMN_NAMES = {
 _RECORD = ["school_id", "ID"]
 
 
-def snapshot_roster(snapshot: EntityTables, site: Site = DEFAULT_SITE) -> Roster:
-    """The snapshot as a roster, so that every feed, sheet and check can run on fresh replies."""
-    layout = _RosterLayout(snapshot, site)
-    return Roster(lambda name: getattr(layout, name)().select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names))
+class Repeats(Enum):
+    """Which records count where a reply lists an id several times."""
+
+    LAST_ELIGIBLE = auto()
+    LAST = auto()
+    ALL = auto()
+
+
+def snapshot_roster(
+    snapshot: EntityTables, site: Site = DEFAULT_SITE, schools: Schools = None, repeats: Repeats = Repeats.LAST_ELIGIBLE
+) -> Roster:
+    """The snapshot as a roster, so that every feed, sheet and check can run on fresh replies.
+
+    By default a record that puts someone in the feeds outranks a later one of the same id that does not.
+    """
+    layout = _RosterLayout(snapshot, site, repeats)
+    return Roster(lambda name: getattr(layout, name)().select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names), schools)
+
+
+def prepared(roster: Roster, tables: Sequence[str] = ROSTER_TABLES) -> Roster:
+    """The roster with these tables computed once, for a job that reads them many times."""
+    loaded = [roster.load(name) for name in tables]
+    stored = dict(zip(tables, run_together(loaded[0].sparkSession, *(partial(materialize, rows) for rows in loaded))))
+    return Roster(lambda name: stored[name] if name in stored else roster.load(name), roster.chosen)
 
 
 def roster_folder(snapshot: Snapshot, site: Site = DEFAULT_SITE) -> str:
@@ -105,13 +128,13 @@ def data_folder(spark: SparkSession, path: str, site: Site = DEFAULT_SITE) -> st
 
 
 class _RosterLayout:
-    """One method per roster table. Records without an id are left out, and of repeated ones the last counts.
+    """One method per roster table. Records without an id are left out.
 
     Every list that is gathered here came in a single reply, and is no larger than that reply was.
     """
 
-    def __init__(self, snapshot: EntityTables, site: Site):
-        self._snapshot, self._site = snapshot, site
+    def __init__(self, snapshot: EntityTables, site: Site, repeats: Repeats):
+        self._snapshot, self._site, self._repeats = snapshot, site, repeats
 
     def schools(self) -> DataFrame:
         names = last_row_per_key(self._records("school"), ["school_id"], ["source_pos"])
@@ -146,7 +169,7 @@ class _RosterLayout:
             "source_pos",
             F.struct(*COLUMN_NAMES["student_details"].values()).alias("details"),
         )
-        details = last_row_per_key(details, _RECORD, [is_graded_student(), "source_pos"]).drop("source_pos")
+        details = self._last(details, is_graded_student()).drop("source_pos")
         answers = F.col("Local.General").cast("array<struct<field_name string, field_value string>>")
         forms = self._about("student_custom_fields").select(*_RECORD, answers.alias("custom_fields"))
         students = self._listed("students").join(details, _RECORD, "left").join(forms, _RECORD, "left")
@@ -158,7 +181,6 @@ class _RosterLayout:
         )
 
     def employees(self) -> DataFrame:
-        """A record that puts someone in the feeds outranks a later one that does not."""
         teaches = is_active_teacher().eqNullSafe(True)
         preferred = [teaches & can_have_staff_address(self._site), teaches]
         return self._listed("employees", *preferred).withColumnRenamed("ID", "employee_id")
@@ -175,8 +197,13 @@ class _RosterLayout:
     def _records(self, entity: str) -> DataFrame:
         return self._snapshot.table(entity).withColumnsRenamed(COLUMN_NAMES.get(entity, {}))
 
-    def _listed(self, entity: str, *preferred: Column) -> DataFrame:
-        return last_row_per_key(self._records(entity).where(F.isnotnull("ID")), _RECORD, [*preferred, "source_pos"])
+    def _listed(self, entity: str, *eligibility: Column) -> DataFrame:
+        records = self._records(entity).where(F.isnotnull("ID"))
+        return records if self._repeats is Repeats.ALL else self._last(records, *eligibility)
+
+    def _last(self, records: DataFrame, *eligibility: Column) -> DataFrame:
+        preferred = eligibility if self._repeats is Repeats.LAST_ELIGIBLE else ()
+        return last_row_per_key(records, _RECORD, [*preferred, "source_pos"])
 
     def _about(self, entity: str) -> DataFrame:
         """The first record of each reply, keyed by the id it was requested for."""
@@ -189,7 +216,7 @@ class _RosterLayout:
 
     def _in_parent_order(self, entity: str, parent: str) -> DataFrame:
         """Child records, positioned by their parent's place in its list and then by their own place."""
-        places = self._listed(parent).select(
+        places = self._last(self._records(parent).select(*_RECORD, "source_pos")).select(
             "school_id", F.col("ID").alias("parent_id"), F.col("source_pos").alias("place")
         )
         placed = lookup(self._records(entity).where(F.isnotnull("ID")), places, ["school_id", "parent_id"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,17 @@ def account_list(roster: Roster, site: Site = DEFAULT_SITE) -> DataFrame:
     return accounts.toDF("school_id", *LIST_COLUMNS).distinct()
 
 
-def write_account_list(accounts: DataFrame, roster: Roster, output_dir: str) -> DataFrame:
-    """Write each school's ``student_accounts.csv``, report who is not on it, and list the files."""
+def write_account_list(
+    accounts: DataFrame,
+    roster: Roster,
+    output_dir: str,
+    schools: DataFrame | None = None,
+    more_notices: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Write ``student_accounts.csv`` for ``schools``, or all that have students, and report who is not on it."""
+    served = student_counts(roster) if schools is None else schools.join(student_counts(roster), "school_id", "left")
     file = SchoolFile(LIST_FILE, accounts, LIST_COLUMNS)
-    return deliver([file], student_counts(roster), [student_notices(roster)], output_dir, roster.chosen)
+    return deliver([file], served, [student_notices(roster), *more_notices], output_dir, roster.chosen)
 
 
 def read_account_list(spark: SparkSession, path: str, schools: Schools = None) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,9 @@ from rollbook.sources.written_files import describe_written_files
 from rollbook.storage.csv_writer import SchoolFile
 from rollbook.storage.delivery import deliver
 from rollbook.storage.notices import Outcome, notice, write_notices
-from rollbook.storage.workspace import output_folder
+from rollbook.storage.workspace import materialize, output_folder
+
+PASSWORD_VARIABLE = "ROLLBOOK_TEACHER_PASSWORD"
 
 # The sorted files, each with the columns that order it as text.
 SORT_ORDER = {
@@ -45,8 +49,8 @@ def _school_column() -> Column:
     return F.col("school_id").alias("School_id")
 
 
-def school_records(roster: Roster, site: Site = DEFAULT_SITE) -> DataFrame:
-    return roster.schools.join(sole_principals(roster), "school_id").select(
+def school_records(roster: Roster, principals: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    return roster.schools.join(principals, "school_id").select(
         _school_column(),
         F.col("school_name").alias("School_name"),
         F.col("school_id").alias("School_number"),
@@ -137,17 +141,29 @@ def guardian_links(roster: Roster) -> DataFrame:
     return distinct.toDF("school_id", "SIS_ID", "Email", "Role")
 
 
-def principal_notices(roster: Roster) -> DataFrame:
-    leaderless = lookup_required(roster.schools, sole_principals(roster), ["school_id"]).missing
+def principal_notices(roster: Roster, principals: DataFrame) -> DataFrame:
+    leaderless = lookup_required(roster.schools, principals, ["school_id"]).missing
     return notice(leaderless, Outcome.REFUSED, "no_single_principal")
 
 
+def given_password(spark: SparkSession, password: str | None) -> Column | None:
+    """The password, or else that in the environment. As a row of data, and no literal, it shows in no plan or log."""
+    password = password or os.environ.get(PASSWORD_VARIABLE)
+    return spark.createDataFrame(pa.table({"secret": [password]})).scalar() if password else None
+
+
 def write_feed(
-    roster: Roster, output_dir: str, site: Site = DEFAULT_SITE, teacher_password: Column | None = None
+    roster: Roster,
+    principals: DataFrame,
+    output_dir: str,
+    site: Site = DEFAULT_SITE,
+    teacher_password: Column | None = None,
+    more_notices: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Write the files of every school that has a current year and one principal, and list them."""
+    """Write the files of every school that has a current year and a row in ``principals``, and list them."""
+    principals = materialize(principals)
     tables = {
-        "schools": school_records(roster, site),
+        "schools": school_records(roster, principals, site),
         "students": students(roster),
         "sections": sections(roster, site),
         "teachers": teachers(roster, site, teacher_password),
@@ -160,12 +176,13 @@ def write_feed(
         SchoolFile(name, rows, rows.columns[1:], "school_id", SORT_ORDER[name], spaced(rows.columns[1:]))
         for name, rows in guardian_tables.items()
     ]
-    ready = schools_in_session(roster).join(sole_principals(roster), "school_id", "left_semi")
+    ready = schools_in_session(roster).join(principals, "school_id", "left_semi")
     notices = [
         notice(roster.schools.where(~has_current_year()), Outcome.REFUSED, "no_current_year"),
-        principal_notices(roster),
+        principal_notices(roster, principals),
         people.student_notices(roster),
         *people.nameless_adult_notices(roster, site),
+        *more_notices,
     ]
     return deliver(files, ready, notices, output_dir, roster.chosen)
 
@@ -183,10 +200,15 @@ def roster_feed_classic(
     *,
     schools: Schools = None,
     site: Site = DEFAULT_SITE,
+    teacher_password: str | None = None,
 ) -> DataFrame:
-    """Write the classic feed into a folder per school, and describe the files as read back."""
-    folder = output_folder(spark, output_dir, "feed-classic")
-    return describe_written_files(write_feed(Roster.read(spark, data_dir, schools), folder, site))
+    """Write the classic feed into a folder per school, and describe the files as read back.
+
+    The teachers' first password is best given in the environment variable ROLLBOOK_TEACHER_PASSWORD.
+    """
+    roster, folder = Roster.read(spark, data_dir, schools), output_folder(spark, output_dir, "feed-classic")
+    password = given_password(spark, teacher_password)
+    return describe_written_files(write_feed(roster, sole_principals(roster), folder, site, password))
 
 
 def classic_schools(
@@ -199,8 +221,9 @@ def classic_schools(
 ) -> DataFrame:
     """Each school with its principal. Schools with none or several are reported instead."""
     roster = Roster.read(spark, data_dir, schools)
-    write_notices([principal_notices(roster)], output_folder(spark, output_dir, "schools"))
-    return school_records(roster, site)
+    principals = sole_principals(roster)
+    write_notices([principal_notices(roster, principals)], output_folder(spark, output_dir, "schools"))
+    return school_records(roster, principals, site)
 
 
 def classic_students(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
@@ -216,10 +239,16 @@ def classic_sections(
 
 
 def classic_teachers(
-    spark: SparkSession, data_dir: str, *, schools: Schools = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schools: Schools = None,
+    site: Site = DEFAULT_SITE,
+    teacher_password: str | None = None,
 ) -> DataFrame:
     """Active teachers with their user names, numbered by id."""
-    return _numbered(teachers(Roster.read(spark, data_dir, schools), site), "teachers")
+    roster = Roster.read(spark, data_dir, schools)
+    return _numbered(teachers(roster, site, given_password(spark, teacher_password)), "teachers")
 
 
 def classic_enrollments(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:

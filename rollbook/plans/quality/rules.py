@@ -102,10 +102,10 @@ def staff_findings(roster: Roster, site: Site = DEFAULT_SITE) -> DataFrame:
     return _findings(active, "employees", "employee_id", violations(staff_rules(site)), _person("employee"))
 
 
-def contact_findings(roster: Roster) -> DataFrame:
+def contact_findings(roster: Roster, families: DataFrame) -> DataFrame:
     """Only the failing contacts are joined to their family, to name it."""
     failing = roster.family_contacts.select("*", violations(CONTACT_RULES))
-    named = lookup(failing, roster.families.select(*FAMILY, "family_name"), FAMILY, "left")
+    named = lookup(failing, families.select(*FAMILY, "family_name"), FAMILY, "left")
     context = F.concat_ws(" ", _person("contact"), F.lit("of family"), "family_id", "family_name")
     failure = F.inline(F.array(F.struct("rule", "field", "value")))
     return _findings(named, "family_contacts", "contact_id", failure, context)
@@ -133,11 +133,14 @@ def empty_classes(roster: Roster, count_every_enrollment: bool = False) -> DataF
     return _findings(unattended, "classes", "class_id", _always("empty_class", "class_name"), context)
 
 
-def validate(roster: Roster, site: Site = DEFAULT_SITE, count_every_enrollment: bool = False) -> DataFrame:
+def validate(
+    roster: Roster, site: Site = DEFAULT_SITE, count_every_enrollment: bool = False, families: DataFrame | None = None
+) -> DataFrame:
+    """The findings of all rules. If the roster may list a family twice, ``families`` must have each just once."""
     findings = [
         student_findings(roster),
         staff_findings(roster, site),
-        contact_findings(roster),
+        contact_findings(roster, roster.families if families is None else families),
         empty_families(roster),
         empty_classes(roster, count_every_enrollment),
     ]

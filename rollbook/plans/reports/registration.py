@@ -136,6 +136,20 @@ def head_counts(sheet: DataFrame) -> DataFrame:
     )
 
 
+def write_registrations(roster: Roster, output_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    rows = materialize(registrations(roster, site))
+    sheet = rows.where(F.isnull("lacks")).select(*ENROLLMENT, *SHEET_COLUMNS)
+    rejects = notice(
+        rows.where(F.isnotnull("lacks")),
+        Outcome.QUARANTINED,
+        F.concat(F.lit("enrollment_without_"), "lacks"),
+        "student_id",
+        "class_id",
+    )
+    deliver([SchoolFile("registrations", sheet, SHEET_COLUMNS)], student_counts(roster), [rejects], output_dir, roster.chosen)
+    return sheet
+
+
 def registration_report(
     spark: SparkSession,
     data_dir: str,
@@ -148,19 +162,8 @@ def registration_report(
 
     Enrollments whose student, class, family or teacher does not exist are quarantined.
     """
-    roster = Roster.read(spark, data_dir, schools)
     folder = output_folder(spark, output_dir, "registrations")
-    rows = materialize(registrations(roster, site))
-    sheet = rows.where(F.isnull("lacks")).select(*ENROLLMENT, *SHEET_COLUMNS)
-    rejects = notice(
-        rows.where(F.isnotnull("lacks")),
-        Outcome.QUARANTINED,
-        F.concat(F.lit("enrollment_without_"), "lacks"),
-        "student_id",
-        "class_id",
-    )
-    deliver([SchoolFile("registrations", sheet, SHEET_COLUMNS)], student_counts(roster), [rejects], folder, schools)
-    return sheet
+    return write_registrations(Roster.read(spark, data_dir, schools), folder, site)
 
 
 def class_head_counts(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
