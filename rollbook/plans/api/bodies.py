@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import decoded_escapes, dropped_escapes, repair_escapes
-from rollbook.sources.replies import HTTP_OK, flat_records, unusable_notices
+from rollbook.sources.replies import HTTP_OK, flattened, records_in
 from rollbook.sources.tables import Schools, read_table
-from rollbook.storage.notices import write_notices
-from rollbook.storage.workspace import output_folder
+from rollbook.storage.notices import Outcome, notice, write_notices
+from rollbook.storage.workspace import materialize, output_folder
 
+_ABOUT = ("school_id", "entity", "parent_id")
 
-def flat_fields(replies: DataFrame) -> DataFrame:
-    about = ["school_id", "entity", "parent_id"]
-    records = flat_records(replies.where(F.col("http_status") == HTTP_OK).select("reply_id", *about, "body").distinct())
-    leaves = records.select("*", F.explode("fields").alias("field", "value"))
-    return leaves.select("reply_id", "record_no", "field", *about, "record_key", "value")
+
+def flat_fields(read: DataFrame) -> DataFrame:
+    leaves = records_in(read).select("*", F.explode("fields").alias("field", "value"))
+    return leaves.select("reply_id", "record_no", "field", *_ABOUT, "record_key", "value")
 
 
 def repaired_bodies(replies: DataFrame) -> DataFrame:
@@ -32,10 +32,14 @@ def repaired_bodies(replies: DataFrame) -> DataFrame:
 def reply_fields_flat(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schools: Schools = None
 ) -> DataFrame:
-    """Every leaf of every record in the replies, under its dotted path. Malformed bodies are quarantined."""
+    """Every leaf of every record in the replies, under its dotted path. Unreadable bodies are quarantined."""
     answered = read_table(spark, data_dir, "api_replies", schools).where(F.col("http_status") == HTTP_OK)
-    write_notices([unusable_notices(answered)], output_folder(spark, output_dir, "fields"))
-    return flat_fields(answered)
+    distinct = answered.select("reply_id", *_ABOUT, "body").distinct().withColumn("text", F.col("body"))
+    has_problem = F.isnotnull("problem")
+    read = materialize(flattened(distinct).withColumn("text", F.when(has_problem, F.col("text"))))
+    rejects = notice(read.where(has_problem), Outcome.QUARANTINED, F.col("problem"), "reply_id", "text")
+    write_notices([rejects], output_folder(spark, output_dir, "fields"))
+    return flat_fields(read)
 
 
 def reply_escape_repair(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:

@@ -68,28 +68,43 @@ def student_sightings(replies: DataFrame) -> DataFrame:
 
 
 def flat_records(replies: DataFrame) -> DataFrame:
-    """Replace ``body`` by a row per record, without knowing the record's schema. A malformed body has none.
+    """The ``records_in`` replies that are flattened on the way."""
+    return records_in(flattened(replies))
 
-    Adds ``record_no`` from 1, ``fields``, a map from dotted path to the leaf's text, and ``record_key``:
-    the record's ID, or else the id that the request was about. Python does the walking because Spark's JSON
-    functions neither recurse to any depth nor keep numbers as they were written.
+
+def flattened(replies: DataFrame) -> DataFrame:
+    """Replace ``body`` by its ``records``, each a map from dotted path to the leaf's text, without knowing a schema.
+
+    A body that cannot be read has no records but a ``problem``: ``malformed_body``, or ``too_deeply_nested`` if
+    its thousands of levels exhaust the decoder's stack. Python does the walking because Spark's JSON functions
+    neither recurse nor keep numbers as they were written.
+    """
+    flatten = F.arrow_udf(_flatten_bodies, "records array<map<string, string>>, problem string")
+    return replies.select("*", F.inline(F.array(flatten("body", recode("entity", RECORDS_UNDER))))).drop("body")
+
+
+def records_in(replies: DataFrame) -> DataFrame:
+    """A row per record of ``flattened`` replies, with ``record_no`` from 1, its ``fields`` and a ``record_key``.
+
+    That key is the record's ID, or else the id that the request was about.
     """
-    flatten = F.arrow_udf(_flatten_bodies, "array<map<string, string>>")
-    records = replies.select(
-        "*", F.posexplode(flatten("body", recode("entity", RECORDS_UNDER))).alias("record_no", "fields")
-    )
+    records = replies.select("*", F.posexplode("records").alias("record_no", "fields")).drop("records", "problem")
     key = F.coalesce(F.try_element_at("fields", F.lit("ID")), "parent_id", F.col("school_id").cast("string"))
-    return records.withColumns({"record_no": F.col("record_no") + 1, "record_key": key}).drop("body")
+    return records.withColumns({"record_no": F.col("record_no") + 1, "record_key": key})
 
 
 def _flatten_bodies(bodies: pa.Array, records_under: pa.Array) -> pa.Array:
     decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse).decode
-    paths, values, record_ends, reply_ends = [], [], [0], [0]
+    paths, values, record_ends, reply_ends, problems = [], [], [0], [0], []
     for body, under in zip(bodies.to_pylist(), records_under.to_pylist()):
+        document, problem = None, "malformed_body"
         try:
             document = decode(body or "")
-        except (ValueError, RecursionError):
-            document = None
+        except RecursionError:
+            problem = "too_deeply_nested"
+        except ValueError:
+            pass
+        problems.append(None if isinstance(document, dict | list) else problem)
         if under:
             document = document.get(under) if isinstance(document, dict) else None
         for record in document if isinstance(document, list) else [document]:
@@ -99,7 +114,8 @@ def _flatten_bodies(bodies: pa.Array, records_under: pa.Array) -> pa.Array:
                 values += leaves.values()
                 record_ends.append(len(paths))
         reply_ends.append(len(record_ends) - 1)
-    return pa.ListArray.from_arrays(reply_ends, pa.MapArray.from_arrays(record_ends, _texts(paths), _texts(values)))
+    records = pa.ListArray.from_arrays(reply_ends, pa.MapArray.from_arrays(record_ends, _texts(paths), _texts(values)))
+    return pa.StructArray.from_arrays([records, _texts(problems)], ["records", "problem"])
 
 
 def _refuse(constant: str) -> None:

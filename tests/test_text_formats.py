@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import split_cells, split_records
 from rollbook.functions.json_text import is_json_document, json_objects
+from rollbook.plans.api.bodies import reply_fields_flat
 from rollbook.plans.exams.scores import html_table_cells
 from rollbook.sources.html_tables import html_cells, html_table_rows
 from rollbook.sources.replies import flat_records
 from tests.plain_html import page_grids
-from tests.support import bag, frame, rows_of, table_rows
+from tests.support import bag, frame, notices_in, rows_of, table_rows, write_tables
 
 # Each example is a whole batch of texts and costs a Spark job, so there are few and none is shrunk.
 in_batches = settings(
@@ -97,6 +98,15 @@ def test_flattening_keeps_numbers_as_written_and_goes_to_any_depth(spark):
     assert records == [(1, "5", leaves), (2, "5", {})]
 
 
+def test_a_reply_is_either_flattened_or_quarantined_however_deep_it_is(spark, tmp_path):
+    bodies = ['{"a":' * depth + "1" + "}" * depth for depth in (1100, 300_000)] + ['{"a":', '"text"']
+    replies = [(number, 1, None, "school", None, None, 200, body) for number, body in enumerate(bodies)]
+    fields = reply_fields_flat(spark, write_tables(tmp_path, api_replies=replies), str(tmp_path))
+    assert rows_of(fields.select("reply_id", "field")) == [(0, ".".join("a" * 1100))]
+    reasons = {(1, "too_deeply_nested", "1"), (1, "malformed_body", "2"), (1, "malformed_body", "3")}
+    assert notices_in(spark, tmp_path) == reasons
+
+
 def plain_cells(pages):
     return [
         (path, table_no, *position, *cell)
