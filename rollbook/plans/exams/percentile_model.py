@@ -23,12 +23,15 @@ from rollbook.storage.workspace import materialize, output_folder
 ship_with_tasks(__name__)
 
 MAX_POINTS = 999
-# A level with fewer examples than this uses the curve of all levels together.
-MIN_EXAMPLES = 20
+POOLED_EXAMPLES = 20.0
 
 
-def predict_percentiles(results: DataFrame) -> DataFrame:
-    """Add ``held_out`` and ``predicted_percentile`` to results with ``Level``, ``points`` and maybe a label."""
+def predict_percentiles(results: DataFrame, pooled_examples: float = POOLED_EXAMPLES) -> DataFrame:
+    """Add ``held_out`` and ``predicted_percentile`` to results with ``Level``, ``points`` and maybe a label.
+
+    A level's own curve is blended with that of all levels together. The one weighs as much as the level has
+    examples, the other as much as ``pooled_examples``.
+    """
     is_labelled = F.isnotnull("known_percentile")
     is_held_out = holdout_rule(results.where(is_labelled), ["file_path", "row_no"])
     results = results.withColumn("held_out", is_labelled & is_held_out)
@@ -36,7 +39,9 @@ def predict_percentiles(results: DataFrame) -> DataFrame:
     curves = materialize(_fit_curves(results.where(is_labelled & ~F.col("held_out"))))
     pooled = curves.where(F.isnull("Level")).select("points", F.col("percentile").alias("pooled"))
     predicted = lookup(lookup(results, curves, ["Level", "points"], "left"), pooled, ["points"], "left")
-    return predicted.select(*results.columns, F.coalesce("percentile", "pooled").alias("predicted_percentile"))
+    own_share = F.col("examples") / (F.col("examples") + pooled_examples)
+    blended = own_share * F.col("percentile") + (1 - own_share) * F.col("pooled")
+    return predicted.select(*results.columns, F.coalesce(blended, "pooled").alias("predicted_percentile"))
 
 
 def _fit_curves(examples: DataFrame) -> DataFrame:
@@ -52,8 +57,7 @@ def _fit_curves(examples: DataFrame) -> DataFrame:
         F.sum("examples").alias("examples"),
     )
     curve = F.arrow_udf(_isotonic_curves, "array<double>")("means")
-    trainable = levels.where(F.isnull("Level") | (F.col("examples") >= MIN_EXAMPLES))
-    return trainable.select("Level", F.posexplode(curve).alias("points", "percentile"))
+    return levels.select("Level", "examples", F.posexplode(curve).alias("points", "percentile"))
 
 
 def _isotonic_curves(levels: pa.Array) -> pa.Array:

@@ -165,6 +165,14 @@ def test_percentiles_rise_with_points_and_exist_for_unseen_levels(spark):
     assert all(0 <= row.predicted_percentile <= 100 for row in rows)
 
 
+def test_even_a_level_with_few_examples_moves_its_predictions(spark):
+    labelled = [("a", number, "common", 50, 20) for number in range(200)]
+    labelled += [("b", number, "rare", 50, 80) for number in range(10)]
+    rows = predict_percentiles(frame(spark, RESULTS, [*labelled, ("c", 1, "unseen", 50, None)]))
+    predicted = dict(rows_of(rows.select("Level", "predicted_percentile")))
+    assert 20 < predicted["common"] < predicted["unseen"] < predicted["rare"] < 80
+
+
 def test_nothing_is_predicted_without_labels(spark):
     predictions = predict_percentiles(frame(spark, RESULTS, [("a", 1, "1", 50, None)]))
     assert rows_of(predictions.select("held_out", "predicted_percentile")) == [(False, None)]
