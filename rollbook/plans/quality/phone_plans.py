@@ -2,8 +2,8 @@
 
 A plan says, for one calling code, which prefix is dialled at home and what national numbers look like. The
 plans that ship in ``numbering_plans.csv`` cover the larger countries by length and leading digits, and a
-file of the same layout can take their place. Under any other calling code in use, a number is only held to
-the general length limits. No plan can tell whether a number is connected.
+file of the same layout can take their place. Under any other calling code in use, a number stays unchecked.
+No plan can tell whether a number is connected.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from rollbook.sources.tables import Schools, read_table
 
 SHIPPED_PLANS = Path(__file__).with_name("numbering_plans.csv")
 
-# The calling codes of countries and territories. No code is the start of another.
+# The calling codes of countries, territories and worldwide services. No code is the start of another.
 CALLING_CODES = (
     "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
     r"|21[1-368]|2[2-46]\d|25[0-8]|29[017-9]|35\d|37[0-8]|38[0-35-79]|42[013]|5[09]\d"
-    r"|67[02-9]|68[0-35-9]|69[0-2]|85[02356]|88[06]|96[0-8]|97[0-7]|99[2-68]"
+    r"|67[02-9]|68[0-35-9]|69[0-2]|80[08]|85[02356]|870|88[0-36]|96[0-8]|97[0-79]|99[2-68]"
 )
 ANY_NATIONAL_NUMBER = r"\d{4,14}"
 MAX_DIGITS = 15
@@ -47,8 +47,8 @@ def read_plans(spark: SparkSession, path: str | Path = SHIPPED_PLANS) -> DataFra
 def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", exit_code: str = "011") -> DataFrame:
     """Read the text in ``number`` as dialled from the home country, and check it against its country's plan.
 
-    Adds ``calling_code``, ``region``, ``extension``, ``verdict`` and, for numbers that pass, ``e164_phone``.
-    The verdict is ``valid``, ``plausible`` where there is no plan, or the reason for failing.
+    Adds ``calling_code``, ``region``, ``extension``, ``verdict`` and, for valid numbers, ``e164_phone``.
+    The verdict is ``valid``, ``unchecked`` where there is no plan, or the reason for failing.
     """
     typed = single_spaced("number")
     dialled = F.regexp_extract(F.regexp_replace(typed, EXTENSION, ""), r"[+\d].*", 0)
@@ -77,7 +77,7 @@ def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", ex
     verdict = (
         F.when(F.coalesce("_digits", F.lit("")) == "", "not_a_number")
         .when(F.isnull("calling_code"), "unknown_country")
-        .when(passes & F.isnull("region"), "plausible")
+        .when(passes & F.isnull("region"), "unchecked")
         .when(passes, "valid")
         .otherwise("not_in_plan")
     )
@@ -87,7 +87,7 @@ def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", ex
         "region",
         "extension",
         verdict.alias("verdict"),
-        F.when(passes, F.concat(F.lit("+"), "_accepted")).alias("e164_phone"),
+        F.when(verdict == "valid", F.concat(F.lit("+"), "_accepted")).alias("e164_phone"),
     )
 
 
@@ -100,7 +100,7 @@ def _keyed_in(text: Column) -> Column:
 def phone_numbering_plan_check(
     spark: SparkSession, data_dir: str, *, plans_file: str | None = None, schools: Schools = None
 ) -> DataFrame:
-    """Check every filled-in phone number of every contact, as dialled from the US, and format the good ones."""
+    """Check every filled-in phone number of every contact, as dialled from the US, and format the valid ones."""
     contacts = read_table(spark, data_dir, "family_contacts", schools)
     phones = [F.col(column).alias(kind) for kind, column in PHONE_COLUMNS.items()]
     listed = ["school_id", "source_pos", "contact_id"]

@@ -80,7 +80,9 @@ NUMBERS = {
     "011 44 20 7946 0001": ("valid", "+442079460001", None),
     "+39 02 0000 0001": ("valid", "+390200000001", None),
     "+7 800 000 0001": ("valid", "+78000000001", None),
-    "+298 200001": ("plausible", "+298200001", None),
+    "+298 200001": ("unchecked", None, None),
+    "+800 0000 0001": ("unchecked", None, None),
+    "(555) 555-0142": ("not_in_plan", None, None),
     "555-0142": ("not_in_plan", None, None),
     "(911) 555-0142": ("not_in_plan", None, None),
     "+44 20 7946 001": ("not_in_plan", None, None),
