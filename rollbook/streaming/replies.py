@@ -10,6 +10,7 @@ from rollbook.functions.names import student_address
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import first_row_per_key
 from rollbook.plans.quality.rules import STUDENT_RULES, violations
+from rollbook.session import with_settings
 from rollbook.sources.replies import (
     HTTP_NO_DATA,
     HTTP_OK,
@@ -28,6 +29,13 @@ HEALTH_COUNTS = ("replies", "no_data", "failed", "malformed")
 ALERT = ("school_id", "student_id", "rule", "field", "value")
 ACCOUNT = ("school_id", "user_principal_name")
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _reply_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "api_replies", **pace.reader_options())
@@ -66,7 +74,7 @@ def stream_fetch_health(
     """Count replies, empty answers, failures and malformed bodies by UTC hour and entity.
 
     Spark's state store remembers each reply id, so a reply that is delivered again is not counted again,
-    however much later it comes. Use the RocksDB store once the ids outgrow the executors' memory.
+    however much later it comes. The store is RocksDB, so the ids take disk and not the executors' memory.
     """
     state_dir = output_folder(spark, state_dir, "fetch-health")
     health = KeyedTable(
@@ -88,7 +96,8 @@ def stream_fetch_health(
         "entity",
         *(counted.cast("bigint").alias(name) for name, counted in zip(HEALTH_COUNTS, counts)),
     )
-    maintain(tallies.dropDuplicates(["reply_id"]), [Target(health, lambda batch: batch)], state_dir, pace)
+    with with_settings(spark, STATE_ON_DISK):
+        maintain(tallies.dropDuplicates(["reply_id"]), [Target(health, lambda batch: batch)], state_dir, pace)
     return health.read()
 
 

@@ -37,6 +37,13 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, messy_dir, tmp
     assert bag(result) == bag(expected(messy_dir, job.__name__))
 
 
+def test_reply_ids_are_remembered_on_disk(spark, messy_dir, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    replies.stream_fetch_health(spark, messy_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text() and spark.conf.get(provider) == before
+
+
 def test_each_unusable_reply_is_quarantined_once(spark, messy_dir, tmp_path):
     replies.stream_latest_replies(spark, messy_dir, str(tmp_path))
     unusable = [(row["reply_id"],) for row in expected(messy_dir, "read_replies").to_pylist() if not row["usable"]]
