@@ -21,7 +21,7 @@ from rollbook.plans.exports.querying import TableOptions, query_csv_files, query
 from rollbook.sources.csv_exports import MISSING_CELLS, NUMBER_COLUMNS, CsvExports
 from rollbook.sources.folders import csv_records, find_lines
 from rollbook.storage.workspace import materialize
-from tests.support import bag, expected, frame, notices_in, read_csv_file, read_csv_parts, rows_of, write_tables
+from tests.support import bag, expected, frame, notices_in, read_csv_file, read_csv_parts, rows_of, table_rows, write_tables
 
 
 def write_files(folder, texts):
