@@ -63,7 +63,7 @@ def merge_exports(left: DataFrame, right: DataFrame, spec: MergeSpec) -> DataFra
 
 @dataclass(frozen=True)
 class TypedMerge:
-    """Merged ``rows``, the helper columns among them that give their ``order``, and the schools that were ``refused``."""
+    """Merged ``rows``, the helper columns among them that give their ``order``, and the ``refused`` schools."""
 
     rows: DataFrame
     order: list[str]

@@ -55,7 +55,8 @@ class TableOptions:
 def tables_read(spark: SparkSession, sql: str) -> dict[str, str]:
     """The names of the tables that Spark's parser finds the query to read, as spelled, by their lower case."""
     parsed = spark.sql(f"EXPLAIN EXTENDED {_enclosed(sql)}").collect()[0].plan
-    read, defined = set(_READ.findall(parsed)), {name for names in _DEFINED.findall(parsed) for name in names.split(", ")}
+    read = set(_READ.findall(parsed))
+    defined = {name for names in _DEFINED.findall(parsed) for name in names.split(", ")}
     if len({name.lower() for name in read - defined}) < len(read - defined):
         raise ValueError("the query spells a table in two ways, which Spark cannot tell apart")
     return {name.lower(): name for name in sorted(read, key=lambda name: (name not in defined, name))}
@@ -153,7 +154,10 @@ def query_exports(exports: CsvExports, sql: str, output: str, options: TableOpti
         tables = tables.where(F.array_contains(text_array(columns), F.col("table_name")))
         if _takes_other_columns(spark, sql, columns):
             columns = table_columns(tables, spellings, options)
-        in_scope = {name: load_table(tables.where(F.col("table_name") == name), columns[name], options) for name in columns}
+        in_scope = {
+            name: load_table(tables.where(F.col("table_name") == name), headings, options)
+            for name, headings in columns.items()
+        }
         query = run_sql(spark, sql, in_scope)
     except AnalysisException as mistake:
         raise ValueError(f"the query is not valid: {mistake.getMessage()}") from mistake

@@ -146,7 +146,8 @@ def write_registrations(roster: Roster, output_dir: str, site: Site = DEFAULT_SI
         "student_id",
         "class_id",
     )
-    deliver([SchoolFile("registrations", sheet, SHEET_COLUMNS)], student_counts(roster), [rejects], output_dir, roster.chosen)
+    file = SchoolFile("registrations", sheet, SHEET_COLUMNS)
+    deliver([file], student_counts(roster), [rejects], output_dir, roster.chosen)
     return sheet
 
 

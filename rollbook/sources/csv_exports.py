@@ -54,7 +54,9 @@ class CsvExports:
         return cls(_files(texts), _chunks(texts))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, schools: Schools = None, table: str = "export_files") -> CsvExports:
+    def read(
+        cls, spark: SparkSession, data_dir: str, schools: Schools = None, table: str = "export_files"
+    ) -> CsvExports:
         """From a stored table of files."""
         texts = read_table(spark, data_dir, table, schools).drop("landed_at")
         return cls(_files(texts), _chunks(spread(texts)))

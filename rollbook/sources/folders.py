@@ -45,7 +45,8 @@ def owning_school(roots: Sequence[str], school_id: int | None) -> Column:
 
 def find_lines(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
     """Each ``line`` of the files that ``find_files`` finds, in order of ``split`` and ``position``."""
-    lines = spark.read.text([str(path) for path in paths], lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    lines = reader.text([str(path) for path in paths], lineSep="\n")
     return lines.select(
         F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),

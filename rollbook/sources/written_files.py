@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.text import quoted_name
 from rollbook.session import ship_with_tasks, task_count

@@ -34,7 +34,8 @@ from rollbook.storage.workspace import materialize, scratch_path, store
 ship_with_tasks(__name__)
 
 _COPY_BYTES = 8 * 1024 * 1024
-_PIECE_TYPES = {"stem": pa.string(), "piece": pa.string()} | dict.fromkeys(("task", "turn", "size", "longest"), pa.int64())
+_PIECE_TYPES = {"stem": pa.string(), "piece": pa.string()}
+_PIECE_TYPES |= dict.fromkeys(("task", "turn", "size", "longest"), pa.int64())
 
 
 def write_named_files(lines: DataFrame, folder: str, headers: dict[str, str], listing: str | None = None) -> DataFrame:
@@ -56,7 +57,8 @@ def write_named_files(lines: DataFrame, folder: str, headers: dict[str, str], li
         in_order = F.sort_array(F.collect_list(F.struct("task", "turn", "piece")))["piece"]
         summed = files.agg(in_order.alias("pieces"), F.sum("size").alias("size"), F.max("longest").alias("longest"))
         schema = "stem string, file_path string, size bigint, longest bigint"
-        return store(summed.mapInArrow(partial(_publish, root, headers), schema), listing or scratch_path(spark, "files"))
+        published = summed.mapInArrow(partial(_publish, root, headers), schema)
+        return store(published, listing or scratch_path(spark, "files"))
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

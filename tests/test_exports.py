@@ -21,7 +21,17 @@ from rollbook.plans.exports.querying import TableOptions, query_csv_files, query
 from rollbook.sources.csv_exports import MISSING_CELLS, NUMBER_COLUMNS, CsvExports
 from rollbook.sources.folders import csv_records, find_lines
 from rollbook.storage.workspace import materialize
-from tests.support import bag, expected, frame, notices_in, read_csv_file, read_csv_parts, rows_of, table_rows, write_tables
+from tests.support import (
+    bag,
+    expected,
+    frame,
+    notices_in,
+    read_csv_file,
+    read_csv_parts,
+    rows_of,
+    table_rows,
+    write_tables,
+)
 
 
 def write_files(folder, texts):
@@ -50,7 +60,8 @@ def test_stray_quotes_and_odd_line_ends_mean_the_same_in_splits_as_in_a_whole_fi
     texts = [dice.choice(["", "\ufeff"]) + "".join(dice.choices(pieces, k=dice.randint(0, 60))) for _ in range(60)]
     texts += ['a,b\n12",x\n' + "1,2\n" * 20, "a\n\r", "a\nb\r", 'a\n"open\n', 'a\n"open\r\n\n']
     paths = write_files(tmp_path, {f"{number}.csv": text for number, text in enumerate(texts)})
-    whole = frame(spark, "file_path string, file_text string", [(f"file:{path}", text) for path, text in zip(paths, texts)])
+    files = [(f"file:{path}", text) for path, text in zip(paths, texts)]
+    whole = frame(spark, "file_path string, file_text string", files)
 
     configure({"spark.sql.files.maxPartitionBytes": "20", "spark.sql.files.openCostInBytes": "0"})
     lines = materialize(find_lines(spark, [str(tmp_path)]).repartition(2))
@@ -77,7 +88,8 @@ def test_numbers_of_any_length_are_spelled_and_sorted_by_value(spark):
         return "".join(dice.choices("00019", k=dice.choice([1, 2, 3, 11, 45])))
 
     texts = [dice.choice(["", "+", "-"]) + digits() + dice.choice(["", "." + digits()]) for _ in range(2000)]
-    spelled = frame(spark, "text string", [(text,) for text in texts]).select(plain_number(F.col("text")).alias("plain"))
+    numbers = frame(spark, "text string", [(text,) for text in texts])
+    spelled = numbers.select(plain_number(F.col("text")).alias("plain"))
     found = [text for (text,) in rows_of(spelled.orderBy(number_order(F.col("plain"))))]
     assert found == [plain(text) for text in sorted(texts, key=Decimal)]
 
@@ -107,9 +119,10 @@ def typed_records(files, prefix, columns):
             text = io.StringIO((file["file_text"] or "").removeprefix("\ufeff"), newline="")
             header, *body = list(filter(None, csv.reader(text))) or [[]]
             regular = (dict(zip(header[::-1], cells[::-1])) for cells in body if len(cells) == len(header))
-            records += [[None if own.get(name, "") in MISSING_CELLS else own[name] for name in columns] for own in regular]
+            filled = ({name: cell for name, cell in own.items() if cell not in MISSING_CELLS} for own in regular)
+            records += [[own.get(name) for name in columns] for own in filled]
     numeric = [all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", cell or "0") for cell in column) for column in zip(*records)]
-    return [[Decimal(cell) if cell and is_numeric else cell for cell, is_numeric in zip(own, numeric)] for own in records]
+    return [[Decimal(cell) if cell and typed else cell for cell, typed in zip(own, numeric)] for own in records]
 
 
 def test_library_loans_equal_a_plain_merge_and_are_written_in_order(spark, sample_dir, tmp_path):
@@ -121,7 +134,8 @@ def test_library_loans_equal_a_plain_merge_and_are_written_in_order(spark, sampl
         if {type(loan[1]) for loan in loans} | {type(copy[0]) for copy in copies} >= {str, Decimal}:
             refused.add(school)
             continue
-        pairs = [loan + copy[1:] for loan in loans for copy in [one for one in copies if one[0] == loan[1]] or [[None] * 5]]
+        partners = ([copy for copy in copies if copy[0] == loan[1]] or [[None] * 5] for loan in loans)
+        pairs = [loan + copy[1:] for loan, matching in zip(loans, partners) for copy in matching]
         orders = [[(pair[at] is None, pair[at]) for at in (4, 1)] for pair in pairs]
         in_order = sorted(orders)
         spelled = [tuple(plain(cell) if isinstance(cell, Decimal) else cell for cell in pair) for pair in pairs]
@@ -129,7 +143,8 @@ def test_library_loans_equal_a_plain_merge_and_are_written_in_order(spark, sampl
         wanted += [(school, ranks[cells], *cells) for cells in spelled]
         if pairs:
             written = read_csv_file(tmp_path / str(school) / "loans.csv")[1:]
-            assert [ranks[tuple(cell or None for cell in cells)] for cells in written] == sorted(map(ranks.get, spelled))
+            written_ranks = [ranks[tuple(cell or None for cell in cells)] for cells in written]
+            assert written_ranks == sorted(map(ranks.get, spelled))
     assert wanted and bag(result) == bag(wanted)
     assert {school for school, reason, _ in notices_in(spark, tmp_path) if reason == "key_types_clash"} == refused
 
@@ -249,7 +264,8 @@ def test_tables_that_differ_only_in_case_stay_apart(spark, tmp_path):
 
 def drop_folder(tmp_path, *files):
     """A data folder whose export files are given by school, name and text."""
-    return write_tables(tmp_path, export_files=[(f"drop/{school}/{name}", school, None, text) for school, name, text in files])
+    rows = [(f"drop/{school}/{name}", school, None, text) for school, name, text in files]
+    return write_tables(tmp_path, export_files=rows)
 
 
 SHOP_FILES = (

@@ -40,7 +40,10 @@ FULL = READY | {
     ("student_details", "100"): [{"FirstName": "Bo", "LastName": "Lee", "Grade": ""}, {"FirstName": "Bo"}],
     ("student_classes", "21"): [{"ID": "51"}],
     ("student_classes", "100"): [{"ID": "52"}, {"ID": "52"}],
-    "classes": [{"ID": "51", "Name": "Choir", "PrimaryStaffID": "41", "TermLength": "First"}, {"ID": "52", "Name": "Art"}],
+    "classes": [
+        {"ID": "51", "Name": "Choir", "PrimaryStaffID": "41", "TermLength": "First"},
+        {"ID": "52", "Name": "Art"},
+    ],
 }
 SCHOOLS = {
     1: FULL,
@@ -59,7 +62,8 @@ def recorded(folder, pulls, extra=()):
             for entity, parent in [(root, None), *(child for child in children if child[1])]:
                 page = pages.get((entity, parent) if parent else entity)
                 body = json.dumps({"Period": page} if entity == "classes" else page)
-                replies.append((next(reply_ids), school, pull, entity, parent, START, 204 if page is None else 200, body))
+                status = 204 if page is None else 200
+                replies.append((next(reply_ids), school, pull, entity, parent, START, status, body))
     return write_tables(folder, api_replies=[*replies, *replies[:20], *extra])
 
 
@@ -104,7 +108,8 @@ def test_every_listed_record_is_validated_but_no_reply_twice(spark, replies_dir,
 
 def test_the_classic_feed(spark, replies_dir, cache_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "rollbook")
-    lines = ingest.api_to_classic_feed(spark, replies_dir, str(tmp_path), cache_dir=cache_dir, teacher_password="day-one")
+    options = {"cache_dir": cache_dir, "teacher_password": "day-one"}
+    lines = ingest.api_to_classic_feed(spark, replies_dir, str(tmp_path), **options)
     assert bag(lines.where("line_no IS DISTINCT FROM 0")) == bag(
         [
             (1, "schools", 1, "1|First School|1|Prekindergarten|12|Pat Head|pat@school.example"),

@@ -131,7 +131,7 @@ def test_the_pairs_of_a_huge_family_are_spread_over_tasks(spark, monkeypatch):
     ids = [str(number) for number in range(1000)]
     tables = {
         "families": [{"school_id": 1, "family_id": "f", "source_pos": 0, "student_ids": ids}],
-        "family_contacts": [{"school_id": 1, "family_id": "f", "source_pos": int(own), "contact_id": own} for own in ids],
+        "family_contacts": [{"school_id": 1, "family_id": "f", "source_pos": 0, "contact_id": own} for own in ids],
     }
     roster = Roster(lambda name: frame(spark, TABLE_SCHEMAS[name], tables[name]))
     # Without the shuffles that drop repeats, the pairs stay in the tasks that made them.

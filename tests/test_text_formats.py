@@ -149,4 +149,5 @@ def test_a_span_of_any_width_covers_all_its_columns(spark):
     assert sorted(rows_of(html_cells(pages).select("col_no", "cell_text"))) == cells
 
     page = "<table><tr><th colspan=1000000001>a<th>b<tr><td colspan=1000000000>c<td>d<td>e</table>"
-    assert rows_of(html_table_rows(frame(spark, "html string", [(page,)]), 0)) == [([["a", "a", "b"], ["c", "d", "e"]],)]
+    tables = html_table_rows(frame(spark, "html string", [(page,)]), 0)
+    assert rows_of(tables) == [([["a", "a", "b"], ["c", "d", "e"]],)]
