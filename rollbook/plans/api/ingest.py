@@ -176,7 +176,7 @@ def api_to_classic_feed(
     principals = sole_principals(snapshot_roster(snapshot, site, schools, Repeats.ALL))
     notices = [_unfetched_notices(source, snapshot), notice(ambiguous, Outcome.REFUSED, "no_single_school_record")]
     lines = read_written_lines(classic.write_feed(roster, principals, output_dir, site, password, notices), "|")
-    has_place = F.col("file_name").isin(*classic.SORT_ORDER) | (F.col("line_no") == 0)
+    has_place = (F.col("file_name") != "sections") | (F.col("line_no") == 0)
     return lines.withColumn("line_no", F.when(has_place, F.col("line_no")))
 
 
