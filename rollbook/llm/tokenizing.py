@@ -24,9 +24,9 @@ ship_with_tasks(__name__)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 # These bound a worker's memory: the words it remembers, and the text it handles at once.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_BYTES = 16 << 20
 BYTES_PER_STEP = 12 << 20
-_WORDS_PER_CALL = 256
+_BYTES_PER_CALL = 2048
 _WORDS_PER_COPY = 1 << 16
 
 
@@ -44,8 +44,8 @@ class Encoder:
     once, and the answer is remembered for as long as the worker lives.
     """
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
-        self._definition, self._capacity = definition, remembered_words
+    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES):
+        self._definition, self._capacity = definition, remembered_bytes
         self._words = pa.array([], pa.string())
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -85,9 +85,9 @@ class Encoder:
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
         ids, bounds = [self._ids], [self._bounds]
-        for start in range(known, len(self._words), _WORDS_PER_CALL):
-            new = self._words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        unknown = pa.record_batch({"word": self._words[known:]})
+        for new in slices_of_size(unknown, pc.binary_length(unknown["word"]).to_numpy(), _BYTES_PER_CALL):
+            encoding = self._tokenizer.encode(new["word"].to_pylist(), is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             bounds.append(bounds[-1][-1] + np.searchsorted(encoding.word_ids, np.arange(len(new)), "right"))
         self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
@@ -95,7 +95,8 @@ class Encoder:
 
     def _forget_latest(self) -> None:
         """Common words turn up early, so the ones to forget are those that came last."""
-        self._words, self._bounds = self._words[: self._capacity], self._bounds[: self._capacity + 1]
+        kept = np.searchsorted(np.cumsum(pc.binary_length(self._words).to_numpy()), self._capacity)
+        self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
         self._ids = self._ids[: self._bounds[-1]]
 
 
