@@ -92,6 +92,7 @@ JOBS_BY_TOPIC = {
         links.family_route_conflicts,
         links.class_list_mismatches,
         phone_plans.phone_numbering_plan_check,
+        phone_plans.form_phone_check,
         preflight.feed_preflight,
         preflight.job_notices,
         rules.validation_report,

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.phones import PHONE_COLUMNS
 from rollbook.functions.text import empty_as_null, is_blank, or_empty, single_spaced
+from rollbook.operators.joins import lookup
 from rollbook.sources.tables import Schools, read_table
+from rollbook.storage.workspace import materialize
 
 SHIPPED_PLANS = Path(__file__).with_name("numbering_plans.csv")
 
@@ -33,6 +35,12 @@ MAX_DIGITS = 15
 # How an extension is set off from the number, and the digit for each letter on a telephone keypad.
 EXTENSION = r"(?i)(?<![a-z])(?:;ext=|extension|extn?|x|#|,,)[ .:]*(\d{1,7})#?\z"
 KEYPAD_LETTERS, KEYPAD_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "22233344455566677778889999"
+CLOSING_REMARK = r" ?\([^\d()]*+\)\z"
+
+# A stored plan's pattern: alternatives that are runs of digits and digit sets, each maybe with a count.
+_UPWARD_RANGE = "|".join(f"{digit}-[{digit}-9]" for digit in range(10))
+_RUN = rf"(?:(?:\d|\[(?:{_UPWARD_RANGE}|\d)++\])(?:\{{\d\d?(?:,\d\d?)?\}})?)++"
+STORED_PATTERN = rf"^{_RUN}(?:\|{_RUN})*+\z"
 
 
 def read_plans(spark: SparkSession, path: str | Path = SHIPPED_PLANS) -> DataFrame:
@@ -44,13 +52,9 @@ def read_plans(spark: SparkSession, path: str | Path = SHIPPED_PLANS) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(list(plans.values())))
 
 
-def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", exit_code: str = "011") -> DataFrame:
-    """Read the text in ``number`` as dialled from the home country, and check it against its country's plan.
-
-    Adds ``calling_code``, ``region``, ``extension``, ``verdict`` and, for valid numbers, ``e164_phone``.
-    The verdict is ``valid``, ``unchecked`` where there is no plan, or the reason for failing.
-    """
-    typed = single_spaced("number")
+def _dialled(numbers: DataFrame, home_code: str, exit_code: str) -> DataFrame:
+    """Add the ``extension`` in the text of ``number``, and its other ``_digits`` from the calling code on."""
+    typed = F.regexp_replace(single_spaced("number"), CLOSING_REMARK, "")
     dialled = F.regexp_extract(F.regexp_replace(typed, EXTENSION, ""), r"[+\d].*", 0)
     read = numbers.withColumns(
         {"extension": empty_as_null(F.regexp_extract(typed, EXTENSION, 1)), "_dialled": dialled}
@@ -61,7 +65,16 @@ def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", ex
         .when(F.col("_digits").startswith(exit_code), F.substr("_digits", F.lit(len(exit_code) + 1)))
         .when(F.col("_digits") != "", F.concat(F.lit(home_code), "_digits"))
     )
-    split = read.withColumn("_digits", international).withColumns(
+    return read.withColumn("_digits", or_empty(international))
+
+
+def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", exit_code: str = "011") -> DataFrame:
+    """Read the text in ``number`` as dialled from the home country, and check it against its country's plan.
+
+    Adds ``calling_code``, ``region``, ``extension``, ``verdict`` and, for valid numbers, ``e164_phone``.
+    The verdict is ``valid``, ``unchecked`` where there is no plan, or the reason for failing.
+    """
+    split = _dialled(numbers, home_code, exit_code).withColumns(
         {
             "calling_code": F.regexp_substr("_digits", F.lit(f"^(?:{CALLING_CODES})")),
             "_national": F.regexp_replace("_digits", f"^(?:{CALLING_CODES})", ""),
@@ -75,7 +88,7 @@ def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", ex
     )
     passes = F.length("_accepted") <= MAX_DIGITS
     verdict = (
-        F.when(F.coalesce("_digits", F.lit("")) == "", "not_a_number")
+        F.when(F.col("_digits") == "", "not_a_number")
         .when(F.isnull("calling_code"), "unknown_country")
         .when(passes & F.isnull("region"), "unchecked")
         .when(passes, "valid")
@@ -91,6 +104,47 @@ def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", ex
     )
 
 
+def check_against_stored_plans(
+    numbers: DataFrame, plans: DataFrame, home_code: str = "1", exit_code: str = "011"
+) -> DataFrame:
+    """Like ``check_numbers``, with a table in which a calling code may have any number of plans and no region.
+
+    A number is valid if it fits one of them as it is, or else without the trunk prefix. A malformed pattern fits
+    nothing, and a calling code that the table lacks is unknown.
+    """
+    counts = F.transform(F.regexp_extract_all("number_pattern", F.lit(r"\d+,\d+"), 0), lambda own: F.split(own, ","))
+    counts_rise = F.forall(counts, lambda own: own[0].try_cast("int") <= own[1].try_cast("int"))
+    trunk_prefix = F.regexp_extract(or_empty("trunk_prefix"), r"^\d*\z", 0)
+    shape = F.format_string("^%s(?:%s)??(%s)$", "calling_code", trunk_prefix, "number_pattern")
+    is_sound = F.col("number_pattern").rlike(STORED_PATTERN) & counts_rise
+    shapes = plans.select("calling_code", F.when(is_sound, shape).alias("shape")).distinct()
+
+    read = materialize(_dialled(numbers, home_code, exit_code))
+    possible_codes = F.explode(F.array(*(F.substring("_digits", 1, length) for length in (1, 2, 3))))
+    tried = read.select("_digits").distinct().withColumn("calling_code", possible_codes).join(shapes, "calling_code")
+    # The length is looked at first, or a pattern with wide counts could take very long over an absurd number.
+    fitting = F.when(F.length("_digits") <= 2 * MAX_DIGITS, F.regexp_extract_all("_digits", F.col("shape"), 1))
+    accepted = F.concat("calling_code", F.get(fitting, 0))
+    fit = F.when(F.length("accepted") <= MAX_DIGITS, F.length("accepted")).alias("fit")
+    best = F.max(F.struct(fit, "calling_code", "accepted")).alias("_best")
+    outcomes = tried.withColumn("accepted", accepted).groupBy("_digits").agg(best)
+
+    passes = F.isnotnull("_best.fit")
+    verdict = (
+        F.when(F.col("_digits") == "", "not_a_number")
+        .when(F.isnull("_best"), "unknown_country")
+        .when(passes, "valid")
+        .otherwise("not_in_plan")
+    )
+    return lookup(read, outcomes, ["_digits"], "left").select(
+        *numbers.columns,
+        "_best.calling_code",
+        "extension",
+        verdict.alias("verdict"),
+        F.when(passes, F.concat(F.lit("+"), "_best.accepted")).alias("e164_phone"),
+    )
+
+
 def _keyed_in(text: Column) -> Column:
     """The digits that the text stands for. Letters count if there are three or more, as in 1-800-FLOWERS."""
     spelled = F.translate(text, KEYPAD_LETTERS + KEYPAD_LETTERS.lower(), KEYPAD_DIGITS * 2)
@@ -106,3 +160,11 @@ def phone_numbering_plan_check(
     listed = ["school_id", "source_pos", "contact_id"]
     numbers = contacts.select(*listed, *phones).distinct().unpivot(listed, list(PHONE_COLUMNS), "phone_kind", "number")
     return check_numbers(numbers.where(~is_blank("number")), read_plans(spark, plans_file or SHIPPED_PLANS))
+
+
+def form_phone_check(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
+    """Check the further numbers that contacts typed into forms against the data folder's own numbering plans."""
+    typed = read_table(spark, data_dir, "contact_phones", schools)
+    numbers = typed.select("school_id", "source_pos", "contact_id", F.col("form_phone").alias("number")).distinct()
+    plans = read_table(spark, data_dir, "numbering_plans")
+    return check_against_stored_plans(numbers.where(~is_blank("number")), plans)

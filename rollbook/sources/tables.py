@@ -42,6 +42,8 @@ TABLE_SCHEMAS = {
         primary_teacher string, term_length string, facility struct<room string>,
         directory_ids array<string>""",
     "student_classes": "student_id string, school_id bigint, source_pos bigint, class_id string, class_name string",
+    "contact_phones": "contact_id string, school_id bigint, source_pos bigint, form_phone string",
+    "numbering_plans": "plan_id bigint, calling_code string, trunk_prefix string, number_pattern string",
     "directory_users": "user_principal_name string, school_id bigint, account_enabled boolean",
     "directory_groups": "group_id string, school_id bigint, display_name string",
     "api_replies": """

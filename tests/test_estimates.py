@@ -99,6 +99,26 @@ def test_numbers_are_checked_against_their_countrys_plan(spark):
     assert {row.number: (row.verdict, row.e164_phone, row.extension) for row in checked.collect()} == NUMBERS
 
 
+def test_form_numbers_are_checked_against_stored_plans(spark, tmp_path):
+    # The plans are made up as well. Those of code 28 are all malformed.
+    plans = [("1", "1", "231[2-9][0-9]{6}"), ("214", "0", "9[0-35-9]{5,6}"), ("214", "0", "0[0-9]{6}|77")]
+    plans += [("28", None, pattern) for pattern in ("[9-0]{3}", "[0-9]{4,2}", "to follow (", ".*", "123|", None)]
+    wanted = {
+        "231-JJJ-01AB x7 (desk)": ("valid", "+12315550122", "7"),
+        "1 231 155 0122": ("not_in_plan", None, None),
+        "011 214 (0) 912 3567": ("valid", "+2149123567", None),
+        "+214 091 2356": ("valid", "+2140912356", None),
+        "+214 944 4444": ("not_in_plan", None, None),
+        "+28 123": ("not_in_plan", None, None),
+        "+49 30 1234": ("unknown_country", None, None),
+        "none": ("not_a_number", None, None),
+    }
+    phones = [("31", 1, position, number) for position, number in enumerate([*wanted, " ", None])] * 2
+    data_dir = write_tables(tmp_path, contact_phones=phones, numbering_plans=[(1, *plan) for plan in plans * 2])
+    checked = phone_plans.form_phone_check(spark, data_dir).select("number", "verdict", "e164_phone", "extension")
+    assert bag(checked) == bag([(number, *outcome) for number, outcome in wanted.items()])
+
+
 def test_every_filled_in_number_is_checked_once(spark, data_dir):
     filled = {
         (contact["school_id"], contact["source_pos"], kind, contact[f"{kind}_phone"])
