@@ -64,7 +64,8 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 def _adjacent_pairs(named: DataFrame) -> DataFrame:
     """The next level's values. The last name of an odd number is paired with null."""
     is_left = F.col("position") % 2 == 0
-    pair = F.struct(*(F.max(F.when(side, F.col("name"))).alias(name) for name, side in (("l", is_left), ("r", ~is_left))))
+    left, right = (F.max(F.when(side, F.col("name"))) for side in (is_left, ~is_left))
+    pair = F.struct(left.alias("left"), right.alias("right"))
     return named.groupBy(
         "key", F.ceil(F.col("width") / 2).alias("width"), F.shiftright("position", 1).alias("position")
     ).agg(pair.alias("value"), F.sum(F.when(is_left, F.col("rows"))).alias("rows"))

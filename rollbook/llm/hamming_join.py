@@ -209,7 +209,9 @@ def _entries_and_probes(shared: Broadcast[Partitioning], batches: Iterator[pa.Re
     """File each fingerprint under its value in every part, and under all values that it probes."""
     partitioning = shared.value
 
-    def filed(signatures: np.ndarray, owners: np.ndarray, masks: np.ndarray, is_probe: bool) -> Iterator[pa.RecordBatch]:
+    def filed(
+        signatures: np.ndarray, owners: np.ndarray, masks: np.ndarray, is_probe: bool
+    ) -> Iterator[pa.RecordBatch]:
         step = math.ceil(_PROBES_PER_BATCH / len(masks))
         for start in range(0, len(owners), step):
             flipped = (signatures[start : start + step, None] ^ masks).ravel()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import read_documents, text_bytes, unpacked, whole_row
-from rollbook.session import ship_with_tasks
+from rollbook.session import ship_with_tasks, with_settings
 
 ship_with_tasks(__name__)
 
@@ -94,7 +94,9 @@ def learn_dictionaries(
     draw = F.xxhash64("doc_id", "text")
     start = F.pmod(F.hash(draw), F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
     excerpts = usable.select(
-        F.col("lang").cast("string"), draw.alias("draw"), F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt")
+        F.col("lang").cast("string"),
+        draw.alias("draw"),
+        F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt"),
     )
     by_frequency = excerpts.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most_languages + 1)
     if len(by_frequency) > most_languages:
@@ -102,7 +104,10 @@ def learn_dictionaries(
 
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     samples: dict[str, list[str]] = {row.lang: [] for row in by_frequency}
-    for row in sorted(excerpts.withColumn("turn", turn).where(F.col("turn") <= sample_documents).collect()):
+    # Up to this threshold each task passes on only its own best rows, however common a language is.
+    with with_settings(labelled.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(sample_documents)}):
+        sample = excerpts.withColumn("turn", turn).where(F.col("turn") <= sample_documents).collect()
+    for row in sorted(sample):
         samples[row.lang].append(row.excerpt)
     return _dictionaries(_without_strays(samples))
 

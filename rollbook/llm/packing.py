@@ -48,6 +48,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     quotas = pieces.sparkSession.createDataFrame(_quotas(plan_windows(histogram)))
 
     numbered = number_rows(sized, ["size"], ["draw", "arrival"], "turn")
+    # There are a few quotas per size at most, whatever the number of pieces.
     in_quota = numbered.join(F.broadcast(quotas), "size").where(F.col("turn").between(F.col("first"), F.col("last")))
     sequence_id = F.col("first_sequence") + (F.col("turn") - F.col("first")) % F.col("repeats")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "turn")
@@ -96,7 +97,8 @@ def pack_sequences(
 def packing_layout(docs: DataFrame, window: int = WINDOW, tokenizer_path: str | None = None) -> DataFrame:
     """Where ``pack_sequences`` puts each piece, with a CRC-32 of its ids, so that no id has to be shuffled."""
     pieces = token_pieces(docs, window, tokenizer_path)
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), window)
+    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return place_pieces(digested, window)
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:

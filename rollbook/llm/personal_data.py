@@ -150,13 +150,14 @@ def personal_spans(text: Column, detectors: Sequence[Detector] = DETECTORS, leas
     def proposals(detector: Detector) -> Column:
         def with_gaps(values: Column) -> Column:
             gaps = F.split(text, detector.pattern, -1).alias("gaps")
-            return F.when(F.size(values) > 0, F.struct(F.lit(detector.kind).alias("kind"), values.alias("values"), gaps))
+            kind = F.lit(detector.kind).alias("kind")
+            return F.when(F.size(values) > 0, F.struct(kind, values.alias("values"), gaps))
 
         return let(F.regexp_extract_all(or_empty(text), F.lit(detector.pattern), 0), with_gaps)
 
     def rated(span: Column) -> Column:
         scores = (F.when(span["kind"] == own.kind, own.rate(span["value"], span["context"])) for own in detectors)
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")), F.coalesce(*scores).alias("score"))
+        return span.dropFields("value", "context").withField("score", F.coalesce(*scores))
 
     proposed = F.flatten(F.transform(F.array_compact(F.array(*map(proposals, detectors))), _located))
     return F.filter(F.transform(proposed, rated), lambda span: span["score"] >= least_score)
@@ -227,7 +228,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("personal_spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",

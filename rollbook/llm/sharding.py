@@ -45,7 +45,11 @@ class SlotMap:
         place = join(folder, f"v{self.version:06}-{unique_name()}")
         entries = spark.range(0, len(self.shard_of), 1, 1).select(F.col("id").cast("int").alias("virtual_slot"))
         entries.withColumns(
-            {"shard": _per_slot(self.shard_of).cast("int"), "shards": F.lit(self.shards), "version": F.lit(self.version)}
+            {
+                "shard": _per_slot(self.shard_of).cast("int"),
+                "shards": F.lit(self.shards),
+                "version": F.lit(self.version),
+            }
         ).write.parquet(place)
         mark_done(spark, place)
 
@@ -116,7 +120,9 @@ def balance(sizes: Sequence[int], shards: int, earlier: SlotMap | None = None, t
     return SlotMap(earlier.version + 1 if earlier else 1, shards, tuple(shard_of))
 
 
-def _slot_to_move(sizes: Sequence[int], members: Sequence[set[int]], totals: Sequence[int], tolerance: float) -> int | None:
+def _slot_to_move(
+    sizes: Sequence[int], members: Sequence[set[int]], totals: Sequence[int], tolerance: float
+) -> int | None:
     """From the heaviest shard that can spare one, the slot that best brings it or the lightest to the mean."""
     lightest, mean = min(totals), sum(totals) / len(totals)
     for donor in sorted(range(len(totals)), key=lambda shard: -totals[shard]):
@@ -177,7 +183,8 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, slots: int
 def shard_report(spark: SparkSession, data_dir: str, map_folder: str | None = None) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes. ``slot`` is its position in its shard."""
     summary = ["doc_id", document_size().alias("size"), F.crc32(text_bytes()).alias("text_crc32")]
-    placed = assign_shards(read_documents(spark, data_dir), output_folder(spark, map_folder, "slot_map"), columns=summary)
+    folder = output_folder(spark, map_folder, "slot_map")
+    placed = assign_shards(read_documents(spark, data_dir), folder, columns=summary)
     return placed.select(
         "doc_id",
         "size",

@@ -171,6 +171,7 @@ def voronoi_tiles(
     def every_block(side: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)).alias(f"{side}_block")
 
+    # There is a layout per pivot and a route per two pivots at most, whatever the number of rows.
     asking = queries.withColumnRenamed("cell", "group").join(F.broadcast(layouts), "group")
     needed = data.join(F.broadcast(routes), "cell").where(F.col("offset") >= F.col("least_offset"))
     return (
