@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from rollbook.llm.expressions import let
 from rollbook.llm.run_length_index import RunLengthIndex
 from rollbook.llm.spans import cut_out, spans_per_document
 from rollbook.operators.joins import lookup, tile_tasks
-from rollbook.session import ship_with_tasks
+from rollbook.session import ship_with_tasks, spread
 from rollbook.storage.workspace import settle
 
 ship_with_tasks(__name__)
@@ -40,8 +41,8 @@ REPEAT_BYTES = 200
 # A bucket holds up to about this many versions of a region of this many bytes.
 COPIES_PER_BUCKET = 256
 REGION_BYTES = 2048
-# Small buckets share an index of about this many bytes.
-INDEX_BYTES = 1 << 19
+# Small buckets share an index of about this many bytes, which fits into a processor's cache.
+INDEX_BYTES = 1 << 15
 _WINDOWS_PER_SCAN = 1 << 14
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,9 +81,9 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int]
         content = F.unhex(F.sha2("data", 256))
         twice_at_most = F.array_repeat("data", F.least("count", F.lit(2)).cast("int"))
         thinned = crowded.groupBy("data").count().select(content.alias("key"), F.explode(twice_at_most).alias("data"))
-        inner = _repeated_spans(settle(thinned), length, anchor_lengths[1:], copies_per_bucket).toDF("content", "spans")
+        inner = _repeated_spans(spread(settle(thinned)), length, anchor_lengths[1:], copies_per_bucket)
         occurrences = crowded.select("key", F.col("start").alias("offset"), content.alias("content"))
-        within = occurrences.join(inner, "content").select("key", "offset", F.inline("spans"))
+        within = occurrences.join(inner.toDF("content", "spans"), "content").select("key", "offset", F.inline("spans"))
         found = found.union(within.select("key", F.col("offset") + F.col("start"), F.col("offset") + F.col("end")))
     return settle(spans_per_document(found))
 
@@ -92,13 +93,13 @@ def _candidate_passages(texts: DataFrame, length: int, anchor_length: int, copie
 
     The bucket of a crowded anchor is null.
     """
-    schema = f"key {_key_type(texts)}, anchor bigint, start int, end int, occurrences int"
+    schema = f"key {_key_type(texts)}, anchor bigint, start int, end int, recurs boolean"
     stretches = settle(texts.mapInArrow(partial(_anchored_stretches, length, anchor_length), schema))
     region = F.xxhash64("key", F.floor(F.col("start") / REGION_BYTES))
     recurring = (
         stretches.groupBy("anchor")
-        .agg(F.sum("occurrences").alias("total"), F.min(region).alias("region"))
-        .where(F.col("total") > 1)
+        .agg(F.count("*").alias("total"), F.some("recurs").alias("recurs"), F.min(region).alias("region"))
+        .where((F.col("total") > 1) | F.col("recurs"))
         .select("anchor", F.when(F.col("total") <= copies_per_bucket, F.col("region")).alias("bucket"))
     )
     in_order = F.sort_array(F.collect_set(F.struct("start", "end", "bucket")))
@@ -156,28 +157,27 @@ def _anchored_stretches(length: int, anchor_length: int, batches: Iterator[pa.Re
             for offset in range(0, len(data) - length + 1, _WINDOWS_PER_SCAN)
         ]
         if found:
-            rows, anchors, *numbers = zip(*found)
-            yield pa.record_batch(
-                [
-                    batch["key"].take(np.repeat(rows, [len(own) for own in anchors])),
-                    np.concatenate(anchors).view(np.int64),
-                    *(np.concatenate(column, dtype=np.int32) for column in numbers),
-                ],
-                names=["key", "anchor", "start", "end", "occurrences"],
-            )
+            rows, *columns = zip(*found)
+            keys = batch["key"].take(np.repeat(rows, [len(anchors) for anchors in columns[0]]))
+            names = ["key", "anchor", "start", "end", "recurs"]
+            yield pa.record_batch([keys, *map(np.concatenate, columns)], names=names)
 
 
 def _stretches(data: bytes, offset: int, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
-    """Anchors, starts and ends of the stretches, and how often each anchor takes its turn within its stretch."""
+    """Anchors, starts and ends of the stretches, and whether each anchor recurs within its own stretch."""
     hashes = least = _string_hashes(data, anchor_length)
     for step in _doubling_steps(1, length - anchor_length + 1):
         least = np.minimum(least[:-step], least[step:])
-    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    # In periodic text an anchor leaves the window only for the next occurrence of itself to take over.
-    takes_over = np.concatenate([[True], hashes[: len(least) - 1] == least[:-1]])
-    takes_over[first] = True
-    end = np.append(first[1:], len(least)) + length - 1
-    return least[first], first + offset, end + offset, np.add.reduceat(takes_over, first, dtype=np.int32)
+    stays = least[1:] == least[:-1]
+    bounds = np.flatnonzero(np.concatenate([[True], ~stays, [True]]))
+    # In periodic text an anchor leaves the window only for its next occurrence to take over. Such a stretch
+    # could go on for ever, so it is cut into pieces that are mostly copies of each other.
+    takes_over = np.append(stays & (hashes[: len(stays)] == least[:-1]), False)
+    if takes_over.any():
+        cuts = (np.arange(start, end, length) for start, end in pairwise(bounds))
+        bounds = np.concatenate([*cuts, bounds[-1:]])
+    first, places = bounds[:-1], (bounds + offset).astype(np.int32)
+    return least[first].view(np.int64), places[:-1], places[1:] + length - 1, np.logical_or.reduceat(takes_over, first)
 
 
 def _string_hashes(data: bytes, length: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 The index holds a few numbers per run of equal symbols in the transform, and samples the suffix array only at the
 ends of runs (Gagie, Navarro and Prezza, "Fully Functional Suffix Trees and Optimal Text Searching in BWT-Runs
-Bounded Space", 2020). Matching statistics are streamed through it as in Boucher et al., "PHONI", 2021.
+Bounded Space", 2020). Matching statistics follow from those samples as in Boucher et al., "PHONI", 2021.
 """
 
 from __future__ import annotations
@@ -35,44 +35,36 @@ class RunLengthIndex:
         suffixes = suffix_array(symbols, remaining)
 
         transform = symbols[suffixes - 1]
-        self._first_row = np.flatnonzero(np.r_[True, transform[1:] != transform[:-1]])
-        self._last_row = np.r_[self._first_row[1:], len(transform)] - 1
-        heads, sizes = transform[self._first_row], self._last_row - self._first_row + 1
-        by_symbol = np.argsort(heads, kind="stable")
-        # Putting a run's symbol in front of its suffixes moves all its rows by the same distance.
-        self._jump = np.empty_like(sizes)
-        self._jump[by_symbol] = np.cumsum(sizes[by_symbol]) - sizes[by_symbol] - self._first_row[by_symbol]
-
-        # That step makes the ends of successive runs of a symbol neighbours. Their samples tell how far they agree.
-        follows = heads[by_symbol[1:]] == heads[by_symbol[:-1]]
+        first_rows = np.flatnonzero(np.r_[True, transform[1:] != transform[:-1]])
+        self.run_symbols, self.run_lengths = transform[first_rows], np.diff(first_rows, append=len(transform))
+        self._first_samples, self._last_samples = suffixes[first_rows], suffixes[first_rows + self.run_lengths - 1]
+
+        # Putting their symbol in front makes the facing ends of two successive runs of that symbol neighbours.
+        by_symbol = np.argsort(self.run_symbols, kind="stable")
+        follows = np.diff(self.run_symbols[by_symbol]) == 0
         upper, lower = by_symbol[:-1][follows], by_symbol[1:][follows]
-        shared = _common_lengths(text, remaining, suffixes[self._last_row[upper]], suffixes[self._first_row[lower]], reach)
-        self._above, self._below = np.full((2, len(sizes)), -1)
+        shared = _common_lengths(text, remaining, self._last_samples[upper], self._first_samples[lower], reach)
+        self._above, self._below = np.full((2, len(first_rows)), -1)
         self._above[lower] = self._below[upper] = shared
 
-    @property
-    def runs(self) -> int:
-        return len(self._first_row)
-
     def matching_statistics(self) -> np.ndarray:
         """For each position, the length of the longest string that starts there and also somewhere else.
 
-        All passages are walked backwards at once. Within a run, a suffix's matches with its two neighbours
-        just grow by one; only at the end of a run do they start afresh.
+        That is the longer of a suffix's matches with its two neighbours in sorted order. The text is streamed
+        backwards. Inside a run a match just grows by one symbol, so its end stays put; it starts afresh only
+        at the end of a run, and the samples say where in the text that happens.
         """
-        rows = np.argsort(-self.lengths, kind="stable")
-        lengths, ends = self.lengths[rows], (self.starts + self.lengths)[rows]
-        longest = np.zeros(ends.max() + 1, np.int32)
-        above = below = np.zeros(len(rows), np.int64)
-        steps = np.arange(1, lengths[0] + 1)
-        for step, alive in zip(steps.tolist(), np.searchsorted(-lengths, -steps, "right").tolist()):
-            rows = rows[:alive]
-            run = self._last_row.searchsorted(rows)
-            above = np.where(rows == self._first_row[run], self._above[run], above[:alive]) + 1
-            below = np.where(rows == self._last_row[run], self._below[run], below[:alive]) + 1
-            rows = rows + self._jump[run]
-            longest[ends[:alive] - step] = np.maximum(above, below)
-        return longest
+        terminators = self.starts + self.lengths
+        positions = np.arange(terminators[-1] + 1)
+
+        def match_ends(samples: np.ndarray, shared: np.ndarray) -> np.ndarray:
+            ends = np.full_like(positions, len(positions))
+            ends[samples - 1] = samples + shared
+            ends[terminators] = terminators
+            return np.minimum.accumulate(ends[::-1])[::-1]
+
+        above, below = match_ends(self._first_samples, self._above), match_ends(self._last_samples, self._below)
+        return np.maximum(above, below) - positions
 
 
 def suffix_array(symbols: np.ndarray, remaining: np.ndarray) -> np.ndarray:
