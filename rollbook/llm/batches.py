@@ -42,7 +42,7 @@ def whole_groups(
         yield pa.concat_batches(held)
 
 
-def slices_of_size(batch: pa.RecordBatch, sizes: np.ndarray, target: int) -> Iterator[pa.RecordBatch]:
+def slices_of_size[Rows: (pa.RecordBatch, pa.Array)](batch: Rows, sizes: np.ndarray, target: int) -> Iterator[Rows]:
     """Cut a batch into even slices whose rows' ``sizes`` add up to no more than ``target`` and one row."""
     before = np.cumsum(sizes) - sizes
     total = int(np.sum(sizes))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property, partial
 from pathlib import Path
@@ -25,9 +26,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 # These bound a worker's memory: the words it remembers, and the text it handles at once.
 REMEMBERED_BYTES = 16 << 20
-BYTES_PER_STEP = 12 << 20
+BYTES_PER_STEP = 6 << 20
 _BYTES_PER_CALL = 2048
 _WORDS_PER_COPY = 1 << 16
+# Shows what a tokenizer does with white space, capitals and punctuation.
+_PROBE = " It'S  two\tWords,\r\n\n\vor e.g.., 3.\f! "
 
 
 def default_tokenizer_path() -> str:
@@ -41,7 +44,8 @@ class Encoder:
     """A tokenizer, given as the text of its JSON file.
 
     One that drops white space encodes each word regardless of its neighbours. It is then asked about a word only
-    once, and the answer is remembered for as long as the worker lives.
+    once, and the answer is remembered for as long as the worker lives. If it also ignores case and splits off
+    punctuation, "Word," and "word" count as the same word.
     """
 
     def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES):
@@ -58,8 +62,20 @@ class Encoder:
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        probe = " It's  two\twords,\r\n\n\vor 3.\f! "
-        return self._encode_text(probe) == [token for word in probe.split() for token in self._encode_text(word)]
+        return self._encode_text(_PROBE) == [token for word in _PROBE.split() for token in self._encode_text(word)]
+
+    @cached_property
+    def _ignores_respelling(self) -> bool:
+        return self._encode_text(_PROBE) == self._encode_text(self._respelled(pa.array([_PROBE]))[0].as_py())
+
+    def _respelled(self, texts: pa.Array) -> pa.Array:
+        """Lower-case A to Z and detach full stops and commas, except in texts that may hold a special token."""
+        lowered = pc.ascii_lower(texts)
+        respelled = pc.replace_substring_regex(lowered, "([a-z])([.,])", r"\1 \2")
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            may_hold_it = pc.match_substring_regex(lowered, re.escape(token.content.lower()))
+            respelled = pc.if_else(may_hold_it, texts, respelled)
+        return respelled
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -70,7 +86,8 @@ class Encoder:
             encoded = [np.array(self._encode_text(text), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
 
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        texts = texts.cast(pa.string())
+        words = pc.ascii_split_whitespace(self._respelled(texts) if self._ignores_respelling else texts)
         numbers = self._word_numbers(words.flatten())
         lengths = np.diff(self._bounds).astype(np.int32)
         portions = np.split(numbers, range(_WORDS_PER_COPY, len(numbers), _WORDS_PER_COPY))
@@ -81,17 +98,24 @@ class Encoder:
 
     def _word_numbers(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the known ones, which are extended by those that are new."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
+        numbered = words.dictionary_encode()
+        # Looking the known words up among these, and not the other way round, needs only a small hash table.
+        places = pc.index_in(self._words, numbered.dictionary)
+        numbers = np.full(len(numbered.dictionary), -1, np.int32)
+        numbers[places.drop_null()] = np.flatnonzero(places.is_valid())
+        is_new = numbers < 0
+        numbers[is_new] = len(self._words) + np.arange(is_new.sum())
+        self._learn(numbered.dictionary.filter(is_new))
+        return numbers[numbered.indices]
+
+    def _learn(self, words: pa.Array) -> None:
         ids, bounds = [self._ids], [self._bounds]
-        unknown = pa.record_batch({"word": self._words[known:]})
-        for new in slices_of_size(unknown, pc.binary_length(unknown["word"]).to_numpy(), _BYTES_PER_CALL):
-            encoding = self._tokenizer.encode(new["word"].to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        for new in slices_of_size(words, pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
+            encoding = self._tokenizer.encode(new.to_pylist(), is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             bounds.append(bounds[-1][-1] + np.searchsorted(encoding.word_ids, np.arange(len(new)), "right"))
+        self._words = pa.concat_arrays([self._words, words])
         self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
-        return numbered.indices.to_numpy()[known:]
 
     def _forget_latest(self) -> None:
         """Common words turn up early, so the ones to forget are those that came last."""
