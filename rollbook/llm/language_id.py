@@ -16,8 +16,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import recode
 from rollbook.llm.corpus import read_documents, text_bytes, unpacked, whole_row
-from rollbook.session import ship_with_tasks, with_settings
+from rollbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -31,6 +32,7 @@ LEAST_MARGIN = 0.02
 # Texts are compressed in chunks, or a long one would soon serve as its own dictionary.
 CHUNK_BYTES = 1024
 _FRAME_OVERHEAD = 5
+_DRAWS = 1 << 62
 
 
 class Verdict(NamedTuple):
@@ -91,23 +93,29 @@ def learn_dictionaries(
     a letter teach nothing. More than ``most_languages`` labels are refused rather than cut short.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("doc_id", "text")
+    draw = F.pmod(F.xxhash64("doc_id", "text"), _DRAWS)
     start = F.pmod(F.hash(draw), F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
     excerpts = usable.select(
         F.col("lang").cast("string"),
         draw.alias("draw"),
         F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt"),
     )
-    by_frequency = excerpts.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most_languages + 1)
+    tallies = excerpts.groupBy("lang").agg(F.count("*").alias("documents"), F.min("draw").alias("least_draw"))
+    by_frequency = tallies.orderBy(F.desc("documents"), "lang").take(most_languages + 1)
     if len(by_frequency) > most_languages:
         raise ValueError(f"there are more than {most_languages} different languages")
-
+    if not by_frequency:
+        return {}
+
+    # Only about twice the sample is shuffled, however common a language is.
+    cutoffs = {
+        row.lang: max(row.least_draw, min(_DRAWS, _DRAWS * (2 * sample_documents + 100) // row.documents))
+        for row in by_frequency
+    }
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
+    drawn = excerpts.where(F.col("draw") <= recode("lang", cutoffs)).withColumn("turn", turn)
     samples: dict[str, list[str]] = {row.lang: [] for row in by_frequency}
-    # Up to this threshold each task passes on only its own best rows, however common a language is.
-    with with_settings(labelled.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(sample_documents)}):
-        sample = excerpts.withColumn("turn", turn).where(F.col("turn") <= sample_documents).collect()
-    for row in sorted(sample):
+    for row in sorted(drawn.where(F.col("turn") <= sample_documents).collect()):
         samples[row.lang].append(row.excerpt)
     return _dictionaries(_without_strays(samples))
 

@@ -69,6 +69,11 @@ def test_what_is_learned_is_bounded(spark, labelled):
         learn_dictionaries(docs, most_languages=2)
 
 
+def test_a_language_of_one_endlessly_repeated_row_is_still_learned(spark, labelled):
+    docs = documents(spark, labelled + [(7, "ελληνικά", "el")] * 50_000)
+    assert "ελληνικά" in learn_dictionaries(docs, sample_documents=2)["el"].decode()
+
+
 def test_odd_rows(spark, dictionaries):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     assert set(learn_dictionaries(docs)) == set(SYLLABLES)
