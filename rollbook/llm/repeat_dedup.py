@@ -78,16 +78,29 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int]
     found = _long_matches(passages.where(F.isnotnull("bucket")), length)
     crowded = passages.where(F.isnull("bucket"))
     if not crowded.isEmpty():
-        content = F.unhex(F.sha2("data", 256))
-        twice_at_most = F.array_repeat("data", F.least("count", F.lit(2)).cast("int"))
-        thinned = crowded.groupBy("data").count().select(content.alias("key"), F.explode(twice_at_most).alias("data"))
-        inner = _repeated_spans(spread(settle(thinned)), length, anchor_lengths[1:], copies_per_bucket)
-        occurrences = crowded.select("key", F.col("start").alias("offset"), content.alias("content"))
-        within = occurrences.join(inner.toDF("content", "spans"), "content").select("key", "offset", F.inline("spans"))
-        found = found.union(within.select("key", F.col("offset") + F.col("start"), F.col("offset") + F.col("end")))
+        found = found.union(_crowded_matches(crowded, length, anchor_lengths[1:], copies_per_bucket))
     return settle(spans_per_document(found))
 
 
+def _crowded_matches(
+    passages: DataFrame, length: int, anchor_lengths: Sequence[int], copies_per_bucket: int
+) -> DataFrame:
+    """Each distinct passage is searched at its first place only. At any other it is a repeat from end to end."""
+    place = F.min(F.struct("key", "start")).alias("place")
+    distinct = settle(passages.groupBy("data").agg(place, F.least(F.count("*"), F.lit(2)).cast("int").alias("copies")))
+    thinned = distinct.select(F.col("place").alias("key"), F.explode(F.array_repeat("data", "copies")).alias("data"))
+    found = _repeated_spans(spread(thinned), length, anchor_lengths, copies_per_bucket)
+    within = found.select("key", F.inline("spans"))
+    at_first = within.select("key.key", *(F.col("key.start") + F.col(bound) for bound in ("start", "end")))
+
+    # Places cancel out one by one, so no step has a frequent passage for its key.
+    tally = passages.select("key", "start", "data", F.lit(1).alias("times")).union(
+        distinct.select("place.*", "data", F.lit(-1))
+    )
+    places = tally.groupBy("key", "start", (F.col("start") + F.length("data")).alias("end"))
+    return places.agg(F.sum("times").alias("times")).where(F.col("times") > 0).drop("times").union(at_first)
+
+
 def _candidate_passages(texts: DataFrame, length: int, anchor_length: int, copies_per_bucket: int) -> DataFrame:
     """``key``, ``start``, ``data`` and ``bucket`` of passages that hold each possibly repeated window once.
 
