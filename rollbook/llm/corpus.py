@@ -14,6 +14,9 @@ from rollbook.functions.text import column_named, or_empty
 from rollbook.session import spread
 from rollbook.storage.filesystem import join
 
+# A computed key has just the type of a stored one, or joining the two would take a cast and another shuffle.
+KEY_TYPE = "struct<doc_id bigint, variant bigint>"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(join(data_dir, "documents.parquet")))
@@ -30,8 +33,7 @@ def text_bytes() -> Column:
 
 def document_key() -> Column:
     """What findings about a document are filed under. It is never null, and sorts by ``doc_id`` first."""
-    variant = F.xxhash64(text_bytes()).alias("variant")
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), variant).alias("key")
+    return F.struct("doc_id", F.xxhash64(text_bytes())).cast(KEY_TYPE).alias("key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -58,4 +60,5 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     others = F.to_json(F.struct(*(column_named(name) for name in docs.columns if name != "text")))
     rows = docs.select(document_key(), whole_row(docs), others.alias("others"))
     single = rows.groupBy("key").agg(F.min_by("row", "others").alias("row"))
-    return unpacked(single.join(kept.select("key"), "key", "left_semi"))
+    # Spark would push a semi-join below the aggregate, and then shuffle the texts once for each.
+    return unpacked(single.join(kept.select("key").distinct(), "key"))

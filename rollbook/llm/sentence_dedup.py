@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import keyed_texts, read_documents, text_bytes, unpacked
+from rollbook.llm.corpus import KEY_TYPE, keyed_texts, read_documents, text_bytes, unpacked
 from rollbook.llm.spans import cut_out, spans_per_document
 from rollbook.operators.joins import lookup
 from rollbook.session import ship_with_tasks
@@ -77,7 +77,7 @@ DEFAULT_RULE = SpanRule()
 
 def find_repeated_sentences(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:
     """``key`` and byte ``spans`` of the sentences that lie in a span which has occurred before."""
-    schema = "key struct<doc_id bigint, variant bigint>, digest binary, start int, end int"
+    schema = f"key {KEY_TYPE}, digest binary, start int, end int"
     spans = settle(keyed_texts(docs).mapInArrow(partial(_hashed_spans, rule), schema))
     place = F.struct("key.doc_id", "key.variant", "start")
     firsts = spans.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))

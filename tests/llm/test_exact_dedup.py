@@ -1,9 +1,11 @@
 from collections import defaultdict
 
 from rollbook.llm import exact_dedup
+from rollbook.llm.corpus import document_key, keep_documents
 from rollbook.llm.exact_dedup import drop_exact_copies, exact_copy_report, find_exact_copies
-from tests.llm.corpora import documents, odd_rows, stated_result, utf8, with_clashing_columns
-from tests.support import bag, rows_of
+from rollbook.storage.workspace import materialize
+from tests.llm.corpora import documents, odd_rows, runs_python, stated_result, utf8, with_clashing_columns
+from tests.support import bag, executed_plan, rows_of
 
 
 def by_brute_force(rows):
@@ -44,5 +46,11 @@ def test_one_of_several_repeated_rows_stays_with_all_its_columns(spark):
     assert kept.columns == docs.columns and {row[:4] for row in rows_of(kept)} == set(rows[2:])
 
 
+def test_picking_the_rows_that_stay_shuffles_their_texts_once(spark, tiny_dir, many_tasks):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    plan = executed_plan(keep_documents(docs, materialize(docs.select(document_key()))))
+    assert plan.count("Exchange hashpartitioning") == 2 and not runs_python(plan)
+
+
 def test_no_documents(spark):
     assert rows_of(drop_exact_copies(documents(spark, []))) == []
