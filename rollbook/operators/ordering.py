@@ -29,11 +29,13 @@ def _ascending(columns: Sequence[str]) -> list[Column]:
 def _sorted_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``_slice`` and a ``_position`` that rises by one from row to row within a slice.
 
-    The cuts come from sampling, so the result is written out: every later reader must see the same ones.
+    The cuts come from sampling, so the result is written out: every later reader must see the same ones. Ties
+    are ordered by the partition they come from, which a retry leaves as it is, so cuts can fall among them too.
     """
     marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    order = _ascending(columns)
-    return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(marks))
+    order = _ascending([*columns, "_origin"])
+    sliced = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order)
+    return materialize(sliced.sortWithinPartitions(*order).withColumns(marks).drop("_origin"))
 
 
 def _total_of_earlier_slices(value: Column, group: Sequence[str]) -> Column:

@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +76,12 @@ def notices_in(spark: SparkSession, folder: Path) -> set[tuple]:
     return set(rows_of(read_notices(spark, str(folder)).select("school_id", "reason", "subject")))
 
 
+def largest_share(rows: DataFrame, part: Column) -> float:
+    """The share of all rows that lies in the largest part, such as a task or a file."""
+    sizes = [size for _, size in rows.select(part.alias("part")).groupBy("part").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that running the result ends up with."""
     result.collect()

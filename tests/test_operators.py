@@ -10,7 +10,7 @@ from rollbook.operators import columns, diff, graph, joins, keyed, ordering, sim
 from rollbook.operators.holdout import holdout_rule
 from rollbook.plans.roster import families
 from rollbook.sources.tables import TABLE_SCHEMAS, Roster
-from tests.support import bag, executed_plan, frame, rows_of
+from tests.support import bag, executed_plan, frame, largest_share, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -37,6 +37,13 @@ def test_rows_are_numbered_across_slices(spark, skewed):
     assert bag(ordering.number_rows(frame(spark, SKEWED, skewed), ["team"], ["position"], "n")) == bag(wanted)
 
 
+def test_rows_that_all_tie_are_numbered_by_many_tasks(spark):
+    rows = spark.range(0, 4000, 1, 16).select(F.lit(1).alias("team"), F.lit("same").alias("value"))
+    numbered = ordering.number_rows(rows, ["team"], ["value"], "n")
+    assert sorted(rows_of(numbered)) == [(1, "same", number + 1) for number in range(4000)]
+    assert largest_share(numbered, F.spark_partition_id()) < 0.6
+
+
 def test_ties_share_a_rank_and_nulls_come_last(spark, skewed):
     rows = [(team, position // 7 or None, value) for team, position, value in skewed]
     wanted = [
