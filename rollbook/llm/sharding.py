@@ -10,27 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import read_documents, text_bytes, unpacked, whole_row
+from rollbook.operators.ordering import number_rows
 from rollbook.storage.filesystem import finished_folders, join, mark_done, unique_name
 from rollbook.storage.workspace import output_folder
 
 SHARDS = 8
-# One task numbers the rows of a slot, so choose many more slots than there will ever be shards or tasks.
+# A slot is the least that rebalancing can move, so choose many more slots than there will ever be shards.
 SLOTS = 4096
 # Rebalancing stops once the shards differ by no more than this share of their mean size.
 TOLERANCE = 0.005
 
 
-class SlotLoads(NamedTuple):
-    rows: list[int]
-    sizes: list[int]
-
-
 @dataclass(frozen=True)
 class SlotMap:
     version: int
@@ -80,11 +75,9 @@ def virtual_slot(slots: int) -> Column:
     return F.pmod(draw, slots).cast("int").alias("virtual_slot")
 
 
-def slot_loads(docs: DataFrame, slots: int) -> SlotLoads:
-    loads = SlotLoads([0] * slots, [0] * slots)
-    for slot, rows, size in docs.groupBy(virtual_slot(slots)).agg(F.count("*"), F.sum(document_size())).collect():
-        loads.rows[slot], loads.sizes[slot] = rows, size
-    return loads
+def slot_sizes(docs: DataFrame, slots: int) -> list[int]:
+    sizes = dict(docs.groupBy(virtual_slot(slots)).agg(F.sum(document_size())).collect())
+    return [sizes.get(slot, 0) for slot in range(slots)]
 
 
 def balance(sizes: Sequence[int], shards: int, earlier: SlotMap | None = None, tolerance: float = TOLERANCE) -> SlotMap:
@@ -143,36 +136,29 @@ def assign_shards(
     The latest map in ``map_folder`` is rebalanced for these documents and stored anew if that changed it;
     ``slots`` only applies to the first version. ``columns`` narrows down what is carried along.
 
-    Shards are ordered by slot and id. A null text is empty, repeated rows lie side by side, and a slot is never
-    split, so one enormous document makes its shard larger than the rest. No rows give no rows, but still a map.
+    Shards are ordered by slot and id, and a slot of any size is numbered by as many tasks as it takes. A null text
+    is empty and repeated rows lie side by side. A slot lies in one shard, so an enormous document or a very common
+    id makes its shard larger than the rest. No rows give no rows, but still a map.
     """
     spark = docs.sparkSession
     earlier = SlotMap.load(spark, map_folder)
     slots = len(earlier.shard_of) if earlier else slots
-    loads = slot_loads(docs, slots)
-    slot_map = balance(loads.sizes, shards, earlier)
+    slot_map = balance(slot_sizes(docs, slots), shards, earlier)
     if slot_map is not earlier:
         slot_map.store(spark, map_folder)
 
-    first_positions, filled = [], [0] * shards
-    for shard, rows in zip(slot_map.shard_of, loads.rows):
-        first_positions.append(filled[shard])
-        filled[shard] += rows
     row = F.struct(*columns).alias("row") if columns else whole_row(docs)
     slotted = docs.select(row, virtual_slot(slots), "doc_id", F.xxhash64(text_bytes()).alias("variant"))
-    turn = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "variant"))
-    placed = {
-        "shard": _per_slot(slot_map.shard_of).cast("int"),
-        "position": _per_slot(first_positions) + F.col("turn") - 1,
-        "map_version": F.lit(slot_map.version),
-    }
-    return unpacked(slotted.withColumn("turn", turn).withColumns(placed), "virtual_slot", *placed)
+    sharded = slotted.withColumn("shard", _per_slot(slot_map.shard_of).cast("int"))
+    numbered = number_rows(sharded, ["shard"], ["virtual_slot", "doc_id", "variant"], "turn")
+    placed = {"position": F.col("turn") - 1, "map_version": F.lit(slot_map.version)}
+    return unpacked(numbered.withColumns(placed), "virtual_slot", "shard", *placed)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, slots: int = SLOTS) -> str:
     """Write a Parquet folder per shard into a new subfolder of ``folder``, whose ``slot_map`` it follows and updates.
 
-    Returns that subfolder. Every task writes its own slots, so a shard consists of many files.
+    Returns that subfolder. Every task writes its own stretch of positions, so a shard consists of many files.
     """
     place = join(folder, "shards", unique_name())
     assign_shards(docs, join(folder, "slot_map"), shards, slots).write.partitionBy("shard").parquet(place)

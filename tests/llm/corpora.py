@@ -63,6 +63,14 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return frame(spark, DOCUMENTS, rows)
 
 
+def mostly_one_row(spark: SparkSession, rows: int = 8000) -> DataFrame:
+    """Documents in 16 partitions, of which every other one has the same id and the same text."""
+    doc_id = F.col("id") * (F.col("id") % 2)
+    return spark.range(0, rows, 1, 16).select(
+        doc_id.alias("doc_id"), F.format_string("text %05d", doc_id).alias("text"), F.lit("web").alias("source")
+    )
+
+
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
 

@@ -2,10 +2,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm.sharding import SlotMap, assign_shards, balance, shard_report, write_shards
-from tests.llm.corpora import documents, odd_rows, runs_python, utf8, with_clashing_columns
-from tests.support import bag, executed_plan, rows_of, table_rows
+from tests.llm.corpora import documents, mostly_one_row, odd_rows, runs_python, utf8, with_clashing_columns
+from tests.support import bag, executed_plan, largest_share, rows_of, table_rows
 
 
 def totals(shards_and_sizes):
@@ -60,6 +61,13 @@ def test_the_stored_map_changes_only_when_it_must(spark, tmp_path, many_tasks):
     assert all(latest.shard_of[slot] == shard for slot, shard in rows_of(grown.select("virtual_slot", "shard")))
 
 
+def test_a_slot_with_half_the_rows_is_numbered_by_many_tasks(spark, tmp_path, many_tasks):
+    placed = assign_shards(mostly_one_row(spark), str(tmp_path), 2, slots=64)
+    positions = rows_of(placed.select("shard", "position"))
+    assert len(positions) == 8000 and are_gapless(positions)
+    assert largest_share(placed.where("position >= 0"), F.spark_partition_id()) < 0.5
+
+
 def test_odd_rows_are_written_and_read_back(spark, tmp_path):
     written = spark.read.parquet(write_shards(with_clashing_columns(documents(spark, odd_rows())), str(tmp_path), 3))
     assert bag(written.select("doc_id", "text", "lang", "source")) == bag(odd_rows())
