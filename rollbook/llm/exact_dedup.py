@@ -9,12 +9,13 @@ decide which task sorts a value.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import or_empty
-from rollbook.llm.corpus import document_key, keep_documents, read_documents
+from rollbook.llm.corpus import document_key, keep_documents, read_documents, unpacked
 from rollbook.llm.expressions import let
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import union_by_name
@@ -36,7 +37,7 @@ def normalised_text() -> Column:
 
 
 def document_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Each ``key`` with its number of ``rows`` and an ``identity`` that only equal normalised texts share."""
+    """Each ``key`` once, with an ``identity`` that only equal normalised texts share."""
     named = _name_values(_blocks(docs, block_bytes))
     most_blocks = named.agg(F.max("width")).first()[0] or 1
     finished = []
@@ -44,8 +45,8 @@ def document_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
         if level:
             named = _name_values(_adjacent_pairs(named.where(F.col("width") > 1)))
         identity = (F.col("name") * MOST_LEVELS + level).alias("identity")
-        finished.append(named.where(F.col("width") == 1).select("key", "rows", identity))
-    return union_by_name(finished).groupBy("key").agg(F.sum("rows").alias("rows"), F.min("identity").alias("identity"))
+        finished.append(named.where(F.col("width") == 1).select("key", identity))
+    return union_by_name(finished).groupBy("key").agg(F.min("identity").alias("identity"))
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -56,9 +57,9 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         return F.transform(starts, lambda start: F.substring(data, start, block_bytes))
 
     width = F.greatest(F.ceil(F.octet_length(or_empty("text")) / block_bytes), F.lit(1))
-    texts = docs.select(document_key(), width.alias("width"), F.lit(1).cast("bigint").alias("rows"), "text")
+    texts = docs.select(document_key(), width.alias("width"), "text")
     blocks = F.posexplode_outer(let(normalised_text().cast("binary"), cut)).alias("position", "value")
-    return texts.select("key", "width", "rows", blocks)
+    return texts.select("key", "width", blocks)
 
 
 def _adjacent_pairs(named: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def _adjacent_pairs(named: DataFrame) -> DataFrame:
     pair = F.struct(left.alias("left"), right.alias("right"))
     return named.groupBy(
         "key", F.ceil(F.col("width") / 2).alias("width"), F.shiftright("position", 1).alias("position")
-    ).agg(pair.alias("value"), F.sum(F.when(is_left, F.col("rows"))).alias("rows"))
+    ).agg(pair.alias("value"))
 
 
 def _name_values(rows: DataFrame) -> DataFrame:
@@ -80,8 +81,10 @@ def _name_values(rows: DataFrame) -> DataFrame:
     routed = rows.withColumn("route", F.xxhash64("value"))
     salts = routed.groupBy("route").agg(F.ceil(F.count("*") / OCCURRENCES_PER_SLICE).alias("salts"))
     frequent = materialize(salts.where(F.col("salts") > 1))
-    salt = F.pmod(F.xxhash64("key", "position"), "salts")
-    sliced = routed.join(frequent, "route", "left").withColumn("slice", F.pmod(F.xxhash64("route", salt), SLICES))
+    # Only the partition they come from tells repeated rows apart, and a retry leaves that as it is.
+    drawn = routed.withColumn("draw", F.xxhash64("key", "position", F.spark_partition_id()))
+    own_slice = F.pmod(F.xxhash64("route", F.pmod("draw", "salts")), SLICES)
+    sliced = drawn.join(frequent, "route", "left").withColumn("slice", own_slice).drop("draw")
 
     in_order = Window.partitionBy("slice").orderBy("value")
     is_delegate = F.isnotnull("salts") & (F.row_number().over(in_order) == F.rank().over(in_order))
@@ -97,27 +100,33 @@ def _name_values(rows: DataFrame) -> DataFrame:
     return named.join(renames, "name", "left").withColumn("name", F.coalesce("least", "name")).drop("delegate", "least")
 
 
-def find_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """For each row of ``docs``: ``key``, ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
+def find_exact_copies(
+    docs: DataFrame, block_bytes: int = BLOCK_BYTES, columns: Sequence[str | Column] = ("doc_id",)
+) -> DataFrame:
+    """For each row of ``docs``: the given ``columns``, then ``keep_id``, ``group_size`` and ``kept``.
 
     Texts are equal if they are identical once A to Z are lower-cased; null equals empty. Of each group the row
     with the largest id is kept, a null id counting as the smallest. Repeated rows all count towards the size
     of their group, and just one of them is kept. Texts may have any length, and no rows give no rows.
     """
-    identities = materialize(document_identities(docs, block_bytes))
-    groups = identities.groupBy("identity").agg(F.max("key").alias("keeper"), F.sum("rows").alias("group_size"))
-    rows = lookup(identities, groups, ["identity"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
-    kept = (F.col("key") == F.col("keeper")) & (F.col("copy") == 1)
-    return rows.select("key", "key.doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", kept.alias("kept"))
+    rows = docs.select(document_key(), F.struct(*columns).alias("row"))
+    identified = lookup(rows, document_identities(docs, block_bytes), ["key"])
+    # Stored, so that both readers see the same serial numbers on repeated rows.
+    numbered = materialize(identified.withColumn("serial", F.monotonically_increasing_id()))
+    precedence = F.struct("key.doc_id", "key.variant", "serial")
+    groups = numbered.groupBy("identity").agg(F.max(precedence).alias("keeper"), F.count("*").alias("group_size"))
+    verdicts = {"keep_id": F.col("keeper.doc_id"), "kept": precedence == F.col("keeper")}
+    return unpacked(lookup(numbered, groups, ["identity"]).withColumns(verdicts), "keep_id", "group_size", "kept")
 
 
 def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns."""
-    return keep_documents(docs, find_exact_copies(docs, block_bytes).where("kept"))
+    identities = document_identities(docs, block_bytes)
+    return keep_documents(docs, identities.groupBy("identity").agg(F.max("key").alias("key")))
 
 
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays in its place, and the SHA-256 of its normalised text."""
-    docs = read_documents(spark, data_dir)
-    digests = docs.select(document_key(), F.sha2(normalised_text(), 256).alias("text_sha256")).distinct()
-    return find_exact_copies(docs).join(digests, "key").drop("key")
+    summary = ["doc_id", F.sha2(normalised_text(), 256).alias("text_sha256")]
+    copies = find_exact_copies(read_documents(spark, data_dir), columns=summary)
+    return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

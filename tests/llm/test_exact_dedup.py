@@ -1,11 +1,21 @@
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from rollbook.llm import exact_dedup
 from rollbook.llm.corpus import document_key, keep_documents
 from rollbook.llm.exact_dedup import drop_exact_copies, exact_copy_report, find_exact_copies
 from rollbook.storage.workspace import materialize
-from tests.llm.corpora import documents, odd_rows, runs_python, stated_result, utf8, with_clashing_columns
-from tests.support import bag, executed_plan, rows_of
+from tests.llm.corpora import (
+    documents,
+    mostly_one_row,
+    odd_rows,
+    runs_python,
+    stated_result,
+    utf8,
+    with_clashing_columns,
+)
+from tests.support import bag, executed_plan, largest_share, rows_of
 
 
 def by_brute_force(rows):
@@ -24,19 +34,28 @@ def test_the_report_equals_its_sql(spark, sample_dir):
 def test_prefixes_and_reordered_blocks_get_identities_of_their_own(spark, dice):
     texts = ["".join(dice.choices("abAé", k=dice.randint(0, 5))) for _ in range(400)]
     rows = list(enumerate([*texts, "É", "é", "abab", "ababab", "abababab", "abab\0"]))
-    assert bag(find_exact_copies(documents(spark, rows), block_bytes=2).drop("key")) == by_brute_force(rows)
+    assert bag(find_exact_copies(documents(spark, rows), block_bytes=2)) == by_brute_force(rows)
 
 
 def test_a_frequent_block_is_salted_and_still_gets_one_name(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(exact_dedup, "OCCURRENCES_PER_SLICE", 5)
     monkeypatch.setattr(exact_dedup, "SLICES", 7)
     rows = list(enumerate(["same text", "SAME TEXT", "same tex", "same test"] * 40 + ["other"]))
-    assert bag(find_exact_copies(documents(spark, rows), block_bytes=5).drop("key")) == by_brute_force(rows)
+    assert bag(find_exact_copies(documents(spark, rows), block_bytes=5)) == by_brute_force(rows)
+
+
+def test_a_row_that_fills_half_the_table_is_named_in_many_slices(spark, many_tasks, monkeypatch):
+    named = []
+    monkeypatch.setattr(exact_dedup, "settle", lambda rows: named.append(materialize(rows)) or named[-1])
+    monkeypatch.setattr(exact_dedup, "OCCURRENCES_PER_SLICE", 10)
+    docs = mostly_one_row(spark)
+    assert bag(find_exact_copies(docs)) == by_brute_force(rows_of(docs))
+    assert largest_share(named[0], F.col("name")) < 0.25
 
 
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    assert bag(find_exact_copies(docs, 1 << 16).drop("key")) == by_brute_force(odd_rows())
+    assert bag(find_exact_copies(docs, 1 << 16)) == by_brute_force(odd_rows())
 
 
 def test_one_of_several_repeated_rows_stays_with_all_its_columns(spark):
