@@ -95,7 +95,9 @@ def mix_sources(
     in_bundle = F.sequence("first_copy", F.least(F.col("first_copy") + COPIES_PER_BUNDLE - 1, last_copy))
     replicas = bundles.withColumn("copy_no", F.explode(in_bundle))
     shuffled = replicas.select("row", "copy_no", F.xxhash64("draw", "copy_no").alias("shuffle_key"))
-    return unpacked(shuffled.orderBy("shuffle_key"), *(["copy_no", "shuffle_key"] if numbered else []))
+    # Repeated rows share their keys. Ordering them by the partition they come from lets the sort split them.
+    ordered = shuffled.withColumn("origin", F.spark_partition_id()).orderBy("shuffle_key", "origin")
+    return unpacked(ordered, *(["copy_no", "shuffle_key"] if numbered else []))
 
 
 def tempered_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm.mixing import fixed_weights, mix_sources, repetition_rates, tempered_mixture, tempered_weights
-from tests.llm.corpora import documents, odd_rows, runs_python, with_clashing_columns
-from tests.support import executed_plan, rows_of, table_rows
+from tests.llm.corpora import documents, mostly_one_row, odd_rows, runs_python, with_clashing_columns
+from tests.support import executed_plan, largest_share, rows_of, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,12 @@ def test_a_rate_beyond_the_range_of_the_exponential_function(spark):
     assert numbers == list(range(len(numbers))) and abs(len(numbers) - 20_000) < 600
 
 
+def test_the_copies_of_a_row_that_fills_half_the_table_are_sorted_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    mixed = mix_sources(mostly_one_row(spark), tempered_weights(), epochs=3).withColumn("task", F.spark_partition_id())
+    assert largest_share(mixed.where("doc_id = 0 AND copy_no = 0"), F.col("task")) < 0.75
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     mixed = mix_sources(docs, tempered_weights(1), epochs=15, numbered=False)
