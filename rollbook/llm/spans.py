@@ -14,7 +14,8 @@ SPANS = "array<struct<start int, end int>>"
 def joined_spans() -> Column:
     """An aggregate of ``start`` and ``end`` within one document: the maximal runs that they cover, in order.
 
-    With starts and ends sorted apart, a run begins wherever a start lies beyond the end before it.
+    With starts and ends sorted apart, a run begins wherever a start lies beyond the end before it. Each span is
+    held once, as one integer, so memory follows the length of the document and not the number of its repeated rows.
     """
 
     def runs(bounds: Column) -> Column:
@@ -23,7 +24,10 @@ def joined_spans() -> Column:
         closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return let(F.struct(*(F.sort_array(F.collect_list(bound)).alias(f"{bound}s") for bound in ("start", "end"))), runs)
+    spans = F.collect_set(F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end"))
+    starts = F.transform(spans, lambda span: F.shiftright(span, 32).cast("int"))
+    ends = F.transform(spans, lambda span: (span % (1 << 32)).cast("int"))
+    return let(F.struct(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends")), runs)
 
 
 def spans_per_document(spans: DataFrame) -> DataFrame:
