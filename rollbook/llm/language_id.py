@@ -32,6 +32,9 @@ LEAST_MARGIN = 0.02
 # Texts are compressed in chunks, or a long one would soon serve as its own dictionary.
 CHUNK_BYTES = 1024
 _FRAME_OVERHEAD = 5
+# Zstandard seeks no match in the last bytes of a block, and stores a block as it is if it gains little. Without a
+# run of filler after them, texts of a few words would have the same size in every language.
+_FILLER = bytes(32)
 _DRAWS = 1 << 62
 
 
@@ -50,7 +53,7 @@ class Classifier:
     def classify(self, text: str) -> Verdict:
         if not self._languages or not any(map(str.isalpha, text)):
             return Verdict(UNDETERMINED, 0.0)
-        data = memoryview(_comparable(text))
+        data = memoryview(_comparable(text) + _FILLER)
         chunks = [data[start : start + CHUNK_BYTES] for start in range(0, len(data), CHUNK_BYTES)]
         sizes = [
             sum(map(len, map(compressor.compress, chunks))) - _FRAME_OVERHEAD * len(chunks)

@@ -5,13 +5,14 @@ import pytest
 
 from rollbook.llm.language_id import (
     EXCERPT_CHARACTERS,
+    LEAST_MARGIN,
     Classifier,
     drop_unidentified,
     identify_languages,
     language_report,
     learn_dictionaries,
 )
-from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, with_clashing_columns, write_documents
+from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, sentence, with_clashing_columns, write_documents
 from tests.support import bag, rows_of, table_rows
 
 
@@ -49,6 +50,13 @@ def test_the_whole_text_counts(dictionaries, dice):
     assert Classifier(dictionaries).classify(prose(dice, 300, "aa") + prose(dice, 900, "cc")).language == "cc"
 
 
+def test_texts_of_two_words_are_identified_and_kept(dictionaries, dice):
+    classifier = Classifier(dictionaries)
+    verdicts = [(language, classifier.classify(sentence(dice, 2, language))) for language in [*SYLLABLES] * 100]
+    hits = [verdict.language == language and verdict.score >= LEAST_MARGIN for language, verdict in verdicts]
+    assert sum(hits) / len(hits) > 0.8
+
+
 def test_narrow_margins_are_rejected_and_ties_go_to_the_most_common_language(spark, dictionaries, dice):
     rows = [(1, prose(dice, 3, "cc")), (2, "Ω"), (3, "zzz " * 500), (4, "12 34 !"), (5, None), (6, "")]
     judged = identify_languages(documents(spark, rows), dictionaries).select("doc_id", "lang_pred", "rejected")
