@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from rollbook.session import ship_with_tasks
 
@@ -50,3 +52,26 @@ def slices_of_size[Rows: (pa.RecordBatch, pa.Array)](batch: Rows, sizes: np.ndar
     bounds = np.unique(np.r_[np.searchsorted(before, marks), len(batch)])
     for start, end in zip(bounds, bounds[1:]):
         yield batch[start:end]
+
+
+def steps_of_bytes(batches: Iterable[pa.RecordBatch], column: str, target: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in slices that hold about ``target`` bytes of a column without nulls."""
+    for batch in filter(len, batches):
+        yield from slices_of_size(batch, pc.binary_length(batch[column]).to_numpy(), target)
+
+
+def per_worker[Built](spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
+    """A function for tasks that gives ``build(*arguments)``, made once by each Python worker.
+
+    Only the arguments are broadcast, and they must be plain values. A broadcast names the classes of its objects
+    instead of sending them, which fails on executors that do not have this package.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> Built:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(*held["arguments"])
+        return held["built"]
+
+    return built

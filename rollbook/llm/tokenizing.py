@@ -33,11 +33,11 @@ _WORDS_PER_COPY = 1 << 16
 _PROBE = " It'S  two\tWords,\r\n\n\vor e.g.., 3.\f! "
 
 
-def default_tokenizer_path() -> str:
-    """The standard vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+def default_tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A standard vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 class Encoder:
