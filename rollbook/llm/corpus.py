@@ -16,6 +16,8 @@ from rollbook.storage.filesystem import join
 
 # A computed key has just the type of a stored one, or joining the two would take a cast and another shuffle.
 KEY_TYPE = "struct<doc_id bigint, variant bigint>"
+# The language of a document that has none.
+UNDETERMINED = "und"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

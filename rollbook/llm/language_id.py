@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import recode
-from rollbook.llm.corpus import read_documents, text_bytes, unpacked, whole_row
+from rollbook.llm.corpus import UNDETERMINED, read_documents, text_bytes, unpacked, whole_row
 from rollbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-UNDETERMINED = "und"
 # The bound on what is learned from: one excerpt each of this many documents per language.
 SAMPLE_DOCUMENTS = 1000
 EXCERPT_CHARACTERS = 160
