@@ -53,6 +53,16 @@ def number_rows(rows: DataFrame, group: Sequence[str], order_by: Sequence[str],
     return shifted.withColumn(name, F.col("_position") + F.col("_shift")).drop("_slice", "_position", "_shift")
 
 
+def total_before(rows: DataFrame, order_by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Give each row the sum of ``value`` over all rows before it in ascending order. Ties come in any order."""
+    slices = _sorted_slices(rows, order_by)
+    sums = slices.groupBy("_slice").agg(F.sum(value).alias("_sum"))
+    shifts = measured(sums.select("_slice", _total_of_earlier_slices(F.col("_sum"), []).alias("_shift")))
+    so_far = F.sum(value).over(Window.partitionBy("_slice").orderBy("_position"))
+    totalled = slices.join(shifts, "_slice").withColumn(name, F.col("_shift") + so_far - F.col(value))
+    return totalled.drop("_slice", "_position", "_shift")
+
+
 def rank_rows(rows: DataFrame, group: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
     """Give each row 1 plus the number of its group's rows that sort before it, nulls last.
 
