@@ -1,7 +1,8 @@
 """Packing tokenised documents into training sequences with little padding.
 
-Only documents longer than a window are cut. The lengths of all pieces are counted into a histogram, least squares
-turn that into recipes for windows, and each piece finds its window from its turn among the pieces of its size.
+Documents are first cut into pieces of at most a window. The lengths of all pieces are counted into a histogram, least
+squares turn that into recipes for windows, and each piece finds its window from its turn among the pieces of its
+size. What no recipe fits snugly is the residue: it is laid end to end and cut again wherever a window is full.
 """
 
 from __future__ import annotations
@@ -12,49 +13,101 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import read_documents, unpacked, whole_row
 from rollbook.llm.packing_plan import Recipe, plan_windows
 from rollbook.llm.tokenizing import END_OF_DOCUMENT, token_pieces
-from rollbook.operators.ordering import number_rows
-from rollbook.storage.workspace import materialize
+from rollbook.operators.ordering import number_rows, total_before
+from rollbook.storage.workspace import materialize, settle
 
 WINDOW = 4096
 # Lengths are rounded up to at most this many sizes, which bounds the histogram and the plan.
 MOST_SIZES = 512
+# A recipe is used if pieces of the mean length of their sizes fill this share of a window.
+LEAST_FILL = 0.985
+# Up to this many copies of a document are never put into one window by a recipe.
+COPIES_KEPT_APART = 4
 
 
 def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Give rows with ``doc_id``, ``start`` and a ``length`` from 1 to ``window`` a ``sequence_id`` and an ``offset``.
 
-    Sequences are numbered from 0, and their pieces follow each other without gaps. Pieces of one size take their
-    turns in an order that a hash of id and start decides. Repeated rows are placed one by one.
+    Sequences are numbered from 0 in a scattered order, and their pieces follow each other without gaps. A piece of
+    the residue may come back as two rows, each with its own start and length and with the number of ids that it has
+    ``skipped`` of the piece. Rows that agree in id and start are told apart by a ``copy_no`` from 0, the longest
+    document first if the rows have ``doc_tokens``.
     """
+    stored = materialize(pieces.select(whole_row(pieces), F.monotonically_increasing_id().alias("arrival")))
+    doc_tokens = F.col("row.doc_tokens" if "doc_tokens" in pieces.columns else "row.length")
+    brief = stored.select("arrival", "row.doc_id", "row.start", "row.length", (-doc_tokens).alias("longest_first"))
+    copies = number_rows(brief, ["doc_id", "start"], ["longest_first", "arrival"], "copy_no")
+    places = settle(_places(copies.withColumn("copy_no", F.col("copy_no") - 1), window))
+    part = F.col("row").withField("start", F.col("row.start") + F.col("skipped")).withField("length", F.col("length"))
+    placed = stored.join(places, "arrival").withColumn("row", part)
+    return unpacked(placed, "sequence_id", "offset", "copy_no", "skipped")
+
+
+def _places(pieces: DataFrame, window: int) -> DataFrame:
     grain = math.ceil(window / MOST_SIZES)
     room = window // grain
-    sized = materialize(
-        pieces.select(
-            whole_row(pieces),
-            F.least(F.ceil(F.col("length") / grain), F.lit(room)).alias("size"),
-            F.xxhash64("doc_id", "start", "length").alias("draw"),
-            F.monotonically_increasing_id().alias("arrival"),
-        )
+    size = F.least(F.ceil(F.col("length") / grain), F.lit(room)).alias("size")
+    draw = F.xxhash64("doc_id", "start", "length").alias("draw")
+    sized = materialize(pieces.select("arrival", "length", "copy_no", size, draw))
+
+    histogram, tokens, copies = np.zeros(room + 1, np.int64), np.zeros(room + 1, np.int64), 1
+    for own, *totals, last_copy in sized.groupBy("size").agg(F.count("*"), F.sum("length"), F.max("copy_no")).collect():
+        (histogram[own], tokens[own]), copies = totals, max(copies, last_copy + 1)
+
+    def is_good(recipe: Recipe) -> bool:
+        """Copies have consecutive turns, and so different windows if the recipe has enough of them."""
+        filled = sum(count * tokens[own] / histogram[own] for own, count in recipe.pieces.items())
+        parts_copies = max(recipe.pieces.values()) == 1 or recipe.repeats >= min(copies, COPIES_KEPT_APART)
+        return filled >= LEAST_FILL * window and parts_copies
+
+    recipes = list(filter(is_good, plan_windows(histogram)))
+    planned_sequences = sum(recipe.repeats for recipe in recipes)
+    quotas = pieces.sparkSession.createDataFrame(_quotas(recipes)).withColumnRenamed("size", "for_size")
+    in_quota = (F.col("size") == F.col("for_size")) & F.col("turn").between(F.col("first"), F.col("last"))
+    # There are a few quotas per size at most, whatever the number of pieces.
+    allotted = number_rows(sized, ["size"], ["draw", "copy_no"], "turn").join(F.broadcast(quotas), in_quota, "left")
+
+    in_sequence = Window.partitionBy("sequence").orderBy(F.desc("size"), "turn")
+    planned = (
+        allotted.where(F.isnotnull("first"))
+        .withColumn("sequence", F.col("first_sequence") + (F.col("turn") - F.col("first")) % F.col("repeats"))
+        .withColumns({"offset": F.sum("length").over(in_sequence) - F.col("length"), "skipped": F.lit(0)})
+    )
+    residue = allotted.where(F.isnull("first")).select("arrival", "length", "copy_no", "draw")
+    sequences = planned_sequences + math.ceil((residue.agg(F.sum("length")).first()[0] or 0) / window)
+    placed = planned.unionByName(_end_to_end(residue, window, planned_sequences), allowMissingColumns=True)
+    sequence_id = _scattered(sequences).alias("sequence_id")
+    return placed.select("arrival", "length", sequence_id, "offset", "copy_no", "skipped")
+
+
+def _end_to_end(residue: DataFrame, window: int, first_sequence: int) -> DataFrame:
+    """Fill one window after the other, in an order in which each copy has a draw of its own."""
+    laid = total_before(residue.withColumn("draw", F.xxhash64("draw", "copy_no")), ["draw"], "length", "before")
+    covered = F.expr(f"sequence(before div {window}, (before + length - 1) div {window})")
+    before, opening = F.col("before"), F.col("window_no") * window
+    start, end = F.greatest(before, opening), F.least(before + F.col("length"), opening + window)
+    return laid.withColumn("window_no", F.explode(covered)).withColumns(
+        {
+            "sequence": first_sequence + F.col("window_no"),
+            "offset": start - opening,
+            "skipped": start - before,
+            "length": end - start,
+        }
     )
-    histogram = np.zeros(room + 1, np.int64)
-    for size, count in sized.groupBy("size").count().collect():
-        histogram[size] = count
-    quotas = pieces.sparkSession.createDataFrame(_quotas(plan_windows(histogram)))
 
-    numbered = number_rows(sized, ["size"], ["draw", "arrival"], "turn")
-    # There are a few quotas per size at most, whatever the number of pieces.
-    in_quota = numbered.join(F.broadcast(quotas), "size").where(F.col("turn").between(F.col("first"), F.col("last")))
-    sequence_id = F.col("first_sequence") + (F.col("turn") - F.col("first")) % F.col("repeats")
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "turn")
-    offset = F.sum("row.length").over(in_sequence) - F.col("row.length")
-    placed = in_quota.withColumn("sequence_id", sequence_id).withColumn("offset", offset)
-    return unpacked(placed, "sequence_id", "offset")
+
+def _scattered(count: int) -> Column:
+    """A permutation of ``sequence`` in steps of the golden section, which deals every recipe over the whole order."""
+    step = round(count * (math.sqrt(5) - 1) / 2) or 1
+    while math.gcd(step, count) > 1:
+        step += 1
+    return (F.col("sequence").cast("decimal(19, 0)") * step % max(count, 1)).cast("bigint")
 
 
 def _quotas(recipes: Sequence[Recipe]) -> pa.Table:
@@ -76,29 +129,35 @@ def pack_sequences(
     tokenizer_path: str | None = None,
     end_id: int = END_OF_DOCUMENT,
     padding_id: int = 0,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """One row per ``sequence_id``: its ``ids`` padded to the window, its number of real ``tokens``, and its ``pieces``.
 
-    Ids are little-endian unsigned 32-bit integers. Odd rows are treated as ``token_pieces`` says, other columns
-    are ignored, and no rows give no sequences.
+    Ids are little-endian unsigned integers of ``id_bytes``. The pieces of one ``doc_id`` and ``copy_no``, in order of
+    ``start``, are the ids of one row, of whatever length. Odd rows are treated as ``token_pieces`` says, other
+    columns are ignored, and no rows give no sequences.
     """
-    placed = place_pieces(token_pieces(docs, window, tokenizer_path, end_id), window)
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
+    placed = _placed_ids(token_pieces(docs, window, tokenizer_path, end_id, id_bytes), window, id_bytes)
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "copy_no", "start", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), in_order.alias("pieces"))
     content = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
     return sequences.select(
         "sequence_id",
-        F.rpad(content, 4 * window, F.lit(padding_id.to_bytes(4, "little"))).alias("ids"),
+        F.rpad(content, id_bytes * window, F.lit(padding_id.to_bytes(id_bytes, "little"))).alias("ids"),
         "tokens",
         F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
     )
 
 
+def _placed_ids(pieces: DataFrame, window: int, id_bytes: int = 4) -> DataFrame:
+    own_ids = F.substring("ids", id_bytes * F.col("skipped") + 1, id_bytes * F.col("length"))
+    return place_pieces(pieces, window).withColumn("ids", own_ids)
+
+
 def packing_layout(docs: DataFrame, window: int = WINDOW, tokenizer_path: str | None = None) -> DataFrame:
-    """Where ``pack_sequences`` puts each piece, with a CRC-32 of its ids, so that no id has to be shuffled."""
-    pieces = token_pieces(docs, window, tokenizer_path)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(digested, window)
+    """Where ``pack_sequences`` puts each piece, with a CRC-32 in place of its ids."""
+    placed = _placed_ids(token_pieces(docs, window, tokenizer_path), window).withColumn("ids_crc32", F.crc32("ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy_no")
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:

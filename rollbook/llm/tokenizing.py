@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rollbook.functions.text import or_empty
-from rollbook.llm.batches import ranges, slices_of_size
+from rollbook.llm.batches import per_worker, ranges, slices_of_size
 from rollbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -125,28 +124,30 @@ class Encoder:
 
 
 def token_pieces(
-    docs: DataFrame, window: int, tokenizer_path: str | None = None, end_id: int = END_OF_DOCUMENT
+    docs: DataFrame, window: int, tokenizer_path: str | None = None, end_id: int = END_OF_DOCUMENT, id_bytes: int = 4
 ) -> DataFrame:
     """Each document's ids followed by ``end_id``, cut into as many full windows as they fill and a remainder.
 
     Gives ``doc_id``, ``doc_tokens``, and the piece's ``start``, ``length`` and ``ids``, the last as little-endian
-    unsigned 32-bit integers. A null or empty text is the end id alone. Every row is a document of its own, also
-    if its id is null or repeated. The tokenizer file is read once and sent to the executors.
+    unsigned integers of ``id_bytes``. A null or empty text is the end id alone. Every row is a document of its own,
+    also if its id is null or repeated. The tokenizer file is read once and sent to the executors.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
+    encoder = per_worker(docs.sparkSession, Encoder, definition)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"))
     schema = "doc_id bigint, doc_tokens bigint, start bigint, length bigint, ids binary"
-    return texts.mapInArrow(partial(_cut_pieces, encoder, window, end_id), schema)
+    return texts.mapInArrow(partial(_cut_pieces, encoder, window, end_id, np.dtype(f"<u{id_bytes}")), schema)
 
 
 def _cut_pieces(
-    encoder: Broadcast[Encoder], window: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], Encoder], window: int, end_id: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for docs in slices_of_size(batch, pc.binary_length(batch["text"]).to_numpy(), BYTES_PER_STEP):
-            ids, ends = encoder.value.encode(docs["text"])
-            ids = np.insert(ids, ends, end_id).astype("<u4", copy=False)
+            ids, ends = encoder().encode(docs["text"])
+            if ids.max(initial=end_id) > np.iinfo(id_type).max:
+                raise ValueError(f"this tokenizer's ids do not fit in {id_type.itemsize} bytes")
+            ids = np.insert(ids, ends, end_id).astype(id_type, copy=False)
             doc_tokens = np.diff(ends, prepend=0) + 1
             pieces = -(-doc_tokens // window)
             owner = np.repeat(np.arange(len(docs)), pieces)

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from rollbook.llm.packing import pack_sequences, packing_report, place_pieces
 from rollbook.llm.packing_plan import exact_fillings, nonnegative_least_squares, plan_windows
 from rollbook.llm.tokenizing import Encoder, default_tokenizer_path
-from tests.llm.corpora import documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support import bag, frame, rows_of, table_rows
 
 
@@ -90,14 +91,54 @@ def test_one_very_common_length_in_a_window_that_no_grain_divides(spark, many_ta
     assert max(packed) <= 1025 and sum(packed) == sum(lengths) > 0.98 * 1025 * len(packed)
 
 
-def test_odd_rows_can_be_read_back_from_their_sequences(spark, ids_of):
-    found = []
-    for sequence in pack_sequences(with_clashing_columns(documents(spark, odd_rows())), 64, padding_id=9).collect():
-        ids = np.frombuffer(sequence.ids, "<u4").tolist()
-        assert ids[sequence.tokens :] == [9] * (64 - sequence.tokens)
-        found += [(own.doc_id, own.start, *ids[own.offset : own.offset + own.length]) for own in sequence.pieces]
-    whole = [(doc_id, ids_of(text)) for doc_id, text, *_ in odd_rows()]
-    assert bag(found) == bag([(own, at, *ids[at : at + 64]) for own, ids in whole for at in range(0, len(ids), 64)])
+@pytest.mark.parametrize(
+    ("count", "shortest", "longest"),
+    [(400, 2100, 2100), (2000, 2100, 2600), (2000, 1400, 1600), (50_000, 5, 20), (50_000, 3, 3)],
+)
+def test_lengths_that_fill_no_window_are_cut_to_fit(spark, dice, count, shortest, longest):
+    pieces = [(number, 0, dice.randint(shortest, longest)) for number in range(count)]
+    packed = sequence_lengths(place_pieces(frame(spark, "doc_id bigint, start bigint, length bigint", pieces)))
+    assert max(packed) <= 4096 and sum(packed) == sum(length for *_, length in pieces)
+    assert len(packed) <= 1.02 * sum(packed) / 4096 + 1
+
+
+def test_no_packing_of_whole_pieces_needs_fewer_windows_and_a_perfect_one_is_not_cut(spark):
+    lengths = [7, 6, 6, 4, 4, 3, 5, 5]
+    fewest = min(
+        len(set(choice))
+        for choice in product(range(5), repeat=len(lengths))
+        if np.bincount(choice, lengths).max() <= 10
+    )
+    pieces = [(number, 0, length) for number, length in enumerate(lengths)]
+    placed = place_pieces(frame(spark, "doc_id bigint, start bigint, length bigint", pieces), window=10)
+    assert len(sequence_lengths(placed)) == fewest and bag(placed.select("doc_id", "start", "length")) == bag(pieces)
+
+
+def test_copies_are_neighbours_no_more_often_than_by_chance(spark, dice):
+    originals = [(number, 0, min(int(dice.lognormvariate(6.2, 0.8)), 4096)) for number in range(5000)]
+    pieces = [piece for piece in originals for _ in range(dice.choice([1, 1, 2, 3]))]
+    placed = place_pieces(frame(spark, "doc_id bigint, start bigint, length bigint", pieces))
+    openings = sorted(rows_of(placed.where("start = 0").select("doc_id", "copy_no", "sequence_id")))
+    gaps = [abs(one[2] - other[2]) for one, other in pairwise(openings) if one[0] == other[0]]
+    by_chance = 3 * len(gaps) / max(sequence_id for *_, sequence_id in openings)
+    assert len(gaps) == len(pieces) - len(originals)
+    assert sum(gap <= 1 for gap in gaps) <= by_chance + 3 * by_chance**0.5
+
+
+@pytest.mark.parametrize(("window", "id_bytes", "sentences"), [(64, 4, 1), (4096, 2, 40_000)])
+def test_odd_rows_can_be_read_back_from_their_sequences(spark, ids_of, dice, window, id_bytes, sentences):
+    rows, pieces = [*odd_rows(), (6, prose(dice, sentences), None, None)], []
+    docs = with_clashing_columns(documents(spark, rows))
+    for sequence in pack_sequences(docs, window, padding_id=9, id_bytes=id_bytes).collect():
+        ids = np.frombuffer(sequence.ids, f"<u{id_bytes}").tolist()
+        assert ids[sequence.tokens :] == [9] * (window - sequence.tokens)
+        pieces += [(own, ids[own.offset : own.offset + own.length]) for own in sequence.pieces]
+    found = defaultdict(list)
+    for piece, ids in sorted(pieces, key=lambda own: own[0].start):
+        assert piece.start == len(found[piece.doc_id, piece.copy_no])
+        found[piece.doc_id, piece.copy_no] += ids
+    wanted = [(doc_id, *ids_of(text)) for doc_id, text, *_ in rows]
+    assert bag([(doc_id, *ids) for (doc_id, _), ids in found.items()]) == bag(wanted)
 
 
 def test_no_documents(spark):
