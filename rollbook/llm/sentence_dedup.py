@@ -7,11 +7,10 @@ stays, and the sentences of all later ones go.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched
+from itertools import batched, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -34,42 +33,27 @@ _SPANS_PER_BATCH = 20_000
 
 @dataclass(frozen=True)
 class SpanRule:
-    """How many sentences make a span.
+    """A span is a run of so many ``sentences``, of whatever length.
 
-    That is ``sentences`` as a rule. A span of short sentences runs on until it has ``fewest_words``, since
-    "Yes. No. Why?" recurs by chance, and a span of long ones is complete as soon as it has ``ample_words``.
+    ``fewest_characters`` can exempt the short ones, such as "Yes. No. Why?", which recur by chance.
     """
 
     sentences: int = 3
-    fewest_words: int = 20
-    ample_words: int = 30
+    fewest_characters: int = 0
 
     def __post_init__(self) -> None:
-        if not (self.sentences >= 1 and 1 <= self.fewest_words <= self.ample_words):
-            raise ValueError("a span needs a sentence and a word, and ample_words is at least fewest_words")
+        if self.sentences < 1:
+            raise ValueError("a span has at least one sentence")
 
     def spans(self, data: bytes) -> Iterator[tuple[bytes, int, int]]:
-        """The 128-bit hash of each span's words, and its start and end. A sentence owns the white space after it.
-
-        The last span comes a second time with any sentences that follow it, so a copy leaves no tail behind.
-        """
+        """The 128-bit hash of each span's words, and its start and end. A sentence owns the white space after it."""
         opening = len(data) - len(data.lstrip())
         bounds = sorted({opening, *(end.end() for end in _SENTENCE_END.finditer(data, opening)), len(data)})
-        sentences = [b" ".join(data[start:end].split()) for start, end in zip(bounds, bounds[1:])]
-        words_before = [0, *accumulate(sentence.count(b" ") + 1 for sentence in sentences)]
-
-        runs = []
-        for first, skipped in enumerate(words_before):
-            usual = max(first + self.sentences, bisect_left(words_before, skipped + self.fewest_words))
-            beyond = min(usual, bisect_left(words_before, skipped + self.ample_words))
-            if beyond > len(sentences):
-                break
-            runs.append((first, beyond))
-        first, beyond = runs[-1] if runs else (0, 0)
-        if beyond < len(sentences) and words_before[-1] >= self.fewest_words:
-            runs.append((first, len(sentences)))
-        for first, beyond in runs:
-            yield xxhash.xxh3_128_digest(b" ".join(sentences[first:beyond])), bounds[first], bounds[beyond]
+        sentences = [b" ".join(data[start:end].split()) for start, end in pairwise(bounds)]
+        for first, end in enumerate(bounds[self.sentences :]):
+            words = b" ".join(sentences[first : first + self.sentences])
+            if not self.fewest_characters or len(words.decode(errors="replace")) >= self.fewest_characters:
+                yield xxhash.xxh3_128_digest(words), bounds[first], end
 
 
 DEFAULT_RULE = SpanRule()
@@ -101,8 +85,9 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) ->
 
     Spans are equal if they have the same words, whatever the white space. The first is the one with the smallest
     id, null before all others, and then the earliest start, so a document can repeat itself. Rows that agree in
-    id and text are one document and get one result. A null text stays null, and a text with too few words for a
-    span stays whole. Each row gives one row, even if nothing is left of its text.
+    id and text are one document and get one result. A null text stays null, one with too few sentences for a
+    span stays whole, and a very long one is searched to its end. Each row gives one row, even if nothing is left of
+    its text, and no rows give no rows.
     """
     kept_text = F.when(F.isnotnull("row.text"), F.col("kept_bytes").cast("string"))
     cut = cut_out(docs, find_repeated_sentences(docs, rule)).withColumn("kept_text", kept_text)

@@ -1,3 +1,5 @@
+from string import whitespace
+
 from rollbook.llm.sentence_dedup import SpanRule, remove_repeated_sentences, sentence_removal_report
 from tests.llm.corpora import documents, odd_rows, prose, sentence, utf8, with_clashing_columns
 from tests.support import bag, rows_of, table_rows
@@ -8,38 +10,58 @@ def kept_texts(spark, texts, rule=SpanRule()):
     return [text for _, text in sorted(rows_of(result.select("doc_id", "kept_text")))]
 
 
-def test_runs_of_three_sentences_equal_brute_force(spark, dice, many_tasks):
-    stock = [sentence(dice, 3) for _ in range(12)]
-    corpus = [dice.choices(stock, k=dice.randint(3, 12)) for _ in range(200)] + [stock] * 100
-    seen, wanted = set(), []
-    for sentences in corpus:
-        removed = set()
+def plain_sentences(text: str) -> list[str]:
+    """Split a text that starts with no white space, one character at a time."""
+    sentences, has_ended = [""], False
+    for character in text:
+        if has_ended and character not in whitespace:
+            sentences.append("")
+            has_ended = False
+        follows_mark = sentences[-1].rstrip("\"')]").endswith((".", "!", "?"))
+        has_ended |= character in "\n。！？" or (character in whitespace and follows_mark)
+        sentences[-1] += character
+    return sentences
+
+
+def brute_force(texts: list[str]) -> list[str]:
+    seen, kept = set(), []
+    for text in texts:
+        sentences, removed = plain_sentences(text.lstrip(whitespace)), set()
         for at in range(len(sentences) - 2):
-            if (span := tuple(sentences[at : at + 3])) in seen:
+            if (span := tuple(word for own in sentences[at : at + 3] for word in utf8(own).split())) in seen:
                 removed |= {at, at + 1, at + 2}
             seen.add(span)
-        wanted.append("".join(f"{own} " for at, own in enumerate(sentences) if at not in removed))
-    texts = ["".join(f"{own} " for own in sentences) for sentences in corpus]
-    assert kept_texts(spark, texts, SpanRule(3, 1, 1000)) == wanted
+        opening = text.removesuffix("".join(sentences))
+        kept.append(opening + "".join(own for at, own in enumerate(sentences) if at not in removed))
+    return kept
+
+
+def test_runs_of_three_sentences_equal_brute_force(spark, dice, many_tasks):
+    stock = [f"{sentence(dice, words)} " for words in (1, 1, 2, 3, 3, 9, 40)]
+    stock += ["今日は晴れ。", "本当？", "はい！", "Buy now! ", "Menu\n"]
+    corpus = [dice.choices(stock, k=dice.randint(1, 12)) for _ in range(200)] + [stock] * 100
+    texts = [*map("".join, corpus), prose(dice, 40_000) + " " + "".join(stock)]
+    assert kept_texts(spark, texts) == brute_force(texts)
 
 
 def test_where_sentences_end():
     data = utf8(' One. "Two!" 3.5 e.g.x?\n\nA line\n日本。語')
-    found = [data[start:end].decode() for _, start, end in SpanRule(1, 1, 1).spans(data)]
+    found = [data[start:end].decode() for _, start, end in SpanRule(1).spans(data)]
     assert found == ["One. ", '"Two!" ', "3.5 e.g.x?\n\n", "A line\n", "日本。", "語"]
 
 
-def test_passages_go_but_their_first_occurrence_and_short_repeats_stay(spark, dice):
+def test_passages_go_but_their_first_occurrence_single_sentences_and_exempted_runs_stay(spark, dice):
     passage, long_sentence, stock = prose(dice, 8), sentence(dice, 60), "Yes. No. Why? Because."
     own = [prose(dice, 4) for _ in range(6)]
     cases = {
         f"{own[0]} {passage} {stock}": None,
         f"{own[1]} {passage.replace(' ', '  ')}\n{own[2]} {stock}": f"{own[1]} {own[2]} {stock}",
         f"{long_sentence} {own[3]}": None,
-        f"{own[4]} {long_sentence}": f"{own[4]} ",
+        f"{own[4]} {long_sentence}": None,
         f"{own[5]} {own[5]}": f"{own[5]} ",
     }
-    assert kept_texts(spark, cases) == [wanted or text for text, wanted in cases.items()]
+    wanted = [kept or text for text, kept in cases.items()]
+    assert kept_texts(spark, cases, SpanRule(fewest_characters=30)) == wanted
 
 
 def test_odd_rows(spark):
@@ -50,16 +72,11 @@ def test_odd_rows(spark):
     assert bag(result.select("doc_id", "kept_text")) == bag(wanted)
 
 
-def test_the_report_empties_later_copies_and_leaves_most_documents_whole(spark, sample_dir):
-    texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
+def test_the_report_equals_brute_force_and_leaves_most_documents_whole(spark, sample_dir):
+    texts = dict(sorted((row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")))
     report = sorted(sentence_removal_report(spark, sample_dir).collect())
-    assert [row.doc_id for row in report] == sorted(texts)
-    seen = set()
-    for row in report:
-        text = texts[row.doc_id]
-        assert len(utf8(text)) - len(utf8(row.text)) == row.n_removed
-        assert not (text in seen and len(text.split()) >= 20 and row.text.strip())
-        seen.add(text)
+    assert [row[:2] for row in report] == list(zip(texts, brute_force(list(texts.values()))))
+    assert all(len(utf8(texts[row.doc_id])) - len(utf8(row.text)) == row.n_removed for row in report)
     assert sum(row.text == texts[row.doc_id] for row in report) > 0.7 * len(report)
 
 
