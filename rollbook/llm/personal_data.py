@@ -85,6 +85,33 @@ _CARD_WORDS = "card|credit|debit|visa|mastercard|amex|carte|karte|kreditkarte|ta
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|cell|fax|téléphone|telefon|teléfono"
 _SERIAL_WORDS = "order|invoice|serial|tracking|isbn|sku"
 
+# The countries whose international bank account numbers have each length, as registered under ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+# A number ends at its country's length, whatever follows. Elsewhere it takes as many groups as there are.
+_IBAN_BODIES = (
+    *(f"(?<=(?:{countries})..)(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()),
+    "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+)
+
 # These count whatever their context. Possessive quantifiers and look-behinds change none of the matches, but keep
 # time linear and the stack flat on very long runs of letters or digits.
 BASE_DETECTORS = (
@@ -110,7 +137,7 @@ DETECTORS = (
     *BASE_DETECTORS,
     Detector(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join(_IBAN_BODIES)})\b",
         0.875,
         passes_mod_97,
         cues="iban|account|bank|konto|compte|cuenta",
@@ -220,6 +247,11 @@ def find_personal_data(
     return found.withColumn("masked_text", masked(F.col("text"), F.col("personal_spans")))
 
 
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """The same rows and columns, with each ``text`` masked as ``find_personal_data`` masks it."""
+    return docs.withColumn("text", let(personal_spans(F.col("text")), lambda spans: masked(F.col("text"), spans)))
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the numbers of emails, IP addresses, cards and phones, their spans' SHA-256, and all spans."""
     kinds = [detector.kind for detector in BASE_DETECTORS]

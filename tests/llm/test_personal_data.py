@@ -60,6 +60,9 @@ def test_checksums_confirm_and_context_decides_weak_shapes(spark):
     cases = {
         "pay DE89 3704 0044 0532 0130 00 now": "pay [IBAN] now",
         "pay GB82WEST12345698765432.": "pay [IBAN].",
+        "BE68 5390 0754 7034 BIC GKCCBEBB": "[IBAN] BIC GKCCBEBB",
+        "BE68539007547034 EUR 20": "[IBAN] EUR 20",
+        "BE68 5390 0754 7034 NO93 8601 1117 947": "[IBAN] [IBAN]",
         "pay GB83WEST12345698765432.": None,
         "my Amex is 3782 822463 10005": "my Amex is [SHORT_CARD]",
         "my Amex is 3782 822463 10006": None,
