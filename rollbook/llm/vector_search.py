@@ -1,19 +1,19 @@
 """Exact top-k search by inner product, as a Voronoi join.
 
 The method is that of Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce",
-2012. Queries and data are grouped by their nearest pivot. Small summaries of the groups bound how far any query
-of a group has to look, and a data row is sent only to the groups that it may matter to. Groups of any size are
-solved in tiles of bounded size.
+2012. Queries and data are each grouped by their nearest pivot. A data cell is summarised by its few best rows, whose
+real scores give every query a floor, and a group of queries by its lowest floor and the cone that holds them. A data
+row is sent only to the groups in whose cone it can reach the floor (the bound of Ram and Gray, 2012).
 
-The bounds need a metric. Data vectors are therefore lifted onto a sphere by one more component, where nearer
-means a larger inner product (Bachrach et al., 2014). Scores come from the original integers. How much is saved
-depends on the data: vectors without clusters are all compared with all queries.
+Nearness is by angle, and each row's own length enters its bound, so no long vector loosens the bounds of the others.
+Groups that need much the same rows share one copy of them. Vectors without clusters are thus all compared with all
+queries, but are copied only once for each tile of queries.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,23 +22,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.llm.corpus import read_embeddings
+from rollbook.operators.keyed import top_rows_per_key
 from rollbook.session import run_together, ship_with_tasks
 from rollbook.storage.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# The number of pivots follows the number of queries. Its limit bounds the summaries and the table of routes.
-FEWEST_PIVOTS, MOST_PIVOTS = 16, 512
+# The number of pivots follows the number of queries. Its limit bounds the summaries that all tasks are sent.
+FEWEST_PIVOTS, MOST_PIVOTS = 32, 512
 # Pivots are fitted on this many vectors each. They decide how much is compared, never what is found.
 SAMPLE_PER_PIVOT = 32
 QUERIES_PER_TILE, ROWS_PER_TILE = 4096, 16_384
+# Groups share their rows as long as that adds at most this share to the pairs they would have alone.
+SHARING_WASTE = 0.1
 _QUERIES_PER_PRODUCT = 256
-# Far more than the rounding error of a distance on the unit sphere.
-_SLACK = 1e-5
+# Far more than the rounding error of an angle, or of a score relative to the lengths of its vectors.
+_SLACK = 1e-6
 _LARGEST_SCORE = 2**63 - 1
 _TILE = ("group", "query_block", "data_block")
+_VECTORS = "vec_id bigint, vector array<bigint>"
+
+type _Lists = pa.Array | pa.ChunkedArray
 
 
 def quantize(embeddings: DataFrame, scale: int = 256, column: str = "embedding") -> DataFrame:
@@ -48,89 +55,120 @@ def quantize(embeddings: DataFrame, scale: int = 256, column: str = "embedding")
     return embeddings.where(is_finite).select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
-@dataclass(frozen=True)
-class _Sphere:
-    """The space in which the bounds hold. ``radius`` is the length of the longest data vector."""
+def _widths(vectors: _Lists) -> np.ndarray:
+    return pc.list_value_length(vectors).to_numpy()
 
-    width: int
-    radius: float
 
-    def lift(self, vectors: pa.Array, are_queries: bool) -> np.ndarray:
-        points = _matrix(vectors, self.width + 1).astype(float)
-        if are_queries:
-            return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1.0)
-        points /= self.radius
-        points[:, -1] = np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))
-        return points
+def _matrix(vectors: _Lists, start: int, stop: int) -> np.ndarray:
+    """A range of the components of each vector, padded with zeros."""
+    if start or _widths(vectors).max(initial=0) > stop:
+        vectors = pc.list_slice(vectors, start, stop)
+    matrix = np.zeros((len(vectors), stop - start), np.int64)
+    matrix[np.arange(stop - start) < _widths(vectors)[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+def _lengths(vectors: _Lists) -> np.ndarray:
+    squares = pc.list_flatten(vectors).to_numpy().astype(float) ** 2
+    return np.sqrt(np.bincount(np.repeat(np.arange(len(vectors)), _widths(vectors)), squares, len(vectors)))
 
 
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
-    return np.sqrt(np.maximum(squares, 0))
+def _directions(vectors: _Lists, width: int) -> np.ndarray:
+    """The first components of the unit vectors. That is all that matters beside a pivot, which has no others."""
+    return _matrix(vectors, 0, width) / np.maximum(_lengths(vectors), 1)[:, None]
+
+
+def _angles(vectors: _Lists, pivots: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(_directions(vectors, pivots.shape[1]) @ pivots.T, -1, 1))
 
 
 def _fit_pivots(sample: np.ndarray, count: int, steps: int = 5) -> np.ndarray:
-    """Start from points that lie far apart, and move them by a few steps of k-means."""
-    chosen, gap = [0], np.inf
+    """Unit vectors: directions that lie far apart, moved by a few steps of spherical k-means."""
+    sample = sample[sample.any(axis=1)] if sample.any() else np.ones((1, sample.shape[1]))
+    sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    chosen, closeness = [0], -1.0
     while len(chosen) < min(count, len(sample)):
-        gap = np.minimum(gap, np.linalg.norm(sample - sample[chosen[-1]], axis=1))
-        chosen.append(gap.argmax())
+        closeness = np.maximum(closeness, sample @ sample[chosen[-1]])
+        chosen.append(closeness.argmin())
     pivots = sample[chosen]
     for _ in range(steps):
-        cells = _distances(sample, pivots).argmin(axis=1)
+        cells = (sample @ pivots.T).argmax(axis=1)
         for cell in np.unique(cells):
-            pivots[cell] = sample[cells == cell].mean(axis=0)
+            if (length := np.linalg.norm(total := sample[cells == cell].sum(axis=0))) > _SLACK:
+                pivots[cell] = total / length
     return pivots
 
 
-def _into_cells(rows: DataFrame, sphere: _Sphere, pivots: np.ndarray, are_queries: bool) -> DataFrame:
-    """Add the ``cell`` of the nearest pivot, and the ``offset`` from it."""
+def _with_columns(rows: DataFrame, added: str, compute: Callable[[pa.Array], tuple]) -> DataFrame:
+    """Store vectors with the ``added`` columns, which a function computes from a batch of them."""
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distances = _distances(sphere.lift(batch["vector"], are_queries), pivots)
-            nearest = batch.append_column("cell", pa.array(distances.argmin(axis=1)))
-            yield nearest.append_column("offset", pa.array(distances.min(axis=1)))
+            yield pa.record_batch([*batch.columns, *compute(batch["vector"])], names=schema.names)
+
+    schema = StructType.fromDDL(f"{_VECTORS}, {added}")
+    return materialize(rows.mapInArrow(extended, schema))
 
-    return materialize(rows.mapInArrow(assign, "vec_id bigint, vector array<bigint>, cell bigint, offset double"))
 
+def _champions(data: DataFrame, pivots: np.ndarray, wanted: int) -> np.ndarray:
+    """The summaries of the data's cells: of each, the ``wanted`` rows that reach farthest along its pivot."""
 
-def _routes(queries: DataFrame, data: DataFrame, pivots: np.ndarray, wanted: int, tile: tuple[int, int]) -> pa.Table:
-    """For each data ``cell`` and query ``group`` that may matter to each other, the ``least_offset`` that does.
+    def cells_and_reaches(vectors: pa.Array) -> tuple:
+        reaches = _matrix(vectors, 0, pivots.shape[1]) @ pivots.T
+        return reaches.argmax(axis=1), reaches.max(axis=1)
 
-    By the triangle inequality each query finds ``wanted`` rows within the group's horizon, and a row nearer to
-    its own pivot than the least offset lies beyond that horizon for all of them.
+    usual = data.where(F.size("vector") <= pivots.shape[1])
+    placed = _with_columns(usual, "cell bigint, reach double", cells_and_reaches)
+    best = top_rows_per_key(placed, ["cell"], [F.desc("reach")], wanted).toArrow()["vector"]
+    return _matrix(best, 0, pivots.shape[1]).astype(float)
+
+
+def _cells_and_floors(pivots: np.ndarray, champions: np.ndarray, wanted: int, queries: pa.Array) -> tuple:
+    """Each query's cell, its angle to the pivot, and a score per unit of its length that ``wanted`` rows reach.
+
+    A query of zeros ties with all rows. It gets a cell beyond the pivots, so as not to spoil the bounds of another.
     """
+    angles, floors = _angles(queries, pivots), np.full(len(queries), -np.inf)
+    directions, doubts = _directions(queries, pivots.shape[1]), _SLACK * np.linalg.norm(champions, axis=1)
+    for start in range(0, len(queries) if len(champions) >= wanted else 0, _QUERIES_PER_PRODUCT):
+        part = slice(start, start + _QUERIES_PER_PRODUCT)
+        floors[part] = np.partition(directions[part] @ champions.T - doubts, -wanted)[:, -wanted]
+    is_zero = _lengths(queries) == 0
+    return np.where(is_zero, len(pivots), angles.argmin(axis=1)), angles.min(axis=1), np.where(is_zero, -np.inf, floors)
 
-    def extents(rows: DataFrame) -> list[np.ndarray]:
-        return [column.to_numpy() for column in rows.groupBy("cell").agg(F.count("*"), F.max("offset")).toArrow()]
 
-    turn = F.row_number().over(Window.partitionBy("cell").orderBy("offset"))
-    innermost = data.select("cell", "offset", turn.alias("turn")).where(F.col("turn") <= wanted)
-    (cells, cell_sizes, cell_radii), groups, inner = run_together(
-        data.sparkSession, lambda: extents(data), lambda: extents(queries), innermost.toArrow
-    )
-    between, routes = _distances(pivots, pivots), []
-    for group, size, radius in zip(*groups):
-        within_reach = np.sort(radius + between[group, inner["cell"].to_numpy()] + inner["offset"].to_numpy())
-        horizon = within_reach[wanted - 1] if len(within_reach) >= wanted else np.inf
-        least_offset = between[group, cells] - radius - horizon - _SLACK
-        needed = cell_radii >= least_offset
-        layout = {
-            "group": group,
-            "query_blocks": math.ceil(size / tile[0]),
-            "data_blocks": math.ceil(cell_sizes[needed].sum() / tile[1]),
-        }
-        constants = {name: np.full(needed.sum(), value) for name, value in layout.items()}
-        routes.append(pa.table({"cell": cells[needed], "least_offset": least_offset[needed], **constants}))
-    return pa.concat_tables(routes).combine_chunks()
+@dataclass(frozen=True)
+class _Cones:
+    """The summaries of the queries' cells: each one's axis, the widest angle to it, and the lowest floor."""
+
+    axes: np.ndarray
+    spreads: np.ndarray
+    floors: np.ndarray
+
+    def need(self, vectors: _Lists) -> np.ndarray:
+        """For each vector and cone, whether some direction in the cone may give it a score as high as the floor."""
+        least_angles = np.maximum(_angles(vectors, self.axes) - self.spreads - _SLACK, 0)
+        return _lengths(vectors)[:, None] * (np.cos(least_angles) + _SLACK) >= self.floors
+
+
+def _share_rows(needs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The group of each cell, given which rows of a sample the cells need and how many queries they have."""
+    groups, unions = np.zeros(len(sizes), int), np.zeros(needs.T.shape, bool)
+    queries, pairs_alone = np.zeros((2, len(sizes)))
+    for cell in np.argsort(-needs.sum(axis=0), kind="stable"):
+        own = needs[:, cell]
+        apart = pairs_alone + sizes[cell] * own.sum()
+        together = (queries + sizes[cell]) * np.count_nonzero(unions | own, axis=1)
+        group = groups[cell] = (together <= (1 + SHARING_WASTE) * apart).argmax()
+        unions[group] |= own
+        queries[group], pairs_alone[group] = queries[group] + sizes[cell], apart[group]
+    return groups
+
+
+def _routes(cones: _Cones, groups: np.ndarray, vectors: pa.Array) -> tuple:
+    """The list of groups that need each vector."""
+    rows, needing = np.nonzero(cones.need(vectors).astype(np.float32) @ np.eye(groups.max() + 1, dtype="f4")[groups])
+    return (pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(vectors) + 1)), needing),)
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
@@ -148,22 +186,34 @@ def voronoi_tiles(
     """
     spark = data.sparkSession
     queries, data = run_together(spark, partial(_one_per_id, queries), partial(_one_per_id, data))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    (query_count, query_width, _), (data_count, data_width, largest_square) = run_together(
-        spark, *(rows.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first for rows in (queries, data))
+    usual_width = F.percentile_approx(F.size("vector"), 0.9)
+    (query_count, _), (data_count, width) = run_together(
+        spark, *(rows.agg(F.count("*"), usual_width).first for rows in (queries, data))
     )
     if not query_count or not data_count:
         return None
 
-    sphere = _Sphere(max(query_width, data_width), math.sqrt(largest_square) or 1.0)
     count = min(max(math.ceil(query_count / tile[0]), FEWEST_PIVOTS), MOST_PIVOTS)
-    sample = data.orderBy(F.xxhash64("vec_id")).limit(count * SAMPLE_PER_PIVOT).toArrow()["vector"]
-    pivots = _fit_pivots(sphere.lift(sample, are_queries=False), count)
-    queries, data = run_together(
-        spark, partial(_into_cells, queries, sphere, pivots, True), partial(_into_cells, data, sphere, pivots, False)
+    drawn = (rows.orderBy(F.xxhash64("vec_id")).limit(count * SAMPLE_PER_PIVOT).toArrow for rows in (queries, data))
+    samples = [rows["vector"] for rows in run_together(spark, *drawn)]
+    axes, pivots = (_fit_pivots(_directions(sample, width or 1), count) for sample in samples)
+    summarise = partial(_cells_and_floors, axes, _champions(data, pivots, wanted), wanted)
+    queries = _with_columns(queries, "cell bigint, angle double, floor double", summarise)
+
+    summaries = queries.groupBy("cell").agg(F.count("*"), F.max("angle"), F.min("floor")).toArrow().sort_by("cell")
+    cells, sizes, spreads, floors = (column.to_numpy() for column in summaries)
+    cones = _Cones(axes[cells % len(axes)], spreads, floors)
+    groups = _share_rows(cones.need(samples[1]), sizes)
+    routed = _with_columns(data, "groups array<bigint>", partial(_routes, cones, groups))
+    routed = routed.withColumn("group", F.explode("groups"))
+
+    # There is a layout per pivot at most, whatever the number of rows.
+    query_blocks = np.ceil(np.bincount(groups, sizes) / tile[0]).astype(int)
+    rows_of_group = dict(routed.groupBy("group").count().collect())
+    data_blocks = [math.ceil(rows_of_group[group] / tile[1]) for group in groups]
+    layouts = spark.createDataFrame(
+        pa.table({"cell": cells, "group": groups, "query_blocks": query_blocks[groups], "data_blocks": data_blocks})
     )
-    routes = spark.createDataFrame(_routes(queries, data, pivots, wanted, tile))
-    layouts = routes.drop("cell", "least_offset").distinct()
 
     def own_block(side: str) -> Column:
         return F.pmod(F.xxhash64("vec_id"), f"{side}_blocks").alias(f"{side}_block")
@@ -171,9 +221,8 @@ def voronoi_tiles(
     def every_block(side: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)).alias(f"{side}_block")
 
-    # There is a layout per pivot and a route per two pivots at most, whatever the number of rows.
-    asking = queries.withColumnRenamed("cell", "group").join(F.broadcast(layouts), "group")
-    needed = data.join(F.broadcast(routes), "cell").where(F.col("offset") >= F.col("least_offset"))
+    asking = queries.join(F.broadcast(layouts), "cell")
+    needed = routed.join(F.broadcast(layouts.drop("cell").distinct()), "group")
     return (
         asking.select("group", own_block("query"), every_block("data"), "vec_id", "vector"),
         needed.select(F.col("group").alias("group"), every_block("query"), own_block("data"), "vec_id", "vector"),
@@ -192,11 +241,11 @@ def top_k_by_inner_product(
     Both tables have ``vec_id`` and an integer ``vector``. Ties go to the smaller id. With ``exclude_own`` a query
     does not find the row of its own id. Rows with a null id, vector or component take no part, an id that occurs
     more than once stands for its least vector, and short vectors are padded with zeros. A score beyond 64 bits
-    is reported as the nearest that fits. If either table is empty, so is the result.
+    is ranked by its true value and reported as the nearest that fits. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k is at least 1")
-    schema, wanted = "query_id bigint, vec_id bigint, score bigint", k + exclude_own
+    schema, wanted = "query_id bigint, vec_id bigint, score bigint, in_full binary", k + exclude_own
     if tiles := voronoi_tiles(queries, data, wanted, tile):
         asking, needed = (side.groupBy(*_TILE) for side in tiles)
         found = asking.cogroup(needed).applyInArrow(lambda own, rows: _best_in_tile(own, rows, wanted), schema)
@@ -204,34 +253,50 @@ def top_k_by_inner_product(
         found = data.sparkSession.createDataFrame([], schema)
     if exclude_own:
         found = found.where(F.col("query_id") != F.col("vec_id"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("in_full"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _best_in_tile(queries: pa.Table, data: pa.Table, wanted: int) -> pa.Table:
     data = data.sort_by("vec_id")
-    places = min(wanted, len(data))
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (queries, data))
-    asked, known = _matrix(queries["vector"], width), _matrix(data["vector"], width)
-    exact_type = _exact_type(asked, known)
-    asked, known = asked.astype(exact_type), known.astype(exact_type).T
-    best, best_scores = np.zeros((2, len(asked), places), np.int64)
-    for start in range(0, len(asked), _QUERIES_PER_PRODUCT):
-        part = slice(start, start + _QUERIES_PER_PRODUCT)
-        scores = np.clip(asked[part] @ known, -_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
-        each = np.arange(len(scores))
+    places, best, best_scores = min(wanted, len(data)), [np.zeros(0, int)], [np.zeros(0, int)]
+    for scores in _scores(queries["vector"], data["vector"]) if len(queries) and places else ():
+        each, lowest = np.arange(len(scores)), scores.min() - 1
+        winners, won = np.zeros((len(scores), places), int), np.zeros((len(scores), places), scores.dtype)
         for place in range(places):
-            winners = best[part, place] = scores.argmax(axis=1)
-            best_scores[part, place] = scores[each, winners]
-            scores[each, winners] = -_LARGEST_SCORE - 1
-    query_ids = np.repeat(queries["vec_id"].to_numpy(), places)
-    return pa.table({"query_id": query_ids, "vec_id": data["vec_id"].take(best.ravel()), "score": best_scores.ravel()})
+            winners[:, place] = scores.argmax(axis=1)
+            won[:, place], scores[each, winners[:, place]] = scores[each, winners[:, place]], lowest
+        best.append(winners.ravel())
+        best_scores.append(won.ravel())
+    exact = np.concatenate(best_scores)
+    in_full = [(own + 2**255).to_bytes(32) if abs(own) >= _LARGEST_SCORE else None for own in exact.tolist()]
+    return pa.table(
+        {
+            "query_id": np.repeat(queries["vec_id"].to_numpy(), places),
+            "vec_id": data["vec_id"].take(np.concatenate(best)),
+            "score": np.clip(exact, -_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64),
+            "in_full": pa.array(in_full, pa.binary()),
+        }
+    )
 
 
-def _exact_type(one: np.ndarray, other: np.ndarray) -> type:
-    """The fastest type in which all inner products between the two sets of rows are exact."""
-    largest = math.prod(np.linalg.norm(rows, axis=1).max(initial=0) for rows in (one, other))
-    return np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+def _scores(queries: _Lists, data: _Lists) -> Iterator[np.ndarray]:
+    """The exact products of some queries at a time with all rows. Only unusually wide vectors pay for their tails."""
+    largest = _lengths(queries).max() * _lengths(data).max()
+    exact = np.int64 if largest < 2**62 else object
+    fastest = np.float64 if largest < 2**52 else exact
+    widths = _widths(queries), _widths(data)
+    shared = max(min(map(np.max, widths)), 1)
+    usual = min(shared, 2 * int(np.concatenate(widths).mean()) + 1)
+    asked, known = (_matrix(side, 0, usual).astype(fastest) for side in (queries, data))
+    wide_rows = np.flatnonzero(widths[1] > usual)
+    for start in range(0, len(asked), _QUERIES_PER_PRODUCT):
+        scores = (asked[start : start + _QUERIES_PER_PRODUCT] @ known.T).astype(exact)
+        if len(wide_rows) and len(wide := np.flatnonzero(widths[0][start : start + len(scores)] > usual)):
+            tails = queries.take(start + wide), data.take(wide_rows)
+            own, others = (_matrix(side, usual, shared).astype(exact) for side in tails)
+            scores[np.ix_(wide, wide_rows)] += own @ others.T
+        yield scores
 
 
 def nearest_neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,26 @@ def test_clustered_rows_go_to_few_groups_and_nothing_is_missed(spark, clustered)
     assert bag(search(spark, queries, clustered, 5)) == by_brute_force(queries, clustered, 5)
 
 
+def test_varied_lengths_and_an_outlier_leave_the_bounds_tight(spark, clustered, dice):
+    scales = [300, *(dice.uniform(1, 10) for _ in clustered)]
+    data = [(vec_id, [int(scale * value) for value in vector]) for (vec_id, vector), scale in zip(clustered, scales)]
+    queries = [*data[::7], (-1, [0])]
+    asking, needed = voronoi_tiles(frame(spark, VECTORS, queries), frame(spark, VECTORS, data), 6)
+    assert asking.join(needed, ["group", "query_block", "data_block"]).count() < len(queries) * len(data) / 10
+    assert bag(search(spark, queries, data, 5)) == by_brute_force(queries, data, 5)
+
+
+def test_rows_without_clusters_are_copied_once_per_tile_of_queries(spark, dice):
+    data = [(number, [dice.randint(-99, 99) for _ in range(64)]) for number in range(2000)]
+    _, needed = voronoi_tiles(frame(spark, VECTORS, data[::2]), frame(spark, VECTORS, data), 6, (500, 1000))
+    assert needed.count() == 2 * len(data)
+
+
+def test_a_few_very_wide_vectors_count_in_full(spark, dice):
+    data = [(number, [dice.randint(-9, 9) for _ in range(3 if number % 70 else 50_000)]) for number in range(200)]
+    assert bag(search(spark, data[::10], data, 3)) == by_brute_force(data[::10], data, 3)
+
+
 def test_small_tiles_ties_and_very_different_lengths(spark, dice, many_tasks):
     vectors = [[dice.randint(-3, 3) * dice.choice([1, 1, 40]) for _ in range(2)] for _ in range(400)]
     data = list(enumerate(vectors + [[5, 5]] * 200 + [[0, 0]] * 6))
@@ -54,9 +74,10 @@ def test_odd_rows_and_scores_that_no_double_holds(spark):
 
 
 def test_a_query_may_find_itself_and_scores_saturate(spark):
-    rows = [(1, [2**40]), (2, [-1])]
-    found = search(spark, rows[:1], rows, 2, exclude_own=False)
-    assert sorted(rows_of(found)) == [(1, 1, 1, 2**63 - 1), (1, 2, 2, -(2**40))]
+    rows = [(1, [2**40]), (2, [-1]), (3, [2**60]), (4, [2**60 + 1])]
+    found = search(spark, rows[:1], rows, 4, exclude_own=False, tile=(1, 2))
+    most = 2**63 - 1
+    assert sorted(rows_of(found)) == [(1, 1, 4, most), (1, 2, 3, most), (1, 3, 1, most), (1, 4, 2, -(2**40))]
 
 
 def test_only_finite_vectors_are_quantized(spark):
