@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from functools import reduce
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,11 @@ def utf8(text: str | None) -> bytes:
     return (text or "").encode()
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64`` of several values, unsigned: each is hashed with the result so far as its seed."""
+    return reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), values, 42)
+
+
 def stated_result(data_dir: str, name: str, table: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")

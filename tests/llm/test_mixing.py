@@ -1,11 +1,12 @@
 import math
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.mixing import fixed_weights, mix_sources, repetition_rates, tempered_mixture, tempered_weights
-from tests.llm.corpora import documents, mostly_one_row, odd_rows, runs_python, with_clashing_columns
+from tests.llm.corpora import documents, mostly_one_row, odd_rows, runs_python, spark_hash, with_clashing_columns
 from tests.support import executed_plan, largest_share, rows_of, table_rows
 
 
@@ -71,3 +72,14 @@ def test_no_documents_or_no_weight(spark, docs):
 def test_one_epoch_is_about_as_large_as_the_corpus(spark, sample_dir):
     size = len(table_rows(sample_dir, "documents"))
     assert tempered_mixture(spark, sample_dir).count() == pytest.approx(size, rel=0.15)
+
+
+def test_each_documents_copies_invert_the_poisson_distribution_at_its_hash(spark):
+    rows = [(number, f"text {number:04}", "aa", "web" if number % 5 else "books") for number in range(1000)]
+    rates, wanted = {"web": 0.25 * 3 / 0.8, "books": 0.75 * 3 / 0.2}, Counter()
+    for doc_id, text, _, source in rows:
+        uniform = (spark_hash((7).to_bytes(4, "little"), doc_id.to_bytes(8, "little"), text.encode()) >> 11) / 2**53
+        chances = (math.exp(-rates[source]) * rates[source] ** count / math.factorial(count) for count in range(60))
+        wanted[doc_id] = sum(total <= uniform for total in accumulate(chances))
+    mixed = mix_sources(documents(spark, rows), fixed_weights({"web": 1, "books": 3}), epochs=3, seed=7)
+    assert Counter(doc_id for (doc_id,) in rows_of(mixed.select("doc_id"))) == wanted

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.sharding import SlotMap, assign_shards, balance, shard_report, write_shards
-from tests.llm.corpora import documents, mostly_one_row, odd_rows, runs_python, utf8, with_clashing_columns
+from tests.llm.corpora import documents, mostly_one_row, odd_rows, runs_python, spark_hash, utf8, with_clashing_columns
 from tests.support import bag, executed_plan, largest_share, rows_of, table_rows
 
 
@@ -77,3 +77,13 @@ def test_odd_rows_are_written_and_read_back(spark, tmp_path):
 def test_no_documents_still_give_an_even_map(spark, tmp_path):
     assert rows_of(assign_shards(documents(spark, []), str(tmp_path))) == []
     assert set(Counter(SlotMap.load(spark, str(tmp_path)).shard_of).values()) == {512}
+
+
+def test_slots_shards_and_positions_equal_a_plain_assignment(spark, sample_dir, tmp_path):
+    report = shard_report(spark, sample_dir, str(tmp_path))
+    shard_of, filled, wanted = SlotMap.load(spark, str(tmp_path)).shard_of, Counter(), []
+    ids = (row["doc_id"] for row in table_rows(sample_dir, "documents"))
+    for slot, doc_id in sorted((spark_hash(own.to_bytes(8, "little")) % 4096, own) for own in ids):
+        wanted.append((doc_id, slot, shard_of[slot], filled[shard_of[slot]]))
+        filled[shard_of[slot]] += 1
+    assert bag(report.select("doc_id", "virtual_slot", "shard", "slot")) == bag(wanted)
