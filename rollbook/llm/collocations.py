@@ -49,7 +49,8 @@ def parse_dictionary(docs: DataFrame, overlap: int = MOST_WORDS - 1, modulus: in
 
     The last ``overlap`` words of a chunk open the next one. Every text is closed by as many breaks.
     """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)), text_bytes()).toDF("lang", "data")
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
+    texts = docs.select(lang.alias("lang"), text_bytes().alias("data"))
     chunks = texts.mapInArrow(partial(_parse, overlap, modulus), "lang string, chunk binary")
     return settle(chunks.groupBy("lang", "chunk").agg(F.count("*").alias("frequency")))
 
@@ -65,7 +66,8 @@ def _parse(overlap: int, modulus: int, batches: Iterator[pa.RecordBatch]) -> Ite
         starts = np.flatnonzero(opens)
         starts = starts[starts < text_ends[owners[starts]]]
         ends = np.minimum(np.append(starts, len(opens))[1:], text_ends[owners[starts]]) + overlap
-        yield pa.record_batch({"lang": step["lang"].take(owners[starts]), "chunk": words.spelled(starts, ends - starts)})
+        chunks = words.spelled(starts, ends - starts)
+        yield pa.record_batch({"lang": step["lang"].take(owners[starts]), "chunk": chunks})
 
 
 def _weighted_phrases(

@@ -49,7 +49,7 @@ def chatter(dice, words: int) -> str:
 
 @pytest.mark.parametrize(("most_words", "least_count", "modulus"), [(3, 10, 32), (3, 2, 1), (2, 1, 3), (5, 3, 4)])
 def test_any_parse_gives_the_phrases_of_brute_force(spark, dice, most_words, least_count, modulus):
-    rows = odd_rows() + [(n, chatter(dice, dice.randrange(200)), ["aa", "und", None, ""][n % 4], None) for n in range(60)]
+    rows = odd_rows() + [(9, chatter(dice, dice.randrange(200)), lang, None) for lang in ["aa", "und", None, ""] * 15]
     rows += [rows[-1]] * 3 + [(0, "la " * 5000, "aa", None), (0, "...", "dd", None)]
     mined = mine_collocations(with_clashing_columns(documents(spark, rows)), most_words, least_count, modulus=modulus)
     assert bag(mined) == bag(brute_force(rows, most_words, least_count))
