@@ -1,29 +1,42 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns they were given. Null texts count as empty, ids may be null or repeated, other columns pass
-through untouched, and a stage without rows returns none.
+return the columns they were given. Null texts count as empty, texts of any length are handled whole, ids may be null
+or repeated, other columns pass through untouched, and a stage without rows returns none.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.corpus import read_documents
 from rollbook.llm.exact_dedup import drop_exact_copies
 from rollbook.llm.language_id import drop_unidentified, learn_dictionaries
 from rollbook.llm.mixing import mix_sources, tempered_weights
-from rollbook.llm.packing import packing_layout
+from rollbook.llm.packing import pack_sequences
+from rollbook.llm.personal_data import mask_personal_data
 from rollbook.llm.simhash import drop_near_copies
-from rollbook.storage.workspace import settle
+from rollbook.storage.workspace import settle, store
+
+log = logging.getLogger(__name__)
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the texts that clearly belong to none of them.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, dictionaries: Mapping[str, bytes] | None = None
+) -> DataFrame:
+    """Drop the texts that clearly belong to no known language, and those without a letter.
 
-    Texts without a letter go too. If no document has a label, no language is known and none is kept.
+    Languages are learned from the documents' own labels, unless ``dictionaries`` are given. If none is known,
+    there is nothing to judge by and all documents stay.
     """
-    return drop_unidentified(docs, learn_dictionaries(docs))
+    if not (dictionaries := dictionaries or learn_dictionaries(docs)):
+        log.warning("No document has a language label, so none is dropped for its language.")
+        return docs
+    return drop_unidentified(docs, dictionaries)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences of 4096, and return one row per piece."""
-    return packing_layout(docs)
+    """Pack the tokens of every row into sequences of 4096 16-bit ids, with the copies of a document far apart."""
+    return pack_sequences(docs, id_bytes=2)
 
 
 STAGES = [
@@ -55,9 +68,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    *,
+    dictionaries: Mapping[str, bytes] | None = None,
+    masked: bool = False,
+) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    The sequences are kept in the new folder ``output_dir``, if one is named; train on them in order of id. With
+    ``masked``, personal data is replaced by its kind before the texts are packed.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    stages = dict(STAGES) | {"language_id": partial(identify_language, dictionaries=dictionaries)}
+    *cleaning, packing = stages.values()
+    for stage in cleaning:
         docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    sequences = packing(spark, mask_personal_data(docs) if masked else docs, sf_dir)
+    return store(sequences, str(output_dir)) if output_dir else settle(sequences)
