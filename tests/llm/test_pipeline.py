@@ -1,6 +1,15 @@
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
+
+import numpy as np
+import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from rollbook.llm.tokenizing import default_tokenizer_path
 from rollbook.storage.workspace import materialize
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, with_clashing_columns, write_documents
 from tests.support import rows_of
@@ -13,13 +22,62 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, dice):
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = materialize(stage(spark, docs, "unused"))
-        ids[name] = Counter(doc_id for (doc_id,) in rows_of(docs.select("doc_id")))
+        openings = docs.selectExpr("inline(pieces)").where("start = 0") if name == "packing" else docs
+        ids[name] = Counter(doc_id for (doc_id,) in rows_of(openings.select("doc_id")))
 
     assert ids["language_id"] == clean_ids + Counter([1, 1, 1, 2, None, None, 6, 7])
     assert ids["exact_dedup"] == clean_ids + Counter([1, 2, None, 6, 7])
     assert ids["simhash_near_dedup"] == clean_ids + Counter([1, 2, None, 6])
     assert set(ids["mixing"]) < set(ids["simhash_near_dedup"]) and max(ids["mixing"].values()) > 1
-    assert Counter(doc_id for (doc_id,) in rows_of(docs.where("start = 0").select("doc_id"))) == ids["mixing"]
+    assert ids["packing"] == ids["mixing"]
+
+
+def test_unlabelled_documents_all_stay_unless_dictionaries_are_given(spark, dice):
+    docs = documents(spark, [(1, prose(dice, 6), None, None), (2, "Ωμέγα", None, None), (3, None, None, None)])
+    assert corpus_pipeline.identify_language(spark, docs, "unused").count() == 3
+    kept = corpus_pipeline.identify_language(spark, docs, "unused", {"aa": prose(dice, 900).lower().encode()})
+    assert rows_of(kept.select("doc_id")) == [(1,)]
+
+
+ELSEWHERE = """
+import sys
+from concurrent.futures import ThreadPoolExecutor
+
+sys.path.insert(0, sys.argv[1])
+import corpus_pipeline
+from rollbook import build_session
+from rollbook.llm import collocations, jaccard_join, repeat_dedup, sentence_dedup, token_alignment, vector_search
+
+settings = {"spark.sql.shuffle.partitions": "2", "spark.default.parallelism": "2", "spark.driver.memory": "2g"}
+spark = build_session("local[4]", settings | {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"})
+reports = [
+    lambda spark, _: corpus_pipeline.run(spark, ".", "sequences", masked=True),
+    jaccard_join.similar_document_report,
+    token_alignment.token_alignment_report,
+    collocations.collocation_report,
+    repeat_dedup.repeat_removal_report,
+    sentence_dedup.sentence_removal_report,
+    vector_search.nearest_neighbour_report,
+]
+assert all(ThreadPoolExecutor(4).map(lambda report: report(spark, sys.argv[2]).collect(), reports))
+"""
+
+
+def test_workers_without_the_package_write_sequences_that_decode_to_the_masked_texts(spark, dice, tiny_dir, tmp_path):
+    texts = [prose(dice, 6) for _ in range(30)]
+    write_documents(tmp_path, [(at, f"{text} kim@home.example", "aa", "web") for at, text in enumerate(texts)])
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", ELSEWHERE, str(Path(corpus_pipeline.__file__).parent), tiny_dir]
+    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
+    assert run.returncode == 0, run.stderr[-3000:]
+
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    sequences = pq.read_table(tmp_path / "sequences").to_pylist()
+    assert sequences
+    for sequence, piece in ((sequence, piece) for sequence in sequences for piece in sequence["pieces"]):
+        wanted = [*tokenizer.encode(f"{texts[piece['doc_id']]} [EMAIL]", add_special_tokens=False).ids, 2]
+        ids = np.frombuffer(sequence["ids"], "<u2")[piece["offset"] :][: piece["length"]]
+        assert ids.tolist() == wanted[piece["start"] :][: piece["length"]]
 
 
 def test_no_documents(spark, tmp_path):
