@@ -3,7 +3,8 @@
 Each language has a Zstandard raw-content dictionary made of excerpts from labelled documents. A text belongs to
 the language whose dictionary compresses it best. Its score is the share of bytes that this saves over the next
 best way, be that another dictionary or none at all. Texts with a narrow margin are rejected: mixtures of
-languages, languages that were never learned, and junk that only repeats itself.
+languages, languages that were never learned, and junk that only repeats itself. How narrow is calibrated by hiding
+one language at a time and seeing what margins its texts reach as another.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,7 +29,8 @@ SAMPLE_DOCUMENTS = 1000
 EXCERPT_CHARACTERS = 160
 # With the sample, this bounds the dictionaries that are sent to every executor.
 MOST_LANGUAGES = 500
-LEAST_MARGIN = 0.02
+# The calibrated margin rejects this share of a hidden language's excerpts, and is never below the least one.
+REJECTED_SHARE, LEAST_MARGIN = 0.95, 0.02
 # Texts are compressed in chunks, or a long one would soon serve as its own dictionary.
 CHUNK_BYTES = 1024
 _FRAME_OVERHEAD = 5
@@ -42,6 +45,12 @@ class Verdict(NamedTuple):
     score: float
 
 
+class Dictionaries(dict[str, bytes]):
+    """The dictionary of each language, and the margin that a text needs to pass as one of them."""
+
+    least_margin = LEAST_MARGIN
+
+
 class Classifier:
     """Compares dictionaries on texts. A tie goes to the language that is listed first."""
 
@@ -87,27 +96,32 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def learn_dictionaries(
-    labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, most_languages: int = MOST_LANGUAGES
-) -> dict[str, bytes]:
+    labelled: DataFrame,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    most_languages: int = MOST_LANGUAGES,
+    excerpt_characters: int | None = EXCERPT_CHARACTERS,
+) -> Dictionaries:
     """A dictionary for each ``lang``, the most common language first.
 
-    Each is made from at most ``sample_documents`` documents, picked by hash. Rows without a language or without
-    a letter teach nothing. More than ``most_languages`` labels are refused rather than cut short.
+    Each is made from at most ``sample_documents`` documents, picked by hash: from an excerpt at a hashed place of
+    each, or from their whole texts if ``excerpt_characters`` is None. Rows without a language or without a letter
+    teach nothing. More than ``most_languages`` labels are refused rather than cut short.
     """
+    length = F.length("text") if excerpt_characters is None else F.lit(excerpt_characters)
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), _DRAWS)
-    start = F.pmod(F.hash(draw), F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
+    start = F.pmod(F.hash(draw), F.greatest(F.length("text") - length, F.lit(0)) + 1) + 1
     excerpts = usable.select(
         F.col("lang").cast("string"),
         draw.alias("draw"),
-        F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt"),
+        F.substring("text", start, length).alias("excerpt"),
     )
     tallies = excerpts.groupBy("lang").agg(F.count("*").alias("documents"), F.min("draw").alias("least_draw"))
     by_frequency = tallies.orderBy(F.desc("documents"), "lang").take(most_languages + 1)
     if len(by_frequency) > most_languages:
         raise ValueError(f"there are more than {most_languages} different languages")
     if not by_frequency:
-        return {}
+        return Dictionaries()
 
     # Only about twice the sample is shuffled, however common a language is.
     cutoffs = {
@@ -119,11 +133,23 @@ def learn_dictionaries(
     samples: dict[str, list[str]] = {row.lang: [] for row in by_frequency}
     for row in sorted(drawn.where(F.col("turn") <= sample_documents).collect()):
         samples[row.lang].append(row.excerpt)
-    return _dictionaries(_without_strays(samples))
+    cleaned = _without_strays(samples)
+    dictionaries = _dictionaries(cleaned)
+    dictionaries.least_margin = _calibrated_margin(dictionaries, cleaned)
+    return dictionaries
+
 
+def _dictionaries(samples: Mapping[str, Sequence[str]]) -> Dictionaries:
+    return Dictionaries({language: _comparable(" ".join(excerpts)) for language, excerpts in samples.items()})
 
-def _dictionaries(samples: Mapping[str, Sequence[str]]) -> dict[str, bytes]:
-    return {language: _comparable(" ".join(excerpts)) for language, excerpts in samples.items()}
+
+def _calibrated_margin(dictionaries: Mapping[str, bytes], samples: Mapping[str, Sequence[str]]) -> float:
+    """The median over the languages, so that two labels for nearly the same language do not raise it for all."""
+    margins = []
+    for hidden, excerpts in samples.items():
+        judge = Classifier({language: content for language, content in dictionaries.items() if language != hidden})
+        margins.append(np.quantile([judge.classify(excerpt).score for excerpt in excerpts], REJECTED_SHARE))
+    return max(LEAST_MARGIN, float(np.median(margins)))
 
 
 def _without_strays(samples: Mapping[str, Sequence[str]]) -> dict[str, Sequence[str]]:
@@ -139,7 +165,9 @@ def _without_strays(samples: Mapping[str, Sequence[str]]) -> dict[str, Sequence[
     return {language: kept[language] or own for language, own in samples.items()}
 
 
-def _judged(docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float) -> DataFrame:
+def _judged(docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float | None) -> DataFrame:
+    if least_margin is None:
+        least_margin = dictionaries.least_margin if isinstance(dictionaries, Dictionaries) else LEAST_MARGIN
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
     def classify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -157,19 +185,20 @@ def _judged(docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: fl
 
 
 def identify_languages(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float = LEAST_MARGIN
+    docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float | None = None
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and whether the document is ``rejected``.
 
     Only the text is looked at, and all of it. A text that is null or has no letter is ``und`` and rejected, as is
     every text if there are no dictionaries. Any other keeps its best language even if its score is below
-    ``least_margin`` and it is rejected. Ties go to the first dictionary. Each row gives one row.
+    ``least_margin``, by default the calibrated one, and it is rejected. Ties go to the first dictionary. Each row
+    gives one row, however long its text, and no rows give no rows.
     """
     return unpacked(_judged(docs, dictionaries, least_margin), "lang_pred", "score", "rejected")
 
 
 def drop_unidentified(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float = LEAST_MARGIN
+    docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float | None = None
 ) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, unchanged."""
     return unpacked(_judged(docs, dictionaries, least_margin).where(~F.col("rejected")))
@@ -180,9 +209,12 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
-def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned without the quarter that is held out for measuring accuracy."""
+def language_report(spark: SparkSession, data_dir: str, **learning: int | None) -> DataFrame:
+    """The language of every document, learned without the quarter that is held out for measuring accuracy.
+
+    Keyword arguments go to ``learn_dictionaries``.
+    """
     docs = read_documents(spark, data_dir)
-    dictionaries = learn_dictionaries(docs.where(~is_held_out()))
+    dictionaries = learn_dictionaries(docs.where(~is_held_out()), **learning)
     judged = identify_languages(docs.select("doc_id", "text"), dictionaries)
     return judged.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")

@@ -2,7 +2,9 @@ import random
 import zlib
 
 import pytest
+import zstandard
 
+from rollbook.llm.corpus import read_documents
 from rollbook.llm.language_id import (
     EXCERPT_CHARACTERS,
     LEAST_MARGIN,
@@ -40,6 +42,31 @@ def test_held_out_accuracy(spark, sample_dir):
     assert sum(hits) / len(hits) > 0.95
 
 
+@pytest.mark.parametrize("hidden", ["fr", "es"])
+def test_a_language_that_was_never_learned_is_rejected(spark, sample_dir, hidden):
+    docs = read_documents(spark, sample_dir)
+    judged = identify_languages(docs, learn_dictionaries(docs.where(docs.lang != hidden)))
+    rejected = dict(rows_of(judged.selectExpr(f"lang = '{hidden}' AS own", "int(rejected) AS r").groupBy("own").avg()))
+    assert rejected[True] >= 0.9 and rejected[False] < 0.04
+
+
+def test_the_verdict_is_the_smallest_of_compressing_with_each_dictionary(dictionaries, dice):
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=17, write_content_size=False
+    )
+
+    def payload(text: str, content: bytes) -> int:
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+        frame = compressor.compress(f" {text.lower()} ".encode() + bytes(32))
+        return len(frame) - zstandard.frame_header_size(frame) - 3
+
+    for text in (prose(dice, dice.randint(1, 4), language) for language in [*SYLLABLES] * 20):
+        sizes = {language: payload(text, content) for language, content in dictionaries.items()}
+        smallest, runner_up, *_ = sorted([*sizes.values(), payload(text, b"")])
+        assert Classifier(dictionaries).classify(text) == (min(sizes, key=sizes.get), 1 - smallest / runner_up)
+
+
 def test_held_out_labels_change_nothing(spark, labelled, tmp_path_factory):
     relabelled = [(doc_id, text, "zz" if is_held_out(doc_id) else language) for doc_id, text, language in labelled]
     folders = [write_documents(tmp_path_factory.mktemp("corpus"), rows) for rows in (labelled, relabelled[::-1])]
@@ -47,7 +74,7 @@ def test_held_out_labels_change_nothing(spark, labelled, tmp_path_factory):
 
 
 def test_the_whole_text_counts(dictionaries, dice):
-    assert Classifier(dictionaries).classify(prose(dice, 300, "aa") + prose(dice, 900, "cc")).language == "cc"
+    assert Classifier(dictionaries).classify(prose(dice, 10_000, "aa") + prose(dice, 30_000, "cc")).language == "cc"
 
 
 def test_texts_of_two_words_are_identified_and_kept(dictionaries, dice):
@@ -75,6 +102,8 @@ def test_what_is_learned_is_bounded(spark, labelled):
     assert all(len(content.decode()) <= 4 * (EXCERPT_CHARACTERS + 2) for content in small.values())
     with pytest.raises(ValueError, match="more than 2"):
         learn_dictionaries(docs, most_languages=2)
+    whole = learn_dictionaries(docs, excerpt_characters=None)
+    assert all(text.lower().encode() in whole[language] for _, text, language in labelled)
 
 
 def test_a_language_of_one_endlessly_repeated_row_is_still_learned(spark, labelled):
