@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import re
 import sys
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -57,6 +59,29 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+class SharedSettings:
+    """Like ``with_settings``, for blocks that may overlap: the caller's values come back when the last one ends."""
+
+    def __init__(self, settings: Mapping[str, str]):
+        self._settings, self._lock, self._holders = settings, threading.Lock(), Counter()
+        self._undo: dict[SparkSession, ExitStack] = {}
+
+    @contextmanager
+    def held(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            if not self._holders[spark]:
+                self._undo[spark] = ExitStack()
+                self._undo[spark].enter_context(with_settings(spark, self._settings))
+            self._holders[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._holders -= Counter([spark])
+                if not self._holders[spark]:
+                    self._undo.pop(spark).close()
+
+
 def byte_count(size: str) -> float:
     """A size as Spark spells it in settings and plans, such as ``256k`` or ``1.5 MiB``."""
     number, unit = re.match(r"(-?[\d.]+(?:E\+\d+)?) ?([KMGTPE]?)", size.upper()).groups()

@@ -8,10 +8,11 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.session import byte_count, estimated_bytes, with_settings
+from rollbook.session import SharedSettings, byte_count, estimated_bytes
 from rollbook.storage.filesystem import OwnFolder, ensure_folder, join, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = SharedSettings({"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,7 +70,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Otherwise those stay until the next garbage collection, and a long job needs disk for all its steps at once.
     """
-    with with_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with _SHUFFLE_CLEANUP.held(rows.sparkSession):
         return materialize(rows)
 
 

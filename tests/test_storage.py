@@ -1,6 +1,7 @@
 """Writing files and tables, including reruns and stops half-way."""
 
 import re
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rollbook.session import SharedSettings
 from rollbook.sources.written_files import describe_written_files, read_written_rows
 from rollbook.storage import named_files, workspace
 from rollbook.storage.csv_writer import SchoolFile, write_csv, write_school_files
@@ -161,3 +163,13 @@ def test_each_pass_frees_the_one_before(spark):
     files = [Path(uri.removeprefix("file:")) for uri in first.inputFiles()]
     assert all(path.exists() for path in files)
     assert bag(passes.store(first.where("id > 0"))) == bag([(1,), (2,)]) and not any(path.exists() for path in files)
+
+
+def test_overlapping_blocks_leave_a_setting_as_the_caller_had_it(spark):
+    shared, first, second = SharedSettings({"spark.sql.shuffle.partitions": "3"}), ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(shared.held(spark))
+    first.close()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    second.close()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
