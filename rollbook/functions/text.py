@@ -35,10 +35,10 @@ def null_text() -> Column:
 
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array, built in one call into the JVM where ``lit`` would make several for each element."""
-    return F.expr(f"CAST(array({', '.join(map(_sql_literal, texts))}) AS array<string>)")
+    return F.expr(f"CAST(array({', '.join(map(sql_literal, texts))}) AS array<string>)")
 
 
-def _sql_literal(value: str | int) -> str:
+def sql_literal(value: str | int) -> str:
     """Braces are escaped too, or Spark would substitute settings for ``${...}``."""
     return str(value) if isinstance(value, int) else "'" + re.sub(r"(['\\{])", r"\\\1", value) + "'"
 
@@ -78,7 +78,7 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def recode(text: ColumnOrName, mapping: Mapping[str, str | int]) -> Column:
     """Look the text up in a small fixed table; null if it is not listed."""
-    table = F.expr(f"map({', '.join(_sql_literal(part) for entry in mapping.items() for part in entry)})")
+    table = F.expr(f"map({', '.join(sql_literal(part) for entry in mapping.items() for part in entry)})")
     return F.try_element_at(table, as_column(text))
 
 

@@ -18,6 +18,22 @@ def symmetric_difference(sides: dict[str, DataFrame], keys: Sequence[str], label
     return tagged.groupBy(*keys).agg(only_in.alias(label)).where(F.col(label).isNotNull())
 
 
+def combined_digest(*columns: ColumnOrName) -> Column:
+    """An aggregate: 128 bits that stand for a set of distinct rows, in whatever order and tasks they come.
+
+    Applied to keys and their digests, it gives the next level of a tree of digests.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in (0, 1))
+    return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))
+
+
+def differing_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``digest`` differs, or that only one side has. Each side has a key at most once."""
+    both = old.select(*keys, "digest").union(new.select(*keys, "digest")).groupBy(*keys)
+    differs = (F.count("*") == 1) | (F.min("digest") != F.max("digest"))
+    return both.agg(differs.alias("differs")).where("differs").drop("differs")
+
+
 def diff_records(
     records: DataFrame, keys: Sequence[str], is_new: Column, fields: ColumnOrName, position: Column
 ) -> DataFrame:

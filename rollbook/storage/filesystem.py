@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from datetime import UTC, datetime
+from contextlib import closing
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,9 +21,13 @@ def parent_of(path: str) -> str:
     return posixpath.dirname(str(path).rstrip("/")) or "."
 
 
+def time_stamp(ago: timedelta = timedelta(0)) -> str:
+    return f"{datetime.now(UTC) - ago:%Y%m%dT%H%M%S%f}"
+
+
 def unique_name() -> str:
     """A name that no other run uses, and that sorts after the names of earlier runs."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{time_stamp()}-{uuid.uuid4().hex[:8]}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -36,6 +41,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)
@@ -50,6 +60,24 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     return str(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file from the driver."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Declare a folder complete. Until then ``finished_folders`` does not list it."""
     system, marker = _locate(spark, join(folder, DONE_MARKER))
