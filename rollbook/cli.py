@@ -20,6 +20,7 @@ from rollbook.config import DEFAULT_SITE, Site
 from rollbook.jobs import JOBS, JOBS_BY_TOPIC
 from rollbook.plans.api.stored_layout import data_folder
 from rollbook.session import build_session
+from rollbook.sources.service import CrawlStopped
 from rollbook.storage.csv_writer import write_csv
 from rollbook.streaming.runner import Pace
 
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["data_dir"] = data_folder(spark, arguments["data_dir"], arguments.get("site", DEFAULT_SITE))
     try:
         _hand_over(job(spark, **arguments), **destination)
-    except (ValueError, NotADirectoryError) as refusal:
+    except (ValueError, NotADirectoryError, CrawlStopped) as refusal:
         parser.exit(2, f"{job.__name__}: {refusal}\n")
 
 

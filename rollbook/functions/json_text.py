@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import ColumnOrName, as_column
 
+_LONG_STRINGS = {"maxStringLen": str(2**31 - 1)}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end-of-document-5f1c7be2"
 
@@ -14,9 +15,10 @@ _LATIN1_ESCAPE = r"\\u00[0-9a-f]{2}"
 _HIGHER_ESCAPE = r"\\u(?!00)[0-9a-f]{4}"
 
 
-def is_json_document(text: ColumnOrName) -> Column:
-    """Whether the whole text is one well-formed JSON object or array; never null.
+def parses_natively(text: ColumnOrName) -> Column:
+    """Whether Spark's parser reads the whole text as one well-formed JSON object or array; never null.
 
+    It also refuses some that are well-formed, for their depth or a very long token; ``json_walk`` reads those.
     Spark stops reading after the first value, so the text is parsed as the first of two array elements:
     the mark can only come second if nothing trails the value.
     """
@@ -27,7 +29,7 @@ def is_json_document(text: ColumnOrName) -> Column:
 
 def json_member(document: ColumnOrName, key: str) -> Column:
     """The JSON text under a key of an object."""
-    return F.from_json(document, f"`{key}` string")[key]
+    return F.from_json(document, f"`{key}` string", _LONG_STRINGS)[key]
 
 
 def json_objects(document: ColumnOrName, struct_type: str) -> Column:
@@ -37,7 +39,7 @@ def json_objects(document: ColumnOrName, struct_type: str) -> Column:
     are read element by element instead.
     """
     one_by_one = F.transform(_object_texts(document), lambda text: F.from_json(text, struct_type))
-    return F.array_compact(F.coalesce(F.from_json(document, f"array<{struct_type}>"), one_by_one))
+    return F.array_compact(F.coalesce(F.from_json(document, f"array<{struct_type}>", _LONG_STRINGS), one_by_one))
 
 
 def _object_texts(array_text: ColumnOrName) -> Column:

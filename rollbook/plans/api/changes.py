@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_SITE, Site
 from rollbook.functions.text import empty_as_null
-from rollbook.operators.diff import changed_cells, diff_records, diff_tables, symmetric_difference
+from rollbook.operators.diff import changed_cells, diff_records, diff_tables, differing_keys, symmetric_difference
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import union_by_name
 from rollbook.operators.ordering import collapse_runs
@@ -15,6 +15,7 @@ from rollbook.plans.api.stored_layout import snapshot_roster
 from rollbook.plans.feeds import v21
 from rollbook.plans.roster.people import STUDENT
 from rollbook.plans.roster.schools import has_current_year
+from rollbook.sources.cache import SnapshotCache, stored_snapshots
 from rollbook.sources.crawl import Crawl, crawl
 from rollbook.sources.entities import ENTITIES
 from rollbook.sources.replies import (
@@ -27,11 +28,17 @@ from rollbook.sources.replies import (
     student_sightings,
 )
 from rollbook.sources.service import RecordedReplies
-from rollbook.sources.snapshot import RECORD_TAGS, Answers, EntityTables, stored_snapshots
-from rollbook.sources.tables import Roster, Schools, read_table
+from rollbook.sources.snapshot import RECORD_TAGS, REPLY, Answers, Snapshot
+from rollbook.sources.tables import Roster, Schools, of_schools, read_table
 from rollbook.storage.workspace import materialize, measured, scratch_path
 
 COMPARED_USER_COLUMNS = tuple(column for column in v21.USER_COLUMNS if column not in ("sourcedId", "sms"))
+# Up to this many changed schools are named to the scans, which then skip the others. More are left to a join.
+MOST_LISTED_SCHOOLS = 1000
+
+_CHANGES_SCHEMA = """
+    school_id bigint, entity string, parent_id string, record_key string, field string, change string,
+    old_value string, new_value string"""
 
 
 def pull_differences(fetched: Crawl) -> DataFrame:
@@ -49,15 +56,30 @@ def pull_differences(fetched: Crawl) -> DataFrame:
     return _cell_changes(flat_records(bodies), F.col("side") == "new", F.col("record_no"))
 
 
-def table_differences(old: EntityTables, new: EntityTables) -> DataFrame:
-    """Like ``pull_differences``, but for typed tables, and so limited to the fields that they keep."""
+def table_differences(old: Snapshot, new: Snapshot) -> DataFrame:
+    """Like ``pull_differences``, but for typed tables, and so limited to the fields that they keep.
+
+    The snapshots' digests are compared from the top down. The tables of an unchanged entity are not opened, and only
+    the records of replies that changed are taken apart.
+    """
+    entities = [name for name in ENTITIES if old.layout.digests.get(name) != new.layout.digests.get(name)]
+    if not entities:
+        return old.spark.createDataFrame([], _CHANGES_SCHEMA)
+    branches = differing_keys(old.manifest(), new.manifest(), ["school_id", "entity"])
+    changed = branches.select("school_id").distinct().take(MOST_LISTED_SCHOOLS + 1)
+    schools = [row.school_id for row in changed] if len(changed) <= MOST_LISTED_SCHOOLS else None
+    leaves = (of_schools(side.digests(), schools).where(F.col("entity").isin(entities)) for side in (old, new))
+    replies = materialize(differing_keys(*leaves, REPLY))
 
     def as_json(entity: str, is_new: bool) -> DataFrame:
-        records = (new if is_new else old).table(entity)
-        body = F.to_json(F.struct(*records.drop(*RECORD_TAGS).columns)).alias("body")
+        records = of_schools((new if is_new else old).table(entity), schools)
+        record, under = F.struct(*records.drop(*RECORD_TAGS).columns), ENTITIES[entity].records_under
+        body = F.to_json(F.struct(record.alias(under)) if under else record).alias("body")
+        request = ["school_id", "parent_id"] if ENTITIES[entity].parent else ["school_id"]
+        records = records.join(replies.where(F.col("entity") == entity), request, "left_semi")
         return records.select(*RECORD_TAGS, F.lit(entity).alias("entity"), F.lit(is_new).alias("is_new"), body)
 
-    records = flat_records(union_by_name(as_json(entity, is_new) for entity in ENTITIES for is_new in (False, True)))
+    records = flat_records(union_by_name(as_json(entity, is_new) for entity in entities for is_new in (False, True)))
     return _cell_changes(records, F.col("is_new"), F.col("source_pos"))
 
 
@@ -127,10 +149,20 @@ def snapshot_diff(spark: SparkSession, data_dir: str, *, schools: Schools = None
 
 def cached_snapshot_diff(spark: SparkSession, cache_dir: str) -> DataFrame:
     """What the last fetch changed in a cache, field by field."""
-    versions = stored_snapshots(spark, cache_dir)
+    versions = stored_snapshots(spark, cache_dir, newest=2)
     if len(versions) < 2:
         raise ValueError(f"{cache_dir} does not hold two snapshots yet")
-    return table_differences(*versions[-2:])
+    return table_differences(*versions)
+
+
+def api_cache_diff(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
+    """What each school's newest recorded pull changes in a cache of the pulls before, field by field.
+
+    All records of a school that had no complete pull before count as added.
+    """
+    fetched, cache = _replay(spark, data_dir, schools), SnapshotCache(spark, scratch_path(spark, "cache"))
+    pulls = materialize(fetched.newest_complete_pulls(2))
+    return table_differences(*(cache.store(Answers.of(fetched, pulls.where(F.col("age") == age))) for age in (2, 1)))
 
 
 def roster_feed_delta(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import os
 from collections.abc import Sequence
 
@@ -17,20 +18,21 @@ from rollbook.plans.feeds import classic, v21
 from rollbook.plans.quality.rules import validate
 from rollbook.plans.reports.registration import write_registrations
 from rollbook.plans.roster.schools import sole_principals
+from rollbook.sources.cache import KEPT_SNAPSHOTS, SnapshotCache, cached_snapshot
 from rollbook.sources.crawl import crawl
 from rollbook.sources.service import HttpTransport, LiveService, RecordedReplies, ReplySource
-from rollbook.sources.snapshot import Snapshot, cached_snapshot
+from rollbook.sources.snapshot import Snapshot
 from rollbook.sources.tables import Roster, Schools, of_schools
 from rollbook.sources.written_files import read_written_lines, read_written_rows
-from rollbook.storage.filesystem import join, unique_name
+from rollbook.storage.filesystem import folder_bytes, join, unique_name
 from rollbook.storage.notices import Outcome, notice, write_notices
 from rollbook.storage.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "ROLLBOOK_API_TOKEN"
-# Marks a classic feed as a trial if the caller gives no password for the teachers.
-TRIAL_PASSWORD = "example-only"
+# Stands where the teachers' password would, in a preview of the classic feed.
+PLACEHOLDER_PASSWORD = "example-only"
 
 
 def _unfetched_notices(source: ReplySource, snapshot: Snapshot) -> DataFrame:
@@ -55,11 +57,14 @@ def feed_from_source(
     return read_written_rows(written.where(F.col("file_name") == "users"), v21.USER_COLUMNS)
 
 
-def live_service(spark: SparkSession, base_url: str, schools: Sequence[int], connections: int) -> LiveService:
+def live_service(
+    spark: SparkSession, base_url: str, schools: Sequence[int], connections: int, requests_per_second: float
+) -> LiveService:
     """The access token comes from the environment, which keeps it out of shell histories and job listings."""
     if not os.environ.get(TOKEN_VARIABLE):
         raise ValueError(f"put the service's access token into the environment variable {TOKEN_VARIABLE}")
-    return LiveService(spark, schools, HttpTransport(base_url, os.environ[TOKEN_VARIABLE].strip()), connections)
+    transport = HttpTransport(base_url, os.environ[TOKEN_VARIABLE].strip())
+    return LiveService(spark, schools, transport, connections, requests_per_second)
 
 
 def fetch_snapshot(
@@ -70,10 +75,15 @@ def fetch_snapshot(
     schools: Sequence[int],
     reload: bool = False,
     connections: int = 8,
+    requests_per_second: float = math.inf,
     site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Fetch schools from the live service into a cache. ``data_dir`` in the result is what other jobs read."""
-    snapshot = cached_snapshot(spark, live_service(spark, base_url, schools, connections), cache_dir, reload)
+    """Fetch schools from the live service into a cache. ``data_dir`` in the result is what other jobs read.
+
+    If a fetch into this cache was stopped within the last day, only its unanswered requests are made.
+    """
+    source = live_service(spark, base_url, schools, connections, requests_per_second)
+    snapshot = cached_snapshot(spark, source, cache_dir, reload)
     return of_schools(snapshot.summary(), schools).withColumn("data_dir", F.lit(roster_folder(snapshot, site)))
 
 
@@ -86,13 +96,24 @@ def fetch_roster_feed(
     schools: Sequence[int],
     reload: bool = False,
     connections: int = 8,
+    requests_per_second: float = math.inf,
     site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Write the version 2.1 feed from the live service, asking it only about schools that are not cached."""
-    source = live_service(spark, base_url, schools, connections)
+    source = live_service(spark, base_url, schools, connections, requests_per_second)
     return feed_from_source(spark, source, output_dir, cache_dir, reload, schools, site)
 
 
+def cache_inventory(spark: SparkSession, cache_dir: str, *, keep: int = KEPT_SNAPSHOTS) -> DataFrame:
+    """List the versions and journals in a cache, with their sizes and whether they are still ``needed``.
+
+    The others can be deleted without harm to the newest ``keep`` snapshots. This job deletes nothing.
+    """
+    folders = SnapshotCache(spark, cache_dir, keep).folders()
+    rows = [(path, needed, folder_bytes(spark, path)) for path, needed in folders.items()]
+    return spark.createDataFrame(rows, "folder string, needed boolean, bytes bigint")
+
+
 def api_crawl(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schools: Schools = None
 ) -> DataFrame:
@@ -166,8 +187,7 @@ def api_to_classic_feed(
     cache_dir, output_dir = output_folder(spark, cache_dir, "cache"), output_folder(spark, output_dir, "feed-classic")
     snapshot = cached_snapshot(spark, source, cache_dir, reload)
     if (password := classic.given_password(spark, teacher_password)) is None:
-        log.warning("No password was given for the teachers, so this feed is only fit for a trial.")
-        password = classic.given_password(spark, TRIAL_PASSWORD)
+        log.warning("No password was given for the teachers, so that column stays empty.")
 
     listed = prepared(snapshot_roster(snapshot, site, schools))
     single = snapshot.table("school").groupBy("school_id").count().where(F.col("count") == 1)
@@ -180,6 +200,11 @@ def api_to_classic_feed(
     return lines.withColumn("line_no", F.when(has_place, F.col("line_no")))
 
 
+def classic_feed_preview(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
+    """The records that ``api_to_classic_feed`` would write, with a placeholder as password. No file is kept."""
+    return api_to_classic_feed(spark, data_dir, schools=schools, teacher_password=PLACEHOLDER_PASSWORD)
+
+
 def api_to_account_list(
     spark: SparkSession,
     data_dir: str,

@@ -15,7 +15,8 @@ from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import first_row_per_key, last_row_per_key
 from rollbook.plans.roster.people import can_have_staff_address, is_active_teacher, is_graded_student
 from rollbook.session import run_together
-from rollbook.sources.snapshot import EntityTables, Snapshot, stored_snapshots
+from rollbook.sources.cache import stored_snapshots
+from rollbook.sources.snapshot import EntityTables, Snapshot
 from rollbook.sources.tables import ROSTER_TABLES, TABLE_SCHEMAS, Roster, Schools
 from rollbook.storage.filesystem import finished_folders, join, mark_done, unique_name
 from rollbook.storage.workspace import materialize
@@ -123,7 +124,7 @@ def roster_folder(snapshot: Snapshot, site: Site = DEFAULT_SITE) -> str:
 
 def data_folder(spark: SparkSession, path: str, site: Site = DEFAULT_SITE) -> str:
     """The path itself, or, if it is a cache, the data folder of its newest snapshot."""
-    snapshots = stored_snapshots(spark, path)
+    snapshots = stored_snapshots(spark, path, newest=1)
     return roster_folder(snapshots[-1], site) if snapshots else path
 
 

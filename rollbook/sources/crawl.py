@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import null_text
+from rollbook.functions.text import null_text, text_array
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import last_row_per_key, top_rows_per_key, union_by_name
 from rollbook.sources.entities import CHILD_ENTITIES, ROOT_ENTITIES
-from rollbook.sources.replies import HTTP_OK, REPLY_ORDER, is_usable, records_of
+from rollbook.sources.journal import Journal
+from rollbook.sources.replies import HTTP_OK, REPLY_ORDER, records_of
 from rollbook.sources.service import PULL, REQUEST, ReplySource
-from rollbook.storage.filesystem import join
+from rollbook.storage.filesystem import join, unique_name
 from rollbook.storage.notices import Outcome, notice
 from rollbook.storage.workspace import measured, store
 
@@ -59,26 +62,25 @@ class Crawl:
         return notice(incomplete, Outcome.REFUSED, "incomplete_pull", "pull_id", detail)
 
 
-def crawl(source: ReplySource, pulls: DataFrame, folder: str) -> Crawl:
-    """Make all requests of the given pulls, in two waves, and store the results in a new folder.
+def requests_for(subjects: DataFrame, entities: Sequence[str], parent: str | None = None) -> DataFrame:
+    """A request for each entity and each row of ``subjects``: about the id in its ``parent``, or else its school."""
+    parent_id = F.col(parent) if parent else null_text()
+    return subjects.select(*PULL, F.explode(text_array(entities)).alias("entity"), parent_id.alias("parent_id"))
 
-    Each wave's replies are written before anything reads them, so no later step or lost executor makes
-    the service answer a finished wave again.
-    """
-    is_root = F.col("entity").isin(ROOT_ENTITIES)
 
-    def fetch(requests: DataFrame, roots: bool) -> DataFrame:
-        replies = source.answer(requests).where(is_root if roots else ~is_root)
-        return store(replies.withColumn("usable", is_usable()), join(folder, "roots" if roots else "children"))
+def crawl(source: ReplySource, pulls: DataFrame, folder: str) -> Crawl:
+    """Make all requests of the given pulls, in two waves, and keep the replies in the journal in ``folder``.
 
-    root_requests = pulls.select(
-        *PULL, F.explode(F.lit(ROOT_ENTITIES)).alias("entity"), null_text().alias("parent_id")
-    )
-    root_replies = fetch(root_requests, roots=True)
+    If an earlier crawl of these pulls was stopped there, only the requests that it left unanswered are made.
+    """
+    journal = Journal(pulls.sparkSession, folder)
+    root_requests = requests_for(pulls, ROOT_ENTITIES)
+    root_replies = journal.fetch(source, root_requests, "roots", ROOT_ENTITIES)
     child_requests = _child_requests(root_replies)
-    replies = root_replies.unionByName(fetch(child_requests, roots=False))
+    child_replies = journal.fetch(source, child_requests, "children", list(chain(*CHILD_ENTITIES.values())))
+    replies = root_replies.unionByName(child_replies)
     outcomes = _outcomes(union_by_name([root_requests, child_requests, replies]))
-    return Crawl(replies, store(outcomes, join(folder, "requests")))
+    return Crawl(replies, store(outcomes, join(folder, "requests", unique_name())))
 
 
 def _child_requests(root_replies: DataFrame) -> DataFrame:

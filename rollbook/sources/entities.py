@@ -25,6 +25,12 @@ class Entity:
     def record_type(self) -> str:
         return f"struct<{self.fields}>"
 
+    @property
+    def stored_fields(self) -> str:
+        """The fields with their flags as integers."""
+        as_stored = {f"{flag} string": f"{flag} int" for flag in self.flags}
+        return ", ".join(as_stored.get(field, field) for field in self.fields.split(", "))
+
 
 def _text(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)

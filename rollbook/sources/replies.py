@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from rollbook.functions.json_text import is_json_document, json_member, json_objects
+from rollbook.functions.json_text import json_member, json_objects, parses_natively
+from rollbook.functions.json_walk import conformed, leaves, read_document
 from rollbook.functions.text import recode
 from rollbook.operators.keyed import last_row_per_key
 from rollbook.session import ship_with_tasks
@@ -22,14 +26,52 @@ HTTP_OK, HTTP_NO_DATA = 200, 204
 REPLY_ORDER = ("fetched_at", "reply_id")
 
 
-def has_data() -> Column:
-    """Status 200 with a well-formed body; never null."""
-    return F.col("http_status").eqNullSafe(HTTP_OK) & is_json_document("body")
+def checked(replies: DataFrame) -> DataFrame:
+    """Add whether each reply is ``usable``: it has status 204, or status 200 and a JSON object or array as body.
 
+    Spark's parser settles nearly all bodies, and only those that it refuses are sent to Python to be walked. One
+    that proves well-formed gets a ``typed_body``: its entity's fields alone, in a form that Spark can read.
+    """
+    shapes = _record_shapes()
+
+    def typed_bodies(bodies: pa.Array, entities: pa.Array) -> pa.Array:
+        return _typed_bodies(shapes, bodies, entities)
+
+    is_ok, is_empty = (F.col("http_status").eqNullSafe(status) for status in (HTTP_OK, HTTP_NO_DATA))
+    # Called nondeterministic only so that Spark does not check each body a second time for a filter.
+    retype = F.arrow_udf(typed_bodies, "string").asNondeterministic()
+    return (
+        replies.withColumn("usable", is_empty | (is_ok & parses_natively("body")))
+        .withColumn("typed_body", retype(F.when(is_ok & ~F.col("usable"), F.make_valid_utf8("body")), "entity"))
+        .withColumn("usable", F.col("usable") | F.isnotnull("typed_body"))
+    )
+
+
+@cache
+def _record_shapes() -> dict[str, dict]:
+    def shape(kind: DataType) -> dict | list | None:
+        if isinstance(kind, StructType):
+            return {field.name: shape(field.dataType) for field in kind}
+        return [shape(kind.elementType)] if isinstance(kind, ArrayType) else None
+
+    return shape(StructType.fromDDL(", ".join(f"{name} {entity.record_type}" for name, entity in ENTITIES.items())))
 
-def is_usable() -> Column:
-    """The service answered the request, if only to say that there is no data; never null."""
-    return F.col("http_status").eqNullSafe(HTTP_NO_DATA) | has_data()
+
+def _typed_bodies(shapes: dict[str, dict], bodies: pa.Array, entities: pa.Array) -> pa.Array:
+    typed: list[str | None] = [None] * len(bodies)
+    for row in pc.indices_nonzero(bodies.is_valid()).to_pylist():
+        if (document := read_document(bodies[row].as_py())) is not None:
+            entity = entities[row].as_py()
+            under = RECORDS_UNDER.get(entity)
+            records = conformed(_records(document, under), [shapes.get(entity, {})])
+            typed[row] = json.dumps({under: records} if under else records)
+    return pa.array(typed, pa.string())
+
+
+def _records(document: dict | list | None, under: str | None) -> list[dict]:
+    if under:
+        document = document.get(under) if isinstance(document, dict) else None
+    return [record for record in (document if isinstance(document, list) else [document]) if isinstance(record, dict)]
 
 
 def failure_reason() -> Column:
@@ -39,7 +81,8 @@ def failure_reason() -> Column:
 
 
 def unusable_notices(replies: DataFrame) -> DataFrame:
-    return notice(replies.where(~is_usable()), Outcome.QUARANTINED, failure_reason(), "reply_id", "body").distinct()
+    unusable = checked(replies).where("NOT usable")
+    return notice(unusable, Outcome.QUARANTINED, failure_reason(), "reply_id", "body").distinct()
 
 
 def replies_about(replies: DataFrame, entity: str) -> DataFrame:
@@ -49,20 +92,20 @@ def replies_about(replies: DataFrame, entity: str) -> DataFrame:
 
 def latest_usable(replies: DataFrame, request: Sequence[str]) -> DataFrame:
     """The newest usable reply to each request. A later failure never hides an earlier answer."""
-    return last_row_per_key(replies.where(is_usable()), request, REPLY_ORDER)
+    return last_row_per_key(checked(replies).where("usable"), request, REPLY_ORDER)
 
 
 def records_of(entity: str, record_type: str | None = None) -> Column:
-    """The records of a usable reply as an array of structs, with all of the entity's fields by default."""
-    under = ENTITIES[entity].records_under
-    document = json_member("body", under) if under else "body"
+    """The records of a usable, ``checked`` reply as an array of structs, by default with all the entity's fields."""
+    under, body = ENTITIES[entity].records_under, F.coalesce("typed_body", "body")
+    document = json_member(body, under) if under else body
     records = json_objects(document, record_type or ENTITIES[entity].record_type)
     return F.coalesce(F.when(F.col("http_status") == HTTP_OK, records), F.array())
 
 
 def student_sightings(replies: DataFrame) -> DataFrame:
     """A row per reply with a student's details: ``school_id``, ``student_id``, the reply's order and fields."""
-    details = replies_about(replies, "student_details").where(has_data())
+    details = checked(replies_about(replies, "student_details").where(F.col("http_status") == HTTP_OK)).where("usable")
     first_record = F.inline(F.slice(records_of("student_details"), 1, 1))
     return details.select("school_id", F.col("parent_id").alias("student_id"), *REPLY_ORDER, first_record)
 
@@ -75,12 +118,12 @@ def flat_records(replies: DataFrame) -> DataFrame:
 def flattened(replies: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``records``, each a map from dotted path to the leaf's text, without knowing a schema.
 
-    A body that cannot be read has no records but a ``problem``: ``malformed_body``, or ``too_deeply_nested`` if
-    its thousands of levels exhaust the decoder's stack. Python does the walking because Spark's JSON functions
-    neither recurse nor keep numbers as they were written.
+    A body that cannot be read has no records but the ``problem`` ``malformed_body``. Depth is no problem. Python does
+    the walking because Spark's JSON functions neither recurse nor keep numbers as they were written.
     """
     flatten = F.arrow_udf(_flatten_bodies, "records array<map<string, string>>, problem string")
-    return replies.select("*", F.inline(F.array(flatten("body", recode("entity", RECORDS_UNDER))))).drop("body")
+    read = flatten(F.make_valid_utf8("body"), recode("entity", RECORDS_UNDER))
+    return replies.select("*", F.inline(F.array(read))).drop("body")
 
 
 def records_in(replies: DataFrame) -> DataFrame:
@@ -94,50 +137,19 @@ def records_in(replies: DataFrame) -> DataFrame:
 
 
 def _flatten_bodies(bodies: pa.Array, records_under: pa.Array) -> pa.Array:
-    decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse).decode
     paths, values, record_ends, reply_ends, problems = [], [], [0], [0], []
     for body, under in zip(bodies.to_pylist(), records_under.to_pylist()):
-        document, problem = None, "malformed_body"
-        try:
-            document = decode(body or "")
-        except RecursionError:
-            problem = "too_deeply_nested"
-        except ValueError:
-            pass
-        problems.append(None if isinstance(document, dict | list) else problem)
-        if under:
-            document = document.get(under) if isinstance(document, dict) else None
-        for record in document if isinstance(document, list) else [document]:
-            if isinstance(record, dict):
-                leaves = _leaves(record)
-                paths += leaves
-                values += leaves.values()
-                record_ends.append(len(paths))
+        document = read_document(body)
+        problems.append("malformed_body" if document is None else None)
+        for fields in map(leaves, _records(document, under)):
+            paths += fields
+            values += fields.values()
+            record_ends.append(len(paths))
         reply_ends.append(len(record_ends) - 1)
     records = pa.ListArray.from_arrays(reply_ends, pa.MapArray.from_arrays(record_ends, _texts(paths), _texts(values)))
     return pa.StructArray.from_arrays([records, _texts(problems)], ["records", "problem"])
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _leaves(record: dict) -> dict[str, str | None]:
-    leaves = {}
-    pending = [("", record.items())]
-    while pending:
-        prefix, members = pending.pop()
-        for key, value in members:
-            path = f"{prefix}{key}"
-            if value is None or isinstance(value, str):
-                leaves[path] = value
-            elif isinstance(value, bool):
-                leaves[path] = json.dumps(value)
-            else:
-                pending.append((f"{path}.", value.items() if isinstance(value, dict) else enumerate(value)))
-    return leaves
-
-
 def _texts(texts: list[str | None]) -> pa.Array:
     """Half a surrogate pair, which JSON allows and UTF-8 does not, becomes a question mark as it does in Spark."""
     try:

@@ -2,57 +2,83 @@
 
 from __future__ import annotations
 
-import hashlib
 import http.client
+import math
 import re
+import secrets
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
-from functools import partial
+from datetime import UTC, datetime, timedelta
 from itertools import batched
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import null_safe_join
 from rollbook.session import ship_with_tasks
 from rollbook.sources.entities import ENTITIES
+from rollbook.sources.rate_limit import RateLimiter, seconds_to_wait
 from rollbook.sources.tables import TABLE_SCHEMAS, Schools, read_table
+from rollbook.storage.workspace import materialize, materialize_by
 
 ship_with_tasks(__name__)
 
 PULL = ("school_id", "pull_id")
 REQUEST = (*PULL, "entity", "parent_id")
 
-# Takes a URL path and returns the status and body, or two Nones if no answer came.
-Transport = Callable[[str], tuple[int | None, str | None]]
-
-_WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
+_TOO_MANY_REQUESTS = 429
+_WORTH_RETRYING = (None, _TOO_MANY_REQUESTS, 500, 502, 503, 504)
 _REPLIES_PER_BATCH = 256
+_REPLY_TYPES = {
+    **dict.fromkeys(("reply_id", "school_id", "pull_id"), pa.int64()),
+    **dict.fromkeys(("entity", "parent_id"), pa.string()),
+    "fetched_at": pa.timestamp("us", "UTC"),
+    "http_status": pa.int32(),
+    **dict.fromkeys(("body", "stop"), pa.string()),
+}
+
+
+class Response(NamedTuple):
+    """Status and body are None if no answer came. ``retry_after`` is how many seconds the service asks to wait."""
+
+    status: int | None
+    body: str | None
+    retry_after: float | None = None
+
+
+# Takes a URL path and returns a response, or just its status and body.
+Transport = Callable[[str], Response | tuple[int | None, str | None]]
 
 
 class ReplySource(Protocol):
+    # For how long the replies of a stopped crawl are fresh enough to go on from.
+    resume_within: timedelta
+
     def schools(self) -> DataFrame:
         """``school_id`` of each school that the source is meant to cover."""
 
     def pulls(self) -> DataFrame:
         """``school_id`` and ``pull_id`` of each reload that can be made."""
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Every reply to the distinct ``REQUEST`` rows, failed attempts included, in the layout of the log."""
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Every reply to the distinct ``REQUEST`` rows, failed attempts included, in the layout of the log.
+
+        They come in portions, each of which must be written, once, before the next is taken.
+        """
 
 
 @dataclass(frozen=True)
 class RecordedReplies:
-    """Plays back the pulls in a log of replies."""
+    """Plays back the pulls in a log of replies. That costs the service nothing, so a stopped replay starts anew."""
 
     log: DataFrame
+    resume_within = timedelta(0)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, schools: Schools = None) -> RecordedReplies:
@@ -64,8 +90,8 @@ class RecordedReplies:
     def pulls(self) -> DataFrame:
         return self.log.where(F.isnotnull("pull_id")).select(*PULL).distinct()
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        return null_safe_join(self.log.where(F.isnotnull("pull_id")), requests, REQUEST, "left_semi")
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+        yield null_safe_join(self.log.where(F.isnotnull("pull_id")), requests, REQUEST, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -83,72 +109,117 @@ class HttpTransport:
         if not re.fullmatch(r"[!-~]+", self.token):
             raise ValueError("the access token is empty or holds characters that no token has")
 
-    def __call__(self, path: str) -> tuple[int | None, str | None]:
+    def __call__(self, path: str) -> Response:
         request = urllib.request.Request(self.base_url.rstrip("/") + path, headers={"Accept": "application/json"})
         request.add_unredirected_header("Authorization", f"Bearer {self.token}")
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                return response.status, response.read().decode("utf-8", errors="replace")
+                return Response(response.status, response.read().decode("utf-8", errors="replace"))
         except urllib.error.HTTPError as refusal:
             # Error pages sometimes echo the request, so their text is not kept.
-            return refusal.code, None
+            return Response(refusal.code, None, seconds_to_wait(refusal.headers.get("Retry-After")))
         except (OSError, http.client.HTTPException):
-            return None, None
+            return Response(None, None)
+
+
+class CrawlStopped(RuntimeError):
+    """The service cannot be asked for now. All replies so far are in the journal, and a rerun goes on from them."""
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """Makes one new pull of each school, from the executors, at most ``connections`` requests at a time."""
+    """Makes one pull of each school from the executors, over ``connections`` that share ``requests_per_second``.
+
+    A request gets up to ``attempts``. After a failure its connection waits as long as the service's ``Retry-After``
+    says, or else ``backoff_seconds``, doubled each time. The crawl stops if it is told to wait for more than
+    ``longest_wait_seconds``, or if the transport raises an error, and then loses no reply. A job that is killed
+    loses those of about ``requests_per_portion`` requests at most.
+    """
 
     spark: SparkSession
     school_ids: Sequence[int]
     transport: Transport
     connections: int = 8
+    requests_per_second: float = math.inf
     attempts: int = 3
     backoff_seconds: float = 1.0
+    longest_wait_seconds: float = 300.0
+    requests_per_portion: int = 20_000
+    resume_within: timedelta = timedelta(hours=24)
     pull_id: int = field(default_factory=lambda: time.time_ns() // 1_000_000)
 
+    def __post_init__(self) -> None:
+        if min(self.connections, self.requests_per_second, self.attempts, self.requests_per_portion) <= 0:
+            raise ValueError("the numbers of connections, attempts and requests are positive")
+
     def schools(self) -> DataFrame:
         return self.spark.createDataFrame(pa.table({"school_id": pa.array(sorted(set(self.school_ids)), pa.int64())}))
 
     def pulls(self) -> DataFrame:
         return self.schools().withColumn("pull_id", F.lit(self.pull_id).cast("bigint"))
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        urls = {entity.name: entity.url for entity in ENTITIES.values()}
-        pauses = [0.0, *(self.backoff_seconds * 2**retry for retry in range(self.attempts - 1))]
-        shared_out = requests.select(*REQUEST).repartition(self.connections, *REQUEST)
-        return shared_out.mapInArrow(partial(_fetch, self.transport, urls, pauses), TABLE_SCHEMAS["api_replies"])
-
-
-def _fetch(
-    transport: Transport, urls: dict[str, str], pauses: list[float], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def attempts(request: dict) -> Iterator[dict]:
-        parent = quote(request["parent_id"] or "", safe="")
-        path = urls[request["entity"]].format(school=request["school_id"], parent=parent)
-        for attempt, pause in enumerate(pauses):
-            time.sleep(pause)
-            status, body = transport(path)
-            digest = hashlib.blake2b(repr((*request.values(), attempt)).encode(), digest_size=8).digest()
-            yield request | {
-                "reply_id": int.from_bytes(digest) >> 1,
-                "fetched_at": datetime.now(UTC),
-                "http_status": status,
-                "body": body,
-            }
-            if status not in _WORTH_RETRYING:
-                return
-
-    schema = pa.schema(
-        {
-            **dict.fromkeys(("reply_id", "school_id", "pull_id"), pa.int64()),
-            **dict.fromkeys(("entity", "parent_id"), pa.string()),
-            "fetched_at": pa.timestamp("us", "UTC"),
-            "http_status": pa.int32(),
-            "body": pa.string(),
-        }
-    )
-    replies = (reply for batch in batches for request in batch.to_pylist() for reply in attempts(request))
-    for some in batched(replies, _REPLIES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(some), schema)
+    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+        connection = _Connection(
+            self.transport,
+            {entity.name: entity.url for entity in ENTITIES.values()},
+            self.requests_per_second / self.connections,
+            [*(self.backoff_seconds * 2**retry for retry in range(self.attempts - 1)), 0.0],
+            self.longest_wait_seconds,
+        )
+        for portion in self._portions(materialize(requests.select(*REQUEST))):
+            shared_out, watched = portion.repartition(self.connections, *REQUEST), Observation()
+            replies = shared_out.mapInArrow(connection.fetch, f"{TABLE_SCHEMAS['api_replies']}, stop string")
+            yield replies.observe(watched, F.max("stop").alias("stop")).drop("stop")
+            if reason := watched.get["stop"]:
+                raise CrawlStopped(f"{reason}; run the job again to go on from here")
+
+    def _portions(self, requests: DataFrame) -> Iterator[DataFrame]:
+        count = math.ceil(requests.count() / self.requests_per_portion)
+        if count <= 1:
+            return iter([requests] * count)
+        dealt = materialize_by(requests.withColumn("portion", F.pmod(F.xxhash64(*REQUEST), count)), "portion")
+        return (dealt.where(F.col("portion") == number).drop("portion") for number in range(count))
+
+
+@dataclass(frozen=True)
+class _Connection:
+    """What one task needs to make its requests in turn. ``pauses`` has the wait after each failed attempt."""
+
+    transport: Transport
+    urls: dict[str, str]
+    requests_per_second: float
+    pauses: list[float]
+    longest_wait_seconds: float
+
+    def fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        requests = (request for batch in batches for request in batch.to_pylist())
+        for some in batched(self._replies(requests), _REPLIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), pa.schema(_REPLY_TYPES))
+
+    def _replies(self, requests: Iterator[dict]) -> Iterator[dict]:
+        limiter = RateLimiter(self.requests_per_second)
+        for request in requests:
+            parent = quote(request["parent_id"] or "", safe="")
+            path = self.urls[request["entity"]].format(school=request["school_id"], parent=parent)
+            for pause in self.pauses:
+                limiter.wait()
+                (status, body, retry_after), stop = self._attempt(path)
+                stamps = {"reply_id": secrets.randbits(63), "fetched_at": datetime.now(UTC)}
+                yield request | stamps | {"http_status": status, "body": body, "stop": stop}
+                if stop:
+                    return
+                limiter.adapt(was_too_fast=status == _TOO_MANY_REQUESTS)
+                if status not in _WORTH_RETRYING:
+                    break
+                limiter.hold(pause if retry_after is None else retry_after)
+        # A wait that is still owed binds whichever task takes this one's place.
+        limiter.wait()
+
+    def _attempt(self, path: str) -> tuple[Response, str | None]:
+        """The response, and the reason to stop if there is one. An error's text may hold secrets and is left out."""
+        try:
+            response = Response(*self.transport(path))
+        except Exception as error:
+            return Response(None, None), f"the transport failed with {type(error).__name__}"
+        is_too_long = (response.retry_after or 0) > self.longest_wait_seconds
+        return response, f"the service asks to wait {response.retry_after:.0f} seconds" if is_too_long else None

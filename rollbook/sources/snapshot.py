@@ -1,54 +1,70 @@
-"""Snapshots: the typed records of each school's newest complete pull, cached as Parquet."""
+"""Snapshots: the typed records of each school's newest complete pull, as bucketed Parquet tables.
+
+A snapshot also has a tree of digests: one per reply, one per school and entity, and one per entity. Each level is
+made from the one below in any order, so equal replies give equal digests however and whenever they were stored.
+"""
 
 from __future__ import annotations
 
-import posixpath
-from dataclasses import dataclass
-from functools import cached_property, partial
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from rollbook.operators.joins import lookup
+from rollbook.functions.text import sql_literal, text_array
+from rollbook.operators.diff import combined_digest
 from rollbook.operators.keyed import union_by_name
-from rollbook.session import run_together
-from rollbook.sources.crawl import Crawl, crawl
+from rollbook.sources.crawl import Crawl
 from rollbook.sources.entities import ENTITIES
-from rollbook.sources.replies import records_of
-from rollbook.sources.service import PULL, ReplySource
-from rollbook.storage.filesystem import ensure_folder, finished_folders, join, mark_done, parent_of, unique_name
-from rollbook.storage.notices import write_notices
+from rollbook.sources.replies import HTTP_OK, records_of
+from rollbook.sources.service import PULL
+from rollbook.storage.bucketed import read_bucketed
+from rollbook.storage.filesystem import join, parent_of, read_text, write_text
 from rollbook.storage.workspace import materialize_by
 
 RECORD_TAGS = ("school_id", "parent_id", "source_pos")
+REPLY = ("school_id", "entity", "parent_id")
+MANIFEST, DIGESTS, LAYOUT = "manifest", "digests", "layout.json"
+BUCKETED_TABLES = (*ENTITIES, DIGESTS)
+
+_MANIFEST_SCHEMA = "school_id bigint, pull_id bigint, entity string, requests bigint, digest string, version string"
+
+
+def bucket_keys(table: str) -> list[str]:
+    """A record's own id, or else its parent's. Lists and their details thus share buckets, and a school has many."""
+    if table == "school":
+        return ["school_id"]
+    return ["school_id", "parent_id" if table == DIGESTS or ENTITIES[table].parent else "ID"]
 
-_MANIFEST = "manifest"
-_MANIFEST_SCHEMA = "school_id bigint, pull_id bigint, entity string, requests bigint, version string"
-_TAG_SCHEMA = "school_id bigint, parent_id string, source_pos int"
+
+def _schema(table: str) -> str:
+    if table == DIGESTS:
+        return "school_id bigint, entity string, parent_id string, digest binary"
+    return f"school_id bigint, parent_id string, source_pos int, {ENTITIES[table].stored_fields}"
 
 
 class EntityTables(Protocol):
     def table(self, entity: str) -> DataFrame:
         """An entity's typed records, tagged with ``school_id``, ``parent_id`` and their place in the reply."""
 
-    def manifest(self) -> DataFrame:
-        """How many ``requests`` each school's pull made for each entity."""
-
     def schools(self) -> DataFrame:
         """``school_id`` of the schools that the tables hold."""
 
 
 @dataclass(frozen=True)
 class Answers:
-    """Entity tables that are parsed on demand from the replies of each school's newest complete pull."""
+    """Entity tables that are parsed on demand from the replies that count, one pull per school."""
 
     replies: DataFrame
 
     @classmethod
-    def of(cls, fetched: Crawl) -> Answers:
-        return cls(materialize_by(fetched.answers(fetched.newest_complete_pulls()), "entity"))
+    def of(cls, fetched: Crawl, pulls: DataFrame | None = None) -> Answers:
+        """The answers of the given pulls, by default each school's newest complete one."""
+        return cls(materialize_by(fetched.answers(pulls or fetched.newest_complete_pulls()), "entity"))
 
     def table(self, entity: str) -> DataFrame:
         listed = self.replies.where(F.col("entity") == entity).select(
@@ -57,63 +73,106 @@ class Answers:
         records = listed.select(*RECORD_TAGS, "record.*")
         return records.withColumns({flag: _whole_number(F.col(flag)) for flag in ENTITIES[entity].flags})
 
+    def digests(self) -> DataFrame:
+        return self.replies.select(*REPLY, _body_digest().alias("digest"))
+
     def manifest(self) -> DataFrame:
-        return self.replies.groupBy(*PULL, "entity").agg(F.count("*").alias("requests"))
+        """How many ``requests`` each school's pull made for each entity, and the ``digest`` of their replies."""
+        digest = combined_digest("parent_id", _body_digest())
+        return self.replies.groupBy(*PULL, "entity").agg(F.count("*").alias("requests"), digest.alias("digest"))
 
     def schools(self) -> DataFrame:
         return self.replies.where(F.col("entity") == "school").select("school_id")
 
 
+def _body_digest() -> Column:
+    return F.unhex(F.sha2(F.when(F.col("http_status") == HTTP_OK, F.col("body")).otherwise(""), 256))
+
+
 def _whole_number(text: Column) -> Column:
     """A flag may be spelled ``1``, ``"01"`` or ``1.0``. Anything that is no whole number is null."""
     number = text.try_cast("decimal(38, 20)")
     return F.when(number == F.floor(number), number.try_cast("int"))
 
 
+@dataclass(frozen=True)
+class Part:
+    """The tables in one ``version`` folder, as a snapshot sees them.
+
+    They were made from ``stored`` replies, of which ``live`` still count: all but those of the ``superseded`` schools.
+    """
+
+    version: str
+    stored: int
+    live: int
+    superseded: list[int] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What a reader must know of a snapshot before it opens any table, and the top of its tree of digests."""
+
+    buckets: int
+    parts: list[Part]
+    digests: dict[str, str]
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Layout:
+        saved = json.loads(read_text(spark, join(folder, LAYOUT)))
+        return cls(saved["buckets"], [Part(**part) for part in saved["parts"]], saved["digests"])
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        write_text(spark, join(folder, LAYOUT), json.dumps(asdict(self)))
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """One finished version of the cache.
+    """One finished version of a cache.
 
-    Its tables hold only the schools that were fetched for it. Its manifest covers all schools, and names the
-    ``version`` whose tables hold each.
+    Its tables are the union of a few parts: its own folder, and older ones less the schools that were fetched
+    since. Its manifest covers all schools, and names the ``version`` whose tables hold each.
     """
 
     spark: SparkSession
     folder: str
 
     @cached_property
+    def layout(self) -> Layout:
+        return Layout.read(self.spark, self.folder)
+
+    @property
     def versions(self) -> list[str]:
         """The names of the version folders that this one needs."""
-        return sorted(row.version for row in self.manifest().select("version").distinct().collect())
+        return sorted(part.version for part in self.layout.parts)
 
     def table(self, entity: str) -> DataFrame:
-        definition = ENTITIES[entity]
-        fields = [
-            StructField(field.name, IntegerType()) if field.name in definition.flags else field
-            for field in StructType.fromDDL(f"{_TAG_SCHEMA}, {definition.fields}")
-        ]
-        folders = (join(parent_of(self.folder), version, entity) for version in self.versions)
-        records = self.spark.read.schema(StructType(fields)).parquet(*folders)
-        if len(self.versions) <= 1:
-            return records
-        current = self.manifest().where(F.col("entity") == "school")
-        versioned = records.withColumn("version", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)))
-        return lookup(versioned, current, ["school_id", "version"], "left_semi").drop("version")
+        return self.live_rows(entity, self.layout.parts)
+
+    def digests(self) -> DataFrame:
+        """The ``digest`` of each reply that the records were taken from."""
+        return self.live_rows(DIGESTS, self.layout.parts)
+
+    def live_rows(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        """What still counts of a table in some parts. They are read in one scan, as a union would lose the buckets."""
+        form = _schema(table), bucket_keys(table), self.layout.buckets
+        return read_bucketed(self.spark, self._folders(parts, table), *form).where(_is_live(parts))
 
     def manifest(self) -> DataFrame:
-        entries = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(join(self.folder, _MANIFEST))
-        return entries.fillna(posixpath.basename(self.folder), ["version"])
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(join(self.folder, MANIFEST))
 
     def schools(self) -> DataFrame:
         return self.manifest().where(F.col("entity") == "school").select("school_id")
 
     def summary(self) -> DataFrame:
         """Per school and entity: the pull, the requests made, and the records found in the stored table."""
-        every_entity = self.manifest().where(F.col("entity") == "school")
-        every_entity = every_entity.select(*PULL, F.explode(F.lit(list(ENTITIES))).alias("entity"))
-        records = [self.table(name).selectExpr("school_id", f"'{name}' AS entity", "1 AS record") for name in ENTITIES]
+        parts = self.layout.parts
+        stored = self.spark.read.schema("school_id bigint").parquet(*(self._folders(parts, name) for name in ENTITIES))
+        records = stored.where(_is_live(parts)).selectExpr("school_id", f"{_folder_name(1)} AS entity", "1 AS record")
+        manifest = self.manifest()
+        every_entity = manifest.where(F.col("entity") == "school")
+        every_entity = every_entity.select(*PULL, F.explode(text_array(ENTITIES)).alias("entity"))
         return (
-            union_by_name([every_entity, self.manifest(), union_by_name(records)])
+            union_by_name([every_entity, manifest, records])
             .groupBy("school_id", "entity")
             .agg(
                 F.max("pull_id").alias("pull_id"),
@@ -122,46 +181,18 @@ class Snapshot:
             )
         )
 
+    def _folders(self, parts: Sequence[Part], table: str) -> str:
+        return join(parent_of(self.folder), "{" + ",".join(part.version for part in parts) + "}", table)
 
-def stored_snapshots(spark: SparkSession, cache_dir: str) -> list[Snapshot]:
-    """The finished versions in a cache folder, oldest first."""
-    return [Snapshot(spark, folder) for folder in finished_folders(spark, join(cache_dir, "snapshots"))]
 
+def _folder_name(levels_up: int) -> str:
+    return f"split_part(_metadata.file_path, '/', {-1 - levels_up})"
 
-def cached_snapshot(spark: SparkSession, source: ReplySource, cache_dir: str, reload: bool = False) -> Snapshot:
-    """The snapshot in ``cache_dir``, after fetching the source's schools that it lacks, or all on ``reload``.
 
-    A school is stored whole or not at all, and keeps its earlier records if its new pull is incomplete.
-    Changes go into a new version, which counts only once all its tables are written; a version left
-    unfinished by a stop is passed over and built anew.
-    """
-    versions = stored_snapshots(spark, ensure_folder(spark, cache_dir))
-    stored = versions[-1] if versions else None
-    pulls = source.pulls()
-    if stored and not reload:
-        pulls = lookup(pulls, stored.schools(), ["school_id"], "left_anti")
-        if pulls.isEmpty():
-            return stored
-
-    fetched = crawl(source, pulls, join(cache_dir, "crawls", unique_name()))
-    fresh, _ = run_together(
-        spark,
-        lambda: Answers.of(fetched),
-        lambda: write_notices([fetched.pull_notices(), fetched.request_notices()], cache_dir),
+def _is_live(parts: Sequence[Part]) -> str:
+    superseded = (
+        f"school_id IN ({', '.join(map(str, part.superseded))}) AND {_folder_name(2)} = {sql_literal(part.version)}"
+        for part in parts
+        if part.superseded
     )
-    if stored and fresh.replies.isEmpty():
-        return stored
-    return _write_version(spark, fresh, stored, join(cache_dir, "snapshots", unique_name()))
-
-
-def _write_version(spark: SparkSession, fresh: EntityTables, earlier: EntityTables | None, folder: str) -> Snapshot:
-    manifest = fresh.manifest().withColumn("version", F.lit(posixpath.basename(folder)))
-    if earlier:
-        manifest = manifest.unionByName(lookup(earlier.manifest(), fresh.schools(), ["school_id"], "left_anti"))
-
-    def write(name: str) -> None:
-        (manifest if name == _MANIFEST else fresh.table(name)).write.parquet(join(folder, name))
-
-    run_together(spark, *(partial(write, name) for name in (*ENTITIES, _MANIFEST)))
-    mark_done(spark, folder)
-    return Snapshot(spark, folder)
+    return f"NOT ({' OR '.join(superseded) or 'false'})"

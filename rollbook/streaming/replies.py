@@ -15,8 +15,8 @@ from rollbook.sources.replies import (
     HTTP_NO_DATA,
     HTTP_OK,
     REPLY_ORDER,
+    checked,
     failure_reason,
-    is_usable,
     student_sightings,
 )
 from rollbook.sources.tables import TABLE_SCHEMAS, read_table, stream_table
@@ -63,8 +63,8 @@ def stream_latest_replies(
         Target(cache, lambda batch: batch.where(F.isnull("reason")).fillna("", ["parent_id"])),
         Target(unusable_replies_table(spark, state_dir), lambda batch: batch.where(F.isnotnull("reason"))),
     ]
-    checked = _reply_stream(spark, data_dir, pace).withColumn("reason", F.when(~is_usable(), failure_reason()))
-    maintain(checked, targets, state_dir, pace)
+    replies = checked(_reply_stream(spark, data_dir, pace))
+    maintain(replies.withColumn("reason", F.when(~F.col("usable"), failure_reason())), targets, state_dir, pace)
     return cache.read()
 
 
@@ -88,9 +88,9 @@ def stream_fetch_health(
         F.lit(True),
         status == HTTP_NO_DATA,
         ~status.isin(HTTP_OK, HTTP_NO_DATA),
-        (status == HTTP_OK) & ~is_usable(),
+        (status == HTTP_OK) & ~F.col("usable"),
     )
-    tallies = _reply_stream(spark, data_dir, pace).select(
+    tallies = checked(_reply_stream(spark, data_dir, pace)).select(
         "reply_id",
         F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600).alias("hour_start"),
         "entity",

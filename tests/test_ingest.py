@@ -14,10 +14,12 @@ from rollbook.plans.api import ingest
 from rollbook.plans.api.changes import cached_snapshot_diff
 from rollbook.plans.api.details_upsert import student_details_upsert
 from rollbook.plans.api.stored_layout import COLUMN_NAMES, data_folder
+from rollbook.sources.cache import cached_snapshot, stored_snapshots
 from rollbook.sources.crawl import crawl
 from rollbook.sources.entities import CHILD_ENTITIES, ENTITIES, ROOT_ENTITIES
+from rollbook.sources.replies import checked
 from rollbook.sources.service import HttpTransport, LiveService, RecordedReplies
-from rollbook.sources.snapshot import Answers, cached_snapshot, stored_snapshots
+from rollbook.sources.snapshot import Answers
 from rollbook.sources.tables import TABLE_SCHEMAS
 from tests.messy_district import START
 from tests.support import (
@@ -114,7 +116,7 @@ def test_each_entity_table_reads_only_its_own_replies(spark, messy_dir, tmp_path
 def test_flags_may_be_any_spelling_of_a_whole_number(spark):
     body = '[{"Active": 1.0}, {"Active": "01"}, {"Active": 1e0}, {"Active": 1.5}, {"Active": true}, {"Active": 0}]'
     reply = {"entity": "employees", "http_status": 200, "body": body}
-    employees = Answers(frame(spark, TABLE_SCHEMAS["api_replies"], [reply])).table("employees")
+    employees = Answers(checked(frame(spark, TABLE_SCHEMAS["api_replies"], [reply]))).table("employees")
     assert [flag for (flag,) in rows_of(employees.select("Active"))] == [1, 1, 1, None, None, 0]
 
 
@@ -203,14 +205,15 @@ def test_the_token_goes_into_the_header_only(monkeypatch):
     def answer(request, timeout):
         seen.append(request)
         if request.full_url.endswith("/refused"):
-            raise urllib.error.HTTPError(request.full_url, 401, "", {}, io.BytesIO(TOKEN.encode()))
+            raise urllib.error.HTTPError(request.full_url, 401, "", {"Retry-After": "7"}, io.BytesIO(TOKEN.encode()))
         if request.full_url.endswith("/slow"):
             raise TimeoutError
         return urllib.request.addinfourl(io.BytesIO("[ü]".encode()), {}, request.full_url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     transport = HttpTransport("https://service.example/v1/", TOKEN)
-    assert [transport(path) for path in ("/fine", "/refused", "/slow")] == [(200, "[ü]"), (401, None), (None, None)]
+    responses = [transport(path) for path in ("/fine", "/refused", "/slow")]
+    assert responses == [(200, "[ü]", None), (401, None, 7), (None, None, None)]
     assert seen[0].full_url == "https://service.example/v1/fine"
     assert seen[0].unredirected_hdrs == {"Authorization": f"Bearer {TOKEN}"}
     assert TOKEN not in repr(transport)

@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import split_cells, split_records
-from rollbook.functions.json_text import is_json_document, json_objects
+from rollbook.functions.json_text import json_objects
 from rollbook.plans.api.bodies import reply_fields_flat
 from rollbook.plans.exams.scores import html_table_cells
 from rollbook.sources.html_tables import html_cells, html_table_rows
-from rollbook.sources.replies import flat_records
+from rollbook.sources.replies import checked, flat_records
 from tests.plain_html import page_grids
 from tests.support import bag, frame, notices_in, rows_of, table_rows, write_tables
 
@@ -54,6 +54,11 @@ def test_csv_is_split_as_python_splits_it_even_with_stray_quotes(spark, texts):
     assert evaluate(spark, texts, F.transform(split_records("text"), split_cells)) == wanted
 
 
+def usable_bodies(spark, texts):
+    replies = frame(spark, "entity string, http_status int, body string", [("school", 200, text) for text in texts])
+    return [usable for (usable,) in rows_of(checked(replies.coalesce(1)).select("usable"))]
+
+
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     note = 'say "hi",\n' * 200_000
     text = 'a,"' + note.replace('"', '""') + '"\r\n'
@@ -72,12 +77,12 @@ def test_json_is_well_formed_when_python_says_so(spark, cases):
             return False
 
     texts = [json.dumps(value)[: -cut or None] + tail for value, cut, tail in cases]
-    assert evaluate(spark, texts, is_json_document("text")) == [parses(text) for text in texts]
+    assert usable_bodies(spark, texts) == [parses(text) for text in texts]
 
 
 def test_lenient_json_dialects_are_not_well_formed(spark):
     texts = ["{'a': 1}", '{"a": NaN}', '{"a": 01}', "{a: 1}", "[1,]", '["\t"]', '["\\q"]', "[] // note", None]
-    assert not any(evaluate(spark, texts, is_json_document("text")))
+    assert not any(usable_bodies(spark, texts))
 
 
 @in_batches
@@ -98,12 +103,12 @@ def test_flattening_keeps_numbers_as_written_and_goes_to_any_depth(spark):
     assert records == [(1, "5", leaves), (2, "5", {})]
 
 
-def test_a_reply_is_either_flattened_or_quarantined_however_deep_it_is(spark, tmp_path):
+def test_a_reply_is_flattened_however_deep_it_is_and_quarantined_only_if_malformed(spark, tmp_path):
     bodies = ['{"a":' * depth + "1" + "}" * depth for depth in (1100, 300_000)] + ['{"a":', '"text"']
     replies = [(number, 1, None, "school", None, None, 200, body) for number, body in enumerate(bodies)]
     fields = reply_fields_flat(spark, write_tables(tmp_path, api_replies=replies), str(tmp_path))
-    assert rows_of(fields.select("reply_id", "field")) == [(0, ".".join("a" * 1100))]
-    reasons = {(1, "too_deeply_nested", "1"), (1, "malformed_body", "2"), (1, "malformed_body", "3")}
+    assert dict(rows_of(fields.select("reply_id", "field"))) == {0: ".".join("a" * 1100), 1: ".".join("a" * 300_000)}
+    reasons = {(1, "malformed_body", "2"), (1, "malformed_body", "3")}
     assert notices_in(spark, tmp_path) == reasons
 
 
