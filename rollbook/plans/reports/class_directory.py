@@ -6,6 +6,8 @@ the student's code, and tidies everything for printing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,6 +129,13 @@ def class_directory_report(
     """
     roster = Roster.read(spark, data_dir, schools)
     folder = output_folder(spark, output_dir, "class-lists")
+    return write_class_lists(roster, roster.classes.select("school_id").distinct(), folder, site)
+
+
+def write_class_lists(
+    roster: Roster, schools: DataFrame, folder: str, site: Site = DEFAULT_SITE, more_notices: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Write the sheet of each of the ``schools``, file the notices, and return the rows of all sheets."""
     rows = materialize(class_lists(roster, site))
     sheet = rows.where(F.isnull("lacks")).drop("lacks")
     rejects = notice(
@@ -137,5 +146,5 @@ def class_directory_report(
         "student_id",
     )
     file = SchoolFile("class_lists", sheet, SHEET_COLUMNS, order_by=["class_id", "entry_no"])
-    deliver([file], roster.classes.select("school_id").distinct(), [rejects], folder, schools)
+    deliver([file], schools, [rejects, *more_notices], folder, roster.chosen)
     return sheet

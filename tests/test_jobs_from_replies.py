@@ -8,7 +8,8 @@ import pytest
 
 from rollbook import Roster
 from rollbook.plans.api import ingest
-from rollbook.plans.api.changes import snapshot_diff
+from rollbook.plans.api.changes import roster_feed_delta, snapshot_diff
+from rollbook.plans.api.class_lists import api_to_class_directory
 from rollbook.plans.feeds import classic
 from rollbook.sources.entities import CHILD_ENTITIES, ROOT_ENTITIES
 from tests.messy_district import START
@@ -53,8 +54,8 @@ SCHOOLS = {
 }
 
 
-def recorded(folder, pulls, extra=()):
-    """A data folder with a reply to every request of the pulls. Whatever they do not list has no data."""
+def recorded(folder, pulls, extra=(), **tables):
+    """A data folder with a reply to every request of the pulls: a page, or a status. What they lack has no data."""
     replies, reply_ids = [], count()
     for (school, pull), pages in pulls.items():
         for root in ROOT_ENTITIES:
@@ -62,9 +63,9 @@ def recorded(folder, pulls, extra=()):
             for entity, parent in [(root, None), *(child for child in children if child[1])]:
                 page = pages.get((entity, parent) if parent else entity)
                 body = json.dumps({"Period": page} if entity == "classes" else page)
-                status = 204 if page is None else 200
+                status = 204 if page is None else page if isinstance(page, int) else 200
                 replies.append((next(reply_ids), school, pull, entity, parent, START, status, body))
-    return write_tables(folder, api_replies=[*replies, *replies[:20], *extra])
+    return write_tables(folder, api_replies=[*replies, *replies[:20], *extra], **tables)
 
 
 @pytest.fixture(scope="module")
@@ -135,6 +136,43 @@ def test_the_classic_feed(spark, replies_dir, cache_dir, tmp_path, caplog):
     assert "day-one" not in caplog.text
 
 
+def test_no_password_is_made_up(spark, replies_dir, cache_dir, monkeypatch):
+    monkeypatch.delenv(classic.PASSWORD_VARIABLE, raising=False)
+    lines = ingest.api_to_classic_feed(spark, replies_dir, cache_dir=cache_dir)
+    assert (1, "teachers", 1, "41|1|Tom.Ray|Tom.Ray|Teacher|Ray|Tom|") in rows_of(lines)
+
+
+def test_a_failed_request_costs_one_class_of_the_class_lists(spark, tmp_path):
+    ann = {"FirstName": "Ann", "LastName": "Day", "Code": "LEE1000-1"}
+    pull = {
+        "employees": 500,
+        "families": [{"ID": "10", "Code": "OLD"}, {"ID": "10", "Code": "LEE1000"}, {"Code": "LEE1000"}],
+        ("family_contacts", "10"): [KIM, KIM | {"ID": None, "PrimaryParent": "1"}],
+        "students": [{"ID": "21"}, {"ID": "22"}],
+        ("student_details", "21"): [{"FirstName": "Overruled"}, ann],
+        ("student_details", "22"): ann,
+        ("student_custom_fields", "22"): 503,
+        "classes": [{"ID": own, "Name": "Choir", "PrimaryTeacher": "Tom Ray"} for own in ("51", "52", "53")],
+        ("class_students", "51"): [{"ID": "99"}, {}, {"ID": "21"}],
+        ("class_students", "52"): [{"ID": "21"}, {"ID": "22"}],
+        ("class_students", "53"): [{"ID": "21"}],
+        ("class_details", "53"): 500,
+    }
+    unfit = pull | {("family_contacts", "10"): 500}
+    data_dir = recorded(tmp_path, {(1, 1): {}, (1, 2): pull, (1, 3): unfit, (2, 1): {}, (3, 1): unfit})
+    sheet = api_to_class_directory(spark, data_dir, str(tmp_path / "out"))
+    shown = sheet.select(*sheet.columns[:5], "StudentName", "TeacherName", "Parent2FirstName", "Nikolaus")
+    assert rows_of(shown) == [(1, 2, "51", 3, "21", "Day, Ann", "Ray, Tom", "Kim", "None")]
+    written = {path.parent.name: len(read_csv_file(path)) for path in tmp_path.glob("out/*/class_lists.csv")}
+    assert written == {"1": 2, "2": 1}
+    assert notices_in(spark, tmp_path / "out") == {
+        *((1, "entry_without_student", entry) for entry in ("51#1", "51#2")),
+        *((1, "class_with_unanswered_request", own) for own in ("52", "53")),
+        (1, "class_without_room", "51"),
+        (3, "no_fitting_pull", "3"),
+    }
+
+
 def test_a_password_from_the_environment_shows_in_no_plan(spark, messy_dir, monkeypatch, capsys):
     monkeypatch.setenv(classic.PASSWORD_VARIABLE, "day-one")
     teachers = classic.teachers(Roster.read(spark, messy_dir), password=classic.given_password(spark, None))
@@ -155,3 +193,15 @@ def test_only_the_two_newest_pulls_of_a_school_are_compared(spark, tmp_path):
             (1, "contacts", "", "3", "", "added", None, None),
         ]
     )
+
+
+def test_the_next_upload_adds_removes_and_changes_users(spark, tmp_path):
+    stored = {"school_id": 1, "job_position": "Teacher", "is_active": 1, "is_current": 1, "first_name": "Tom"}
+    employees = [stored | {"employee_id": own, "last_name": "Fox"} for own in ("41", "43")]
+    pull = READY | {"employees": [TEACHER, TEACHER | {"ID": "44"}]}
+    old, new = "Tom.Fox@school.example", "Tom.Ray@school.example"
+    assert sorted(rows_of(roster_feed_delta(spark, recorded(tmp_path, {(1, 1): pull}, employees=employees)))) == [
+        (1, "41", "changed", "username,familyName,activeDirectoryMatchId,email", old, new),
+        (1, "43", "removed", None, old, None),
+        (1, "44", "added", None, None, new),
+    ]
