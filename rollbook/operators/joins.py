@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import quoted_name
+from rollbook.operators.heavy_hitters import heavy_keys
 from rollbook.session import task_count
 from rollbook.storage.workspace import materialize
 
@@ -63,11 +64,11 @@ def tiled_join(
     """A many-to-many inner or left join, null matching null, whose output is spread evenly over tasks.
 
     A key with a few thousand rows on both sides is too small for Spark to notice, yet yields millions of
-    pairs. Such keys are found by counting and cut into tiles. Both inputs are read twice, so they should be
-    cheap to compute.
+    pairs. Such keys are found by a sketch and cut into tiles. The keys of both inputs are read beforehand,
+    so they should be cheap to compute.
     """
     tiling = Tiling(left, right, on, pairs_per_tile, keep_unmatched=how == "left")
-    if tiling.grids.isEmpty():
+    if tiling.grids is None:
         return null_safe_join(left, right, on, how)
 
     tasks = tile_tasks(left.sparkSession)
@@ -101,11 +102,7 @@ class Tiling:
         keep_unmatched: bool = False,
     ):
         self._left, self._right, self._on = left, right, on
-        sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-        sizes = sides.groupBy(*on).agg(
-            F.count_if("_is_left").cast("double").alias("_height"),
-            F.count_if(~F.col("_is_left")).cast("double").alias("_width"),
-        )
+        sizes = heavy_keys({"_height": left, "_width": right}, on, min(math.sqrt(pairs_per_tile), rows_per_tile))
         height, width = F.col("_height"), F.col("_width")
 
         def lines(own: Column, other: Column) -> Column:
@@ -114,13 +111,11 @@ class Tiling:
             return F.ceil(own / F.least(pairs_per_tile / breadth, F.lit(rows_per_tile)))
 
         is_large = (height * width > pairs_per_tile) | (F.greatest(height, width) > rows_per_tile)
-        self.grids = materialize(
-            sizes.where(is_large).select(
-                *on,
-                lines(height, width).alias("_row_tiles"),
-                F.greatest(lines(width, height), F.lit(int(keep_unmatched))).alias("_column_tiles"),
-            )
+        row_tiles, column_tiles = lines(height, width), F.greatest(lines(width, height), F.lit(int(keep_unmatched)))
+        grids = sizes and materialize(
+            sizes.where(is_large).select(*on, row_tiles.alias("_row_tiles"), column_tiles.alias("_column_tiles"))
         )
+        self.grids = None if grids is None or grids.isEmpty() else grids
 
     def place_left(self, row_id: Column) -> DataFrame:
         """The left rows, once for each ``_tile`` they lie in, with their number of ``_copies``."""
@@ -133,9 +128,12 @@ class Tiling:
     def _place(self, rows: DataFrame, row_id: Column, salted: str, copied: str) -> DataFrame:
         own_line = F.coalesce(F.pmod(F.xxhash64(row_id), F.col(f"_{salted}_tiles")), F.lit(0))
         every_line = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+        if self.grids is None:
+            gridded = rows.withColumns(dict.fromkeys(("_row_tiles", "_column_tiles"), F.lit(1).cast("bigint")))
+        else:
+            gridded = null_safe_join(rows, self.grids, self._on, "left")
         return (
-            null_safe_join(rows, self.grids, self._on, "left")
-            .withColumn("_copies", F.coalesce(f"_{copied}_tiles", F.lit(1)))
+            gridded.withColumn("_copies", F.coalesce(f"_{copied}_tiles", F.lit(1)))
             .where(F.col("_copies") > 0)
             .withColumns({f"_{salted}_tile": own_line, f"_{copied}_tile": every_line})
             .withColumn("_tile", F.struct(*self._on, "_row_tile", "_column_tile"))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.postal import state_code, street_address, tidy_city_state_zip
 from rollbook.functions.text import or_empty, recode, strip_text
-from rollbook.operators.joins import tiled_join
+from rollbook.operators.joins import null_safe_join, tiled_join
 from rollbook.operators.keyed import last_row_per_key, pivot_slots
 from rollbook.plans.roster.people import is_primary_contact
 from rollbook.sources.tables import Roster, Schools, read_table
 
 FAMILY = ("school_id", "family_id")
+# While no family lists more students than this, pairs follow the contact rows, whose skew Spark sees by itself.
+USUAL_FAMILY_SIZE = 100
 
 # How close each relation is to the child; primary contacts rank first whatever their relation.
 RELATION_PRIORITY = {
@@ -94,8 +96,12 @@ def pair_with_students(contacts: DataFrame, roster: Roster, *columns: Column | s
     children = roster.families.select(
         *FAMILY, F.col("source_pos").alias("family_pos"), F.explode(F.array_distinct("student_ids")).alias("student_id")
     ).dropna(subset=[*FAMILY, "student_id"])
-    pairs = tiled_join(adults, children, FAMILY, F.col("contact_id"), F.col("student_id")).drop("family_id")
-    return last_row_per_key(pairs, ["school_id", "student_id", "contact_id"], ["family_pos", "source_pos"])
+    if roster.families.where(F.size("student_ids") > USUAL_FAMILY_SIZE).isEmpty():
+        pairs = null_safe_join(adults, children, FAMILY)
+    else:
+        pairs = tiled_join(adults, children, FAMILY, F.col("contact_id"), F.col("student_id"))
+    pair = ["school_id", "student_id", "contact_id"]
+    return last_row_per_key(pairs.drop("family_id"), pair, ["family_pos", "source_pos"])
 
 
 def family_parent_slots(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import columns, diff, graph, joins, keyed, ordering, similarity
 from rollbook.operators.holdout import holdout_rule
+from rollbook.operators.heavy_hitters import heavy_keys
 from rollbook.plans.roster import families
 from rollbook.sources.tables import TABLE_SCHEMAS, Roster
 from tests.support import bag, executed_plan, frame, largest_share, rows_of
@@ -134,6 +135,24 @@ def test_a_hot_key_without_partners_is_spread_or_dropped(spark, how, rows):
     assert joins.Tiling(left, right, ["key"]).place_left(F.col("a")).where("key = 1").isEmpty()
 
 
+def test_totals_run_on_across_slices(spark, dice):
+    values = [dice.randrange(100) for _ in range(500)]
+    rows = frame(spark, "place int, value int", dice.sample(list(enumerate(values)), len(values)))
+    wanted = [(place, value, sum(values[:place])) for place, value in enumerate(values)]
+    assert sorted(rows_of(ordering.total_before(rows, ["place"], "value", "before"))) == wanted
+
+
+def test_the_sketch_finds_heavy_keys_that_no_task_sees_often_and_counts_them_exactly(spark):
+    number = F.col("id")
+    key = F.when(number % 500 == 0, None).when(number % 400 == 1, -1).otherwise(number).alias("key")
+    tables = {"many": spark.range(0, 10**6, 1, 40).select(key), "few": spark.range(-1, 100).toDF("key")}
+    assert bag(heavy_keys(tables, ["key"], 1000)) == bag([(None, 2000, 0), (-1, 2500, 1)])
+    assert heavy_keys(tables, ["key"], 20_000) is None
+
+    estimates = {row.key: row for row in heavy_keys(tables, ["key"], 1000, most_suspects=1).collect()}
+    assert estimates.keys() == {None, -1} and 1300 < estimates[None].many < 3000 and estimates[None].few > 0
+
+
 def test_the_pairs_of_a_huge_family_are_spread_over_tasks(spark, monkeypatch):
     ids = [str(number) for number in range(1000)]
     tables = {
