@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import file_name, text_array
 from rollbook.sources.csv_exports import CELL_TYPES, MISSING_CELLS, CsvExports, cell_type_rank, is_ragged
+from rollbook.sources.folders import owning_school
+from rollbook.sources.listing import list_files
 from rollbook.sources.tables import Schools
+from rollbook.storage.filesystem import qualified
 from rollbook.storage.notices import Outcome, notice, write_notices
 from rollbook.storage.workspace import output_folder
 
@@ -80,3 +85,9 @@ def csv_table_catalog(
 def csv_column_types(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:
     """The type that a typed read would give each column of each CSV file, and how many cells are missing."""
     return describe_columns(CsvExports.read(spark, data_dir, schools).named(""))
+
+
+def drop_folder_files(spark: SparkSession, folders: Sequence[str], *, pattern: str = "*.csv") -> DataFrame:
+    """List the files in drop folders with their school, table, size and time, without reading any."""
+    owner = owning_school([qualified(spark, folder) for folder in folders], None)
+    return list_files(spark, folders, pattern).select(owner.alias("school_id"), table_name().alias("table_name"), "*")

@@ -13,8 +13,9 @@ from rollbook.functions.numbers import NUMBER, plain_number
 from rollbook.functions.text import column_named, file_name, null_text, text_array
 from rollbook.operators.columns import with_column_once
 from rollbook.operators.joins import lookup
-from rollbook.session import spread
-from rollbook.sources.folders import csv_records, find_lines, listed_paths, owning_school
+from rollbook.session import run_together, spread
+from rollbook.sources.folders import csv_records, find_lines, owning_school
+from rollbook.sources.listing import list_files
 from rollbook.sources.tables import Schools, read_table
 from rollbook.storage.filesystem import qualified
 from rollbook.storage.notices import Outcome, notice
@@ -26,7 +27,7 @@ MISSING_CELLS = ("", "NA", "N/A", "NULL")
 # Column types from narrowest to widest, each with the cells that fit it.
 CELL_TYPES = {"bigint": r"^[+-]?\d{1,18}\z", "double": NUMBER, "string": ""}
 
-# Files without a header line can have millions of different "headings". A table of them all is refused.
+# Files without a header line can have millions of different "headings". Only a sparse table takes them all.
 MAX_COLUMNS = 10_000
 
 # Where a bound row came from. Files may have a School_id of their own, so the owner is called school_key.
@@ -65,13 +66,15 @@ class CsvExports:
     def from_paths(cls, spark: SparkSession, paths: Sequence[str], school_id: int | None = None) -> CsvExports:
         """From ``*.csv`` files and folders. A large file is shared out over many tasks."""
         found = find_lines(spark, paths, "*.csv")
-        records = materialize(csv_records(found))
+        records, listed = run_together(
+            spark, lambda: materialize(csv_records(found)), lambda: list_files(spark, paths, "*.csv")
+        )
         headers = records.where(F.col("record_no") == 0).select("file_path", split_cells("record").alias("header"))
         singles = records.select("file_path", F.array("record").alias("lines"), F.col("record_no").alias("first_no"))
         chunks = singles.join(headers, "file_path")
 
         owner = owning_school([qualified(spark, path) for path in paths], school_id)
-        files = listed_paths(found).join(headers, "file_path", "left")
+        files = listed.select("file_path").join(headers, "file_path", "left")
         return cls(files, chunks).with_columns(school_id=owner)
 
     def with_columns(self, **columns: Column) -> CsvExports:
@@ -115,13 +118,13 @@ class CsvExports:
         A column that a file lacks is null, and so are cells listed in ``missing``.
         """
         cells = (bound_cell(number, missing).alias(name) for number, name in enumerate(column_labels(columns)))
-        return self.bound_to(columns).regular_records().select(*_origin(), *cells)
+        return self.bound_to(columns).regular_records().select(*record_origin(), *cells)
 
     def table_of(self, kind: str, columns: Sequence[str], missing: Sequence[str] = MISSING_CELLS) -> DataFrame:
         """The ``table`` of the files named ``<kind>*.csv``."""
         return self.named(kind).table(columns, missing)
 
-    def text_table(self) -> DataFrame:
+    def text_table(self, max_columns: int = MAX_COLUMNS) -> DataFrame:
         """Like ``table``, with every column of any file. A file's second ``Note`` is called ``Note.1``."""
 
         def numbered(heading: Column, position: Column) -> Column:
@@ -131,15 +134,15 @@ class CsvExports:
         exports = self.with_columns(header=F.transform("header", numbered))
         headings = exports.files.select(F.posexplode("header").alias("position", "name"))
         leftmost = headings.groupBy("name").agg(F.min("position").alias("position"))
-        return exports.table([row.name for row in collect_columns(leftmost.orderBy("position", "name"))])
+        return exports.table([row.name for row in collect_columns(leftmost.orderBy("position", "name"), max_columns)])
 
-    def typed_table(self, columns: Sequence[str] | None = None) -> DataFrame:
+    def typed_table(self, columns: Sequence[str] | None = None, max_columns: int = MAX_COLUMNS) -> DataFrame:
         """Like ``table``, or ``text_table`` without ``columns``, with types inferred from all of each school's cells.
 
         A column that has numbers and nothing else is listed in ``NUMBER_COLUMNS``. Its cells are given in their
         shortest plain spelling, so they are equal exactly if the numbers are, and no digit is ever lost.
         """
-        rows = materialize(self.table(columns) if columns else self.text_table())
+        rows = materialize(self.table(columns) if columns else self.text_table(max_columns))
         names = rows.drop(SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD).columns
         numeric = (F.when(F.every(column_named(name).rlike(NUMBER)), name) for name in names)
         types = rows.groupBy(SCHOOL_KEY).agg(F.array_compact(F.array(null_text(), *numeric)).alias(NUMBER_COLUMNS))
@@ -172,13 +175,13 @@ class ParsedExports:
 
     def table_of(self, kind: str, columns: Sequence[str], missing: Sequence[str] = MISSING_CELLS) -> DataFrame:
         cells = (_unless(F.col("cells")[self._layouts[kind].index(name)], missing).alias(name) for name in columns)
-        return self._records.where(F.col("kind") == kind).select(*_origin(), *cells)
+        return self._records.where(F.col("kind") == kind).select(*record_origin(), *cells)
 
     def ragged_notices(self) -> DataFrame:
         return record_notice(self._records.where(F.isnull("kind")), "ragged_record")
 
 
-def _origin() -> list[Column]:
+def record_origin() -> list[Column]:
     names = {"school_id": SCHOOL_KEY, "file_path": SOURCE_FILE, "record_no": SOURCE_RECORD}
     return [F.col(column).alias(name) for column, name in names.items()]
 

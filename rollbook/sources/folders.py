@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ _SPLIT = ["file_path", "split"]
 def find_files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
     """``file_path`` and ``file_text`` of the named files, and of matches at any depth in folders.
 
-    Text is only read for rows and columns that are used. Spark gives no row for an empty file.
+    Text is only read for rows and columns that are used. Spark gives no row for an empty file; ``list_files`` does.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     return reader.load([str(path) for path in paths]).select(
@@ -29,12 +27,6 @@ def find_files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") ->
     )
 
 
-def listed_paths(found: DataFrame) -> DataFrame:
-    """``file_path`` of everything that Spark listed for a scan, empty files included."""
-    paths = [(re.sub("^file:///", "file:/", unquote(uri)),) for uri in found.inputFiles()]
-    return found.sparkSession.createDataFrame(paths, "file_path string")
-
-
 def owning_school(roots: Sequence[str], school_id: int | None) -> Column:
     """The given school, or else the one that a file's first folder below the root is named after."""
     if school_id is not None:
