@@ -75,3 +75,13 @@ def writer_options(columns: int) -> dict[str, str]:
 def render_record(columns: Sequence[str]) -> Column:
     """The named columns as one CSV record."""
     return F.to_csv(F.struct(*map(quoted_name, columns)), writer_options(len(columns)))
+
+
+def render_cells(cells: ColumnOrName) -> Column:
+    """An array of text as one CSV record, for rows that are too wide to have a column per cell."""
+
+    def quoted(cell: Column) -> Column:
+        doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(r'[",\r\n]'), doubled).otherwise(cell)
+
+    return F.regexp_replace(F.array_join(F.transform(cells, quoted), ",", ""), r"\A\z", '""')

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.csv_text import render_cells
 from rollbook.functions.numbers import number_order
-from rollbook.functions.text import column_named
+from rollbook.functions.text import column_named, quoted_name, text_array
 from rollbook.operators.columns import fill_defaults
 from rollbook.operators.joins import lookup
 from rollbook.operators.merge import LEFT_SUFFIX, RIGHT_SUFFIX, ROW_ID, MergeSpec, merge_tables
@@ -26,10 +27,12 @@ from rollbook.sources.csv_exports import (
     with_plain_numbers,
 )
 from rollbook.sources.folders import NO_SCHOOL
+from rollbook.sources.sparse_csv import SPARSE_CELLS, SparseTable
 from rollbook.sources.tables import Schools
-from rollbook.storage.csv_writer import SchoolFile
+from rollbook.storage.csv_writer import SchoolFile, write_csv_lines
 from rollbook.storage.delivery import deliver, write_result
-from rollbook.storage.notices import Outcome, notice
+from rollbook.storage.filesystem import parent_of
+from rollbook.storage.notices import Outcome, notice, write_notices
 from rollbook.storage.workspace import materialize, output_folder, output_path
 
 # The columns of the school shop's exports.
@@ -48,6 +51,8 @@ PAYMENT_COLUMNS = ("Payment Number", "Order Number", "Paid On", "Amount", "Metho
 # The columns of the lending library's files.
 LOAN_COLUMNS = ("Loan Number", "Copy Number", "Borrower", "Due Date", "Fee", "Note")
 COPY_COLUMNS = ("Copy Number", "Title", "Shelf", "Price", "Note")
+# How many of a merged file's columns are columns of the returned table too.
+RETURNED_COLUMNS = 1000
 
 
 def merge_exports(left: DataFrame, right: DataFrame, spec: MergeSpec) -> DataFrame:
@@ -115,17 +120,68 @@ def _clashing_keys(left: DataFrame, right: DataFrame, spec: MergeSpec) -> DataFr
 
 
 def _filled(typed: DataFrame, key_defaults: dict[str, str], default: str | None) -> DataFrame:
-    names = typed.drop(SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, NUMBER_COLUMNS).columns
+    names = typed.drop(SCHOOL_KEY, SOURCE_FILE, SOURCE_RECORD, NUMBER_COLUMNS, SPARSE_CELLS).columns
     defaults = ({} if default is None else dict.fromkeys(names, default)) | key_defaults
     return with_plain_numbers(fill_defaults(typed, defaults), list(defaults))
 
 
-def write_merged(
-    merged: DataFrame, sort_by: Sequence[str], inputs: Sequence[CsvExports], path: str, hidden: Sequence[str] = ()
-) -> None:
-    """Write merged rows and quarantine the inputs' ragged records. Row ids spread ties over the sort's tasks."""
-    ordered = sort_rows(merged, [*sort_by, ROW_ID] if sort_by else [])
-    write_result(ordered.drop(ROW_ID, *hidden), [exports.ragged_notices() for exports in inputs], path)
+@dataclass(frozen=True)
+class SparseMerge:
+    """Merged ``rows`` and their ``order``. The expression ``cells`` gives a row's cells under all ``headings``."""
+
+    rows: DataFrame
+    order: list[str]
+    headings: list[str]
+    cells: Column
+
+    def filled_cells(self, start: int = 0) -> Column:
+        """An array of ``heading`` and ``cell`` for the cells that are not null, from a place on."""
+        cells = F.slice(self.cells, start + 1, len(self.headings)).alias("cell")
+        labelled = F.arrays_zip(text_array(self.headings[start:]).alias("heading"), cells)
+        return F.filter(labelled, lambda own: own["cell"].isNotNull())
+
+    def write(self, inputs: Sequence[CsvExports], path: str) -> None:
+        """Write the rows, which are still sparse while they are sorted, and quarantine the inputs' ragged records."""
+        lines = _in_order(self.rows, self.order).select(render_cells(self.cells))
+        run_together(
+            lines.sparkSession,
+            lambda: write_csv_lines(lines, self.headings, path),
+            lambda: write_notices([exports.ragged_notices() for exports in inputs], parent_of(path)),
+        )
+
+
+def merge_sparse(left: SparseTable, right: SparseTable, spec: MergeSpec) -> SparseMerge:
+    """Merge tables of any width as ``merge_typed`` does. Only keys and sort columns become columns for that."""
+    sorted_on = (name.removesuffix(suffix) for name in spec.sort_by for suffix in (LEFT_SUFFIX, RIGHT_SUFFIX))
+    named = {name.lower() for name in (*spec.left_keys, *spec.right_keys, *sorted_on)}
+    narrow = (side.typed_table([label for label in side.labels if label.lower() in named]) for side in (left, right))
+    typed = merge_typed(*narrow, spec)
+    if clash := typed.refused.first():
+        raise ValueError(f"the key {clash.key} holds numbers on one side and text on the other; merge as text")
+
+    shared = [right.labels.index(other) for own, other in zip(spec.left_keys, spec.right_keys) if own == other]
+    labels = {LEFT_SUFFIX: left.labels, RIGHT_SUFFIX: [own for at, own in enumerate(right.labels) if at not in shared]}
+    clashes = set.intersection(*({label.lower() for label in side} for side in labels.values()))
+    headings = [own + suffix if own.lower() in clashes else own for suffix, side in labels.items() for own in side]
+    left_cells, right_cells = (
+        side.all_cells(F.col(SPARSE_CELLS + suffix), dict(zip(keys, defaults)), spec.default)
+        for side, suffix, keys, defaults in (
+            (left, LEFT_SUFFIX, spec.left_keys, spec.left_key_defaults),
+            (right, RIGHT_SUFFIX, spec.right_keys, spec.right_key_defaults),
+        )
+    )
+    cells = F.concat(left_cells, F.filter(right_cells, lambda _, place: ~place.isin(shared)))
+    return SparseMerge(materialize(typed.rows), typed.order, headings, cells)
+
+
+def _in_order(merged: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+    """Row ids spread ties over the sort's tasks."""
+    return sort_rows(merged, [*sort_by, ROW_ID] if sort_by else [])
+
+
+def write_merged(merged: DataFrame, sort_by: Sequence[str], inputs: Sequence[CsvExports], path: str) -> None:
+    """Write merged rows and quarantine the inputs' ragged records."""
+    write_result(_in_order(merged, sort_by).drop(ROW_ID), [exports.ragged_notices() for exports in inputs], path)
 
 
 def merge_csv_files(
@@ -142,23 +198,24 @@ def merge_csv_files(
     default: str | None = None,
     sort_by: Sequence[str] = (),
     as_text: bool = False,
+    max_columns: int = RETURNED_COLUMNS,
 ) -> DataFrame:
     """Merge two CSV files, or folders of them, on pairs of keys and write the result.
 
-    Columns of numbers match and sort as exact numbers, unless ``as_text`` keeps every cell as it is written.
+    Columns of numbers match and sort as exact numbers, unless ``as_text`` keeps every cell as it is written. The
+    files may have any number of headings, and all are written. The returned rows have the first ``max_columns``
+    as columns, and any further cells in the map ``other_cells``.
     """
     spec = MergeSpec(left_keys, right_keys, how, left_key_defaults, right_key_defaults, default, sort_by)
     inputs = run_together(spark, *(partial(CsvExports.from_paths, spark, [path], NO_SCHOOL) for path in (left, right)))
-    if as_text:
-        rows, order = merge_exports(*(side.text_table() for side in inputs), spec), []
-    else:
-        typed = merge_typed(*run_together(spark, *(side.typed_table for side in inputs)), spec)
-        if clash := typed.refused.first():
-            raise ValueError(f"the key {clash.key} holds numbers on one side and text on the other; merge as text")
-        rows, order = typed.rows, typed.order
-    merged = materialize(rows.drop(SCHOOL_KEY))
-    write_merged(merged, order or sort_by, inputs, output, hidden=order)
-    return merged.drop(ROW_ID, *order)
+    merged = merge_sparse(*run_together(spark, *(partial(SparseTable.of, side, as_text) for side in inputs)), spec)
+    merged.write(inputs, output)
+
+    columns = [f"cells[{place}] AS {quoted_name(name)}" for place, name in enumerate(merged.headings[:max_columns])]
+    if len(columns) == len(merged.headings):
+        return merged.rows.select(merged.cells.alias("cells")).selectExpr(*columns)
+    others = F.map_from_entries(merged.filled_cells(max_columns)).alias("other_cells")
+    return merged.rows.select(merged.cells.alias("cells"), others).selectExpr(*columns, "other_cells")
 
 
 def _with_plain_names(merged: DataFrame) -> DataFrame:
@@ -201,6 +258,27 @@ def csv_merge_inner(
     return ranked.select("school_id", "sort_rank", *merged.drop("school_id", ROW_ID).columns)
 
 
+def csv_merge_all_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schools: Schools = None
+) -> DataFrame:
+    """Every shop order with its payments, written with all columns that any school's files have.
+
+    Schools add columns of their own, so there may be any number. A returned row lists its filled ``cells`` as
+    ``heading=cell``, sorted and joined by ``|``. An order without a number has no payments.
+    """
+    spec = MergeSpec(["Order Number"], ["Order Number"], nulls_match=False)
+    exports = CsvExports.read(spark, data_dir, schools)
+    inputs = [exports.named("Orders"), exports.named("Payments")]
+    sides = run_together(spark, *(partial(SparseTable.of, side, True, spec.left_keys) for side in inputs))
+    merged = merge_sparse(*sides, spec)
+    owner = F.array(F.col(SCHOOL_KEY).cast("string"))
+    written = replace(merged, headings=[SCHOOL_KEY, *merged.headings], cells=F.concat(owner, merged.cells))
+    written.write(inputs, output_path(spark, output, "merged"))
+    listed = F.transform(merged.filled_cells(), lambda own: F.concat_ws("=", own["heading"], own["cell"]))
+    cells = F.array_join(F.sort_array(listed), "|").alias("cells")
+    return _with_plain_names(merged.rows.select(SCHOOL_KEY, *map(column_named, spec.left_keys), cells))
+
+
 def csv_merge_typed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schools: Schools = None
 ) -> DataFrame:

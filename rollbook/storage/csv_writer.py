@@ -8,6 +8,7 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from rollbook.functions.csv_text import render_record, writer_options
 from rollbook.functions.text import null_text, text_array
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import union_by_name
+from rollbook.storage.filesystem import exists
 from rollbook.storage.named_files import write_named_files
 from rollbook.storage.workspace import materialize, measured
 
@@ -31,15 +33,25 @@ def write_csv(rows: DataFrame, path: str) -> None:
     A path that ends in ``.csv`` becomes a file of that name and replaces an earlier one. Any other path
     becomes a new folder of Spark part files.
     """
-    folder, name = posixpath.split(str(path))
-    if not name.endswith(".csv"):
+    if not str(path).endswith(".csv"):
         rows.write.options(**writer_options(len(rows.columns))).csv(str(path), header=True)
         return
-    stem = name.removesuffix(".csv")
     by_position = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
-    line = render_record(by_position.columns)
-    lines = rows.sparkSession.range(0, 1, 1, 1).select(null_text().alias("line")).union(by_position.select(line))
-    write_named_files(lines.withColumn("stem", F.lit(stem)), folder or ".", {stem: _header_line(rows.columns)})
+    write_csv_lines(by_position.select(render_record(by_position.columns)), rows.columns, path)
+
+
+def write_csv_lines(records: DataFrame, headings: Sequence[str], path: str) -> None:
+    """Like ``write_csv``, for a single column of records that are rendered already."""
+    spark, header = records.sparkSession, _header_line(headings)
+    lines = spark.range(0, 1, 1, 1).select(null_text().alias("line")).union(records)
+    folder, name = posixpath.split(str(path))
+    if name.endswith(".csv"):
+        stem = F.lit(name.removesuffix(".csv"))
+    elif exists(spark, path):
+        raise ValueError(f"{path} exists already")
+    else:
+        folder, stem = str(path), F.format_string("part-%07d", F.spark_partition_id())
+    write_named_files(lines.withColumn("stem", stem), folder or ".", defaultdict(lambda: header))
 
 
 @dataclass(frozen=True)
