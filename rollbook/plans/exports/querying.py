@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import text_array
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import top_rows_per_key, union_by_name
+from rollbook.operators.user_functions import defined_in, registered
 from rollbook.plans.exports.catalog import TABLE, as_tables, nameless_file_notices
 from rollbook.sources.csv_exports import MAX_COLUMNS, SCHOOL_KEY, CsvExports, bound_cell, collect_columns, column_labels
 from rollbook.storage.delivery import write_result
@@ -175,7 +176,12 @@ def query_csv_files(
     dedupe: str = "first",
     skip_records: int = 0,
     max_columns: int = MAX_COLUMNS,
+    functions: str | None = None,
 ) -> DataFrame:
-    """Run SQL over CSV files, or folders of them, and write the result as CSV."""
+    """Run SQL over CSV files, or folders of them, and write the result as CSV.
+
+    ``functions`` names a Python file of yours. This query alone may call what its dict ``FUNCTIONS`` holds.
+    """
     options = TableOptions(dedupe, skip_records, max_columns=max_columns)
-    return query_exports(CsvExports.from_paths(spark, files), sql, output, options)
+    with registered(spark, defined_in(functions, "FUNCTIONS") if functions else {}):
+        return query_exports(CsvExports.from_paths(spark, files), sql, output, options)

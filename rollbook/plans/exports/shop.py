@@ -7,9 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.operators.user_functions import registered
+from rollbook.plans.exports import shop_rules
 from rollbook.plans.exports.merging import ORDER_COLUMNS, PAYMENT_COLUMNS
 from rollbook.plans.exports.querying import TableOptions, query_exports
-from rollbook.sources.csv_exports import CsvExports
+from rollbook.plans.exports.reshaping import reshape_exports
+from rollbook.sources.csv_exports import SCHOOL_KEY, CsvExports
 from rollbook.sources.tables import Schools
 from rollbook.storage.workspace import output_path
 
@@ -86,6 +89,17 @@ FROM (
 GROUP BY school_key, TaskName
 """
 
+UNITS_BY_PRICE = """
+WITH sold AS (
+    SELECT DISTINCT school_key, OrderNumber, ProductName, Quantity, TotalAmount
+    FROM Orders
+    WHERE has_buyer(nullif(BuyerEmail, ''))
+)
+SELECT school_id, ProductName, price, sum(units) AS units
+FROM priced_units(TABLE(sold))
+GROUP BY school_id, ProductName, price
+"""
+
 
 def csv_sql_user_query(
     spark: SparkSession,
@@ -130,3 +144,24 @@ def csv_sql_missing_volunteers(
 ) -> DataFrame:
     """Parents who ordered from the shop but have no confirmed volunteer shift."""
     return csv_sql_user_query(spark, data_dir, output, sql=BUYERS_WITHOUT_SHIFT, schools=schools)
+
+
+def csv_sql_units_by_price(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, schools: Schools = None
+) -> DataFrame:
+    """How many units of each product went to known buyers at which price, by SQL that calls the shop's functions.
+
+    Each version of an amended order counts, so that a changed price shows.
+    """
+    with registered(spark, shop_rules.FUNCTIONS):
+        return csv_sql_user_query(spark, data_dir, output, sql=UNITS_BY_PRICE, schools=schools)
+
+
+def csv_user_functions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schools: Schools = None
+) -> DataFrame:
+    """Write each school's distinct orders that have a buyer's email, with the price per unit, by the shop's rules."""
+    orders = CsvExports.read(spark, data_dir, schools).named("Orders")
+    columns = ["Order_Number", "Buyer_Email", "Product_Name", "Quantity", "Total_Amount"]
+    rows = reshape_exports(orders, columns, shop_rules.STEPS, output_dir, "priced_orders", True, schools)
+    return rows.withColumnRenamed(SCHOOL_KEY, "school_id")
