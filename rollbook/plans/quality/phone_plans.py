@@ -9,6 +9,7 @@ No plan can tell whether a number is connected.
 from __future__ import annotations
 
 import csv
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.phones import PHONE_COLUMNS
-from rollbook.functions.text import empty_as_null, is_blank, or_empty, single_spaced
+from rollbook.functions.text import empty_as_null, is_blank, null_text, or_empty, single_spaced
 from rollbook.operators.joins import lookup
 from rollbook.sources.tables import Schools, read_table
 from rollbook.storage.workspace import materialize
@@ -43,13 +44,34 @@ _RUN = rf"(?:(?:\d|\[(?:{_UPWARD_RANGE}|\d)++\])(?:\{{\d\d?(?:,\d\d?)?\}})?)++"
 STORED_PATTERN = rf"^{_RUN}(?:\|{_RUN})*+\z"
 
 
+def _shape(trunk_prefix: Column, pattern: Column) -> Column:
+    """Matches the digits of a whole number, with the trunk prefix only if need be, and captures the national part."""
+    return F.format_string("^%s(?:%s)??(%s)$", "calling_code", trunk_prefix, pattern)
+
+
 def read_plans(spark: SparkSession, path: str | Path = SHIPPED_PLANS) -> DataFrame:
-    """A local plan file as a table. Calling codes have at most three digits, which bounds its size."""
+    """A local plan file as plans for ``check_numbers``. A calling code in use that it lacks gets a stand-in."""
     with open(path, encoding="utf-8", newline="") as file:
-        plans = {plan["calling_code"]: plan for plan in csv.DictReader(file)}
-    if odd_codes := [code for code in plans if not (code.isascii() and code.isdigit() and len(code) <= 3)]:
+        listed = list(csv.DictReader(file))
+    codes = {plan["calling_code"] for plan in listed}
+    if odd_codes := sorted(code for code in codes if not re.fullmatch("[0-9]{1,3}", code)):
         raise ValueError(f"{path} lists impossible calling codes: {odd_codes}")
-    return spark.createDataFrame(pa.Table.from_pylist(list(plans.values())))
+    in_use = {code for code in map(str, range(1000)) if re.fullmatch(CALLING_CODES, code)}
+    schema = pa.schema(dict.fromkeys(("calling_code", "region", "trunk_prefix", "national_number"), pa.string()))
+    plans = pa.Table.from_pylist(listed + [{"calling_code": code} for code in sorted(in_use - codes)], schema)
+    shape = _shape(or_empty("trunk_prefix"), F.coalesce("national_number", F.lit(ANY_NATIONAL_NUMBER)))
+    is_stand_in = F.isnull("national_number").alias("is_stand_in")
+    return spark.createDataFrame(plans).select("calling_code", "region", shape.alias("shape"), is_stand_in)
+
+
+def stored_plans(plans: DataFrame) -> DataFrame:
+    """The table ``numbering_plans`` as plans for ``check_numbers``. A malformed pattern fits nothing."""
+    counts = F.transform(F.regexp_extract_all("number_pattern", F.lit(r"\d+,\d+"), 0), lambda own: F.split(own, ","))
+    counts_rise = F.forall(counts, lambda own: own[0].try_cast("int") <= own[1].try_cast("int"))
+    is_sound = F.col("number_pattern").rlike(STORED_PATTERN) & counts_rise
+    shape = _shape(F.regexp_extract(or_empty("trunk_prefix"), r"^\d*\z", 0), F.col("number_pattern"))
+    shapes = plans.select("calling_code", F.when(is_sound, shape).alias("shape")).distinct()
+    return shapes.withColumns({"region": null_text(), "is_stand_in": F.lit(False)})
 
 
 def _dialled(numbers: DataFrame, home_code: str, exit_code: str) -> DataFrame:
@@ -69,79 +91,37 @@ def _dialled(numbers: DataFrame, home_code: str, exit_code: str) -> DataFrame:
 
 
 def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", exit_code: str = "011") -> DataFrame:
-    """Read the text in ``number`` as dialled from the home country, and check it against its country's plan.
-
-    Adds ``calling_code``, ``region``, ``extension``, ``verdict`` and, for valid numbers, ``e164_phone``.
-    The verdict is ``valid``, ``unchecked`` where there is no plan, or the reason for failing.
-    """
-    split = _dialled(numbers, home_code, exit_code).withColumns(
-        {
-            "calling_code": F.regexp_substr("_digits", F.lit(f"^(?:{CALLING_CODES})")),
-            "_national": F.regexp_replace("_digits", f"^(?:{CALLING_CODES})", ""),
-        }
-    )
-
-    national_number = F.coalesce("national_number", F.lit(ANY_NATIONAL_NUMBER))
-    shape = F.concat(F.lit("^(?:"), or_empty("trunk_prefix"), F.lit(")??("), national_number, F.lit(r")\z"))
-    planned = split.join(F.broadcast(plans), "calling_code", "left").withColumn(
-        "_accepted", F.concat("calling_code", F.get(F.regexp_extract_all("_national", shape, 1), 0))
-    )
-    passes = F.length("_accepted") <= MAX_DIGITS
-    verdict = (
-        F.when(F.col("_digits") == "", "not_a_number")
-        .when(F.isnull("calling_code"), "unknown_country")
-        .when(passes & F.isnull("region"), "unchecked")
-        .when(passes, "valid")
-        .otherwise("not_in_plan")
-    )
-    return planned.select(
-        *numbers.columns,
-        "calling_code",
-        "region",
-        "extension",
-        verdict.alias("verdict"),
-        F.when(verdict == "valid", F.concat(F.lit("+"), "_accepted")).alias("e164_phone"),
-    )
-
+    """Read the text in ``number`` as dialled from the home country, and check it against its country's plans.
 
-def check_against_stored_plans(
-    numbers: DataFrame, plans: DataFrame, home_code: str = "1", exit_code: str = "011"
-) -> DataFrame:
-    """Like ``check_numbers``, with a table in which a calling code may have any number of plans and no region.
-
-    A number is valid if it fits one of them as it is, or else without the trunk prefix. A malformed pattern fits
-    nothing, and a calling code that the table lacks is unknown.
+    Adds ``calling_code``, ``region``, ``extension``, ``verdict`` and, for valid numbers, ``e164_phone``. A number
+    is ``valid`` if it fits any of the plans as it is, or else without the trunk prefix. It is ``unchecked`` if its
+    country has only a stand-in. Any other verdict is the reason for failing.
     """
-    counts = F.transform(F.regexp_extract_all("number_pattern", F.lit(r"\d+,\d+"), 0), lambda own: F.split(own, ","))
-    counts_rise = F.forall(counts, lambda own: own[0].try_cast("int") <= own[1].try_cast("int"))
-    trunk_prefix = F.regexp_extract(or_empty("trunk_prefix"), r"^\d*\z", 0)
-    shape = F.format_string("^%s(?:%s)??(%s)$", "calling_code", trunk_prefix, "number_pattern")
-    is_sound = F.col("number_pattern").rlike(STORED_PATTERN) & counts_rise
-    shapes = plans.select("calling_code", F.when(is_sound, shape).alias("shape")).distinct()
-
     read = materialize(_dialled(numbers, home_code, exit_code))
     possible_codes = F.explode(F.array(*(F.substring("_digits", 1, length) for length in (1, 2, 3))))
-    tried = read.select("_digits").distinct().withColumn("calling_code", possible_codes).join(shapes, "calling_code")
+    tried = read.select("_digits").distinct().withColumn("calling_code", possible_codes).join(plans, "calling_code")
     # The length is looked at first, or a pattern with wide counts could take very long over an absurd number.
     fitting = F.when(F.length("_digits") <= 2 * MAX_DIGITS, F.regexp_extract_all("_digits", F.col("shape"), 1))
     accepted = F.concat("calling_code", F.get(fitting, 0))
     fit = F.when(F.length("accepted") <= MAX_DIGITS, F.length("accepted")).alias("fit")
-    best = F.max(F.struct(fit, "calling_code", "accepted")).alias("_best")
+    best = F.max(F.struct(fit, "calling_code", "accepted", "region", "is_stand_in")).alias("_best")
     outcomes = tried.withColumn("accepted", accepted).groupBy("_digits").agg(best)
 
     passes = F.isnotnull("_best.fit")
     verdict = (
         F.when(F.col("_digits") == "", "not_a_number")
         .when(F.isnull("_best"), "unknown_country")
+        .when(passes & F.col("_best.is_stand_in"), "unchecked")
         .when(passes, "valid")
         .otherwise("not_in_plan")
     )
     return lookup(read, outcomes, ["_digits"], "left").select(
         *numbers.columns,
         "_best.calling_code",
+        "_best.region",
         "extension",
         verdict.alias("verdict"),
-        F.when(passes, F.concat(F.lit("+"), "_best.accepted")).alias("e164_phone"),
+        F.when(verdict == "valid", F.concat(F.lit("+"), "_best.accepted")).alias("e164_phone"),
     )
 
 
@@ -166,5 +146,5 @@ def form_phone_check(spark: SparkSession, data_dir: str, *, schools: Schools = N
     """Check the further numbers that contacts typed into forms against the data folder's own numbering plans."""
     typed = read_table(spark, data_dir, "contact_phones", schools)
     numbers = typed.select("school_id", "source_pos", "contact_id", F.col("form_phone").alias("number")).distinct()
-    plans = read_table(spark, data_dir, "numbering_plans")
-    return check_against_stored_plans(numbers.where(~is_blank("number")), plans)
+    plans = stored_plans(read_table(spark, data_dir, "numbering_plans"))
+    return check_numbers(numbers.where(~is_blank("number")), plans).drop("region")
