@@ -3,10 +3,10 @@
 import inspect
 from collections.abc import Callable
 
-from rollbook.plans.api import bodies, changes, details_upsert, ingest
+from rollbook.plans.api import bodies, changes, class_lists, details_upsert, ingest
 from rollbook.plans.directory import account_list, reconcile, sync
 from rollbook.plans.exams import analysis, percentile_model, scores
-from rollbook.plans.exports import catalog, merging, querying, shop
+from rollbook.plans.exports import catalog, merging, querying, reshaping, shop
 from rollbook.plans.feeds import classic, conversion, v21
 from rollbook.plans.quality import audits, duplicates, grade_model, links, phone_plans, preflight, rules, vocabulary
 from rollbook.plans.reports import class_directory, networks, reach, registration
@@ -19,19 +19,24 @@ JOBS_BY_TOPIC = {
         bodies.reply_escape_repair,
         changes.snapshot_diff,
         changes.cached_snapshot_diff,
+        changes.api_cache_diff,
         changes.roster_feed_delta,
         changes.enrollment_changes,
         changes.student_grade_history,
         details_upsert.student_details_upsert,
         ingest.fetch_snapshot,
         ingest.fetch_roster_feed,
+        ingest.cache_inventory,
         ingest.api_crawl,
         ingest.snapshot_ingest,
         ingest.api_to_roster_feed,
         ingest.api_to_classic_feed,
+        ingest.classic_feed_preview,
         ingest.api_to_account_list,
         ingest.api_to_validation_report,
         ingest.api_registration_report,
+        class_lists.fetch_class_directory,
+        class_lists.api_to_class_directory,
     ),
     "Feeds": (
         classic.roster_feed_classic,
@@ -120,16 +125,21 @@ JOBS_BY_TOPIC = {
     "CSV exports": (
         catalog.csv_table_catalog,
         catalog.csv_column_types,
+        catalog.drop_folder_files,
         merging.merge_csv_files,
         merging.csv_merge_left,
         merging.csv_merge_inner,
         merging.csv_merge_typed,
+        merging.csv_merge_all_columns,
+        reshaping.reshape_csv_files,
+        shop.csv_user_functions,
         querying.query_csv_files,
         shop.csv_sql_user_query,
         shop.csv_sql_filter_project,
         shop.csv_sql_unpaid_orders,
         shop.csv_sql_top_products,
         shop.csv_sql_missing_volunteers,
+        shop.csv_sql_units_by_price,
     ),
     "Streams": (
         orders.watch_order_folder,

@@ -15,8 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # On tables this small, the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # On tables this small, the JVM's optimising compiler and a large nursery cost more time than they save.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MaxNewSize=256m",
         # A zone with a half-hour offset shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

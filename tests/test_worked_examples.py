@@ -3,6 +3,7 @@
 import pytest
 
 from rollbook import Roster
+from rollbook.jobs import JOBS
 from rollbook.plans.exports.shop import csv_sql_filter_project, csv_sql_missing_volunteers
 from rollbook.plans.feeds.v21 import v21_users
 from rollbook.plans.quality.duplicates import shared_addresses
@@ -22,6 +23,11 @@ def details(first_name, last_name, grade, code=None, dob=None) -> dict:
 
 SIGNUPS = "Parent Email,Task Name,Confirmed\n"
 TABLES = {
+    "schools": records(
+        "school_id school_name school_years",
+        (1, "First", records("is_current year_name", ("0", "Past"), ("1", "This"), ("1", "Next"))),
+        (2, None, []),
+    ),
     "families": records(
         "school_id family_id source_pos family_code family_name address city state_name zip",
         (1, "10", 5, "LEE0001", "Kim and Jo", "1 main st", "salem", "Massachusetts", "01970-1234"),
@@ -70,6 +76,19 @@ TABLES = {
         (1, "1/Volunteer_Signups_2.csv", SIGNUPS + "ragged\nq@,q,Yes\nal@x,,Yes\nal@x,,Yes\nnobody,Bake,Yes\n"),
         (1, "1/Orders_1.csv", "Buyer Email\nKIM@x \njo@x\nJo@x\nnobody\n"),
         (2, "2/Orders_1.csv", "Buyer Email\nkim@x\n"),
+        (1, "1/schools.csv", "School_name,School_id,Principal_email\nFirst,007,old@x\n"),
+        (1, "1/teachers.csv", "Teacher_email,First_name,Last_name\nt@home.example,Tom,von Bär\n u@school.example ,,\n"),
+        (1, "1/enrollments.csv", "Student_id,Section_id\nNA,01\nNA,01\n,02\n"),
+        (1, "1/sections.csv", "Name,Section_id,Status\nChoir,01,Closed\n"),
+        (
+            1,
+            "1/students.csv",
+            "Student_id,First_name,Last_name,Contact_email,Contact_name,Contact_relationship\n"
+            "9,Mary Jo,O'Day Lee,k@x, Kim van Lee ,Mother\n"
+            "9,Mary Jo,O'Day Lee,k@x, Kim van Lee ,Father\n"
+            "9,Mary Jo,O'Day Lee,n@x,Nan, Nanny\n"
+            "8,Bo,NA,N/A,Nobody,Aunt\n",
+        ),
     ),
 }
 ANN = "Ann.Lee@student.school.example"
@@ -155,3 +174,59 @@ def test_shifts_and_buyers_without_one(spark, worked_dir):
     shifts = [(1, " Kim@x", "Bake", None, None), *[(1, "al@x", "", None, None)] * 2]
     assert bag(csv_sql_filter_project(spark, worked_dir)) == bag(shifts)
     assert sorted(rows_of(csv_sql_missing_volunteers(spark, worked_dir))) == [(1, "jo@x"), (2, "kim@x")]
+
+
+NONE_3, NONE_5, NONE_6 = ([None] * count for count in (3, 5, 6))
+WHOLE_RESULTS = {
+    "convert_schools": [(1, "007", "First", 1, *NONE_3, "principal@school.example")],
+    "convert_teachers": [
+        (1, None, None, *["Tom.vonBaer@school.example"] * 2, None, "von Bär", "Tom"),
+        (1, None, None, *["u@school.example"] * 2, *NONE_3),
+    ],
+    "convert_enrollments": [(1, None, "01", "NA"), (1, None, "01", "NA"), (1, None, "02", None)],
+    "convert_sections": [(1, "01", None, None, "Choir", *NONE_6, "Active")],
+    "convert_students": [
+        (1, "9", None, "MaryJo.ODay-Lee@student.school.example", *NONE_5, "Mary Jo", "O'Day Lee", None, None),
+        (1, "8", None, None, *NONE_5, "Bo", *NONE_3),
+    ],
+    "convert_guardian_users": [(1, "k@x", "Kim van", "Lee", None, None), (1, "n@x", "", "Nan", None, None)],
+    "convert_guardian_links": [(1, "9", "k@x", "Parent"), (1, "9", "n@x", "Aide")],
+    "v21_orgs": [(1, "1", "First", "school", None), (2, "2", None, "school", None)],
+    "v21_roles": [
+        (1, "21", "1", "student", *NONE_5),
+        (1, "23", "1", "substitute", *NONE_5),
+        (2, "24", "2", "student", *NONE_5),
+    ],
+    "v21_classes": [(1, "51", "1", " Choir", "This", "51", "51"), (1, "52", "1", "Art", "This", "52", "52")],
+    "v21_courses": [
+        (1, "51", "1", " Choir", "51", "This", "24039", None),
+        (1, "52", "1", "Art", "52", "This", "24039", None),
+    ],
+    "v21_enrollments": [
+        *((1, "51", student, "student") for student in ("21", "22", "23")),
+        *[(1, "52", "21", "student"), (2, "52", "24", "student")],
+        *[(1, "51", "41", "teacher"), (1, "52", "42", "teacher")],
+    ],
+    "family_contact_audit": [
+        (family, finding, school, code, 0, 0)
+        for family, school, code in (("11", 1, "LEE0001"), ("12", 2, "RAY0001"))
+        for finding in ("no_email", "no_primary")
+    ],
+    "class_setup_audit": [("52", "no_teacher_name", 1, "Art", 1), ("52", "no_room", 1, "Art", 1)],
+    "unmapped_values": [(1, "grade", "", 1), (2, "position", "teacher", 1)],
+    "failed_lookups": [
+        (1, "student_family", "23", "12", 1),
+        (2, "student_family", "24", "10", 1),
+        (1, "contact_family", "32", "99", 2),
+        (1, "contact_family", "21", "99", 1),
+        (2, "contact_family", "21", "10", 1),
+        (2, "enrollment_class", "24", "52", 1),
+        (1, "class_teacher", "52", "42", 1),
+    ],
+    "class_head_counts": [(1, "class", "51", 2, 2, 0, 2, 1), (1, "school", "", 2, 2, 0, 2, 1)],
+}
+
+
+@pytest.mark.parametrize("job", WHOLE_RESULTS)
+def test_whole_results(spark, worked_dir, job):
+    assert bag(JOBS[job](spark, worked_dir)) == bag(WHOLE_RESULTS[job])
