@@ -75,8 +75,8 @@ def mix_sources(
 
     ``weight`` is an expression over ``source`` and ``size``, such as ``fixed_weights`` or ``tempered_weights``.
     Null is a source like any other, and the weight of a source without documents is shared among the rest. A
-    null text is empty. Rows that agree in source, id and text draw the same number of copies. Without rows or
-    without any weight the mixture is empty.
+    null text is empty, and a very long one is weighed and copied whole. Rows that agree in source, id and text draw
+    the same number of copies. Without rows or without any weight the mixture is empty.
     """
     tables = materialize(_poisson_tables(repetition_rates(docs, weight, epochs, by)))
     draw = F.xxhash64(F.lit(seed), "doc_id", text_bytes())

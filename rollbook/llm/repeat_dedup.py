@@ -63,7 +63,7 @@ def remove_repeats(
     Every occurrence goes, the first one too. Occurrences may overlap or lie in one document, but never cross
     documents. A null text is empty, and like any text shorter than ``length`` it loses nothing. A repeated row
     is a second occurrence of its text, whatever its id. A cut can fall inside a character, so the result is
-    bytes. Each row gives one row.
+    bytes. Each row gives one row, however long its text, and no rows give no rows.
     """
     return unpacked(cut_out(docs, find_repeats(docs, length, copies_per_bucket)), "removed_spans", "kept_bytes")
 
