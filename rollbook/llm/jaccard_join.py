@@ -120,17 +120,19 @@ def _postings(may_be_shared: Membership, batches: _Batches) -> _Batches:
         yield placed.append_column("shingle", pa.array(shingles[kept]))
 
 
-def _blocks(signed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _blocks(nodes: DataFrame, percent: int) -> DataFrame:
     """Rows of ``block`` and ``node`` such that any two similar sets share a block. It is named after its anchor."""
-    listed = signed.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count()
-    shared = settle(listed.where(F.col("count") > 1).select("shingle"))
+    # If this is the first shingle that a set shares with another, that one is no larger than its reach. So the first
+    # shingle of a similar pair is always one at which the smaller set reaches at least its own size.
+    size, reach = F.col("size"), F.expr(f"(size - position) * {100 + percent} div {percent} - size")
+    listed = nodes.select("size", F.posexplode("prefix").alias("position", "shingle")).groupBy("shingle")
+    tallied = listed.agg(((F.count("*") > 1) & F.some(reach >= size)).alias("may_be_first"))
+    shared = settle(tallied.where("may_be_first").select("shingle"))
     may_be_shared = bloom_filter(shared, lambda batch: batch["shingle"].to_numpy(), shared.count())
     schema = "node bigint, size bigint, position bigint, shingle bigint"
-    found = signed.select("node", "size", "prefix").mapInArrow(partial(_postings, may_be_shared), schema)
+    found = nodes.select("node", "size", "prefix").mapInArrow(partial(_postings, may_be_shared), schema)
+    postings = settle(found.withColumn("reach", reach))
 
-    # If this is the first shingle that a set shares with another, that one is no larger than its reach.
-    size, reach = F.col("size"), F.expr(f"(size - position) * {100 + percent} div {percent} - size")
-    postings = settle(found.join(nodes, "node", "left_semi").withColumn("reach", reach))
     # The anchor is the set with the fewest rarer shingles, which in a crowd of near copies is the most typical one.
     typicality = F.shiftleft("position", 32) + F.hash("node")
     lists = postings.groupBy("shingle").agg(
@@ -258,15 +260,13 @@ def find_similar_documents(
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(texts, shingle_words))
     schema = f"key {KEY_TYPE}, digest binary, size bigint, prefix array<bigint>"
     signatures = texts.mapInArrow(partial(_signatures, shingle_words, percent, commonness), schema)
-    signed = settle(signatures.withColumn("node", F.monotonically_increasing_id()))
+    signed = settle(signatures)
     precedence = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
-    nodes = settle(
-        signed.where(F.col("size") > 0)
-        .groupBy("digest")
-        .agg(F.min("node").alias("node"), F.min(precedence).alias("first"))
-    )
+    equal_sets = signed.where(F.col("size") > 0).groupBy("digest", "size")
+    distinct = equal_sets.agg(F.min(precedence).alias("first"), F.first("prefix").alias("prefix"))
+    nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    blocks = _blocks(signed, nodes, percent)
+    blocks = _blocks(nodes, percent)
     needed = settle(nodes.join(blocks, "node", "left_semi").select("first.key", "node"))
     single = lookup(texts, needed, ["key"]).groupBy("node").agg(F.first("data").alias("data"))
     schema = "node bigint, size bigint, vector binary, shingles binary"

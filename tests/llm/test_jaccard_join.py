@@ -65,7 +65,8 @@ def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     def counting(name: str, shingle_count: int) -> str:
         return " ".join(f"{name}{number}" for number in range(shingle_count + 4))
 
-    texts = [counting("a", 100), counting("a", 80), counting("b", 100), counting("b", 79), "X  y", "x\ty", "x y z", "", ""]
+    texts = [counting("a", 100), counting("a", 80), counting("b", 100), counting("b", 79)]
+    texts += ["X  y", "x\ty", "x y z", "", ""]
     rows = [(number, text, None, None) for number, text in enumerate(texts)]
     sizes, leaders = [100, 80, 100, 79, 1, 1, 1, 0, 0], [0, 0, 2, 3, 4, 4, 6, 7, 8]
     assert sorted(joined(spark, rows)) == list(zip(range(9), sizes, leaders))
