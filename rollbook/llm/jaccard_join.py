@@ -39,6 +39,8 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 # Either side of a tile holds about this many shingles, each set counting for some more than it has.
 SHINGLES_PER_TILE, _SHINGLES_PER_SET = 750_000, 250
+# A side that is cheap to copy is paired with at most this many times its weight, so a crowd spreads over all tasks.
+_MOST_STRETCH = 32
 # How common shingles are is kept in a table of this many bytes, whatever the size of the corpus.
 _SLOTS = 1 << 22
 _SHINGLES_PER_TALLY = 3_000_000
@@ -163,10 +165,13 @@ def _vectors_and_sets(length: int, batches: _Batches) -> _Batches:
 def _into_tiles(members: DataFrame, shingles_per_tile: int) -> DataFrame:
     """Cut each block into a grid in which every probe meets every entry once. Blocks without probes vanish."""
 
-    def lines(role: str) -> Column:
-        return F.ceil(F.sum(F.when(F.col(role), F.col("size") + _SHINGLES_PER_SET)) / shingles_per_tile)
+    def lines(own: Column, other: Column) -> Column:
+        return F.ceil(own / F.least(_MOST_STRETCH * other, F.lit(shingles_per_tile)))
 
-    grids = members.groupBy("block").agg(lines("is_probe").alias("rows"), lines("is_entry").alias("columns")).dropna()
+    weight = F.col("size") + _SHINGLES_PER_SET
+    probes, entries = (F.sum(F.when(F.col(role), weight)) for role in ("is_probe", "is_entry"))
+    sides = lines(probes, entries).alias("rows"), lines(entries, probes).alias("columns")
+    grids = members.groupBy("block").agg(*sides).dropna()
     rows, columns, cell = F.col("rows"), F.col("columns"), F.col("cell")
     row, column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.xxhash64("node"), columns)
     along_row = F.when(F.col("is_probe"), F.sequence(row * columns, (row + 1) * columns - 1))
