@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +33,20 @@ from rollbook.storage.notices import Outcome, notice
 from rollbook.storage.workspace import materialize, output_folder, scratch_path
 
 
+@dataclass(frozen=True)
 class _Wave:
     """Requests made together, each with the one reply that counts. ``usable`` is null where none came."""
 
-    def __init__(self, source: ReplySource, subjects: DataFrame, entities: Sequence[str], parent: str | None = None):
+    outcomes: DataFrame
+
+    @classmethod
+    def ask(cls, source: ReplySource, subjects: DataFrame, entities: Sequence[str], parent: str | None = None) -> _Wave:
         spark, requests = subjects.sparkSession, requests_for(subjects, entities, parent)
         replies = Journal(spark, scratch_path(spark, "crawl")).fetch(source, requests, "replies", entities)
-        self.outcomes = materialize(
-            last_row_per_key(union_by_name([requests, replies]), REQUEST, ["usable", *REPLY_ORDER])
-        )
+        return cls(materialize(last_row_per_key(union_by_name([requests, replies]), REQUEST, ["usable", *REPLY_ORDER])))
+
+    def within(self, pulls: DataFrame) -> _Wave:
+        return _Wave(lookup(self.outcomes, pulls, PULL, "left_semi"))
 
     def unanswered(self) -> DataFrame:
         return self.outcomes.where("usable IS NOT TRUE")
@@ -105,15 +111,16 @@ def class_lists_from_source(
     of its students failed. A student about whom nothing came at all is only left out.
     """
     folder = output_folder(spark, output_dir, "class-lists")
-    roots = _Wave(source, source.pulls(), ["families", "classes"])
-    contacts = _Wave(source, roots.listed("families", "family_id"), ["family_contacts"], "family_id")
+    roots = _Wave.ask(source, source.pulls(), ["families", "classes"])
+    contacts = _Wave.ask(source, roots.listed("families", "family_id"), ["family_contacts"], "family_id")
     fitting = unreferenced_rows(roots.outcomes.select(*PULL), roots.unanswered().union(contacts.unanswered()), PULL)
     pulls = materialize(fitting.groupBy("school_id").agg(F.max("pull_id").alias("pull_id")))
+    roots, contacts = roots.within(pulls), contacts.within(pulls)
 
-    class_ids = lookup(roots.listed("classes", "class_id"), pulls, PULL, "left_semi")
-    about_classes = _Wave(source, class_ids, ["class_details", "class_students"], "class_id")
+    class_ids = roots.listed("classes", "class_id")
+    about_classes = _Wave.ask(source, class_ids, ["class_details", "class_students"], "class_id")
     student_ids = about_classes.listed("class_students", "student_id").drop("parent_id").distinct()
-    about_students = _Wave(source, student_ids, ["student_details", "student_custom_fields"], "student_id")
+    about_students = _Wave.ask(source, student_ids, ["student_details", "student_custom_fields"], "student_id")
 
     skipped, answered = run_together(
         spark,

@@ -308,6 +308,8 @@ class _Maker:
         record = {"ID": own_id and self._pick([own_id, int(own_id)])} | self._row(
             **fields.get(entity, {"Name": CLASS_NAMES})
         )
+        if entity == "families":
+            record["Code"] = CODES[int(own_id or 0) % 5]
         return {key: value for key, value in record.items() if value is not None or self._pick([True, False])}
 
     def _attempts(

@@ -159,7 +159,8 @@ def test_a_failed_request_costs_one_class_of_the_class_lists(spark, tmp_path):
         ("class_details", "53"): 500,
     }
     unfit = pull | {("family_contacts", "10"): 500}
-    data_dir = recorded(tmp_path, {(1, 1): {}, (1, 2): pull, (1, 3): unfit, (2, 1): {}, (3, 1): unfit})
+    older = pull | {("family_contacts", "10"): [KIM | {"FirstName": "Former"}] * 3}
+    data_dir = recorded(tmp_path, {(1, 1): older, (1, 2): pull, (1, 3): unfit, (2, 1): {}, (3, 1): unfit})
     sheet = api_to_class_directory(spark, data_dir, str(tmp_path / "out"))
     shown = sheet.select(*sheet.columns[:5], "StudentName", "TeacherName", "Parent2FirstName", "Nikolaus")
     assert rows_of(shown) == [(1, 2, "51", 3, "21", "Day, Ann", "Ray, Tom", "Kim", "None")]
