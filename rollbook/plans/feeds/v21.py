@@ -15,6 +15,7 @@ from rollbook.functions.phones import e164_phone, preferred_phone
 from rollbook.functions.text import null_text, strip_text
 from rollbook.operators.columns import conform_columns
 from rollbook.operators.keyed import union_with_precedence
+from rollbook.plans.quality.phone_plans import read_plans, without_unfit_phones
 from rollbook.plans.quality.vocabulary import unmapped_contact_values
 from rollbook.plans.roster import people
 from rollbook.plans.roster.families import pair_with_students
@@ -208,10 +209,16 @@ def roster_feed_v21(
     *,
     schools: Schools = None,
     site: Site = DEFAULT_SITE,
+    check_phones: bool = False,
 ) -> DataFrame:
-    """Write the version 2.1 feed into a folder per school, and describe the files as read back."""
-    folder = output_folder(spark, output_dir, "feed-v21")
-    return describe_written_files(write_feed(Roster.read(spark, data_dir, schools), folder, site))
+    """Write the version 2.1 feed into a folder per school, and describe the files as read back.
+
+    With ``check_phones``, a number goes in only if it also fits its country's numbering plan.
+    """
+    roster, notices = Roster.read(spark, data_dir, schools), []
+    if check_phones:
+        roster, *notices = without_unfit_phones(roster, read_plans(spark))
+    return describe_written_files(write_feed(roster, output_folder(spark, output_dir, "feed-v21"), site, (*notices,)))
 
 
 def v21_orgs(spark: SparkSession, data_dir: str, *, schools: Schools = None) -> DataFrame:

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.phones import PHONE_COLUMNS
+from rollbook.functions.phones import PHONE_COLUMNS, e164_phone, preferred_phone
 from rollbook.functions.text import empty_as_null, is_blank, null_text, or_empty, single_spaced
 from rollbook.operators.joins import lookup
-from rollbook.sources.tables import Schools, read_table
+from rollbook.sources.tables import Roster, Schools, read_table
+from rollbook.storage.notices import Outcome, notice
 from rollbook.storage.workspace import materialize
 
 SHIPPED_PLANS = Path(__file__).with_name("numbering_plans.csv")
@@ -125,6 +126,19 @@ def check_numbers(numbers: DataFrame, plans: DataFrame, home_code: str = "1", ex
     )
 
 
+def without_unfit_phones(roster: Roster, plans: DataFrame) -> tuple[Roster, DataFrame]:
+    """The roster less the phones of contacts whose preferred number looks right but fits no plan, and its notices."""
+    checked = check_numbers(roster.family_contacts.withColumn("number", e164_phone(preferred_phone())), plans)
+    is_unfit = F.isnotnull("number") & ~F.col("verdict").isin("valid", "unchecked")
+    checked = materialize(checked.withColumn("is_unfit", is_unfit))
+    phones = {column: F.when(~F.col("is_unfit"), F.col(column)) for column in PHONE_COLUMNS.values()}
+    contacts = checked.withColumns(phones).select(roster.family_contacts.columns)
+    return (
+        Roster(lambda name: contacts if name == "family_contacts" else roster.load(name), roster.chosen),
+        notice(checked.where("is_unfit"), Outcome.WARNING, "phone_not_in_plan", "contact_id", "number"),
+    )
+
+
 def _keyed_in(text: Column) -> Column:
     """The digits that the text stands for. Letters count if there are three or more, as in 1-800-FLOWERS."""
     spelled = F.translate(text, KEYPAD_LETTERS + KEYPAD_LETTERS.lower(), KEYPAD_DIGITS * 2)

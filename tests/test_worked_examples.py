@@ -5,12 +5,12 @@ import pytest
 from rollbook import Roster
 from rollbook.jobs import JOBS
 from rollbook.plans.exports.shop import csv_sql_filter_project, csv_sql_missing_volunteers
-from rollbook.plans.feeds.v21 import v21_users
+from rollbook.plans.feeds.v21 import roster_feed_v21, v21_users
 from rollbook.plans.quality.duplicates import shared_addresses
 from rollbook.plans.quality.rules import validation_report
 from rollbook.plans.reports.class_directory import class_directory_report
 from rollbook.plans.reports.registration import registration_report
-from tests.support import bag, executed_plan, notices_in, rows_of, write_tables
+from tests.support import bag, executed_plan, notices_in, read_csv_file, rows_of, write_tables
 
 
 def records(columns: str, *rows: tuple) -> list[dict]:
@@ -176,6 +176,17 @@ def test_shifts_and_buyers_without_one(spark, worked_dir):
     assert sorted(rows_of(csv_sql_missing_volunteers(spark, worked_dir))) == [(1, "jo@x"), (2, "kim@x")]
 
 
+def test_the_feed_can_leave_out_phones_that_fit_no_plan(spark, tmp_path):
+    kim = TABLES["family_contacts"][0]
+    too_short = {"contact_id": "33", "source_pos": 2, "cell_phone": "+44 1234 5678", "home_phone": "6175550143"}
+    contacts = [kim, kim | too_short]
+    data_dir = write_tables(tmp_path, schools=TABLES["schools"][:1], family_contacts=contacts)
+    roster_feed_v21(spark, data_dir, str(tmp_path / "out"), check_phones=True)
+    header, *users = read_csv_file(tmp_path / "out" / "1" / "users.csv")
+    assert {user[0]: user[header.index("phone")] for user in users} == {"31": "+16175550142", "33": ""}
+    assert notices_in(spark, tmp_path / "out") == {(1, "phone_not_in_plan", "33")}
+
+
 NONE_3, NONE_5, NONE_6 = ([None] * count for count in (3, 5, 6))
 WHOLE_RESULTS = {
     "convert_schools": [(1, "007", "First", 1, *NONE_3, "principal@school.example")],
