@@ -6,6 +6,7 @@ fifty million values it passes more and more of the others too, and saves less.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +36,12 @@ def _blocks_and_masks(values: np.ndarray, blocks: int) -> tuple[np.ndarray, np.n
     return (mixed % blocks).astype(np.int32), masks.view(np.int64)
 
 
+def false_pass_rate(values: float) -> float:
+    """About what share of all other values a filter of this many passes."""
+    per_block = max(values / MOST_BLOCKS, _VALUES_PER_BLOCK)
+    return (-math.expm1(-per_block * _BITS_PER_VALUE / 64)) ** _BITS_PER_VALUE
+
+
 def bloom_filter(rows: DataFrame, values_of: Callable[[pa.RecordBatch], np.ndarray], expected: int) -> Membership:
     """A test, for use in tasks, of which 64-bit integers may be among the about ``expected`` values of the rows."""
     blocks = min(expected // _VALUES_PER_BLOCK + 1, MOST_BLOCKS)

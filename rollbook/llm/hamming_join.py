@@ -17,11 +17,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import ranges, whole_groups
+from rollbook.llm.batches import per_worker, ranges, whole_groups
+from rollbook.llm.bloom import Membership, bloom_filter, false_pass_rate
 from rollbook.operators.joins import Tiling, tile_tasks
 from rollbook.session import ship_with_tasks
 from rollbook.storage.workspace import settle
@@ -29,8 +29,8 @@ from rollbook.storage.workspace import settle
 ship_with_tasks(__name__)
 
 BITS = 64
-# Shuffling one probe costs about as much as verifying this many candidates.
-PROBE_COST = 200
+# Shuffling one probe, and holding one against the filter, cost about as much as verifying this many candidates.
+PROBE_COST, FILTER_COST = 200, 3
 # Candidates are estimated from exact counts for every value of segments of at most this many bits.
 SEGMENT_BITS = 11
 PAIRS_PER_TILE, ROWS_PER_TILE = 250_000, 2000
@@ -62,12 +62,15 @@ def _ball(width: int, radius: int) -> np.ndarray:
 
 
 def part_count(fingerprints: int, distance: int) -> int:
-    """The larger the corpus, the more it pays to send more probes into fewer and wider parts."""
+    """Fewer and wider parts take more probes, but fewer of those find a taken value and have to be shuffled."""
 
     def cost(parts: int) -> float:
         width = BITS // parts
         probes = sum(_ball_size(width, (distance + 1 + part) // parts - 1) for part in range(parts))
-        return probes * (PROBE_COST + fingerprints / 2**width)
+        crowding = fingerprints / 2**width
+        taken = -math.expm1(-crowding)
+        passing = max(taken, false_pass_rate(parts * taken * 2**width))
+        return probes * (FILTER_COST + PROBE_COST * passing + crowding)
 
     return min(range(2, max(distance, 2) + 1), key=cost)
 
@@ -135,6 +138,10 @@ class Partitioning:
         shares = [[_by_distance(next(histograms), len(own), distance) for own in _segments(group)] for group in groups]
         return cls(groups, shares, total, distance)
 
+    def signatures(self, bits: np.ndarray) -> list[np.ndarray]:
+        """For each part, the fingerprints' values in it, marked with the part's number."""
+        return [_values(bits, part) | number << (BITS // 2) for number, part in enumerate(self.parts)]
+
     def thresholds(self, bits: np.ndarray) -> np.ndarray:
         costs = np.zeros((len(self.parts), self.distance + 2, len(bits)))
         for number, part in enumerate(self.parts):
@@ -187,13 +194,20 @@ def hamming_links(
     """Links, as ``one`` and ``other``, that connect exactly what pairs at most ``distance`` bits apart connect.
 
     The input is a stored table with each ``fingerprint`` once. Crowded values are cut into tiles, and tasks pass on
-    only a spanning forest of the pairs they verify, so a dense cluster never turns into all its pairs.
+    only a spanning forest of the pairs they verify, so a dense cluster never turns into all its pairs. Probes of
+    values that no fingerprint has are dropped by a Bloom filter where they arise.
     """
     if not 0 <= distance < BITS or not 2 <= (parts or 2) <= BITS:
         raise ValueError(f"the distance is from 0 to {BITS - 1} bits, in 2 to {BITS} parts")
     spark = fingerprints.sparkSession
     partitioning = Partitioning.measure(fingerprints, fingerprints.count() or 1, distance, parts)
-    signed = partial(_entries_and_probes, spark.sparkContext.broadcast(partitioning))
+    shared = per_worker(spark, Partitioning, *vars(partitioning).values())
+
+    def values_in_parts(batch: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate(shared().signatures(bits_of(batch["fingerprint"].to_numpy())))
+
+    most_values = sum(min(partitioning.total, 1 << len(part)) for part in partitioning.parts)
+    signed = partial(_entries_and_probes, shared, bloom_filter(fingerprints, values_in_parts, most_values))
     rows = settle(fingerprints.mapInArrow(signed, "signature bigint, fingerprint bigint, is_probe boolean"))
     tiling = Tiling(rows.where("is_probe"), rows.where("NOT is_probe"), ["signature"], pairs_per_tile, ROWS_PER_TILE)
     placed = tiling.place_left(F.col("fingerprint")).unionByName(tiling.place_right(F.col("fingerprint")))
@@ -205,9 +219,11 @@ def hamming_links(
     )
 
 
-def _entries_and_probes(shared: Broadcast[Partitioning], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """File each fingerprint under its value in every part, and under all values that it probes."""
-    partitioning = shared.value
+def _entries_and_probes(
+    shared: Callable[[], Partitioning], may_be_taken: Membership, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """File each fingerprint under its value in every part, and under the values it probes that may have an entry."""
+    partitioning = shared()
 
     def filed(
         signatures: np.ndarray, owners: np.ndarray, masks: np.ndarray, is_probe: bool
@@ -216,13 +232,13 @@ def _entries_and_probes(shared: Broadcast[Partitioning], batches: Iterator[pa.Re
         for start in range(0, len(owners), step):
             flipped = (signatures[start : start + step, None] ^ masks).ravel()
             columns = [flipped, np.repeat(owners[start : start + step], len(masks)), np.full(len(flipped), is_probe)]
-            yield pa.record_batch(columns, names=["signature", "fingerprint", "is_probe"])
+            yield pa.record_batch(columns, names=["signature", "fingerprint", "is_probe"]).filter(may_be_taken(flipped))
 
     for batch in batches:
         fingerprints = batch["fingerprint"].to_numpy()
         bits = bits_of(fingerprints)
-        for number, (part, thresholds) in enumerate(zip(partitioning.parts, partitioning.thresholds(bits))):
-            signatures = _values(bits, part) | number << (BITS // 2)
+        in_parts = partitioning.parts, partitioning.signatures(bits), partitioning.thresholds(bits)
+        for part, signatures, thresholds in zip(*in_parts):
             yield from filed(signatures, fingerprints, _ball(len(part), 0), is_probe=False)
             for radius in np.unique(thresholds[thresholds >= 0]):
                 own = thresholds == radius

@@ -1,4 +1,4 @@
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pytest
@@ -6,6 +6,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rollbook.llm import hamming_join
 from rollbook.llm.hamming_join import Partitioning, allocate_thresholds, bits_of, group_bits, hamming_links, part_count
 from rollbook.llm.simhash import drop_near_copies, find_near_copies, near_copy_report, simhash
 from tests.llm.corpora import documents, odd_rows, prose, utf8, with_clashing_columns
@@ -52,13 +53,22 @@ def test_the_allocation_is_the_cheapest_that_the_pigeonhole_principle_allows():
 def test_correlated_bits_share_a_part_and_larger_corpora_get_wider_parts():
     bits = np.random.default_rng(1).integers(0, 2, (500, 4))[:, np.arange(64) % 4]
     assert sorted(map(sorted, group_bits(bits.T @ bits, 500, 4))) == [list(range(own, 64, 4)) for own in range(4)]
-    assert [part_count(size, 4) for size in (10**5, 10**8, 10**11)] == [4, 3, 2]
+    assert [part_count(size, 4) for size in (10**3, 10**5, 10**7, 10**8, 10**11)] == [4, 3, 2, 3, 2]
+
+
+def test_probes_of_values_that_nothing_has_are_not_stored(spark, dice, monkeypatch):
+    stored, settle = [], hamming_join.settle
+    monkeypatch.setattr(hamming_join, "settle", lambda rows: stored.append(settle(rows)) or stored[-1])
+    values = [dice.getrandbits(63) for _ in range(2000)]
+    fingerprints = frame(spark, "fingerprint bigint", [(value,) for value in [*values, values[0] ^ 0b1111]])
+    assert set(chain(*rows_of(hamming_links(fingerprints, 4, 2)))) == {values[0], values[0] ^ 0b1111}
+    assert stored[0].where("is_probe").count() < 10 * len(values)
 
 
 def test_a_part_that_tells_nothing_apart_is_not_probed(spark, dice):
     values = np.array([dice.getrandbits(48) for _ in range(9000)])
     fingerprints = frame(spark, "fingerprint bigint", [(value,) for value in values])
-    partitioning = Partitioning.measure(fingerprints, len(values), 4)
+    partitioning = Partitioning.measure(fingerprints, len(values), 4, parts=4)
     thresholds = partitioning.thresholds(bits_of(values))
     constant = [sorted(part) for part in partitioning.parts].index(list(range(48, 64)))
     assert (thresholds[constant] == -1).all() and (thresholds.sum(axis=0) == 1).all()
