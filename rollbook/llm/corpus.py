@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import column_named, or_empty
 from rollbook.session import spread
 from rollbook.storage.filesystem import join
+from rollbook.storage.workspace import materialize
 
 # A computed key has just the type of a stored one, or joining the two would take a cast and another shuffle.
 KEY_TYPE = "struct<doc_id bigint, variant bigint>"
 # The language of a document that has none.
 UNDETERMINED = "und"
+# Bounds the table of 64-bit blocks that ``keep_documents`` broadcasts.
+MOST_MARK_BLOCKS = 1 << 21
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +60,22 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``key`` in ``kept``.
 
-    Of rows that agree in id and text, the one whose other columns come first as JSON stays.
+    Of rows that agree in id and text, the one whose other columns come first as JSON stays. The keys that go or
+    repeat are marked in a Bloom filter of bounded size, and only the rows that it marks are shuffled.
     """
+    staying = kept.select("key", F.lit(True).alias("stays")).distinct()
+    tallied = docs.groupBy(document_key()).count().join(staying, "key", "left")
+    troubled = materialize(tallied.where(F.isnull("stays") | (F.col("count") > 1)))
+    blocks = min(troubled.count() // 2 + 1, MOST_MARK_BLOCKS)
+    block = F.pmod(F.shiftright(F.xxhash64("key"), 18), blocks).alias("block")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(key), {low}) & 63))" for low in (0, 6, 12)))
+    marks = troubled.groupBy(block).agg(F.bit_or(mask).alias("marks"))
+
     others = F.to_json(F.struct(*(column_named(name) for name in docs.columns if name != "text")))
-    rows = docs.select(document_key(), whole_row(docs), others.alias("others"))
-    single = rows.groupBy("key").agg(F.min_by("row", "others").alias("row"))
-    # Spark would push a semi-join below the aggregate, and then shuffle the texts once for each.
-    return unpacked(single.join(kept.select("key").distinct(), "key"))
+    rows = docs.select(document_key(), whole_row(docs), others.alias("others")).select("*", block)
+    rows = rows.join(F.broadcast(marks), "block", "left")
+    is_marked = F.col("marks").bitwiseAND(mask).eqNullSafe(mask)
+    single = rows.where(is_marked).groupBy("key").agg(F.min_by("row", "others").alias("row"))
+    # Spark would push an anti-join below the aggregate, and then shuffle the texts once for each.
+    settled = single.join(troubled.where(F.isnull("stays")), "key", "left").where(F.isnull("count"))
+    return unpacked(rows.where(~is_marked).select("row").union(settled.select("row")))
