@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import column_named, or_empty
-from rollbook.session import spread
+from rollbook.session import SharedSettings, spread
 from rollbook.storage.filesystem import join
 from rollbook.storage.workspace import materialize
 
@@ -21,6 +21,8 @@ KEY_TYPE = "struct<doc_id bigint, variant bigint>"
 UNDETERMINED = "und"
 # Bounds the table of 64-bit blocks that ``keep_documents`` broadcasts.
 MOST_MARK_BLOCKS = 1 << 21
+# A batch on its way to Python is held several times over, outside the heap, so batches of texts are kept small.
+SMALL_BATCHES = SharedSettings({"spark.sql.execution.arrow.maxBytesPerBatch": "5m"})
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import read_documents, unpacked, whole_row
+from rollbook.llm.corpus import SMALL_BATCHES, read_documents, unpacked, whole_row
 from rollbook.llm.packing_plan import Recipe, plan_windows
 from rollbook.llm.tokenizing import END_OF_DOCUMENT, token_pieces
 from rollbook.operators.ordering import number_rows, total_before
@@ -39,7 +39,8 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     ``skipped`` of the piece. Rows that agree in id and start are told apart by a ``copy_no`` from 0, the longest
     document first if the rows have ``doc_tokens``.
     """
-    stored = materialize(pieces.select(whole_row(pieces), F.monotonically_increasing_id().alias("arrival")))
+    with SMALL_BATCHES.held(pieces.sparkSession):
+        stored = materialize(pieces.select(whole_row(pieces), F.monotonically_increasing_id().alias("arrival")))
     doc_tokens = F.col("row.doc_tokens" if "doc_tokens" in pieces.columns else "row.length")
     brief = stored.select("arrival", "row.doc_id", "row.start", "row.length", (-doc_tokens).alias("longest_first"))
     copies = number_rows(brief, ["doc_id", "start"], ["longest_first", "arrival"], "copy_no")

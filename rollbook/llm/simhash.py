@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import KEY_TYPE, keep_documents, keyed_texts, read_documents
+from rollbook.llm.corpus import KEY_TYPE, SMALL_BATCHES, keep_documents, keyed_texts, read_documents
 from rollbook.llm.hamming_join import BITS, bits_of, hamming_links
 from rollbook.operators.graph import connected_components
 from rollbook.operators.joins import lookup
@@ -76,7 +76,8 @@ def find_near_copies(
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
     schema = f"key {KEY_TYPE}, fingerprint bigint"
-    signed = materialize(keyed_texts(docs).mapInArrow(partial(_fingerprints, shingle_words), schema))
+    with SMALL_BATCHES.held(docs.sparkSession):
+        signed = materialize(keyed_texts(docs).mapInArrow(partial(_fingerprints, shingle_words), schema))
     precedence = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
