@@ -20,7 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -66,6 +68,9 @@ class SharedSettings:
         self._settings, self._lock, self._holders = settings, threading.Lock(), Counter()
         self._undo: dict[SparkSession, ExitStack] = {}
 
+    def is_held(self, spark: SparkSession) -> bool:
+        return spark in self._holders
+
     @contextmanager
     def held(self, spark: SparkSession) -> Iterator[None]:
         with self._lock:
