@@ -20,7 +20,7 @@ from rollbook.llm.corpus import SMALL_BATCHES, read_documents, unpacked, whole_r
 from rollbook.llm.packing_plan import Recipe, plan_windows
 from rollbook.llm.tokenizing import END_OF_DOCUMENT, token_pieces
 from rollbook.operators.ordering import number_rows, total_before
-from rollbook.storage.workspace import materialize, settle
+from rollbook.storage.workspace import materialize, measured, settle
 
 WINDOW = 4096
 # Lengths are rounded up to at most this many sizes, which bounds the histogram and the plan.
@@ -39,15 +39,20 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     ``skipped`` of the piece. Rows that agree in id and start are told apart by a ``copy_no`` from 0, the longest
     document first if the rows have ``doc_tokens``.
     """
+    stored, places = _stored_and_placed(pieces, window)
+    part = F.col("row").withField("start", F.col("row.start") + F.col("skipped")).withField("length", F.col("length"))
+    placed = stored.join(places, "arrival").withColumn("row", part)
+    return unpacked(placed, "sequence_id", "offset", "copy_no", "skipped")
+
+
+def _stored_and_placed(pieces: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Each piece as a stored ``row``, and the places of its parts, both under its number of ``arrival``."""
     with SMALL_BATCHES.held(pieces.sparkSession):
         stored = materialize(pieces.select(whole_row(pieces), F.monotonically_increasing_id().alias("arrival")))
     doc_tokens = F.col("row.doc_tokens" if "doc_tokens" in pieces.columns else "row.length")
     brief = stored.select("arrival", "row.doc_id", "row.start", "row.length", (-doc_tokens).alias("longest_first"))
     copies = number_rows(brief, ["doc_id", "start"], ["longest_first", "arrival"], "copy_no")
-    places = settle(_places(copies.withColumn("copy_no", F.col("copy_no") - 1), window))
-    part = F.col("row").withField("start", F.col("row.start") + F.col("skipped")).withField("length", F.col("length"))
-    placed = stored.join(places, "arrival").withColumn("row", part)
-    return unpacked(placed, "sequence_id", "offset", "copy_no", "skipped")
+    return stored, settle(_places(copies.withColumn("copy_no", F.col("copy_no") - 1), window))
 
 
 def _places(pieces: DataFrame, window: int) -> DataFrame:
@@ -78,13 +83,14 @@ def _places(pieces: DataFrame, window: int) -> DataFrame:
     planned = (
         allotted.where(F.isnotnull("first"))
         .withColumn("sequence", F.col("first_sequence") + (F.col("turn") - F.col("first")) % F.col("repeats"))
-        .withColumns({"offset": F.sum("length").over(in_sequence) - F.col("length"), "skipped": F.lit(0)})
+        .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
+        .withColumns({"skipped": F.lit(0), "is_cut": F.lit(False)})
     )
     residue = allotted.where(F.isnull("first")).select("arrival", "length", "copy_no", "draw")
     sequences = planned_sequences + math.ceil((residue.agg(F.sum("length")).first()[0] or 0) / window)
     placed = planned.unionByName(_end_to_end(residue, window, planned_sequences), allowMissingColumns=True)
     sequence_id = _scattered(sequences).alias("sequence_id")
-    return placed.select("arrival", "length", sequence_id, "offset", "copy_no", "skipped")
+    return placed.select("arrival", "length", sequence_id, "offset", "copy_no", "skipped", "is_cut")
 
 
 def _end_to_end(residue: DataFrame, window: int, first_sequence: int) -> DataFrame:
@@ -99,6 +105,7 @@ def _end_to_end(residue: DataFrame, window: int, first_sequence: int) -> DataFra
             "offset": start - opening,
             "skipped": start - before,
             "length": end - start,
+            "is_cut": end - start < F.col("length"),
         }
     )
 
@@ -138,7 +145,8 @@ def pack_sequences(
     ``start``, are the ids of one row, of whatever length. Odd rows are treated as ``token_pieces`` says, other
     columns are ignored, and no rows give no sequences.
     """
-    placed = _placed_ids(token_pieces(docs, window, tokenizer_path, end_id, id_bytes), window, id_bytes)
+    placed = place_pieces(token_pieces(docs, window, tokenizer_path, end_id, id_bytes), window)
+    placed = placed.withColumn("ids", _own_ids("ids", id_bytes))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "copy_no", "start", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), in_order.alias("pieces"))
     content = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
@@ -150,15 +158,22 @@ def pack_sequences(
     )
 
 
-def _placed_ids(pieces: DataFrame, window: int, id_bytes: int = 4) -> DataFrame:
-    own_ids = F.substring("ids", id_bytes * F.col("skipped") + 1, id_bytes * F.col("length"))
-    return place_pieces(pieces, window).withColumn("ids", own_ids)
+def _own_ids(of_piece: str, id_bytes: int = 4) -> Column:
+    return F.substring(of_piece, id_bytes * F.col("skipped") + 1, id_bytes * F.col("length"))
 
 
 def packing_layout(docs: DataFrame, window: int = WINDOW, tokenizer_path: str | None = None) -> DataFrame:
-    """Where ``pack_sequences`` puts each piece, with a CRC-32 in place of its ids."""
-    placed = _placed_ids(token_pieces(docs, window, tokenizer_path), window).withColumn("ids_crc32", F.crc32("ids"))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy_no")
+    """Where ``pack_sequences`` puts each piece, with a CRC-32 of its ids. Only pieces that are cut fetch theirs."""
+    pieces = token_pieces(docs, window, tokenizer_path).withColumn("checksum", F.crc32("ids"))
+    stored, places = _stored_and_placed(pieces, window)
+
+    def layout(own_places: DataFrame, checksum: Column) -> DataFrame:
+        start = (F.col("row.start") + F.col("skipped")).alias("start")
+        piece = "row.doc_id", start, "length", checksum.alias("ids_crc32"), "row.doc_tokens"
+        return stored.join(own_places, "arrival").select(*piece, "sequence_id", "offset", "copy_no")
+
+    whole = layout(places.where("NOT is_cut"), F.col("row.checksum"))
+    return whole.union(layout(measured(places.where("is_cut")), F.crc32(_own_ids("row.ids"))))
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
