@@ -60,6 +60,12 @@ def steps_of_bytes(batches: Iterable[pa.RecordBatch], column: str, target: int)
         yield from slices_of_size(batch, pc.binary_length(batch[column]).to_numpy(), target)
 
 
+def release_memory() -> None:
+    """Give back what a finished task has freed. An idle worker would otherwise hold it while the JVM needs room."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def per_worker[Built](spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
     """A function for tasks that gives ``build(*arguments)``, made once by each Python worker.
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import recode
+from rollbook.llm.batches import release_memory
 from rollbook.llm.corpus import UNDETERMINED, read_documents, text_bytes, unpacked, whole_row
 from rollbook.session import ship_with_tasks
 
@@ -175,6 +176,7 @@ def _judged(docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: fl
         for batch in texts:
             verdicts = [classifier.classify(data.as_py().decode(errors="replace")) for data in batch]
             yield pa.array(verdicts, pa.struct({"language": pa.string(), "score": pa.float64()}))
+        release_memory()
 
     # Called nondeterministic only so that Spark does not run it a second time for a filter.
     verdict = F.arrow_udf(classify, "language string, score double").asNondeterministic()

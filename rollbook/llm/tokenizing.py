@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rollbook.functions.text import or_empty
-from rollbook.llm.batches import per_worker, ranges, slices_of_size
+from rollbook.llm.batches import per_worker, ranges, release_memory, slices_of_size
 from rollbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -159,3 +159,4 @@ def _cut_pieces(
                 [docs["doc_id"].take(owner), doc_tokens[owner], start, length, as_bytes.cast(pa.binary())],
                 names=["doc_id", "doc_tokens", "start", "length", "ids"],
             )
+    release_memory()
