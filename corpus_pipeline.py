@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.llm.corpus import read_documents
+from rollbook.llm.corpus import SMALL_BATCHES, read_documents
 from rollbook.llm.exact_dedup import drop_exact_copies
 from rollbook.llm.language_id import drop_unidentified, learn_dictionaries
 from rollbook.llm.mixing import mix_sources, tempered_weights
@@ -36,7 +36,12 @@ def identify_language(
     if not (dictionaries := dictionaries or learn_dictionaries(docs)):
         log.warning("No document has a language label, so none is dropped for its language.")
         return docs
-    return drop_unidentified(docs, dictionaries)
+    kept = drop_unidentified(docs, dictionaries)
+    if SMALL_BATCHES.is_held(spark):
+        return kept
+    # Outside ``run``, the texts are judged here and now, while the size of their batches can still be bounded.
+    with SMALL_BATCHES.held(spark):
+        return settle(kept)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,7 +89,8 @@ def run(
     docs = read_documents(spark, sf_dir)
     stages = dict(STAGES) | {"language_id": partial(identify_language, dictionaries=dictionaries)}
     *cleaning, packing = stages.values()
-    for stage in cleaning:
-        docs = settle(stage(spark, docs, sf_dir))
+    with SMALL_BATCHES.held(spark):
+        for stage in cleaning:
+            docs = settle(stage(spark, docs, sf_dir))
     sequences = packing(spark, mask_personal_data(docs) if masked else docs, sf_dir)
     return store(sequences, str(output_dir)) if output_dir else settle(sequences)
