@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rollbook.functions.text import or_empty
 from rollbook.llm.batches import per_worker, ranges, release_memory, slices_of_size
@@ -30,6 +31,8 @@ _BYTES_PER_CALL = 2048
 _WORDS_PER_COPY = 1 << 16
 # Shows what a tokenizer does with white space, capitals and punctuation.
 _PROBE = " It'S  two\tWords,\r\n\n\vor e.g.., 3.\f! "
+# The small letters of ASCII and Latin-1.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.islower())
 
 
 def default_tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -67,6 +70,17 @@ class Encoder:
     def _ignores_respelling(self) -> bool:
         return self._encode_text(_PROBE) == self._encode_text(self._respelled(pa.array([_PROBE]))[0].as_py())
 
+    @cached_property
+    def _bare_model(self) -> tuple[Tokenizer, np.ndarray] | None:
+        """The model without its normaliser and splitter, and which ids end a word, if plain words need no more."""
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        suffix = getattr(bare.model, "end_of_word_suffix", None)
+        adds_words = any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values())
+        if not suffix or adds_words or bare.encode(_PLAIN_LETTERS).ids != self._encode_text(_PLAIN_LETTERS):
+            return None
+        return bare, np.array([(bare.id_to_token(own) or "").endswith(suffix) for own in range(bare.get_vocab_size())])
+
     def _respelled(self, texts: pa.Array) -> pa.Array:
         """Lower-case A to Z and detach full stops and commas, except in texts that may hold a special token."""
         lowered = pc.ascii_lower(texts)
@@ -102,17 +116,29 @@ class Encoder:
         places = pc.index_in(self._words, numbered.dictionary)
         numbers = np.full(len(numbered.dictionary), -1, np.int32)
         numbers[places.drop_null()] = np.flatnonzero(places.is_valid())
-        is_new = numbers < 0
-        numbers[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._learn(numbered.dictionary.filter(is_new))
+        new = np.flatnonzero(numbers < 0)
+        letters_only = pc.match_substring_regex(numbered.dictionary.take(new), f"^[{_PLAIN_LETTERS}]+$")
+        is_plain = letters_only.to_numpy(zero_copy_only=False) & bool(self._bare_model)
+        for own, encode in ((new[is_plain], self._encode_plain_words), (new[~is_plain], self._encode_words)):
+            numbers[own] = len(self._words) + np.arange(len(own))
+            self._learn(numbered.dictionary.take(own), encode)
         return numbers[numbered.indices]
 
-    def _learn(self, words: pa.Array) -> None:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
+
+    def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        bare, ends_word = self._bare_model
+        ids = np.array(bare.encode_batch_fast([words], is_pretokenized=True)[0].ids, np.uint32)
+        return ids, np.flatnonzero(ends_word[ids]) + 1
+
+    def _learn(self, words: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
         ids, bounds = [self._ids], [self._bounds]
         for new in slices_of_size(words, pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
-            encoding = self._tokenizer.encode(new.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            bounds.append(bounds[-1][-1] + np.searchsorted(encoding.word_ids, np.arange(len(new)), "right"))
+            own, ends = encode(new.to_pylist())
+            ids.append(own)
+            bounds.append(bounds[-1][-1] + ends)
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
 
