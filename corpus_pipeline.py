@@ -20,10 +20,14 @@ from rollbook.llm.mixing import mix_sources, tempered_weights
 from rollbook.llm.packing import pack_sequences
 from rollbook.llm.personal_data import mask_personal_data
 from rollbook.llm.simhash import drop_near_copies
+from rollbook.session import SharedSettings
 from rollbook.storage.workspace import settle, store
 
 log = logging.getLogger(__name__)
 
+# What a stage stores on its way stays until the application ends, so it is compressed harder than usual.
+_COMPACT = SharedSettings({"spark.sql.parquet.compression.codec": "zstd"})
+
 
 def identify_language(
     spark: SparkSession, docs: DataFrame, sf_dir: str, dictionaries: Mapping[str, bytes] | None = None
@@ -40,7 +44,7 @@ def identify_language(
     if SMALL_BATCHES.is_held(spark):
         return kept
     # Outside ``run``, the texts are judged here and now, while the size of their batches can still be bounded.
-    with SMALL_BATCHES.held(spark):
+    with SMALL_BATCHES.held(spark), _COMPACT.held(spark):
         return settle(kept)
 
 
@@ -61,7 +65,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the tokens of every row into sequences of 4096 16-bit ids, with the copies of a document far apart."""
-    return pack_sequences(docs, id_bytes=2)
+    with _COMPACT.held(spark):
+        return pack_sequences(docs, id_bytes=2)
 
 
 STAGES = [
