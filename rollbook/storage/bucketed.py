@@ -13,8 +13,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.text import quoted_name, sql_literal
+from rollbook.session import SharedSettings
 from rollbook.storage.filesystem import qualified
 
+# Spark would look for a stream's log under a pattern as if that were a folder, and warn with a stack trace.
+_NO_STREAM_LOG = SharedSettings({"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"})
+
 
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
@@ -36,6 +40,6 @@ def read_bucketed(spark: SparkSession, path: str, schema: str, keys: Sequence[st
     """Open a folder, or all that match a pattern, that ``write_bucketed`` wrote with these keys and buckets."""
     layout = f"CLUSTERED BY ({', '.join(map(quoted_name, keys))}) INTO {buckets} BUCKETS"
     location = sql_literal(qualified(spark, path))
-    with _passing_table(spark) as name:
+    with _NO_STREAM_LOG.held(spark), _passing_table(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {location}")
         return spark.table(name)
