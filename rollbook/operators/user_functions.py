@@ -13,7 +13,9 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager, nullcontext
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.sql.udtf import UserDefinedTableFunction
 
@@ -57,7 +59,8 @@ def expand_rows(function: Callable[..., pd.DataFrame], added: str, *columns: str
     """A step that turns each row into any number of rows, which have the ``added`` columns too.
 
     The function gets a batch as one Series per column. The index of the frame that it returns says which row each
-    new one comes from, as it does after ``explode``.
+    new one comes from, as it does after ``explode``. The rows' own columns never pass through pandas, which would
+    round large integers wherever one of them is null.
     """
 
     def step(rows: DataFrame) -> DataFrame:
@@ -65,11 +68,15 @@ def expand_rows(function: Callable[..., pd.DataFrame], added: str, *columns: str
         _arguments(rows, columns)
         _check_new(rows, *new.names)
 
-        def expanded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.join(function(*(batch[name] for name in columns))[new.names], how="inner")
+                made = function(*(batch[name].to_pandas().rename(name) for name in columns))
+                if len(made):
+                    origins = batch.take(made.index.to_numpy("int64"))
+                    values = pa.RecordBatch.from_pandas(made, to_arrow_schema(new), preserve_index=False)
+                    yield pa.record_batch(origins.columns + values.columns, names=origins.column_names + new.names)
 
-        return rows.mapInPandas(expanded, StructType([*rows.schema, *new]))
+        return rows.mapInArrow(expanded, StructType([*rows.schema, *new]))
 
     return step
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.user_functions import add_derived, keep_rows, registered
+from rollbook.operators.user_functions import add_derived, expand_rows, keep_rows, registered
 from rollbook.plans.exports import shop, shop_rules
 from rollbook.plans.exports.querying import query_csv_files
 from rollbook.plans.exports.reshaping import reshape_csv_files
@@ -100,3 +100,11 @@ def test_priced_orders_are_distinct_and_every_school_with_orders_gets_a_file(spa
     wanted = [(1, "1", "a@x.example", None, "2", "5", Decimal("2.50")), (1, "3", " ", None, "1", "x", None)]
     assert bag(rows) == bag(wanted)
     assert read_csv_file(tmp_path / "out" / "2" / "priced_orders.csv") == [rows.columns[1:]]
+
+
+def test_a_table_function_leaves_the_other_columns_as_they_are(spark):
+    barcode = 2**53 + 1
+    rows = frame(spark, "barcode bigint, tags string", [(barcode, "a b"), (None, "c"), (7, None)]).coalesce(1)
+    step = expand_rows(lambda tags: tags.dropna().str.split().explode().to_frame("tag"), "tag string", "tags")
+    assert bag(step(rows)) == bag([(barcode, "a b", "a"), (barcode, "a b", "b"), (None, "c", "c")])
+    assert rows_of(step(rows.where("barcode = 7"))) == []
