@@ -12,9 +12,9 @@ from rollbook.functions.scores import exam_level, score_numerator
 from rollbook.functions.text import empty_as_null, or_empty
 from rollbook.operators.joins import lookup
 from rollbook.session import spread
-from rollbook.sources.folders import NO_SCHOOL, find_files
+from rollbook.sources.folders import NO_SCHOOL
 from rollbook.sources.html_tables import html_cells, html_table_rows
-from rollbook.sources.listing import list_files
+from rollbook.sources.listing import list_files, read_files
 from rollbook.sources.tables import Schools, read_table
 from rollbook.storage.delivery import write_result
 from rollbook.storage.notices import Outcome, notice
@@ -133,9 +133,8 @@ def convert_exam_reports(
     """Make a score sheet from saved reports, and from every ``*.html`` at any depth in folders."""
     if kind not in SCORE_READERS:
         raise ValueError(f"reports are {' or '.join(SCORE_READERS)}, not {kind!r}")
-    wanted = spark, [sources] if isinstance(sources, str) else sources, "*.html"
-    pages = list_files(*wanted).select("file_path").join(find_files(*wanted), "file_path", "left")
-    pages = pages.select(
+    files = list_files(spark, [sources] if isinstance(sources, str) else sources, "*.html")
+    pages = read_files(files).select(
         "file_path", F.lit(NO_SCHOOL).cast("bigint").alias("school_id"), F.col("file_text").alias("html")
     )
     scores = SCORE_READERS[kind](pages).withColumn("Schule", F.lit(school_name).cast("string"))

@@ -16,17 +16,6 @@ NO_SCHOOL = 0
 _SPLIT = ["file_path", "split"]
 
 
-def find_files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
-    """``file_path`` and ``file_text`` of the named files, and of matches at any depth in folders.
-
-    Text is only read for rows and columns that are used. Spark gives no row for an empty file; ``list_files`` does.
-    """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load([str(path) for path in paths]).select(
-        F.col("path").alias("file_path"), F.col("content").cast("string").alias("file_text")
-    )
-
-
 def owning_school(roots: Sequence[str], school_id: int | None) -> Column:
     """The given school, or else the one that a file's first folder below the root is named after."""
     if school_id is not None:
@@ -36,7 +25,7 @@ def owning_school(roots: Sequence[str], school_id: int | None) -> Column:
 
 
 def find_lines(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
-    """Each ``line`` of the files that ``find_files`` finds, in order of ``split`` and ``position``."""
+    """Each ``line`` of the files that ``list_files`` finds, in order of ``split`` and ``position``."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     lines = reader.text([str(path) for path in paths], lineSep="\n")
     return lines.select(

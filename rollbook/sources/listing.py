@@ -7,6 +7,7 @@ the next pass, so a small tree takes one pass and a large or lopsided one uses a
 from __future__ import annotations
 
 import fnmatch
+import math
 import posixpath
 import re
 from collections import deque
@@ -28,7 +29,9 @@ from rollbook.storage.workspace import materialize
 ship_with_tasks(__name__)
 
 FOLDERS_PER_TASK = 64
-_ENTRIES_PER_BATCH = 10_000
+# A task reads about this much, and opening a file is reckoned to cost as much as reading so many bytes more.
+BYTES_PER_TASK, _BYTES_PER_OPENING = 128 << 20, 256 << 10
+_ENTRIES_PER_BATCH, _BYTES_PER_BATCH = 10_000, 8 << 20
 # ``wanted`` is null for a file. For a folder it has the patterns that the next levels below it must match.
 _ENTRY = pa.schema(
     {
@@ -70,6 +73,40 @@ def list_files(
     return files.dropDuplicates(["file_path"]) if len(paths) > 1 else files
 
 
+def read_files(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """``file_path`` and the whole ``file_text`` of listed files, which the tasks open themselves.
+
+    The table can be filtered first, by ``modified`` for example, and only what is left is opened. A file that has
+    vanished since it was listed has a null text.
+    """
+    weight = files.agg(F.sum(F.col("size") + _BYTES_PER_OPENING)).first()[0] or 0
+    tasks = max(task_count(files.sparkSession), math.ceil(weight / bytes_per_task))
+    paths = files.select("file_path").repartition(tasks, "file_path")
+    contents = paths.mapInArrow(_contents, "file_path string, content binary")
+    return contents.select("file_path", F.col("content").cast("string").alias("file_text"))
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for paths in (batch["file_path"] for batch in batches):
+        held, size = [], 0
+        for end, uri in enumerate(paths.to_pylist(), 1):
+            held.append(_content(uri))
+            size += len(held[-1] or b"")
+            if size >= _BYTES_PER_BATCH or end == len(paths):
+                own = paths[end - len(held) : end]
+                yield pa.record_batch({"file_path": own, "content": pa.array(held, pa.binary())})
+                held, size = [], 0
+
+
+def _content(uri: str) -> bytes | None:
+    system, path = locate(uri)
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
 def _start(spark: SparkSession, path: str) -> dict:
     levels = qualified(spark, path).split("/")
     fixed = list(takewhile(lambda level: not re.search(r"[*?\[{]", level), levels))

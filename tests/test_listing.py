@@ -5,8 +5,7 @@ from urllib.parse import unquote
 import pytest
 
 from rollbook.plans.exports.catalog import drop_folder_files
-from rollbook.sources.folders import find_files
-from rollbook.sources.listing import list_files
+from rollbook.sources.listing import list_files, read_files
 from tests.support import rows_of
 
 NAMES = [
@@ -37,7 +36,8 @@ def tree(tmp_path_factory):
 )
 def test_the_walk_finds_what_spark_lists(spark, tree, paths, pattern, per_task):
     paths = [str(tree / path) for path in paths]
-    wanted = {unquote(uri).replace("///", "/") for uri in find_files(spark, paths, pattern).inputFiles()}
+    found = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    wanted = {unquote(uri).replace("///", "/") for uri in found.inputFiles()}
     listed = list_files(spark, paths, pattern, per_task)
     assert wanted and sorted(path for (path,) in rows_of(listed.select("file_path"))) == sorted(wanted)
 
@@ -51,3 +51,17 @@ def test_an_empty_folder_has_no_files_and_a_missing_one_is_refused(spark, tree):
     assert list_files(spark, [str(tree / "nothing")]).isEmpty()
     with pytest.raises(ValueError, match="no file or folder"):
         list_files(spark, [str(tree / "absent")])
+
+
+def test_tasks_read_listed_files_whole_and_report_empty_and_vanished_ones(spark, tmp_path):
+    texts = {"empty": "", "a b+%20é.gz": "Jörg\r\n", "long": "x" * (9 << 20), "gone": "soon"}
+    texts |= {f"page{number}": str(number) for number in range(40)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    files = list_files(spark, [str(tmp_path)])
+    (tmp_path / "gone").unlink()
+
+    read = read_files(files)
+    assert {path.rpartition("/")[2]: text for path, text in rows_of(read)} == texts | {"gone": None}
+    assert not any(str(tmp_path) in path for path in read.inputFiles())
+    assert rows_of(read_files(files.where("size < 0"))) == []
