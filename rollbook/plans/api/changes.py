@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.config import DEFAULT_SITE, Site
 from rollbook.functions.text import empty_as_null
 from rollbook.operators.diff import changed_cells, diff_records, diff_tables, differing_keys, symmetric_difference
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, null_safe_join
 from rollbook.operators.keyed import union_by_name
 from rollbook.operators.ordering import collapse_runs
 from rollbook.plans.api.stored_layout import snapshot_roster
@@ -27,7 +27,7 @@ from rollbook.sources.replies import (
     replies_about,
     student_sightings,
 )
-from rollbook.sources.service import RecordedReplies
+from rollbook.sources.service import REQUEST, RecordedReplies
 from rollbook.sources.snapshot import RECORD_TAGS, REPLY, Answers, Snapshot
 from rollbook.sources.tables import Roster, Schools, of_schools, read_table
 from rollbook.storage.workspace import materialize, measured, scratch_path
@@ -42,17 +42,24 @@ _CHANGES_SCHEMA = """
 
 
 def pull_differences(fetched: Crawl) -> DataFrame:
-    """Most requests get the very same reply in both pulls, and those replies are dropped unparsed."""
+    """Most requests get the very same reply in both pulls, and the journal's digests tell which.
+
+    Only digests are shuffled to pair the pulls up, and only the bodies that differ are parsed.
+    """
     newest = fetched.newest_complete_pulls(2)
     compared = newest.join(newest.where(F.col("age") == 2).select("school_id"), "school_id", "left_semi")
-    request = ["school_id", "entity", "parent_id"]
 
-    def body(age: int) -> Column:
-        order = F.when(F.col("age") == age, F.struct(*REPLY_ORDER))
-        return F.max_by(F.when(F.col("http_status") == HTTP_OK, F.col("body")), order)
+    def latest(age: int) -> Column:
+        return F.max(F.when(F.col("age") == age, F.struct(*REPLY_ORDER, "pull_id", "digest")))
+
+    paired = fetched.usable_replies(compared).groupBy(*REPLY).agg(latest(2).alias("old"), latest(1).alias("new"))
+    differing = paired.where(~F.col("old.digest").eqNullSafe(F.col("new.digest")))
+    sides = differing.unpivot(list(REPLY), ["old", "new"], "side", "reply")
+    changed = materialize(sides.select(*REPLY, "side", "reply.pull_id", "reply.digest"))
 
-    paired = fetched.usable_replies(compared).groupBy(*request).agg(body(2).alias("old"), body(1).alias("new"))
-    bodies = paired.where(~F.col("old").eqNullSafe(F.col("new"))).unpivot(request, ["old", "new"], "side", "body")
+    entities = [row.entity for row in changed.select("entity").distinct().collect()]
+    with_data = fetched.replies.where((F.col("http_status") == HTTP_OK) & F.col("entity").isin(entities))
+    bodies = null_safe_join(with_data.select(*REQUEST, "digest", "body"), changed, [*REQUEST, "digest"])
     return _cell_changes(flat_records(bodies), F.col("side") == "new", F.col("record_no"))
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import null_safe_join
-from rollbook.sources.replies import checked
+from rollbook.sources.replies import checked, digested
 from rollbook.sources.service import REQUEST, ReplySource
 from rollbook.sources.tables import TABLE_SCHEMAS
 from rollbook.storage.filesystem import finished_folders, is_done, join, mark_done, subfolders, time_stamp, unique_name
 
 JOURNAL_LABEL = "crawl"
-_SCHEMA = f"{TABLE_SCHEMAS['api_replies']}, usable boolean, typed_body string"
+_SCHEMA = f"{TABLE_SCHEMAS['api_replies']}, usable boolean, typed_body string, digest binary"
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class Journal:
     """A folder with a subfolder per wave of requests, and in that a Parquet table per portion of replies.
 
     A portion counts once it is marked done. Nothing reads replies before they are written, so no later step or lost
-    executor makes the service answer them again.
+    executor makes the service answer them again. The waits that the service has asked for are kept beside them.
     """
 
     spark: SparkSession
@@ -47,15 +47,15 @@ class Journal:
         return pulls.join(begun, "school_id", "left").select("school_id", pull_id)
 
     def fetch(self, source: ReplySource, requests: DataFrame, wave: str, entities: Sequence[str]) -> DataFrame:
-        """All ``checked`` replies to the requests, which are for these entities. Only unanswered ones are made."""
+        """All replies to the requests for these entities, checked and digested. Only unanswered ones are made."""
         pending, earlier = requests, self._portions(wave)
         if earlier:
             answered = self._read(earlier).where("usable").select(*REQUEST)
             pending = null_safe_join(requests, answered, REQUEST, "left_anti")
         written = []
-        for replies in source.answer(pending):
+        for replies in source.answer(pending, join(self.folder, "waits")):
             written.append(join(self.folder, wave, unique_name()))
-            checked(replies.where(F.col("entity").isin(*entities))).write.parquet(written[-1])
+            digested(checked(replies.where(F.col("entity").isin(*entities)))).write.parquet(written[-1])
             mark_done(self.spark, written[-1])
         replies = self._read(earlier + written)
         return null_safe_join(replies, requests, REQUEST, "left_semi") if earlier else replies

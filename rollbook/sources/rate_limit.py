@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import math
+import posixpath
 import re
 import time
+import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 from email.utils import parsedate_to_datetime
 
+from pyarrow import fs
+
+from rollbook.session import ship_with_tasks
+from rollbook.storage.named_files import locate
+
+ship_with_tasks(__name__)
+
+# A connection learns of the wait that another was given within this many seconds.
+LOOK_SECONDS = 0.5
+_LONGEST_POSTED_SECONDS = 365 * 24 * 3600
 # The gap between requests doubles, within these seconds, when the service complains, and shrinks while it does not.
 _FIRST_GAP, _LONGEST_GAP = 0.05, 30.0
 _RECOVERY = 0.9
@@ -50,3 +63,43 @@ class RateLimiter:
     def adapt(self, was_too_fast: bool) -> None:
         gap = min(max(2 * self._gap, _FIRST_GAP), _LONGEST_GAP) if was_too_fast else _RECOVERY * self._gap
         self._gap = max(gap, self._least_gap)
+
+
+class SharedWaits:
+    """The waits that the service has asked of any connection, posted in a folder that all of them look at.
+
+    A wait is an empty file that is named after the millisecond at which it ends. It thus also binds a task that takes
+    a lost one's place, and a later run. Each task has one such file at most, which it renames for the next wait.
+    """
+
+    def __init__(self, folder: str):
+        self._system, self._folder = locate(folder)
+        self._posted: str | None = None
+        self._end, self._last_look = 0, -math.inf
+
+    def post(self, seconds: float) -> None:
+        """Keep all connections from asking for this long."""
+        end = math.ceil(1000 * (time.time() + min(seconds, _LONGEST_POSTED_SECONDS)))
+        if end <= self._end:
+            return
+        path = posixpath.join(self._folder, f"{end}-{uuid.uuid4().hex}")
+        if self._posted:
+            self._system.move(self._posted, path)
+        else:
+            self._system.create_dir(self._folder)
+            self._system.open_output_stream(path).close()
+        self._posted, self._end = path, end
+
+    def remaining(self) -> float:
+        """The seconds until the last of all waits ends."""
+        if time.monotonic() - self._last_look >= LOOK_SECONDS:
+            posted = self._system.get_file_info(fs.FileSelector(self._folder, allow_not_found=True))
+            ends = (int(end[1]) for file in posted if (end := re.match(r"([0-9]+)-", file.base_name)))
+            self._end, self._last_look = max([self._end, *ends]), time.monotonic()
+        return max(0.0, self._end / 1000 - time.time())
+
+    def sit_out(self, longest: float) -> bool:
+        """Return True once no wait is left, or False as soon as more than ``longest`` seconds are."""
+        while 0 < (seconds := self.remaining()) <= longest:
+            time.sleep(seconds)
+        return not seconds

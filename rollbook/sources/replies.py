@@ -47,6 +47,12 @@ def checked(replies: DataFrame) -> DataFrame:
     )
 
 
+def digested(replies: DataFrame) -> DataFrame:
+    """Add the SHA-256 ``digest`` of each reply's data, by which replies are compared without reading them again."""
+    data = F.when(F.col("http_status") == HTTP_OK, F.col("body")).otherwise("")
+    return replies.withColumn("digest", F.unhex(F.sha2(data, 256)))
+
+
 @cache
 def _record_shapes() -> dict[str, dict]:
     def shape(kind: DataType) -> dict | list | None:

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import null_safe_join
 from rollbook.session import ship_with_tasks
 from rollbook.sources.entities import ENTITIES
-from rollbook.sources.rate_limit import RateLimiter, seconds_to_wait
+from rollbook.sources.rate_limit import RateLimiter, SharedWaits, seconds_to_wait
 from rollbook.sources.tables import TABLE_SCHEMAS, Schools, read_table
+from rollbook.storage.filesystem import qualified
 from rollbook.storage.workspace import materialize, materialize_by
 
 ship_with_tasks(__name__)
@@ -66,10 +67,11 @@ class ReplySource(Protocol):
     def pulls(self) -> DataFrame:
         """``school_id`` and ``pull_id`` of each reload that can be made."""
 
-    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+    def answer(self, requests: DataFrame, waits_folder: str) -> Iterator[DataFrame]:
         """Every reply to the distinct ``REQUEST`` rows, failed attempts included, in the layout of the log.
 
-        They come in portions, each of which must be written, once, before the next is taken.
+        They come in portions, each of which must be written, once, before the next is taken. The waits that
+        the service asks for are kept in ``waits_folder``, and those that are there already are honoured.
         """
 
 
@@ -90,7 +92,7 @@ class RecordedReplies:
     def pulls(self) -> DataFrame:
         return self.log.where(F.isnotnull("pull_id")).select(*PULL).distinct()
 
-    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+    def answer(self, requests: DataFrame, waits_folder: str) -> Iterator[DataFrame]:
         yield null_safe_join(self.log.where(F.isnotnull("pull_id")), requests, REQUEST, "left_semi")
 
 
@@ -130,10 +132,10 @@ class CrawlStopped(RuntimeError):
 class LiveService:
     """Makes one pull of each school from the executors, over ``connections`` that share ``requests_per_second``.
 
-    A request gets up to ``attempts``. After a failure its connection waits as long as the service's ``Retry-After``
-    says, or else ``backoff_seconds``, doubled each time. The crawl stops if it is told to wait for more than
-    ``longest_wait_seconds``, or if the transport raises an error, and then loses no reply. A job that is killed
-    loses those of about ``requests_per_portion`` requests at most.
+    A request gets up to ``attempts``. After a failure all connections wait as long as the service's ``Retry-After``
+    says, or else its own waits ``backoff_seconds``, doubled each time. The crawl stops if it is told to wait for more
+    than ``longest_wait_seconds``, or if the transport raises an error, and then loses no reply. A rerun is bound by
+    what is left of the wait. A job that is killed loses the replies of about ``requests_per_portion`` requests at most.
     """
 
     spark: SparkSession
@@ -158,18 +160,19 @@ class LiveService:
     def pulls(self) -> DataFrame:
         return self.schools().withColumn("pull_id", F.lit(self.pull_id).cast("bigint"))
 
-    def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
+    def answer(self, requests: DataFrame, waits_folder: str) -> Iterator[DataFrame]:
         connection = _Connection(
             self.transport,
             {entity.name: entity.url for entity in ENTITIES.values()},
             self.requests_per_second / self.connections,
             [*(self.backoff_seconds * 2**retry for retry in range(self.attempts - 1)), 0.0],
             self.longest_wait_seconds,
+            qualified(self.spark, waits_folder),
         )
         for portion in self._portions(materialize(requests.select(*REQUEST))):
             shared_out, watched = portion.repartition(self.connections, *REQUEST), Observation()
             replies = shared_out.mapInArrow(connection.fetch, f"{TABLE_SCHEMAS['api_replies']}, stop string")
-            yield replies.observe(watched, F.max("stop").alias("stop")).drop("stop")
+            yield replies.observe(watched, F.max("stop").alias("stop")).where(F.isnotnull("reply_id")).drop("stop")
             if reason := watched.get["stop"]:
                 raise CrawlStopped(f"{reason}; run the job again to go on from here")
 
@@ -190,6 +193,7 @@ class _Connection:
     requests_per_second: float
     pauses: list[float]
     longest_wait_seconds: float
+    waits_folder: str
 
     def fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         requests = (request for batch in batches for request in batch.to_pylist())
@@ -197,13 +201,19 @@ class _Connection:
             yield pa.RecordBatch.from_pylist(list(some), pa.schema(_REPLY_TYPES))
 
     def _replies(self, requests: Iterator[dict]) -> Iterator[dict]:
-        limiter = RateLimiter(self.requests_per_second)
+        """A row per attempt. The last one has the reason to ``stop``, if there is one, and may have nothing else."""
+        limiter, waits = RateLimiter(self.requests_per_second), SharedWaits(self.waits_folder)
         for request in requests:
             parent = quote(request["parent_id"] or "", safe="")
             path = self.urls[request["entity"]].format(school=request["school_id"], parent=parent)
             for pause in self.pauses:
                 limiter.wait()
+                if not waits.sit_out(self.longest_wait_seconds):
+                    yield {"stop": f"the service asks to wait {math.ceil(waits.remaining())} seconds more"}
+                    return
                 (status, body, retry_after), stop = self._attempt(path)
+                if retry_after:
+                    waits.post(retry_after)
                 stamps = {"reply_id": secrets.randbits(63), "fetched_at": datetime.now(UTC)}
                 yield request | stamps | {"http_status": status, "body": body, "stop": stop}
                 if stop:
@@ -212,7 +222,7 @@ class _Connection:
                 if status not in _WORTH_RETRYING:
                     break
                 limiter.hold(pause if retry_after is None else retry_after)
-        # A wait that is still owed binds whichever task takes this one's place.
+        # A pause that is still owed binds whichever task takes this one's place.
         limiter.wait()
 
     def _attempt(self, path: str) -> tuple[Response, str | None]:

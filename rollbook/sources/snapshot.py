@@ -20,7 +20,7 @@ from rollbook.operators.diff import combined_digest
 from rollbook.operators.keyed import union_by_name
 from rollbook.sources.crawl import Crawl
 from rollbook.sources.entities import ENTITIES
-from rollbook.sources.replies import HTTP_OK, records_of
+from rollbook.sources.replies import records_of
 from rollbook.sources.service import PULL
 from rollbook.storage.bucketed import read_bucketed
 from rollbook.storage.filesystem import join, parent_of, read_text, write_text
@@ -74,21 +74,17 @@ class Answers:
         return records.withColumns({flag: _whole_number(F.col(flag)) for flag in ENTITIES[entity].flags})
 
     def digests(self) -> DataFrame:
-        return self.replies.select(*REPLY, _body_digest().alias("digest"))
+        return self.replies.select(*REPLY, "digest")
 
     def manifest(self) -> DataFrame:
         """How many ``requests`` each school's pull made for each entity, and the ``digest`` of their replies."""
-        digest = combined_digest("parent_id", _body_digest())
+        digest = combined_digest("parent_id", "digest")
         return self.replies.groupBy(*PULL, "entity").agg(F.count("*").alias("requests"), digest.alias("digest"))
 
     def schools(self) -> DataFrame:
         return self.replies.where(F.col("entity") == "school").select("school_id")
 
 
-def _body_digest() -> Column:
-    return F.unhex(F.sha2(F.when(F.col("http_status") == HTTP_OK, F.col("body")).otherwise(""), 256))
-
-
 def _whole_number(text: Column) -> Column:
     """A flag may be spelled ``1``, ``"01"`` or ``1.0``. Anything that is no whole number is null."""
     number = text.try_cast("decimal(38, 20)")
@@ -182,7 +178,8 @@ class Snapshot:
         )
 
     def _folders(self, parts: Sequence[Part], table: str) -> str:
-        return join(parent_of(self.folder), "{" + ",".join(part.version for part in parts) + "}", table)
+        versions = ",".join(part.version for part in parts)
+        return join(parent_of(self.folder), versions if len(parts) == 1 else f"{{{versions}}}", table)
 
 
 def _folder_name(levels_up: int) -> str:

@@ -1,8 +1,10 @@
 """Stopping and resuming a crawl, and keeping to the service's pace. The service is a stand-in, and its data made up."""
 
 import json
+import math
 import time
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
@@ -11,7 +13,7 @@ import pytest
 from rollbook.sources.cache import cached_snapshot
 from rollbook.sources.crawl import crawl
 from rollbook.sources.journal import Journal
-from rollbook.sources.rate_limit import RateLimiter, seconds_to_wait
+from rollbook.sources.rate_limit import LOOK_SECONDS, RateLimiter, SharedWaits, seconds_to_wait
 from rollbook.sources.service import CrawlStopped, LiveService
 from tests.support import rows_of
 
@@ -77,6 +79,41 @@ def test_the_rate_and_retry_after_are_kept_and_a_long_wait_stops_the_crawl(spark
     assert float(made[-1][1]) - float(made[0][1]) >= 1 + (len(made) - 4) / 25
 
 
+def test_a_rerun_asks_nothing_while_a_long_wait_lasts(spark, tmp_path):
+    source = service(spark, tmp_path / "first", {"/School/1": (429, None, 3600)})
+    for run in (source, service(spark, tmp_path / "second")):
+        with pytest.raises(CrawlStopped, match="asks to wait 3[56][0-9][0-9] seconds"):
+            crawl(run, source.pulls(), str(tmp_path / "crawl"))
+    assert not (tmp_path / "second").exists()
+
+
+def test_the_wait_that_one_connection_is_given_binds_the_others(spark, tmp_path):
+    source, refusal = service(spark, tmp_path / "log", requests_per_second=12), tmp_path / "refusal"
+    answer = source.transport
+
+    def refusing_once(path):
+        if path.startswith("/Student/") and not refusal.exists():
+            refusal.write_text(str(time.time()))
+            return 429, None, 3
+        return answer(path)
+
+    fetched = crawl(replace(source, transport=refusing_once), source.pulls(), str(tmp_path / "crawl"))
+    assert Counter(rows_of(fetched.requests.select("outcome"))) == {("data",): REQUESTS}
+    moments = [float(line.split()[1]) for line in (tmp_path / "log").read_text().splitlines()]
+    assert not [moment for moment in moments if 2 * LOOK_SECONDS < moment - float(refusal.read_text()) < 2.9]
+
+
+def test_the_longest_posted_wait_counts_and_a_task_keeps_one_file(tmp_path):
+    folder = f"file:{tmp_path}/waits"
+    assert SharedWaits(folder).sit_out(0)
+    one, other = SharedWaits(folder), SharedWaits(folder)
+    for waits, seconds in ((one, 100), (one, 500), (one, 200), (other, 300)):
+        waits.post(seconds)
+    assert SharedWaits(folder).remaining() == pytest.approx(500, abs=30) and not other.sit_out(400)
+    other.post(math.inf)
+    assert SharedWaits(folder).remaining() > 10**7 and len(list(tmp_path.glob("waits/*"))) == 2
+
+
 def test_the_limiter_slows_down_on_complaints_and_recovers():
     slept = []
     limiter = RateLimiter(10, lambda: sum(slept), slept.append)

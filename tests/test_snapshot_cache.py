@@ -5,6 +5,8 @@ import math
 import random
 import re
 from dataclasses import replace
+from datetime import UTC, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -15,11 +17,12 @@ from rollbook.plans.api.ingest import cache_inventory
 from rollbook.plans.api.stored_layout import snapshot_roster
 from rollbook.sources import cache as caching
 from rollbook.sources.cache import MOST_PARTS, SnapshotCache, parts_that_stay
-from rollbook.sources.replies import checked
+from rollbook.sources.entities import ROOT_ENTITIES
+from rollbook.sources.replies import checked, digested
 from rollbook.sources.snapshot import Answers, Part
 from rollbook.sources.tables import TABLE_SCHEMAS
 from rollbook.storage.workspace import materialize
-from tests.support import bag, executed_plan, frame, rows_of
+from tests.support import bag, executed_plan, frame, rows_of, write_tables
 
 
 def answers(spark, grades: dict[int, str]) -> Answers:
@@ -29,7 +32,7 @@ def answers(spark, grades: dict[int, str]) -> Answers:
         pages += [(school, "school", None, {}), (school, "students", None, [{"ID": number} for number in range(5)])]
         pages += [(school, "student_details", str(n), {"Grade": "1st" if n else grade}) for n in range(5)]
     replies = [(0, school, 1, entity, parent, None, 200, json.dumps(page)) for school, entity, parent, page in pages]
-    return Answers(materialize(checked(frame(spark, TABLE_SCHEMAS["api_replies"], replies).coalesce(1))))
+    return Answers(materialize(digested(checked(frame(spark, TABLE_SCHEMAS["api_replies"], replies).coalesce(1)))))
 
 
 def first_grades(snapshot) -> list[tuple]:
@@ -126,3 +129,19 @@ def test_the_cache_finds_the_changes_that_comparing_all_raw_replies_finds(spark,
     cached = rows_of(api_cache_diff(spark, sample_dir))
     assert raw and bag([row for row in cached if row[0] in compared]) == bag(raw)
     assert {row[5] for row in cached if row[0] not in compared} <= {"added"}
+
+
+def test_two_pulls_are_paired_by_their_digests_and_only_changed_bodies_are_fetched(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    names = {(1, 1): ["Oldest"], (1, 2): ["Old"], (1, 3): ["Old", "New", "New"], (2, 1): ["Same"], (2, 2): ["Same"]}
+    pages = [(*pull, entity, []) for pull, entity in product(names, ROOT_ENTITIES) if entity != "school"]
+    pages += [(*pull, "school", {"Name": name}) for pull, own in names.items() for name in own]
+    moment = datetime(2025, 9, 1, tzinfo=UTC)
+    replies = [(number, *request, None, moment, 200, json.dumps(page)) for number, (*request, page) in enumerate(pages)]
+    data_dir = write_tables(tmp_path, api_replies=replies)
+
+    differences = snapshot_diff(spark, data_dir)
+    assert rows_of(differences) == [(1, "school", "", "1", "Name", "changed", "Old", "New")]
+    scans = [line for line in executed_plan(differences).splitlines() if "body:string" in line]
+    assert scans and all("EqualTo(entity,school)" in scan for scan in scans)
+    assert "body:string" not in executed_plan(snapshot_diff(spark, data_dir, schools=[2]))
