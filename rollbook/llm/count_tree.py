@@ -7,8 +7,10 @@ The upper corner of a bounding box gives that bound for all points inside it at
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import repeat
 
 import numpy as np
 
@@ -101,8 +103,25 @@ class Tile:
                     survives[probe] = survives[found] = True
         return survives
 
-    def links(self, sets: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """Verified pairs, just enough of them to connect all that similar pairs connect.
+    def links(self, sets: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
+        """Verified pairs with their overlaps, just enough of them to connect all that similar pairs connect."""
+        labels = self.labels.copy()
+        for probe, waiting, verify in self._candidates(sets):
+            at_once = 1
+            while len(waiting := waiting[labels[waiting] != labels[probe]]):
+                (similar, overlaps), waiting, at_once = verify(waiting[:at_once]), waiting[at_once:], 4 * at_once
+                reached, firsts = np.unique(labels[similar], return_index=True)
+                labels[np.isin(labels, reached)] = labels[probe]
+                yield from zip(repeat(probe), similar[firsts], overlaps[firsts])
+
+    def pairs(self, sets: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
+        """Every similar pair whose probe has the smaller label, with its overlap."""
+        for probe, found, verify in self._candidates(sets):
+            if len(later := found[self.labels[found] > self.labels[probe]]):
+                yield from zip(repeat(probe), *verify(later))
+
+    def _candidates(self, sets: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray, Callable]]:
+        """Each probe, the entries that the tree leaves it, and a function that verifies some before the next probe.
 
         Tokens that only one set of the tile has are left out of the counts here, which makes the bounds tighter.
         """
@@ -113,20 +132,18 @@ class Tile:
         width = max(FEWEST_GROUPS, 2 * len(tokens) // count)
         points = _narrowed(np.bincount(owners * width + tokens % width, minlength=count * width)).reshape(count, width)
 
-        entries, labels, is_held = np.flatnonzero(self.is_entry), self.labels.copy(), np.zeros(len(holders), bool)
+        def verify(size: int, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            hits = is_held[tokens[ranges(starts[tried], lengths[tried])]]
+            overlaps = np.add.reduceat(hits, np.cumsum(lengths[tried]) - lengths[tried], dtype=np.int64)
+            is_similar = are_similar(overlaps, size, self.sizes[tried], self.percent)
+            return tried[is_similar], overlaps[is_similar]
+
+        entries, is_held = np.flatnonzero(self.is_entry), np.zeros(len(holders), bool)
         tree = CountTree(points[entries], self.sizes[entries])
         for probe in np.flatnonzero(self.is_probe):
-            own, at_once = tokens[starts[probe] : starts[probe] + lengths[probe]], 1
+            own, size = tokens[starts[probe] : starts[probe] + lengths[probe]], self.sizes[probe]
             is_held[own] = True
-            waiting = entries[tree.search(points[probe], self.sizes[probe], self.percent)]
-            while len(waiting := waiting[labels[waiting] != labels[probe]]):
-                tried, waiting, at_once = waiting[:at_once], waiting[at_once:], 4 * at_once
-                hits = is_held[tokens[ranges(starts[tried], lengths[tried])]]
-                overlaps = np.add.reduceat(hits, np.cumsum(lengths[tried]) - lengths[tried], dtype=np.int64)
-                similar = tried[are_similar(overlaps, self.sizes[probe], self.sizes[tried], self.percent)]
-                reached, firsts = np.unique(labels[similar], return_index=True)
-                labels[np.isin(labels, reached)] = labels[probe]
-                yield from ((probe, partner) for partner in similar[firsts])
+            yield probe, entries[tree.search(points[probe], size, self.percent)], partial(verify, size)
             is_held[own] = False
 
 

@@ -6,14 +6,16 @@ Kaushik, 2006), and all that share one come into the block of the same anchor. B
 size. A tile first gets only count vectors, and the shingles follow for the sets that its tree cannot rule out.
 
 The join runs twice. First each set meets only its anchors, which ties up a crowd of near copies in linear time.
-Then the sets that are still apart from their block's anchor meet the whole block, so no link is missed.
+Then the sets that are still apart from their block's anchor meet the whole block, so no link is missed. To list
+all pairs instead of connecting them, it runs once, with whole blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,7 @@ _MOST_STRETCH = 32
 _SLOTS = 1 << 22
 _SHINGLES_PER_TALLY = 3_000_000
 _BYTES_PER_STEP = 3 << 20
+_LINKS_PER_BATCH = 50_000
 _IN_TILE = "tile bigint, node bigint, label bigint, is_probe boolean, is_entry boolean"
 
 type _Batches = Iterator[pa.RecordBatch]
@@ -207,15 +210,18 @@ def _survivors(percent: int, batches: _Batches) -> _Batches:
         yield rows.select(["tile", "node", "label", "is_probe", "is_entry"]).filter(survives)
 
 
-def _verified(percent: int, batches: _Batches) -> _Batches:
+def _verified(percent: int, find: Callable, batches: _Batches) -> _Batches:
     for rows, tiles in _tiles(percent, batches):
         nodes, sets = rows["node"].to_numpy(), rows["shingles"].to_pylist()
-        links = [nodes[span][list(pair)] for span, tile in tiles for pair in tile.links(sets[span])]
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["one", "other"])
+        links = ((*nodes[span][pair], overlap) for span, tile in tiles for *pair, overlap in find(tile, sets[span]))
+        for some in batched(links, _LINKS_PER_BATCH):
+            yield pa.record_batch(list(np.array(some, np.int64).T), names=["one", "other", "overlap"])
 
 
-def _join_blocks(members: DataFrame, sets: DataFrame, percent: int, shingles_per_tile: int) -> DataFrame:
-    """Links, as ``one`` and ``other``, between the probes and entries of each block that differ in ``label``."""
+def _join_blocks(
+    members: DataFrame, sets: DataFrame, percent: int, shingles_per_tile: int, find: Callable = Tile.links
+) -> DataFrame:
+    """Links, as ``one``, ``other`` and ``overlap``, between a block's probes and entries that differ in ``label``."""
 
     def by_tile(rows: DataFrame) -> DataFrame:
         return rows.repartition(tile_tasks(sets.sparkSession), "tile").sortWithinPartitions("tile")
@@ -223,7 +229,7 @@ def _join_blocks(members: DataFrame, sets: DataFrame, percent: int, shingles_per
     tiled = _into_tiles(settle(lookup(members, sets.drop("shingles"), ["node"])), shingles_per_tile)
     surviving = by_tile(tiled).mapInArrow(partial(_survivors, percent), _IN_TILE)
     complete = by_tile(lookup(surviving, sets.drop("vector"), ["node"]))
-    return settle(complete.mapInArrow(partial(_verified, percent), "one bigint, other bigint"))
+    return settle(complete.mapInArrow(partial(_verified, percent, find), "one bigint, other bigint, overlap bigint"))
 
 
 def _labelled(rows: DataFrame, components: DataFrame, node: str, label: str) -> DataFrame:
@@ -239,26 +245,12 @@ def _components(blocks: DataFrame, sets: DataFrame, percent: int, shingles_per_t
 
     merged = _labelled(_labelled(blocks, tied, "block", "block").distinct(), tied, "node", "label")
     rest = merged.withColumns({"is_probe": F.col("label") != F.col("block"), "is_entry": F.lit(True)})
-    links = _join_blocks(rest, sets, percent, shingles_per_tile).union(tied.select("node", "component"))
+    links = _join_blocks(rest, sets, percent, shingles_per_tile).drop("overlap").union(tied.select("node", "component"))
     return connected_components(links, [], "one", "other")
 
 
-def find_similar_documents(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    percent: int = LEAST_PERCENT,
-    shingles_per_tile: int = SHINGLES_PER_TILE,
-) -> DataFrame:
-    """For each row of ``docs``: its ``key``, the ``size`` of its set of shingles, and the key of its ``leader``.
-
-    A to Z are lower-cased, and ASCII white space separates words. A text with too few words for a shingle is one
-    shingle, and shingles are compared by 64-bit hashes. Two documents are linked if they share at least ``percent``
-    of the shingles that either has, a tie included. The leader has the smallest id of all that links lead to; a
-    document without an id leads only if all of its group lack one.
-
-    Null, empty and blank texts have no shingles and lead only themselves. Texts of any length count in full,
-    repeated rows get the same result, other columns are ignored, and no rows give no rows.
-    """
+def _prepared(docs: DataFrame, shingle_words: int, percent: int, shingles_per_tile: int) -> tuple[DataFrame, ...]:
+    """The signature of each row, a node for each distinct set, the nodes' blocks, and the sets that are in any."""
     if shingle_words < 1 or percent not in range(1, 101) or shingles_per_tile < 1:
         raise ValueError("a shingle has a word, a tile has a shingle, and the similarity is from 1 to 100 percent")
     texts = keyed_texts(docs)
@@ -276,13 +268,79 @@ def find_similar_documents(
     single = lookup(texts, needed, ["key"]).groupBy("node").agg(F.first("data").alias("data"))
     schema = "node bigint, size bigint, vector binary, shingles binary"
     sets = settle(single.mapInArrow(partial(_vectors_and_sets, shingle_words), schema))
+    return signed, nodes, blocks, sets
+
+
+def find_similar_documents(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = LEAST_PERCENT,
+    shingles_per_tile: int = SHINGLES_PER_TILE,
+) -> DataFrame:
+    """For each row of ``docs``: its ``key``, the ``size`` of its set of shingles, and the key of its ``leader``.
+
+    A to Z are lower-cased, and ASCII white space separates words. A text with too few words for a shingle is one
+    shingle, and shingles are compared by 64-bit hashes. Two documents are linked if they share at least ``percent``
+    of the shingles that either has, a tie included. The leader has the smallest id of all that links lead to; a
+    document without an id leads only if all of its group lack one.
 
+    Null, empty and blank texts have no shingles and lead only themselves. Texts of any length count in full,
+    repeated rows get the same result, other columns are ignored, and no rows give no rows.
+    """
+    signed, nodes, blocks, sets = _prepared(docs, shingle_words, percent, shingles_per_tile)
     grouped = _labelled(nodes, _components(blocks, sets, percent, shingles_per_tile), "node", "group")
     leaders = grouped.groupBy("group").agg(F.min("first")["key"].alias("leader"))
     led = lookup(grouped.select("digest", "group"), leaders, ["group"])
     return lookup(signed, led, ["digest"], "left").select("key", "size", F.coalesce("leader", "key").alias("leader"))
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` has the keys ``one`` and ``other`` of two similar representatives, their ``overlap`` and ``jaccard``.
+
+    ``members`` has a row per input row: its ``key``, the ``size`` of its set, the ``representative`` of all rows with
+    that very set, and its number of ``links`` to other rows.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def find_similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = LEAST_PERCENT,
+    shingles_per_tile: int = SHINGLES_PER_TILE,
+) -> SimilarPairs:
+    """Every link of ``find_similar_documents`` between different sets, once, with the smaller id as ``one``.
+
+    Equal sets are not expanded into pairs, but count as links. A crowd of near copies has quadratically many pairs,
+    which tiles spread over all tasks. Odd rows are treated as there, and a row without shingles represents itself.
+    """
+    signed, nodes, blocks, sets = _prepared(docs, shingle_words, percent, shingles_per_tile)
+    everyone = blocks.withColumns({"label": F.col("node"), "is_probe": F.lit(True), "is_entry": F.lit(True)})
+    links = _join_blocks(everyone, sets, percent, shingles_per_tile, Tile.pairs).distinct()
+
+    copies = signed.groupBy("digest").agg(F.count("*").alias("copies"))
+    classes = settle(nodes.drop("prefix").join(copies, "digest"))
+    for end in ("one", "other"):
+        described = F.struct("first", "digest", "size", "copies").alias(f"{end}_set")
+        links = lookup(links, classes.select(F.col("node").alias(end), described), [end])
+    ends = F.least("one_set", "other_set").alias("one"), F.greatest("one_set", "other_set").alias("other")
+    links = settle(links.select(*ends, "overlap"))
+    jaccard = "overlap / (one.size + other.size - overlap) AS jaccard"
+    pairs = links.selectExpr("one.first.key AS one", "other.first.key AS other", "overlap", jaccard)
+
+    both_ways = links.selectExpr("stack(2, one.digest, other.copies, other.digest, one.copies) AS (digest, partners)")
+    linked = classes.join(both_ways.groupBy("digest").agg(F.sum("partners").alias("partners")), "digest", "left")
+    members = lookup(signed, linked.drop("size"), ["digest"], "left").select(
+        "key",
+        "size",
+        F.coalesce("first.key", "key").alias("representative"),
+        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("links"),
+    )
+    return SimilarPairs(pairs, members)
+
+
 def similar_document_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of five-word shingles, and the smallest id that similarities of 80% lead to."""
     return find_similar_documents(read_documents(spark, data_dir)).select(

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rollbook.llm.count_tree import CountTree, Tile, count_vector
-from rollbook.llm.jaccard_join import find_similar_documents, similar_document_report
+from rollbook.llm.jaccard_join import find_similar_documents, find_similar_pairs, similar_document_report
 from tests.llm.corpora import documents, odd_rows, prose, stated_result, utf8, with_clashing_columns
 from tests.support import bag, rows_of
 
@@ -61,6 +61,28 @@ def test_groups_equal_brute_force_in_tiles_of_any_size(spark, dice, length, perc
     assert bag(joined(spark, rows, length, percent, per_tile)) == bag(wanted)
 
 
+@pytest.mark.parametrize(("length", "percent", "per_tile"), [(5, 80, 750_000), (2, 55, 5000)])
+def test_pairs_and_numbers_of_links_equal_brute_force(spark, dice, length, percent, per_tile):
+    rows = families(dice) + odd_rows()
+    sets = [frozenset(shingles(row[1], length)) for row in rows]
+
+    def are_linked(one: frozenset, other: frozenset) -> bool:
+        return bool(shared := len(one & other)) and 100 * shared >= percent * (len(one) + len(other) - shared)
+
+    least = {}
+    for row, own in sorted(zip(rows, sets), key=lambda entry: (entry[0][0] is None, entry[0][0] or 0)):
+        least.setdefault(own, row[0])
+    similar = [(one, other) for one, other in combinations(least, 2) if are_linked(one, other)]
+    wanted = [(least[one], least[two], len(one & two), len(one & two) / len(one | two)) for one, two in similar]
+    links = [sum(are_linked(own, other) for other in sets) - bool(own) for own in sets]
+    each_row = [(row[0], len(own), least[own] if own else row[0], n) for row, own, n in zip(rows, sets, links)]
+
+    pairs, members = find_similar_pairs(with_clashing_columns(documents(spark, rows)), length, percent, per_tile)
+    assert len(wanted) > 100
+    assert bag(pairs.selectExpr("one.doc_id AS one", "other.doc_id AS other", "overlap", "jaccard")) == bag(wanted)
+    assert bag(members.selectExpr("key.doc_id", "size", "representative.doc_id AS first", "links")) == bag(each_row)
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     def counting(name: str, shingle_count: int) -> str:
         return " ".join(f"{name}{number}" for number in range(shingle_count + 4))
@@ -80,6 +102,7 @@ def test_texts_of_megabytes_are_compared_whole(spark, dice):
 
 def test_no_rows_give_no_rows(spark):
     assert joined(spark, []) == []
+    assert [rows_of(table) for table in find_similar_pairs(documents(spark, []))] == [[], []]
 
 
 def test_the_tree_finds_exactly_the_points_that_the_bound_allows():
