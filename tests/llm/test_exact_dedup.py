@@ -65,10 +65,23 @@ def test_one_of_several_repeated_rows_stays_with_all_its_columns(spark):
     assert kept.columns == docs.columns and {row[:4] for row in rows_of(kept)} == set(rows[2:])
 
 
-def test_picking_the_rows_that_stay_shuffles_their_texts_once(spark, tiny_dir, many_tasks):
+def shuffled_texts(node):
+    """How many rows each shuffle that carries texts has written, in an executed plan."""
+    while node.nodeName().endswith("QueryStage"):
+        node = node.plan()
+    if node.nodeName() == "Exchange" and "text:string" in node.schema().catalogString():
+        yield node.metrics().apply("shuffleRecordsWritten").value()
+    for place in range(node.children().size()):
+        yield from shuffled_texts(node.children().apply(place))
+
+
+def test_picking_the_rows_that_stay_shuffles_few_texts_and_those_once(spark, tiny_dir, many_tasks):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
-    plan = executed_plan(keep_documents(docs, materialize(docs.select(document_key()))))
-    assert plan.count("Exchange hashpartitioning") == 2 and not runs_python(plan)
+    staying = docs.where("doc_id % 10 > 0")
+    kept = keep_documents(docs, materialize(staying.select(document_key())))
+    assert not runs_python(executed_plan(kept))
+    (shuffled,) = shuffled_texts(kept._jdf.queryExecution().executedPlan().executedPlan())
+    assert shuffled <= 1.5 * (docs.count() - staying.count()) and bag(kept) == bag(staying)
 
 
 def test_no_documents(spark):
