@@ -49,7 +49,8 @@ from rollbook import build_session
 from rollbook.llm import collocations, jaccard_join, repeat_dedup, sentence_dedup, token_alignment, vector_search
 
 settings = {"spark.sql.shuffle.partitions": "2", "spark.default.parallelism": "2", "spark.driver.memory": "2g"}
-spark = build_session("local[4]", settings | {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"})
+settings["spark.driver.extraJavaOptions"] = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+spark = build_session("local[4]", settings)
 reports = [
     lambda spark, _: corpus_pipeline.run(spark, ".", "sequences", masked=True),
     jaccard_join.similar_document_report,
@@ -69,7 +70,7 @@ def test_workers_without_the_package_write_sequences_that_decode_to_the_masked_t
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     command = [sys.executable, "-c", ELSEWHERE, str(Path(corpus_pipeline.__file__).parent), tiny_dir]
     run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
-    assert run.returncode == 0, run.stderr[-3000:]
+    assert run.returncode == 0, "\n".join(line for line in run.stderr.splitlines() if not line.startswith("\tat "))
 
     tokenizer = Tokenizer.from_file(default_tokenizer_path())
     sequences = pq.read_table(tmp_path / "sequences").to_pylist()
