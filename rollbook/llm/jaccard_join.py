@@ -99,7 +99,7 @@ def _commonness(texts: DataFrame, length: int) -> np.ndarray:
 
 
 def _signatures(length: int, percent: int, commonness: Broadcast[np.ndarray], batches: _Batches) -> _Batches:
-    """Each set's ``digest`` and ``size``, and a ``prefix`` of so many rare shingles that no similar set lacks all."""
+    """Each set's ``digest``, ``size`` and count ``vector``, and a ``prefix`` of which no similar set lacks all."""
 
     def prefix(shingles: np.ndarray) -> np.ndarray:
         rarest_first = np.argsort(commonness.value.take(shingles % _SLOTS), kind="stable")
@@ -111,6 +111,7 @@ def _signatures(length: int, percent: int, commonness: Broadcast[np.ndarray], ba
                 "key": step["key"],
                 "digest": pa.array([xxhash.xxh3_128_digest(own) for own in sets], pa.binary()),
                 "size": pa.array(map(len, sets), pa.int64()),
+                "vector": pa.array(map(count_vector, sets), pa.binary()),
                 "prefix": pa.array([prefix(own) for own in sets], pa.list_(pa.int64())),
             }
         )
@@ -153,18 +154,43 @@ def _blocks(nodes: DataFrame, percent: int) -> DataFrame:
     return settle(members.select("block", "node").distinct())
 
 
-def _vectors_and_sets(length: int, batches: _Batches) -> _Batches:
+def _whole_sets(length: int, batches: _Batches) -> _Batches:
     for step, sets in _shingled(length, batches):
         yield pa.record_batch(
             {
                 "node": step["node"],
                 "size": pa.array(map(len, sets), pa.int64()),
-                "vector": pa.array(map(count_vector, sets), pa.binary()),
                 "shingles": pa.array([own.astype("<u8").tobytes() for own in sets], pa.binary()),
             }
         )
 
 
+def _marked(may_be_needed: Membership, batches: _Batches) -> _Batches:
+    for batch in filter(len, batches):
+        yield batch.select(["key", "data"]).filter(may_be_needed(batch["mark"].to_numpy()))
+
+
+class _Sets(NamedTuple):
+    """The distinct sets. Their shingles outweigh their texts, so those are only made for sets that get verified."""
+
+    nodes: DataFrame
+    texts: DataFrame
+    length: int
+
+    def with_stored(self, rows: DataFrame, column: str) -> DataFrame:
+        return lookup(rows, self.nodes.select("node", column), ["node"])
+
+    def with_shingles(self, rows: DataFrame) -> DataFrame:
+        """Add ``size`` and ``shingles``. A Bloom filter keeps nearly all other texts out of the shuffle."""
+        needed = settle(self.nodes.join(rows, "node", "left_semi").select("first.key", "node"))
+        mark = F.xxhash64("key").alias("mark")
+        may_be_needed = bloom_filter(needed.select(mark), lambda batch: batch["mark"].to_numpy(), needed.count())
+        texts = self.texts.select("*", mark).mapInArrow(partial(_marked, may_be_needed), f"key {KEY_TYPE}, data binary")
+        single = texts.groupBy("key").agg(F.first("data").alias("data")).join(needed, "key")
+        sets = single.mapInArrow(partial(_whole_sets, self.length), "node bigint, size bigint, shingles binary")
+        return lookup(rows, settle(sets), ["node"])
+
+
 def _into_tiles(members: DataFrame, shingles_per_tile: int) -> DataFrame:
     """Cut each block into a grid in which every probe meets every entry once. Blocks without probes vanish."""
 
@@ -219,16 +245,16 @@ def _verified(percent: int, find: Callable, batches: _Batches) -> _Batches:
 
 
 def _join_blocks(
-    members: DataFrame, sets: DataFrame, percent: int, shingles_per_tile: int, find: Callable = Tile.links
+    members: DataFrame, sets: _Sets, percent: int, shingles_per_tile: int, find: Callable = Tile.links
 ) -> DataFrame:
     """Links, as ``one``, ``other`` and ``overlap``, between a block's probes and entries that differ in ``label``."""
 
     def by_tile(rows: DataFrame) -> DataFrame:
-        return rows.repartition(tile_tasks(sets.sparkSession), "tile").sortWithinPartitions("tile")
+        return rows.repartition(tile_tasks(rows.sparkSession), "tile").sortWithinPartitions("tile")
 
-    tiled = _into_tiles(settle(lookup(members, sets.drop("shingles"), ["node"])), shingles_per_tile)
-    surviving = by_tile(tiled).mapInArrow(partial(_survivors, percent), _IN_TILE)
-    complete = by_tile(lookup(surviving, sets.drop("vector"), ["node"]))
+    tiled = _into_tiles(settle(sets.with_stored(members, "size")), shingles_per_tile)
+    surviving = settle(by_tile(sets.with_stored(tiled, "vector")).mapInArrow(partial(_survivors, percent), _IN_TILE))
+    complete = by_tile(sets.with_shingles(surviving))
     return settle(complete.mapInArrow(partial(_verified, percent, find), "one bigint, other bigint, overlap bigint"))
 
 
@@ -238,7 +264,7 @@ def _labelled(rows: DataFrame, components: DataFrame, node: str, label: str) ->
     return lookup(rows, named, [node], "left").withColumn(label, F.coalesce("component", node)).drop("component")
 
 
-def _components(blocks: DataFrame, sets: DataFrame, percent: int, shingles_per_tile: int) -> DataFrame:
+def _components(blocks: DataFrame, sets: _Sets, percent: int, shingles_per_tile: int) -> DataFrame:
     is_anchor = F.col("node") == F.col("block")
     stars = blocks.withColumns({"label": F.col("node"), "is_probe": ~is_anchor, "is_entry": is_anchor})
     tied = connected_components(_join_blocks(stars, sets, percent, shingles_per_tile), [], "one", "other")
@@ -249,26 +275,23 @@ def _components(blocks: DataFrame, sets: DataFrame, percent: int, shingles_per_t
     return connected_components(links, [], "one", "other")
 
 
-def _prepared(docs: DataFrame, shingle_words: int, percent: int, shingles_per_tile: int) -> tuple[DataFrame, ...]:
-    """The signature of each row, a node for each distinct set, the nodes' blocks, and the sets that are in any."""
+def _prepared(
+    docs: DataFrame, shingle_words: int, percent: int, shingles_per_tile: int
+) -> tuple[DataFrame, DataFrame, DataFrame, _Sets]:
+    """The signature of each row, a node for each distinct set, the nodes' blocks, and their sets."""
     if shingle_words < 1 or percent not in range(1, 101) or shingles_per_tile < 1:
         raise ValueError("a shingle has a word, a tile has a shingle, and the similarity is from 1 to 100 percent")
     texts = keyed_texts(docs)
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(texts, shingle_words))
-    schema = f"key {KEY_TYPE}, digest binary, size bigint, prefix array<bigint>"
+    schema = f"key {KEY_TYPE}, digest binary, size bigint, vector binary, prefix array<bigint>"
     signatures = texts.mapInArrow(partial(_signatures, shingle_words, percent, commonness), schema)
     signed = settle(signatures)
     precedence = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     equal_sets = signed.where(F.col("size") > 0).groupBy("digest", "size")
-    distinct = equal_sets.agg(F.min(precedence).alias("first"), F.first("prefix").alias("prefix"))
+    alike = (F.first(name).alias(name) for name in ("vector", "prefix"))
+    distinct = equal_sets.agg(F.min(precedence).alias("first"), *alike)
     nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    blocks = _blocks(nodes, percent)
-    needed = settle(nodes.join(blocks, "node", "left_semi").select("first.key", "node"))
-    single = lookup(texts, needed, ["key"]).groupBy("node").agg(F.first("data").alias("data"))
-    schema = "node bigint, size bigint, vector binary, shingles binary"
-    sets = settle(single.mapInArrow(partial(_vectors_and_sets, shingle_words), schema))
-    return signed, nodes, blocks, sets
+    return signed, nodes, _blocks(nodes, percent), _Sets(nodes, texts, shingle_words)
 
 
 def find_similar_documents(

@@ -45,7 +45,9 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split binary texts at ASCII white space, and lower-case A to Z."""
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
+        # A cast slice still points into its parent's bytes, where ``ascii_lower`` misreads it. A copy starts at byte 0.
+        own = pa.concat_arrays([texts.cast(pa.large_binary())])
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(own.view(pa.large_string())))
         words = lists.flatten().view(pa.large_binary())
         is_word = pc.binary_length(words).to_numpy() > 0
         numbered = words.dictionary_encode()

@@ -100,6 +100,13 @@ def test_texts_of_megabytes_are_compared_whole(spark, dice):
     assert sorted(joined(spark, rows)) == brute_force(rows)
 
 
+def test_copies_are_found_throughout_a_batch_of_many_megabytes(spark, dice):
+    texts = [" ".join(dice.randbytes(200).hex().upper() for _ in range(dice.randint(60, 140))) for _ in range(70)]
+    rows = list(enumerate([*texts, *map(str.lower, texts), *(f"new {text}" for text in texts)]))
+    found = find_similar_documents(documents(spark, rows).repartition(1))
+    assert bag(found.selectExpr("key.doc_id", "size", "leader.doc_id AS first")) == bag(brute_force(rows))
+
+
 def test_no_rows_give_no_rows(spark):
     assert joined(spark, []) == []
     assert [rows_of(table) for table in find_similar_pairs(documents(spark, []))] == [[], []]
