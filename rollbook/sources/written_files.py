@@ -1,12 +1,14 @@
 """Reading back the files that ``write_school_files`` has listed, as whoever receives them would.
 
-Tasks open the listed paths themselves, which spares listing a folder per school, and Arrow parses each file as a
-stream of blocks.
+Tasks open the listed paths themselves, which spares listing a folder per school, and Arrow parses each large file as
+a stream of blocks. Starting such a stream takes far longer than parsing a small file, so those are read in one go.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
+from csv import reader as split_records
 from functools import partial
 
 import numpy as np
@@ -22,6 +24,7 @@ from rollbook.storage.named_files import locate
 ship_with_tasks(__name__)
 
 _BLOCK_BYTES = 1024 * 1024
+_SMALL_FILE_BYTES = 64 * 1024
 
 
 def read_written_rows(written: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,7 +53,10 @@ def _blocks(file: dict) -> Iterator[tuple[list[str], pa.RecordBatch]]:
     """A file's header with each block of its records. Read as a record, the header makes every column text."""
     system, path = locate(file["file_path"])
     block_size = min(_BLOCK_BYTES + 2 * file["longest"], file["size"] + 1)
-    with system.open_input_stream(path) as stream:
+    with system.open_input_file(path) as stream:
+        if stream.size() <= _SMALL_FILE_BYTES:
+            yield _only_block(stream.read())
+            return
         reader = csv.open_csv(
             stream,
             csv.ReadOptions(autogenerate_column_names=True, use_threads=False, block_size=block_size),
@@ -63,6 +69,14 @@ def _blocks(file: dict) -> Iterator[tuple[list[str], pa.RecordBatch]]:
         yield from ((header, records) for records in reader)
 
 
+def _only_block(data: bytes) -> tuple[list[str], pa.RecordBatch]:
+    lines = io.StringIO(data.decode("utf-8-sig", errors="replace"), newline="")
+    columns = list(zip(*filter(None, split_records(lines)), strict=True))
+    header = [column[0] for column in columns]
+    cells = [pa.array([cell or None for cell in column[1:]], pa.string(), from_pandas=False) for column in columns]
+    return header, pa.RecordBatch.from_arrays(cells, header)
+
+
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (file for batch in batches for file in batch.to_pylist())
 

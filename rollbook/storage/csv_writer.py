@@ -117,8 +117,11 @@ def by_school(listed: DataFrame) -> DataFrame:
 
 
 def _lines(files: Sequence[SchoolFile], schools: DataFrame) -> DataFrame:
-    """The schools' lines, and one null line per file to make it exist."""
-    placeholders = schools.select("school_id", F.explode(text_array(file.name for file in files)).alias("file_name"))
+    """The schools' lines, and one null line per file to make it exist.
+
+    The null line has its school's ``shards`` too, so that a small file is written by one task and needs no joining.
+    """
+    placeholders = schools.select("*", F.explode(text_array(file.name for file in files)).alias("file_name"))
     lines = union_by_name(file.lines() for file in files)
     return union_by_name([lookup(lines, schools, ["school_id"]), placeholders])
 

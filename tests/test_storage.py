@@ -13,8 +13,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rollbook.session import SharedSettings
+from rollbook.sources import written_files
 from rollbook.sources.written_files import describe_written_files, read_written_rows
-from rollbook.storage import named_files, workspace
+from rollbook.storage import csv_writer, named_files, workspace
 from rollbook.storage.csv_writer import SchoolFile, write_csv, write_school_files
 from rollbook.storage.delivery import deliver
 from rollbook.storage.keyed_table import KeyedTable, newest_wins
@@ -73,6 +74,35 @@ def test_a_school_of_a_hundred_megabytes_gets_one_whole_file_in_order(spark, tmp
     assert bag(read_written_rows(write(1), ["id"])) == bag([(1, "0")])
 
 
+def test_a_small_school_file_is_written_by_one_task_and_a_large_one_by_many(spark, tmp_path, many_tasks, monkeypatch):
+    writers = {}
+
+    def counting_writers(lines, *arguments):
+        tasks = lines.select("stem", F.spark_partition_id()).distinct()
+        writers.update(tasks.groupBy("stem").count().collect())
+        return named_files.write_named_files(lines, *arguments)
+
+    monkeypatch.setattr(csv_writer, "write_named_files", counting_writers)
+    pupils = spark.range(2000).withColumn("school_id", F.col("id") % 20)
+    schools = frame(spark, "school_id bigint, count bigint", [(0, 50_000), *((school, 100) for school in range(1, 21))])
+    write_school_files([SchoolFile("pupils", pupils, ["id"])], schools, str(tmp_path))
+    assert writers.pop("0/pupils") > 1
+    assert writers == {f"{school}/pupils": 1 for school in range(1, 21)}
+
+
+@pytest.mark.parametrize("small_file_bytes", [0, 64 * 1024])
+@pytest.mark.parametrize("columns", [["note"], ["note", "school_id"]])
+def test_files_read_back_alike_whole_and_streamed(spark, tmp_path, monkeypatch, small_file_bytes, columns):
+    monkeypatch.setattr(written_files, "_SMALL_FILE_BYTES", small_file_bytes)
+    values = [*AWKWARD, "NULL", "a\0b", "\ufeffa\x0b\x85\u2028b", "\n\n"]
+    file = SchoolFile("notes", frame(spark, "school_id bigint, note string", [(1, value) for value in values]), columns)
+    written = write_school_files([file], frame(spark, "school_id bigint", [(1,), (2,)]), str(tmp_path))
+    header, filled = ",".join(columns), len(values) * len(columns) - 2
+    described = [(1, "notes", header, len(values), filled), (2, "notes", header, 0, 0)]
+    assert bag(describe_written_files(written)) == bag(described)
+    assert bag(read_written_rows(written, ["note"])) == bag([(1, value or None) for value in values])
+
+
 def test_files_that_a_rerun_does_not_replace_are_reported_as_stale(spark, tmp_path):
     def stale_after(name: str, served: list[int], chosen: list[int] | None = None) -> set[int]:
         schools = frame(spark, "school_id bigint", [(school,) for school in served])
