@@ -2,6 +2,9 @@
 
 A span starts at every sentence. Spans are hashed and joined across the whole corpus, the first occurrence of each
 stays, and the sentences of all later ones go.
+
+A long passage that is quoted inside a sentence, or has few sentence ends, holds no such span. A rule can therefore
+also remove long runs of words that have occurred before.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import KEY_TYPE, keyed_texts, read_documents, text_bytes, unpacked
 from rollbook.llm.spans import cut_out, spans_per_document
+from rollbook.llm.word_runs import find_repeated_runs
 from rollbook.operators.joins import lookup
 from rollbook.session import ship_with_tasks
 from rollbook.storage.workspace import settle
@@ -35,15 +39,20 @@ _SPANS_PER_BATCH = 20_000
 class SpanRule:
     """A span is a run of so many ``sentences``, of whatever length.
 
-    ``fewest_characters`` can exempt the short ones, such as "Yes. No. Why?", which recur by chance.
+    ``fewest_characters`` can exempt the short ones, such as "Yes. No. Why?", which recur by chance. With
+    ``passage_words``, each run of that many words is a span too, wherever sentences end and whatever the case of A
+    to Z. Only its own words go, not the rest of their sentences.
     """
 
     sentences: int = 3
     fewest_characters: int = 0
+    passage_words: int | None = None
 
     def __post_init__(self) -> None:
         if self.sentences < 1:
             raise ValueError("a span has at least one sentence")
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError("a passage has at least one word")
 
     def spans(self, data: bytes) -> Iterator[tuple[bytes, int, int]]:
         """The 128-bit hash of each span's words, and its start and end. A sentence owns the white space after it."""
@@ -57,16 +66,21 @@ class SpanRule:
 
 
 DEFAULT_RULE = SpanRule()
+# More than fifty words in a row do not recur by chance.
+WITH_LONG_PASSAGES = SpanRule(passage_words=51)
 
 
 def find_repeated_sentences(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:
-    """``key`` and byte ``spans`` of the sentences that lie in a span which has occurred before."""
+    """``key`` and byte ``spans`` of the sentences and words that lie in a span which has occurred before."""
     schema = f"key {KEY_TYPE}, digest binary, start int, end int"
     spans = settle(keyed_texts(docs).mapInArrow(partial(_hashed_spans, rule), schema))
     place = F.struct("key.doc_id", "key.variant", "start")
     firsts = spans.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
     repeated = lookup(spans, firsts.where(F.col("occurrences") > 1), ["digest"])
-    return settle(spans_per_document(repeated.where(place != F.col("first"))))
+    later = repeated.where(place != F.col("first")).select("key", "start", "end")
+    if rule.passage_words:
+        later = later.union(find_repeated_runs(docs, rule.passage_words))
+    return settle(spans_per_document(later))
 
 
 def _hashed_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +110,8 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) ->
 
 def sentence_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that an earlier one has, and how many bytes and runs it lost."""
-    return remove_repeated_sentences(read_documents(spark, data_dir).select("doc_id", "text")).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_sentences(docs, WITH_LONG_PASSAGES).select(
         "doc_id",
         F.col("kept_text").alias("text"),
         F.coalesce(F.length(text_bytes()) - F.octet_length("kept_text"), F.lit(0)).cast("bigint").alias("n_removed"),

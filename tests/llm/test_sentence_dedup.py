@@ -1,7 +1,11 @@
+import re
+from itertools import accumulate
 from string import whitespace
 
+import pytest
+
 from rollbook.llm.sentence_dedup import SpanRule, remove_repeated_sentences, sentence_removal_report
-from tests.llm.corpora import documents, odd_rows, prose, sentence, utf8, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, sentence, utf8, with_clashing_columns, write_documents
 from tests.support import bag, rows_of, table_rows
 
 
@@ -36,6 +40,23 @@ def brute_force(texts: list[str]) -> list[str]:
     return kept
 
 
+def brute_force_with_passages(texts: list[str], length: int = 51) -> list[str]:
+    seen, kept = set(), []
+    for text in texts:
+        data, sentences = utf8(text), [utf8(own) for own in plain_sentences(text.lstrip(whitespace))]
+        bounds = list(accumulate(map(len, sentences), initial=len(data) - len(data.lstrip())))
+        starts = [*(word.start() for word in re.finditer(rb"\S+", data)), len(data)]
+        spans = [("sentences", data[start:end], start, end) for start, end in zip(bounds, bounds[3:])]
+        spans += [("words", data[start:end].lower(), start, end) for start, end in zip(starts, starts[length:])]
+        removed = bytearray(len(data))
+        for kind, words, start, end in spans:
+            if (span := (kind, b" ".join(words.split()))) in seen:
+                removed[start:end] = b"\1" * (end - start)
+            seen.add(span)
+        kept.append(bytes(byte for byte, is_removed in zip(data, removed) if not is_removed).decode())
+    return kept
+
+
 def test_runs_of_three_sentences_equal_brute_force(spark, dice, many_tasks):
     stock = [f"{sentence(dice, words)} " for words in (1, 1, 2, 3, 3, 9, 40)]
     stock += ["今日は晴れ。", "本当？", "はい！", "Buy now! ", "Menu\n"]
@@ -75,10 +96,32 @@ def test_odd_rows(spark):
 def test_the_report_equals_brute_force_and_leaves_most_documents_whole(spark, sample_dir):
     texts = dict(sorted((row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")))
     report = sorted(sentence_removal_report(spark, sample_dir).collect())
-    assert [row[:2] for row in report] == list(zip(texts, brute_force(list(texts.values()))))
+    assert [row[:2] for row in report] == list(zip(texts, brute_force_with_passages(list(texts.values()))))
     assert all(len(utf8(texts[row.doc_id])) - len(utf8(row.text)) == row.n_removed for row in report)
     assert sum(row.text == texts[row.doc_id] for row in report) > 0.7 * len(report)
 
 
+def test_the_report_removes_over_fifty_words_that_are_quoted_inside_a_sentence(spark, dice, tmp_path):
+    long, short = (sentence(dice, words).rstrip(".") for words in (51, 50))
+    texts = [f"One {long} ends.", f"Two {long} stops.", f"Three {short} ends.", f"Four {short} stops.", "", None]
+    report = sentence_removal_report(spark, write_documents(tmp_path, [*enumerate(texts), (0, texts[0])]))
+    wanted = [*enumerate([texts[0], "Two stops.", *texts[2:]]), (0, texts[0])]
+    assert bag(report.select("doc_id", "text")) == bag(wanted)
+
+
+@pytest.mark.parametrize("length", [4, 51])
+def test_runs_of_words_equal_brute_force(spark, dice, many_tasks, length):
+    stock = [*sentence(dice, 900).split(), *["ha"] * 90, *prose(dice, 30, "bb").split(), *["tick", "TOCK"] * 60]
+
+    def excerpt() -> str:
+        start = dice.randrange(len(stock))
+        return dice.choice([" ", " \t"]).join(stock[start : start + dice.randint(1, 2 * length + 9)])
+
+    texts = [" ".join(excerpt() for _ in range(dice.randint(0, 4))) + dice.choice(["", " "]) for _ in range(60)]
+    wanted = brute_force_with_passages(texts, length)
+    assert wanted != brute_force(texts)
+    assert kept_texts(spark, texts, SpanRule(passage_words=length)) == wanted
+
+
 def test_no_documents(spark):
     assert kept_texts(spark, []) == []
