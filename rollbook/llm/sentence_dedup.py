@@ -1,6 +1,6 @@
 """Removing repeated passages sentence by sentence, as Raffel et al. did for the C4 corpus (2020).
 
-A span starts at every sentence. Spans are hashed and joined across the whole corpus, the first occurrence of each
+A span starts at every sentence. Spans are hashed and compared across the whole corpus, the first occurrence of each
 stays, and the sentences of all later ones go.
 
 A long passage that is quoted inside a sentence, or has few sentence ends, holds no such span. A rule can therefore
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import KEY_TYPE, keyed_texts, read_documents, text_bytes, unpacked
+from rollbook.llm.occurrences import rows_by_key, with_batch_repeats, with_repeats
 from rollbook.llm.spans import cut_out, spans_per_document
 from rollbook.llm.word_runs import find_repeated_runs
-from rollbook.operators.joins import lookup
 from rollbook.session import ship_with_tasks
 from rollbook.storage.workspace import settle
 
@@ -72,12 +72,9 @@ WITH_LONG_PASSAGES = SpanRule(passage_words=51)
 
 def find_repeated_sentences(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:
     """``key`` and byte ``spans`` of the sentences and words that lie in a span which has occurred before."""
-    schema = f"key {KEY_TYPE}, digest binary, start int, end int"
+    schema = f"key {KEY_TYPE}, digest binary, start int, end int, is_repeat boolean"
     spans = settle(keyed_texts(docs).mapInArrow(partial(_hashed_spans, rule), schema))
-    place = F.struct("key.doc_id", "key.variant", "start")
-    firsts = spans.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    repeated = lookup(spans, firsts.where(F.col("occurrences") > 1), ["digest"])
-    later = repeated.where(place != F.col("first")).select("key", "start", "end")
+    later = with_repeats(spans, ["digest"]).where("is_repeat").select("key", "start", "end")
     if rule.passage_words:
         later = later.union(find_repeated_runs(docs, rule.passage_words))
     return settle(spans_per_document(later))
@@ -85,13 +82,14 @@ def find_repeated_sentences(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> D
 
 def _hashed_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = ((row, *span) for row, data in enumerate(batch["data"]) for span in rule.spans(data.as_py()))
+        found = ((row, *span) for row in rows_by_key(batch["key"]) for span in rule.spans(batch["data"][row].as_py()))
         for portion in batched(found, _SPANS_PER_BATCH):
             rows, digests, *bounds = zip(*portion)
-            yield pa.record_batch(
+            hashed = pa.record_batch(
                 [batch["key"].take(pa.array(rows)), pa.array(digests), *(pa.array(own, pa.int32()) for own in bounds)],
                 names=["key", "digest", "start", "end"],
             )
+            yield with_batch_repeats(hashed, ["digest"])
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:

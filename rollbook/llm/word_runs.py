@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import steps_of_bytes
 from rollbook.llm.corpus import KEY_TYPE, keyed_texts
+from rollbook.llm.occurrences import PLACE, is_later, rows_by_key, with_batch_repeats, with_repeats
 from rollbook.llm.spans import spans_per_document
 from rollbook.llm.words import Words, run_hashes, scrambled
 from rollbook.operators.joins import lookup
@@ -29,7 +30,8 @@ from rollbook.storage.workspace import settle
 ship_with_tasks(__name__)
 
 _BYTES_PER_STEP = 1 << 20
-_HASHED = f"key {KEY_TYPE}, anchor bigint, digest bigint, start int, end int"
+_HASHED = f"key {KEY_TYPE}, anchor bigint, digest bigint, start int, end int, is_repeat boolean"
+_HASHES = ("anchor", "digest")
 
 type _Batches = Iterator[pa.RecordBatch]
 
@@ -40,35 +42,54 @@ def find_repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     Words are compared as ``Words`` splits them, by hashes, and each owns the white space after it.
     """
     texts = keyed_texts(docs)
-    stretches = settle(texts.withColumn("offset", F.lit(0)).mapInArrow(partial(_hashed, length, True), _HASHED))
-    varies = (F.min("digest") != F.max("digest")).alias("varies")
-    anchors = stretches.groupBy("anchor").agg(F.count("*").alias("holders"), varies).where(F.col("holders") > 1)
-    judged = settle(_with_repeats(settle(lookup(stretches, anchors, ["anchor"]))))
+    schema = f"{_HASHED}, is_surplus boolean"
+    stretches = settle(texts.withColumn("offset", F.lit(0)).mapInArrow(partial(_stretches, length), schema))
+    judged = settle(_shared_stretches(stretches.where(~F.col("is_repeat"))))
 
     doubtful = settle(spans_per_document(judged.where(F.col("varies") & ~F.col("is_repeat"))))
     runs = settle(lookup(texts, doubtful, ["key"]).mapInArrow(partial(_single_runs, length), _HASHED))
-    return settle(union_by_name([judged, _with_repeats(runs)]).where("is_repeat").select("key", "start", "end"))
+    flagged = union_by_name([stretches, judged, with_repeats(runs, _HASHES)])
+    return settle(flagged.where("is_repeat").select("key", "start", "end"))
 
 
-def _with_repeats(hashed: DataFrame) -> DataFrame:
-    """Add ``is_repeat``: whether the same words stand at an earlier place."""
-    place = F.struct("key.doc_id", "key.variant", "start")
-    firsts = hashed.groupBy("digest", "anchor").agg(F.min(place).alias("first"))
-    return lookup(hashed, firsts, ["digest", "anchor"]).withColumn("is_repeat", place != F.col("first")).drop("first")
+def _shared_stretches(stretches: DataFrame) -> DataFrame:
+    """The stretches that share their anchor, with ``is_repeat`` and whether the anchor ``varies`` in its stretch.
+
+    Surplus stretches are salted by their digest, so a common anchor gathers two rows from each batch at most. If
+    that parts a repeat from its original, the anchor varies for both, and their single runs show the repeat.
+    """
+    salted = stretches.withColumn("salt", F.when(F.col("is_surplus"), F.col("digest")))
+    # With this order, one sort serves both windows.
+    in_order = Window.partitionBy("anchor", "salt").orderBy("digest", *PLACE)
+    holders = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    varies = F.isnotnull("salt") | (F.min("digest").over(holders) != F.max("digest").over(holders))
+    return (
+        salted.withColumns({"varies": varies, "holders": F.count("*").over(holders)})
+        .where(F.col("varies") | (F.col("holders") > 1))
+        .select("key", "start", "end", "varies", is_later(["anchor", "salt", "digest"]).alias("is_repeat"))
+    )
+
+
+def _stretches(length: int, batches: _Batches) -> _Batches:
+    """The hashes of every stretch. Two different ones show that an anchor varies; a batch's others are surplus."""
+    steps = (step.take(rows_by_key(step["key"])) for step in steps_of_bytes(batches, "data", _BYTES_PER_STEP))
+    for hashed in _hashed(length, True, steps):
+        earlier = hashed.select(["anchor", "is_repeat"]).to_pandas().groupby(["anchor", "is_repeat"]).cumcount()
+        yield hashed.append_column("is_surplus", pa.array(earlier >= 2))
 
 
 def _single_runs(length: int, batches: _Batches) -> _Batches:
     """The hashes of every run inside the ``spans`` of the texts."""
     for step in steps_of_bytes(batches, "data", _BYTES_PER_STEP):
         texts, spans = step["data"].to_pylist(), step["spans"].to_pylist()
-        rows, starts, ends = zip(*((row, *span.values()) for row, own in enumerate(spans) for span in own))
+        rows, starts, ends = zip(*((row, *span.values()) for row in rows_by_key(step["key"]) for span in spans[row]))
         excerpts = [texts[row][start:end] for row, start, end in zip(rows, starts, ends)]
         cut = pa.record_batch({"key": step["key"].take(list(rows)), "data": excerpts, "offset": list(starts)})
         yield from _hashed(length, False, [cut])
 
 
 def _hashed(length: int, as_stretches: bool, batches: _Batches) -> _Batches:
-    """A row for each stretch, or else each run, of texts that begin at byte ``offset`` of their documents."""
+    """A row for each stretch, or else each run, of texts in order that begin at ``offset`` in their documents."""
     anchor_words = length // 3 + 1
     for step in steps_of_bytes(batches, "data", _BYTES_PER_STEP):
         words = Words.of(step["data"])
@@ -80,7 +101,7 @@ def _hashed(length: int, as_stretches: bool, batches: _Batches) -> _Batches:
         firsts, lasts = runs[opening], runs[np.append(opening, len(runs))[1:] - 1] + length - 1
         digests = (xxhash.xxh3_64_intdigest(hashes[a : b + 1]) for a, b in zip(firsts.tolist(), lasts.tolist()))
         (starts, ends), offsets = _byte_ranges(step["data"], owners), step["offset"].to_numpy()[owners[firsts]]
-        yield pa.record_batch(
+        hashed = pa.record_batch(
             {
                 "key": step["key"].take(owners[firsts]),
                 "anchor": anchors[chosen[opening]].view(np.int64),
@@ -89,6 +110,7 @@ def _hashed(length: int, as_stretches: bool, batches: _Batches) -> _Batches:
                 "end": (offsets + ends[lasts]).astype(np.int32),
             }
         )
+        yield with_batch_repeats(hashed, _HASHES)
 
 
 def _places_of_least(hashes: np.ndarray, width: int) -> np.ndarray:

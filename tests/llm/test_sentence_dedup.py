@@ -1,12 +1,21 @@
 import re
+from collections import Counter
 from itertools import accumulate
 from string import whitespace
 
+import pyarrow as pa
 import pytest
 
-from rollbook.llm.sentence_dedup import SpanRule, remove_repeated_sentences, sentence_removal_report
+from rollbook.llm.sentence_dedup import (
+    WITH_LONG_PASSAGES,
+    SpanRule,
+    find_repeated_sentences,
+    remove_repeated_sentences,
+    sentence_removal_report,
+)
+from rollbook.llm.word_runs import _stretches
 from tests.llm.corpora import documents, odd_rows, prose, sentence, utf8, with_clashing_columns, write_documents
-from tests.support import bag, rows_of, table_rows
+from tests.support import bag, rows_of, shuffled_rows, table_rows
 
 
 def kept_texts(spark, texts, rule=SpanRule()):
@@ -125,3 +134,44 @@ def test_runs_of_words_equal_brute_force(spark, dice, many_tasks, length):
 
 def test_no_documents(spark):
     assert kept_texts(spark, []) == []
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 7, 1000])
+def test_the_first_occurrence_stays_however_rows_fall_into_batches(spark, dice, configure, many_tasks, rows_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)})
+    # One phrase between few openings and endings gives an anchor many stretches, each of which recurs.
+    phrase, sides = sentence(dice, 9).rstrip("."), [sentence(dice, 6).rstrip(".") for _ in range(5)]
+    endings = ["", ". Yes. No. Why? ", f". {prose(dice, 4)}"]
+    texts = [f"{dice.choice(sides)} {phrase} {dice.choice(sides)}{dice.choice(endings)}" for _ in range(60)]
+    ids = [None, -(2**62), *range(56), 2**62, 2**62 + 1]
+    wanted = dict(zip(ids, brute_force_with_passages(texts, 12))) | {98: "", 99: None}
+    rows = [*zip(ids, texts), (98, ""), (99, None)]
+    rows += rows[:3] * 4 + rows[::3]
+    dice.shuffle(rows)
+    result = remove_repeated_sentences(documents(spark, rows).coalesce(2), SpanRule(passage_words=12))
+    assert bag(result.select("doc_id", "kept_text")) == bag([(doc_id, wanted[doc_id]) for doc_id, _ in rows])
+
+
+def test_each_hashed_span_is_shuffled_once(spark, dice, many_tasks):
+    docs = documents(spark, [(doc_id, prose(dice, 102)) for doc_id in range(50)])
+    with shuffled_rows(spark) as stages:
+        assert find_repeated_sentences(docs).isEmpty()
+    assert sum(stages) == 50 * 100
+
+
+def test_a_passage_that_all_documents_quote_is_not_shuffled_once_for_each(spark, dice, many_tasks):
+    passage = prose(dice, 30)
+    docs = documents(spark, [(doc_id, f"Own{doc_id} {passage}") for doc_id in range(1000)]).coalesce(2)
+    with shuffled_rows(spark) as stages:
+        found = find_repeated_sentences(docs, WITH_LONG_PASSAGES)
+    assert found.count() == 999 and max(stages) < 10 * 1000
+
+
+def test_a_batch_sends_two_stretches_of_a_common_anchor_to_one_group(dice):
+    phrase = sentence(dice, 40)
+    texts = [utf8(f"{sentence(dice, 40)} {phrase} {sentence(dice, 40)}") for _ in range(200)]
+    keys = [{"doc_id": doc_id, "variant": 0} for doc_id in range(200)]
+    (hashed,) = _stretches(51, [pa.record_batch({"key": keys, "data": texts, "offset": [0] * 200})])
+    shuffled = [row for row in hashed.to_pylist() if not row["is_repeat"]]
+    assert max(Counter(row["anchor"] for row in shuffled).values()) > 20
+    assert max(Counter(row["anchor"] for row in shuffled if not row["is_surplus"]).values()) == 2

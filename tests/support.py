@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import csv
 import functools
+import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -81,6 +84,22 @@ def largest_share(rows: DataFrame, part: Column) -> float:
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of its stages wrote to a shuffle."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = inner.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    counts += [inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in sorted(stages)]
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that running the result ends up with."""
     result.collect()
