Shuffle only undecided texts and word runs in sentence_removal_report

Symptom: sentence_removal_report shuffled 4.50 times its input, 2,291 MB for 0.51 GB.
Evidence: Comparing single word runs shuffled all 256,410 texts (566 MB) to use 56,296 of them, then 301 MB of runs, some already decided.
Fix: Filter that comparison's input before it is shuffled: texts by the library's Bloom filter (32 MiB at most), runs by their anchor.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 896 -> 881 s, shuffle 2.98 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.26 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 6315 -> 5520 s, shuffle 44.66 -> 21.18 GB, spill 0.20 -> 0.18 GB, read 38.51 -> 32.83 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 772 -> 210 MB; with hot keys, at 0.6 GB of input CPU 613 -> 487 s, shuffle 1.10 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 73 MB.

@@ -30,9 +30,9 @@ def joined_spans() -> Column:
     return let(F.struct(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends")), runs)
 
 
-def spans_per_document(spans: DataFrame) -> DataFrame:
-    """Turn rows of ``key``, ``start`` and ``end`` into one row per ``key`` with its joined ``spans``."""
-    return spans.groupBy("key").agg(joined_spans().alias("spans"))
+def spans_per_document(spans: DataFrame, *aggregates: Column) -> DataFrame:
+    """Turn rows of ``key``, ``start`` and ``end`` into one per ``key`` with its joined ``spans`` and ``aggregates``."""
+    return spans.groupBy("key").agg(joined_spans().alias("spans"), *aggregates)
 
 
 def cut_out(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import steps_of_bytes
-from rollbook.llm.corpus import KEY_TYPE, keyed_texts
+from rollbook.llm.bloom import Membership, bloom_filter
+from rollbook.llm.corpus import KEY_TYPE, SMALL_BATCHES, keyed_texts
 from rollbook.llm.occurrences import PLACE, is_later, rows_by_key, with_batch_repeats, with_repeats
 from rollbook.llm.spans import spans_per_document
 from rollbook.llm.words import Words, run_hashes, scrambled
@@ -46,8 +47,10 @@ def find_repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     stretches = settle(texts.withColumn("offset", F.lit(0)).mapInArrow(partial(_stretches, length), schema))
     judged = settle(_shared_stretches(stretches.where(~F.col("is_repeat"))))
 
-    doubtful = settle(spans_per_document(judged.where(F.col("varies") & ~F.col("is_repeat"))))
-    runs = settle(lookup(texts, doubtful, ["key"]).mapInArrow(partial(_single_runs, length), _HASHED))
+    undecided = judged.where(F.col("varies") & ~F.col("is_repeat"))
+    doubtful = settle(spans_per_document(undecided, F.collect_set("anchor").alias("anchors")))
+    with SMALL_BATCHES.held(docs.sparkSession):
+        runs = settle(_with_texts(doubtful, texts).mapInArrow(partial(_single_runs, length), _HASHED))
     flagged = union_by_name([stretches, judged, with_repeats(runs, _HASHES)])
     return settle(flagged.where("is_repeat").select("key", "start", "end"))
 
@@ -63,13 +66,27 @@ def _shared_stretches(stretches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("anchor", "salt").orderBy("digest", *PLACE)
     holders = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     varies = F.isnotnull("salt") | (F.min("digest").over(holders) != F.max("digest").over(holders))
+    is_repeat = is_later(["anchor", "salt", "digest"])
     return (
         salted.withColumns({"varies": varies, "holders": F.count("*").over(holders)})
         .where(F.col("varies") | (F.col("holders") > 1))
-        .select("key", "start", "end", "varies", is_later(["anchor", "salt", "digest"]).alias("is_repeat"))
+        .select("key", "anchor", "start", "end", "varies", is_repeat.alias("is_repeat"))
     )
 
 
+def _with_texts(doubtful: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``data`` of each ``key``. A Bloom filter of bounded size keeps the other texts out of the shuffle."""
+    mark = F.xxhash64("key").alias("mark")
+    may_be_doubtful = bloom_filter(doubtful.select(mark), lambda batch: batch["mark"].to_numpy(), doubtful.count())
+    likely = texts.select("*", mark).mapInArrow(partial(_passing, may_be_doubtful), texts.schema)
+    return lookup(likely, doubtful, ["key"])
+
+
+def _passing(may_hold: Membership, batches: _Batches) -> _Batches:
+    for batch in batches:
+        yield batch.drop_columns("mark").filter(may_hold(batch["mark"].to_numpy()))
+
+
 def _stretches(length: int, batches: _Batches) -> _Batches:
     """The hashes of every stretch. Two different ones show that an anchor varies; a batch's others are surplus."""
     steps = (step.take(rows_by_key(step["key"])) for step in steps_of_bytes(batches, "data", _BYTES_PER_STEP))
@@ -79,13 +96,17 @@ def _stretches(length: int, batches: _Batches) -> _Batches:
 
 
 def _single_runs(length: int, batches: _Batches) -> _Batches:
-    """The hashes of every run inside the ``spans`` of the texts."""
+    """The hashes of the runs inside the ``spans`` of the texts that have one of their ``anchors``.
+
+    A span that joins two stretches also holds the runs between them, which their own stretches have decided.
+    """
     for step in steps_of_bytes(batches, "data", _BYTES_PER_STEP):
         texts, spans = step["data"].to_pylist(), step["spans"].to_pylist()
         rows, starts, ends = zip(*((row, *span.values()) for row in rows_by_key(step["key"]) for span in spans[row]))
         excerpts = [texts[row][start:end] for row, start, end in zip(rows, starts, ends)]
         cut = pa.record_batch({"key": step["key"].take(list(rows)), "data": excerpts, "offset": list(starts)})
-        yield from _hashed(length, False, [cut])
+        for hashed in _hashed(length, False, [cut]):
+            yield hashed.filter(pc.is_in(hashed["anchor"], step["anchors"].flatten()))
 
 
 def _hashed(length: int, as_stretches: bool, batches: _Batches) -> _Batches:

@@ -6,6 +6,7 @@ from string import whitespace
 import pyarrow as pa
 import pytest
 
+from rollbook.llm import bloom
 from rollbook.llm.sentence_dedup import (
     WITH_LONG_PASSAGES,
     SpanRule,
@@ -13,7 +14,7 @@ from rollbook.llm.sentence_dedup import (
     remove_repeated_sentences,
     sentence_removal_report,
 )
-from rollbook.llm.word_runs import _stretches
+from rollbook.llm.word_runs import _stretches, find_repeated_runs
 from tests.llm.corpora import documents, odd_rows, prose, sentence, utf8, with_clashing_columns, write_documents
 from tests.support import bag, rows_of, shuffled_rows, table_rows
 
@@ -167,6 +168,37 @@ def test_a_passage_that_all_documents_quote_is_not_shuffled_once_for_each(spark,
     assert found.count() == 999 and max(stages) < 10 * 1000
 
 
+def test_texts_that_share_no_passage_are_not_shuffled_to_compare_runs(spark, dice, many_tasks):
+    passage = sentence(dice, 80)
+    texts = [f"{sentence(dice, 40)} {passage} {sentence(dice, 40)}" for _ in range(2)]
+    texts += [sentence(dice, 30) for _ in range(5000)]
+    with shuffled_rows(spark) as stages:
+        found = find_repeated_runs(documents(spark, list(enumerate(texts))), 51)
+    assert set(rows_of(found.select("key.doc_id"))) == {(1,)}
+    assert max(stages) < 500
+
+
+def test_runs_between_two_edits_are_not_shuffled_one_by_one(spark, dice, many_tasks):
+    words = sentence(dice, 6000).split()
+    edited = ["edit" if at % 130 == 0 else word for at, word in enumerate(words)]
+    texts = [" ".join(words), " ".join(edited)]
+    with shuffled_rows(spark) as stages:
+        kept = kept_texts(spark, texts, WITH_LONG_PASSAGES)
+    assert kept == brute_force_with_passages(texts)
+    assert max(stages) < 1.2 * len(words)
+
+
+@pytest.mark.parametrize("most_blocks", [1, bloom.MOST_BLOCKS])
+def test_odd_rows_lose_their_long_passages_however_full_the_filter(spark, dice, many_tasks, monkeypatch, most_blocks):
+    monkeypatch.setattr(bloom, "MOST_BLOCKS", most_blocks)
+    passage, ids = sentence(dice, 51).rstrip("."), [None, 1, 1, *range(2, 60)]
+    rows = [(doc_id, f"Start{at} {passage} end{at}") for at, doc_id in enumerate(ids)]
+    wanted = [rows[0], *((doc_id, text.replace(f"{passage} ", "")) for doc_id, text in rows[1:])]
+    untouched = [(None, None), (1, None), (2, ""), (3, sentence(dice, 70))]
+    result = remove_repeated_sentences(documents(spark, rows + rows[:3] + untouched), WITH_LONG_PASSAGES)
+    assert bag(result.select("doc_id", "kept_text")) == bag(wanted + wanted[:3] + untouched)
+
+
 def test_a_batch_sends_two_stretches_of_a_common_anchor_to_one_group(dice):
     phrase = sentence(dice, 40)
     texts = [utf8(f"{sentence(dice, 40)} {phrase} {sentence(dice, 40)}") for _ in range(200)]
