Screen texts cheaply before searching them in personal_data_report

Symptom: personal_data_report took 444 CPU seconds a GB, though most texts hold no personal data.
Evidence: Its one stage spent 225 of 228 task seconds on JVM CPU, running nine regular expressions over every text; 2% of texts have an at sign and 9% a digit.
Fix: Each detector names a cheap test that any text with a match must pass. Three shared tests run once per text, and a pattern runs only where its test passes.
Effect: at 0.6 GB of input CPU 540 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4161 -> 753 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 97 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 284 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,6 +2,8 @@
 
 A pattern proposes spans, a validator such as a checksum confirms them, and the words nearby raise or lower their
 score. Shapes that are common in harmless text start below the threshold and need such a word to count.
+
+Searching is what takes the time, so a pattern only searches the texts that pass a cheaper screen.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ class Detector:
     """One kind of personal data.
 
     ``pattern`` is a Java regular expression that matches no empty string. ``cues`` are words that speak for a
-    match and ``doubts`` words that speak against it, both as regular expressions that ignore case.
+    match and ``doubts`` words that speak against it, both as regular expressions that ignore case. ``screen`` is a
+    cheap test that every text with a confirmed match must pass; detectors with the same screen share its result.
     """
 
     kind: str
@@ -36,6 +39,7 @@ class Detector:
     confirms: Callable[[Column], Column] | None = None
     cues: str | None = None
     doubts: str | None = None
+    screen: Callable[[Column], Column] = F.isnotnull
 
     def rate(self, value: Column, context: Column) -> Column:
         """The score of a match, or null if the validator turns it down."""
@@ -81,6 +85,19 @@ def _is_phone_number(value: Column) -> Column:
     return F.length(_digits(value)).between(8, 15)
 
 
+def _has_at_sign(text: Column) -> Column:
+    return text.contains("@")
+
+
+def _has_long_number(text: Column) -> Column:
+    """A digit and six more digits or separators, as in ``1.2.3.4``, or the letters and digits that open an IBAN."""
+    return text.rlike("[0-9](?:[ ().0-9-]{6}|(?<=[A-Z]{2}.)[0-9])")
+
+
+def _has_key_or_assignment(text: Column) -> Column:
+    return text.contains("AKIA") | text.contains("=") | text.contains(":")
+
+
 _CARD_WORDS = "card|credit|debit|visa|mastercard|amex|carte|karte|kreditkarte|tarjeta"
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|cell|fax|téléphone|telefon|teléfono"
 _SERIAL_WORDS = "order|invoice|serial|tracking|isbn|sku"
@@ -121,6 +138,7 @@ BASE_DETECTORS = (
         0.875,
         cues="e-?mail|contact|write|courriel|correo",
         doubts="sample|placeholder",
+        screen=_has_at_sign,
     ),
     Detector(
         "ip",
@@ -129,9 +147,12 @@ BASE_DETECTORS = (
         _is_ip_address,
         cues="ip|address|host|server|client|login",
         doubts="version|release|section",
+        screen=_has_long_number,
+    ),
+    Detector("card", r"[0-9](?:[ -]?[0-9])++", 0.875, _is_card(16, 19), _CARD_WORDS, _SERIAL_WORDS, _has_long_number),
+    Detector(
+        "phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _is_phone_number, _PHONE_WORDS, _SERIAL_WORDS, _has_long_number
     ),
-    Detector("card", r"[0-9](?:[ -]?[0-9])++", 0.875, _is_card(16, 19), _CARD_WORDS, _SERIAL_WORDS),
-    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _is_phone_number, _PHONE_WORDS, _SERIAL_WORDS),
 )
 DETECTORS = (
     *BASE_DETECTORS,
@@ -141,14 +162,18 @@ DETECTORS = (
         0.875,
         passes_mod_97,
         cues="iban|account|bank|konto|compte|cuenta",
+        screen=_has_long_number,
+    ),
+    Detector(
+        "short_card", r"[0-9](?:[ -]?[0-9])++", 0.375, _is_card(13, 15), _CARD_WORDS, _SERIAL_WORDS, _has_long_number
     ),
-    Detector("short_card", r"[0-9](?:[ -]?[0-9])++", 0.375, _is_card(13, 15), _CARD_WORDS, _SERIAL_WORDS),
     Detector(
         "local_phone",
         r"(?=[(0-9])(?<![0-9+][ .-]?)(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
         0.375,
         cues=_PHONE_WORDS,
         doubts=_SERIAL_WORDS,
+        screen=_has_long_number,
     ),
     Detector(
         "ssn",
@@ -157,12 +182,14 @@ DETECTORS = (
         lambda value: ~value.rlike("^(?:000|666|9)|-00-|-0000$"),
         cues="ssn|social security",
         doubts=_SERIAL_WORDS,
+        screen=_has_long_number,
     ),
     Detector(
         "credential",
         r"""AKIA[A-Z0-9]{16}\b|(?i:password|passwd|secret|token|api_?key) ?[=:] ?["']?[\w+/-]{12,}+["']?""",
         0.625,
         doubts="sample|placeholder",
+        screen=_has_key_or_assignment,
     ),
 )
 
@@ -173,6 +200,7 @@ def personal_spans(text: Column, detectors: Sequence[Detector] = DETECTORS, leas
     Positions count code points from 0, and ends are exclusive. Each detector takes its leftmost matches that do
     not overlap, and a match that fails is not tried again in part. Spans of different kinds may overlap.
     """
+    screens = list(dict.fromkeys(detector.screen for detector in detectors))
 
     def proposals(detector: Detector) -> Column:
         def with_gaps(values: Column) -> Column:
@@ -182,11 +210,15 @@ def personal_spans(text: Column, detectors: Sequence[Detector] = DETECTORS, leas
 
         return let(F.regexp_extract_all(or_empty(text), F.lit(detector.pattern), 0), with_gaps)
 
+    def screened(passed: Column) -> Column:
+        return F.array(*(F.when(passed[screens.index(own.screen)], proposals(own)) for own in detectors))
+
     def rated(span: Column) -> Column:
         scores = (F.when(span["kind"] == own.kind, own.rate(span["value"], span["context"])) for own in detectors)
         return span.dropFields("value", "context").withField("score", F.coalesce(*scores))
 
-    proposed = F.flatten(F.transform(F.array_compact(F.array(*map(proposals, detectors))), _located))
+    found = let(F.array(*(screen(text) for screen in screens)), screened)
+    proposed = F.flatten(F.transform(F.array_compact(found), _located))
     return F.filter(F.transform(proposed, rated), lambda span: span["score"] >= least_score)
 
 

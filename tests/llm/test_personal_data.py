@@ -2,8 +2,11 @@
 
 import hashlib
 import re
+from dataclasses import replace
 
-from rollbook.llm.personal_data import find_personal_data, personal_data_report
+from pyspark.sql import functions as F
+
+from rollbook.llm.personal_data import DETECTORS, Detector, find_personal_data, personal_data_report
 from tests.llm.corpora import documents, odd_rows, runs_python, with_clashing_columns, write_documents
 from tests.support import bag, executed_plan, rows_of, table_rows
 
@@ -85,6 +88,35 @@ def test_context_moves_the_score_but_never_drops_a_base_span(spark):
     assert sorted(rows_of(scores)) == [(0, [0.5]), (1, [0.75]), (2, [1.0])]
 
 
+def test_plain_prose_is_not_searched_by_any_pattern(spark):
+    unusable = [replace(detector, pattern="(never closed") for detector in DETECTORS]
+    rows = [(1, "In 2019, 12 of the 340 pupils paid 4.50 each."), (1, ""), (None, None)]
+    assert rows_of(find_personal_data(documents(spark, rows), unusable).select("personal_spans")) == [([],)] * 3
+
+
+def test_screens_change_no_span_and_no_score(spark, dice):
+    shapes = [
+        *("a@b.c", "1.2.3.4", "4111111111111111", "4-1-1-1 1-1-1-1 1-1-1-1 1-1-1-1", "+12345678", "+1(2)(3).4-5 678"),
+        *("4222222222222", "(555)010-0199", "555.010.0199", "123-45-6789", "AKIA" + "Z" * 16, "TOKEN=abcdefghijkl"),
+        *("secret : abcdefghijkl", *(f"NO{check:02}ABCDEFGHIJK" for check in range(100))),
+    ]
+    parts = [*shapes[:14], *" \n.-+(:=@7Aé", "card ", "call ", "order "]
+    texts = [*shapes, "", None, *("".join(dice.choices(parts, k=dice.randint(1, 4))) for _ in range(1000))]
+    docs = documents(spark, list(enumerate(texts)))
+    unscreened = [replace(detector, screen=F.isnotnull) for detector in DETECTORS]
+    found, wanted = (
+        dict(rows_of(find_personal_data(docs, detectors, 0).select("doc_id", "personal_spans")))
+        for detectors in (DETECTORS, unscreened)
+    )
+    assert found == wanted
+    assert {span["kind"] for spans in found.values() for span in spans} == {detector.kind for detector in DETECTORS}
+
+
+def test_a_detector_without_a_screen_searches_every_text(spark):
+    found = find_personal_data(documents(spark, [(1, "ask Ada"), (2, None)]), [*DETECTORS, Detector("name", "Ada", 1)])
+    assert sorted(rows_of(found.select("doc_id", "masked_text"))) == [(1, "ask [NAME]"), (2, None)]
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     runs = ["7" * 200_000, "a" * 200_000, "1 " * 100_000, "+1" + " " * 200_000]
     texts = [*runs, "a@b" + ".c" * 100_000, "é a@b.example " * 20_000]
