@@ -12,6 +12,7 @@ from rollbook.operators.keyed import union_by_name
 from rollbook.plans.exams.scores import RESULT, SCORE_READERS, accepted_scores
 from rollbook.plans.roster.families import FAMILY, best_emails
 from rollbook.sources.tables import Roster, Schools
+from rollbook.storage.workspace import materialize
 
 QUANTILES = (10, 25, 50, 75, 90)
 CANDIDATE = ("school_id", "Level", "StudentLastName", "StudentFirstName")
@@ -36,26 +37,31 @@ def match_to_students(results: DataFrame, roster: Roster) -> DataFrame:
         )
 
     name = ["school_id", "given", "surname"]
-    is_unique = F.count("*") == 1
+    shown = [*RESULT, "Level", "Points_out_of_100", "Award"]
+    # The results are read twice, so they are stored to scan each page only once.
+    named = materialize(by_name(results, "StudentFirstName", "StudentLastName").select(*shown, "given", "surname"))
+    students = by_name(roster.students, "first_name", "last_name").select(*name, "student_id", "family_id")
+    mentions = [students.withColumn("is_student", F.lit(True)), named.select(*name, F.lit(True).alias("is_result"))]
+    is_unique = F.count("is_student") == 1
+    # Grouping both kinds of names together lets only the students with a result go on to the joins.
     bearers = (
-        by_name(roster.students, "first_name", "last_name")
+        union_by_name(mentions)
         .groupBy(*name)
         .agg(
-            F.count("*").alias("candidates"),
+            F.count("is_student").alias("candidates"),
             F.when(is_unique, F.min("student_id")).alias("student_id"),
             F.when(is_unique, F.min("family_id")).alias("family_id"),
+            F.bool_or("is_result").alias("has_result"),
         )
+        .where(F.col("has_result") & (F.col("candidates") > 0))
     )
     emails = best_emails(roster).join(roster.families, list(FAMILY), "left_semi")
     reachable = lookup(bearers, emails.select(*FAMILY, "PrimaryParentEmail"), FAMILY, "left")
     status = (
         F.when(F.isnull("candidates"), "unmatched").when(F.col("candidates") == 1, "matched").otherwise("ambiguous")
     )
-    return lookup(by_name(results, "StudentFirstName", "StudentLastName"), reachable, name, "left").select(
-        *RESULT,
-        "Level",
-        "Points_out_of_100",
-        "Award",
+    return lookup(named, reachable, name, "left").select(
+        *shown,
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
         status.alias("status"),
         "student_id",

@@ -7,10 +7,22 @@ from statistics import mean
 
 import pytest
 
+from rollbook import Roster
 from rollbook.plans.exams import analysis, scores
 from rollbook.plans.exams.percentile_model import exam_percentile_model, predict_percentiles
 from tests.plain_html import table_lines
-from tests.support import bag, expected, frame, notices_in, read_csv_file, read_csv_parts, rows_of, table_rows
+from tests.support import (
+    bag,
+    expected,
+    frame,
+    notices_in,
+    read_csv_file,
+    read_csv_parts,
+    rows_of,
+    shuffled_rows,
+    table_rows,
+    write_tables,
+)
 
 Score = namedtuple("Score", "path row_no school first last listening reading points percentile award level school_name")
 
@@ -112,6 +124,49 @@ def test_results_go_only_to_the_parents_of_a_unique_namesake(spark, data_dir):
     assert bag(analysis.exam_results_for_parents(spark, data_dir)) == bag(wanted)
 
 
+def matches(spark, folder, names, students, contacts):
+    """Match results with the given first names in one school, whose people and addresses are made up for the test."""
+    ours = {"school_id": 1, "last_name": "Roe", "primary_parent": 1}
+    data_dir = write_tables(
+        folder,
+        students=[ours | dict(zip(("student_id", "first_name", "family_id"), row)) for row in students],
+        family_contacts=[ours | dict(zip(("family_id", "source_pos", "email"), row)) for row in contacts],
+        families=[ours | {"family_id": "f1"}] * 2,
+    )
+    schema = (
+        "row_no int, school_id bigint, StudentFirstName string, StudentLastName string, "
+        "file_path string, Level string, Points_out_of_100 string, Award string"
+    )
+    results = frame(spark, schema, [(row_no, 1, name, "Roe") for row_no, name in enumerate(names)])
+    matched = analysis.match_to_students(results, Roster.read(spark, data_dir))
+    outcomes = matched.select("row_no", "candidates", "status", "student_id", "parent_email")
+    return [row[1:] for row in sorted(rows_of(outcomes))]
+
+
+def test_students_without_a_result_are_shuffled_only_once(spark, tmp_path, many_tasks):
+    students = [(f"s{number}", f"Kim{number}", f"f{number}") for number in range(1000)]
+    with shuffled_rows(spark) as stages:
+        found = matches(spark, tmp_path, ["Kim1"], students, [("f1", 1, "a@home.example")])
+    assert found == [(1, "matched", "s1", "a@home.example")]
+    assert sum(stages) < 1.1 * len(students)
+
+
+def test_matching_null_blank_and_repeated_rows(spark, tmp_path, many_tasks):
+    students = [("s1", "Ann", "f1"), (None, "Bo", "f1"), ("s3", "Cy", None), ("s4", "Di", "gone"), ("s5", " ", "f1")]
+    students += [("s6", None, "f1"), ("s7", "Ed", "f1"), ("s7", "Ed", "f1")]
+    contacts = [("f1", 1, "a@home.example"), (None, 2, "b@home.example"), ("gone", 3, "c@home.example")] * 2
+    cases = [
+        *((name, (1, "matched", "s1", "a@home.example")) for name in ("Ann", "Ann", " ANN ")),
+        ("Bo", (1, "matched", None, "a@home.example")),
+        ("Cy", (1, "matched", "s3", None)),
+        ("Di", (1, "matched", "s4", None)),
+        ("Ed", (2, "ambiguous", None, None)),
+        *((name, (0, "unmatched", None, None)) for name in (None, "", " ", "Flo", "Flo")),
+    ]
+    assert matches(spark, tmp_path, [name for name, _ in cases], students, contacts) == [row for _, row in cases]
+    assert matches(spark, tmp_path, [], students, contacts) == []
+
+
 def test_mismatches_between_preliminary_and_final_totals(spark, data_dir):
     best = defaultdict(lambda: [None, None])
     for side, kind in enumerate(["raw", "final"]):
