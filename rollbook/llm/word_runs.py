Skip the text filter of sentence_removal_report where no text is shuffled

Symptom: With the filter before the text join, an executor peaked at 2,647 MB, against 2,074 and 2,147 MB without it.
Evidence: Spark's task memory was unchanged. Where Spark broadcasts the other side, filter and hashing share a task, which then needs two Python workers that stay in the pool.
Fix: Join without the filter when that side is under Spark's own broadcast threshold, since there is no shuffle to spare.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 896 -> 881 s, shuffle 2.98 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.26 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 6315 -> 5520 s, shuffle 44.66 -> 21.18 GB, spill 0.20 -> 0.18 GB, read 38.51 -> 32.83 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 772 -> 210 MB; with hot keys, at 0.6 GB of input CPU 613 -> 487 s, shuffle 1.10 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 73 MB.

@@ -25,7 +25,7 @@ from rollbook.llm.spans import spans_per_document
 from rollbook.llm.words import Words, run_hashes, scrambled
 from rollbook.operators.joins import lookup
 from rollbook.operators.keyed import union_by_name
-from rollbook.session import ship_with_tasks
+from rollbook.session import byte_count, estimated_bytes, ship_with_tasks
 from rollbook.storage.workspace import settle
 
 ship_with_tasks(__name__)
@@ -76,6 +76,10 @@ def _shared_stretches(stretches: DataFrame) -> DataFrame:
 
 def _with_texts(doubtful: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``data`` of each ``key``. A Bloom filter of bounded size keeps the other texts out of the shuffle."""
+    if estimated_bytes(doubtful) <= byte_count(texts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")):
+        # Spark will shuffle no text, and the filter would only add a second Python worker to each task.
+        return lookup(texts, doubtful, ["key"])
+
     mark = F.xxhash64("key").alias("mark")
     may_be_doubtful = bloom_filter(doubtful.select(mark), lambda batch: batch["mark"].to_numpy(), doubtful.count())
     likely = texts.select("*", mark).mapInArrow(partial(_passing, may_be_doubtful), texts.schema)

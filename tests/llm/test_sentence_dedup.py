@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from rollbook.llm import bloom
+from rollbook.llm.corpus import keyed_texts
 from rollbook.llm.sentence_dedup import (
     WITH_LONG_PASSAGES,
     SpanRule,
@@ -14,9 +15,9 @@ from rollbook.llm.sentence_dedup import (
     remove_repeated_sentences,
     sentence_removal_report,
 )
-from rollbook.llm.word_runs import _stretches, find_repeated_runs
+from rollbook.llm.word_runs import _stretches, _with_texts, find_repeated_runs
 from tests.llm.corpora import documents, odd_rows, prose, sentence, utf8, with_clashing_columns, write_documents
-from tests.support import bag, rows_of, shuffled_rows, table_rows
+from tests.support import bag, executed_plan, rows_of, shuffled_rows, table_rows
 
 
 def kept_texts(spark, texts, rule=SpanRule()):
@@ -178,6 +179,12 @@ def test_texts_that_share_no_passage_are_not_shuffled_to_compare_runs(spark, dic
     assert max(stages) < 500
 
 
+def test_texts_that_need_no_shuffle_are_not_filtered_in_python(spark):
+    texts = keyed_texts(documents(spark, odd_rows()))
+    plan = executed_plan(_with_texts(texts.select("key").limit(1), texts))
+    assert "BroadcastHashJoin" in plan and "MapInArrow" not in plan
+
+
 def test_runs_between_two_edits_are_not_shuffled_one_by_one(spark, dice, many_tasks):
     words = sentence(dice, 6000).split()
     edited = ["edit" if at % 130 == 0 else word for at, word in enumerate(words)]
